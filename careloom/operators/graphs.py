@@ -9,7 +9,7 @@ from careloom.operators.frames import aggregate, union_all
 from careloom.runtime import materialize
 
 # Links followed between two stored passes: fewer passes to write, for a few more joins in each.
-_HOPS_PER_PASS = 3
+_HOPS_PER_PASS = 5
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -36,19 +36,19 @@ def reachable_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     Only the seeds' own branches are walked, which is far less than the closure of a large graph.
     """
-    edges = edges.selectExpr("source AS node", "target")
-    frontier = seeds.selectExpr("seed", "seed AS node", "0 AS hops")
+    edges = materialize(edges.selectExpr("source AS node", "target"))
+    frontier = seeds.selectExpr("seed", "seed AS node")
     passes: list[DataFrame] = []
-    while True:
-        met = [frontier]
-        for hops in range(1, _HOPS_PER_PASS + 1):
-            met.append(met[-1].join(edges, "node").selectExpr("seed", "target AS node", f"{hops} AS hops"))
+    while not passes or not frontier.isEmpty():
+        walks = frontier.selectExpr("seed", "node", "array(node) AS path")
+        for _ in range(_HOPS_PER_PASS):
+            walks = walks.join(edges, "node", "left").selectExpr("seed", "target AS node", "path || array(target) AS path")
+        met = walks.selectExpr("seed", "posexplode(path) AS (hops, node)").where("node IS NOT NULL")
         seen = [found.selectExpr("seed", "node", "-1 AS hops") for found in passes]
-        new = aggregate(union_all(met + seen), ["seed", "node"], "min(hops) AS hops").where("hops >= 0")
+        new = aggregate(union_all([met, *seen]), ["seed", "node"], "min(hops) AS hops").where("hops >= 0")
         passes.append(materialize(new))
         frontier = passes[-1].where(f"hops = {_HOPS_PER_PASS}")
-        if frontier.isEmpty():
-            return union_all(passes).drop("hops")
+    return union_all(passes).drop("hops")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

@@ -98,25 +98,25 @@ def best_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     group = f"PARTITION BY {', '.join(keys)}, rank"
     earlier = f"OVER ({group} ORDER BY first_day, last_day, value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     so_far = f"OVER ({group} ORDER BY _day, _is_point ROWS UNBOUNDED PRECEDING)"
-    marks = """
-        CASE WHEN last_day IS NULL THEN array(struct(first_day AS _day, 0 AS _change, NULL AS _leader))
-        ELSE array(
-            struct(first_day AS _day, 1 AS _change, NULL AS _leader),
-            struct(date_add(last_day, 1) AS _day, -1 AS _change, NULL AS _leader),
-            struct(_leads_from AS _day, 0 AS _change, IF(_leads_from <= last_day, value, NULL) AS _leader))
-        END"""
-    probes = (
-        points.where(f"{day} IS NOT NULL")
-        .selectExpr(*keys, f"{day} AS first_day")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(1, {ranks})) AS rank")
-    )
+    probes = points.where(f"{day} IS NOT NULL").selectExpr(*keys, f"{day} AS first_day").distinct()
+
+    def mark(rank: int | str, on_day: str, change: int, leader: str = "NULL") -> str:
+        return f"struct({rank} AS rank, {on_day} AS _day, {change} AS _change, {leader} AS _leader)"
+
+    asks = ", ".join(mark(rank, "first_day", 0) for rank in range(1, ranks + 1))
+    begins = mark("rank", "first_day", 1, "IF(_leads_from = first_day, value, NULL)")
+    ends = mark("rank", "date_add(last_day, 1)", -1)
+    takes_over = mark("rank", "_leads_from", 0, "value")
+    marks = f"""
+        CASE WHEN last_day IS NULL THEN array({asks})
+             WHEN _leads_from > first_day AND _leads_from <= last_day THEN array({begins}, {takes_over}, {ends})
+             ELSE array({begins}, {ends}) END"""
     swept = (
         intervals.where("first_day <= last_day")
         .unionByName(probes, allowMissingColumns=True)
         .repartition(*keys)
         .selectExpr("*", f"greatest(first_day, date_add(max(last_day) {earlier}, 1)) AS _leads_from")
-        .selectExpr(*keys, "rank", "last_day IS NULL AS _is_point", f"inline({marks})")
+        .selectExpr(*keys, "last_day IS NULL AS _is_point", f"inline({marks})")
         .selectExpr("*", f"sum(_change) {so_far} AS covering", f"last(_leader, TRUE) {so_far} AS value")
     )
     return aggregate(

@@ -5,10 +5,12 @@ A row's position is then its place within its block plus the size of the blocks
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.sql import literal
 from careloom.operators.frames import aggregate, per_key
 from careloom.runtime import materialize
 
@@ -31,14 +33,17 @@ def sort_into_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 def assign_ids(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1..N by the `order_by` expressions, nulls last, in a new first column."""
     placed = sort_into_blocks(rows, order_by)
-    block_sizes = dict(aggregate(placed, [BLOCK], "count(*)").collect())
-    first_ids = [1]
-    for block in range(max(block_sizes, default=0)):
-        first_ids.append(first_ids[-1] + block_sizes.get(block, 0))
-    first_id = f"array({', '.join(f'{first}L' for first in first_ids)})[CAST({BLOCK} AS INT)]"
+    first_id = _first_id_of_block(placed) if len(placed.inputFiles()) > 1 else "1"
     return placed.selectExpr(f"{first_id} + (_slot & {(1 << _ROW_BITS) - 1}) AS {name}", "* EXCEPT (_slot)")
 
 
+def _first_id_of_block(placed: DataFrame) -> str:
+    """An expression for the id at which a row's block begins. It holds one number per shuffle partition."""
+    sizes = dict(aggregate(placed, [BLOCK], "count(*)").collect())
+    first_ids = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
+    return f"array({', '.join(map(literal, first_ids))})[CAST({BLOCK} AS INT)]"
+
+
 def number_within(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows 1..N. Groups may be of any size; their keys must not be null."""
     numbered = assign_ids(rows, [*keys, *order_by], "_position")

@@ -37,11 +37,10 @@ def prepare_marked_export(spark: SparkSession, source: str, *, target: str | Non
     if warehouse.root == files.qualified(spark, source):
         raise ValueError("The marked copy can't be written into its own source.")
 
-    def copy(name: str) -> DataFrame | None:
-        how = next((how for how in (marking.OBSERVATIONS, marking.MEDICATIONS) if how.table == name), None)
-        rows, marked = marking.mark(tables[name], how) if how else (tables[name], None)
-        written = warehouse.write_csv(name, rows)
-        return how and marked.selectExpr(
+    def copy_marked(how: marking.Marking) -> DataFrame:
+        rows, marked = marking.mark(tables[how.table], how)
+        warehouse.write_csv(how.table, rows)
+        return marked.selectExpr(
             *constants(raw_table=how.file),
             f"{how.time} AS event_ts",
             "patient",
@@ -49,12 +48,17 @@ def prepare_marked_export(spark: SparkSession, source: str, *, target: str | Non
             *constants(old_code=how.old_code),
             "code AS new_code",
             "description",
-            *constants(rows_written=written),
+            *constants(rows_written=warehouse.read(how.table).count()),
         )
 
-    marked = [rows for rows in in_parallel(copy, tables) if rows is not None]
+    markings = (marking.OBSERVATIONS, marking.MEDICATIONS)
+    unchanged = tables.keys() - {how.table for how in markings}
+    changes, _ = together(
+        lambda: in_parallel(copy_marked, markings),
+        lambda: in_parallel(lambda name: warehouse.write_csv(name, tables[name]), unchanged),
+    )
     warehouse.commit()
-    return union_all(marked)
+    return union_all(changes)
 
 
 def _record_trace(traced: DataFrame, issue: Issue, how: marking.Marking, target: str | None) -> DataFrame:

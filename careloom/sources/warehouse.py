@@ -12,8 +12,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from careloom.runtime import in_parallel, new_folder
 from careloom.sources import files
@@ -96,12 +95,11 @@ class Warehouse:
         """Replace several tables in parallel, and return them as stored."""
         return dict(zip(tables, in_parallel(lambda name: self.write(name, tables[name]), tables)))
 
-    def write_csv(self, name: str, rows: DataFrame) -> int:
-        """Replace a table by CSV files with headers, and return the number of rows written."""
-        folder, written = self._new_folder(name), Observation()
-        write_csv(rows.observe(written, F.expr("count(*) AS rows")), self._absolute(folder))
+    def write_csv(self, name: str, rows: DataFrame) -> None:
+        """Replace a table by CSV files with headers."""
+        folder = self._new_folder(name)
+        write_csv(rows, self._absolute(folder))
         self._register(name, rows, {"all": folder}, "csv")
-        return written.get["rows"]
 
     def write_split(self, rows: DataFrame, name_of_row: str, names: Iterable[str]) -> None:
         """Replace several tables of one schema in a single pass; `name_of_row` routes each row."""
