@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the folder of input tables")
-        command.add_argument("--result", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument("--result", help="write the whole result to this new Parquet folder")
         for option in _options(job):
             _add_option(command, option)
     return parser

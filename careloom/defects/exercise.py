@@ -13,9 +13,10 @@ from careloom.defects.issues import Issue, Undo
 from careloom.defects.planting import Planted
 from careloom.functions.sql import constants, literal
 from careloom.operators import keyed
-from careloom.operators.frames import aggregate, per_key, union_all
+from careloom.operators.frames import per_key, union_all
 from careloom.operators.intervals import flag_overlaps
 from careloom.quality import faults
+from careloom.quality.dataset import PERSON, VISIT
 from careloom.quality.violations import flag_outside_visit
 from careloom.runtime import together
 from careloom.sources.warehouse import Warehouse
@@ -49,7 +50,8 @@ def plant_standard_defects(warehouse: Warehouse) -> None:
         traced = marking.trace_medications(read("patient_records"), *keys, table, concept)
         traces[issue] = ledgers.lineage_entries(issue, traced, marking.MEDICATIONS.file)
         first = planting.plant_concept(table, traced, issue.key, issue.field)
-        return {issue: first, later: planting.plant_end_before_start(first.table, later.key, later.field, later.other_field)}
+        second = planting.plant_end_before_start(first.table, later.key, later.field, later.other_field)
+        return {issue: first, later: second}
 
     def in_visits() -> dict[Issue, Planted]:
         issue, later = issues.MISSING_VISIT_END, issues.OUTSIDE_VISIT
@@ -110,49 +112,54 @@ def repair(warehouse: Warehouse, severities: Sequence[str]) -> None:
     warehouse.notes[_OPEN_ISSUES] = [code for code in still_open if code not in {issue.code for issue in due}]
 
 
-def diagnose(warehouse: Warehouse) -> DataFrame:
-    """The rows behind the six standard checks' failures, with their patient and whether they were planted.
+def _traced_rows(warehouse: Warehouse, issue: Issue) -> DataFrame:
+    """The rows that the lineage names for an issue, with their raw encounter and their current concept."""
+    lineage = ledgers.read_ledger(warehouse, ledgers.LINEAGE_LEDGER).where(f"issue_code = {literal(issue.code)}")
+    origins = per_key(lineage, ["cdm_row_id"], "min(raw_encounter) AS raw_encounter")
+    rows = warehouse.read(issue.stored_table).join(origins, F.expr(f"{issue.key} = cdm_row_id"))
+    return rows.join(warehouse.read("concept"), F.expr(f"{issue.field} = concept_id"), "left")
+
+
+def offending_rows(warehouse: Warehouse, issue: Issue) -> DataFrame:
+    """What violates a standard issue's check. Concept checks list traced rows only, the others natural faults too."""
+    table = warehouse.read(issue.stored_table)
+    match issue.check:
+        case "isRequired":
+            return table.where(f"{issue.field} IS NULL")
+        case "measurePeriodOverlap":
+            return flag_overlaps(table, "person_id", issue.field, issue.other_field).where("overlaps")
+        case "fkDomain":
+            return _traced_rows(warehouse, issue).where(f"domain_id != {literal(issue.expected)}")
+        case "isStandardValidConcept":
+            return _traced_rows(warehouse, issue).where(f"{faults.concept_fault(issue.field)} IS NOT NULL")
+        case "withinVisitDates":
+            return flag_outside_visit(table, issue.field, warehouse.read(VISIT)).where("outside_visit")
+        case "plausibleStartBeforeEnd":
+            return table.where(faults.later_than(issue.field, issue.other_field))
+    raise ValueError(f"{issue.code} isn't one of the standard issues.")
 
-    The two concept checks list only traced rows, with their concept and the raw encounter behind
-    them. The other four list natural faults too.
-    """
-    read = warehouse.read
-    lineage = ledgers.read_ledger(warehouse, ledgers.LINEAGE_LEDGER)
-
-    def traced(issue: Issue) -> DataFrame:
-        own = lineage.where(f"issue_code = {literal(issue.code)}")
-        origins = aggregate(own, [f"cdm_row_id AS {issue.key}"], "min(raw_encounter) AS raw_encounter")
-        rows = read(issue.stored_table).join(origins, issue.key)
-        return rows.join(read("concept"), F.expr(f"{issue.field} = concept_id"), "left")
-
-    overlap, reversal = issues.OVERLAPPING_PERIOD, issues.END_BEFORE_START
-    visits = read("cdm_visit_occurrence")
-    offending = {
-        issues.WRONG_DOMAIN: traced(issues.WRONG_DOMAIN).where(f"domain_id != {literal(issues.WRONG_DOMAIN.expected)}"),
-        issues.NON_STANDARD_DRUG: traced(issues.NON_STANDARD_DRUG).where(
-            f"{faults.concept_fault('drug_concept_id')} IS NOT NULL"
-        ),
-        issues.MISSING_VISIT_END: visits.where("visit_end_date IS NULL"),
-        overlap: flag_overlaps(read(overlap.stored_table), "person_id", overlap.field, overlap.other_field).where("overlaps"),
-        issues.OUTSIDE_VISIT: flag_outside_visit(read("cdm_observation"), "observation_date", visits).where("outside_visit"),
-        reversal: read(reversal.stored_table).where(faults.later_than(reversal.field, reversal.other_field)),
-    }
+
+def diagnose(warehouse: Warehouse) -> DataFrame:
+    """The ids behind all six standard checks' failures, with their patient and whether they were planted."""
     details = ("concept_id", "concept_name", "raw_encounter")
-    listed = union_all(
-        rows.selectExpr(
+    entry = ["issue_code", "row_identifier"]
+
+    def offenders(issue: Issue) -> DataFrame:
+        rows = offending_rows(warehouse, issue)
+        return rows.selectExpr(
             *constants(issue_code=issue.code),
             f"{issue.identifier} AS row_id",
             f"{ledgers.row_identifier(issue.identifier)} AS row_identifier",
             "person_id",
             *(name if name in rows.columns else f"NULL AS {name}" for name in details),
         )
-        for issue, rows in offending.items()
-    )
-    patients = per_key(read("cdm_person"), ["person_id"], "min(person_source_value) AS person_source_value")
-    planted = ledgers.read_ledger(warehouse, ledgers.ISSUE_LEDGER).selectExpr("issue_code", "row_identifier", "TRUE AS planted")
+
+    patients = per_key(warehouse.read(PERSON), ["person_id"], "min(person_source_value) AS person_source_value")
+    planted = per_key(warehouse.read(ledgers.ISSUE_LEDGER), entry, "TRUE AS planted")
     return (
-        listed.distinct()
+        union_all(map(offenders, issues.STANDARD_ISSUES))
+        .distinct()
         .join(patients, "person_id", "left")
-        .join(planted.distinct(), ["issue_code", "row_identifier"], "left")
+        .join(planted, entry, "left")
         .selectExpr("issue_code", "row_id", "person_source_value", "planted IS TRUE AS planted", *details)
     )

@@ -127,7 +127,14 @@ MISSING_ERAS = Issue(
 )
 
 # The defects of a standard exercise, two for each severity, in the order they are planted.
-STANDARD_ISSUES = (WRONG_DOMAIN, NON_STANDARD_DRUG, MISSING_VISIT_END, OVERLAPPING_PERIOD, OUTSIDE_VISIT, END_BEFORE_START)
+STANDARD_ISSUES = (
+    WRONG_DOMAIN,
+    NON_STANDARD_DRUG,
+    MISSING_VISIT_END,
+    OVERLAPPING_PERIOD,
+    OUTSIDE_VISIT,
+    END_BEFORE_START,
+)
 ISSUES = (*STANDARD_ISSUES, DUPLICATE_KEY, MISSING_PROCEDURES, MISSING_ERAS)
 
 

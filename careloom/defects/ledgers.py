@@ -40,9 +40,9 @@ def read_ledger(warehouse: Warehouse, ledger: str) -> DataFrame:
     return warehouse.read(ledger) if ledger in warehouse else conform(warehouse.spark.range(0), LEDGERS[ledger])
 
 
-def row_identifier(column: str, value: str | None = None) -> str:
+def row_identifier(column: str) -> str:
     """How the ledgers name a row: `column=value`."""
-    return f"concat('{column}=', {value or column})"
+    return f"concat('{column}=', {column})"
 
 
 def _entries(rows: DataFrame, column: str, **values: str | datetime) -> DataFrame:
@@ -90,8 +90,11 @@ def ledger_lines(issues: DataFrame, fixes: DataFrame) -> DataFrame:
     """The numbered lines of the log. Issues sort by severity's name, fixes in the order of the stages."""
     stage_order = recode("stage", {stage: place for place, stage in enumerate(SEVERITIES)}, len(SEVERITIES))
     subject = ("issue_code", "row_identifier")
-    entries = issues.selectExpr("'Issues' AS section", "0L AS turn", "severity", *subject, "mutation_summary AS summary")
-    entries = entries.union(fixes.selectExpr("'Fixes'", stage_order, "stage", *subject, "fix_summary"))
+    entries = (
+        issues.selectExpr("'Issues'", "0L", "severity", *subject, "mutation_summary")
+        .union(fixes.selectExpr("'Fixes'", stage_order, "stage", *subject, "fix_summary"))
+        .toDF("section", "turn", "severity", *subject, "summary")
+    )
     return number_within(entries, ["section"], ["turn", "severity", *subject, "summary"], "line_no").selectExpr(
         "section",
         "line_no",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from careloom.defects.planting import require_rows
 from careloom.functions.sql import day_of, literal
+from careloom.operators.copies import subtract_rows
 from careloom.operators.frames import aggregate, join_nulls_equal, per_key
-from careloom.operators.keyed import subtract_rows
 from careloom.runtime import materialize
 
 
@@ -91,13 +91,13 @@ def marked_rows(table: DataFrame, marking: Marking) -> DataFrame:
 
 
 def _with_visit(marked: DataFrame, persons: DataFrame, visits: DataFrame) -> DataFrame:
-    """The marked rows of listed patients whose encounter is the one that their visit is named after.
+    """The marked rows of listed patients, with the model's visit that is named after their encounter.
 
     They are stored, so that Spark sees how few they are before it joins them to an event table.
     """
-    named = visits.selectExpr("patient_id AS raw_patient", "encounter_id AS raw_encounter", "visit_occurrence_id")
-    listed = persons.withColumnRenamed("patient_id", "raw_patient")
-    return materialize(marked.join(named, ["raw_patient", "raw_encounter"]).join(listed, "raw_patient"))
+    named = visits.selectExpr("encounter_id AS raw_encounter", "visit_occurrence_id", "patient_id")
+    located = marked.join(named, "raw_encounter").join(persons, "patient_id", "left_semi")
+    return materialize(located.join(persons.withColumnRenamed("patient_id", "raw_patient"), "raw_patient"))
 
 
 def _with_new_concept(traced: DataFrame, key: str, choice: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
@@ -114,7 +114,7 @@ def trace_observations(
     traced row's code. `persons` and `visits` are the build's key map and rolled-up visits.
     """
     marked = marked_rows(observations, OBSERVATIONS)
-    located = _with_visit(marked, persons, visits)
+    located = _with_visit(marked, persons, visits).where("patient_id = raw_patient")
     visit = ["person_id", "visit_occurrence_id"]
     firsts = per_key(
         measurement.join(located, visit, "left_semi"),

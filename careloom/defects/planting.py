@@ -71,7 +71,9 @@ def plant_outside_visit(
     return _overwrite(events, _lowest(candidates, key, count, "events with a visit"), key)
 
 
-def plant_end_before_start(table: DataFrame, key: str, start: str, end: str, count: int = 10, days: int = 30) -> Planted:
+def plant_end_before_start(
+    table: DataFrame, key: str, start: str, end: str, count: int = 10, days: int = 30
+) -> Planted:
     """End the lowest rows that have an end some days before their start."""
     candidates = table.where(f"{end} IS NOT NULL").selectExpr(key, f"date_sub({start}, {days}) AS {end}")
     return _overwrite(table, _lowest(candidates, key, count, f"rows with a {end}"), key)

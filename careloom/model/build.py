@@ -85,6 +85,7 @@ RECIPES: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "cdm_drug_era": (periods.drug_era, "drug_spans", "drug_ingredients"),
 }
 
+CLINICAL_TABLES = tuple(f"stg_{file}" for file in CLINICAL_FILES)
 STAGING_TABLES = ("standard_code_map", "source_code_map", *(name for name in RECIPES if name.startswith("stg_")))
 MODEL_TABLES = tuple(name for name in RECIPES if name.startswith(MODEL_PREFIX))
 
@@ -128,7 +129,7 @@ class ModelBuild:
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse, store: Collection[str]):
         self.inputs, self.warehouse, self._store = inputs, warehouse, store
-        self._made: dict[str, Future] = {}
+        self._steps: dict[str, Future] = {}
         self._lock = threading.Lock()
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -139,15 +140,10 @@ class ModelBuild:
         """An input or a made table; None for an optional input that wasn't delivered."""
         if name not in RECIPES:
             return self.inputs.optional(name) if name in _OPTIONAL_INPUTS else self.inputs[name]
-        mine: Future = Future()
-        with self._lock:
-            result = self._made.setdefault(name, mine)
-        if result is mine:
-            try:
-                mine.set_result(self._make(name))
-            except BaseException as error:
-                mine.set_exception(error)
-        return result.result()
+        if name in CLINICAL_TABLES and name in self._store:
+            self._once("clinical tables", lambda: write_clinical_tables(self.inputs, self.warehouse))
+            return self.warehouse.read(name)
+        return self._once(name, lambda: self._make(name))
 
     def _make(self, name: str) -> DataFrame:
         make, *needs = RECIPES[name]
@@ -156,6 +152,30 @@ class ModelBuild:
             return rows
         return self.warehouse.write(name, as_declared(name, rows) if name.startswith(MODEL_PREFIX) else rows)
 
+    def _once(self, step: str, action: Callable[[], DataFrame | None]) -> DataFrame | None:
+        """The first thread to ask for a step does it; the others wait for its result or its error."""
+        mine: Future = Future()
+        with self._lock:
+            outcome = self._steps.setdefault(step, mine)
+        if outcome is mine:
+            try:
+                mine.set_result(action())
+            except BaseException as error:
+                mine.set_exception(error)
+        return outcome.result()
+
+
+def read_standard_map(inputs: Inputs) -> DataFrame:
+    """The standard code map of a job's vocabulary, for jobs that need no other part of a build."""
+    site_entries = inputs.optional("source_to_concept_map")
+    return vocabulary.standard_code_map(inputs["concept"], inputs["concept_relationship"], site_entries)
+
+
+def write_clinical_tables(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Write a staging table for each clinical file, in one pass over the stacked records."""
+    staged = staging.stage_clinical_records(inputs["patient_records"])
+    warehouse.write_split(staged, "concat('stg_', source_file)", CLINICAL_TABLES)
+
 
 def partial_build(inputs: Inputs) -> ModelBuild:
     """A build for a few tables. It stores only the code map, which several lookups share."""

@@ -20,37 +20,43 @@ MONTH = f"coalesce(left(CAST(observation_date AS STRING), 7), '{UNDATED}')"
 
 
 class Window(NamedTuple):
-    """The days from `first` to `last`, both included. None leaves that side open."""
+    """The days from `first` to `last`, both included. The least or greatest date leaves that side open."""
 
-    first: date | None
-    last: date | None
+    first: date = date.min
+    last: date = date.max
 
     @classmethod
     def parse(cls, text: str) -> "Window":
         """Read a window written like 2020-01-01..2020-01-31, 2020-01-01.. or ..2019-12-31."""
         first, separator, last = text.partition("..")
-        window = cls(*(date.fromisoformat(day) if day else None for day in (first, last)))
-        if not separator or (window.first or date.min) > (window.last or date.max):
+        window = cls(date.fromisoformat(first or str(date.min)), date.fromisoformat(last or str(date.max)))
+        if not separator or window.first > window.last:
             raise ValueError(f"{text!r} isn't a window of the form first..last.")
         return window
 
     def __str__(self) -> str:
-        return f"{self.first or ''}..{self.last or ''}"
+        return f"{self.first}..{self.last}"
 
     def holds(self, column: str) -> str:
-        """Whether a date or time lies in the window. Undated rows belong to a window without a last day."""
-        start = f"{column} >= {literal(self.first)}" if self.first else "TRUE"
-        return f"({start} AND {column} < date_add({literal(self.last)}, 1))" if self.last else f"({start} OR {column} IS NULL)"
+        """Whether a date or time lies in the window. Undated rows belong to a window with an open end."""
+        begun = "TRUE" if self.first == date.min else f"{column} >= {literal(self.first)}"
+        if self.last == date.max:
+            return f"({begun} OR {column} IS NULL)"
+        return f"({begun} AND {column} < date_add({literal(self.last)}, 1))"
 
     def overlaps(self, other: "Window") -> bool:
         """Whether the two windows share a day."""
-        return max(self.first or date.min, other.first or date.min) <= min(self.last or date.max, other.last or date.max)
+        return self.first <= other.last and other.first <= self.last
 
     def touches(self, month: str) -> bool:
         """Whether the window has a day in a month written yyyy-MM, or takes the undated rows."""
         if month == UNDATED:
-            return self.last is None
-        return (self.first or date.min).isoformat()[:7] <= month <= (self.last or date.max).isoformat()[:7]
+            return self.last == date.max
+        return _month_of(self.first) <= month <= _month_of(self.last)
+
+
+def _month_of(day: date) -> str:
+    return day.isoformat()[:7]
 
 
 def stage_window(warehouse: Warehouse, observations: DataFrame, window: Window) -> None:
@@ -60,8 +66,9 @@ def stage_window(warehouse: Warehouse, observations: DataFrame, window: Window)
     """
     rows = staging.stage_observations(observations.where(window.holds("observation_ts")))
     months = [month for month in warehouse.parts(MONTHLY_OBSERVATIONS) if window.touches(month)]
-    if edges := {day.isoformat()[:7] for day in window if day}.intersection(months):
-        rows = rows.unionByName(warehouse.read(MONTHLY_OBSERVATIONS, edges).where(f"NOT {window.holds('observation_date')}"))
+    if months:
+        edges = warehouse.read(MONTHLY_OBSERVATIONS, map(_month_of, window))
+        rows = rows.unionByName(edges.where(f"NOT {window.holds('observation_date')}"))
     warehouse.replace_parts(MONTHLY_OBSERVATIONS, rows, MONTH, months)
 
 

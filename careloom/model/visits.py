@@ -7,7 +7,7 @@ from careloom.model import concepts
 from careloom.model.dimensions import with_person, with_provider
 from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import aggregate
-from careloom.operators.intervals import best_covering, collapse_intervals
+from careloom.operators.intervals import best_covering, collapse_intervals, join_within
 from careloom.operators.numbering import assign_ids, with_previous
 
 # The care setting of each encounter class. Encounters of any other class form no visit.
@@ -25,6 +25,7 @@ VISIT_DETAIL_OFFSET = 1_000_000
 DEATH_CERTIFICATION = "308646001"
 
 _SETTING = recode("encounter_class", SETTINGS)
+_CANDIDATE = ("value.visit_occurrence_id", "value.encounter_class AS visit_type", "rank AS priority")
 
 
 def as_visits(encounters: DataFrame) -> DataFrame:
@@ -73,43 +74,50 @@ def roll_up_visits(encounters: DataFrame) -> DataFrame:
     )
 
 
-def link_encounters(encounters: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add to every staged encounter the visit it belongs to, which needn't be the one it formed.
+def _openings(visits: DataFrame) -> DataFrame:
+    """The days on which each visit takes in its patient's encounters of a `setting`, and with what `rank`.
 
-    Candidates are the patient's visits that hold the encounter's first day. A stay has priority 1
-    for every setting, except that an emergency on the day of admission remains a visit of its own.
-    Priority 2 is an emergency visit starting that day, or any outpatient visit, for encounters of
-    the same setting. Adds `visit_occurrence_id`, `visit_type`, `priority` and `candidate_count`,
-    all null without a candidate.
+    A stay ranks first for every setting, except that an emergency on the day of admission remains a
+    visit of its own. Second come visits of the encounter's own setting: an emergency visit on its
+    first day only, an outpatient visit on any.
     """
-    open_to = f"""
+
+    def opening(setting: str, rank: int, first: str = "visit_start_date", last: str = "visit_end_date") -> str:
+        return f"struct('{setting}' AS setting, {rank} AS rank, {first} AS first_day, {last} AS last_day)"
+
+    openings = f"""
         CASE {_SETTING}
         WHEN 'inpatient' THEN array(
-            {_open_to('inpatient', 1, 'visit_start_date', 'visit_end_date')},
-            {_open_to('outpatient', 1, 'visit_start_date', 'visit_end_date')},
-            {_open_to('emergency', 1, 'date_add(visit_start_date, 1)', 'visit_end_date')})
-        WHEN 'emergency' THEN array({_open_to('emergency', 2, 'visit_start_date', 'visit_start_date')})
-        ELSE array({_open_to('outpatient', 2, 'visit_start_date', 'visit_end_date')})
+            {opening("inpatient", 1)},
+            {opening("outpatient", 1)},
+            {opening("emergency", 1, first="date_add(visit_start_date, 1)")})
+        WHEN 'emergency' THEN array({opening("emergency", 2, last="visit_start_date")})
+        ELSE array({opening("outpatient", 2)})
         END"""
-    openings = visits.where("visit_start_date <= visit_end_date").selectExpr(
-        "patient_id",
-        f"inline({open_to})",
-        "struct(visit_end_date, visit_occurrence_id, encounter_class) AS value",
+    return visits.where("visit_start_date <= visit_end_date").selectExpr(
+        "patient_id", f"inline({openings})", "struct(visit_end_date, visit_occurrence_id, encounter_class) AS value"
     )
+
+
+def link_encounters(encounters: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add to every staged encounter the visit it belongs to, which needn't be the one it formed.
+
+    Of the visits open to it on its first day, that is the first by priority, start, end and id. Adds
+    `visit_occurrence_id`, `visit_type`, `priority` and `candidate_count`, all null without a candidate.
+    """
     arrivals = encounters.selectExpr("*", f"{_SETTING} AS setting")
-    best = best_covering(arrivals, openings, ["patient_id", "setting"], "start_date", ranks=2)
+    best = best_covering(arrivals, _openings(visits), ["patient_id", "setting"], "start_date", ranks=2)
     return arrivals.join(best, ["patient_id", "setting", "start_date"], "left").selectExpr(
-        *encounters.columns,
-        "value.visit_occurrence_id",
-        "value.encounter_class AS visit_type",
-        "rank AS priority",
-        "covering AS candidate_count",
+        *encounters.columns, *_CANDIDATE, "covering AS candidate_count"
     )
 
 
-def _open_to(setting: str, priority: int, first_day: str, last_day: str) -> str:
-    """The days on which a visit takes in encounters of a setting."""
-    return f"struct('{setting}' AS setting, {priority} AS rank, {first_day} AS first_day, {last_day} AS last_day)"
+def rank_visit_candidates(encounters: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every visit that an encounter could belong to, with its `visit_rank`; the first is its link."""
+    arrivals = encounters.selectExpr("encounter_id", "patient_id", "start_date", f"{_SETTING} AS setting")
+    pairs = join_within(arrivals, _openings(visits), ["patient_id", "setting"], "start_date", "first_day", "last_day")
+    place = "row_number() OVER (PARTITION BY encounter_id ORDER BY rank, first_day, value)"
+    return pairs.selectExpr("encounter_id", *_CANDIDATE, f"CAST({place} AS BIGINT) AS visit_rank")
 
 
 def encounter_context(linked: DataFrame, providers: DataFrame) -> DataFrame:

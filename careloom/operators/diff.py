@@ -29,9 +29,11 @@ def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequ
     retyped = diff_columns(old, new)["retyped"]
     columns = columns or [name for name in old.columns if name in new.columns and name not in keys]
 
+    def comparable(name: str) -> str:
+        return f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" if name in retyped else quoted(name)
+
     def packed(names: Sequence[str]) -> str:
-        fields = (f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" if name in retyped else quoted(name) for name in names)
-        return f"struct({', '.join(fields)})"
+        return f"struct({', '.join(map(comparable, names))})"
 
     before = old.selectExpr(f"{packed(keys)} AS _old_key", f"{packed(columns or keys)} AS old")
     after = new.selectExpr(f"{packed(keys)} AS _new_key", f"{packed(columns or keys)} AS new")

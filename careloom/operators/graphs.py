@@ -42,7 +42,8 @@ def reachable_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     while not passes or not frontier.isEmpty():
         walks = frontier.selectExpr("seed", "node", "array(node) AS path")
         for _ in range(_HOPS_PER_PASS):
-            walks = walks.join(edges, "node", "left").selectExpr("seed", "target AS node", "path || array(target) AS path")
+            onward = walks.join(edges, "node", "left")
+            walks = onward.selectExpr("seed", "target AS node", "path || array(target) AS path")
         met = walks.selectExpr("seed", "posexplode(path) AS (hops, node)").where("node IS NOT NULL")
         seen = [found.selectExpr("seed", "node", "-1 AS hops") for found in passes]
         new = aggregate(union_all([met, *seen]), ["seed", "node"], "min(hops) AS hops").where("hops >= 0")

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from careloom.operators.copies import count_copies, repeat_rows, subtract_rows
 from careloom.operators.frames import aggregate
-from careloom.operators.keyed import subtract_rows
 
 # Widths in days of the calendar grids on which points meet intervals.
 _GRID_WIDTHS = (2, 64, 2048)
@@ -156,25 +156,23 @@ def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: s
 
     In such a pair one period starts inside the other, so only those pairs are ever formed.
     """
-
-    def side(name: str) -> DataFrame:
-        return rows.selectExpr(key, f"struct({row_id} AS id, {start} AS start_date, {end} AS end_date) AS {name}")
-
-    pairs = join_within(side("later"), side("earlier"), [key], "later.start_date", "earlier.start_date", "earlier.end_date")
-    return (
-        pairs.where("earlier.start_date <= later.end_date AND earlier.id != later.id")
+    fields = ("id", "start_date", "end_date")
+    periods = count_copies(rows.selectExpr(key, row_id, start, end).toDF(key, *fields).dropna(), "copies")
+    later, earlier = (periods.selectExpr(key, f"struct(* EXCEPT ({key})) AS {side}") for side in ("later", "earlier"))
+    pairs = (
+        join_within(later, earlier, [key], "later.start_date", "earlier.start_date", "earlier.end_date")
+        .where("earlier.start_date <= later.end_date AND earlier.id != later.id")
         .where("earlier.start_date < later.start_date OR earlier.id < later.id")
         .selectExpr(key, "least(earlier, later) AS first", "greatest(earlier, later) AS second")
         .selectExpr(
             key,
             "first.id AS first_id",
             "second.id AS second_id",
-            "first.start_date AS first_start_date",
-            "first.end_date AS first_end_date",
-            "second.start_date AS second_start_date",
-            "second.end_date AS second_end_date",
+            *(f"{side}.{field} AS {side}_{field}" for side in ("first", "second") for field in fields[1:]),
+            "first.copies * second.copies AS copies",
         )
     )
+    return repeat_rows(pairs, "copies")
 
 
 def flag_overlaps(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -192,4 +190,5 @@ def flag_overlaps(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
     )
     earlier = f"OVER (PARTITION BY {key} ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     clash = "_starting > 1 OR (_starting = 1 AND _reach >= _day) OR greatest(_reach, _end) >= _reversed_start"
-    return aggregate(days.selectExpr("*", f"max(_end) {earlier} AS _reach"), [key], f"count_if({clash}) > 0 AS overlaps")
+    reached = days.selectExpr("*", f"max(_end) {earlier} AS _reach")
+    return aggregate(reached, [key], f"count_if({clash}) > 0 AS overlaps")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from careloom.functions.sql import quoted
-from careloom.operators.frames import aggregate, per_key
-
-_COPIES_PER_CHUNK = 100_000
+from careloom.operators.frames import per_key
+from careloom.runtime import materialize
 
 
 def update_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -33,6 +32,14 @@ def delete_rows(table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return table.join(listed.select(key), key, "left_anti").selectExpr(*map(quoted, table.columns))
 
 
+def update_and_delete(table: DataFrame, changes: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """`update_rows` and `delete_rows` with a single join of the table."""
+    updates = delete_rows(changes, listed, key).selectExpr("*", "TRUE AS _stays")
+    deletes = listed.selectExpr(key, "FALSE AS _stays").distinct()
+    actions = materialize(updates.unionByName(deletes, allowMissingColumns=True))
+    return update_rows(table.selectExpr("*", "TRUE AS _stays"), actions, key).where("_stays").drop("_stays")
+
+
 def insert_missing(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Add the rows whose key the table lacks, so that inserting twice adds nothing more."""
     return table.unionByName(rows.join(per_key(matching_rows(table, rows, key), [key]), key, "left_anti"))
@@ -41,21 +48,3 @@ def insert_missing(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 def replace_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Swap all rows that share a key with `rows` for `rows`."""
     return delete_rows(table, rows, key).unionByName(rows)
-
-
-def subtract_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop one copy for each of `rows`, like `exceptAll`.
-
-    The copies that remain are rebuilt in chunks across the cluster, where `exceptAll` would rebuild
-    all copies of a row in one task's memory.
-    """
-    columns = [quoted(column) for column in table.columns]
-    signed = table.selectExpr("*", "1L AS _copies").unionByName(rows.selectExpr("*", "-1L AS _copies"))
-    return (
-        aggregate(signed, columns, "sum(_copies) AS _copies")
-        .where("_copies > 0")
-        .selectExpr(*columns, f"explode(sequence(_copies, 1L, -{_COPIES_PER_CHUNK}L)) AS _left")
-        .repartition(table.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr(*columns, f"explode(sequence(1L, least(_left, {_COPIES_PER_CHUNK}))) AS _copy")
-        .drop("_copy")
-    )

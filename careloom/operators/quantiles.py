@@ -22,7 +22,8 @@ def histogram_with_quantiles(
     histogram = sort_into_blocks(counted, [*keys, value]).selectExpr(*keys, value, "frequency", f"{BLOCK} AS _block")
     group = ", ".join(keys)
     positions = {
-        name: f"(value_count * {q.numerator} + {q.denominator - 1}) DIV {q.denominator}" for name, q in quantiles.items()
+        name: f"(value_count * {q.numerator} + {q.denominator - 1}) DIV {q.denominator}"
+        for name, q in quantiles.items()
     }
     blocks = (
         aggregate(histogram, [*keys, "_block"], "sum(frequency) AS _size")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.defects import exercise, issues, ledgers, marking, planting
 from careloom.defects.issues import Issue
-from careloom.functions.sql import constants, literal
+from careloom.functions.sql import constants
 from careloom.model.build import ModelBuild, partial_build, write_model
 from careloom.operators import keyed
 from careloom.operators.frames import aggregate, union_all
@@ -27,7 +27,9 @@ from careloom.sources.schemas import MODEL_PREFIX, RAW
 from careloom.sources.warehouse import Warehouse
 
 
-def prepare_marked_export(spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False) -> DataFrame:
+def prepare_marked_export(
+    spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Copy a raw export as CSV with a few rows recoded and marked, to which defects can later be traced.
 
     The copy is a valid source for every other job. Returns the marked rows.
@@ -128,6 +130,24 @@ def diagnose_defects(spark: SparkSession, source: str, *, vocabulary: str | None
     return exercise.diagnose(_defective_model(spark, source, vocabulary))
 
 
+def _repair_in_stages(defective: Warehouse, target: str | None) -> Warehouse:
+    """Repair a copy of the model. Its notes record which of its versions lie before and after each stage."""
+    copy = Warehouse(defective.spark, target)
+    if copy.root == defective.root:
+        raise ValueError("The repaired copy needs a target of its own.")
+    origin = [defective.root, defective.version]
+    if copy.notes.get("copy_of") != origin:
+        copy.adopt(defective)
+        copy.notes = {**defective.notes, "copy_of": origin, "stages": {}}
+        copy.commit()
+    for severity in SEVERITIES:
+        if severity not in copy.notes["stages"]:
+            exercise.repair(copy, [severity])
+            copy.notes["stages"][severity] = {"before": copy.version, "after": copy.version + 1}
+            copy.commit()
+    return copy
+
+
 def check_repair_recheck(
     spark: SparkSession,
     source: str,
@@ -142,21 +162,7 @@ def check_repair_recheck(
     stopped run resumes where it was. Each stage runs its own defects' rules or, with `whole_suite`,
     also every default rule of its severity.
     """
-    defective = _defective_model(spark, source, vocabulary)
-    copy = Warehouse(spark, target)
-    if copy.root == defective.root:
-        raise ValueError("The repaired copy needs a target of its own.")
-    origin = [defective.root, defective.version]
-    if copy.notes.get("copy_of") != origin:
-        copy.adopt(defective)
-        copy.notes = {**defective.notes, "copy_of": origin, "stages": {}}
-        copy.commit()
-    for severity in SEVERITIES:
-        if severity not in copy.notes["stages"]:
-            exercise.repair(copy, [severity])
-            copy.notes["stages"][severity] = {"before": copy.version, "after": copy.version + 1}
-            copy.commit()
-
+    copy = _repair_in_stages(_defective_model(spark, source, vocabulary), target)
     targeted = issues.issue_rules(spark, issues.STANDARD_ISSUES)
     rules = targeted.drop("issue_code")
     tables = {issue.stored_table for issue in issues.STANDARD_ISSUES}
@@ -169,10 +175,11 @@ def check_repair_recheck(
         data = Dataset({name: version.read(name) for name in tables}, {"concept": version.read("concept")})
         return check_and_report(data, select_rules(rules, [severity]), copy, f"{severity}_{moment}").results
 
+    def check_stages(moment: str) -> DataFrame:
+        return union_all(in_parallel(lambda severity: check(severity, moment), SEVERITIES))
+
     with scratch_space(spark):
-        before, after = in_parallel(
-            lambda moment: union_all(in_parallel(lambda severity: check(severity, moment), SEVERITIES)), ["before", "after"]
-        )
+        before, after = in_parallel(check_stages, ["before", "after"])
     copy.commit()
     fixed = aggregate(copy.read(ledgers.FIX_LEDGER), ["issue_code"], "count(*) AS ids_fixed")
     return (
@@ -196,27 +203,35 @@ def defect_ledger_report(
     return ledgers.write_log(warehouse, "Planted defects and their fixes", log)
 
 
-def _plant_and_repair(warehouse: Warehouse, planted: Mapping[Issue, planting.Planted]) -> dict[str, Warehouse]:
-    """Commit the defects, then their repair from what was stored. Returns both versions by stage."""
+def _plant_and_repair(
+    warehouse: Warehouse, original: dict[str, DataFrame], planted: Mapping[Issue, planting.Planted]
+) -> dict[str, dict[str, DataFrame]]:
+    """Commit the defects, then their repair from what was stored. Returns the model tables of each stage."""
     exercise.store_defects(warehouse, planted)
     warehouse.commit()
     repaired = Warehouse(warehouse.spark, warehouse.root)
     exercise.repair(repaired, SEVERITIES)
     repaired.commit()
-    return {"planted": warehouse, "repaired": repaired}
+    return {
+        "original": original,
+        "planted": original | warehouse.read_all(MODEL_PREFIX),
+        "repaired": original | repaired.read_all(MODEL_PREFIX),
+    }
 
 
-def plant_duplicate_key(spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False) -> DataFrame:
+def plant_duplicate_key(
+    spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Give two of a model's measurements one id, undo that, and count the repeated ids at each stage."""
     issue = issues.DUPLICATE_KEY
-    original = Inputs(spark, source)[issue.stored_table]
+    table, key = issue.stored_table, issue.key
+    original = Inputs(spark, source).tables(table)
     warehouse = Warehouse.create(spark, target, overwrite)
     with scratch_space(spark):
-        versions = _plant_and_repair(warehouse, {issue: planting.plant_duplicate_key(original, issue.key)})
-    kept, changed = warehouse.read(issue.backup_table).selectExpr(f"min({issue.key})", f"max({issue.key})").first()
-    stages = {"original": original} | {stage: version.read(issue.stored_table) for stage, version in versions.items()}
-    keys = union_all(rows.selectExpr(f"{literal(stage)} AS label", f"{issue.key} AS value") for stage, rows in stages.items())
-    return profile_keys(keys).selectExpr(
+        stages = _plant_and_repair(warehouse, original, {issue: planting.plant_duplicate_key(original[table], key)})
+    kept, changed = warehouse.read(issue.backup_table).selectExpr(f"min({key})", f"max({key})").first()
+    keys = (tables[table].selectExpr(*constants(label=stage), f"{key} AS value") for stage, tables in stages.items())
+    return profile_keys(union_all(keys)).selectExpr(
         "label AS stage",
         *constants(kept_id=kept, changed_id=changed),
         "row_count",
@@ -243,15 +258,20 @@ def plant_missing_persons(
     with scratch_space(spark):
         ModelBuild(Inputs(spark, source, vocabulary), warehouse, stored).tables(*changed)
         original = warehouse.read_all(MODEL_PREFIX) | {"cdm_person": warehouse.read("stg_person_ids")}
-        planted = in_parallel(lambda issue: planting.plant_missing_persons(original[issue.stored_table], persons[issue]), persons)
-        versions = _plant_and_repair(warehouse, dict(zip(persons, planted)))
-    stages = {"original": original} | {stage: original | version.read_all(MODEL_PREFIX) for stage, version in versions.items()}
+        planted = {
+            issue: planting.plant_missing_persons(original[issue.stored_table], count)
+            for issue, count in persons.items()
+        }
+        stages = _plant_and_repair(warehouse, original, planted)
     rules = issues.issue_rules(spark, list(persons))
 
     def measure(stage: str) -> DataFrame:
-        results = run_checks(Dataset(stages[stage]), rules).join(rules.select("rule_id", "issue_code"), "rule_id")
-        sizes = count_rows({table: stages[stage][table] for table in changed})
-        return results.join(sizes, "table_name").selectExpr("issue_code", *constants(stage=stage), "row_count", "violations")
+        return (
+            run_checks(Dataset(stages[stage]), rules)
+            .join(rules.select("rule_id", "issue_code"), "rule_id")
+            .join(count_rows({table: stages[stage][table] for table in changed}), "table_name")
+            .selectExpr("issue_code", *constants(stage=stage), "row_count", "violations")
+        )
 
     return union_all(in_parallel(measure, stages))
 
@@ -276,12 +296,14 @@ def restore_table(
     if warehouse.notes.get("restored") == warehouse.folders_in_use(table, backup, delete_list):
         return warehouse.read(table)
     old_values, inserted = warehouse.read(backup), warehouse.read(delete_list)
-    repaired = keyed.delete_rows(keyed.update_rows(warehouse.read(table), old_values, key), inserted, key)
-    fixes = union_all(
-        ledgers.fix_entries(rows, key, stage=stage, issue_code="bad_load", table=table.removeprefix(MODEL_PREFIX), summary=how.value)
-        for rows, how in ((old_values, issues.Undo.RESTORE_FIELD), (inserted, issues.Undo.DELETE_ROWS))
-    )
-    together(lambda: warehouse.write(table, repaired), lambda: ledgers.append_ledger(warehouse, ledgers.FIX_LEDGER, fixes))
+    subject = {"stage": stage, "issue_code": "bad_load", "table": table.removeprefix(MODEL_PREFIX)}
+    updates = ledgers.fix_entries(old_values, key, summary=issues.Undo.RESTORE_FIELD.value, **subject)
+    deletes = ledgers.fix_entries(inserted, key, summary=issues.Undo.DELETE_ROWS.value, **subject)
+    with scratch_space(spark):
+        together(
+            lambda: warehouse.write(table, keyed.update_and_delete(warehouse.read(table), old_values, inserted, key)),
+            lambda: ledgers.append_ledger(warehouse, ledgers.FIX_LEDGER, updates.union(deletes)),
+        )
     warehouse.notes["restored"] = warehouse.folders_in_use(table, backup, delete_list)
     warehouse.commit()
     return warehouse.read(table)

@@ -37,7 +37,8 @@ def diff_tables(
         first = differences.where(f"change = '{change}'").orderBy(*keys).take(samples)
         return {"count": counts.get(change, 0), "samples": [row.asDict(recursive=True) for row in first]}
 
-    report = {"table": table, "columns": diff_columns(old, new), "rows": dict(zip(CHANGES, in_parallel(describe, CHANGES)))}
+    changes = dict(zip(CHANGES, in_parallel(describe, CHANGES)))
+    report = {"table": table, "columns": diff_columns(old, new), "rows": changes}
     files.write_text(spark, warehouse.report_path(f"diff_{table}.json"), json.dumps(report, indent=1, default=str))
     warehouse.commit()
     return differences

@@ -45,7 +45,8 @@ def incremental_condition_eras(
                 raise ValueError(f"The load {window} overlaps one of those already merged: {', '.join(merged)}.")
             delivered = inputs["patient_records"].where(window.holds("received_on"))
             merged.append(str(window))
-            incremental.merge_condition_load(warehouse, delivered, build.table("standard_code_map"), len(merged), buckets)
+            code_map = build.table("standard_code_map")
+            incremental.merge_condition_load(warehouse, delivered, code_map, len(merged), buckets)
             warehouse.commit()
     return warehouse.read(incremental.ERAS)
 
@@ -65,7 +66,7 @@ def backfill_observations(
     stop goes on with the unfinished windows. Returns the counts of each stored month.
     """
     observations = Inputs(spark, source)["observations"]
-    planned = [str(Window(start, end))] if start or end else list(windows)
+    planned = [f"{start or ''}..{end or ''}"] if start or end else list(windows)
     steps = list(map(Window.parse, planned))
     warehouse = Warehouse(spark, target)
     progress = warehouse.notes.get("backfill")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import staging, visits
 from careloom.model.concepts import UNMAPPED
+from careloom.operators.copies import join_where
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.graphs import follow_chains
 from careloom.operators.intervals import overlapping_pairs
@@ -102,11 +103,13 @@ def check_concept_class(
     )
 
 
-def check_standard_valid(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+def check_standard_valid(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, unflagged_passes: bool = False
+) -> DataFrame:
     """List the rows whose concept is unknown, not standard or no longer valid."""
     inputs = Inputs(spark, source, vocabulary)
     tables = inputs.model()
-    return violations.non_standard_concepts(tables, _main_concepts(tables), inputs["concept"])
+    return violations.non_standard_concepts(tables, _main_concepts(tables), inputs["concept"], unflagged_passes)
 
 
 def check_unmapped_concepts(spark: SparkSession, source: str) -> DataFrame:
@@ -190,7 +193,8 @@ def check_within_visit(spark: SparkSession, source: str, *, slack_days: int = fa
     """List the events dated well outside the visit they belong to."""
     inputs = Inputs(spark, source)
     tables = inputs.model()
-    dates = {stored_name(table): event.first_date for table, event in EVENT_TABLES.items() if stored_name(table) in tables}
+    first_dates = {stored_name(table): event.first_date for table, event in EVENT_TABLES.items()}
+    dates = {table: column for table, column in first_dates.items() if table in tables}
     return violations.outside_visit(tables, dates, inputs[VISIT], slack_days)
 
 
@@ -221,14 +225,18 @@ def check_datatypes(spark: SparkSession, source: str) -> DataFrame:
     return violations.mistyped_values(tables, types)
 
 
-def check_gender(spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None) -> DataFrame:
+def check_gender(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None
+) -> DataFrame:
     """List the gender-specific conditions, single or by branch, recorded for a person of another gender."""
     inputs = Inputs(spark, source, vocabulary, rules)
     data = Dataset(inputs.tables(CONDITION, PERSON), inputs.vocabulary())
-    suspects = concept_rules.genders(data, inputs["check_rules"], CONDITION, "condition_concept_id").where("violated")
     shown = ("rule_id", "condition_occurrence_id", "person_id", "condition_concept_id", "expected_gender")
+    scoped = concept_rules.genders(data, inputs["check_rules"], CONDITION, "condition_concept_id")
+    suspects = scoped.where("violated").selectExpr(*shown)
     recorded = inputs[PERSON].selectExpr("person_id", "gender_concept_id AS actual_gender")
-    return suspects.join(recorded, "person_id").where("actual_gender != expected_gender").selectExpr(*shown, "actual_gender")
+    pairs = join_where(suspects, recorded, "person_id", "actual_gender != expected_gender")
+    return pairs.selectExpr(*shown, "actual_gender")
 
 
 def _faulty_measurements(inputs: Inputs, scope: concept_rules.Scope) -> DataFrame:

@@ -22,7 +22,9 @@ def _load(warehouse: Warehouse, names: Sequence[str], read: Callable[[str], Data
     return stored
 
 
-def load_raw_export(spark: SparkSession, source: str, *, target: str | None = None, multiline: bool = True) -> DataFrame:
+def load_raw_export(
+    spark: SparkSession, source: str, *, target: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Load a raw export without losing a row or a character, replacing earlier loads.
 
     Where no field holds a line break, turn `multiline` off so that large files are read in parallel.

@@ -47,9 +47,9 @@ def approx_concept_persons(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the distribution of each test and unit in the raw observations, as a basis for bounds."""
-    observations = stage_observations(Inputs(spark, source)["observations"])
+    coded = stage_observations(Inputs(spark, source)["observations"]).where("source_code IS NOT NULL")
     keys = ["source_code AS code", "coalesce(unit_source_value, '') AS unit"]
-    return profiling.value_quantiles(observations.where("source_code IS NOT NULL"), keys, "numeric_value", [1, 25, 50, 75, 99])
+    return profiling.value_quantiles(coded, keys, "numeric_value", [1, 25, 50, 75, 99])
 
 
 def estimate_violation_rates(spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 1) -> DataFrame:
@@ -65,9 +65,9 @@ def learn_value_ranges(
 
     The ranges are stored as a `check_rules` table, so the target can serve as another job's rules.
     """
-    warehouse = Warehouse(spark, target)
+    measurement, warehouse = Inputs(spark, source)[MEASUREMENT], Warehouse(spark, target)
     with scratch_space(spark):
-        ranges = warehouse.write("value_ranges", learning.value_ranges(Inputs(spark, source)[MEASUREMENT], least_values))
+        ranges = warehouse.write("value_ranges", learning.value_ranges(measurement, least_values))
         warehouse.write("check_rules", learning.range_rules(ranges, first_rule_id))
     warehouse.commit()
     return ranges

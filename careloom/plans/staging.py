@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import dimensions, periods, staging, visits
+from careloom.model.build import CLINICAL_TABLES, write_clinical_tables
 from careloom.operators.frames import union_all
 from careloom.sources.inputs import Inputs
-from careloom.sources.schemas import CLINICAL_FILES
 from careloom.sources.warehouse import Warehouse
 
 
@@ -26,12 +26,10 @@ def stage_observations(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_patient_records(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Stage the six clinical files in one pass, and store a table for each."""
-    staged = staging.stage_clinical_records(Inputs(spark, source)["patient_records"])
-    names = [f"stg_{file}" for file in CLINICAL_FILES]
     warehouse = Warehouse(spark, target)
-    warehouse.write_split(staged, "concat('stg_', source_file)", names)
+    write_clinical_tables(Inputs(spark, source), warehouse)
     warehouse.commit()
-    return union_all(map(warehouse.read, names)).drop("source_description", "base_cost", "total_cost")
+    return union_all(map(warehouse.read, CLINICAL_TABLES)).drop("source_description", "base_cost", "total_cost")
 
 
 def stage_payer_transitions(spark: SparkSession, source: str) -> DataFrame:
@@ -60,6 +58,12 @@ def encounter_visit_links(spark: SparkSession, source: str) -> DataFrame:
     return linked.selectExpr("encounter_id", "visit_occurrence_id", "visit_type", "priority", "candidate_count")
 
 
+def visit_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """Explain the links: list every visit that each encounter could belong to, best first."""
+    encounters = stage_encounters(spark, source)
+    return visits.rank_visit_candidates(encounters, visits.roll_up_visits(encounters))
+
+
 def encounter_context(spark: SparkSession, source: str) -> DataFrame:
     """Show the visit and provider that the events of each encounter will point to."""
     providers = dimensions.provider_ids(staging.stage_providers(Inputs(spark, source)["registries"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import staging
 from careloom.model import vocabulary as lookups
+from careloom.model.build import read_standard_map
 from careloom.model.concepts import UNMAPPED
 from careloom.model.events import CONDITION_VOCABULARY
 from careloom.operators.frames import aggregate, union_all
@@ -12,17 +13,12 @@ from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import store
 
 
-def _standard_map(inputs: Inputs) -> DataFrame:
-    site_entries = inputs.optional("source_to_concept_map")
-    return lookups.standard_code_map(inputs["concept"], inputs["concept_relationship"], site_entries)
-
-
 def standard_code_map(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Store the lookup from source codes to standard concepts.
 
     A `source_to_concept_map` table next to the vocabulary adds the site's own entries.
     """
-    return store(_standard_map(Inputs(spark, source)), "standard_code_map", target)
+    return store(read_standard_map(Inputs(spark, source)), "standard_code_map", target)
 
 
 def source_code_map(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -53,7 +49,7 @@ def ingredient_rollup(spark: SparkSession, source: str, *, vocabulary: str | Non
     members = lookups.class_members(
         inputs["concept"], inputs["concept_relationship"], inputs.optional("concept_ancestor")
     )
-    drugs = _standard_map(inputs).where(f"target_domain_id = 'DRUG' AND target_concept_id != {UNMAPPED}")
+    drugs = read_standard_map(inputs).where(f"target_domain_id = 'DRUG' AND target_concept_id != {UNMAPPED}")
     ingredients = lookups.roll_up(drugs, members, "target_concept_id", keep=code).distinct()
     records = staging.stage_clinical_records(inputs["patient_records"], ["medications", "immunizations"])
     counts = aggregate(
@@ -82,7 +78,7 @@ def mapping_coverage(spark: SparkSession, source: str, *, vocabulary: str | None
             ),
         ]
     )
-    domains = aggregate(_standard_map(inputs), code, "collect_set(target_domain_id) AS domains")
+    domains = aggregate(read_standard_map(inputs), code, "collect_set(target_domain_id) AS domains")
     by_domain = (
         aggregate(coded, ["source", *code], "count(*) AS copies")
         .join(domains, code, "left")
@@ -128,7 +124,9 @@ def vocabulary_audit(spark: SparkSession, source: str) -> DataFrame:
 
     reversed_dates = "valid_start_date > valid_end_date"
     of_concepts = concept.selectExpr(
-        "'concept' AS table_name", faults(missing_name="concept_name IS NULL", reversed_dates=reversed_dates), "concept_id"
+        "'concept' AS table_name",
+        faults(missing_name="concept_name IS NULL", reversed_dates=reversed_dates),
+        "concept_id",
     )
     for end in ("1", "2"):
         known = concept.selectExpr(f"concept_id AS concept_id_{end}", f"TRUE AS known_{end}")

@@ -18,7 +18,9 @@ from careloom.sources.warehouse import Warehouse
 GATE_CHECKS = ("isRequired", "isPrimaryKey")
 
 
-def write_if_clean(tables: Mapping[str, DataFrame], rules: DataFrame, target: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def write_if_clean(
+    tables: Mapping[str, DataFrame], rules: DataFrame, target: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Audit the tables, and publish them together unless a blocking rule fails.
 
     Returns the audit's results and the tables as published: none if they were refused, in which

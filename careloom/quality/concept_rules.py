@@ -14,6 +14,7 @@ from careloom.functions.sql import literal, one_of
 from careloom.model.vocabulary import descendants_of
 from careloom.operators.frames import aggregate, per_key
 from careloom.quality.dataset import NUMBERS, PERSON, Dataset
+from careloom.runtime import materialize
 
 Scope = Callable[[Dataset, DataFrame, str, str], DataFrame | None]
 
@@ -40,7 +41,7 @@ def genders(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFram
     branches = rules_on(rules, table, field, "plausibleGenderUseDescendants").selectExpr(*kept, "concept_id")
     if (hierarchy := _branches_below(data, branches)) is not None:
         below = branches.join(hierarchy, F.expr("concept_id = ancestor_concept_id"))
-        covered = covered.union(below.selectExpr(*kept, "descendant_concept_id"))
+        covered = materialize(covered.union(below.selectExpr(*kept, "descendant_concept_id")))
     recorded = data[PERSON].selectExpr(
         f"{data.as_id(PERSON, 'person_id')} AS _person", f"{data.as_id(PERSON, 'gender_concept_id')} AS gender"
     )
@@ -64,7 +65,8 @@ def units(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame
         return None
     rules = rules_on(rules, table, field, "plausibleUnitConceptIds").where("allowed_units IS NOT NULL")
     scoped = _in_scope(data, table, field, rules, "array_compact(allowed_units) AS allowed_units")
-    return scoped.selectExpr("*", f"NOT array_contains(allowed_units, {data.as_id(table, 'unit_concept_id')}) AS violated")
+    unit = data.as_id(table, "unit_concept_id")
+    return scoped.selectExpr("*", f"NOT array_contains(allowed_units, {unit}) AS violated")
 
 
 def value_ranges(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame | None:
@@ -85,11 +87,16 @@ def prevalences(data: Dataset, rules: DataFrame, table: str, field: str) -> Data
     rules = rules_on(rules, table, field, "prevalenceLow", "prevalenceHigh").where("bound IS NOT NULL")
     counts = aggregate(data[table], [f"{data.as_id(table, field)} AS concept_id"], "count(*) AS concept_rows")
     total = literal(data[table].count())
-    return (
-        rules.join(counts, "concept_id", "left")
-        .selectExpr("rule_id", "check_name", "concept_id", "coalesce(concept_rows, 0) AS concept_rows", "bound")
-        .selectExpr("* EXCEPT (bound)", f"{total} AS total_rows", f"try_divide(concept_rows, {total}) AS share", "bound")
-        .selectExpr("*", "IF(check_name = 'prevalenceLow', share < bound, share > bound) IS TRUE AS violated")
+    share = f"try_divide(coalesce(concept_rows, 0), {total})"
+    return rules.join(counts, "concept_id", "left").selectExpr(
+        "rule_id",
+        "check_name",
+        "concept_id",
+        "coalesce(concept_rows, 0) AS concept_rows",
+        f"{total} AS total_rows",
+        f"{share} AS share",
+        "bound",
+        f"IF(check_name = 'prevalenceLow', {share} < bound, {share} > bound) IS TRUE AS violated",
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from careloom.functions.parsing import as_integer
 from careloom.functions.sql import quoted
@@ -32,6 +32,11 @@ class Dataset:
             for name, rows in self._all.items()
         }
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return next(iter(self._all.values())).sparkSession
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._all[table]
 
@@ -43,6 +48,10 @@ class Dataset:
         """A column's SQL type, or None if it or its table is missing."""
         return self._types.get(table, {}).get(column)
 
+    def key_type(self, *columns: tuple[str, str]) -> str:
+        """The type in which (table, column) keys are compared: BIGINT if all are integers, otherwise text."""
+        return "BIGINT" if INTEGERS.issuperset(self.type_of(*column) for column in columns) else "STRING"
+
     def as_id(self, table: str, column: str) -> str:
         """An expression that reads an id column as BIGINT, even one that was delivered as text."""
         if self.type_of(table, column) == "string":

@@ -51,9 +51,9 @@ _ALSO_REQUIRED = {
     "specimen": "specimen_concept_id specimen_date",
     "drug_strength": "drug_concept_id ingredient_concept_id valid_start_date valid_end_date",
 }
-# In these tables every column is required, except for the few below.
+# In these tables every column is required, unless it is one of the few optional ones.
 _FULLY_REQUIRED = {"dose_era", "episode_event", "fact_relationship", "cohort", *VOCABULARY} - {"drug_strength"}
-_NEVER_REQUIRED = {
+_OPTIONAL = {
     "death_type_concept_id",
     "standard_concept",
     "invalid_reason",
@@ -131,8 +131,8 @@ def stored_name(table: str) -> str:
 def is_required(table: str, column: str) -> bool:
     """Whether the model requires a value in the column."""
     listed = (f"{table}_id", "person_id", *EVENT_TABLES.get(table, ())[:2], *_ALSO_REQUIRED.get(table, "").split())
-    required = table in _FULLY_REQUIRED or column in listed or column.endswith("_type_concept_id")
-    return required and column not in _NEVER_REQUIRED
+    by_convention = table in _FULLY_REQUIRED or column.endswith("_type_concept_id")
+    return column in listed or (by_convention and column not in _OPTIONAL)
 
 
 def parent_of(table: str, column: str) -> str | None:

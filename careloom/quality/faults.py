@@ -20,10 +20,14 @@ def outside(day: str, start: str, end: str, slack_days: int = VISIT_SLACK_DAYS)
     return f"({later_than(start, day, slack_days)} OR {later_than(day, end, slack_days)})"
 
 
-def concept_fault(value: str) -> str:
-    """Why a value, left-joined to the concept table, is no valid standard concept; null if it passes."""
+def concept_fault(value: str, unflagged_passes: bool = False) -> str:
+    """Why a value, left-joined to the concept table, is no valid standard concept; null if it passes.
+
+    `unflagged_passes` takes a concept without any standard flag for a standard one, as older audits do.
+    """
+    flag = "coalesce(standard_concept, 'S')" if unflagged_passes else "standard_concept"
     return f"""
         CASE WHEN {value} IS NULL OR {value} = {UNMAPPED} THEN NULL
              WHEN concept_id IS NULL THEN 'unknown'
-             WHEN NOT standard_concept <=> 'S' THEN 'non_standard'
+             WHEN NOT {flag} <=> 'S' THEN 'non_standard'
              WHEN invalid_reason IS NOT NULL THEN 'invalid' END"""

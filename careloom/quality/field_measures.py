@@ -6,10 +6,10 @@ the work grows with the number of tables rather than of rules. It yields DataFra
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from careloom.functions.parsing import is_integer
@@ -31,6 +31,13 @@ def _on_columns(data: Dataset, rules: Iterable[Row], *checks: str) -> list[Row]:
     return [rule for rule in rules if rule.check_name in checks and data.has(rule.table_name, rule.field_name)]
 
 
+def _grouped(items: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return groups
+
+
 def _cells(data: Dataset, columns: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Stack (table, label, expression) triples into rows of `label` and `value`, scanning each table once."""
     by_table: dict[str, dict[str, str]] = defaultdict(dict)
@@ -57,7 +64,7 @@ def presence(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     found = [(rule, data.has(rule.table_name)) for rule in rules if rule.check_name == "cdmTable"]
     found += [(rule, data.has(rule.table_name, rule.field_name)) for rule in rules if rule.check_name == "cdmField"]
     if found:
-        yield literal_rows(SparkSession.active(), ((rule.rule_id, int(not there), 1) for rule, there in found), COUNTS)
+        yield literal_rows(data.spark, ((rule.rule_id, int(not there), 1) for rule, there in found), COUNTS)
 
 
 def _row_counts(data: Dataset, rule: Row) -> tuple[str, str] | None:
@@ -108,6 +115,20 @@ class _Limit(NamedTuple):
     is_floor: bool
     slack_days: int = 0
 
+    @property
+    def name(self) -> str:
+        """The column that holds the limit once it is joined to the rows."""
+        return quoted(f"{'floor' if self.is_floor else 'ceiling'} of {self.table} {self.column} by {self.key}")
+
+    def strictest(self) -> str:
+        """The aggregate that picks the limit among a key's related rows."""
+        return f"{'max' if self.is_floor else 'min'}({quoted(self.column)}) AS {self.name}"
+
+    def broken_by(self, value: str) -> str:
+        """Whether a row's value lies beyond the limit."""
+        later, earlier = (self.name, value) if self.is_floor else (value, self.name)
+        return faults.later_than(later, earlier, self.slack_days)
+
 
 def _limits(rule: Row) -> list[_Limit]:
     match rule.check_name:
@@ -132,34 +153,28 @@ def related_date_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFra
     Each related table is reduced to its strictest date per key, so a repeated key counts no row twice.
     """
 
-    def is_usable(table: str, limit: _Limit) -> bool:
-        joinable = data.has(table, limit.key) and data.has(limit.table, limit.key)
-        return joinable and data.type_of(limit.table, limit.column) in TIMES
+    def is_usable(rule: Row) -> bool:
+        table, limits = rule.table_name, _limits(rule)
+        dates = [data.type_of(table, rule.field_name), *(data.type_of(limit.table, limit.column) for limit in limits)]
+        joinable = all(data.has(table, limit.key) and data.has(limit.table, limit.key) for limit in limits)
+        return bool(limits) and joinable and TIMES.issuperset(dates)
+
+    for table, group in _grouped(filter(is_usable, rules), lambda rule: rule.table_name).items():
+        yield _count_clashes(data, table, group)
 
-    by_table: dict[str, list[Row]] = defaultdict(list)
-    for rule in rules:
-        limits = _limits(rule) if data.type_of(rule.table_name, rule.field_name) in TIMES else []
-        if limits and all(is_usable(rule.table_name, limit) for limit in limits):
-            by_table[rule.table_name].append(rule)
-
-    for table, own in by_table.items():
-        lookups: dict[tuple[str, str], dict[str, str]] = defaultdict(dict)
-        counts = {}
-        for rule in own:
-            clashes = []
-            for limit in _limits(rule):
-                strictest = "max" if limit.is_floor else "min"
-                name = quoted(f"{strictest} {limit.table} {limit.column}")
-                lookups[limit.table, limit.key][name] = f"{strictest}({quoted(limit.column)}) AS {name}"
-                dates = (name, quoted(rule.field_name)) if limit.is_floor else (quoted(rule.field_name), name)
-                clashes.append(faults.later_than(*dates, limit.slack_days))
-            counts[rule.rule_id] = _of_rows(" OR ".join(clashes))
-        rows = data[table]
-        for (related, key), dates in lookups.items():
-            keyed = data[related].selectExpr("*", f"{data.as_id(related, key)} AS _key")
-            matches = F.expr(f"{data.as_id(table, key)} = _key")
-            rows = rows.join(per_key(keyed, ["_key"], *dates.values()), matches, "left").drop("_key")
-        yield _in_one_pass(rows, counts)
+
+def _count_clashes(data: Dataset, table: str, rules: Sequence[Row]) -> DataFrame:
+    rows = data[table]
+    limits = (limit for rule in rules for limit in _limits(rule))
+    for (related, key), group in _grouped(limits, lambda limit: (limit.table, limit.key)).items():
+        keyed = data[related].selectExpr("*", f"{data.as_id(related, key)} AS _key")
+        strictest = per_key(keyed, ["_key"], *sorted({limit.strictest() for limit in group}))
+        rows = rows.join(strictest, F.expr(f"{data.as_id(table, key)} = _key"), "left").drop("_key")
+
+    def clashes(rule: Row) -> str:
+        return " OR ".join(limit.broken_by(quoted(rule.field_name)) for limit in _limits(rule))
+
+    return _in_one_pass(rows, {rule.rule_id: _of_rows(clashes(rule)) for rule in rules})
 
 
 def _is_concept_key(data: Dataset, rule: Row) -> bool:
@@ -177,7 +192,7 @@ def concept_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     columns = sorted({(rule.table_name, rule.field_name) for rule in own})
     labels = {column: str(place) for place, column in enumerate(columns)}
     asked = literal_rows(
-        SparkSession.active(),
+        data.spark,
         ((rule.rule_id, labels[rule.table_name, rule.field_name], rule.check_name, rule.expected) for rule in own),
         {"rule_id": "bigint", "label": "string", "check_name": "string", "expected": "string"},
     )
@@ -196,18 +211,10 @@ def concept_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     yield aggregate(judged, ["rule_id"], f"sum(IF({violates}, copies, 0)) AS violations", "sum(copies) AS denominator")
 
 
-def _by_key_type(items: Iterable, types: Callable[..., Iterable[str]]) -> dict[str, list]:
-    """Group key checks by the type they compare in: integers as BIGINT, anything else as text."""
-    groups = defaultdict(list)
-    for item in items:
-        groups["BIGINT" if INTEGERS.issuperset(types(item)) else "STRING"].append(item)
-    return groups
-
-
 def repeated_keys(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     """Primary key values that occur more than once, of all distinct values."""
     own = _on_columns(data, rules, "isPrimaryKey")
-    for kind, group in _by_key_type(own, lambda rule: [data.type_of(rule.table_name, rule.field_name)]).items():
+    for kind, group in _grouped(own, lambda rule: data.key_type((rule.table_name, rule.field_name))).items():
         keys = ((rule.table_name, str(rule.rule_id), f"CAST({quoted(rule.field_name)} AS {kind})") for rule in group)
         profile = profile_keys(_cells(data, keys))
         yield profile.selectExpr(_RULE_ID, "repeated_values AS violations", "distinct_values AS denominator")
@@ -233,7 +240,7 @@ def missing_parents(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
         for rule in _on_columns(data, rules, "measurePersonCompleteness")
     ]
     usable = (link for link in links if data.has(*link.child) and data.has(*link.parent))
-    for kind, group in _by_key_type(usable, lambda link: [data.type_of(*link.child), data.type_of(*link.parent)]).items():
+    for kind, group in _grouped(usable, lambda link: data.key_type(link.child, link.parent)).items():
         yield _count_orphans(data, group, kind)
 
 
@@ -267,26 +274,26 @@ def unmapped_values(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
 
 def overlapping_periods(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     """Persons with two periods that share a day, of all the table's persons."""
-    for rule in _on_columns(data, rules, "measurePeriodOverlap"):
-        table, dates = rule.table_name, (rule.field_name, rule.other_field)
+    own = _on_columns(data, rules, "measurePeriodOverlap")
+    by_period = _grouped(own, lambda rule: (rule.table_name, rule.field_name, rule.other_field))
+    for (table, *dates), group in by_period.items():
         if data.has(table, "person_id") and all(data.type_of(table, column) in TIMES for column in dates):
             persons = flag_overlaps(data[table], "person_id", *map(quoted, dates))
-            yield _in_one_pass(persons, {rule.rule_id: _of_rows("overlaps")})
+            yield _in_one_pass(persons, {rule.rule_id: _of_rows("overlaps") for rule in group})
 
 
 def missing_eras(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     """Persons without a condition era, of all who have a mapped condition."""
-    if not data.has(CONDITION, "person_id", "condition_concept_id"):
-        return
-    for rule in rules:
-        if rule.check_name == "measureConditionEraCompleteness" and data.has(rule.table_name, "person_id"):
+    own = (rule for rule in rules if rule.check_name == "measureConditionEraCompleteness")
+    for table, group in _grouped(own, lambda rule: rule.table_name).items():
+        if data.has(table, "person_id") and data.has(CONDITION, "person_id", "condition_concept_id"):
             mapped = data[CONDITION].where(f"{data.as_id(CONDITION, 'condition_concept_id')} != {UNMAPPED}")
             both = mapped.selectExpr(f"{data.as_id(CONDITION, 'person_id')} AS person_id", "FALSE AS is_era").union(
-                data[rule.table_name].selectExpr(data.as_id(rule.table_name, "person_id"), "TRUE")
+                data[table].selectExpr(data.as_id(table, "person_id"), "TRUE")
             )
             persons = aggregate(both, ["person_id"], "bool_or(is_era) AS has_era", "bool_and(is_era) AS only_eras")
             diagnosed = persons.where("person_id IS NOT NULL AND NOT only_eras")
-            yield _in_one_pass(diagnosed, {rule.rule_id: _of_rows("NOT has_era")})
+            yield _in_one_pass(diagnosed, {rule.rule_id: _of_rows("NOT has_era") for rule in group})
 
 
 MEASURES = (

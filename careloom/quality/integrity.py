@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import literal, one_of, recode
 from careloom.operators.frames import literal_rows, union_all, unpivot
 from careloom.operators.profiles import profile_keys
-from careloom.quality.dataset import INTEGERS
+from careloom.quality.dataset import Dataset
 from careloom.quality.default_rules import EVENT_TABLES
 from careloom.runtime import in_parallel, materialize
 from careloom.sources.schemas import CLINICAL_FILES, MODEL
@@ -24,6 +24,11 @@ class KeyColumn(NamedTuple):
     unique: bool = False
     parent: tuple[str, str] | None = None
 
+    @property
+    def place(self) -> tuple[str, str]:
+        """The table and the column."""
+        return self.table, self.column
+
     def tests(self) -> list[str]:
         """The names of the column's tests."""
         wanted = {"not_null": self.not_null, "unique": self.unique, "relationships": self.parent}
@@ -79,7 +84,15 @@ STAGING_TESTS = (
     _link("stg_payer_transitions", "payer_id", "stg_payers"),
 )
 
-_OF_PERSONS = ("visit_occurrence", "visit_detail", "observation_period", "payer_plan_period", "condition_era", "drug_era")
+_OF_PERSONS = (
+    *EVENT_TABLES,
+    "visit_occurrence",
+    "visit_detail",
+    "observation_period",
+    "payer_plan_period",
+    "condition_era",
+    "drug_era",
+)
 
 
 def model_tests(tables: Iterable[str]) -> list[KeyColumn]:
@@ -88,7 +101,7 @@ def model_tests(tables: Iterable[str]) -> list[KeyColumn]:
         *(_key(table, f"{table}_id") for table in tables if f"{table}_id" in MODEL[table]),
         _key("death", "person_id"),
         KeyColumn("death", "death_date"),
-        *(_link(table, "person_id", "person", required=True) for table in (*EVENT_TABLES, *_OF_PERSONS)),
+        *(_link(table, "person_id", "person", required=True) for table in _OF_PERSONS),
         *(
             _link(table, f"{parent}_id", parent)
             for table in EVENT_TABLES
@@ -109,20 +122,20 @@ def run_tests(
     `stacked` lists the files that a table holds under its `source_file` column. Tests name such a
     file like a table, and all files of a table are tested in the same scan.
     """
+    data = Dataset(tables)
     home = {file: table for table, files in (stacked or {}).items() for file in files}
-    labels = {column[:2]: str(place) for place, column in enumerate(columns)}
+    labels = {column.place: str(number) for number, column in enumerate(columns)}
 
     def compared_as(column: KeyColumn) -> str:
-        sides = (side for side in (column[:2], column.parent) if side)
-        types = (dict(tables[home.get(table, table)].dtypes)[name] for table, name in sides)
-        return "BIGINT" if INTEGERS.issuperset(types) else "STRING"
+        sides = filter(None, (column.place, column.parent))
+        return data.key_type(*((home.get(table, table), name) for table, name in sides))
 
     def profile(kind: str, group: list[KeyColumn]) -> DataFrame:
-        cells = _cells(tables, home, {column[:2]: labels[column[:2]] for column in group}, kind)
+        cells = _cells(tables, home, {column.place: labels[column.place] for column in group}, kind)
         if not group[0].parent:
             return profile_keys(cells)
-        parents = {parent: str(place) for place, parent in enumerate(sorted({column.parent for column in group}))}
-        parent_of = recode("label", {labels[column[:2]]: parents[column.parent] for column in group})
+        parents = {parent: str(number) for number, parent in enumerate(sorted({column.parent for column in group}))}
+        parent_of = recode("label", {labels[column.place]: parents[column.parent] for column in group})
         known = _cells(tables, home, parents, kind).toDF("parent", "value")
         return profile_keys(cells.selectExpr("*", f"{parent_of} AS parent"), known)
 
@@ -133,12 +146,16 @@ def run_tests(
 
     listed = literal_rows(
         profiles.sparkSession,
-        ((labels[column[:2]], *column[:2], test) for column in columns for test in column.tests()),
+        ((labels[column.place], *column.place, test) for column in columns for test in column.tests()),
         dict.fromkeys(("label", "table_name", "column_name", "test"), "string"),
     )
     failures = "CASE test WHEN 'not_null' THEN null_rows WHEN 'unique' THEN repeated_values ELSE orphan_rows END"
     return listed.join(profiles, "label", "left").selectExpr(
-        "table_name", "column_name", "test", "coalesce(row_count, 0) AS rows_tested", f"coalesce({failures}, 0) AS failures"
+        "table_name",
+        "column_name",
+        "test",
+        "coalesce(row_count, 0) AS rows_tested",
+        f"coalesce({failures}, 0) AS failures",
     )
 
 
@@ -160,7 +177,7 @@ def _cells(
             f"WHEN source_file = {literal(file)} AND name = {literal(column)} THEN {literal(label)}"
             for (file, column), label in wanted.items()
         )
-        labelled = unpivot(rows, ["source_file"], cells, "name", "value").selectExpr(f"CASE {cases} END AS label", "value")
-        return labelled.where("label IS NOT NULL")
+        named = unpivot(rows, ["source_file"], cells, "name", "value")
+        return named.selectExpr(f"CASE {cases} END AS label", "value").where("label IS NOT NULL")
 
     return union_all(cells_of(table, wanted) for table, wanted in by_table.items())

@@ -95,7 +95,8 @@ def predict_units(measurement: DataFrame) -> DataFrame:
         "IF(above.band - band < band - below.band, above.unit, coalesce(below.unit, above.unit))"
         " AS predicted_unit_concept_id",
     )
-    return results.where("role != 'train'").join(proposals, place).selectExpr(*shown, "role", "predicted_unit_concept_id")
+    predicted = results.where("role != 'train'").join(proposals, place)
+    return predicted.selectExpr(*shown, "role", "predicted_unit_concept_id")
 
 
 def score_genders(person: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ _QUANTILE_ACCURACY = 2000
 def _count_per_field(tables: Tables, fields: Fields, counts: Callable[[str], str]) -> DataFrame:
     """One row per field with the table's `row_count` and further `counts`, from one scan per table."""
 
+    def entry(name: str) -> str:
+        return f"struct({literal(name)} AS field_name, count(*) AS row_count, {counts(quoted(name))})"
+
     def profile(table: str, names: Sequence[str]) -> DataFrame:
-        entries = (f"struct({literal(name)} AS field_name, count(*) AS row_count, {counts(quoted(name))})" for name in names)
-        counted = tables[table].selectExpr(f"array({', '.join(entries)}) AS fields")
+        counted = tables[table].selectExpr(f"array({', '.join(map(entry, names))}) AS fields")
         return counted.selectExpr(f"{literal(table)} AS table_name", "inline(fields)")
 
     return union_all(profile(table, names) for table, names in fields.items() if names)
@@ -37,11 +39,14 @@ def null_profile(tables: Tables) -> DataFrame:
 
 def mapped_proportion(tables: Tables, fields: Fields, least_share: float = LEAST_MAPPED_SHARE) -> DataFrame:
     """The share of each concept field that is neither null nor 0, and whether it is too small."""
-    counted = _count_per_field(
-        tables, fields, lambda name: f"count_if({name} IS NULL) AS null_rows, count_if({name} = {UNMAPPED}) AS zero_rows"
-    )
+
+    def unmapped(name: str) -> str:
+        return f"count_if({name} IS NULL) AS null_rows, count_if({name} = {UNMAPPED}) AS zero_rows"
+
     share = "try_divide(row_count - null_rows - zero_rows, row_count)"
-    return counted.selectExpr("*", f"{share} AS mapped_share", f"({share} < {literal(least_share)}) IS TRUE AS below_threshold")
+    return _count_per_field(tables, fields, unmapped).selectExpr(
+        "*", f"{share} AS mapped_share", f"({share} < {literal(least_share)}) IS TRUE AS below_threshold"
+    )
 
 
 def unmapped_source_values(tables: Tables, concepts: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -68,8 +73,8 @@ def unmapped_source_values(tables: Tables, concepts: Mapping[str, Mapping[str, s
         "count_if(cell.unmapped) AS unmapped_rows",
         "count(*) AS all_rows",
         "count(DISTINCT IF(cell.unmapped, person_id, NULL)) AS persons",
-    )
-    return number_within(values.where("unmapped_rows > 0"), ["field_name"], ["-unmapped_rows", "source_value"], "priority")
+    ).where("unmapped_rows > 0")
+    return number_within(values, ["field_name"], ["-unmapped_rows", "source_value"], "priority")
 
 
 def persons_per_concept(rows: DataFrame, concept: str, day: str) -> DataFrame:

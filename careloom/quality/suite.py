@@ -155,20 +155,23 @@ def filter_results(
     results: DataFrame, names: Sequence[str] = (), fields: Sequence[str] = (), violated_only: bool = False
 ) -> DataFrame:
     """The results of some checks and fields; an empty list means all."""
-    conditions = [one_of(column, wanted) for column, wanted in (("check_name", names), ("field_name", fields)) if wanted]
-    return results.where(" AND ".join([*conditions, "violations > 0" if violated_only else "TRUE"]))
+    if names:
+        results = results.where(one_of("check_name", names))
+    if fields:
+        results = results.where(one_of("field_name", fields))
+    return results.where("violations > 0") if violated_only else results
 
 
 def compare_results(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two runs side by side, rule by rule. A rule that only one of them has is null on the other side."""
+    rule = ["rule_id", "check_name"]
 
     def side(results: DataFrame, name: str) -> DataFrame:
-        return results.selectExpr("rule_id", "check_name", f"violations AS violations_{name}", f"status AS status_{name}")
+        return results.selectExpr(*rule, f"violations AS violations_{name}", f"status AS status_{name}")
 
-    both = side(before, "before").join(side(after, "after"), ["rule_id", "check_name"], "full_outer")
+    both = side(before, "before").join(side(after, "after"), rule, "full_outer")
     return both.selectExpr(
-        "rule_id",
-        "check_name",
+        *rule,
         "violations_before",
         "violations_after",
         "violations_after - violations_before AS delta",

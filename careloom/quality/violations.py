@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careloom.functions import parsing
 from careloom.functions.sql import literal, midnight, quoted, recode
 from careloom.model.concepts import UNMAPPED
+from careloom.operators.copies import count_copies, join_where
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
 from careloom.quality import faults
 from careloom.runtime import materialize
@@ -27,11 +28,12 @@ def _identity(table: str, rows: DataFrame) -> list[str]:
 
 def _cells(tables: Tables, fields: Fields) -> DataFrame:
     """One row per non-null `value` of the fields."""
-    return union_all(
-        unpivot(tables[table], _identity(table, tables[table]), {name: quoted(name) for name in names}, "field_name", "value")
-        for table, names in fields.items()
-        if names
-    ).where("value IS NOT NULL")
+
+    def cells_of(table: str) -> DataFrame:
+        cells = {name: quoted(name) for name in fields[table]}
+        return unpivot(tables[table], _identity(table, tables[table]), cells, "field_name", "value")
+
+    return union_all(map(cells_of, fields)).where("value IS NOT NULL")
 
 
 def _with_faulty_values(cells: DataFrame, keys: Sequence[str], judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -43,8 +45,14 @@ def _with_faulty_values(cells: DataFrame, keys: Sequence[str], judge: Callable[[
     return cells.join(materialize(judge(cells.selectExpr(*keys).distinct())), list(keys))
 
 
-def _failing(table: str, rows: DataFrame, checks: Mapping[str, Sequence[str]], *keep: str) -> DataFrame:
-    """One row per input row and field at fault. `checks` gives each field's fault, then the values to show."""
+def _failing(
+    table: str, rows: DataFrame, fields: Mapping[str, object], check: Callable[..., list[str]], *keep: str
+) -> DataFrame:
+    """One row per input row and field at fault, from one filtered scan.
+
+    `check` gets a field and what `fields` holds for it. It returns the fault, then the values to show.
+    """
+    checks = {field: check(quoted(field), parameter) for field, parameter in fields.items()}
     entries = ", ".join(
         f"IF({fault}, struct({', '.join([f'{literal(field)} AS field_name', *shown])}), NULL)"
         for field, (fault, *shown) in checks.items()
@@ -59,27 +67,25 @@ def missing_values(tables: Tables, fields: Fields) -> DataFrame:
 
     def missing(table: str, names: Collection[str]) -> DataFrame:
         person = "person_id" if "person_id" in tables[table].columns else "NULL AS person_id"
-        return _failing(table, tables[table], {name: [f"{quoted(name)} IS NULL"] for name in names}, person)
+        return _failing(table, tables[table], dict.fromkeys(names), lambda field, _: [f"{field} IS NULL"], person)
 
     return union_all(missing(table, names) for table, names in fields.items())
 
 
 def unmapped_concepts(tables: Tables, sources: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Concept 0, with the `source_value` that failed to map. `sources` maps concept to source columns."""
-    return union_all(
-        _failing(
-            table,
-            tables[table],
-            {name: [f"{quoted(name)} = {UNMAPPED}", f"{quoted(source)} AS source_value"] for name, source in pairs.items()},
-        )
-        for table, pairs in sources.items()
-    )
+
+    def check(field: str, source: str) -> list[str]:
+        return [f"{field} = {UNMAPPED}", f"{quoted(source)} AS source_value"]
+
+    return union_all(_failing(table, tables[table], own, check) for table, own in sources.items())
 
 
 def out_of_bounds(tables: Tables, bounds: Mapping[str, Mapping[str, Sequence[float | date | None]]]) -> DataFrame:
     """Values outside their field's (low, high), with their `side`, as `number_value` or `date_value`."""
 
-    def check(field: str, low: float | date | None, high: float | date | None) -> list[str]:
+    def check(field: str, pair: Sequence[float | date | None]) -> list[str]:
+        low, high = pair
         below, above = f"{field} < {literal(low)}", f"{field} > {literal(high)}"
         number, day = ("NULL", field) if isinstance(low or high, date) else (field, "NULL")
         return [
@@ -89,22 +95,17 @@ def out_of_bounds(tables: Tables, bounds: Mapping[str, Mapping[str, Sequence[flo
             f"CAST({day} AS DATE) AS date_value",
         ]
 
-    return union_all(
-        _failing(table, tables[table], {name: check(quoted(name), *pair) for name, pair in ranges.items()})
-        for table, ranges in bounds.items()
-    )
+    return union_all(_failing(table, tables[table], own, check) for table, own in bounds.items())
 
 
 def reversed_periods(tables: Tables, ends: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Starts that lie after their end. `ends` maps start to end columns."""
 
     def check(start: str, end: str) -> list[str]:
+        end = quoted(end)
         return [faults.later_than(start, end), f"{midnight(start)} AS start_value", f"{midnight(end)} AS end_value"]
 
-    return union_all(
-        _failing(table, tables[table], {start: check(quoted(start), quoted(end)) for start, end in pairs.items()}, "person_id")
-        for table, pairs in ends.items()
-    )
+    return union_all(_failing(table, tables[table], own, check, "person_id") for table, own in ends.items())
 
 
 def repeated_keys(tables: Tables) -> DataFrame:
@@ -116,8 +117,7 @@ def repeated_keys(tables: Tables) -> DataFrame:
     def variants(table: str, rows: DataFrame) -> DataFrame:
         own = repeated.where(f"table_name = {literal(table)}").selectExpr(f"row_id AS {quoted(rows.columns[0])}")
         clashing = rows.join(own, rows.columns[0], "left_semi")
-        distinct = aggregate(clashing, [quoted(name) for name in rows.columns], "count(*) AS _copies")
-        return distinct.selectExpr(*_identity(table, rows), "_copies")
+        return count_copies(clashing, "_copies").selectExpr(*_identity(table, rows), "_copies")
 
     return aggregate(
         union_all(variants(table, rows) for table, rows in tables.items()),
@@ -141,7 +141,7 @@ def orphans(tables: Tables, parents: Mapping[str, Mapping[str, str]]) -> DataFra
 
 def _per_field(values: Mapping[str, Mapping[str, str]]) -> str:
     """An expression that looks a cell's table and field up in a nested mapping."""
-    branches = (f"WHEN {literal(table)} THEN {recode('field_name', own)}" for table, own in values.items() if own)
+    branches = (f"WHEN {literal(table)} THEN {recode('field_name', own)}" for table, own in values.items())
     return f"CASE table_name {' '.join(branches)} END"
 
 
@@ -159,12 +159,15 @@ def misplaced_concepts(
     )
 
 
-def non_standard_concepts(tables: Tables, fields: Fields, concept: DataFrame) -> DataFrame:
+def non_standard_concepts(
+    tables: Tables, fields: Fields, concept: DataFrame, unflagged_passes: bool = False
+) -> DataFrame:
     """Non-zero concepts that are unknown, not standard or invalid, with the first such `reason`."""
+    reason = faults.concept_fault("value", unflagged_passes)
 
     def judge(values: DataFrame) -> DataFrame:
         looked_up = values.join(concept, F.expr("value = concept_id"), "left")
-        return looked_up.selectExpr("value", f"{faults.concept_fault('value')} AS reason").where("reason IS NOT NULL")
+        return looked_up.selectExpr("value", f"{reason} AS reason").where("reason IS NOT NULL")
 
     faulty = _with_faulty_values(_cells(tables, fields), ["value"], judge)
     return faulty.selectExpr("table_name", "field_name", "row_id", "value AS concept_id", "reason")
@@ -184,42 +187,34 @@ def absent_persons(person: DataFrame, tables: Tables) -> DataFrame:
 
 
 def before_birth(tables: Tables, fields: Fields, person: DataFrame) -> DataFrame:
-    """Dates before a birth of their person, once for each such row of `person`.
+    """Dates before a birth of their person, once for each such row of `person`."""
 
-    Rows are screened against the person's latest birth first, so only faulty ones meet repeated persons.
-    """
-    dated = union_all(
-        tables[table].selectExpr(
-            *_identity(table, tables[table]),
-            "person_id",
-            f"array({', '.join(midnight(quoted(name)) for name in names)}) AS dates",
-        )
-        for table, names in fields.items()
-    )
-    names = " ".join(f"WHEN {literal(table)} THEN array({', '.join(map(literal, own))})" for table, own in fields.items())
+    def dates_of(table: str) -> DataFrame:
+        dates = ", ".join(midnight(quoted(name)) for name in fields[table])
+        return tables[table].selectExpr(*_identity(table, tables[table]), "person_id", f"array({dates}) AS dates")
+
+    names = (f"WHEN {literal(table)} THEN array({', '.join(map(literal, own))})" for table, own in fields.items())
     births = person.selectExpr("person_id", "birth_datetime")
-    return (
-        dated.join(per_key(births, ["person_id"], "max(birth_datetime) AS latest_birth"), "person_id")
+    suspects = (
+        union_all(map(dates_of, fields))
+        .join(per_key(births, ["person_id"], "max(birth_datetime) AS latest_birth"), "person_id")
         .where("array_min(dates) < latest_birth")
-        .selectExpr("table_name", "row_id", "person_id", "posexplode(dates) AS (place, event_value)")
-        .join(births, "person_id")
-        .where("event_value < birth_datetime")
-        .selectExpr(
-            "table_name",
-            f"(CASE table_name {names} END)[place] AS field_name",
-            "row_id",
-            "person_id",
-            "event_value",
-            "birth_datetime",
-        )
+        .selectExpr("*", "posexplode(dates) AS (place, event_value)")
+        .where("event_value < latest_birth")
+        .selectExpr("*", f"(CASE table_name {' '.join(names)} END)[place] AS field_name")
+        .selectExpr("table_name", "field_name", "row_id", "person_id", "event_value")
     )
+    pairs = join_where(suspects, births, "person_id", "event_value < birth_datetime")
+    return pairs.selectExpr(*suspects.columns, "birth_datetime")
 
 
 def flag_outside_visit(
     events: DataFrame, day: str, visits: DataFrame, slack_days: int = faults.VISIT_SLACK_DAYS
 ) -> DataFrame:
     """Add `outside_visit`: whether the day misses some row of the event's visit. No event is repeated."""
-    strictest = per_key(visits, ["visit_occurrence_id"], "max(visit_start_date) AS _start", "min(visit_end_date) AS _end")
+    strictest = per_key(
+        visits, ["visit_occurrence_id"], "max(visit_start_date) AS _start", "min(visit_end_date) AS _end"
+    )
     return events.join(strictest, "visit_occurrence_id", "left").selectExpr(
         "* EXCEPT (_start, _end)", f"{faults.outside(day, '_start', '_end', slack_days)} AS outside_visit"
     )
@@ -229,18 +224,17 @@ def outside_visit(
     tables: Tables, dates: Mapping[str, str], visits: DataFrame, slack_days: int = faults.VISIT_SLACK_DAYS
 ) -> DataFrame:
     """Events that miss their visit by more than the slack, once for each such row of `visits`."""
-    events = union_all(
-        tables[table].selectExpr(*_identity(table, tables[table]), "visit_occurrence_id", f"{quoted(day)} AS event_date")
-        for table, day in dates.items()
-    )
+
+    def events_of(table: str) -> DataFrame:
+        rows = tables[table]
+        return rows.selectExpr(*_identity(table, rows), "visit_occurrence_id", f"{quoted(dates[table])} AS event_date")
+
+    events = union_all(map(events_of, dates))
     periods = visits.selectExpr("visit_occurrence_id", "visit_start_date", "visit_end_date")
-    return (
-        flag_outside_visit(events, "event_date", periods, slack_days)
-        .where("outside_visit")
-        .join(periods, "visit_occurrence_id")
-        .where(faults.outside("event_date", "visit_start_date", "visit_end_date", slack_days))
-        .selectExpr(*events.columns, "visit_start_date", "visit_end_date")
-    )
+    suspects = flag_outside_visit(events, "event_date", periods, slack_days).where("outside_visit")
+    misses = faults.outside("event_date", "visit_start_date", "visit_end_date", slack_days)
+    pairs = join_where(suspects, periods, "visit_occurrence_id", misses)
+    return pairs.selectExpr(*events.columns, "visit_start_date", "visit_end_date")
 
 
 def after_death(
@@ -258,8 +252,8 @@ def after_death(
 def mistyped_values(tables: Tables, types: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Each distinct text that isn't the "date", "number" or "integer" its field declares, with its `row_count`."""
 
-    def check(name: str, declared: str) -> list[str]:
-        text = f"CAST({quoted(name)} AS STRING)"
+    def check(field: str, declared: str) -> list[str]:
+        text = f"CAST({field} AS STRING)"
         unreadable = {
             "date": f"{parsing.as_date(text)} IS NULL",
             "number": f"{parsing.as_number(text)} IS NULL",
@@ -267,8 +261,5 @@ def mistyped_values(tables: Tables, types: Mapping[str, Mapping[str, str]]) -> D
         }[declared]
         return [f"{text} IS NOT NULL AND {unreadable}", f"{text} AS bad_value", f"{literal(declared)} AS declared_type"]
 
-    mistyped = union_all(
-        _failing(table, tables[table], {name: check(name, declared) for name, declared in own.items()}).drop("row_id")
-        for table, own in types.items()
-    )
+    mistyped = union_all(_failing(table, tables[table], own, check).drop("row_id") for table, own in types.items())
     return aggregate(mistyped, ["table_name", "field_name", "bad_value", "declared_type"], "count(*) AS row_count")

@@ -23,3 +23,15 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("careloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_settings(cores: int, memory: str) -> dict[str, str]:
+    """Further settings for small data on one machine, where the cost of starting a task outweighs its work."""
+    return {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        # By default every sort, aggregate and broadcast begins by clearing up to 64 MB.
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import periods, staging, visits
-from careloom.model.vocabulary import map_concepts, standard_code_map
+from careloom.model.build import read_standard_map
+from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import per_key
 from careloom.runtime import materialize, scratch_space, together
 from careloom.sources.inputs import Inputs
@@ -26,11 +27,10 @@ def stream_measurements(
     """Map the arriving observations of listed patients to measurement concepts, and append them to a table."""
     feed = Feed("measurements", source, Warehouse(spark, target), files_per_batch, interval)
     inputs = Inputs(spark, source, vocabulary)
-    codes = standard_code_map(inputs["concept"], inputs["concept_relationship"], inputs.optional("source_to_concept_map"))
     observations = staging.stage_observations(feed.read("observations"), keep=["received_on"])
     listed = per_key(staging.stage_patients(inputs["patients"]), ["patient_id"])
     with scratch_space(spark):
-        tests = materialize(codes.where("source_vocabulary_id = 'LOINC' AND target_domain_id = 'MEASUREMENT'"))
+        tests = materialize(read_standard_map(inputs).where("target_domain_id = 'MEASUREMENT'"))
         known = observations.join(listed, "patient_id", "left_semi")
         measurements = map_concepts(known, tests, "measurement_concept_id", domain="MEASUREMENT").selectExpr(
             "patient_id AS patient",

@@ -69,7 +69,8 @@ def stream_quality_monitor(
         terms = counts.unionByName(originals, allowMissingColumns=True)
         if feed.name in warehouse:
             terms = terms.unionByName(warehouse.read(feed.name))
-        warehouse.write(feed.name, aggregate(terms, ["received_on"], *(f"sum({name}) AS {name}" for name in counts.columns[1:])))
+        totals = (f"sum({name}) AS {name}" for name in counts.columns[1:])
+        warehouse.write(feed.name, aggregate(terms, ["received_on"], *totals))
 
     return feed.merge(rows, apply)
 
@@ -80,7 +81,9 @@ def _change_in_originals(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     if _FIRST_SEEN in warehouse:
         earlier = warehouse.read(_FIRST_SEEN).join(per_key(arrived, ["digest"]), "digest", "left_semi")
         sightings = sightings.union(earlier.selectExpr("digest", "received_on", "TRUE"))
-    firsts = aggregate(sightings, ["digest"], "min(received_on) AS received_on", "min(IF(known, received_on, NULL)) AS displaced")
+    firsts = aggregate(
+        sightings, ["digest"], "min(received_on) AS received_on", "min(IF(known, received_on, NULL)) AS displaced"
+    )
     moved = warehouse.append(_FIRST_SEEN, firsts.where("NOT received_on <=> displaced"))
     changes = moved.selectExpr("stack(2, received_on, 1L, displaced, -1L) AS (received_on, change)")
     return changes.where("received_on IS NOT NULL")
@@ -135,9 +138,8 @@ def stream_encounter_mismatches(
         if _WAITING in warehouse:
             waiting = warehouse.read(_WAITING).where(f"received_on {in_reach}")
             pairs = pairs.unionByName(waiting.join(new_encounters, "encounter"))
-        together(
-            lambda: warehouse.append(feed.name, pairs.where(is_mismatch).selectExpr(*observed, "start_date", "end_date")),
-            lambda: warehouse.append(_WAITING, notable.where("encounter_received_on IS NULL").selectExpr(*new_observations.columns)),
-        )
+        mismatches = pairs.where(is_mismatch).selectExpr(*observed, "start_date", "end_date")
+        unpaired = notable.where("encounter_received_on IS NULL").selectExpr(*new_observations.columns)
+        together(lambda: warehouse.append(feed.name, mismatches), lambda: warehouse.append(_WAITING, unpaired))
 
     return feed.merge(both, apply)

@@ -1,23 +1,38 @@
 """Fixtures shared by all tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
-from careloom.session import start_session
-from tests.support import sample_data
+from careloom.session import local_settings, start_session
+from careloom.sources.schemas import DECLARED
+from tests.support import database, sample_data
+
+# The columns that are never null in the sample data; all others may be.
+_ALWAYS_FILLED = {
+    "patients": "id",
+    "encounters": "id patient received_on",
+    "observations": "patient received_on",
+    "patient_records": "patient received_on source_file",
+    "registries": "id source_file",
+    "concept": "concept_id concept_code concept_class_id domain_id vocabulary_id valid_start_date valid_end_date",
+    "concept_relationship": "concept_id_1 concept_id_2 relationship_id valid_start_date valid_end_date",
+    "check_rules": "rule_id check_name check_level severity category table_name threshold blocking",
+}
+_NEVER_REPEATED = {"encounters", "registries", "concept", "concept_relationship", "check_rules"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """One local session. Its time zone has daylight saving, which no result may depend on."""
+    """One local session. It refuses cross joins, and its time zone is one that no result may depend on."""
     session = start_session(
         "local[*]",
         {
+            **local_settings(cores=8, memory="3g"),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,3 +43,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def small() -> str:
     """The smallest sample data."""
     return sample_data("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def rough(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The middle sample data made worse: more nulls, repeated rows, and one person with a third of the rows."""
+    source, folder = sample_data("sf0.01"), tmp_path_factory.mktemp("rough")
+    tables = database(source)
+    hot = {"patient": "(SELECT max(id) FROM patients)", "person_id": "(SELECT max(person_id) FROM cdm_person)"}
+    for name in (name for name in DECLARED if Path(source, f"{name}.parquet").exists()):
+        cells = []
+        for column in tables.table(name).columns:
+            value = column
+            if column in hot and name != "cdm_person":
+                value = f"if(hash(t, 'hot') % 3 = 0, {hot[column]}, {column})"
+            if column not in _ALWAYS_FILLED.get(name, "").split():
+                value = f"if(hash(t::VARCHAR || '{column}') % 30 = 0, NULL, {value})"
+            cells.append(f"{value} AS {column}")
+        rows = f"SELECT {', '.join(cells)} FROM {name} AS t"
+        if name not in _NEVER_REPEATED:
+            rows += f" UNION ALL {rows} WHERE hash(t, 'again') % 15 = 0"
+        tables.sql(rows).write_parquet(str(folder / f"{name}.parquet"))
+    return str(folder)

@@ -6,13 +6,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.sources.schemas import DECLARED, Schema, declare
+from careloom.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -37,6 +40,16 @@ def day(number: int | None) -> date | None:
     return None if number is None else date(2020, 12, 31) + timedelta(number)
 
 
+def nulls_last(row: tuple) -> list:
+    """A sort key that orders rows as the library does."""
+    return [(value is None, value) for value in row]
+
+
+def local_path(uri: str) -> Path:
+    """The file behind a `file:` address."""
+    return Path(urlparse(uri).path)
+
+
 def _arrow(rows: Iterable[Mapping], schema: Schema) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
 
@@ -71,7 +84,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at_commit(version: int, after: bool = False) -> Iterator[None]:
+    """Make a job stop just before, or just after, it commits one version of its warehouse."""
+    commit = Warehouse.commit
+
+    def stopping(warehouse: Warehouse) -> None:
+        is_due = warehouse.version + 1 == version
+        if after or not is_due:
+            commit(warehouse)
+        if is_due:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "commit", stopping)
+        yield
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
