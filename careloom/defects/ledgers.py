@@ -11,7 +11,7 @@ from careloom.operators.numbering import number_within
 from careloom.quality.catalog import SEVERITIES
 from careloom.runtime import scratch_path, utc_now
 from careloom.sources import files
-from careloom.sources.schemas import conform, declare
+from careloom.sources.schemas import conform, declare, empty_table
 from careloom.sources.warehouse import Warehouse
 
 ISSUE_LEDGER = "issue_ledger"
@@ -37,7 +37,7 @@ def append_ledger(warehouse: Warehouse, ledger: str, entries: DataFrame) -> bool
 
 def read_ledger(warehouse: Warehouse, ledger: str) -> DataFrame:
     """A ledger's entries; none if it was never written."""
-    return warehouse.read(ledger) if ledger in warehouse else conform(warehouse.spark.range(0), LEDGERS[ledger])
+    return warehouse.read(ledger) if ledger in warehouse else empty_table(warehouse.spark, LEDGERS[ledger])
 
 
 def row_identifier(column: str) -> str:

@@ -43,17 +43,22 @@ def as_timestamp(text: str) -> str:
 
 
 def as_type(text: str, sql_type: str) -> str:
-    """A cell of a delimited file as its declared type. Dates may also be written yyyyMMdd."""
-    dashed = rf"regexp_replace({text}, r'\A *([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}) *\z', '$1-$2-$3')"
+    """A cell of a delimited file as its declared type.
+
+    Such files also hold dates written yyyyMMdd, and the special values of floating-point columns.
+    """
+    cast = f"try_cast({text} AS {sql_type})"
     match sql_type:
         case "string":
             return text
+        case "boolean":
+            return cast
         case "int" | "bigint":
             return as_integer(text, sql_type)
         case "float" | "double":
-            return f"CAST({as_number(text)} AS {sql_type})"
+            return f"IF({_written_as(text, f'(?:{_NUMBER}|NaN|-?Infinity)')}, {cast}, NULL)"
         case "date" | "timestamp_ntz":
-            return f"CAST({as_timestamp(dashed)} AS {sql_type})"
-        case "boolean":
-            return f"try_cast({text} AS BOOLEAN)"
+            dashed = f"regexp_replace(trim({text}), '(....)(..)(..)', '$1-$2-$3')"
+            compact = f"IF({_written_as(text, '[0-9]{8}')}, {as_date(dashed)}, NULL)"
+            return f"coalesce(CAST({as_timestamp(text)} AS {sql_type}), CAST({compact} AS {sql_type}))"
     return f"from_json({text}, '{sql_type}')"

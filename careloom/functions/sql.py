@@ -44,8 +44,8 @@ def one_of(expression: str, values: Iterable[Scalar]) -> str:
 
 def recode(expression: str, codes: Mapping[str, Scalar], default: Scalar = None) -> str:
     """Look the expression up in a short code list. Anything else, null too, gives `default`."""
-    branches = " ".join(f"WHEN {literal(code)} THEN {literal(value)}" for code, value in codes.items())
-    return f"CASE {expression} {branches} ELSE {literal(default)} END"
+    entries = ", ".join(f"{literal(code)}, {literal(value)}" for code, value in codes.items())
+    return f"coalesce(map({entries})[{expression}], {literal(default)})"
 
 
 def normalized(text: str) -> str:

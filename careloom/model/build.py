@@ -13,7 +13,7 @@ from careloom.model import dimensions, events, periods, staging, visits, vocabul
 from careloom.model.concepts import UNMAPPED
 from careloom.runtime import in_parallel, scratch_path, scratch_space, together
 from careloom.sources.inputs import Inputs
-from careloom.sources.schemas import CLINICAL_FILES, DECLARED, MODEL, MODEL_PREFIX, RAW, conform
+from careloom.sources.schemas import CLINICAL_FILES, CODE_MAPS, DECLARED, MODEL, MODEL_PREFIX, RAW, conform, empty_table
 from careloom.sources.warehouse import Warehouse
 
 
@@ -25,8 +25,15 @@ _EVENT_LOOKUPS = ("stg_person_ids", "stg_encounter_context", "standard_code_map"
 
 # Each table with the function that makes it and that function's input tables.
 RECIPES: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
-    "standard_code_map": (vocabulary.standard_code_map, "concept", "concept_relationship", "source_to_concept_map"),
-    "source_code_map": (vocabulary.source_code_map, "concept", "source_to_concept_map"),
+    "source_to_standard_vocab_map": (
+        vocabulary.full_standard_map,
+        "concept",
+        "concept_relationship",
+        "source_to_concept_map",
+    ),
+    "source_to_source_vocab_map": (vocabulary.full_source_map, "concept", "source_to_concept_map"),
+    "standard_code_map": (vocabulary.standard_code_map, "source_to_standard_vocab_map"),
+    "source_code_map": (vocabulary.source_code_map, "source_to_source_vocab_map"),
     "drug_ingredients": (vocabulary.class_members, "concept", "concept_relationship", "concept_ancestor"),
     "stg_patients": (staging.stage_patients, "patients"),
     "stg_encounters": (staging.stage_encounters, "encounters"),
@@ -127,7 +134,7 @@ class ModelBuild:
     storage. Nothing is committed here, so the caller decides when the build becomes visible.
     """
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, store: Collection[str]):
+    def __init__(self, inputs: Inputs, warehouse: Warehouse | None = None, store: Collection[str] = ()):
         self.inputs, self.warehouse, self._store = inputs, warehouse, store
         self._steps: dict[str, Future] = {}
         self._lock = threading.Lock()
@@ -140,6 +147,8 @@ class ModelBuild:
         """An input or a made table; None for an optional input that wasn't delivered."""
         if name not in RECIPES:
             return self.inputs.optional(name) if name in _OPTIONAL_INPUTS else self.inputs[name]
+        if name in CODE_MAPS and name in self.inputs:
+            return self.inputs[name]
         if name in CLINICAL_TABLES and name in self._store:
             self._once("clinical tables", lambda: write_clinical_tables(self.inputs, self.warehouse))
             return self.warehouse.read(name)
@@ -165,10 +174,9 @@ class ModelBuild:
         return outcome.result()
 
 
-def read_standard_map(inputs: Inputs) -> DataFrame:
-    """The standard code map of a job's vocabulary, for jobs that need no other part of a build."""
-    site_entries = inputs.optional("source_to_concept_map")
-    return vocabulary.standard_code_map(inputs["concept"], inputs["concept_relationship"], site_entries)
+def derive(inputs: Inputs, name: str) -> DataFrame:
+    """One table of `RECIPES`, made without storing any."""
+    return ModelBuild(inputs).table(name)
 
 
 def write_clinical_tables(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -183,13 +191,13 @@ def partial_build(inputs: Inputs) -> ModelBuild:
 
 
 def _write_tables(inputs: Inputs, warehouse: Warehouse, names: Collection[str]) -> None:
-    inputs.tables(*REQUIRED_INPUTS)
     with scratch_space(inputs.spark):
         ModelBuild(inputs, warehouse, store=names).tables(*names)
 
 
 def write_staging(inputs: Inputs, warehouse: Warehouse) -> None:
     """Write the staging tables and both code maps. Stops before any work if an input is missing."""
+    inputs.tables(*REQUIRED_INPUTS)
     _write_tables(inputs, warehouse, STAGING_TABLES)
 
 
@@ -197,14 +205,16 @@ def write_model(
     inputs: Inputs, warehouse: Warehouse, source_name: str | None = None, release_date: date | None = None
 ) -> None:
     """Write the staging tables, both code maps and all model tables. The release date defaults to today."""
+    inputs.tables(*REQUIRED_INPUTS)
     spark = inputs.spark
     provenance = dimensions.cdm_source(
         spark, source_name or "Unnamed source", release_date or date.today(), _vocabulary_version(inputs)
     )
-    fixed = {"cdm_source": provenance, **dict.fromkeys(EMPTY_TABLES, spark.range(0))}
+    fixed = {name: empty_table(spark, MODEL[name]) for name in EMPTY_TABLES}
+    fixed["cdm_source"] = conform(provenance, MODEL["cdm_source"])
     together(
         lambda: _write_tables(inputs, warehouse, (*STAGING_TABLES, *MODEL_TABLES)),
-        lambda: warehouse.write_all({MODEL_PREFIX + name: conform(rows, MODEL[name]) for name, rows in fixed.items()}),
+        lambda: warehouse.write_all({MODEL_PREFIX + name: rows for name, rows in fixed.items()}),
     )
 
 

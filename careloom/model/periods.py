@@ -97,17 +97,19 @@ def era_input(spans: DataFrame, person: str) -> DataFrame:
     )
 
 
-def merge_conditions(spans: DataFrame, person: str, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
+def merge_conditions(
+    spans: DataFrame, person: str, gap_days: int = ERA_GAP_DAYS, running_max: bool = False
+) -> DataFrame:
     """Merge each `person`'s spans of a condition into eras, with their `occurrence_count`."""
-    keys = [person, "concept_id"]
+    closed, keys = era_input(spans, person), [person, "concept_id"]
     return collapse_intervals(
-        era_input(spans, person), keys, "start_date", "end_date", gap_days, count="occurrence_count"
+        closed, keys, "start_date", "end_date", gap_days, count="occurrence_count", running_max=running_max
     )
 
 
-def condition_era(spans: DataFrame, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
+def condition_era(spans: DataFrame, gap_days: int = ERA_GAP_DAYS, running_max: bool = False) -> DataFrame:
     """The condition era table."""
-    eras = merge_conditions(spans, "person_id", gap_days).selectExpr(
+    eras = merge_conditions(spans, "person_id", gap_days, running_max).selectExpr(
         "person_id",
         "concept_id AS condition_concept_id",
         "start_date AS condition_era_start_date",
@@ -117,7 +119,9 @@ def condition_era(spans: DataFrame, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
     return assign_ids(eras, eras.columns, "condition_era_id")
 
 
-def drug_era(spans: DataFrame, ingredients: DataFrame, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
+def drug_era(
+    spans: DataFrame, ingredients: DataFrame, gap_days: int = ERA_GAP_DAYS, running_max: bool = False
+) -> DataFrame:
     """The drug era table, by ingredient. Its `gap_days` are the era's days beyond its exposures' sum."""
     taken = roll_up(
         era_input(spans, "person_id"),
@@ -133,6 +137,7 @@ def drug_era(spans: DataFrame, ingredients: DataFrame, gap_days: int = ERA_GAP_D
         gap_days,
         count="drug_exposure_count",
         measures={"days": "sum"},
+        running_max=running_max,
     )
     eras = merged.selectExpr(
         "person_id",

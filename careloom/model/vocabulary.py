@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from careloom.functions.sql import literal, normalized, one_of
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.graphs import reachable_from, transitive_closure
+from careloom.sources.schemas import CODE_MAPS, conform
 
 # The code systems that the raw export uses.
 SOURCE_VOCABULARIES = ("SNOMED", "ICD10CM", "RXNORM", "LOINC", "UCUM", "CVX")
@@ -23,55 +24,81 @@ def valid_links(relationships: DataFrame, kind: str) -> DataFrame:
     return in_force.selectExpr("concept_id_1", "concept_id_2")
 
 
-def _site_codes(site_entries: DataFrame) -> DataFrame:
-    return site_entries.where("nullif(invalid_reason, '') IS NULL").selectExpr(
-        "source_code",
-        f"{normalized('source_vocabulary_id')} AS source_vocabulary_id",
-        f"coalesce(source_concept_id, {UNMAPPED}) AS source_concept_id",
-        "source_code_description",
-        "target_concept_id",
-    )
+def _source_side(concept: DataFrame) -> list[str]:
+    """How a code map describes a concept as a source."""
+    renamed = {"concept_code": "code", "concept_name": "code_description"}
+    return [f"{name} AS source_{renamed.get(name, name)}" for name in concept.columns]
 
 
-def standard_code_map(concept: DataFrame, relationships: DataFrame, site_entries: DataFrame | None = None) -> DataFrame:
-    """From source codes to standard concepts: the valid 'Maps to' links plus a site's own entries.
+def _target_side(concept: DataFrame) -> list[str]:
+    """How a code map describes a concept as a target."""
+    return [f"{name} AS target_{name}" for name in concept.columns]
 
-    A code with several targets keeps them all. `site_entries` is a `source_to_concept_map` table.
-    """
-    links = valid_links(relationships, "Maps to").toDF("source_concept_id", "target_concept_id")
-    codes = concept.selectExpr(
-        "concept_code AS source_code",
-        f"{normalized('vocabulary_id')} AS source_vocabulary_id",
-        "concept_id AS source_concept_id",
-    ).join(links, "source_concept_id")
+
+def _with_site_entries(pairs: DataFrame, concept: DataFrame, site_entries: DataFrame | None, name: str) -> DataFrame:
+    """Add the valid rows of a `source_to_concept_map` to a code map, and give it its declared columns."""
     if site_entries is not None:
-        codes = codes.unionByName(_site_codes(site_entries).drop("source_code_description"))
-    targets = concept.where(f"{normalized('standard_concept')} = 'S'").selectExpr(
-        "concept_id AS target_concept_id",
-        "concept_name AS target_concept_name",
-        *(f"{normalized(name)} AS target_{name}" for name in ("vocabulary_id", "domain_id", "concept_class_id")),
+        kinds = concept.selectExpr(*_source_side(concept)).select(
+            "source_concept_id", "source_domain_id", "source_concept_class_id"
+        )
+        own = (
+            site_entries.where("nullif(invalid_reason, '') IS NULL")
+            .drop("target_vocabulary_id")
+            .withColumnsRenamed({column: f"source_{column}" for column in ("valid_start_date", "valid_end_date")})
+            .join(kinds, "source_concept_id", "left")
+            .join(concept.selectExpr(*_target_side(concept)), "target_concept_id", "left")
+        )
+        pairs = pairs.unionByName(own, allowMissingColumns=True)
+    return conform(pairs, CODE_MAPS[name])
+
+
+def full_standard_map(concept: DataFrame, relationships: DataFrame, site_entries: DataFrame | None = None) -> DataFrame:
+    """Every code with each concept that it validly 'Maps to', plus a site's own entries."""
+    pairs = (
+        valid_links(relationships, "Maps to")
+        .toDF("source_concept_id", "target_concept_id")
+        .join(concept.selectExpr(*_source_side(concept)), "source_concept_id")
+        .join(concept.selectExpr(*_target_side(concept)), "target_concept_id")
     )
-    return (
-        codes.where(one_of("source_vocabulary_id", SOURCE_VOCABULARIES))
-        .join(targets, "target_concept_id")
-        .selectExpr("source_code", "source_vocabulary_id", "source_concept_id", *targets.columns)
+    return _with_site_entries(pairs, concept, site_entries, "source_to_standard_vocab_map")
+
+
+def full_source_map(concept: DataFrame, site_entries: DataFrame | None = None) -> DataFrame:
+    """Every code with its own concept, plus a site's own entries."""
+    pairs = concept.selectExpr(*_source_side(concept), *_target_side(concept))
+    return _with_site_entries(pairs, concept, site_entries, "source_to_source_vocab_map")
+
+
+def _normalized(*columns: str) -> list[str]:
+    return [f"{normalized(column)} AS {column}" for column in columns]
+
+
+def standard_code_map(full_map: DataFrame) -> DataFrame:
+    """The lookup that events are mapped through: the export's code systems to standard concepts.
+
+    A code with several targets keeps them all.
+    """
+    in_use = one_of(normalized("source_vocabulary_id"), SOURCE_VOCABULARIES)
+    return full_map.where(f"{in_use} AND {normalized('target_standard_concept')} = 'S'").selectExpr(
+        "source_code",
+        *_normalized("source_vocabulary_id"),
+        "source_concept_id",
+        "target_concept_id",
+        "target_concept_name",
+        *_normalized("target_vocabulary_id", "target_domain_id", "target_concept_class_id"),
     )
 
 
-def source_code_map(concept: DataFrame, site_entries: DataFrame | None = None) -> DataFrame:
-    """From source codes to their own valid concepts, standard or not, plus a site's own entries."""
-    own = concept.where("nullif(invalid_reason, '') IS NULL").selectExpr(
-        "concept_code AS source_code",
-        f"{normalized('vocabulary_id')} AS source_vocabulary_id",
-        "concept_id AS source_concept_id",
-        "concept_name AS source_code_description",
-        f"{normalized('domain_id')} AS source_domain_id",
-        "concept_id AS target_concept_id",
+def source_code_map(full_map: DataFrame) -> DataFrame:
+    """The lookup that fills source concept columns: codes of any system whose concept is still valid."""
+    return full_map.where("nullif(target_invalid_reason, '') IS NULL").selectExpr(
+        "source_code",
+        *_normalized("source_vocabulary_id"),
+        "source_concept_id",
+        "source_code_description",
+        *_normalized("source_domain_id"),
+        "target_concept_id",
     )
-    if site_entries is None:
-        return own
-    domains = concept.selectExpr("concept_id AS source_concept_id", f"{normalized('domain_id')} AS source_domain_id")
-    return own.unionByName(_site_codes(site_entries).join(domains, "source_concept_id", "left"))
 
 
 def _look_up(rows: DataFrame, entries: DataFrame, on: dict[str, str], concepts: dict[str, str], how: str) -> DataFrame:

@@ -25,12 +25,14 @@ def collapse_intervals(
     *,
     count: str,
     measures: Mapping[str, str] | None = None,
+    running_max: bool = False,
 ) -> DataFrame:
     """Merge each key's intervals into runs: least start, greatest end, number of rows, measures.
 
     Rows are ordered by start, end and the measured columns, null dates last. A row opens a run if it
     is first, or if the end of the row just before it is null or more than `gap_days` before its
-    start. So a short row nested in a long one can split a run; `label_spans` never does that.
+    start. So a short row nested in a long one can split a run. With `running_max` it can't: the
+    greatest end so far counts instead, and rows with one start stay together.
     `measures` maps further columns to "sum", "min" or "max".
     """
     measures = measures or {}
@@ -39,7 +41,7 @@ def collapse_intervals(
     rows = rows.selectExpr(*keys, start, end, *measures)
 
     # Sound rows with one start always share a run, so one summary can stand for them all.
-    is_broken = f"coalesce({end} IS NULL OR datediff({start}, {end}) > {gap_days}, FALSE)"
+    is_broken = "FALSE" if running_max else f"coalesce({end} IS NULL OR datediff({start}, {end}) > {gap_days}, FALSE)"
     days = aggregate(rows.where(f"NOT {is_broken}"), [*keys, start], *totals, f"count(*) AS {count}")
 
     # An open or reversed row ends its run. Of several such rows with one start, only the first
@@ -54,10 +56,11 @@ def collapse_intervals(
 
     order = ", ".join([f"{start} NULLS LAST", f"{end} NULLS LAST", *measures])
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    looking_back = f"ROWS BETWEEN {'UNBOUNDED' if running_max else 1} PRECEDING AND 1 PRECEDING"
     opens = f"_previous_end IS NULL OR datediff({start}, _previous_end) > {gap_days}"
     numbered = (
         days.unionByName(outermost.selectExpr("*", f"1L AS {count}"))
-        .selectExpr("*", f"lag({end}) OVER ({window}) AS _previous_end")
+        .selectExpr("*", f"max({end}) OVER ({window} {looking_back}) AS _previous_end")
         .selectExpr("*", f"count_if({opens}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _run")
     )
     runs = aggregate(numbered, [*keys, "_run"], f"min({start}) AS {start}", *totals, f"sum({count}) AS {count}")

@@ -8,21 +8,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from careloom.functions.sql import literal, one_of, quoted
+from careloom.functions.sql import literal, one_of, quoted, recode
 from careloom.operators.frames import aggregate, literal_rows, union_all, unpivot
 
 
-def profile_keys(cells: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+def profile_keys(
+    cells: DataFrame, parents: DataFrame | None = None, parent_of: Mapping[str, str] | None = None
+) -> DataFrame:
     """Per `label` of `cells`: row_count, null_rows, distinct_values, repeated_values and orphan_rows.
 
-    `cells` has `label` and `value`. With `parents` (`parent`, `value`), cells also name their
-    `parent`, and an orphan is a non-null value that this parent lacks.
+    `cells` and `parents` both have `label` and `value`. An orphan is a non-null value that isn't
+    among the parents with the label that `parent_of` gives for its own.
     """
-    counted = aggregate(cells, cells.columns, "count(*) AS copies")
+    counted = aggregate(cells, ["label", "value"], "count(*) AS copies")
     if parents is None:
         counted = counted.selectExpr("*", "TRUE AS known")
     else:
-        counted = counted.join(parents.distinct().selectExpr("*", "TRUE AS known"), ["parent", "value"], "left")
+        known = parents.distinct().selectExpr("label AS parent", "value", "TRUE AS known")
+        counted = counted.selectExpr("*", f"{recode('label', parent_of)} AS parent")
+        counted = counted.join(known, ["parent", "value"], "left")
     return aggregate(
         counted,
         ["label"],
@@ -50,6 +54,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             texts[label] = f"CAST({value} AS STRING)"
             listed.append((label, table, column, sql_type))
         cells.append(unpivot(rows, [], texts, "label", "value"))
+    is_temporal = one_of("label", (label for label, *_, sql_type in listed if sql_type in ("date", "timestamp_ntz")))
     measured = aggregate(
         aggregate(union_all(cells), ["label", "value"], "count(*) AS copies"),
         ["label"],
@@ -57,7 +62,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "sum(IF(value IS NULL, copies, 0)) AS null_count",
         "count(value) AS distinct_count",
         "sum(copies * length(value)) AS total_chars",
-        f"max(IF({_is_temporal(listed)}, try_cast(value AS TIMESTAMP_NTZ), NULL)) AS latest",
+        f"max(IF({is_temporal}, try_cast(value AS TIMESTAMP_NTZ), NULL)) AS latest",
     )
     schema = dict.fromkeys(("label", "table_name", "column_name", "column_type"), "string")
     return (
@@ -74,10 +79,6 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _is_temporal(listed: list[tuple[str, str, str, str]]) -> str:
-    return one_of("label", (label for label, _, _, sql_type in listed if sql_type in ("date", "timestamp_ntz")))
-
-
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of each table."""
     return union_all(

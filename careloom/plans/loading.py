@@ -9,7 +9,7 @@ from careloom.operators.profiles import profile_columns
 from careloom.runtime import in_parallel
 from careloom.sources.delimited import Dialect, read_text_columns
 from careloom.sources.inputs import Folder
-from careloom.sources.schemas import DECLARED, MODEL_PREFIX, RAW, VOCABULARY
+from careloom.sources.schemas import CODE_MAPS, DECLARED, MODEL_PREFIX, RAW, VOCABULARY
 from careloom.sources.warehouse import Warehouse
 
 # Files of a raw export that no model table is built from. They are kept, as text.
@@ -25,7 +25,7 @@ def _load(warehouse: Warehouse, names: Sequence[str], read: Callable[[str], Data
 def load_raw_export(
     spark: SparkSession, source: str, *, target: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Load a raw export without losing a row or a character, replacing earlier loads.
+    """Load a raw export's declared columns without losing a row or a character, replacing earlier loads.
 
     Where no field holds a line break, turn `multiline` off so that large files are read in parallel.
     """
@@ -69,7 +69,7 @@ def load_vocabulary(
     The concepts and their links are required; the other vocabulary tables are loaded if delivered.
     """
     folder = Folder(spark, source, Dialect(separator, quote, multiline))
-    names = [name for name in VOCABULARY if name in ("concept", "concept_relationship") or name in folder]
+    names = [name for name in VOCABULARY | CODE_MAPS if name in ("concept", "concept_relationship") or name in folder]
     stored = _load(Warehouse(spark, target), names, folder.table)
     links = aggregate(stored["concept_relationship"], ["concept_id_1 AS concept_id"], "count(*) AS links")
     return aggregate(

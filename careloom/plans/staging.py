@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.model import dimensions, periods, staging, visits
-from careloom.model.build import CLINICAL_TABLES, write_clinical_tables
+from careloom.model import periods, staging, visits
+from careloom.model.build import CLINICAL_TABLES, derive, write_clinical_tables
 from careloom.operators.frames import union_all
 from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import Warehouse
@@ -39,35 +39,28 @@ def stage_payer_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 def person_ids(spark: SparkSession, source: str) -> DataFrame:
     """Map each patient id to the gap-free integer id that all model tables use."""
-    return dimensions.person_ids(stage_patients(spark, source)).select("patient_id", "person_id")
+    return derive(Inputs(spark, source), "stg_person_ids").select("patient_id", "person_id")
 
 
 def visit_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Merge encounters into numbered visits: inpatient ones into stays, the others by day."""
-    return visits.roll_up_visits(stage_encounters(spark, source))
-
-
-def _linked_encounters(spark: SparkSession, source: str) -> DataFrame:
-    encounters = stage_encounters(spark, source)
-    return visits.link_encounters(encounters, visits.roll_up_visits(encounters))
+    return derive(Inputs(spark, source), "stg_visits")
 
 
 def encounter_visit_links(spark: SparkSession, source: str) -> DataFrame:
     """Show which visit each encounter belongs to, by what priority, and among how many candidates."""
-    linked = _linked_encounters(spark, source).where("visit_occurrence_id IS NOT NULL")
+    linked = derive(Inputs(spark, source), "stg_linked_encounters").where("visit_occurrence_id IS NOT NULL")
     return linked.selectExpr("encounter_id", "visit_occurrence_id", "visit_type", "priority", "candidate_count")
 
 
 def visit_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Explain the links: list every visit that each encounter could belong to, best first."""
-    encounters = stage_encounters(spark, source)
-    return visits.rank_visit_candidates(encounters, visits.roll_up_visits(encounters))
+    return visits.rank_visit_candidates(stage_encounters(spark, source), visit_rollup(spark, source))
 
 
 def encounter_context(spark: SparkSession, source: str) -> DataFrame:
     """Show the visit and provider that the events of each encounter will point to."""
-    providers = dimensions.provider_ids(staging.stage_providers(Inputs(spark, source)["registries"]))
-    return visits.encounter_context(_linked_encounters(spark, source), providers)
+    return derive(Inputs(spark, source), "stg_encounter_context")
 
 
 def coverage_spans(spark: SparkSession, source: str) -> DataFrame:

@@ -140,15 +140,18 @@ def build_condition_era(
     vocabulary: str | None = None,
     target: str | None = None,
     gap_days: int = periods.ERA_GAP_DAYS,
+    running_max: bool = False,
 ) -> DataFrame:
     """Merge each person's occurrences of a condition into eras.
 
     Eras need neither visits nor occurrence ids, so they are made straight from the mapped records.
+    With `running_max`, a short occurrence nested in a long one can't split an era.
     """
 
     def make(build: ModelBuild) -> DataFrame:
         conditions, persons, code_map = build.tables("stg_conditions", "stg_person_ids", "standard_code_map")
-        return periods.condition_era(events.map_conditions(with_person(conditions, persons), code_map), gap_days)
+        mapped = events.map_conditions(with_person(conditions, persons), code_map)
+        return periods.condition_era(mapped, gap_days, running_max)
 
     return _rebuild("cdm_condition_era", Inputs(spark, source, vocabulary), target, make)
 
@@ -160,6 +163,7 @@ def build_drug_era(
     vocabulary: str | None = None,
     target: str | None = None,
     gap_days: int = periods.ERA_GAP_DAYS,
+    running_max: bool = False,
 ) -> DataFrame:
     """Merge each person's exposures to an ingredient into eras, straight from the mapped records."""
 
@@ -168,6 +172,6 @@ def build_drug_era(
             "stg_medications", "stg_immunizations", "stg_person_ids", "standard_code_map", "drug_ingredients"
         )
         drugs = with_person(medications.unionByName(immunizations), persons)
-        return periods.drug_era(events.map_drugs(drugs, code_map), ingredients, gap_days)
+        return periods.drug_era(events.map_drugs(drugs, code_map), ingredients, gap_days, running_max)
 
     return _rebuild("cdm_drug_era", Inputs(spark, source, vocabulary), target, make)

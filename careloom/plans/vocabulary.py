@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import staging
 from careloom.model import vocabulary as lookups
-from careloom.model.build import read_standard_map
+from careloom.model.build import derive
 from careloom.model.concepts import UNMAPPED
 from careloom.model.events import CONDITION_VOCABULARY
 from careloom.operators.frames import aggregate, union_all
@@ -18,7 +18,7 @@ def standard_code_map(spark: SparkSession, source: str, *, target: str | None =
 
     A `source_to_concept_map` table next to the vocabulary adds the site's own entries.
     """
-    return store(read_standard_map(Inputs(spark, source)), "standard_code_map", target)
+    return store(derive(Inputs(spark, source), "standard_code_map"), "standard_code_map", target)
 
 
 def source_code_map(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -26,9 +26,7 @@ def source_code_map(spark: SparkSession, source: str, *, target: str | None = No
 
     A `source_to_concept_map` table next to the vocabulary adds the site's own entries.
     """
-    inputs = Inputs(spark, source)
-    code_map = lookups.source_code_map(inputs["concept"], inputs.optional("source_to_concept_map"))
-    return store(code_map, "source_code_map", target)
+    return store(derive(Inputs(spark, source), "source_code_map"), "source_code_map", target)
 
 
 def concept_ancestors(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -46,10 +44,8 @@ def ingredient_rollup(spark: SparkSession, source: str, *, vocabulary: str | Non
     """
     inputs = Inputs(spark, source, vocabulary)
     code = ["source_code", "source_vocabulary_id"]
-    members = lookups.class_members(
-        inputs["concept"], inputs["concept_relationship"], inputs.optional("concept_ancestor")
-    )
-    drugs = read_standard_map(inputs).where(f"target_domain_id = 'DRUG' AND target_concept_id != {UNMAPPED}")
+    members = derive(inputs, "drug_ingredients")
+    drugs = derive(inputs, "standard_code_map").where(f"target_domain_id = 'DRUG' AND target_concept_id != {UNMAPPED}")
     ingredients = lookups.roll_up(drugs, members, "target_concept_id", keep=code).distinct()
     records = staging.stage_clinical_records(inputs["patient_records"], ["medications", "immunizations"])
     counts = aggregate(
@@ -78,7 +74,7 @@ def mapping_coverage(spark: SparkSession, source: str, *, vocabulary: str | None
             ),
         ]
     )
-    domains = aggregate(read_standard_map(inputs), code, "collect_set(target_domain_id) AS domains")
+    domains = aggregate(derive(inputs, "standard_code_map"), code, "collect_set(target_domain_id) AS domains")
     by_domain = (
         aggregate(coded, ["source", *code], "count(*) AS copies")
         .join(domains, code, "left")

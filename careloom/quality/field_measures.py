@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from careloom.functions.parsing import is_integer
-from careloom.functions.sql import literal, one_of, quoted, recode
+from careloom.functions.sql import literal, one_of, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.frames import aggregate, literal_rows, per_key, union_all, unpivot
 from careloom.operators.intervals import flag_overlaps
@@ -249,11 +249,11 @@ def _count_orphans(data: Dataset, links: Sequence[_Link], kind: str) -> DataFram
         return column[0], label, f"CAST({quoted(column[1])} AS {kind})"
 
     parent_labels = {parent: str(place) for place, parent in enumerate(sorted({link.parent for link in links}))}
-    parent_of = recode("label", {link.label: parent_labels[link.parent] for link in links})
-    children = _cells(data, (cell(link.child, link.label) for link in links)).selectExpr("*", f"{parent_of} AS parent")
-    parents = _cells(data, (cell(*labelled) for labelled in parent_labels.items())).toDF("parent", "value")
+    parent_of = {link.label: parent_labels[link.parent] for link in links}
+    children = _cells(data, (cell(link.child, link.label) for link in links))
+    parents = _cells(data, (cell(*labelled) for labelled in parent_labels.items()))
     nulls_count = one_of("label", (link.label for link in links if link.null_violates))
-    return profile_keys(children, parents).selectExpr(
+    return profile_keys(children, parents, parent_of).selectExpr(
         _RULE_ID, f"orphan_rows + IF({nulls_count}, null_rows, 0) AS violations", "row_count AS denominator"
     )
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from careloom.functions.sql import literal, one_of, recode
+from careloom.functions.sql import literal, one_of
 from careloom.operators.frames import literal_rows, union_all, unpivot
 from careloom.operators.profiles import profile_keys
 from careloom.quality.dataset import Dataset
@@ -135,9 +135,8 @@ def run_tests(
         if not group[0].parent:
             return profile_keys(cells)
         parents = {parent: str(number) for number, parent in enumerate(sorted({column.parent for column in group}))}
-        parent_of = recode("label", {labels[column.place]: parents[column.parent] for column in group})
-        known = _cells(tables, home, parents, kind).toDF("parent", "value")
-        return profile_keys(cells.selectExpr("*", f"{parent_of} AS parent"), known)
+        parent_of = {labels[column.place]: parents[column.parent] for column in group}
+        return profile_keys(cells, _cells(tables, home, parents, kind), parent_of)
 
     groups = defaultdict(list)
     for column in columns:

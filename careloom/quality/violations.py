@@ -4,6 +4,7 @@
 `field_name` and the `row_id`, which is the table's first column. Repeated rows are listed repeatedly.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
@@ -16,7 +17,7 @@ from careloom.model.concepts import UNMAPPED
 from careloom.operators.copies import count_copies, join_where
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
 from careloom.quality import faults
-from careloom.runtime import materialize
+from careloom.runtime import in_parallel, materialize
 
 Tables = Mapping[str, DataFrame]
 Fields = Mapping[str, Collection[str]]
@@ -129,13 +130,17 @@ def repeated_keys(tables: Tables) -> DataFrame:
 
 def orphans(tables: Tables, parents: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Values that the first column of their parent table lacks. `parents` maps columns to tables."""
-    cells = _cells(tables, parents).selectExpr("*", f"{_per_field(parents)} AS parent")
-    keys = union_all(
-        tables[parent].selectExpr(f"{literal(parent)} AS parent", f"{quoted(tables[parent].columns[0])} AS value")
-        for parent in sorted({parent for links in parents.values() for parent in links.values()})
-    )
-    on = ["parent", "value"]
-    missing = _with_faulty_values(cells, on, lambda values: values.join(keys.distinct(), on, "left_anti"))
+    children: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    for table, links in parents.items():
+        for field, parent in links.items():
+            children[parent][table].append(field)
+
+    def orphans_of(parent: str) -> DataFrame:
+        keys = tables[parent].selectExpr(f"{quoted(tables[parent].columns[0])} AS value").distinct()
+        cells = _cells(tables, children[parent])
+        return _with_faulty_values(cells, ["value"], lambda values: values.join(keys, "value", "left_anti"))
+
+    missing = union_all(in_parallel(orphans_of, children))
     return missing.selectExpr("table_name", "field_name", "row_id", "value AS missing_value")
 
 

@@ -1,7 +1,6 @@
 """What every job needs while it runs: a shared work folder, durable intermediates, parallel actions."""
 
 import contextvars
-import re
 import tempfile
 import threading
 import uuid
@@ -34,7 +33,7 @@ def work_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="careloom-"))
         return context.getCheckpointDir()

@@ -7,7 +7,7 @@ from careloom.operators.frames import union_all
 from careloom.runtime import in_parallel
 from careloom.sources import files
 from careloom.sources.delimited import Dialect, read_csv
-from careloom.sources.schemas import DECLARED, MODEL_PREFIX, STACKED_FILES, VOCABULARY, conform, ddl
+from careloom.sources.schemas import CODE_MAPS, DECLARED, MODEL_PREFIX, STACKED_FILES, VOCABULARY, conform, ddl
 from careloom.sources.warehouse import Warehouse
 
 # An export may come without the state lookup; locations then get no state abbreviation.
@@ -105,6 +105,6 @@ class Inputs:
         return self.tables(*(name for name in VOCABULARY if name in self))
 
     def _folder_of(self, name: str) -> Folder:
-        if name in VOCABULARY:
+        if name in VOCABULARY or name in CODE_MAPS:
             return self._vocabulary
         return self._rules if name == "check_rules" else self._source

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from careloom.functions.parsing import as_type
 from careloom.functions.sql import quoted
@@ -47,6 +47,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"{value(name, sql_type)} AS {quoted(name)}" for name, sql_type in schema.items()))
 
 
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table with the declared columns and no rows."""
+    return conform(spark.range(0).drop("id"), schema)
+
+
 # The raw health-record export. `patient_records` and `registries` stack several of its files.
 RAW = {
     "patients": declare("""
@@ -101,6 +106,17 @@ VOCABULARY = {
         vocabulary_id:string vocabulary_name vocabulary_reference vocabulary_version vocabulary_concept_id"""),
 }
 
+# Code maps in full, as they may be delivered ready-made with a vocabulary.
+_CODE_MAP = """
+    source_code source_concept_id source_code_description source_vocabulary_id:string source_domain_id:string
+    source_concept_class_id:string source_valid_start_date source_valid_end_date source_invalid_reason
+    target_concept_id target_concept_name target_vocabulary_id:string target_domain_id:string
+    target_concept_class_id:string target_invalid_reason"""
+CODE_MAPS = {
+    "source_to_source_vocab_map": declare(_CODE_MAP),
+    "source_to_standard_vocab_map": declare(f"{_CODE_MAP} target_standard_concept"),
+}
+
 RULES = declare("""
     rule_id check_name check_level severity category table_name field_name other_table other_field expected
     concept_id gender_concept_id unit_concept_id allowed_units:array<bigint> bound:double bound_date
@@ -230,6 +246,7 @@ MODEL = {
 DECLARED = {
     **RAW,
     **VOCABULARY,
+    **CODE_MAPS,
     **{MODEL_PREFIX + table: schema for table, schema in MODEL.items()},
     "check_rules": RULES,
 }

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.runtime import in_parallel, new_folder
 from careloom.sources import files
 from careloom.sources.delimited import read_csv, write_csv
-from careloom.sources.schemas import conform, ddl
+from careloom.sources.schemas import ddl, empty_table
 
 _OWN_FOLDERS = {"commits", "tables", "reports", "areas", "checkpoints"}
 _PART = "part"
@@ -75,7 +75,7 @@ class Warehouse:
         labels = table["folders"].keys() if parts is None else table["folders"].keys() & set(parts)
         paths = [self._absolute(table["folders"][label]) for label in sorted(labels)]
         if not paths:
-            return conform(self.spark.range(0).drop("id"), table["schema"])
+            return empty_table(self.spark, table["schema"])
         if table["format"] == "csv":
             return read_csv(self.spark, paths[0], table["schema"])
         return self.spark.read.schema(ddl(table["schema"])).parquet(*paths)

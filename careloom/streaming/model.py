@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import periods, staging, visits
-from careloom.model.build import read_standard_map
+from careloom.model.build import derive
 from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import per_key
 from careloom.runtime import materialize, scratch_space, together
@@ -30,7 +30,7 @@ def stream_measurements(
     observations = staging.stage_observations(feed.read("observations"), keep=["received_on"])
     listed = per_key(staging.stage_patients(inputs["patients"]), ["patient_id"])
     with scratch_space(spark):
-        tests = materialize(read_standard_map(inputs).where("target_domain_id = 'MEASUREMENT'"))
+        tests = materialize(derive(inputs, "standard_code_map").where("target_domain_id = 'MEASUREMENT'"))
         known = observations.join(listed, "patient_id", "left_semi")
         measurements = map_concepts(known, tests, "measurement_concept_id", domain="MEASUREMENT").selectExpr(
             "patient_id AS patient",

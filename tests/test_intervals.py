@@ -34,9 +34,9 @@ def overlap(first, second):
     return None not in first + second and first[2] <= second[3] and second[2] <= first[3]
 
 
-def collapse(spark, spans, gap_days=30):
+def collapse(spark, spans, **options):
     rows = frame(spark, "person_id start_date end_date", [(1, day(start), day(end)) for start, end in spans])
-    runs = intervals.collapse_intervals(rows, ["person_id"], "start_date", "end_date", gap_days, count="members")
+    runs = intervals.collapse_intervals(rows, ["person_id"], "start_date", "end_date", 30, count="members", **options)
     return bag(runs.drop("person_id"))
 
 
@@ -44,8 +44,10 @@ def test_a_gap_of_exactly_the_limit_is_bridged(spark):
     assert collapse(spark, [(1, 2), (32, 32), (63, 63)]) == bag([(day(1), day(32), 2), (day(63), day(63), 1)])
 
 
-def test_a_nested_row_can_split_a_run(spark):
-    assert collapse(spark, [(1, 365), (5, 6), (60, 61)]) == bag([(day(1), day(365), 2), (day(60), day(61), 1)])
+def test_a_nested_row_splits_a_run_unless_the_greatest_end_counts(spark):
+    spans = [(1, 365), (5, 6), (60, 61)]
+    assert collapse(spark, spans) == bag([(day(1), day(365), 2), (day(60), day(61), 1)])
+    assert collapse(spark, spans, running_max=True) == bag([(day(1), day(365), 3)])
 
 
 @pytest.mark.parametrize("gap_days", [0, 1, 4])

@@ -40,13 +40,23 @@ def deliver(folder, files) -> str:
 
 def test_every_character_survives_csv(spark, tmp_path):
     texts = [" padded ", "a,b", 'say "hi"', '""', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nend", "cr\rend", "\n"]
-    texts += ["#hash", "007", "µ🙂", "\ttab", "null", "x" * 50_000, None]
+    texts += [" ", "#hash", "007", "µ🙂", "\ttab", "null", "x" * 50_000, None]
     columns = "text row_id seen_ts"
     rows = [(text, place, datetime(2018, 11, 4, 0, 30, 0, place)) for place, text in enumerate(texts)]
     write_csv(frame(spark, columns, rows), str(tmp_path / "rows"))
     assert bag(read_csv(spark, str(tmp_path / "rows"), declare(columns))) == bag(rows)
 
 
+def test_special_numbers_and_lists_survive_csv(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('size,units,flag\nNaN,"[1,2]",true\n-Infinity,[],no\n98.6F,oops,maybe\n')
+    loaded = read_csv(spark, str(tmp_path / "rows.csv"), declare("size:double units:array<bigint> flag:boolean"))
+    assert [tuple(row) for row in loaded.selectExpr("string(size)", "units", "flag").collect()] == [
+        ("NaN", [1, 2], True),
+        ("-Infinity", [], False),
+        (None, None, None),
+    ]
+
+
 def test_a_whole_export_survives_csv(spark, small, tmp_path):
     originals = Inputs(spark, small).tables(*RAW)
     for name, rows in originals.items():

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from careloom.model import periods, vocabulary
+from careloom.model.build import derive
 from careloom.plans import builds, tables
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import DECLARED, MODEL
@@ -180,6 +181,13 @@ def test_unmapped_rows_can_be_dropped(spark, built):
     assert bag(mapped) == bag([("FLU", "SNOMED", 1)])
 
 
+def test_a_ready_made_code_map_is_used_as_delivered(spark, tmp_path):
+    entry = {"source_code": "x", "source_vocabulary_id": "Snomed ", "target_concept_id": 5}
+    flags = ({**entry, "target_standard_concept": flag} for flag in ("s", "C", None))
+    code_map = derive(Inputs(spark, write_tables(tmp_path, source_to_standard_vocab_map=flags)), "standard_code_map")
+    assert bag(code_map.select(*entry)) == bag([("x", "SNOMED", 5)])
+
+
 def test_rebuilding_one_table_replaces_it_and_leaves_the_others(spark, export, built):
     tables.build_condition_era(spark, export, target=built.root, gap_days=100)
     rebuilt = Warehouse(spark, built.root)
