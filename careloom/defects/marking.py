@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from careloom.defects.planting import require_rows
 from careloom.functions.sql import day_of, literal
 from careloom.operators.copies import subtract_rows
-from careloom.operators.frames import aggregate, join_nulls_equal, per_key
+from careloom.operators.frames import aggregate, per_key
+from careloom.operators.joins import join_nulls_equal
 from careloom.runtime import materialize
 
 
@@ -18,7 +19,6 @@ class Marking(NamedTuple):
 
     file: str
     table: str
-    rows: str
     time: str
     count: int
     old_code: str
@@ -26,11 +26,14 @@ class Marking(NamedTuple):
     noun: str
     marker: str
 
+    def rows_with(self, condition: str) -> str:
+        """The condition, narrowed to this file's rows if its table stacks several."""
+        return condition if self.table == self.file else f"source_file = {literal(self.file)} AND {condition}"
+
 
 OBSERVATIONS = Marking(
     file="observations",
     table="observations",
-    rows="TRUE",
     time="observation_ts",
     count=8,
     old_code="8302-2",
@@ -41,7 +44,6 @@ OBSERVATIONS = Marking(
 MEDICATIONS = Marking(
     file="medications",
     table="patient_records",
-    rows="source_file = 'medications'",
     time="start_ts",
     count=6,
     old_code="314231",
@@ -72,7 +74,7 @@ def mark(table: DataFrame, marking: Marking) -> tuple[DataFrame, DataFrame]:
     """Recode and mark a raw table's earliest rows of a code; return the new table and the marked rows."""
     return change_first_rows(
         table,
-        f"{marking.rows} AND code = {literal(marking.old_code)}",
+        marking.rows_with(f"code = {literal(marking.old_code)}"),
         [marking.time, "patient", "encounter"],
         marking.count,
         {"code": marking.new_code, "description": f"Recoded {marking.noun} {marking.marker}"},
@@ -81,7 +83,7 @@ def mark(table: DataFrame, marking: Marking) -> tuple[DataFrame, DataFrame]:
 
 def marked_rows(table: DataFrame, marking: Marking) -> DataFrame:
     """The raw rows whose description holds the marker, under the names that the lineage ledger uses."""
-    return table.where(f"{marking.rows} AND contains(description, {literal(marking.marker)})").selectExpr(
+    return table.where(marking.rows_with(f"contains(description, {literal(marking.marker)})")).selectExpr(
         "patient AS raw_patient",
         "encounter AS raw_encounter",
         f"{marking.time} AS raw_start",

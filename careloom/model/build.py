@@ -88,8 +88,10 @@ RECIPES: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     ),
     "condition_spans": (periods.condition_spans, "cdm_condition_occurrence"),
     "drug_spans": (periods.drug_spans, "cdm_drug_exposure"),
-    "cdm_condition_era": (periods.condition_era, "condition_spans"),
-    "cdm_drug_era": (periods.drug_era, "drug_spans", "drug_ingredients"),
+    "merged_conditions": (periods.merge_conditions, "condition_spans"),
+    "merged_drugs": (periods.merge_drugs, "drug_spans", "drug_ingredients"),
+    "cdm_condition_era": (periods.condition_era, "merged_conditions"),
+    "cdm_drug_era": (periods.drug_era, "merged_drugs"),
 }
 
 CLINICAL_TABLES = tuple(f"stg_{file}" for file in CLINICAL_FILES)

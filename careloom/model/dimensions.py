@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom import __version__
 from careloom.functions.sql import constants, midnight, recode
 from careloom.model import concepts
-from careloom.operators.frames import join_nulls_equal, per_key
+from careloom.operators.frames import per_key
+from careloom.operators.joins import join_nulls_equal, lookup_join
 from careloom.operators.numbering import assign_ids
 
 _HOME = (
@@ -24,8 +25,8 @@ def person_ids(patients: DataFrame) -> DataFrame:
 
 
 def with_person(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """Swap `patient_id` for `person_id`. Rows of patients who aren't listed drop."""
-    return rows.join(persons, "patient_id").drop("patient_id")
+    """Swap staged records' `patient_id` for `person_id`. Rows of patients who aren't listed drop."""
+    return lookup_join(rows, persons, ["patient_id"]).drop("patient_id")
 
 
 def locations(patients: DataFrame, states: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ both the measurement and the observation table, with concept 0 where the domain
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from careloom.model import concepts
 from careloom.model.dimensions import with_person
 from careloom.model.visits import VISIT_DETAIL_OFFSET
 from careloom.model.vocabulary import map_concepts, map_source_concepts
+from careloom.operators.joins import lookup_join
 from careloom.operators.numbering import assign_ids
 
 # Diagnoses also come labelled with the short name of their code system.
@@ -24,14 +26,19 @@ OBSERVATION_TEXT_LENGTH = 50
 _CONTEXT = ("visit_occurrence_id", f"visit_occurrence_id + {VISIT_DETAIL_OFFSET} AS visit_detail_id", "provider_id")
 
 
-def _numbered(records: DataFrame, context: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Attach visit and provider, then number by person, time and `order`.
+def attach_context(records: DataFrame, persons: DataFrame, context: DataFrame) -> DataFrame:
+    """Give the records of listed patients their person, and their encounter's visit and provider if any."""
+    return lookup_join(with_person(records, persons), context, ["encounter_id"], "left", like=records)
+
+
+def _numbered(events: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number events by person, time and `order`.
 
     `order` names every other value that the table takes from a record, so ids never depend on the
     order of the input. Only those values are shuffled; dates and constants are derived afterwards.
     """
     columns = ["person_id", "start_ts", *order]
-    return assign_ids(records.join(context, "encounter_id", "left").selectExpr(*columns), columns, name)
+    return assign_ids(events.selectExpr(*columns), columns, name)
 
 
 def _moment(timestamp: str, prefix: str) -> tuple[str, str]:
@@ -47,7 +54,7 @@ def _closed(records: DataFrame) -> DataFrame:
     )
 
 
-def map_conditions(conditions: DataFrame, standard_map: DataFrame) -> DataFrame:
+def map_conditions(conditions: DataFrame, standard_map: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Staged conditions with their `concept_id` and `source_concept_id`."""
     return map_concepts(
         conditions,
@@ -56,17 +63,28 @@ def map_conditions(conditions: DataFrame, standard_map: DataFrame) -> DataFrame:
         domain="CONDITION",
         source_into="source_concept_id",
         vocabulary=CONDITION_VOCABULARY,
+        like=like,
     )
 
 
-def map_drugs(drugs: DataFrame, standard_map: DataFrame) -> DataFrame:
+def map_drugs(drugs: DataFrame, standard_map: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Staged medications and immunizations, closed, with their `concept_id` and `source_concept_id`."""
-    return map_concepts(_closed(drugs), standard_map, "concept_id", domain="DRUG", source_into="source_concept_id")
+    closed = _closed(drugs)
+    return map_concepts(closed, standard_map, "concept_id", domain="DRUG", source_into="source_concept_id", like=like)
 
 
-def _map_both(records: DataFrame, standard_map: DataFrame, source_map: DataFrame, domain: str) -> DataFrame:
-    mapped = map_concepts(records, standard_map, "concept_id", domain=domain)
-    return map_source_concepts(mapped, source_map, "source_concept_id")
+def _attach_and_map(
+    records: DataFrame,
+    persons: DataFrame,
+    context: DataFrame,
+    standard_map: DataFrame,
+    source_map: DataFrame,
+    domain: str,
+) -> DataFrame:
+    """Records with their context, their `concept_id` in a domain and, whatever its domain, their code's own."""
+    events = attach_context(records, persons, context)
+    mapped = map_concepts(events, standard_map, "concept_id", domain=domain, like=records)
+    return map_source_concepts(mapped, source_map, "source_concept_id", like=records)
 
 
 def condition_occurrence(
@@ -74,8 +92,8 @@ def condition_occurrence(
 ) -> DataFrame:
     """The condition table. Open and reversed ends stay as they are."""
     order = ("source_code", "concept_id", "stop_ts", "source_concept_id", "provider_id", "visit_occurrence_id")
-    mapped = map_conditions(with_person(conditions, persons), standard_map)
-    return _numbered(mapped, context, order, "condition_occurrence_id").selectExpr(
+    mapped = map_conditions(attach_context(conditions, persons, context), standard_map, like=conditions)
+    return _numbered(mapped, order, "condition_occurrence_id").selectExpr(
         "condition_occurrence_id",
         "person_id",
         "concept_id AS condition_concept_id",
@@ -92,7 +110,8 @@ def drug_exposure(
     medications: DataFrame, immunizations: DataFrame, persons: DataFrame, context: DataFrame, standard_map: DataFrame
 ) -> DataFrame:
     """The drug exposure table, from prescriptions and vaccinations."""
-    mapped = map_drugs(with_person(medications.unionByName(immunizations), persons), standard_map).selectExpr(
+    drugs = medications.unionByName(immunizations)
+    mapped = map_drugs(attach_context(drugs, persons, context), standard_map, like=drugs).selectExpr(
         "*",
         "CAST(coalesce(datediff(end_date, start_date), 0) AS BIGINT) AS days_supply",
         f"IF(source_file = 'medications', {concepts.PRESCRIPTION}L, {concepts.ENCOUNTER_RECORD}L) AS type_concept_id",
@@ -108,7 +127,7 @@ def drug_exposure(
         "quantity",
         "visit_occurrence_id",
     )
-    return _numbered(mapped, context, order, "drug_exposure_id").selectExpr(
+    return _numbered(mapped, order, "drug_exposure_id").selectExpr(
         "drug_exposure_id",
         "person_id",
         "concept_id AS drug_concept_id",
@@ -128,8 +147,8 @@ def procedure_occurrence(
 ) -> DataFrame:
     """The procedure table."""
     order = ("source_code", "concept_id", "stop_ts", "source_concept_id", "provider_id", "visit_occurrence_id")
-    mapped = _map_both(with_person(_closed(procedures), persons), standard_map, source_map, "PROCEDURE")
-    return _numbered(mapped, context, order, "procedure_occurrence_id").selectExpr(
+    mapped = _attach_and_map(_closed(procedures), persons, context, standard_map, source_map, "PROCEDURE")
+    return _numbered(mapped, order, "procedure_occurrence_id").selectExpr(
         "procedure_occurrence_id",
         "person_id",
         "concept_id AS procedure_concept_id",
@@ -155,8 +174,8 @@ def device_exposure(
         "unique_device_id",
         "visit_occurrence_id",
     )
-    mapped = _map_both(with_person(devices, persons), standard_map, source_map, "DEVICE")
-    return _numbered(mapped, context, order, "device_exposure_id").selectExpr(
+    mapped = _attach_and_map(devices, persons, context, standard_map, source_map, "DEVICE")
+    return _numbered(mapped, order, "device_exposure_id").selectExpr(
         "device_exposure_id",
         "person_id",
         "concept_id AS device_concept_id",
@@ -179,18 +198,14 @@ def measurement(
     observations: DataFrame, procedures: DataFrame, persons: DataFrame, context: DataFrame, standard_map: DataFrame
 ) -> DataFrame:
     """The measurement table, from all observations and procedures, with code, unit and answer mapped."""
-    records = with_person(_with_observations(procedures, observations), persons)
-    tests = map_concepts(records, standard_map, "concept_id", domain="MEASUREMENT", source_into="source_concept_id")
-    units = map_concepts(
-        tests,
-        standard_map.where("target_vocabulary_id = 'UCUM'"),
-        "unit_concept_id",
-        domain="UNIT",
-        code="unit_source_value",
-        vocabulary="'UCUM'",
-    )
-    answers = map_concepts(
-        units, standard_map, "value_as_concept_id", domain="MEAS VALUE", code="value_source_value", vocabulary=None
+    records = _with_observations(procedures, observations)
+    look_up = partial(map_concepts, like=records)
+    unit_map = standard_map.where("source_vocabulary_id = 'UCUM' AND target_vocabulary_id = 'UCUM'")
+    rows = attach_context(records, persons, context)
+    rows = look_up(rows, standard_map, "concept_id", domain="MEASUREMENT", source_into="source_concept_id")
+    rows = look_up(rows, unit_map, "unit_concept_id", domain="UNIT", code="unit_source_value", vocabulary=None)
+    rows = look_up(
+        rows, standard_map, "value_as_concept_id", domain="MEAS VALUE", code="value_source_value", vocabulary=None
     )
     order = (
         "source_code",
@@ -204,7 +219,7 @@ def measurement(
         "value_source_value",
         "visit_occurrence_id",
     )
-    return _numbered(answers, context, order, "measurement_id").selectExpr(
+    return _numbered(rows, order, "measurement_id").selectExpr(
         "measurement_id",
         "person_id",
         "concept_id AS measurement_concept_id",
@@ -231,9 +246,9 @@ def observation(
     source_map: DataFrame,
 ) -> DataFrame:
     """The observation table, from all allergies, conditions and observations. Unmapped rows sort last."""
-    records = with_person(_with_observations(allergies.unionByName(conditions), observations), persons)
+    records = _with_observations(allergies.unionByName(conditions), observations)
     kind = f"IF(source_file = 'allergies', {concepts.ENCOUNTER_RECORD}L, {concepts.RECORDED_OBSERVATION}L)"
-    mapped = _map_both(records, standard_map, source_map, "OBSERVATION").selectExpr(
+    mapped = _attach_and_map(records, persons, context, standard_map, source_map, "OBSERVATION").selectExpr(
         "*",
         f"nullif(concept_id, {concepts.UNMAPPED}) AS mapped_concept_id",
         f"{kind} AS type_concept_id",
@@ -249,7 +264,7 @@ def observation(
         "value_as_string",
         "visit_occurrence_id",
     )
-    return _numbered(mapped, context, order, "observation_id").selectExpr(
+    return _numbered(mapped, order, "observation_id").selectExpr(
         "observation_id",
         "person_id",
         f"coalesce(mapped_concept_id, {concepts.UNMAPPED}) AS observation_concept_id",

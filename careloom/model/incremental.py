@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from careloom.functions.sql import literal
 from careloom.model import events, periods, staging
+from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
 from careloom.sources.upserts import DEFAULT_BUCKETS, upsert
 from careloom.sources.warehouse import Warehouse
@@ -83,9 +84,8 @@ def merge_condition_load(
     mapped = events.map_conditions(staging.stage_clinical_records(records, ["conditions"]), standard_map)
     added = warehouse.append(ERA_OCCURRENCES, periods.era_input(mapped.where("start_date IS NOT NULL"), "patient_id"))
     touched = materialize(added.selectExpr("patient_id AS patient", "concept_id AS condition_concept_id").distinct())
-    history = warehouse.read(ERA_OCCURRENCES).join(
-        touched.toDF("patient_id", "concept_id"), ["patient_id", "concept_id"], "left_semi"
-    )
+    keys = ["patient_id", "concept_id"]
+    history = lookup_join(warehouse.read(ERA_OCCURRENCES), touched.toDF(*keys), keys, "left_semi")
     eras = periods.merge_conditions(history, "patient_id").selectExpr(
         "patient_id AS patient",
         "concept_id AS condition_concept_id",

@@ -26,7 +26,7 @@ def care_periods(encounters: DataFrame, *measures: str) -> DataFrame:
 
 def observation_period(encounters: DataFrame, persons: DataFrame) -> DataFrame:
     """The observation period table: one period for each person who has an encounter."""
-    periods = with_person(care_periods(encounters), persons).selectExpr(
+    periods = care_periods(encounters).join(persons, "patient_id").selectExpr(
         "person_id",
         "period_start AS observation_period_start_date",
         "period_end AS observation_period_end_date",
@@ -98,7 +98,7 @@ def era_input(spans: DataFrame, person: str) -> DataFrame:
 
 
 def merge_conditions(
-    spans: DataFrame, person: str, gap_days: int = ERA_GAP_DAYS, running_max: bool = False
+    spans: DataFrame, person: str = "person_id", gap_days: int = ERA_GAP_DAYS, running_max: bool = False
 ) -> DataFrame:
     """Merge each `person`'s spans of a condition into eras, with their `occurrence_count`."""
     closed, keys = era_input(spans, person), [person, "concept_id"]
@@ -107,9 +107,30 @@ def merge_conditions(
     )
 
 
-def condition_era(spans: DataFrame, gap_days: int = ERA_GAP_DAYS, running_max: bool = False) -> DataFrame:
+def merge_drugs(
+    spans: DataFrame,
+    ingredients: DataFrame,
+    person: str = "person_id",
+    gap_days: int = ERA_GAP_DAYS,
+    running_max: bool = False,
+) -> DataFrame:
+    """Merge each `person`'s spans of an ingredient into eras, with their `exposure_count` and summed `days`."""
+    length = "CAST(datediff(end_date, start_date) AS BIGINT) AS days"
+    return collapse_intervals(
+        roll_up(era_input(spans, person), ingredients, "concept_id", keep=[person, "start_date", "end_date", length]),
+        [person, "concept_id"],
+        "start_date",
+        "end_date",
+        gap_days,
+        count="exposure_count",
+        measures={"days": "sum"},
+        running_max=running_max,
+    )
+
+
+def condition_era(merged: DataFrame) -> DataFrame:
     """The condition era table."""
-    eras = merge_conditions(spans, "person_id", gap_days, running_max).selectExpr(
+    eras = merged.selectExpr(
         "person_id",
         "concept_id AS condition_concept_id",
         "start_date AS condition_era_start_date",
@@ -119,32 +140,14 @@ def condition_era(spans: DataFrame, gap_days: int = ERA_GAP_DAYS, running_max: b
     return assign_ids(eras, eras.columns, "condition_era_id")
 
 
-def drug_era(
-    spans: DataFrame, ingredients: DataFrame, gap_days: int = ERA_GAP_DAYS, running_max: bool = False
-) -> DataFrame:
-    """The drug era table, by ingredient. Its `gap_days` are the era's days beyond its exposures' sum."""
-    taken = roll_up(
-        era_input(spans, "person_id"),
-        ingredients,
-        "concept_id",
-        keep=["person_id", "start_date", "end_date", "CAST(datediff(end_date, start_date) AS BIGINT) AS days"],
-    )
-    merged = collapse_intervals(
-        taken,
-        ["person_id", "concept_id"],
-        "start_date",
-        "end_date",
-        gap_days,
-        count="drug_exposure_count",
-        measures={"days": "sum"},
-        running_max=running_max,
-    )
+def drug_era(merged: DataFrame) -> DataFrame:
+    """The drug era table. An era's `gap_days` are its days beyond the sum of its exposures."""
     eras = merged.selectExpr(
         "person_id",
         "concept_id AS drug_concept_id",
         "start_date AS drug_era_start_date",
         "end_date AS drug_era_end_date",
-        "drug_exposure_count",
+        "exposure_count AS drug_exposure_count",
         "greatest(datediff(end_date, start_date) - days, 0) AS gap_days",
     )
     return assign_ids(eras, eras.columns, "drug_era_id")

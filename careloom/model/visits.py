@@ -8,6 +8,7 @@ from careloom.model.dimensions import with_person, with_provider
 from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import aggregate
 from careloom.operators.intervals import best_covering, collapse_intervals, join_within
+from careloom.operators.joins import lookup_join
 from careloom.operators.numbering import assign_ids, with_previous
 
 # The care setting of each encounter class. Encounters of any other class form no visit.
@@ -107,7 +108,7 @@ def link_encounters(encounters: DataFrame, visits: DataFrame) -> DataFrame:
     """
     arrivals = encounters.selectExpr("*", f"{_SETTING} AS setting")
     best = best_covering(arrivals, _openings(visits), ["patient_id", "setting"], "start_date", ranks=2)
-    return arrivals.join(best, ["patient_id", "setting", "start_date"], "left").selectExpr(
+    return lookup_join(arrivals, best, ["patient_id", "setting", "start_date"], "left").selectExpr(
         *encounters.columns, *_CANDIDATE, "covering AS candidate_count"
     )
 
@@ -150,15 +151,16 @@ def visit_dimension(
         "lead.provider_source_value",
         "lead.source_code",
     )
-    known = with_provider(with_person(led, persons), providers)
-    mapped = map_concepts(known, standard_map, "code_concept_id", domain=None, vocabulary="'SNOMED'").selectExpr(
+    known = with_provider(led.join(persons, "patient_id").drop("patient_id"), providers)
+    coded = map_concepts(known, standard_map, "code_concept_id", domain=None, vocabulary="'SNOMED'", like=linked)
+    mapped = coded.selectExpr(
         "* EXCEPT (source_code, code_concept_id)",
         f"IF(code_concept_id = {concepts.UNMAPPED}, setting_concept_id, code_concept_id) AS visit_concept_id",
     )
     # A person has few visits a day with a time of their own, but any number without one (undated or
     # reversed stays). Those follow each other by id, so the id cuts them into short stretches.
     day = "CAST(visit_start_datetime AS DATE)"
-    stretch = f"struct({day}, IF(visit_start_datetime > {midnight(day)}, -1, visit_occurrence_id DIV 65536))"
+    stretch = f"struct({day}, IF(visit_start_datetime > {midnight(day)}, -1, visit_occurrence_id DIV 4096))"
     return with_previous(
         mapped,
         ["person_id"],

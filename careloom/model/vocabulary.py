@@ -7,11 +7,11 @@ the domain and columns in use, and Spark broadcasts it if its measured size allo
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from careloom.functions.sql import literal, normalized, one_of
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.graphs import reachable_from, transitive_closure
+from careloom.operators.joins import lookup_join
 from careloom.sources.schemas import CODE_MAPS, conform
 
 # The code systems that the raw export uses.
@@ -101,11 +101,17 @@ def source_code_map(full_map: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, entries: DataFrame, on: dict[str, str], concepts: dict[str, str], how: str) -> DataFrame:
+def _look_up(
+    rows: DataFrame, entries: DataFrame, on: dict[str, str], concepts: dict[str, str], how: str, like: DataFrame | None
+) -> DataFrame:
     """Join `entries` on {their column: row expression} and add {new column: their concept column}."""
+
+    def keyed(table: DataFrame) -> DataFrame:
+        return table.selectExpr("*", *(f"{expression} AS _{column}" for column, expression in on.items()))
+
     lookup = entries.selectExpr(*(f"{column} AS _{column}" for column in (*on, *concepts.values())))
-    condition = " AND ".join(f"_{column} = {expression}" for column, expression in on.items())
-    return rows.join(lookup, F.expr(condition), how).selectExpr(
+    joined = lookup_join(keyed(rows), lookup, lookup.columns[: len(on)], how, like=like and keyed(like))
+    return joined.selectExpr(
         *rows.columns, *(f"coalesce(_{column}, {UNMAPPED}) AS {name}" for name, column in concepts.items())
     )
 
@@ -120,22 +126,24 @@ def map_concepts(
     code: str = "source_code",
     vocabulary: str | None = "source_vocabulary_id",
     drop_unmapped: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's standard concept as `into` and, if asked, the code's own as `source_into`.
 
     `code` and `vocabulary` are expressions over the rows; None allows any vocabulary or `domain`.
-    Codes match exactly. Several matches give several rows, and none gives concept 0.
+    Codes match exactly. Several matches give several rows, and none gives concept 0. `like` is
+    the table that the rows came from, in which `lookup_join` can find the commonest codes cheaply.
     """
     entries = standard_map.where(f"target_domain_id = {literal(domain)}") if domain else standard_map
     on = {"source_code": code} | ({"source_vocabulary_id": vocabulary} if vocabulary else {})
     concepts = {into: "target_concept_id"} | ({source_into: "source_concept_id"} if source_into else {})
-    return _look_up(rows, entries, on, concepts, "inner" if drop_unmapped else "left")
+    return _look_up(rows, entries, on, concepts, "inner" if drop_unmapped else "left", like)
 
 
-def map_source_concepts(rows: DataFrame, source_map: DataFrame, into: str) -> DataFrame:
+def map_source_concepts(rows: DataFrame, source_map: DataFrame, into: str, like: DataFrame | None = None) -> DataFrame:
     """Add the concept of each row's own code, in any domain; 0 if the vocabulary lacks the code."""
     on = {"source_code": "source_code", "source_vocabulary_id": "source_vocabulary_id"}
-    return _look_up(rows, source_map, on, {into: "source_concept_id"}, "left")
+    return _look_up(rows, source_map, on, {into: "source_concept_id"}, "left", like)
 
 
 def ancestors_of(concepts: DataFrame, relationships: DataFrame) -> DataFrame:

@@ -44,13 +44,6 @@ def unpivot(rows: DataFrame, keep: Sequence[str], cells: Mapping[str, str], labe
     return wide.unpivot(wide.columns[: len(keep)], labelled, label, value)
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on shared column names in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Mapping[str, str]) -> DataFrame:
     """A few rows of configuration as a DataFrame, built in the JVM so that no Python worker starts."""
     text = json.dumps([dict(zip(schema, row)) for row in rows], default=str)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from careloom.operators.copies import count_copies, repeat_rows, subtract_rows
 from careloom.operators.frames import aggregate
+from careloom.operators.joins import lookup_join
 
 # Widths in days of the calendar grids on which points meet intervals.
 _GRID_WIDTHS = (2, 64, 2048)
@@ -85,7 +86,7 @@ def label_spans(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_
             f"max(IF({opens}, _reach, NULL)) OVER ({window} CURRENT ROW) AS previous_span_end",
         )
     )
-    return rows.join(days, [*keys, start])
+    return lookup_join(rows, days, [*keys, start])
 
 
 def best_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str, ranks: int) -> DataFrame:

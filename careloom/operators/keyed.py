@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from careloom.functions.sql import quoted
 from careloom.operators.frames import per_key
+from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
 
 
@@ -19,17 +20,17 @@ def update_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         name = quoted(column)
         return f"IF(_change IS NULL, {name}, _change.{name}) AS {name}" if column in changed else name
 
-    return table.join(packed, key, "left").selectExpr(*map(value, table.columns))
+    return lookup_join(table, packed, [key], "left").selectExpr(*map(value, table.columns))
 
 
 def matching_rows(table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in `listed`."""
-    return table.join(listed.select(key), key, "left_semi").selectExpr(*map(quoted, table.columns))
+    return lookup_join(table, per_key(listed, [key]), [key], "left_semi").selectExpr(*map(quoted, table.columns))
 
 
 def delete_rows(table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose key is in `listed`."""
-    return table.join(listed.select(key), key, "left_anti").selectExpr(*map(quoted, table.columns))
+    return lookup_join(table, per_key(listed, [key]), [key], "left_anti").selectExpr(*map(quoted, table.columns))
 
 
 def update_and_delete(table: DataFrame, changes: DataFrame, listed: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import events, periods
 from careloom.model.build import ModelBuild, as_declared, partial_build
-from careloom.model.dimensions import with_person
 from careloom.runtime import scratch_space
 from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import Warehouse
@@ -150,8 +149,9 @@ def build_condition_era(
 
     def make(build: ModelBuild) -> DataFrame:
         conditions, persons, code_map = build.tables("stg_conditions", "stg_person_ids", "standard_code_map")
-        mapped = events.map_conditions(with_person(conditions, persons), code_map)
-        return periods.condition_era(mapped, gap_days, running_max)
+        spans = events.map_conditions(conditions, code_map)
+        merged = periods.merge_conditions(spans, "patient_id", gap_days, running_max)
+        return periods.condition_era(merged.join(persons, "patient_id"))
 
     return _rebuild("cdm_condition_era", Inputs(spark, source, vocabulary), target, make)
 
@@ -171,7 +171,8 @@ def build_drug_era(
         medications, immunizations, persons, code_map, ingredients = build.tables(
             "stg_medications", "stg_immunizations", "stg_person_ids", "standard_code_map", "drug_ingredients"
         )
-        drugs = with_person(medications.unionByName(immunizations), persons)
-        return periods.drug_era(events.map_drugs(drugs, code_map), ingredients, gap_days, running_max)
+        spans = events.map_drugs(medications.unionByName(immunizations), code_map)
+        merged = periods.merge_drugs(spans, ingredients, "patient_id", gap_days, running_max)
+        return periods.drug_era(merged.join(persons, "patient_id"))
 
     return _rebuild("cdm_drug_era", Inputs(spark, source, vocabulary), target, make)

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from careloom.functions.sql import quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.model.vocabulary import valid_links
 from careloom.operators.frames import aggregate
+from careloom.operators.joins import lookup_join
 from careloom.quality.dataset import Dataset
 from careloom.quality.suite import blocking_failures, run_checks
 from careloom.runtime import materialize
@@ -45,10 +45,9 @@ def set_aside(rows: DataFrame, rules: Sequence[Row]) -> tuple[DataFrame, DataFra
         field = quoted(rule.field_name)
         fault = f"{field} IS NULL"
         if rule.check_name == "isPrimaryKey":
-            counted = aggregate(rows, [f"{field} AS _repeated_{place}"], "count(*) AS _copies")
-            repeated = materialize(counted.where("_copies > 1").drop("_copies"))
-            flagged = flagged.join(repeated, F.expr(f"{field} = _repeated_{place}"), "left")
-            fault = f"_repeated_{place} IS NOT NULL"
+            fault = f"_is_repeated_{place}"
+            repeated = materialize(aggregate(rows, [field], f"count(*) > 1 AS {fault}").where(fault))
+            flagged = lookup_join(flagged, repeated, [rule.field_name], "left", like=rows)
         broken.append(f"IF({fault}, {rule.rule_id}L, NULL)")
     listed = f"array_compact(CAST(array({', '.join(broken)}) AS ARRAY<BIGINT>)) AS broken_rules"
     flagged = flagged.selectExpr(*map(quoted, rows.columns), listed)
@@ -71,7 +70,7 @@ def standardize(rows: DataFrame, field: str, replacements: DataFrame) -> DataFra
     """Give a concept column its replacements, or 0 where there is none. Null and 0 stay as they are."""
     name = quoted(field)
     repaired = f"IF({name} != {UNMAPPED}, coalesce(_replacement, {UNMAPPED}), {name}) AS {name}"
-    lookup = replacements.selectExpr("concept_id AS _concept_id", "replacement AS _replacement")
-    return rows.join(lookup, F.expr(f"{name} = _concept_id"), "left").selectExpr(
+    lookup = replacements.selectExpr(f"concept_id AS {name}", "replacement AS _replacement")
+    return lookup_join(rows, lookup, [field], "left").selectExpr(
         *(repaired if column == field else quoted(column) for column in rows.columns)
     )

@@ -10,9 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.sql import literal, one_of
+from careloom.functions.sql import literal, one_of, quoted
 from careloom.model.vocabulary import descendants_of
 from careloom.operators.frames import aggregate, per_key
+from careloom.operators.joins import lookup_join
 from careloom.quality.dataset import NUMBERS, PERSON, Dataset
 from careloom.runtime import materialize
 
@@ -25,10 +26,10 @@ def rules_on(rules: DataFrame, table: str, field: str, *checks: str) -> DataFram
     return rules.where(f"{column} AND {one_of('check_name', checks)} AND concept_id IS NOT NULL")
 
 
-def _in_scope(data: Dataset, table: str, field: str, rules: DataFrame, *parameters: str) -> DataFrame:
-    """The table's rows once for each rule on their concept, with that rule's parameters."""
+def _in_scope(rows: DataFrame, field: str, rules: DataFrame, *parameters: str) -> DataFrame:
+    """The rows once for each rule on their concept, with that rule's parameters."""
     scoped = rules.selectExpr("rule_id", "concept_id AS rule_concept_id", *parameters)
-    return data[table].join(scoped, F.expr(f"{data.as_id(table, field)} = rule_concept_id"))
+    return rows.join(scoped, F.expr(f"{quoted(field)} = rule_concept_id"))
 
 
 def genders(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame | None:
@@ -42,14 +43,11 @@ def genders(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFram
     if (hierarchy := _branches_below(data, branches)) is not None:
         below = branches.join(hierarchy, F.expr("concept_id = ancestor_concept_id"))
         covered = materialize(covered.union(below.selectExpr(*kept, "descendant_concept_id")))
-    recorded = data[PERSON].selectExpr(
-        f"{data.as_id(PERSON, 'person_id')} AS _person", f"{data.as_id(PERSON, 'gender_concept_id')} AS gender"
-    )
-    extremes = per_key(recorded, ["_person"], "min(gender) AS _least", "max(gender) AS _greatest")
-    return (
-        _in_scope(data, table, field, covered, "gender_concept_id AS expected_gender")
-        .join(extremes, F.expr(f"{data.as_id(table, 'person_id')} = _person"), "left")
-        .selectExpr("*", "_least != expected_gender OR _greatest != expected_gender AS violated")
+    recorded = data.with_ids(PERSON, "person_id", "gender_concept_id")
+    extremes = per_key(recorded, ["person_id"], "min(gender_concept_id) AS _low", "max(gender_concept_id) AS _high")
+    scoped = _in_scope(data.with_ids(table, field, "person_id"), field, covered, "gender_concept_id AS expected_gender")
+    return lookup_join(scoped, extremes, ["person_id"], "left").selectExpr(
+        "*", "_low != expected_gender OR _high != expected_gender AS violated"
     )
 
 
@@ -64,9 +62,9 @@ def units(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame
     if not data.has(table, "unit_concept_id"):
         return None
     rules = rules_on(rules, table, field, "plausibleUnitConceptIds").where("allowed_units IS NOT NULL")
-    scoped = _in_scope(data, table, field, rules, "array_compact(allowed_units) AS allowed_units")
-    unit = data.as_id(table, "unit_concept_id")
-    return scoped.selectExpr("*", f"NOT array_contains(allowed_units, {unit}) AS violated")
+    rows = data.with_ids(table, field, "unit_concept_id")
+    scoped = _in_scope(rows, field, rules, "array_compact(allowed_units) AS allowed_units")
+    return scoped.selectExpr("*", "NOT array_contains(allowed_units, unit_concept_id) AS violated")
 
 
 def value_ranges(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame | None:
@@ -75,9 +73,10 @@ def value_ranges(data: Dataset, rules: DataFrame, table: str, field: str) -> Dat
         return None
     rules = rules_on(rules, table, field, "conceptValueLow", "conceptValueHigh").where("bound IS NOT NULL")
     side = "IF(check_name = 'conceptValueLow', 'low', 'high') AS side"
+    rows = data.with_ids(table, field, "unit_concept_id")
     return (
-        _in_scope(data, table, field, rules, "unit_concept_id AS rule_unit", "bound", side)
-        .where(f"{data.as_id(table, 'unit_concept_id')} = rule_unit")
+        _in_scope(rows, field, rules, "unit_concept_id AS rule_unit", "bound", side)
+        .where("unit_concept_id = rule_unit")
         .selectExpr("*", "IF(side = 'low', value_as_number < bound, value_as_number > bound) AS violated")
     )
 
@@ -108,7 +107,7 @@ def repeats(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFram
     """Persons with a once-only concept and their `record_count`; violated by more than one row."""
     if not data.has(table, "person_id"):
         return None
-    scoped = _in_scope(data, table, field, rules_on(rules, table, field, "repeatedConcept"))
+    scoped = _in_scope(data.with_ids(table, field), field, rules_on(rules, table, field, "repeatedConcept"))
     return aggregate(
         scoped.where("person_id IS NOT NULL"),
         ["rule_id", "person_id", "rule_concept_id AS concept_id"],

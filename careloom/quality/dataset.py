@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careloom.functions.parsing import as_integer
 from careloom.functions.sql import quoted
@@ -59,3 +60,8 @@ class Dataset:
         if self.type_of(table, column) in NUMBERS:
             return f"try_cast({quoted(column)} AS BIGINT)"
         return "CAST(NULL AS BIGINT)"
+
+    def with_ids(self, table: str, *columns: str) -> DataFrame:
+        """The table with some id columns read as BIGINT, ready to be joined on them."""
+        mistyped = [column for column in columns if self.type_of(table, column) != "bigint"]
+        return self[table].withColumns({column: F.expr(self.as_id(table, column)) for column in mistyped})

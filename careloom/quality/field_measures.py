@@ -17,6 +17,7 @@ from careloom.functions.sql import literal, one_of, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.frames import aggregate, literal_rows, per_key, union_all, unpivot
 from careloom.operators.intervals import flag_overlaps
+from careloom.operators.joins import lookup_join
 from careloom.operators.profiles import profile_keys
 from careloom.quality import faults
 from careloom.quality.dataset import CONDITION, DEATH, INTEGERS, NUMBERS, PERSON, TIMES, VISIT, Dataset
@@ -164,12 +165,11 @@ def related_date_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFra
 
 
 def _count_clashes(data: Dataset, table: str, rules: Sequence[Row]) -> DataFrame:
-    rows = data[table]
-    limits = (limit for rule in rules for limit in _limits(rule))
+    limits = [limit for rule in rules for limit in _limits(rule)]
+    rows = own = data.with_ids(table, *(limit.key for limit in limits))
     for (related, key), group in _grouped(limits, lambda limit: (limit.table, limit.key)).items():
-        keyed = data[related].selectExpr("*", f"{data.as_id(related, key)} AS _key")
-        strictest = per_key(keyed, ["_key"], *sorted({limit.strictest() for limit in group}))
-        rows = rows.join(strictest, F.expr(f"{data.as_id(table, key)} = _key"), "left").drop("_key")
+        strictest = per_key(data.with_ids(related, key), [key], *sorted({limit.strictest() for limit in group}))
+        rows = lookup_join(rows, strictest, [key], "left", like=own)
 
     def clashes(rule: Row) -> str:
         return " OR ".join(limit.broken_by(quoted(rule.field_name)) for limit in _limits(rule))
@@ -287,10 +287,9 @@ def missing_eras(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     own = (rule for rule in rules if rule.check_name == "measureConditionEraCompleteness")
     for table, group in _grouped(own, lambda rule: rule.table_name).items():
         if data.has(table, "person_id") and data.has(CONDITION, "person_id", "condition_concept_id"):
-            mapped = data[CONDITION].where(f"{data.as_id(CONDITION, 'condition_concept_id')} != {UNMAPPED}")
-            both = mapped.selectExpr(f"{data.as_id(CONDITION, 'person_id')} AS person_id", "FALSE AS is_era").union(
-                data[table].selectExpr(data.as_id(table, "person_id"), "TRUE")
-            )
+            conditions = data.with_ids(CONDITION, "person_id", "condition_concept_id")
+            mapped = conditions.where(f"condition_concept_id != {UNMAPPED}").selectExpr("person_id", "FALSE AS is_era")
+            both = mapped.union(data.with_ids(table, "person_id").selectExpr("person_id", "TRUE"))
             persons = aggregate(both, ["person_id"], "bool_or(is_era) AS has_era", "bool_and(is_era) AS only_eras")
             diagnosed = persons.where("person_id IS NOT NULL AND NOT only_eras")
             yield _in_one_pass(diagnosed, {rule.rule_id: _of_rows("NOT has_era") for rule in group})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import literal, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
+from careloom.operators.joins import lookup_join
 from careloom.operators.numbering import number_within
 from careloom.quality.faults import LEAST_MAPPED_SHARE
 from careloom.quality.violations import Fields, Tables, flag_outside_visit
@@ -111,7 +112,7 @@ def sampled_fault_rates(
 ) -> DataFrame:
     """The shares of the four commonest measurement faults in one repeatable random sample."""
     listed = per_key(person, ["person_id"]).selectExpr("person_id", "TRUE AS listed")
-    sample = measurement.sample(fraction=fraction, seed=seed).join(listed, "person_id", "left")
+    sample = measurement.sample(fraction=fraction, seed=seed)
     tests = {
         "unmapped": f"measurement_concept_id = {UNMAPPED}",
         "missing_unit": f"value_as_number IS NOT NULL AND coalesce(unit_concept_id, {UNMAPPED}) = {UNMAPPED}",
@@ -124,5 +125,6 @@ def sampled_fault_rates(
         f" try_divide(count_if({test}), count(*)) AS estimated_share)"
         for fault, test in tests.items()
     )
-    flagged = flag_outside_visit(sample, "measurement_date", visits)
+    placed = flag_outside_visit(sample, "measurement_date", visits)
+    flagged = lookup_join(placed, listed, ["person_id"], "left", like=sample)
     return flagged.selectExpr(f"array({rates}) AS rates").selectExpr("inline(rates)")

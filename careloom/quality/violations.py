@@ -16,6 +16,7 @@ from careloom.functions.sql import literal, midnight, quoted, recode
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.copies import count_copies, join_where
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
+from careloom.operators.joins import lookup_join
 from careloom.quality import faults
 from careloom.runtime import in_parallel, materialize
 
@@ -43,7 +44,7 @@ def _with_faulty_values(cells: DataFrame, keys: Sequence[str], judge: Callable[[
     Only distinct values are judged. The faulty ones are few and stored, so that Spark sees their
     size and can broadcast them; the tables are then read twice but never shuffled.
     """
-    return cells.join(materialize(judge(cells.selectExpr(*keys).distinct())), list(keys))
+    return lookup_join(cells, materialize(judge(cells.selectExpr(*keys).distinct())), keys)
 
 
 def _failing(
@@ -117,7 +118,7 @@ def repeated_keys(tables: Tables) -> DataFrame:
 
     def variants(table: str, rows: DataFrame) -> DataFrame:
         own = repeated.where(f"table_name = {literal(table)}").selectExpr(f"row_id AS {quoted(rows.columns[0])}")
-        clashing = rows.join(own, rows.columns[0], "left_semi")
+        clashing = lookup_join(rows, own, rows.columns[:1], "left_semi")
         return count_copies(clashing, "_copies").selectExpr(*_identity(table, rows), "_copies")
 
     return aggregate(
@@ -186,7 +187,8 @@ def absent_persons(person: DataFrame, tables: Tables) -> DataFrame:
     lacking = ", ".join(
         f"IF(coalesce(_tables, 0) & {1 << place} = 0, {literal(table)}, NULL)" for place, table in enumerate(tables)
     )
-    return person.join(per_key(seen, ["person_id"], "bit_or(tables) AS _tables"), "person_id", "left").selectExpr(
+    present = per_key(seen, ["person_id"], "bit_or(tables) AS _tables")
+    return lookup_join(person, present, ["person_id"], "left").selectExpr(
         f"explode(array_compact(array({lacking}))) AS table_name", "* EXCEPT (_tables)"
     )
 
@@ -200,9 +202,9 @@ def before_birth(tables: Tables, fields: Fields, person: DataFrame) -> DataFrame
 
     names = (f"WHEN {literal(table)} THEN array({', '.join(map(literal, own))})" for table, own in fields.items())
     births = person.selectExpr("person_id", "birth_datetime")
+    latest = per_key(births, ["person_id"], "max(birth_datetime) AS latest_birth")
     suspects = (
-        union_all(map(dates_of, fields))
-        .join(per_key(births, ["person_id"], "max(birth_datetime) AS latest_birth"), "person_id")
+        lookup_join(union_all(map(dates_of, fields)), latest, ["person_id"])
         .where("array_min(dates) < latest_birth")
         .selectExpr("*", "posexplode(dates) AS (place, event_value)")
         .where("event_value < latest_birth")
@@ -220,7 +222,7 @@ def flag_outside_visit(
     strictest = per_key(
         visits, ["visit_occurrence_id"], "max(visit_start_date) AS _start", "min(visit_end_date) AS _end"
     )
-    return events.join(strictest, "visit_occurrence_id", "left").selectExpr(
+    return lookup_join(events, strictest, ["visit_occurrence_id"], "left").selectExpr(
         "* EXCEPT (_start, _end)", f"{faults.outside(day, '_start', '_end', slack_days)} AS outside_visit"
     )
 
@@ -248,7 +250,7 @@ def after_death(
     """Events more than the grace period after their `key`'s earliest `death_date`, with the `days_after`."""
     earliest = per_key(deaths, [key], "min(death_date) AS death_date")
     return (
-        events.join(earliest, key)
+        lookup_join(events, earliest, [key])
         .selectExpr(*events.columns, "death_date", f"CAST(datediff({time}, death_date) AS BIGINT) AS days_after")
         .where(f"days_after > {grace_days}")
     )

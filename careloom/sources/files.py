@@ -1,6 +1,8 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def fit_within(spark: SparkSession, addresses: Iterable[str], limit: int) -> bool:
+    """Whether some files, given by URI, together take at most `limit` bytes."""
+    for address in addresses:
+        filesystem, location = locate(spark, unquote(address))
+        limit -= filesystem.getFileStatus(location).getLen()
+        if limit < 0:
+            break
+    return limit >= 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = locate(spark, path)

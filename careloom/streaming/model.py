@@ -6,6 +6,7 @@ from careloom.model import periods, staging, visits
 from careloom.model.build import derive
 from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import per_key
+from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize, scratch_space, together
 from careloom.sources.inputs import Inputs
 from careloom.sources.upserts import DEFAULT_BUCKETS, upsert
@@ -92,7 +93,8 @@ def stream_visits(
             lambda: materialize(arrived.select("patient_id").distinct()),
             lambda: warehouse.append(_INPATIENT_HISTORY, arrived.where("encounter_class = 'inpatient'")),
         )
-        stays = visits.merge_stays(warehouse.read(_INPATIENT_HISTORY).join(touched, "patient_id", "left_semi"))
+        history = lookup_join(warehouse.read(_INPATIENT_HISTORY), touched, ["patient_id"], "left_semi")
+        stays = visits.merge_stays(history)
 
         def current(stored: DataFrame | None) -> DataFrame:
             by_day = visits.merge_same_day(arrived if stored is None else arrived.unionByName(stored))

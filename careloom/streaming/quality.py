@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.functions.sql import day_of, literal
 from careloom.operators.frames import aggregate, per_key
 from careloom.quality import faults
+from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize, together
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import RAW
@@ -40,6 +41,7 @@ def stream_quality_monitor(
     inputs, warehouse = Inputs(spark, source, vocabulary), feed.warehouse
     patients = per_key(inputs["patients"].selectExpr("id AS patient"), ["patient"], "TRUE AS listed")
     tests = inputs["concept"].where("vocabulary_id = 'LOINC'").selectExpr("concept_code AS code")
+    codes = per_key(tests, ["code"], "TRUE AS coded")
     content = ", ".join(f"CAST({name} AS STRING)" for name in RAW["observations"] if name != "received_on")
     rows = feed.read("observations").selectExpr(
         "received_on",
@@ -52,10 +54,9 @@ def stream_quality_monitor(
     )
 
     def apply(arrived: DataFrame) -> None:
-        judged = (
-            arrived.join(patients, "patient", "left")
-            .join(per_key(tests, ["code"], "TRUE AS coded"), "code", "left")
-            .selectExpr("*", "listed IS NULL AS unknown_patient", "coded IS NULL AS unknown_code")
+        placed = lookup_join(arrived, patients, ["patient"], "left")
+        judged = lookup_join(placed, codes, ["code"], "left", like=arrived).selectExpr(
+            "*", "listed IS NULL AS unknown_patient", "coded IS NULL AS unknown_code"
         )
         # Every row is counted as re-sent at first; the originals are then taken off.
         counts = aggregate(
@@ -130,9 +131,8 @@ def stream_encounter_mismatches(
         warehouse.append(_ENCOUNTER_DATES, new_encounters)
         known = warehouse.read(_ENCOUNTER_DATES).where(f"encounter_received_on {in_reach}")
         new_observations = arrived.where("observation_ts IS NOT NULL").selectExpr(*observed, "received_on")
-        notable = materialize(
-            new_observations.join(known, "encounter", "left").where(f"encounter_received_on IS NULL OR ({is_mismatch})")
-        )
+        met = lookup_join(new_observations, known, ["encounter"], "left")
+        notable = materialize(met.where(f"encounter_received_on IS NULL OR ({is_mismatch})"))
         # An encounter arrives once, so a waiting observation is paired once and needn't be removed.
         pairs = notable
         if _WAITING in warehouse:

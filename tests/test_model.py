@@ -169,7 +169,7 @@ def test_days_of_supply_close_an_open_exposure_and_a_delivered_hierarchy_is_used
         "person_id drug_concept_id drug_exposure_start_date drug_exposure_end_date days_supply:bigint",
         [(1, 77, day(1), None, 10)] * 2 + [(1, 77, day(21), day(31), None), (2, 77, day(1), None, 0)],
     )
-    eras = periods.drug_era(periods.drug_spans(exposures), ingredients)
+    eras = periods.drug_era(periods.merge_drugs(periods.drug_spans(exposures), ingredients))
     assert bag(eras) == bag([(1, 1, 4, day(1), day(31), 3, 0), (2, 2, 4, day(1), day(2), 1, 0)])
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from careloom.model import incremental
 from careloom.operators.frames import per_key
+from careloom.operators.joins import lookup_join
 from careloom.plans import builds, listings
 from careloom.sources.inputs import Inputs
 from careloom.statements import Statements
-from tests.support import assert_equals_sql, settings
+from tests.support import assert_equals_sql, bag, settings
 
 # As on a cluster with large tables: nothing fits a broadcast, and a hot key fills a partition.
 LARGE_TABLES = {
@@ -58,6 +59,23 @@ def test_a_hot_key_is_split_when_it_meets_a_lookup(spark):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    rows = spark.range(6000, numPartitions=5).selectExpr("id", "int(array(1, 2, NULL, id)[int(id % 4)]) AS key")
+    lookup = spark.range(2, 3000).selectExpr("id DIV 2 * 2 AS key", "id AS found")
+    with settings(spark, LARGE_TABLES):
+        assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
+
+
+def test_copies_of_one_row_are_spread_without_adaptive_execution(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    with settings(spark, {**LARGE_TABLES, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, spark.range(60_000).toDF("key"), ["key"])
+        tasks = bag(joined.selectExpr("key", "spark_partition_id()").where("key = 0"))
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 10_000
+
+
 def test_a_listing_reads_only_the_columns_it_needs(spark, small):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(listings.check_before_death(spark, small)))
