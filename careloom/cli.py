@@ -40,6 +40,18 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# What the options that many jobs share mean. The others are explained by their job.
+_SHARED_HELP = {
+    "vocabulary": "the folder of vocabulary tables, if not the source",
+    "rules": "the folder that holds check_rules, if not the source",
+    "target": "the folder to store tables and reports in, if not a new one under spark.checkpoint.dir",
+    "overwrite": "replace the tables of an existing target",
+    "source_name": "the name of the data in provenance rows and reports",
+    "buckets": "how many parts to split a new table into; a batch rewrites only the parts it touches",
+    "files_per_batch": "the most files to take in at a time",
+    "interval": "keep running, with a batch every interval such as '10 minutes'",
+}
+
 
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = list(inspect.signature(job).parameters.values())
@@ -60,11 +72,12 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     else:
         how = {"type": date.fromisoformat if kind is date else kind}
     required = option.default is inspect.Parameter.empty
+    default = None if required or option.default in (None, ()) else f"default: {option.default}"
     parser.add_argument(
         "--" + option.name.replace("_", "-"),
         required=required,
         default=argparse.SUPPRESS,
-        help=None if required or option.default in (None, ()) else f"default: {option.default}",
+        help=_SHARED_HELP.get(option.name, default),
         **how,
     )
 

@@ -110,7 +110,7 @@ def _look_up(
         return table.selectExpr("*", *(f"{expression} AS _{column}" for column, expression in on.items()))
 
     lookup = entries.selectExpr(*(f"{column} AS _{column}" for column in (*on, *concepts.values())))
-    joined = lookup_join(keyed(rows), lookup, lookup.columns[: len(on)], how, like=like and keyed(like))
+    joined = lookup_join(keyed(rows), lookup, lookup.columns[: len(on)], how, like=keyed(like or rows))
     return joined.selectExpr(
         *rows.columns, *(f"coalesce(_{column}, {UNMAPPED}) AS {name}" for name, column in concepts.items())
     )

@@ -20,10 +20,10 @@ def lookup_join(
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for a lookup with few rows per key, however skewed `rows` is.
 
-    A lookup within Spark's broadcast limit needs no help. Beyond it, the rows of the commonest keys,
-    null included, are salted with the partition they come from, and the lookup's rows for those keys
-    are repeated for every salt. Adaptive execution alone can miss such keys: it goes by compressed
-    size, and copies of a row compress to almost nothing.
+    A lookup whose files are within Spark's broadcast limit needs no help. Beyond it, the rows of the
+    commonest keys, null included, are salted with the partition they come from, and the lookup's rows
+    for those keys are repeated for every salt. Adaptive execution alone can miss such keys: it goes by
+    compressed size, and copies of a row compress to almost nothing.
 
     A sample picks the keys to salt, which affects only how the work is spread. It is drawn from `like`
     if given: a table with much the same keys that is cheaper to read.
@@ -32,7 +32,7 @@ def lookup_join(
     if files.fit_within(spark, lookup.inputFiles(), _broadcast_limit(spark)):
         return rows.join(lookup, keys, how)
     key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS STRING)' for key in keys)})"
-    sample = (rows if like is None else like).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
+    sample = (like or rows).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
     counted = aggregate(sample, [key_hash], "count(*) AS seen").where("seen > 1")
     is_hot = one_of(key_hash, (row[0] for row in counted.orderBy(F.desc("seen")).take(_HOT_KEYS)))
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,5 +28,6 @@ SELECT name AS table_name, column_name, test,
        failures = 0 AS passed
 FROM tests
 LEFT JOIN counted USING (name, column_name)
-LEFT JOIN (SELECT name AS parent, value, true AS known FROM counted WHERE column_name = name || '_id') USING (parent, value)
+LEFT JOIN (SELECT name AS parent, value, true AS known FROM counted WHERE column_name = name || '_id')
+    USING (parent, value)
 GROUP BY name, column_name, test

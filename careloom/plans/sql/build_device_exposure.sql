@@ -1,7 +1,8 @@
 -- uses: mapped_events
 SELECT row_number() OVER (
-    ORDER BY person_id, device_exposure_start_datetime, device_source_value, device_concept_id, device_exposure_end_date,
-             device_exposure_end_datetime, device_source_concept_id, provider_id, unique_device_id, visit_detail_id
+    ORDER BY person_id, device_exposure_start_datetime, device_source_value, device_concept_id,
+             device_exposure_end_date, device_exposure_end_datetime, device_source_concept_id, provider_id,
+             unique_device_id, visit_detail_id
 ) AS device_exposure_id, *
 FROM (
     SELECT person_id, concept AS device_concept_id, start_ts::DATE AS device_exposure_start_date,

@@ -1,6 +1,7 @@
 -- uses: patient_homes
 SELECT row_number() OVER (
-           ORDER BY state_name, city, coalesce(zip, ''), coalesce(address_1, ''), zip, address_1, county, latitude, longitude
+           ORDER BY state_name, city, coalesce(zip, ''), coalesce(address_1, ''),
+                    zip, address_1, county, latitude, longitude
        ) AS location_id,
        address_1, city, state_name,
        (SELECT min(upper(trim(id, ' '))) FROM registries

@@ -1,7 +1,8 @@
 -- uses: mapped_events
 WITH units AS (
     SELECT source_code AS unit_source_value, target_concept_id AS unit
-    FROM standard_code_map WHERE [source_vocabulary_id, target_vocabulary_id, target_domain_id] = ['UCUM', 'UCUM', 'UNIT']
+    FROM standard_code_map
+    WHERE [source_vocabulary_id, target_vocabulary_id, target_domain_id] = ['UCUM', 'UCUM', 'UNIT']
 ), answers AS (
     SELECT source_code AS value_source_value, target_concept_id AS answer
     FROM standard_code_map WHERE target_domain_id = 'MEAS VALUE'
@@ -13,7 +14,8 @@ SELECT row_number() OVER (
 ) AS measurement_id, *
 FROM (
     SELECT person_id, concept AS measurement_concept_id, start_ts::DATE AS measurement_date,
-           start_ts AS measurement_datetime, 32827::BIGINT AS measurement_type_concept_id, numeric_value AS value_as_number,
+           start_ts AS measurement_datetime, 32827::BIGINT AS measurement_type_concept_id,
+           numeric_value AS value_as_number,
            coalesce(answer, 0) AS value_as_concept_id, coalesce(unit, 0) AS unit_concept_id,
            visit_occurrence_id, visit_detail_id, provider_id, source_code AS measurement_source_value,
            source_concept AS measurement_source_concept_id, unit_source_value, value_source_value

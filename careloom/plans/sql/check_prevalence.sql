@@ -5,6 +5,7 @@ FROM (
            (SELECT count(*) FROM cdm_condition_occurrence WHERE condition_concept_id = concept_id) AS concept_rows,
            (SELECT count(*) FROM cdm_condition_occurrence) AS total_rows
     FROM check_rules
-    WHERE check_name LIKE 'prevalence%' AND table_name = 'cdm_condition_occurrence' AND field_name = 'condition_concept_id'
+    WHERE check_name LIKE 'prevalence%' AND table_name = 'cdm_condition_occurrence'
+        AND field_name = 'condition_concept_id'
       AND concept_id IS NOT NULL AND bound IS NOT NULL
 )

@@ -7,7 +7,8 @@ WITH covered AS (
     SELECT DISTINCT patient_id, start_date AS span_start
     FROM covered AS own
     WHERE NOT EXISTS (
-        FROM covered WHERE patient_id = own.patient_id AND start_date < own.start_date AND end_date + 1 >= own.start_date
+        FROM covered WHERE patient_id = own.patient_id AND start_date < own.start_date
+            AND end_date + 1 >= own.start_date
     )
 )
 SELECT covered.patient_id AS patient, span_start, max(end_date) AS span_end, count(*) AS enrolment_count,

@@ -4,7 +4,10 @@
 WITH planted AS (SELECT issue_code, row_id, true AS planted FROM planted_rows),
 visits AS (
     SELECT * EXCLUDE (planted), planted IS TRUE AS planted, if(planted, NULL, visit_end_date) AS current_end
-    FROM (SELECT *, 'fatal_visit_end_date_required' AS issue_code, visit_occurrence_id AS row_id FROM build_visit_occurrence)
+    FROM (
+        SELECT *, 'fatal_visit_end_date_required' AS issue_code, visit_occurrence_id AS row_id
+        FROM build_visit_occurrence
+    )
     NATURAL LEFT JOIN planted
 ), concept_rows AS (
     SELECT 'convention_measurement_fk_domain' AS issue_code, measurement_id AS row_id, person_id,
@@ -32,7 +35,10 @@ visits AS (
     UNION ALL BY NAME
     SELECT issue_code, row_id, person_id, drug_exposure_end_date < drug_exposure_start_date AS after_repair,
            if(planted, drug_exposure_start_date IS NOT NULL, after_repair) AS before_repair
-    FROM (SELECT *, 'characterization_drug_start_before_end' AS issue_code, drug_exposure_id AS row_id FROM build_drug_exposure)
+    FROM (
+        SELECT *, 'characterization_drug_start_before_end' AS issue_code, drug_exposure_id AS row_id
+        FROM build_drug_exposure
+    )
     NATURAL LEFT JOIN planted
 ), dated AS (
     SELECT o.*, visit_start_date - 7 AS earliest, visit_end_date + 7 AS latest, current_end + 7 AS current_latest,

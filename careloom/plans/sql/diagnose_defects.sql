@@ -1,5 +1,6 @@
 -- uses: defect_violations
-SELECT DISTINCT issue_code, row_id, patient_id AS person_source_value, row_identifier IS NOT NULL AS planted, concept_id,
+SELECT DISTINCT issue_code, row_id, patient_id AS person_source_value, row_identifier IS NOT NULL AS planted,
+       concept_id,
        concept_name, raw_encounter
 FROM defect_violations
 JOIN person_ids USING (person_id)

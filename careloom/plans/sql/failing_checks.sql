@@ -2,5 +2,6 @@
 SELECT rule_id, check_name, severity, table_name, field_name, violations, share, status, description
 FROM rule_results
 WHERE violations > 0 AND check_name IN (
-    'isRequired', 'measurePeriodOverlap', 'fkDomain', 'isStandardValidConcept', 'withinVisitDates', 'plausibleStartBeforeEnd'
+    'isRequired', 'measurePeriodOverlap', 'fkDomain', 'isStandardValidConcept', 'withinVisitDates',
+    'plausibleStartBeforeEnd'
 )

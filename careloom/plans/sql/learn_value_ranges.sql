@@ -10,5 +10,6 @@ WITH sorted AS (
            q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
     FROM sorted
 )
-SELECT * EXCLUDE (numbers), len([n FOR n IN numbers IF n < low]) AS below, len([n FOR n IN numbers IF n > high]) AS above
+SELECT * EXCLUDE (numbers), len([n FOR n IN numbers IF n < low]) AS below,
+       len([n FOR n IN numbers IF n > high]) AS above
 FROM fenced

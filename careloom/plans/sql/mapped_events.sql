@@ -4,7 +4,8 @@ WITH feeds(source_file, target_domain_id, by_source_map) AS (
     VALUES ('conditions', 'CONDITION', false), ('medications', 'DRUG', false), ('immunizations', 'DRUG', false),
            ('procedures', 'PROCEDURE', true), ('devices', 'DEVICE', true),
            ('observations', 'MEASUREMENT', false), ('procedures', 'MEASUREMENT', false),
-           ('observations', 'OBSERVATION', true), ('allergies', 'OBSERVATION', true), ('conditions', 'OBSERVATION', true)
+           ('observations', 'OBSERVATION', true), ('allergies', 'OBSERVATION', true),
+           ('conditions', 'OBSERVATION', true)
 ), records AS (
     SELECT * REPLACE (
         if(target_domain_id = 'CONDITION' AND source_vocabulary_id = 'ICD10', 'ICD10CM', source_vocabulary_id)

@@ -7,5 +7,6 @@ SELECT report, heading AS category, count(status) AS total, count(*) FILTER (sta
        100 * failed / nullif(total, 0) AS percent_failed
 FROM lines
 LEFT JOIN rule_results
-    ON heading IN (category, 'all') AND (severity = run OR check_name IN ('cdmTable', 'cdmField', 'measureValueCompleteness'))
+    ON heading IN (category, 'all')
+        AND (severity = run OR check_name IN ('cdmTable', 'cdmField', 'measureValueCompleteness'))
 GROUP BY report, heading

@@ -14,7 +14,8 @@ WITH files AS (
     UNION ALL SELECT 'encounters', unnest(['id', 'patient']), unnest([id, patient]) FROM encounters
     UNION ALL SELECT 'observations', unnest(['patient', 'encounter']), unnest([patient, encounter]) FROM observations
     UNION ALL
-    SELECT source_file, unnest(['patient', 'encounter', 'payer']), unnest([patient, encounter, payer]) FROM patient_records
+    SELECT source_file, unnest(['patient', 'encounter', 'payer']), unnest([patient, encounter, payer])
+    FROM patient_records
 ), parents(column_name, value, known) AS (
     SELECT 'patient', id, true FROM patients
     UNION SELECT 'encounter', id, true FROM encounters

@@ -10,4 +10,5 @@ SELECT 'concept_relationship' AS table_name, fault, concept_id_1 AS concept_id,
        relationship_id
 FROM links WHERE fault IS NOT NULL
 UNION ALL SELECT 'concept', 'missing_name', concept_id, NULL, NULL FROM concept WHERE concept_name IS NULL
-UNION ALL SELECT 'concept', 'reversed_dates', concept_id, NULL, NULL FROM concept WHERE valid_start_date > valid_end_date
+UNION ALL
+SELECT 'concept', 'reversed_dates', concept_id, NULL, NULL FROM concept WHERE valid_start_date > valid_end_date

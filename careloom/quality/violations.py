@@ -1,7 +1,7 @@
 """List the rows that break a check, for many tables and fields at once.
 
 `fields` maps each table's name to the columns to check. Results name the `table_name`, the
-`field_name` and the `row_id`, which is the table's first column. Repeated rows are listed repeatedly.
+`field_name` and the `row_id`: the table's first column, if that is an id. Repeated rows are listed repeatedly.
 """
 
 from collections import defaultdict
@@ -18,6 +18,7 @@ from careloom.operators.copies import count_copies, join_where
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
 from careloom.operators.joins import lookup_join
 from careloom.quality import faults
+from careloom.quality.dataset import Dataset
 from careloom.runtime import in_parallel, materialize
 
 Tables = Mapping[str, DataFrame]
@@ -25,7 +26,8 @@ Fields = Mapping[str, Collection[str]]
 
 
 def _identity(table: str, rows: DataFrame) -> list[str]:
-    return [f"{literal(table)} AS table_name", f"{quoted(rows.columns[0])} AS row_id"]
+    row_id = Dataset({table: rows}).as_id(table, rows.columns[0])
+    return [f"{literal(table)} AS table_name", f"{row_id} AS row_id"]
 
 
 def _cells(tables: Tables, fields: Fields) -> DataFrame:
@@ -268,5 +270,5 @@ def mistyped_values(tables: Tables, types: Mapping[str, Mapping[str, str]]) -> D
         }[declared]
         return [f"{text} IS NOT NULL AND {unreadable}", f"{text} AS bad_value", f"{literal(declared)} AS declared_type"]
 
-    mistyped = union_all(_failing(table, tables[table], own, check).drop("row_id") for table, own in types.items())
+    mistyped = union_all(_failing(table, tables[table], own, check) for table, own in types.items())
     return aggregate(mistyped, ["table_name", "field_name", "bad_value", "declared_type"], "count(*) AS row_count")

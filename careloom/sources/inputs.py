@@ -42,13 +42,14 @@ class Folder:
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema, or stop if it is missing.
 
-        Only model tables in Parquet keep the columns they came with: these are what gets checked.
+        A model table in Parquet keeps the columns it came with, since those are what gets checked.
         """
         if self._is_stored(name):
             return self._warehouse.read(name)
         if path := self._entries.get(f"{name}.parquet"):
-            reader = self.spark.read if name.startswith(MODEL_PREFIX) else self.spark.read.schema(ddl(DECLARED[name]))
-            return reader.parquet(path)
+            if name.startswith(MODEL_PREFIX) or name not in DECLARED:
+                return self.spark.read.parquet(path)
+            return self.spark.read.schema(ddl(DECLARED[name])).parquet(path)
         if path := self.csv_path(name):
             return read_csv(self.spark, path, DECLARED[name], self.dialect)
         if any(map(self.csv_path, STACKED_FILES.get(name, ()))):

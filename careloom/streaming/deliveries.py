@@ -57,15 +57,18 @@ class Feed:
 
         A batch's changes are committed with its number, so a batch that is replayed is skipped.
         """
-        progress = f"{self.name}_batch"
 
         def step(batch: DataFrame, batch_id: int) -> None:
+            query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            progress = self.warehouse.notes.setdefault(f"{self.name}_stream", {"query": query, "batch": -1})
+            if progress["query"] != query:
+                raise RuntimeError(f"The checkpoint that {self.name} was written with is gone; use a new target.")
             with scratch_space(self.spark):
                 # Even a skipped batch must be computed, as that is what updates a stream's state.
                 arrived = materialize(batch, reader=self.spark)
-                if batch_id > self.warehouse.notes.get(progress, -1):
+                if batch_id > progress["batch"]:
                     apply(arrived)
-                    self.warehouse.notes[progress] = batch_id
+                    progress["batch"] = batch_id
                     self.warehouse.commit()
 
         self._run(rows.writeStream.outputMode(output_mode).foreachBatch(step))

@@ -1,6 +1,7 @@
 """The check suite and its reports, on a model small enough to count by hand."""
 
 import json
+import shutil
 from datetime import datetime
 
 import pytest
@@ -11,11 +12,12 @@ from careloom.quality import cleaning, reports
 from careloom.quality.catalog import CHECKS, select_rules
 from careloom.quality.dataset import CONDITION, MEASUREMENT, PERSON, VISIT, Dataset
 from careloom.quality.default_rules import default_rules
-from careloom.quality.suite import CustomRule, run_checks
+from careloom.quality.suite import CustomRule, outcomes, run_checks
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import DECLARED, MODEL, VOCABULARY
 from careloom.sources.warehouse import Warehouse
-from tests.support import bag, day, local_path, write_tables
+from careloom.statements import Statements
+from tests.support import assert_equals_sql, bag, day, local_path, write_tables
 
 
 def rows(columns: str, *values: tuple) -> list[dict]:
@@ -292,6 +294,15 @@ def test_default_checks_agree_with_the_listings(spark, small):
         assert bag(counted) == bag(listing(spark, small).groupBy("table_name", "field_name").count())
 
 
+def test_default_checks_agree_with_plain_sql(spark, rough, tmp_path):
+    found = suites.run_default_checks(spark, rough, target=str(tmp_path / "checked"))
+    tables = shutil.copytree(rough, tmp_path / "tables", ignore=shutil.ignore_patterns("check_rules*"))
+    stated_in_sql = "check_name != 'mappedProportion'"
+    rules = Warehouse(spark, str(tmp_path / "checked")).read("check_rules")
+    rules.where(stated_in_sql).write.parquet(str(tables / "check_rules.parquet"))
+    assert assert_equals_sql(outcomes(found.where(stated_in_sql)), Statements()["run_all_checks"], str(tables)) > 300
+
+
 def test_more_rules_dont_mean_more_spark_jobs(spark, model):
     inputs, context = Inputs(spark, model), spark.sparkContext
     data = Dataset(inputs.model(), inputs.vocabulary())

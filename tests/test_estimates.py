@@ -10,7 +10,7 @@ from careloom.plans import profiles, suites
 from careloom.quality import learning
 from careloom.sources.schemas import RULES
 from careloom.sources.warehouse import Warehouse
-from tests.support import bag, database, frame, sample_data
+from tests.support import bag, database, day, frame, sample_data, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,22 @@ def test_person_counts_are_within_five_percent(spark, large):
     assert all(abs(found[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
 
 
+def test_person_counts_skip_null_concepts_and_persons(spark, tmp_path):
+    rows = [(0, 1, day(1)), (0, 1, day(1)), (0, 2, day(400)), (0, 1, None), (7, None, day(1)), (None, 1, day(1))]
+    columns = ("measurement_concept_id", "person_id", "measurement_date")
+    source = write_tables(tmp_path, cdm_measurement=(dict(zip(columns, row)) for row in rows))
+    unmapped = [(0, "2021", 2, 1), (0, "2022", 1, 1), (0, "unknown", 1, 1), (0, "all", 4, 2)]
+    assert bag(profiles.approx_concept_persons(spark, source)) == bag([*unmapped, (7, "2021", 1, 0), (7, "all", 1, 0)])
+
+
+def test_quantiles_take_only_finite_numbers_with_a_code(spark, tmp_path):
+    rows = [("a", " kg", " 2 "), ("a", "kg", "2.0"), ("a", None, "1e1"), ("a", " ", "10"), (None, "kg", "3")]
+    rows += [("a", "kg", text) for text in ("98.6F", "<5.0", "NaN", "1e999", None)]
+    source = write_tables(tmp_path, observations=(dict(zip(("code", "units", "value_text"), row)) for row in rows))
+    expected = [("a", "kg", 2, *[2.0] * 7), ("a", "", 2, *[10.0] * 7)]
+    assert bag(profiles.approx_value_quantiles(spark, source)) == bag(expected)
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, large):
     exact = database(large).sql(r"""
         SELECT code, coalesce(trim(units, ' '), ''), list(number ORDER BY number)
@@ -68,6 +84,26 @@ def test_sampled_rates_are_repeatable_and_near_the_true_ones(spark, large):
         assert abs(share - true_share) <= 5 * math.sqrt(true_share * (1 - true_share) / sampled)
 
 
+def test_a_full_sample_counts_each_fault_once_despite_repeated_parents(spark, tmp_path):
+    visit = {"visit_occurrence_id": 1, "visit_start_date": day(20)}
+    source = write_tables(
+        tmp_path,
+        cdm_person=[{"person_id": 1}, {"person_id": 1}, {}],
+        cdm_visit_occurrence=[visit, visit, {**visit, "visit_start_date": None}],
+        cdm_measurement=[
+            {"person_id": 1, "visit_occurrence_id": 1, "measurement_date": day(12), "measurement_concept_id": 0},
+            {"person_id": 2, "visit_occurrence_id": 1, "measurement_date": day(13), "value_as_number": 1.0},
+            {"value_as_number": float("nan"), "unit_concept_id": 0},
+            {},
+        ],
+    )
+    shares = {"unmapped": 0.25, "missing_unit": 0.5, "unknown_person": 0.25, "outside_visit": 0.25}
+    found = profiles.estimate_violation_rates(spark, source, fraction=1.0)
+    assert bag(found) == bag((fault, 4, 4, share) for fault, share in shares.items())
+    nothing = profiles.estimate_violation_rates(spark, source, fraction=0.0)
+    assert bag(nothing) == bag((fault, 4, 0, None) for fault in shares)
+
+
 def test_learned_ranges_run_as_rules(spark, rough, tmp_path):
     ranges = profiles.learn_value_ranges(spark, rough, target=str(tmp_path))
     assert dict(Warehouse(spark, str(tmp_path)).read("check_rules").dtypes) == RULES
@@ -145,3 +181,19 @@ def test_gender_scores_rank_held_out_persons_as_well_as_log_odds(spark, large):
     assert all(0 <= score <= 1 for score in scores.values())
     assert len({(features[person], score) for person, score in scores.items()}) == len(set(features.values()))
     assert area_under_curve(scores, held_out) >= area_under_curve(log_odds, held_out) - 0.01
+
+
+def test_gender_is_learned_only_from_training_persons_whose_rows_agree(spark):
+    genders = [(1, 8532), (1, 8532), (2, 8507), (2, None), (3, 8507), (3, 8532), (5, 8507), (6, 8507), (None, 8507)]
+    conditions = [(1, 70), (1, 70), (2, 70), (3, 70), (5, 70), (5, 71), (6, 0), (6, None), (None, 70), (99, 70)]
+    scored = learning.score_genders(
+        frame(spark, "person_id gender_concept_id", genders), frame(spark, "person_id condition_concept_id", conditions)
+    )
+    leaning = pytest.approx(2 / 3, abs=1e-6)
+    assert list(map(tuple, sorted(scored.collect()))) == [
+        (1, "train", 8532, 1, leaning),
+        (2, "unlabelled", None, 1, leaning),
+        (3, "unlabelled", None, 1, leaning),
+        (5, "held_out", 8507, 2, leaning),
+        (6, "train", 8507, 0, 0.5),
+    ]

@@ -6,7 +6,7 @@ import pytest
 
 from careloom.model import periods, vocabulary
 from careloom.model.build import derive
-from careloom.plans import builds, tables
+from careloom.plans import builds, listings, tables
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import DECLARED, MODEL
 from careloom.sources.warehouse import Warehouse
@@ -188,6 +188,12 @@ def test_a_ready_made_code_map_is_used_as_delivered(spark, tmp_path):
     assert bag(code_map.select(*entry)) == bag([("x", "SNOMED", 5)])
 
 
+def test_a_built_model_is_a_source_for_the_listings(spark, export, built):
+    missing = listings.check_foreign_keys(spark, built.root, vocabulary=export).collect()
+    assert ("cdm_cdm_source", "cdm_version_concept_id", None, 756265) in map(tuple, missing)
+    assert all(row.field_name.endswith("concept_id") for row in missing)
+
+
 def test_rebuilding_one_table_replaces_it_and_leaves_the_others(spark, export, built):
     tables.build_condition_era(spark, export, target=built.root, gap_days=100)
     rebuilt = Warehouse(spark, built.root)

@@ -1,6 +1,7 @@
 """However a stream is cut into batches, and wherever it stops, it must end with the batch result."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,6 +50,14 @@ def test_a_merging_stream_survives_stops_on_both_sides_of_its_commit(spark, roug
     assert assert_equals_sql(run(), Statements()[name], rough) > 0
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, small, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    JOBS["stream_observation_periods"](spark, small, target=first)
+    shutil.copytree(first, second, ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(StreamingQueryException, match="checkpoint"):
+        JOBS["stream_observation_periods"](spark, small, target=second)
+
+
 def test_an_appending_stream_takes_each_delivery_once(spark, rough, inbox, tmp_path):
     def run():
         return JOBS["stream_measurements"](spark, str(inbox), target=str(tmp_path / "target"), files_per_batch=1)
