@@ -1,6 +1,7 @@
 """What every job needs while it runs: a shared work folder, durable intermediates, parallel actions."""
 
 import contextvars
+import functools
 import tempfile
 import threading
 import uuid
@@ -8,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from typing import TypeVar
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from careloom.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Arguments = ParamSpec("Arguments")
 
 _MAX_THREADS = 64
 _scratch_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_folder", default=None)
@@ -78,6 +80,24 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidy(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step store its result and remove its intermediates, so that only the result stays behind.
+
+    The step's first argument is a session or a DataFrame.
+    """
+
+    @functools.wraps(step)
+    def tidied(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = scratch_path(spark)
+        with scratch_space(spark):
+            result = step(first, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return tidied
+
+
 def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to all items at once, so that their independent Spark jobs share the cluster."""
     items = list(items)
