@@ -74,7 +74,8 @@ def _widen(values: np.ndarray, covered: int, width: int, combine: Callable) -> n
 def _anchored_runs(block: np.ndarray, text_bounds: np.ndarray, width: int, hot: np.ndarray) -> tuple[np.ndarray, ...]:
     """The start, byte length and anchor of each run of windows. No run has windows on both sides of a text's end."""
     anchor_bytes = min(_ANCHOR_BYTES, width)
-    anchors = _widen(window_hashes(block, anchor_bytes), anchor_bytes, width, np.minimum)
+    longest = width - anchor_bytes + 1
+    anchors = _widen(window_hashes(block, anchor_bytes), 1, longest, np.minimum)
     breaks = np.concatenate([text_bounds, text_bounds - width + 1]).clip(0, len(anchors))
     bounds = _equal_runs(anchors, breaks)
     if len(hot):
@@ -82,7 +83,6 @@ def _anchored_runs(block: np.ndarray, text_bounds: np.ndarray, width: int, hot:
         anchors = np.where(np.repeat(is_hot, np.diff(bounds)), window_hashes(block, width), anchors)
         bounds = _equal_runs(anchors, breaks)
     # Periodic text keeps one anchor throughout. Cutting it evenly gives few distinct segments.
-    longest = width - anchor_bytes + 1
     run, piece = spread(-(-np.diff(bounds) // longest))
     starts = bounds[run] + longest * piece
     return starts, np.minimum(bounds[run + 1] - starts, longest) + width - 1, anchors[starts]
