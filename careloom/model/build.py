@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import constants
 from careloom.model import dimensions, events, periods, staging, visits, vocabulary
 from careloom.model.concepts import UNMAPPED
+from careloom.model.origins import ORIGIN, origins_of
 from careloom.runtime import in_parallel, scratch_path, scratch_space, together
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import CLINICAL_FILES, CODE_MAPS, DECLARED, MODEL, MODEL_PREFIX, RAW, conform, empty_table
@@ -161,7 +162,11 @@ class ModelBuild:
         rows = make(*self.tables(*needs))
         if name not in self._store:
             return rows
-        return self.warehouse.write(name, as_declared(name, rows) if name.startswith(MODEL_PREFIX) else rows)
+        if not name.startswith(MODEL_PREFIX):
+            return self.warehouse.write(name, rows)
+        if ORIGIN in rows.columns:
+            self.warehouse.write(f"origins_{name.removeprefix(MODEL_PREFIX)}", origins_of(rows))
+        return self.warehouse.write(name, as_declared(name, rows))
 
     def _once(self, step: str, action: Callable[[], DataFrame | None]) -> DataFrame | None:
         """The first thread to ask for a step does it; the others wait for its result or its error."""

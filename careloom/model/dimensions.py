@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom import __version__
 from careloom.functions.sql import constants, midnight, recode
 from careloom.model import concepts
+from careloom.model.origins import carried
 from careloom.operators.frames import per_key
-from careloom.operators.joins import join_nulls_equal, lookup_join
+from careloom.operators.joins import KeySample, lookup_join, pair_join
 from careloom.operators.numbering import assign_ids
 
 _HOME = (
@@ -24,9 +25,9 @@ def person_ids(patients: DataFrame) -> DataFrame:
     return assign_ids(patients.select("patient_id").distinct(), ["patient_id"], "person_id")
 
 
-def with_person(rows: DataFrame, persons: DataFrame) -> DataFrame:
+def with_person(rows: DataFrame, persons: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Swap staged records' `patient_id` for `person_id`. Rows of patients who aren't listed drop."""
-    return lookup_join(rows, persons, ["patient_id"]).drop("patient_id")
+    return lookup_join(rows, persons, ["patient_id"], sample=sample).drop("patient_id")
 
 
 def locations(patients: DataFrame, states: DataFrame) -> DataFrame:
@@ -53,8 +54,9 @@ def locations(patients: DataFrame, states: DataFrame) -> DataFrame:
 def patient_locations(patients: DataFrame, homes: DataFrame) -> DataFrame:
     """Each patient row with every location at its address, whatever the county or coordinates."""
     address = ["address_1", "city", "state_name", "zip"]
-    residents = patients.selectExpr("patient_id", "birth_date", "gender", "race", "ethnicity", *_HOME)
-    return join_nulls_equal(residents, homes.selectExpr("location_id", *address), address).drop(*address)
+    described = ("patient_id", "birth_date", "gender", "race", "ethnicity")
+    residents = patients.selectExpr(*described, *_HOME, *carried(patients))
+    return pair_join(residents, homes.selectExpr("location_id", *address), address, nulls_match=True).drop(*address)
 
 
 def person(located_patients: DataFrame, persons: DataFrame) -> DataFrame:
@@ -71,6 +73,7 @@ def person(located_patients: DataFrame, persons: DataFrame) -> DataFrame:
         "location_id",
         "patient_id AS person_source_value",
         *(f"{name} AS {name}_source_value" for name in ("gender", "race", "ethnicity")),
+        *carried(located_patients),
     )
 
 
@@ -95,7 +98,7 @@ def provider_ids(providers: DataFrame) -> DataFrame:
 def with_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Swap `provider_source_value` for `provider_id`, which is null for an unknown provider."""
     keys = providers.selectExpr("provider_source_value", "provider_id")
-    return rows.join(keys, "provider_source_value", "left").drop("provider_source_value")
+    return lookup_join(rows, keys, ["provider_source_value"], "left").drop("provider_source_value")
 
 
 def provider(providers: DataFrame, sites: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import constants, day_of
 from careloom.model import concepts
 from careloom.model.dimensions import with_person
+from careloom.model.origins import carried
 from careloom.model.visits import VISIT_DETAIL_OFFSET
 from careloom.model.vocabulary import map_concepts, map_source_concepts
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.operators.numbering import assign_ids
 
 # Diagnoses also come labelled with the short name of their code system.
@@ -25,20 +26,25 @@ OBSERVATION_TEXT_LENGTH = 50
 
 _CONTEXT = ("visit_occurrence_id", f"visit_occurrence_id + {VISIT_DETAIL_OFFSET} AS visit_detail_id", "provider_id")
 
+_KEYS = ("patient_id", "encounter_id", "source_code", "source_vocabulary_id")
 
-def attach_context(records: DataFrame, persons: DataFrame, context: DataFrame) -> DataFrame:
+
+def attach_context(
+    records: DataFrame, persons: DataFrame, context: DataFrame, sample: KeySample | None = None
+) -> DataFrame:
     """Give the records of listed patients their person, and their encounter's visit and provider if any."""
-    return lookup_join(with_person(records, persons), context, ["encounter_id"], "left", like=records)
+    sample = sample or KeySample(records, "patient_id", "encounter_id")
+    return lookup_join(with_person(records, persons, sample), context, ["encounter_id"], "left", sample=sample)
 
 
-def _numbered(events: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number events by person, time and `order`.
+def _numbered(events: DataFrame, order: Sequence[str], name: str, *shown: str) -> DataFrame:
+    """Number events by person, time and `order` in the column `name`, and follow it with the `shown` ones.
 
     `order` names every other value that the table takes from a record, so ids never depend on the
     order of the input. Only those values are shuffled; dates and constants are derived afterwards.
     """
-    columns = ["person_id", "start_ts", *order]
-    return assign_ids(events.selectExpr(*columns), columns, name)
+    columns = ["person_id", "start_ts", *order, *carried(events)]
+    return assign_ids(events.selectExpr(*columns), columns, name).selectExpr(name, *shown, *carried(events))
 
 
 def _moment(timestamp: str, prefix: str) -> tuple[str, str]:
@@ -54,7 +60,7 @@ def _closed(records: DataFrame) -> DataFrame:
     )
 
 
-def map_conditions(conditions: DataFrame, standard_map: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def map_conditions(conditions: DataFrame, standard_map: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Staged conditions with their `concept_id` and `source_concept_id`."""
     return map_concepts(
         conditions,
@@ -63,14 +69,15 @@ def map_conditions(conditions: DataFrame, standard_map: DataFrame, like: DataFra
         domain="CONDITION",
         source_into="source_concept_id",
         vocabulary=CONDITION_VOCABULARY,
-        like=like,
+        sample=sample,
     )
 
 
-def map_drugs(drugs: DataFrame, standard_map: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def map_drugs(drugs: DataFrame, standard_map: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Staged medications and immunizations, closed, with their `concept_id` and `source_concept_id`."""
-    closed = _closed(drugs)
-    return map_concepts(closed, standard_map, "concept_id", domain="DRUG", source_into="source_concept_id", like=like)
+    return map_concepts(
+        _closed(drugs), standard_map, "concept_id", domain="DRUG", source_into="source_concept_id", sample=sample
+    )
 
 
 def _attach_and_map(
@@ -82,9 +89,10 @@ def _attach_and_map(
     domain: str,
 ) -> DataFrame:
     """Records with their context, their `concept_id` in a domain and, whatever its domain, their code's own."""
-    events = attach_context(records, persons, context)
-    mapped = map_concepts(events, standard_map, "concept_id", domain=domain, like=records)
-    return map_source_concepts(mapped, source_map, "source_concept_id", like=records)
+    sample = KeySample(records, *_KEYS)
+    events = attach_context(records, persons, context, sample)
+    mapped = map_concepts(events, standard_map, "concept_id", domain=domain, sample=sample)
+    return map_source_concepts(mapped, source_map, "source_concept_id", sample)
 
 
 def condition_occurrence(
@@ -92,8 +100,11 @@ def condition_occurrence(
 ) -> DataFrame:
     """The condition table. Open and reversed ends stay as they are."""
     order = ("source_code", "concept_id", "stop_ts", "source_concept_id", "provider_id", "visit_occurrence_id")
-    mapped = map_conditions(attach_context(conditions, persons, context), standard_map, like=conditions)
-    return _numbered(mapped, order, "condition_occurrence_id").selectExpr(
+    sample = KeySample(conditions, *_KEYS)
+    mapped = map_conditions(attach_context(conditions, persons, context, sample), standard_map, sample)
+    return _numbered(
+        mapped,
+        order,
         "condition_occurrence_id",
         "person_id",
         "concept_id AS condition_concept_id",
@@ -111,7 +122,8 @@ def drug_exposure(
 ) -> DataFrame:
     """The drug exposure table, from prescriptions and vaccinations."""
     drugs = medications.unionByName(immunizations)
-    mapped = map_drugs(attach_context(drugs, persons, context), standard_map, like=drugs).selectExpr(
+    sample = KeySample(drugs, *_KEYS)
+    mapped = map_drugs(attach_context(drugs, persons, context, sample), standard_map, sample).selectExpr(
         "*",
         "CAST(coalesce(datediff(end_date, start_date), 0) AS BIGINT) AS days_supply",
         f"IF(source_file = 'medications', {concepts.PRESCRIPTION}L, {concepts.ENCOUNTER_RECORD}L) AS type_concept_id",
@@ -127,7 +139,9 @@ def drug_exposure(
         "quantity",
         "visit_occurrence_id",
     )
-    return _numbered(mapped, order, "drug_exposure_id").selectExpr(
+    return _numbered(
+        mapped,
+        order,
         "drug_exposure_id",
         "person_id",
         "concept_id AS drug_concept_id",
@@ -148,7 +162,9 @@ def procedure_occurrence(
     """The procedure table."""
     order = ("source_code", "concept_id", "stop_ts", "source_concept_id", "provider_id", "visit_occurrence_id")
     mapped = _attach_and_map(_closed(procedures), persons, context, standard_map, source_map, "PROCEDURE")
-    return _numbered(mapped, order, "procedure_occurrence_id").selectExpr(
+    return _numbered(
+        mapped,
+        order,
         "procedure_occurrence_id",
         "person_id",
         "concept_id AS procedure_concept_id",
@@ -175,7 +191,9 @@ def device_exposure(
         "visit_occurrence_id",
     )
     mapped = _attach_and_map(devices, persons, context, standard_map, source_map, "DEVICE")
-    return _numbered(mapped, order, "device_exposure_id").selectExpr(
+    return _numbered(
+        mapped,
+        order,
         "device_exposure_id",
         "person_id",
         "concept_id AS device_concept_id",
@@ -199,9 +217,10 @@ def measurement(
 ) -> DataFrame:
     """The measurement table, from all observations and procedures, with code, unit and answer mapped."""
     records = _with_observations(procedures, observations)
-    look_up = partial(map_concepts, like=records)
+    sample = KeySample(records, *_KEYS, "unit_source_value", "value_source_value")
+    look_up = partial(map_concepts, sample=sample)
     unit_map = standard_map.where("source_vocabulary_id = 'UCUM' AND target_vocabulary_id = 'UCUM'")
-    rows = attach_context(records, persons, context)
+    rows = attach_context(records, persons, context, sample)
     rows = look_up(rows, standard_map, "concept_id", domain="MEASUREMENT", source_into="source_concept_id")
     rows = look_up(rows, unit_map, "unit_concept_id", domain="UNIT", code="unit_source_value", vocabulary=None)
     rows = look_up(
@@ -219,7 +238,9 @@ def measurement(
         "value_source_value",
         "visit_occurrence_id",
     )
-    return _numbered(rows, order, "measurement_id").selectExpr(
+    return _numbered(
+        rows,
+        order,
         "measurement_id",
         "person_id",
         "concept_id AS measurement_concept_id",
@@ -264,7 +285,9 @@ def observation(
         "value_as_string",
         "visit_occurrence_id",
     )
-    return _numbered(mapped, order, "observation_id").selectExpr(
+    return _numbered(
+        mapped,
+        order,
         "observation_id",
         "person_id",
         f"coalesce(mapped_concept_id, {concepts.UNMAPPED}) AS observation_concept_id",

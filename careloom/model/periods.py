@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import constants
 from careloom.model import concepts
 from careloom.model.dimensions import with_person
+from careloom.model.origins import carried
 from careloom.model.vocabulary import roll_up
 from careloom.operators.frames import aggregate
 from careloom.operators.intervals import collapse_intervals, label_spans
@@ -44,6 +45,7 @@ def payer_plan_period(enrolments: DataFrame, payers: DataFrame, persons: DataFra
         "coalesce(end_date, start_date) AS payer_plan_period_end_date",
         "payer_id AS payer_source_value",
         "payer_name AS plan_source_value",
+        *carried(enrolments),
     )
     return assign_ids(periods, periods.columns, "payer_plan_period_id").selectExpr(
         "*", *constants(payer_concept_id=concepts.UNMAPPED, plan_concept_id=concepts.UNMAPPED)

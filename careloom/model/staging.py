@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from careloom.functions.parsing import as_date, as_number
 from careloom.functions.sql import day_of, normalized, one_of
-from careloom.sources.schemas import CLINICAL_FILES
+from careloom.model.origins import carried
+from careloom.sources.schemas import CLINICAL_FILES, ENROLMENT_DETAILS
 
 
 def stage_patients(patients: DataFrame) -> DataFrame:
@@ -21,6 +22,7 @@ def stage_patients(patients: DataFrame) -> DataFrame:
         f"{as_number('lat')} AS latitude",
         f"{as_number('lon')} AS longitude",
         *(f"{as_number(name)} AS {name}" for name in ("healthcare_expenses", "healthcare_coverage", "income")),
+        *carried(patients),
     )
 
 
@@ -44,6 +46,7 @@ def stage_encounters(encounters: DataFrame, keep: Sequence[str] = ()) -> DataFra
         "payer_coverage",
         "reasoncode AS reason_code",
         *keep,
+        *carried(encounters),
     )
 
 
@@ -62,6 +65,7 @@ def stage_observations(observations: DataFrame, keep: Sequence[str] = ()) -> Dat
         f"{as_number('value_text')} AS numeric_value",
         "value_text AS value_source_value",
         *keep,
+        *carried(observations),
     )
 
 
@@ -93,17 +97,23 @@ def stage_clinical_records(records: DataFrame, files: Sequence[str] = CLINICAL_F
         "description AS source_description",
         "base_cost",
         "totalcost AS total_cost",
+        *carried(records),
     )
 
 
 def stage_payer_transitions(records: DataFrame) -> DataFrame:
-    """The enrolment spans, as dates."""
+    """The enrolment spans, as dates. Secondary payer, plan ownership and owner are null in exports without them."""
+    secondary, ownership, owner = (name if name in records.columns else "string(NULL)" for name in ENROLMENT_DETAILS)
     return records.where("source_file = 'payer_transitions'").selectExpr(
         "patient AS patient_id",
         "memberid AS member_id",
         f"{day_of('start_ts')} AS start_date",
         f"{day_of('stop_ts')} AS end_date",
         "payer AS payer_id",
+        f"{secondary} AS secondary_payer_id",
+        f"{ownership} AS plan_ownership",
+        f"{owner} AS owner_name",
+        *carried(records),
     )
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import constants, midnight, one_of, recode
 from careloom.model import concepts
 from careloom.model.dimensions import with_person, with_provider
+from careloom.model.origins import carried
 from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import aggregate
 from careloom.operators.intervals import best_covering, collapse_intervals, join_within
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.operators.numbering import assign_ids, with_previous
 
 # The care setting of each encounter class. Encounters of any other class form no visit.
@@ -152,7 +153,8 @@ def visit_dimension(
         "lead.source_code",
     )
     known = with_provider(led.join(persons, "patient_id").drop("patient_id"), providers)
-    coded = map_concepts(known, standard_map, "code_concept_id", domain=None, vocabulary="'SNOMED'", like=linked)
+    codes = KeySample(linked, "source_code")
+    coded = map_concepts(known, standard_map, "code_concept_id", domain=None, vocabulary="'SNOMED'", sample=codes)
     mapped = coded.selectExpr(
         "* EXCEPT (source_code, code_concept_id)",
         f"IF(code_concept_id = {concepts.UNMAPPED}, setting_concept_id, code_concept_id) AS visit_concept_id",
@@ -209,7 +211,7 @@ def visit_detail(dimension: DataFrame) -> DataFrame:
 def cost(linked: DataFrame) -> DataFrame:
     """The cost table: one row per encounter that belongs to a visit."""
     charged = linked.where("visit_occurrence_id IS NOT NULL").selectExpr(
-        "visit_occurrence_id", "encounter_id", "base_cost", "total_cost", "payer_coverage"
+        "visit_occurrence_id", "encounter_id", "base_cost", "total_cost", "payer_coverage", *carried(linked)
     )
     return assign_ids(charged, ["visit_occurrence_id", "encounter_id"], "cost_id").selectExpr(
         "cost_id",
@@ -223,6 +225,7 @@ def cost(linked: DataFrame) -> DataFrame:
         "total_cost",
         "payer_coverage AS total_paid",
         "total_cost - payer_coverage AS paid_coinsurance",
+        *carried(linked),
     )
 
 

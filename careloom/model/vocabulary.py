@@ -1,7 +1,7 @@
 """The lookups derived from the vocabulary, and mapping source codes through them.
 
 A full vocabulary has millions of rows, so no lookup is forced into a broadcast. Each is cut down to
-the domain and columns in use, and Spark broadcasts it if its measured size allows.
+its domain and, if need be, to the codes in use, and Spark broadcasts it if its measured size allows.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import literal, normalized, one_of
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.graphs import reachable_from, transitive_closure
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join, narrowed
 from careloom.sources.schemas import CODE_MAPS, conform
 
 # The code systems that the raw export uses.
@@ -102,15 +102,25 @@ def source_code_map(full_map: DataFrame) -> DataFrame:
 
 
 def _look_up(
-    rows: DataFrame, entries: DataFrame, on: dict[str, str], concepts: dict[str, str], how: str, like: DataFrame | None
+    rows: DataFrame,
+    entries: DataFrame,
+    on: dict[str, str],
+    concepts: dict[str, str],
+    how: str,
+    sample: KeySample | None,
 ) -> DataFrame:
     """Join `entries` on {their column: row expression} and add {new column: their concept column}."""
-
-    def keyed(table: DataFrame) -> DataFrame:
-        return table.selectExpr("*", *(f"{expression} AS _{column}" for column, expression in on.items()))
-
+    keys = [f"{expression} AS _{column}" for column, expression in on.items()]
+    in_use = (sample.table if sample else rows).selectExpr(*keys)
     lookup = entries.selectExpr(*(f"{column} AS _{column}" for column in (*on, *concepts.values())))
-    joined = lookup_join(keyed(rows), lookup, lookup.columns[: len(on)], how, like=keyed(like or rows))
+    joined = lookup_join(
+        rows.selectExpr("*", *keys),
+        narrowed(lookup, None if rows.isStreaming else in_use),
+        in_use.columns,
+        how,
+        sample=sample,
+        sampled_keys=sample and list(on.values()),
+    )
     return joined.selectExpr(
         *rows.columns, *(f"coalesce(_{column}, {UNMAPPED}) AS {name}" for name, column in concepts.items())
     )
@@ -126,24 +136,26 @@ def map_concepts(
     code: str = "source_code",
     vocabulary: str | None = "source_vocabulary_id",
     drop_unmapped: bool = False,
-    like: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Add each row's standard concept as `into` and, if asked, the code's own as `source_into`.
 
     `code` and `vocabulary` are expressions over the rows; None allows any vocabulary or `domain`.
-    Codes match exactly. Several matches give several rows, and none gives concept 0. `like` is
-    the table that the rows came from, in which `lookup_join` can find the commonest codes cheaply.
+    Codes match exactly. Several matches give several rows, and none gives concept 0. `sample` is
+    taken from the table that the rows came from, whose codes are cheaper to read.
     """
     entries = standard_map.where(f"target_domain_id = {literal(domain)}") if domain else standard_map
     on = {"source_code": code} | ({"source_vocabulary_id": vocabulary} if vocabulary else {})
     concepts = {into: "target_concept_id"} | ({source_into: "source_concept_id"} if source_into else {})
-    return _look_up(rows, entries, on, concepts, "inner" if drop_unmapped else "left", like)
+    return _look_up(rows, entries, on, concepts, "inner" if drop_unmapped else "left", sample)
 
 
-def map_source_concepts(rows: DataFrame, source_map: DataFrame, into: str, like: DataFrame | None = None) -> DataFrame:
+def map_source_concepts(
+    rows: DataFrame, source_map: DataFrame, into: str, sample: KeySample | None = None
+) -> DataFrame:
     """Add the concept of each row's own code, in any domain; 0 if the vocabulary lacks the code."""
     on = {"source_code": "source_code", "source_vocabulary_id": "source_vocabulary_id"}
-    return _look_up(rows, source_map, on, {into: "source_concept_id"}, "left", like)
+    return _look_up(rows, source_map, on, {into: "source_concept_id"}, "left", sample)
 
 
 def ancestors_of(concepts: DataFrame, relationships: DataFrame) -> DataFrame:
@@ -194,4 +206,4 @@ def class_members(
 def roll_up(rows: DataFrame, hierarchy: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """Replace the concept in `column` by each of its ancestors in `hierarchy`. Rows without one drop."""
     pairs = hierarchy.selectExpr(f"descendant_concept_id AS {column}", "ancestor_concept_id")
-    return rows.join(pairs, column).selectExpr(f"ancestor_concept_id AS {column}", *keep)
+    return lookup_join(rows, narrowed(pairs), [column]).selectExpr(f"ancestor_concept_id AS {column}", *keep)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from careloom.functions.sql import quoted
 from careloom.operators.frames import aggregate
+from careloom.operators.joins import pair_join
 from careloom.runtime import materialize
 
 _COPIES_PER_CHUNK = 100_000
@@ -38,8 +39,8 @@ def subtract_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
 def join_where(suspects: DataFrame, others: DataFrame, key: str, condition: str) -> DataFrame:
     """Join a few rows to a table on `key`, keeping the pairs that meet `condition`.
 
-    The suspects are stored first, so that Spark sees how few they are, and the other side's copies
-    are compared only once.
+    The suspects are stored first, so that Spark sees how few they are. The other side's copies are
+    compared only once, and a key with many rows on both sides is spread.
     """
-    pairs = materialize(suspects).join(count_copies(others, "_copies"), key)
+    pairs = pair_join(materialize(suspects), count_copies(others, "_copies"), [key])
     return repeat_rows(pairs.where(condition), "_copies")

@@ -26,15 +26,15 @@ def per_key(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     return grouped.drop("_key_hash")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more DataFrames by column name."""
+def union_all(frames: Iterable[DataFrame], ragged: bool = False) -> DataFrame:
+    """Stack one or more DataFrames by column name. If they are `ragged`, a column that one lacks is null there."""
     frames = list(frames)
     if not frames:
         raise ValueError("There are no tables to stack.")
     if len(frames) == 1:
         return frames[0]
     half = len(frames) // 2
-    return union_all(frames[:half]).unionByName(union_all(frames[half:]))
+    return union_all(frames[:half], ragged).unionByName(union_all(frames[half:], ragged), ragged)
 
 
 def unpivot(rows: DataFrame, keep: Sequence[str], cells: Mapping[str, str], label: str, value: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from careloom.operators.copies import count_copies, repeat_rows, subtract_rows
 from careloom.operators.frames import aggregate
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import lookup_join, pair_join
+from careloom.runtime import materialize
 
 # Widths in days of the calendar grids on which points meet intervals.
 _GRID_WIDTHS = (2, 64, 2048)
@@ -151,7 +152,7 @@ def join_within(
     looking = points.selectExpr("*", f"explode(array{_GRID_WIDTHS}) AS _width").selectExpr(
         "*", f"unix_date({day}) DIV _width AS _cell"
     )
-    pairs = looking.join(listed, [*keys, "_width", "_cell"])
+    pairs = pair_join(looking, listed, [*keys, "_width", "_cell"])
     return pairs.where(f"{day} BETWEEN {start} AND {end}").drop("_width", "_cell")
 
 
@@ -161,7 +162,7 @@ def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: s
     In such a pair one period starts inside the other, so only those pairs are ever formed.
     """
     fields = ("id", "start_date", "end_date")
-    periods = count_copies(rows.selectExpr(key, row_id, start, end).toDF(key, *fields).dropna(), "copies")
+    periods = materialize(count_copies(rows.selectExpr(key, row_id, start, end).toDF(key, *fields).dropna(), "copies"))
     later, earlier = (periods.selectExpr(key, f"struct(* EXCEPT ({key})) AS {side}") for side in ("later", "earlier"))
     pairs = (
         join_within(later, earlier, [key], "later.start_date", "earlier.start_date", "earlier.end_date")

@@ -1,22 +1,47 @@
-"""Joins of a large table to a lookup that may be large too."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.sql import one_of, quoted
 from careloom.operators.frames import aggregate
+from careloom.runtime import materialize
 from careloom.sources import files
 
 # Salting this many of the commonest keys leaves no other key with more than 0.4% of the rows.
 _HOT_KEYS = 256
 _HOT_KEY_SAMPLE = 0.01
+_PAIRS_PER_TASK = 100_000
+
+
+class KeySample:
+    """A hundredth of a table's key columns, for several joins to find their commonest keys in.
+
+    The table is read once, when the first join asks, and not at all if every lookup can be broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.table = rows.select(*map(quoted, columns))
+        self._stored: DataFrame | None = None
+
+    def drawn(self) -> DataFrame:
+        """The sampled rows."""
+        if self._stored is None:
+            self._stored = materialize(_sampled(self.table))
+        return self._stored
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    sample: KeySample | None = None,
+    sampled_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for a lookup with few rows per key, however skewed `rows` is.
 
@@ -25,26 +50,60 @@ def lookup_join(
     for those keys are repeated for every salt. Adaptive execution alone can miss such keys: it goes by
     compressed size, and copies of a row compress to almost nothing.
 
-    A sample picks the keys to salt, which affects only how the work is spread. It is drawn from `like`
-    if given: a table with much the same keys that is cheaper to read.
+    A sample picks the keys to salt, which affects only how the work is spread. Joins of one table can
+    share a `sample`; `sampled_keys` are the expressions that give the keys there, if they have other names.
+    A stream can't be sampled and is joined as it is, so a skewed one is better joined batch by batch.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if files.fit_within(spark, lookup.inputFiles(), _broadcast_limit(spark)):
+    keys = list(keys)
+    if rows.isStreaming or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS STRING)' for key in keys)})"
-    sample = (like or rows).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
-    counted = aggregate(sample, [key_hash], "count(*) AS seen").where("seen > 1")
-    is_hot = one_of(key_hash, (row[0] for row in counted.orderBy(F.desc("seen")).take(_HOT_KEYS)))
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = _hash_of([quoted(key) for key in keys])
+    drawn = sample.drawn() if sample else _sampled(rows)
+    counted = aggregate(drawn, [_hash_of(sampled_keys) if sampled_keys else key_hash], "count(*) AS seen")
+    is_hot = one_of(key_hash, (row[0] for row in counted.where("seen > 1").orderBy(F.desc("seen")).take(_HOT_KEYS)))
+    salts = shuffle_partitions(rows)
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+def narrowed(lookup: DataFrame, keys_in_use: DataFrame | None = None) -> DataFrame:
+    """A lookup that is cut from large files, stored so that its own size decides whether it is broadcast.
+
+    If it is still too large, it is cut down further to the `keys_in_use`.
+    """
+    if _broadcast_limit(lookup) < 0 or fits_broadcast(lookup):
+        return lookup
+    lookup = materialize(lookup.hint("rebalance"))
+    if keys_in_use is None or fits_broadcast(lookup):
+        return lookup
+    return materialize(lookup.join(keys_in_use.distinct(), keys_in_use.columns, "left_semi").hint("rebalance"))
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a key is small going in and large coming out, so Spark would leave it to one task. Here its left
+    rows are dealt to as many tasks as its pairs call for, and its right rows go to each of them.
+    """
+    key = f"struct({', '.join(map(quoted, keys))}) AS _key"
+    if not nulls_match:
+        left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    left, right = left.selectExpr(key, "*"), right.selectExpr(key, "*").drop(*keys)
+    sides = left.selectExpr("_key", "TRUE AS is_left").union(right.selectExpr("_key", "FALSE"))
+    tasks = shuffle_partitions(left)
+    salts = f"least(ceil(count_if(is_left) / {_PAIRS_PER_TASK} * count_if(NOT is_left)), {tasks}) AS _salts"
+    crowded = materialize(aggregate(sides, ["_key"], salts).where("_salts > 1"))
+    if crowded.isEmpty():
+        return left.join(right, "_key").drop("_key")
+
+    def dealt(side: DataFrame, salt: str) -> DataFrame:
+        salted = lookup_join(side, crowded, ["_key"], "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+        return salted.repartition(tasks, "_key", "_salt")
+
+    left = dealt(left, "pmod(xxhash64(*, spark_partition_id()), coalesce(_salts, 1))")
+    right = dealt(right, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return left.join(right, ["_key", "_salt"]).drop("_key", "_salt")
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,3 +111,27 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files that the rows are read from are within Spark's broadcast limit."""
+    return files.fit_within(rows.sparkSession, rows.inputFiles(), _broadcast_limit(rows))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(fraction=_HOT_KEY_SAMPLE, seed=0)
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -8,7 +8,7 @@ from careloom.functions.sql import quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.model.vocabulary import valid_links
 from careloom.operators.frames import aggregate
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.quality.dataset import Dataset
 from careloom.quality.suite import blocking_failures, run_checks
 from careloom.runtime import materialize
@@ -40,14 +40,14 @@ def set_aside(rows: DataFrame, rules: Sequence[Row]) -> tuple[DataFrame, DataFra
 
     Nothing says which of several rows with one key is right, so all of them are set aside.
     """
-    flagged, broken = rows, []
+    flagged, broken, sample = rows, [], KeySample(rows, *{rule.field_name for rule in rules})
     for place, rule in enumerate(rules):
         field = quoted(rule.field_name)
         fault = f"{field} IS NULL"
         if rule.check_name == "isPrimaryKey":
             fault = f"_is_repeated_{place}"
             repeated = materialize(aggregate(rows, [field], f"count(*) > 1 AS {fault}").where(fault))
-            flagged = lookup_join(flagged, repeated, [rule.field_name], "left", like=rows)
+            flagged = lookup_join(flagged, repeated, [rule.field_name], "left", sample=sample)
         broken.append(f"IF({fault}, {rule.rule_id}L, NULL)")
     listed = f"array_compact(CAST(array({', '.join(broken)}) AS ARRAY<BIGINT>)) AS broken_rules"
     flagged = flagged.selectExpr(*map(quoted, rows.columns), listed)

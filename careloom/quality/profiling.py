@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import literal, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.operators.numbering import number_within
 from careloom.quality.faults import LEAST_MAPPED_SHARE
 from careloom.quality.violations import Fields, Tables, flag_outside_visit
@@ -126,5 +126,5 @@ def sampled_fault_rates(
         for fault, test in tests.items()
     )
     placed = flag_outside_visit(sample, "measurement_date", visits)
-    flagged = lookup_join(placed, listed, ["person_id"], "left", like=sample)
+    flagged = lookup_join(placed, listed, ["person_id"], "left", sample=KeySample(sample, "person_id"))
     return flagged.selectExpr(f"array({rates}) AS rates").selectExpr("inline(rates)")

@@ -72,6 +72,10 @@ RAW = {
         lat:double lon:double phone revenue:double utilization:double"""),
 }
 
+# The enrolment file by itself. Older exports lack its last three columns.
+ENROLMENT_DETAILS = ("secondary_payer", "plan_ownership", "owner_name")
+ENROLMENTS = declare(f"patient memberid start_date end_date payer {' '.join(ENROLMENT_DETAILS)}")
+
 CLINICAL_FILES = ("conditions", "medications", "procedures", "immunizations", "devices", "allergies")
 
 # The files of an export that each stacked table holds, as its `source_file` column names them.
@@ -117,6 +121,7 @@ CODE_MAPS = {
     "source_to_standard_vocab_map": declare(f"{_CODE_MAP} target_standard_concept"),
 }
 
+RULE_TABLES = ("check_rules", "lifetime_rules")
 RULES = declare("""
     rule_id check_name check_level severity category table_name field_name other_table other_field expected
     concept_id gender_concept_id unit_concept_id allowed_units:array<bigint> bound:double bound_date
@@ -242,11 +247,15 @@ MODEL = {
         disease_status_source_value"""),
 }
 
+# The model tables that checks, listings and profiles cover unless they are told otherwise.
+CORE_TABLES = ("cdm_person", "cdm_visit_occurrence", "cdm_condition_occurrence", "cdm_measurement")
+LIFETIME_TABLES = (*CORE_TABLES, "cdm_death", "cdm_observation_period", "cdm_condition_era")
+
 # Every declared table under the name it is stored by.
 DECLARED = {
     **RAW,
     **VOCABULARY,
     **CODE_MAPS,
     **{MODEL_PREFIX + table: schema for table, schema in MODEL.items()},
-    "check_rules": RULES,
+    **dict.fromkeys(RULE_TABLES, RULES),
 }
