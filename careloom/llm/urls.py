@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import literal
 from careloom.llm.components import connected_components
 from careloom.operators.frames import aggregate, union_all
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.runtime import materialize, tidy
 
 _URL_PARTS = literal(r"://([^/?#]*)([^?#]*)([^#]*)")
@@ -58,7 +58,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     aliases = materialize(lookup_join(aliases.drop("url"), decisions, ["alias_group"], "left"))
 
     addressed = pages.selectExpr("page_id", "url", f"{_address('url')} AS address")
-    return lookup_join(_with_rule(addressed, rules), aliases, ["address"], "left", like=addressed).selectExpr(
+    sample = KeySample(addressed, "address")
+    return lookup_join(_with_rule(addressed, rules), aliases, ["address"], "left", sample=sample).selectExpr(
         "page_id",
         "host",
         "path",
