@@ -6,6 +6,7 @@ Edges are DataFrames with the columns `source` and `target`.
 from pyspark.sql import DataFrame
 
 from careloom.operators.frames import aggregate, union_all
+from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
 
 # Links followed between two stored passes: fewer passes to write, for a few more joins in each.
@@ -35,21 +36,20 @@ def reachable_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `seed` with every `node` that it reaches, itself included.
 
     Only the seeds' own branches are walked, which is far less than the closure of a large graph.
+    Every hop is reduced to its distinct nodes, so the work doesn't grow with the number of paths.
     """
-    edges = materialize(edges.selectExpr("source AS node", "target"))
-    frontier = seeds.selectExpr("seed", "seed AS node")
-    passes: list[DataFrame] = []
-    while not passes or not frontier.isEmpty():
-        walks = frontier.selectExpr("seed", "node", "array(node) AS path")
-        for _ in range(_HOPS_PER_PASS):
-            onward = walks.join(edges, "node", "left")
-            walks = onward.selectExpr("seed", "target AS node", "path || array(target) AS path")
-        met = walks.selectExpr("seed", "posexplode(path) AS (hops, node)").where("node IS NOT NULL")
-        seen = [found.selectExpr("seed", "node", "-1 AS hops") for found in passes]
-        new = aggregate(union_all([met, *seen]), ["seed", "node"], "min(hops) AS hops").where("hops >= 0")
-        passes.append(materialize(new))
-        frontier = passes[-1].where(f"hops = {_HOPS_PER_PASS}")
-    return union_all(passes).drop("hops")
+    edges = materialize(edges.selectExpr("source AS node", "target").dropna())
+    frontier = materialize(seeds.selectExpr("seed", "seed AS node").dropna().distinct())
+    seen = [frontier]
+    while not frontier.isEmpty():
+        met = [found.selectExpr("seed", "node", "0 AS hops") for found in seen]
+        for hops in range(1, _HOPS_PER_PASS + 1):
+            frontier = frontier.join(edges, "node").selectExpr("seed", "target AS node").distinct()
+            met.append(frontier.selectExpr("*", f"{hops} AS hops"))
+        new = materialize(aggregate(union_all(met), ["seed", "node"], "min(hops) AS hops").where("hops > 0"))
+        seen.append(new.drop("hops"))
+        frontier = new.where(f"hops = {_HOPS_PER_PASS}")
+    return union_all(seen)
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     links = materialize(links)
     nodes = links.selectExpr("node AS link", "TRUE AS _goes_on")
     walks = materialize(
-        links.join(nodes, "link", "left").selectExpr(
+        lookup_join(links, nodes, ["link"], "left").selectExpr(
             "node",
             "CASE WHEN link IS NULL THEN 'complete' WHEN _goes_on IS NULL THEN 'broken' END AS outcome",
             "IF(_goes_on, link, node) AS last_node",
@@ -78,9 +78,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
         if not just_ended or not still_open:
             break
         ahead = union_all([*ended, walks]).selectExpr("node AS last_node", "struct(*) AS ahead")
+        # Many walks may stand on one node. They leap from it together, and only then are told apart again.
+        leaps = walks.selectExpr("last_node AS start", "last_node", "0L AS depth").distinct()
         for _ in range(_HOPS_PER_PASS):
-            walks = walks.join(ahead, "last_node").selectExpr(
-                "node", "ahead.outcome", "ahead.last_node", "depth + ahead.depth AS depth"
+            leaps = leaps.join(ahead, "last_node").selectExpr(
+                "start", "ahead.outcome", "ahead.last_node", "depth + ahead.depth AS depth"
             )
-        walks = materialize(walks)
+        standing = walks.selectExpr("node", "last_node AS start", "depth AS so_far")
+        landed = lookup_join(standing, leaps, ["start"])
+        walks = materialize(landed.selectExpr("node", "outcome", "last_node", "so_far + depth AS depth"))
     return union_all([*ended, walks.selectExpr("node", "'loop' AS outcome", "NULL AS last_node", "NULL AS depth")])
