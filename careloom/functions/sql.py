@@ -58,6 +58,11 @@ def day_of(timestamp: str) -> str:
     return f"CAST({timestamp} AS DATE)"
 
 
+def month_of(day: str, undated: str = "unknown") -> str:
+    """The month of a date or wall-clock time, written yyyy-MM."""
+    return f"coalesce(left(CAST({day} AS STRING), 7), {literal(undated)})"
+
+
 def midnight(day: str) -> str:
     """A date as the wall-clock time at which it begins. Times pass through."""
     return f"CAST({day} AS TIMESTAMP_NTZ)"

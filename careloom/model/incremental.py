@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from careloom.functions.sql import literal
+from careloom.functions.sql import literal, month_of
 from careloom.model import events, periods, staging
 from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
-from careloom.sources.upserts import DEFAULT_BUCKETS, upsert
+from careloom.sources.upserts import upsert
 from careloom.sources.warehouse import Warehouse
 
 ERAS = "condition_eras"
@@ -17,7 +17,7 @@ ERA_OCCURRENCES = "condition_era_occurrences"
 MONTHLY_OBSERVATIONS = "stg_observations_by_month"
 
 UNDATED = "unknown"
-MONTH = f"coalesce(left(CAST(observation_date AS STRING), 7), '{UNDATED}')"
+MONTH = month_of("observation_date", UNDATED)
 
 
 class Window(NamedTuple):
@@ -73,9 +73,7 @@ def stage_window(warehouse: Warehouse, observations: DataFrame, window: Window)
     warehouse.replace_parts(MONTHLY_OBSERVATIONS, rows, MONTH, months)
 
 
-def merge_condition_load(
-    warehouse: Warehouse, records: DataFrame, standard_map: DataFrame, load: int, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def merge_condition_load(warehouse: Warehouse, records: DataFrame, standard_map: DataFrame, load: int) -> None:
     """Merge a load of raw records into the stored condition eras.
 
     One late row can join, extend or split eras, so the eras of each patient and concept in the load
@@ -99,4 +97,4 @@ def merge_condition_load(
             return eras.selectExpr("*", f"{load} AS since_load")
         return eras.join(stored, eras.columns, "left").fillna({"since_load": load})
 
-    upsert(warehouse, ERAS, touched, stamp, buckets)
+    upsert(warehouse, ERAS, touched, stamp)

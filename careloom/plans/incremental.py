@@ -15,7 +15,7 @@ from careloom.model.incremental import Window
 from careloom.operators.frames import aggregate
 from careloom.runtime import scratch_space
 from careloom.sources.inputs import Inputs
-from careloom.sources.upserts import DEFAULT_BUCKETS
+from careloom.sources.upserts import read_current
 from careloom.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,6 @@ def incremental_condition_eras(
     vocabulary: str | None = None,
     target: str | None = None,
     loads: Sequence[str] = ("..2022-12-31", "2023-01-01..2023-12-31", "2024-01-01.."),
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the conditions delivered in each window of `loads` into the stored eras.
 
@@ -46,9 +45,9 @@ def incremental_condition_eras(
             delivered = inputs["patient_records"].where(window.holds("received_on"))
             merged.append(str(window))
             code_map = build.table("standard_code_map")
-            incremental.merge_condition_load(warehouse, delivered, code_map, len(merged), buckets)
+            incremental.merge_condition_load(warehouse, delivered, code_map, len(merged))
             warehouse.commit()
-    return warehouse.read(incremental.ERAS)
+    return read_current(warehouse, incremental.ERAS)
 
 
 def backfill_observations(

@@ -1,33 +1,56 @@
-"""Change some keys of a stored table without rewriting the rest of it."""
+"""Change some keys of a stored table by writing only their rows.
+
+A table `name` is kept as `name_base` and `name_changes`. A batch appends the new rows of its keys to the
+changes, and readers take each key's latest. Once the changes rival the base in size the two are folded
+together, so over time the rows written stay in proportion to the rows changed.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from careloom.operators.frames import per_key
+from careloom.operators.joins import lookup_join
 from careloom.sources.warehouse import Warehouse
 
-DEFAULT_BUCKETS = 8
+# Many tiny batches are folded sooner, so that readers don't open ever more folders.
+_MOST_BATCHES = 256
 
 
 def upsert(
-    warehouse: Warehouse,
-    name: str,
-    touched: DataFrame,
-    recompute: Callable[[DataFrame | None], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
+    warehouse: Warehouse, name: str, touched: DataFrame, recompute: Callable[[DataFrame | None], DataFrame]
 ) -> None:
     """Replace the rows of the keys in `touched` by `recompute(their stored rows)`.
 
-    `touched` has just the key columns, without nulls or repeats. `recompute` gets None while the
-    table is absent. The table is split by a hash of the key, into as many buckets as its first write
-    asked for, and only buckets with a touched key are read and written.
+    `touched` has just the key columns, without nulls or repeats. `recompute` gets None while the table is absent.
     """
-    keys = touched.columns
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {warehouse.notes.setdefault(f'{name}_buckets', buckets)})"
-    if name not in warehouse:
-        warehouse.replace_parts(name, recompute(None), bucket, parts=[])
-        return
-    parts = [str(row[0]) for row in touched.selectExpr(bucket).distinct().collect()]
-    stored = warehouse.read(name, parts)
-    fresh = recompute(stored.join(touched, keys, "left_semi"))
-    warehouse.replace_parts(name, fresh.unionByName(stored.join(touched, keys, "left_anti")), bucket, parts)
+    keys, base, changes = touched.columns, f"{name}_base", f"{name}_changes"
+    if base in warehouse:
+        state = warehouse.notes[changes]
+        state["batches"] += 1
+        fresh = recompute(read_current(warehouse, name, touched)).selectExpr("*", "TRUE AS _is_row")
+        # Each touched key also gets a marker, which retires its old rows even if it has no new ones.
+        marked = fresh.unionByName(touched.selectExpr("*", "FALSE AS _is_row"), allowMissingColumns=True)
+        state["rows"] += warehouse.append(changes, marked.selectExpr("*", f"{state['batches']} AS _batch")).count()
+        if state["rows"] < state["base_rows"] and state["batches"] < _MOST_BATCHES:
+            return
+    folded = warehouse.write(base, read_current(warehouse, name) if base in warehouse else recompute(None))
+    warehouse.drop(changes)
+    warehouse.notes[changes] = {"keys": keys, "base_rows": folded.count(), "rows": 0, "batches": 0}
+
+
+def read_current(warehouse: Warehouse, name: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The current rows of a table that `upsert` keeps, or only those of the `wanted` keys."""
+    base, changes = f"{name}_base", f"{name}_changes"
+
+    def read(table: str) -> DataFrame:
+        rows = warehouse.read(table)
+        return rows if wanted is None else lookup_join(rows, wanted, wanted.columns, "left_semi").select(rows.columns)
+
+    settled = read(base)
+    if changes not in warehouse:
+        return settled
+    keys, recent = warehouse.notes[changes]["keys"], read(changes)
+    latest = per_key(recent, keys, "max(_batch) AS _latest")
+    current = lookup_join(recent, latest, keys).where("_is_row AND _batch = _latest")
+    return current.select(settled.columns).unionByName(lookup_join(settled, latest, keys, "left_anti"))

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom.functions.sql import literal
 from careloom.runtime import in_parallel, new_folder
 from careloom.sources import files
 from careloom.sources.delimited import read_csv, write_csv
@@ -61,7 +62,7 @@ class Warehouse:
 
     def parts(self, name: str) -> list[str]:
         """The labels of a split table's parts; none if the table is absent."""
-        return sorted(self._folders(name))
+        return sorted({_part_of(label) for label in self._folders(name)})
 
     def report_path(self, file_name: str) -> str:
         """Where a report or log about these tables belongs."""
@@ -71,14 +72,9 @@ class Warehouse:
         """A table, or only some parts of it. Later writes don't change what the result holds."""
         if name not in self:
             raise FileNotFoundError(f"{self.root} has no table {name}.")
-        table = self._tables[name]
-        labels = table["folders"].keys() if parts is None else table["folders"].keys() & set(parts)
-        paths = [self._absolute(table["folders"][label]) for label in sorted(labels)]
-        if not paths:
-            return empty_table(self.spark, table["schema"])
-        if table["format"] == "csv":
-            return read_csv(self.spark, paths[0], table["schema"])
-        return self.spark.read.schema(ddl(table["schema"])).parquet(*paths)
+        folders = self._folders(name)
+        wanted = set(map(_part_of, folders) if parts is None else parts)
+        return self._read_folders(name, [folders[label] for label in sorted(folders) if _part_of(label) in wanted])
 
     def read_all(self, prefix: str = "") -> dict[str, DataFrame]:
         """The tables that start with `prefix`, by name."""
@@ -107,13 +103,20 @@ class Warehouse:
         for name in names:
             self._register(name, rows, {"all": written[name]} if name in written else {})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if it is absent, and return those rows as stored."""
-        folder = self._new_folder(name)
-        rows.write.parquet(self._absolute(folder))
-        label = f"append-{len(self._folders(name)):08d}"
-        self._register(name, rows, {**self._folders(name), label: folder})
-        return self.read(name, [label])
+    def append(self, name: str, rows: DataFrame, part_of_row: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if it is absent, and return those rows as stored.
+
+        With `part_of_row` the table is split, so that readers can skip parts. No rows add no folder.
+        """
+        labelled = rows.selectExpr("*", f"{part_of_row or literal('all')} AS {_PART}")
+        written = self._write_parts(labelled.hint("rebalance", _PART) if part_of_row else labelled, self._new_folder(name))
+        earlier = self._folders(name)
+        self._register(name, rows, earlier | {f"{part}#{len(earlier):08d}": folder for part, folder in written.items()})
+        return self._read_folders(name, list(written.values()))
+
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next version. Its files stay for earlier versions."""
+        self._tables.pop(name, None)
 
     def replace_parts(self, name: str, rows: DataFrame, part_of_row: str, parts: Iterable[str]) -> None:
         """In a table split by `part_of_row`, swap `parts` for `rows`. No other part is touched."""
@@ -152,6 +155,14 @@ class Warehouse:
     def _folders(self, name: str) -> dict[str, str]:
         return self._tables[name]["folders"] if name in self else {}
 
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        table, paths = self._tables[name], list(map(self._absolute, folders))
+        if not paths:
+            return empty_table(self.spark, table["schema"])
+        if table["format"] == "csv":
+            return read_csv(self.spark, paths[0], table["schema"])
+        return self.spark.read.schema(ddl(table["schema"])).parquet(*paths)
+
     def _new_folder(self, name: str) -> str:
         return f"tables/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -164,6 +175,11 @@ class Warehouse:
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 
 
+def _part_of(label: str) -> str:
+    """A part that is appended to has several folders, labelled `part#number`."""
+    return label.partition("#")[0]
+
+
 def store(rows: DataFrame, name: str, target: str | None) -> DataFrame:
     """Replace one table of the warehouse at `target`, commit, and return the table as stored."""
     warehouse = Warehouse(rows.sparkSession, target)

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from careloom.runtime import materialize, scratch_space
 from careloom.sources import files
@@ -46,14 +45,8 @@ class Feed:
         # As a pattern, the name may be a single file as well as a folder.
         return reader.parquet(f"{self.source}/{{{table}.parquet}}")
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Append a stream to a Parquet table with Spark's own transaction log, and return all its rows."""
-        path = f"{self.warehouse.root}/tables/{self.name}"
-        self._run(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def merge(self, rows: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append") -> DataFrame:
-        """Have `apply` merge each batch into the warehouse, and return the job's table as stored.
+    def merge(self, rows: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append") -> None:
+        """Have `apply` merge each batch into the warehouse.
 
         A batch's changes are committed with its number, so a batch that is replayed is skipped.
         """
@@ -71,10 +64,7 @@ class Feed:
                     progress["batch"] = batch_id
                     self.warehouse.commit()
 
-        self._run(rows.writeStream.outputMode(output_mode).foreachBatch(step))
-        return self.warehouse.read(self.name)
-
-    def _run(self, writer: DataStreamWriter) -> None:
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(step)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/checkpoints/{self.name}"
         writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()

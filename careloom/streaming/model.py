@@ -6,10 +6,10 @@ from careloom.model import periods, staging, visits
 from careloom.model.build import derive
 from careloom.model.vocabulary import map_concepts
 from careloom.operators.frames import per_key
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.runtime import materialize, scratch_space, together
 from careloom.sources.inputs import Inputs
-from careloom.sources.upserts import DEFAULT_BUCKETS, upsert
+from careloom.sources.upserts import read_current, upsert
 from careloom.sources.warehouse import Warehouse
 from careloom.streaming.deliveries import Feed
 
@@ -28,12 +28,12 @@ def stream_measurements(
     """Map the arriving observations of listed patients to measurement concepts, and append them to a table."""
     feed = Feed("measurements", source, Warehouse(spark, target), files_per_batch, interval)
     inputs = Inputs(spark, source, vocabulary)
-    observations = staging.stage_observations(feed.read("observations"), keep=["received_on"])
-    listed = per_key(staging.stage_patients(inputs["patients"]), ["patient_id"])
-    with scratch_space(spark):
-        tests = materialize(derive(inputs, "standard_code_map").where("target_domain_id = 'MEASUREMENT'"))
-        known = observations.join(listed, "patient_id", "left_semi")
-        measurements = map_concepts(known, tests, "measurement_concept_id", domain="MEASUREMENT").selectExpr(
+
+    def apply(arrived: DataFrame) -> None:
+        sample = KeySample(arrived, "patient_id", "source_code", "source_vocabulary_id")
+        known = lookup_join(arrived, listed, ["patient_id"], "left_semi", sample=sample)
+        mapped = map_concepts(known, tests, "measurement_concept_id", domain="MEASUREMENT", sample=sample)
+        measurements = mapped.selectExpr(
             "patient_id AS patient",
             "encounter_id AS encounter",
             "observation_ts AS measurement_datetime",
@@ -43,7 +43,15 @@ def stream_measurements(
             "unit_source_value",
             "received_on",
         )
-        return feed.append(measurements)
+        feed.warehouse.append(feed.name, measurements)
+
+    with scratch_space(spark):
+        listed, tests = together(
+            lambda: materialize(inputs["patients"].selectExpr("id AS patient_id").distinct()),
+            lambda: materialize(derive(inputs, "standard_code_map").where("target_domain_id = 'MEASUREMENT'")),
+        )
+        feed.merge(staging.stage_observations(feed.read("observations"), keep=["received_on"]), apply)
+    return feed.warehouse.read(feed.name)
 
 
 def stream_observation_periods(
@@ -53,7 +61,6 @@ def stream_observation_periods(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep each listed patient's period of care current. However late an encounter is, it widens the period.
 
@@ -66,9 +73,10 @@ def stream_observation_periods(
 
     def apply(changed: DataFrame) -> None:
         rows = changed.join(listed, "patient", "left_semi")
-        upsert(feed.warehouse, feed.name, changed.select("patient"), lambda _: rows, buckets)
+        upsert(feed.warehouse, feed.name, changed.select("patient"), lambda _: rows)
 
-    return feed.merge(so_far.withColumnRenamed("patient_id", "patient"), apply, output_mode="update")
+    feed.merge(so_far.withColumnRenamed("patient_id", "patient"), apply, output_mode="update")
+    return read_current(feed.warehouse, feed.name)
 
 
 def stream_visits(
@@ -78,7 +86,6 @@ def stream_visits(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the visits of dated encounters current, replacing those that a late encounter supersedes.
 
@@ -100,9 +107,10 @@ def stream_visits(
             by_day = visits.merge_same_day(arrived if stored is None else arrived.unionByName(stored))
             return stays.unionByName(by_day).selectExpr(*arrived.columns)
 
-        upsert(warehouse, feed.name, touched, current, buckets)
+        upsert(warehouse, feed.name, touched, current)
 
     dated = staging.stage_encounters(feed.read("encounters")).where("start_ts IS NOT NULL")
-    return feed.merge(visits.as_visits(dated), apply).selectExpr(
+    feed.merge(visits.as_visits(dated), apply)
+    return read_current(warehouse, feed.name).selectExpr(
         "encounter_id", "patient_id AS patient", "* EXCEPT (encounter_id, patient_id)"
     )

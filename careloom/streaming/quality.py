@@ -2,14 +2,15 @@
 
 What they must remember of earlier deliveries grows with the data and may pile up on one key, so it
 is kept in append-only tables and joined in batch, where Spark can split a hot key, not in stream state.
+Those tables are split by month, and a batch opens only the months that can matter to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.functions.sql import day_of, literal
+from careloom.functions.sql import day_of, month_of
 from careloom.operators.frames import aggregate, per_key
+from careloom.operators.joins import KeySample, lookup_join, narrowed
 from careloom.quality import faults
-from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize, together
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import RAW
@@ -48,14 +49,16 @@ def stream_quality_monitor(
         "patient",
         "code",
         f"unhex(sha2(to_json(array({content})), 256)) AS digest",
+        f"{month_of('observation_ts')} AS month",
         "observation_ts IS NULL AS missing_time",
         "encounter IS NULL AS missing_encounter",
         f"datediff(received_on, {day_of('observation_ts')}) > {late_days} AS late_rows",
     )
 
     def apply(arrived: DataFrame) -> None:
-        placed = lookup_join(arrived, patients, ["patient"], "left")
-        judged = lookup_join(placed, codes, ["code"], "left", like=arrived).selectExpr(
+        sample = KeySample(arrived, "patient", "code")
+        placed = lookup_join(arrived, patients, ["patient"], "left", sample=sample)
+        judged = lookup_join(placed, narrowed(codes), ["code"], "left", sample=sample).selectExpr(
             "*", "listed IS NULL AS unknown_patient", "coded IS NULL AS unknown_code"
         )
         # Every row is counted as re-sent at first; the originals are then taken off.
@@ -73,19 +76,26 @@ def stream_quality_monitor(
         totals = (f"sum({name}) AS {name}" for name in counts.columns[1:])
         warehouse.write(feed.name, aggregate(terms, ["received_on"], *totals))
 
-    return feed.merge(rows, apply)
+    feed.merge(rows, apply)
+    return warehouse.read(feed.name)
 
 
 def _change_in_originals(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     """Record when each row's content was first delivered; give +1 to that day and -1 to a day it displaces."""
-    sightings = arrived.selectExpr("digest", "received_on", "FALSE AS known")
+    sightings = arrived.selectExpr("month", "digest", "received_on", "FALSE AS known")
     if _FIRST_SEEN in warehouse:
-        earlier = warehouse.read(_FIRST_SEEN).join(per_key(arrived, ["digest"]), "digest", "left_semi")
-        sightings = sightings.union(earlier.selectExpr("digest", "received_on", "TRUE"))
+        # Equal rows were observed in the same month.
+        months = [row.month for row in arrived.select("month").distinct().collect()]
+        earlier = warehouse.read(_FIRST_SEEN, months).join(per_key(arrived, ["digest"]), "digest", "left_semi")
+        sightings = sightings.union(earlier.selectExpr("month", "digest", "received_on", "TRUE"))
     firsts = aggregate(
-        sightings, ["digest"], "min(received_on) AS received_on", "min(IF(known, received_on, NULL)) AS displaced"
+        sightings,
+        ["month", "digest"],
+        "min(received_on) AS received_on",
+        "min(IF(known, received_on, NULL)) AS displaced",
     )
-    moved = warehouse.append(_FIRST_SEEN, firsts.where("NOT received_on <=> displaced"))
+    moved = materialize(firsts.where("NOT received_on <=> displaced"))
+    warehouse.append(_FIRST_SEEN, moved, "month")
     changes = moved.selectExpr("stack(2, received_on, 1L, displaced, -1L) AS (received_on, change)")
     return changes.where("received_on IS NOT NULL")
 
@@ -124,22 +134,28 @@ def stream_encounter_mismatches(
         new_encounters = arrived.where("observation_ts IS NULL").selectExpr(
             "encounter", "start_date", "end_date", "received_on AS encounter_received_on"
         )
-        first, last = arrived.selectExpr("min(received_on)", "max(received_on)").first()
-        in_reach = f"BETWEEN date_sub({literal(first)}, {pairing_days}) AND date_add({literal(last)}, {pairing_days})"
+        delivery_days = arrived.select("received_on").distinct()
+        near = f"explode(sequence(received_on - {pairing_days}, received_on + {pairing_days})) AS day"
+        in_reach = [row[0] for row in delivery_days.selectExpr(near).selectExpr(month_of("day")).distinct().collect()]
 
         # A new observation meets all encounters within reach, and waits if its own isn't among them.
-        warehouse.append(_ENCOUNTER_DATES, new_encounters)
-        known = warehouse.read(_ENCOUNTER_DATES).where(f"encounter_received_on {in_reach}")
+        known = new_encounters
+        if _ENCOUNTER_DATES in warehouse:
+            known = known.unionByName(warehouse.read(_ENCOUNTER_DATES, in_reach))
         new_observations = arrived.where("observation_ts IS NOT NULL").selectExpr(*observed, "received_on")
         met = lookup_join(new_observations, known, ["encounter"], "left")
         notable = materialize(met.where(f"encounter_received_on IS NULL OR ({is_mismatch})"))
         # An encounter arrives once, so a waiting observation is paired once and needn't be removed.
         pairs = notable
         if _WAITING in warehouse:
-            waiting = warehouse.read(_WAITING).where(f"received_on {in_reach}")
-            pairs = pairs.unionByName(waiting.join(new_encounters, "encounter"))
+            pairs = pairs.unionByName(lookup_join(warehouse.read(_WAITING, in_reach), new_encounters, ["encounter"]))
         mismatches = pairs.where(is_mismatch).selectExpr(*observed, "start_date", "end_date")
         unpaired = notable.where("encounter_received_on IS NULL").selectExpr(*new_observations.columns)
-        together(lambda: warehouse.append(feed.name, mismatches), lambda: warehouse.append(_WAITING, unpaired))
+        together(
+            lambda: warehouse.append(feed.name, mismatches),
+            lambda: warehouse.append(_ENCOUNTER_DATES, new_encounters, month_of("encounter_received_on")),
+            lambda: warehouse.append(_WAITING, unpaired, month_of("received_on")),
+        )
 
-    return feed.merge(both, apply)
+    feed.merge(both, apply)
+    return warehouse.read(feed.name)
