@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from careloom.functions.sql import constants, is_finite
 from careloom.model.concepts import FEMALE, MALE, UNMAPPED
 from careloom.operators.frames import aggregate, per_key
-from careloom.operators.numbering import assign_ids
+from careloom.operators.joins import lookup_join, narrowed
+from careloom.operators.numbering import BLOCK, assign_ids, sort_into_blocks
 from careloom.operators.quantiles import histogram_with_quantiles
 from careloom.quality.catalog import CHECKS
 from careloom.quality.dataset import MEASUREMENT
@@ -20,10 +21,6 @@ _HELD_OUT = "person_id % 5 = 0"
 # Tukey's outer fences lie this many interquartile ranges beyond the quartiles.
 _FENCE = 3
 
-# Values fall in bands on a signed logarithmic scale, each about 1% wide, so a test has a bounded
-# number of bands however many rows it has. The offset exceeds -ln of the smallest double.
-_BAND = "CAST(sign(value_as_number) * 100 * (coalesce(ln(abs(value_as_number)), 0) + 750) AS INT)"
-
 
 def _numeric_results(measurement: DataFrame) -> DataFrame:
     return measurement.where(f"measurement_concept_id != {UNMAPPED} AND {is_finite('value_as_number')}")
@@ -73,29 +70,38 @@ def range_rules(ranges: DataFrame, first_id: int, threshold: float = 0.01) -> Da
 def predict_units(measurement: DataFrame) -> DataFrame:
     """Propose a unit for the results that lack one, and for held-out ones, from the size of their value.
 
-    Each band of a test's values votes for its commonest unit. A band without training rows takes
-    the unit of the nearest band that has some.
+    A result takes the unit of its test's nearest training value: the commonest unit there, and the lowest
+    on ties. A test's distinct values are range-sorted into blocks, so a common test spans many tasks, and
+    only the first and last training value of each block meet those of the others.
     """
     role = f"""
         CASE WHEN coalesce(unit_concept_id, {UNMAPPED}) = {UNMAPPED} THEN 'missing'
              WHEN {_HELD_OUT} THEN 'held_out' ELSE 'train' END"""
     shown = ["measurement_id", "measurement_concept_id", "value_as_number", "unit_concept_id"]
-    results = _numeric_results(measurement).selectExpr(*shown, f"{role} AS role", f"{_BAND} AS band")
-    place = ["measurement_concept_id", "band"]
+    results = _numeric_results(measurement).selectExpr(*shown, f"{role} AS role", "value_as_number + 0 AS value")
+    test, place = "measurement_concept_id", ["measurement_concept_id", "value"]
     votes = aggregate(results, [*place, "IF(role = 'train', unit_concept_id, NULL) AS unit"], "count(*) AS votes")
-    winner = "min_by(struct(band, unit), struct(-votes, unit)) FILTER (WHERE unit IS NOT NULL) AS winner"
-    bands = aggregate(votes.repartition("measurement_concept_id"), place, winner)
-
-    def nearest(direction: str) -> str:
-        window = f"PARTITION BY measurement_concept_id ORDER BY band {direction} ROWS UNBOUNDED PRECEDING"
-        return f"last(winner, TRUE) OVER ({window})"
-
-    proposals = bands.selectExpr(*place, f"{nearest('ASC')} AS below", f"{nearest('DESC')} AS above").selectExpr(
+    winner = "min_by(struct(value, unit), struct(-votes, unit)) FILTER (WHERE unit IS NOT NULL) AS known"
+    values = sort_into_blocks(aggregate(votes, place, winner), place).selectExpr(*place, "known", f"{BLOCK} AS block")
+    other_blocks = f"PARTITION BY {test} ORDER BY block {{}} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    own_block = f"PARTITION BY {test}, block ORDER BY value {{}} ROWS UNBOUNDED PRECEDING"
+    beyond = aggregate(values, [test, "block"], "min(known) AS lowest", "max(known) AS highest").selectExpr(
+        test,
+        "block",
+        f"max(highest) OVER ({other_blocks.format('ASC')}) AS before",
+        f"min(lowest) OVER ({other_blocks.format('DESC')}) AS after",
+    )
+    neighbours = values.join(beyond, [test, "block"]).selectExpr(
         *place,
-        "IF(above.band - band < band - below.band, above.unit, coalesce(below.unit, above.unit))"
-        " AS predicted_unit_concept_id",
+        f"coalesce(max(known) OVER ({own_block.format('ASC')}), before) AS below",
+        f"coalesce(min(known) OVER ({own_block.format('DESC')}), after) AS above",
+    )
+    offers = (
+        f"IF({side} IS NULL, NULL, struct(abs({side}.value - value) AS distance, {side}.unit))"
+        for side in ("below", "above")
     )
-    predicted = results.where("role != 'train'").join(proposals, place)
+    proposals = neighbours.selectExpr(*place, f"least({', '.join(offers)}).unit AS predicted_unit_concept_id")
+    predicted = lookup_join(results.where("role != 'train'"), proposals, place)
     return predicted.selectExpr(*shown, "role", "predicted_unit_concept_id")
 
 
@@ -119,7 +125,7 @@ def score_genders(person: DataFrame, conditions: DataFrame) -> DataFrame:
         f"CAST(ln({odds}) * 1e6 AS BIGINT) AS weight",
     )
     evidence = aggregate(
-        features.join(weights, "condition_concept_id", "left"),
+        lookup_join(features, narrowed(weights), ["condition_concept_id"], "left"),
         ["person_id"],
         "count(*) AS concept_count",
         "sum(weight) / 1e6 AS log_odds",
