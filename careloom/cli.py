@@ -43,11 +43,12 @@ JOBS: dict[str, Job] = {
 # What the options that many jobs share mean. The others are explained by their job.
 _SHARED_HELP = {
     "vocabulary": "the folder of vocabulary tables, if not the source",
-    "rules": "the folder that holds check_rules, if not the source",
+    "rules": "the folder that holds the rule tables, if not the source",
     "target": "the folder to store tables and reports in, if not a new one under spark.checkpoint.dir",
     "overwrite": "replace the tables of an existing target",
     "source_name": "the name of the data in provenance rows and reports",
-    "buckets": "how many parts to split a new table into; a batch rewrites only the parts it touches",
+    "tables": "the model tables to look at; give the option without a name for all that were delivered",
+    "dialect": "how text files are written: csv, csv-lines (no line break in a field; read in parallel) or tsv",
     "files_per_batch": "the most files to take in at a time",
     "interval": "keep running, with a batch every interval such as '10 minutes'",
 }

@@ -1,21 +1,26 @@
-"""Jobs that list the rows behind one kind of check, for whoever has to correct them."""
+"""Jobs that list the rows behind one kind of check, for whoever has to correct them.
+
+`tables` names the model tables to look at; none means all that were delivered.
+"""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import staging, visits
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.copies import join_where
-from careloom.operators.frames import aggregate, union_all
+from careloom.operators.frames import aggregate, literal_rows, union_all
 from careloom.operators.graphs import follow_chains
 from careloom.operators.intervals import overlapping_pairs
 from careloom.quality import concept_rules, faults, violations
 from careloom.quality.dataset import CONDITION, MEASUREMENT, NUMBERS, PERSON, TIMES, VISIT, Dataset
 from careloom.quality.default_rules import EVENT_TABLES, end_of, is_required, parent_of, stored_name
+from careloom.quality.suite import list_misordered_dates
+from careloom.runtime import tidy
 from careloom.sources.inputs import Inputs
-from careloom.sources.schemas import MODEL, MODEL_PREFIX
+from careloom.sources.schemas import CORE_TABLES, LIFETIME_TABLES, MODEL, MODEL_PREFIX, declare, empty_table
 
 # The concept columns that every row is expected to fill, with the domain each must come from.
 MAIN_CONCEPTS = {
@@ -32,6 +37,9 @@ MAIN_CONCEPTS = {
     },
 }
 
+_WRONG_CLASS = declare("rule_id table_name field_name row_id concept_id concept_name expected_class actual_class")
+_OUT_OF_BOUNDS = declare("table_name field_name row_id side number_value:double date_value:date")
+
 
 def _per_column(tables: Mapping[str, DataFrame], describe: Callable[[str, str], object]) -> dict[str, dict]:
     """What `describe(table, column)` says about each delivered column, leaving out what it has nothing for."""
@@ -42,109 +50,135 @@ def _per_column(tables: Mapping[str, DataFrame], describe: Callable[[str, str],
     return {name: facts for name, facts in described.items() if facts}
 
 
-def _of_persons(inputs: Inputs) -> dict[str, DataFrame]:
-    """The delivered tables whose rows belong to a person, without the person table itself."""
-    return {name: rows for name, rows in inputs.model().items() if "person_id" in rows.columns and name != PERSON}
+def _of_persons(model: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables whose rows belong to a person, without the person table itself."""
+    return {name: rows for name, rows in model.items() if "person_id" in rows.columns and name != PERSON}
 
 
 def _main_concepts(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
     return _per_column(tables, lambda table, column: MAIN_CONCEPTS.get(stored_name(table), {}).get(column))
 
 
-def check_required(spark: SparkSession, source: str) -> DataFrame:
+def check_required(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """List the rows that lack a value which the model requires."""
-    tables = Inputs(spark, source).model()
-    return violations.missing_values(tables, _per_column(tables, is_required))
+    inputs = Inputs(spark, source)
+    model = {name: inputs.as_delivered(name) for name in inputs.model(tables)}
+    return violations.missing_values(model, _per_column(model, is_required))
 
 
-def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
+@tidy
+def check_primary_keys(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """List the keys that occur more than once, telling exact repeats from rows that clash."""
-    tables = Inputs(spark, source).model()
-    keyed = _per_column(tables, lambda table, column: column == f"{table}_id")
-    return violations.repeated_keys({name: tables[name] for name in keyed})
+    model = Inputs(spark, source).model(tables)
+    keyed = _per_column(model, lambda table, column: column == f"{table}_id")
+    return violations.repeated_keys({name: model[name] for name in keyed})
 
 
-def check_foreign_keys(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+@tidy
+def check_foreign_keys(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """List the rows that point to a concept, or to a row of a delivered table, that doesn't exist."""
     inputs = Inputs(spark, source, vocabulary)
-    model = inputs.model()
-    tables = model | inputs.tables("concept")
+    model = inputs.model(tables)
+    parents = model | inputs.tables("concept")
 
     def delivered_parent(table: str, column: str) -> str | None:
         parent = stored_name(parent_of(table, column))
-        return parent if parent in tables else None
+        return parent if parent in parents else None
 
-    return violations.orphans(tables, _per_column(model, delivered_parent))
+    return violations.orphans(parents, _per_column(model, delivered_parent))
 
 
-def check_concept_domain(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+@tidy
+def check_concept_domain(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """List the rows whose concept belongs to another domain than its field requires."""
     inputs = Inputs(spark, source, vocabulary)
-    tables = inputs.model()
-    misplaced = violations.misplaced_concepts(tables, _main_concepts(tables), inputs["concept"])
+    model = inputs.model(tables)
+    domains = _main_concepts(model)
+    listed = [(table, *expected) for table, own in domains.items() for expected in own.items()]
+    expectations = literal_rows(spark, listed, declare("table_name field_name expected"))
+    misplaced = violations.misplaced_concepts(model, domains, expectations, inputs["concept"], "domain_id")
     return misplaced.withColumnsRenamed({"expected": "expected_domain", "actual": "actual_domain"})
 
 
+@tidy
 def check_concept_class(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    vocabulary: str | None = None,
+    rules: str | None = None,
+    tables: Sequence[str] = CORE_TABLES,
 ) -> DataFrame:
-    """List the mapped rows whose concept is of another class than the stored rules expect."""
+    """List the mapped rows whose concept is of another class than a stored rule expects, once for each such rule."""
     inputs = Inputs(spark, source, vocabulary, rules)
-    data = Dataset(inputs.model())
-    expected = defaultdict(dict)
-    for rule in inputs["check_rules"].where("check_name = 'fkClass' AND expected IS NOT NULL").collect():
-        if data.has(rule.table_name, rule.field_name):
-            expected[rule.table_name][rule.field_name] = rule.expected
-    if not expected:
-        raise ValueError("No fkClass rule names a column of this model.")
-    misplaced = violations.misplaced_concepts(data.tables, expected, inputs["concept"], "concept_class_id")
+    data = Dataset(inputs.model(tables))
+    classes = inputs["check_rules"].where("check_name = 'fkClass'").select("rule_id", "table_name", "field_name", "expected")
+    fields = defaultdict(list)
+    for table, field in classes.select("table_name", "field_name").distinct().collect():
+        if data.type_of(table, field) in NUMBERS:
+            fields[table].append(field)
+    if not fields:
+        return empty_table(spark, _WRONG_CLASS)
+    misplaced = violations.misplaced_concepts(data.tables, fields, classes, inputs["concept"], "concept_class_id")
     return misplaced.where(f"concept_id != {UNMAPPED}").withColumnsRenamed(
         {"expected": "expected_class", "actual": "actual_class"}
     )
 
 
+@tidy
 def check_standard_valid(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, unflagged_passes: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    vocabulary: str | None = None,
+    unflagged_passes: bool = False,
+    tables: Sequence[str] = CORE_TABLES,
 ) -> DataFrame:
     """List the rows whose concept is unknown, not standard or no longer valid."""
     inputs = Inputs(spark, source, vocabulary)
-    tables = inputs.model()
-    return violations.non_standard_concepts(tables, _main_concepts(tables), inputs["concept"], unflagged_passes)
+    model = inputs.model(tables)
+    return violations.non_standard_concepts(model, _main_concepts(model), inputs["concept"], unflagged_passes)
 
 
-def check_unmapped_concepts(spark: SparkSession, source: str) -> DataFrame:
+def check_unmapped_concepts(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """List the rows whose standard or source concept is 0, with the source value that failed to map."""
-    tables = Inputs(spark, source).model()
+    model = Inputs(spark, source).model(tables)
 
     def source_value(table: str, column: str) -> str | None:
         name = column.removesuffix("_concept_id").removesuffix("_source") + "_source_value"
-        return name if column.endswith("_concept_id") and name in tables[stored_name(table)].columns else None
+        return name if column.endswith("_concept_id") and name in model[stored_name(table)].columns else None
 
-    return violations.unmapped_concepts(tables, _per_column(tables, source_value))
+    return violations.unmapped_concepts(model, _per_column(model, source_value))
 
 
-def check_person_completeness(spark: SparkSession, source: str) -> DataFrame:
+def check_person_completeness(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """List the persons who have no row in one of the delivered tables."""
     inputs = Inputs(spark, source)
-    absent = violations.absent_persons(inputs[PERSON], _of_persons(inputs))
+    absent = violations.absent_persons(inputs[PERSON], _of_persons(inputs.model(tables)))
     return absent.selectExpr("table_name", "person_id", "person_source_value")
 
 
-def check_start_before_end(spark: SparkSession, source: str) -> DataFrame:
+def check_start_before_end(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """List the rows that end before they start."""
-    tables = _of_persons(Inputs(spark, source))
+    model = _of_persons(Inputs(spark, source).model(tables))
 
     def delivered_end(table: str, column: str) -> str | None:
         end = end_of(table, column)
-        return end if end in tables[stored_name(table)].columns else None
+        return end if end in model[stored_name(table)].columns else None
 
-    return violations.reversed_periods(tables, _per_column(tables, delivered_end))
+    return violations.reversed_periods(model, _per_column(model, delivered_end))
 
 
-def check_field_bounds(spark: SparkSession, source: str, *, rules: str | None = None) -> DataFrame:
+def check_field_bounds(
+    spark: SparkSession, source: str, *, rules: str | None = None, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """List the numbers and dates that lie outside the tightest stored bounds of their field."""
     inputs = Inputs(spark, source, rules=rules)
-    data = Dataset(inputs.model())
+    data = Dataset(inputs.model(tables))
     limits = aggregate(
         inputs["check_rules"].where("check_name IN ('plausibleValueLow', 'plausibleValueHigh')"),
         ["table_name", "field_name"],
@@ -160,19 +194,28 @@ def check_field_bounds(spark: SparkSession, source: str, *, rules: str | None =
         pair = numbers if kind in NUMBERS else dates if kind in TIMES else []
         if any(bound is not None for bound in pair):
             bounds[table][field] = pair
-    if not bounds:
-        raise ValueError("No rule bounds a column of this model.")
-    return violations.out_of_bounds(data.tables, bounds)
+    return violations.out_of_bounds(data.tables, bounds) if bounds else empty_table(spark, _OUT_OF_BOUNDS)
 
 
-def check_after_birth(spark: SparkSession, source: str) -> DataFrame:
+@tidy
+def check_lifetime_dates(
+    spark: SparkSession, source: str, *, rules: str | None = None, tables: Sequence[str] = LIFETIME_TABLES
+) -> DataFrame:
+    """List the rows that break a death or date-order rule of `lifetime_rules`, with the date they clash with."""
+    inputs = Inputs(spark, source, rules=rules)
+    return list_misordered_dates(Dataset.read(inputs, tables), inputs["lifetime_rules"])
+
+
+@tidy
+def check_after_birth(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """List the dates that lie before their person's birth."""
     inputs = Inputs(spark, source)
-    tables = _of_persons(inputs)
-    dates = _per_column(tables, lambda _, column: column.endswith(("_date", "_datetime")))
-    return violations.before_birth(tables, dates, inputs[PERSON])
+    model = _of_persons(inputs.model(tables))
+    dates = _per_column(model, lambda _, column: column.endswith(("_date", "_datetime")))
+    return violations.before_birth(model, dates, inputs[PERSON])
 
 
+@tidy
 def check_before_death(spark: SparkSession, source: str, *, grace_days: int = faults.DEATH_GRACE_DAYS) -> DataFrame:
     """List the care in a raw export that was recorded more than a grace period after a certified death."""
     inputs = Inputs(spark, source)
@@ -189,15 +232,19 @@ def check_before_death(spark: SparkSession, source: str, *, grace_days: int = fa
     return violations.after_death(events, "event_ts", deaths, "patient", grace_days)
 
 
-def check_within_visit(spark: SparkSession, source: str, *, slack_days: int = faults.VISIT_SLACK_DAYS) -> DataFrame:
+@tidy
+def check_within_visit(
+    spark: SparkSession, source: str, *, slack_days: int = faults.VISIT_SLACK_DAYS, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """List the events dated well outside the visit they belong to."""
     inputs = Inputs(spark, source)
-    tables = inputs.model()
+    model = inputs.model(tables)
     first_dates = {stored_name(table): event.first_date for table, event in EVENT_TABLES.items()}
-    dates = {table: column for table, column in first_dates.items() if table in tables}
-    return violations.outside_visit(tables, dates, inputs[VISIT], slack_days)
+    dates = {table: column for table, column in first_dates.items() if table in model}
+    return violations.outside_visit(model, dates, inputs[VISIT], slack_days)
 
 
+@tidy
 def check_overlapping_periods(spark: SparkSession, source: str, *, table: str = "visit_occurrence") -> DataFrame:
     """List the pairs of one person's visits, or of another table's periods, that share a day."""
     start = next(column for column in MODEL[table] if column.endswith("_start_date"))
@@ -205,6 +252,7 @@ def check_overlapping_periods(spark: SparkSession, source: str, *, table: str =
     return overlapping_pairs(periods, "person_id", f"{table}_id", start, end_of(table, start))
 
 
+@tidy
 def visit_chains(spark: SparkSession, source: str) -> DataFrame:
     """Follow each visit's preceding-visit links back to the first visit, exposing chains that break or loop."""
     identified = Inputs(spark, source)[VISIT].where("visit_occurrence_id IS NOT NULL")
@@ -214,7 +262,8 @@ def visit_chains(spark: SparkSession, source: str) -> DataFrame:
 
 def check_datatypes(spark: SparkSession, source: str) -> DataFrame:
     """List the texts that don't fit their declared type, which a lenient load would turn into null."""
-    tables = Inputs(spark, source).tables("patients", "observations", MEASUREMENT)
+    inputs = Inputs(spark, source)
+    tables = inputs.tables("patients", "observations") | {MEASUREMENT: inputs.as_delivered(MEASUREMENT)}
     tables["observations"] = tables["observations"].where("lower(trim(value_type)) = 'numeric'")
     amounts = ("lat", "lon", "healthcare_expenses", "healthcare_coverage", "income")
     types = {
@@ -225,6 +274,7 @@ def check_datatypes(spark: SparkSession, source: str) -> DataFrame:
     return violations.mistyped_values(tables, types)
 
 
+@tidy
 def check_gender(
     spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None
 ) -> DataFrame:
@@ -258,6 +308,7 @@ def check_value_ranges(spark: SparkSession, source: str, *, rules: str | None =
     )
 
 
+@tidy
 def check_prevalence(spark: SparkSession, source: str, *, rules: str | None = None) -> DataFrame:
     """Compare each watched condition's share of all condition rows with its bound."""
     inputs = Inputs(spark, source, rules=rules)

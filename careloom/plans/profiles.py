@@ -1,13 +1,16 @@
 """Jobs that profile a dataset, or learn from it what is plausible."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model.staging import stage_observations
 from careloom.quality import learning, profiling
 from careloom.quality.dataset import CONDITION, MEASUREMENT, PERSON, VISIT
 from careloom.quality.faults import LEAST_MAPPED_SHARE
-from careloom.runtime import scratch_space
+from careloom.runtime import scratch_space, tidy
 from careloom.sources.inputs import Inputs
+from careloom.sources.schemas import CORE_TABLES
 from careloom.sources.warehouse import Warehouse
 
 # Source columns with the concept columns that they are mapped into.
@@ -20,18 +23,22 @@ _MAPPED_SOURCES = {
 }
 
 
-def null_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count the nulls in every column of every model table."""
-    return profiling.null_profile(Inputs(spark, source).model())
+def null_profile(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+    """Count the nulls in every column of some model tables, or of all if none is named."""
+    inputs = Inputs(spark, source)
+    return profiling.null_profile({name: inputs.as_delivered(name) for name in inputs.model(tables)})
 
 
-def mapped_proportion(spark: SparkSession, source: str, *, least_share: float = LEAST_MAPPED_SHARE) -> DataFrame:
+def mapped_proportion(
+    spark: SparkSession, source: str, *, least_share: float = LEAST_MAPPED_SHARE, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """Measure how much of every concept field is mapped, and flag the fields with too little."""
-    tables = Inputs(spark, source).model()
-    fields = {table: [name for name in rows.columns if name.endswith("concept_id")] for table, rows in tables.items()}
-    return profiling.mapped_proportion(tables, fields, least_share)
+    model = Inputs(spark, source).model(tables)
+    fields = {table: [name for name in rows.columns if name.endswith("concept_id")] for table, rows in model.items()}
+    return profiling.mapped_proportion(model, fields, least_share)
 
 
+@tidy
 def unmapped_source_values(spark: SparkSession, source: str) -> DataFrame:
     """Make the work list for mappers: the unmapped source codes, those affecting most rows first."""
     inputs = Inputs(spark, source)
@@ -52,6 +59,7 @@ def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return profiling.value_quantiles(coded, keys, "numeric_value", [1, 25, 50, 75, 99])
 
 
+@tidy
 def estimate_violation_rates(spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Estimate the measurement table's main fault rates from a sample, before paying for the full suite."""
     tables = Inputs(spark, source).tables(MEASUREMENT, PERSON, VISIT)
@@ -73,11 +81,13 @@ def learn_value_ranges(
     return ranges
 
 
+@tidy
 def predict_missing_units(spark: SparkSession, source: str) -> DataFrame:
     """Propose a unit for the measurements that lack one, and for a held-out fifth to judge the proposals by."""
     return learning.predict_units(Inputs(spark, source)[MEASUREMENT])
 
 
+@tidy
 def score_gender_plausibility(spark: SparkSession, source: str) -> DataFrame:
     """Score each person's gender from their conditions, to find miscodings that no written rule covers."""
     return learning.score_genders(*Inputs(spark, source).tables(PERSON, CONDITION).values())

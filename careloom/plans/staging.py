@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.model import periods, staging, visits
 from careloom.model.build import CLINICAL_TABLES, derive, write_clinical_tables
 from careloom.operators.frames import union_all
+from careloom.runtime import tidy
 from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import Warehouse
 
@@ -37,27 +38,32 @@ def stage_payer_transitions(spark: SparkSession, source: str) -> DataFrame:
     return staging.stage_payer_transitions(Inputs(spark, source)["patient_records"])
 
 
+@tidy
 def person_ids(spark: SparkSession, source: str) -> DataFrame:
     """Map each patient id to the gap-free integer id that all model tables use."""
     return derive(Inputs(spark, source), "stg_person_ids").select("patient_id", "person_id")
 
 
+@tidy
 def visit_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Merge encounters into numbered visits: inpatient ones into stays, the others by day."""
     return derive(Inputs(spark, source), "stg_visits")
 
 
+@tidy
 def encounter_visit_links(spark: SparkSession, source: str) -> DataFrame:
     """Show which visit each encounter belongs to, by what priority, and among how many candidates."""
     linked = derive(Inputs(spark, source), "stg_linked_encounters").where("visit_occurrence_id IS NOT NULL")
     return linked.selectExpr("encounter_id", "visit_occurrence_id", "visit_type", "priority", "candidate_count")
 
 
+@tidy
 def visit_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Explain the links: list every visit that each encounter could belong to, best first."""
     return visits.rank_visit_candidates(stage_encounters(spark, source), visit_rollup(spark, source))
 
 
+@tidy
 def encounter_context(spark: SparkSession, source: str) -> DataFrame:
     """Show the visit and provider that the events of each encounter will point to."""
     return derive(Inputs(spark, source), "stg_encounter_context")

@@ -8,7 +8,7 @@ from careloom.model.build import derive
 from careloom.model.concepts import UNMAPPED
 from careloom.model.events import CONDITION_VOCABULARY
 from careloom.operators.frames import aggregate, union_all
-from careloom.runtime import materialize, scratch_space
+from careloom.runtime import materialize, scratch_space, tidy
 from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import store
 
@@ -37,6 +37,7 @@ def concept_ancestors(spark: SparkSession, source: str, *, target: str | None =
         return store(pairs, "concept_ancestor", target)
 
 
+@tidy
 def ingredient_rollup(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
     """Count the medication and vaccine records, and their patients, under each ingredient.
 
@@ -89,6 +90,7 @@ def mapping_coverage(spark: SparkSession, source: str, *, vocabulary: str | None
     ).selectExpr("* EXCEPT (counted_once)", "row_count / sum(counted_once) OVER (PARTITION BY source) AS share")
 
 
+@tidy
 def descendant_prevalence(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
     """Count a model's condition rows and persons under every concept, its whole branch included."""
     inputs = Inputs(spark, source, vocabulary)

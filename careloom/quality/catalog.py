@@ -73,6 +73,19 @@ CHECKS = {
 # A report of any severity includes these, as they tell a missing or empty column from a clean one.
 ALWAYS_RUN = ("cdmTable", "cdmField", "measureValueCompleteness")
 
+# These judge cells as they were written. All others compare values, and so need them typed.
+ON_DELIVERED_TEXT = ("cdmDatatype", "isRequired", "isPrimaryKey", "isForeignKey", "measureValueCompleteness")
+
+# The checks on the order of a person's dates, and all that follow a person through time.
+DATE_ORDER_CHECKS = ("plausibleBeforeDeath", "plausibleDuringLife", "plausibleTemporalAfter")
+LIFETIME_CHECKS = (*DATE_ORDER_CHECKS, "measureConditionEraCompleteness", "measurePeriodOverlap")
+
+# Checks that still run, with what new rules should use instead.
+DEPRECATED = {
+    "plausibleDuringLife": "plausibleBeforeDeath",
+    "plausibleTemporalAfter": "plausibleStartBeforeEnd or plausibleAfterBirth",
+}
+
 
 def _require_known(kind: str, values: Sequence[str], known: Sequence[str]) -> None:
     if unknown := [value for value in values if value not in known]:
@@ -81,7 +94,7 @@ def _require_known(kind: str, values: Sequence[str], known: Sequence[str]) -> No
 
 def select_rules(
     rules: DataFrame,
-    severities: Sequence[str] = SEVERITIES,
+    severities: Sequence[str] | None = SEVERITIES,
     *,
     levels: Sequence[str] = LEVELS,
     names: Sequence[str] = (),
@@ -90,12 +103,13 @@ def select_rules(
 ) -> DataFrame:
     """The rules, or results, of some severities and levels. Checks in `always` ignore the severity.
 
-    No `names` means all checks. A rule that is neither of table nor of concept level is a field rule.
+    `severities` of None allows any, and no `names` means all checks.
+    A rule that is neither of table nor of concept level is a field rule.
     """
-    _require_known("severity", severities, SEVERITIES)
+    _require_known("severity", severities or (), SEVERITIES)
     _require_known("level", levels, LEVELS)
     conditions = [
-        f"({one_of('severity', severities)} OR {one_of('check_name', always)})",
+        "TRUE" if severities is None else f"({one_of('severity', severities)} OR {one_of('check_name', always)})",
         one_of(f"IF({one_of('check_level', LEVELS)}, check_level, 'FIELD')", levels),
         f"NOT {one_of('table_name', exclude_tables)}",
         one_of("check_name", names) if names else "TRUE",

@@ -52,9 +52,10 @@ def genders(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFram
 
 
 def _branches_below(data: Dataset, tops: DataFrame) -> DataFrame | None:
-    if data.has("concept_ancestor"):
-        return data["concept_ancestor"]
-    return descendants_of(tops, data["concept_relationship"]) if data.has("concept_relationship") else None
+    if "concept_ancestor" in data.vocabulary:
+        return data.vocabulary["concept_ancestor"]
+    links = data.vocabulary.get("concept_relationship")
+    return None if links is None else descendants_of(tops, links)
 
 
 def units(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame | None:
@@ -84,8 +85,9 @@ def value_ranges(data: Dataset, rules: DataFrame, table: str, field: str) -> Dat
 def prevalences(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame:
     """One row per rule with its concept's `share` of the table's rows; violated beyond the bound."""
     rules = rules_on(rules, table, field, "prevalenceLow", "prevalenceHigh").where("bound IS NOT NULL")
-    counts = aggregate(data[table], [f"{data.as_id(table, field)} AS concept_id"], "count(*) AS concept_rows")
-    total = literal(data[table].count())
+    concept = f"{data.as_id(table, field)} AS concept_id"
+    counts = materialize(aggregate(data[table], [concept], "count(*) AS concept_rows"))
+    total = literal(counts.selectExpr("coalesce(sum(concept_rows), 0)").first()[0])
     share = f"try_divide(coalesce(concept_rows, 0), {total})"
     return rules.join(counts, "concept_id", "left").selectExpr(
         "rule_id",

@@ -1,12 +1,15 @@
 """The tables that a check suite runs on."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.parsing import as_integer
 from careloom.functions.sql import quoted
+from careloom.runtime import in_parallel, materialize, together
+from careloom.sources.inputs import Inputs
+from careloom.sources.schemas import DECLARED, conform
 
 INTEGERS = frozenset({"tinyint", "smallint", "int", "bigint"})
 NUMBERS = INTEGERS | {"float", "double", "decimal"}
@@ -23,16 +26,34 @@ class Dataset:
     """The tables under test, by the names that rules use, and the vocabulary they point into.
 
     Nothing about the tables is taken for granted: any table or column may be missing or mistyped.
+    Of the vocabulary, rules can name only `concept`; the rest serves as lookups. `delivered` is the same
+    dataset with the `texts` in place of the tables that were typed from them.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], vocabulary: Mapping[str, DataFrame] | None = None):
-        self.tables = dict(tables)
-        self._all = {**(vocabulary or {}), **tables}
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        vocabulary: Mapping[str, DataFrame] | None = None,
+        texts: Mapping[str, DataFrame] | None = None,
+    ):
+        self.tables, self.vocabulary = dict(tables), dict(vocabulary or {})
+        self.delivered = Dataset({**tables, **texts}, vocabulary) if texts else self
+        self._all = {name: rows for name, rows in self.vocabulary.items() if name == "concept"} | self.tables
         self._types = {
             name: {column: sql_type.partition("(")[0] for column, sql_type in rows.dtypes}
             for name, rows in self._all.items()
         }
 
+    @classmethod
+    def read(cls, inputs: Inputs, tables: Sequence[str] = ()) -> "Dataset":
+        """Some or all delivered model tables. Checks make several passes, so delimited text is parsed and stored once."""
+        model, vocabulary = together(lambda: inputs.model(tables), inputs.vocabulary)
+        texts = {name: text for name in model if (text := inputs.text(name))}
+        texts = dict(zip(texts, in_parallel(materialize, texts.values())))
+        for name, text in texts.items():
+            model[name] = conform(text, {column: DECLARED[name].get(column, "string") for column in text.columns})
+        return cls(model, vocabulary, texts)
+
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
@@ -61,6 +82,10 @@ class Dataset:
             return f"try_cast({quoted(column)} AS BIGINT)"
         return "CAST(NULL AS BIGINT)"
 
+    def row_id(self, table: str) -> str:
+        """An expression for what names a row: the column that the model declares first, if that is an id."""
+        return self.as_id(table, next(iter(DECLARED.get(table) or self._types[table])))
+
     def with_ids(self, table: str, *columns: str) -> DataFrame:
         """The table with some id columns read as BIGINT, ready to be joined on them."""
         mistyped = [column for column in columns if self.type_of(table, column) != "bigint"]

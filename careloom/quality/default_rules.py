@@ -1,7 +1,8 @@
 """The default audit set. It follows from the declared schemas and the model's naming conventions."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,26 +86,63 @@ _DOMAINS = {
     "episode_event_field": "Metadata",
     "cdm_version": "Metadata",
 }
-_TYPE_CONCEPT = re.compile(r"(?!cost|metadata|definition)\w+_type")
-_MAY_BE_NON_STANDARD = re.compile(
-    r"\w+_source|value_as|currency|revenue_code|drg|payer|plan|sponsor|stop_reason|episode_object|metadata\w*"
+# Columns ending in `_type_concept_id` hold type concepts, except these.
+_OTHER_TYPES = {"cost_type", "metadata_type", "definition_type"}
+# Source concepts and these needn't be standard.
+_MAY_BE_NON_STANDARD = set(
+    "value_as currency revenue_code drg payer plan sponsor stop_reason episode_object metadata metadata_type".split()
 )
-_MAY_BE_UNMAPPED = re.compile(
-    r"\w+_field|operator|qualifier|cdm_version|episode_type|note\w+|encoding|language|section"
-    r"|definition_type|subject|anatomic_site|disease_status|target"
+# Concepts that name a field, and these, may be left unmapped.
+_MAY_BE_UNMAPPED = set(
+    """operator qualifier cdm_version episode_type note_type note_class note_nlp encoding language section
+    definition_type subject anatomic_site disease_status target""".split()
 )
 _ROLE = re.compile(r"^(preceding|parent|target|cost)_(?=\w+_id)")
 
+# The least and greatest plausible value of numeric columns: the calendar, the globe, a year's supply.
+_NUMBER_BOUNDS = {
+    "month_of_birth": (1, 12),
+    "day_of_birth": (1, 31),
+    "latitude": (-90, 90),
+    "longitude": (-180, 180),
+    "days_supply": (0, 366),
+    "quantity": (0, None),
+    "refills": (0, None),
+    "gap_days": (0, None),
+    "dose_value": (0, None),
+    "condition_occurrence_count": (1, None),
+    "drug_exposure_count": (1, None),
+}
+_EARLIEST_BIRTH_YEAR = 1850
+# Record systems write 1900-01-01 for an unknown day, so real care is dated later.
+_EARLIEST_CARE = date(1900, 1, 2)
+
+BLOCKING = ("cdmTable", "cdmField")
+
 _TABLES = {**MODEL, **VOCABULARY}
 
 Draft = tuple[str, str | None, dict]
 
 
-def default_rules(spark: SparkSession, tables: Iterable[str], first_id: int = 1) -> DataFrame:
-    """The default rules for tables given by their stored names. Only a missing table or column blocks."""
+def default_rules(
+    spark: SparkSession,
+    tables: Iterable[str],
+    first_id: int = 1,
+    *,
+    absent: Collection[str] = (),
+    blocking: Collection[str] = BLOCKING,
+    as_of: date | None = None,
+) -> DataFrame:
+    """The default rules for tables given by their stored names. Of `absent` ones, only the presence is checked.
+
+    Only the `blocking` checks can stop a promotion. Nothing may begin after `as_of`, by default today.
+    """
+    if unknown := [check for check in blocking if check not in CHECKS]:
+        raise ValueError(f"Unknown check {', '.join(unknown)}.")
     rules = []
     for stored in tables:
-        for check, field, parameters in _table_rules(stored.removeprefix(MODEL_PREFIX)):
+        drafts = _table_rules(stored.removeprefix(MODEL_PREFIX), as_of or date.today())
+        for check, field, parameters in [next(drafts)] if stored in absent else drafts:
             kind = CHECKS[check]
             rule = {
                 "rule_id": first_id + len(rules),
@@ -115,7 +153,7 @@ def default_rules(spark: SparkSession, tables: Iterable[str], first_id: int = 1)
                 "table_name": stored,
                 "field_name": field,
                 "threshold": 0.0,
-                "blocking": check in ("cdmTable", "cdmField"),
+                "blocking": check in blocking,
                 "description": kind.violation,
                 **parameters,
             }
@@ -151,7 +189,7 @@ def end_of(table: str, column: str) -> str | None:
     return end if end != column and end in _TABLES[table] else None
 
 
-def _table_rules(table: str) -> Iterator[Draft]:
+def _table_rules(table: str, as_of: date) -> Iterator[Draft]:
     schema = _TABLES[table]
     yield "cdmTable", None, {}
     if "person_id" in schema and table != "person":
@@ -159,7 +197,9 @@ def _table_rules(table: str) -> Iterator[Draft]:
     if table == "observation_period":
         yield "measurePeriodOverlap", f"{table}_start_date", {"other_field": f"{table}_end_date"}
     if table == "condition_era":
-        yield "measureConditionEraCompleteness", None, {}
+        yield "measureConditionEraCompleteness", "person_id", {}
+    if table == "drug_exposure":
+        yield "plausibleStartBeforeEnd", "drug_exposure_start_date", {"other_field": "verbatim_end_date"}
     if table in ("drug_era", "dose_era"):
         yield "fkClass", "drug_concept_id", {"expected": "Ingredient"}
     if table == "cohort_definition":
@@ -171,6 +211,7 @@ def _table_rules(table: str) -> Iterator[Draft]:
         yield "mappedProportion", concept, {}
     for column, sql_type in schema.items():
         yield from _column_rules(table, column, sql_type)
+        yield from _bound_rules(table, column, as_of)
         if parent_of(table, column) == "concept":
             yield from _concept_rules(table, column)
         if sql_type in ("date", "timestamp_ntz"):
@@ -191,19 +232,31 @@ def _column_rules(table: str, column: str, sql_type: str) -> Iterator[Draft]:
         yield "isForeignKey", column, {"other_table": stored_name(parent), "other_field": f"{parent}_id"}
 
 
+def _bound_rules(table: str, column: str, as_of: date) -> Iterator[Draft]:
+    if column == "year_of_birth":
+        bounds = _EARLIEST_BIRTH_YEAR, as_of.year
+    elif column.endswith("_date") and "person_id" in _TABLES[table]:
+        bounds = _EARLIEST_CARE, None if column.endswith("_end_date") else as_of
+    else:
+        bounds = _NUMBER_BOUNDS.get(column, ())
+    for check, bound in zip(("plausibleValueLow", "plausibleValueHigh"), bounds):
+        if bound is not None:
+            yield check, column, {"bound_date": bound} if isinstance(bound, date) else {"bound": float(bound)}
+
+
 def _concept_rules(table: str, column: str) -> Iterator[Draft]:
     subject = column.partition("_concept_id")[0]
     if table in VOCABULARY and subject not in ("drug", "target"):
         return
-    if domain := "Type Concept" if _TYPE_CONCEPT.fullmatch(subject) else _DOMAINS.get(subject):
+    if domain := "Type Concept" if subject.endswith("_type") and subject not in _OTHER_TYPES else _DOMAINS.get(subject):
         yield "fkDomain", column, {"expected": domain}
     if subject.endswith("_source"):
         yield "sourceConceptRecordCompleteness", column, {}
-    if table == "drug_strength" or _MAY_BE_NON_STANDARD.fullmatch(subject):
+    if table == "drug_strength" or subject.endswith("_source") or subject in _MAY_BE_NON_STANDARD:
         return
     if table != "fact_relationship":
         yield "isStandardValidConcept", column, {}
-    if not _MAY_BE_UNMAPPED.fullmatch(subject):
+    if not subject.endswith("_field") and subject not in _MAY_BE_UNMAPPED:
         yield "standardConceptRecordCompleteness", column, {}
 
 

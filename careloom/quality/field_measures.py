@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from careloom.functions.parsing import is_integer
-from careloom.functions.sql import literal, one_of, quoted
+from careloom.functions.sql import constants, literal, midnight, one_of, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.frames import aggregate, literal_rows, per_key, union_all, unpivot
 from careloom.operators.intervals import flag_overlaps
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.operators.profiles import profile_keys
 from careloom.quality import faults
 from careloom.quality.dataset import CONDITION, DEATH, INTEGERS, NUMBERS, PERSON, TIMES, VISIT, Dataset
@@ -68,6 +68,10 @@ def presence(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
         yield literal_rows(data.spark, ((rule.rule_id, int(not there), 1) for rule, there in found), COUNTS)
 
 
+def _within_row(rule: Row) -> bool:
+    return rule.other_table in (None, rule.table_name)
+
+
 def _row_counts(data: Dataset, rule: Row) -> tuple[str, str] | None:
     field, kind = quoted(rule.field_name), data.type_of(rule.table_name, rule.field_name)
     concept = data.as_id(rule.table_name, rule.field_name)
@@ -92,7 +96,7 @@ def _row_counts(data: Dataset, rule: Row) -> tuple[str, str] | None:
             return _of_rows(f"{field} > {literal(bound)}")
         case "plausibleStartBeforeEnd" if two_dates:
             return _of_rows(faults.later_than(field, quoted(rule.other_field)))
-        case "plausibleTemporalAfter" if two_dates and rule.other_table is None:
+        case "plausibleTemporalAfter" if two_dates and _within_row(rule):
             return _of_rows(faults.later_than(quoted(rule.other_field), field))
     return None
 
@@ -135,7 +139,7 @@ def _limits(rule: Row) -> list[_Limit]:
     match rule.check_name:
         case "plausibleAfterBirth":
             return [_Limit(PERSON, "person_id", "birth_datetime", True)]
-        case "plausibleTemporalAfter":
+        case "plausibleTemporalAfter" if not _within_row(rule):
             return [_Limit(rule.other_table, "person_id", rule.other_field, True)]
         case "plausibleBeforeDeath" | "plausibleDuringLife":
             grace = faults.DEATH_GRACE_DAYS if rule.bound is None else int(rule.bound)
@@ -153,28 +157,53 @@ def related_date_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFra
 
     Each related table is reduced to its strictest date per key, so a repeated key counts no row twice.
     """
+    usable = (rule for rule in rules if _has_limits(data, rule))
+    for table, group in _grouped(usable, lambda rule: rule.table_name).items():
+        yield _in_one_pass(_with_limits(data, table, group), {rule.rule_id: _of_rows(_clashes(rule)) for rule in group})
+
+
+def misordered_dates(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """List, rather than count, the rows that break death and date-order rules, with the limit that each breaks."""
+
+    def entry(rule: Row) -> str | None:
+        field, table = rule.field_name, rule.table_name
+        if _has_limits(data, rule):
+            fault, limit = _clashes(rule), _limits(rule)[0].name
+        elif not _limits(rule) and TIMES.issuperset(data.type_of(table, name) for name in (field, rule.other_field)):
+            fault, limit = faults.later_than(quoted(rule.other_field), quoted(field)), quoted(rule.other_field)
+        else:
+            return None
+        named = ", ".join(constants(rule_id=rule.rule_id, check_name=rule.check_name, table_name=table, field_name=field))
+        return f"IF({fault}, struct({named}, {midnight(quoted(field))} AS date_value, {midnight(limit)} AS limit_value), NULL)"
+
+    for table, group in _grouped(filter(entry, rules), lambda rule: rule.table_name).items():
+        yield _with_limits(data, table, group).selectExpr(
+            f"inline(array_compact(array({', '.join(map(entry, group))})))",
+            f"{data.row_id(table)} AS row_id",
+            f"{data.as_id(table, 'person_id')} AS person_id",
+        )
 
-    def is_usable(rule: Row) -> bool:
-        table, limits = rule.table_name, _limits(rule)
-        dates = [data.type_of(table, rule.field_name), *(data.type_of(limit.table, limit.column) for limit in limits)]
-        joinable = all(data.has(table, limit.key) and data.has(limit.table, limit.key) for limit in limits)
-        return bool(limits) and joinable and TIMES.issuperset(dates)
 
-    for table, group in _grouped(filter(is_usable, rules), lambda rule: rule.table_name).items():
-        yield _count_clashes(data, table, group)
+def _has_limits(data: Dataset, rule: Row) -> bool:
+    table, limits = rule.table_name, _limits(rule)
+    dates = [data.type_of(table, rule.field_name), *(data.type_of(limit.table, limit.column) for limit in limits)]
+    joinable = all(data.has(table, limit.key) and data.has(limit.table, limit.key) for limit in limits)
+    return bool(limits) and joinable and TIMES.issuperset(dates)
 
 
-def _count_clashes(data: Dataset, table: str, rules: Sequence[Row]) -> DataFrame:
+def _with_limits(data: Dataset, table: str, rules: Sequence[Row]) -> DataFrame:
     limits = [limit for rule in rules for limit in _limits(rule)]
-    rows = own = data.with_ids(table, *(limit.key for limit in limits))
+    keys = sorted({limit.key for limit in limits})
+    rows = data.with_ids(table, *keys)
+    sample = KeySample(rows, *keys)
     for (related, key), group in _grouped(limits, lambda limit: (limit.table, limit.key)).items():
         strictest = per_key(data.with_ids(related, key), [key], *sorted({limit.strictest() for limit in group}))
-        rows = lookup_join(rows, strictest, [key], "left", like=own)
+        rows = lookup_join(rows, strictest, [key], "left", sample=sample)
+    return rows
 
-    def clashes(rule: Row) -> str:
-        return " OR ".join(limit.broken_by(quoted(rule.field_name)) for limit in _limits(rule))
 
-    return _in_one_pass(rows, {rule.rule_id: _of_rows(clashes(rule)) for rule in rules})
+def _clashes(rule: Row) -> str:
+    return " OR ".join(limit.broken_by(quoted(rule.field_name)) for limit in _limits(rule))
 
 
 def _is_concept_key(data: Dataset, rule: Row) -> bool:
@@ -284,12 +313,12 @@ def overlapping_periods(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFra
 
 def missing_eras(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     """Persons without a condition era, of all who have a mapped condition."""
-    own = (rule for rule in rules if rule.check_name == "measureConditionEraCompleteness")
-    for table, group in _grouped(own, lambda rule: rule.table_name).items():
-        if data.has(table, "person_id") and data.has(CONDITION, "person_id", "condition_concept_id"):
+    own = _on_columns(data, rules, "measureConditionEraCompleteness")
+    for (table, field), group in _grouped(own, lambda rule: (rule.table_name, rule.field_name)).items():
+        if data.has(CONDITION, "person_id", "condition_concept_id"):
             conditions = data.with_ids(CONDITION, "person_id", "condition_concept_id")
             mapped = conditions.where(f"condition_concept_id != {UNMAPPED}").selectExpr("person_id", "FALSE AS is_era")
-            both = mapped.union(data.with_ids(table, "person_id").selectExpr("person_id", "TRUE"))
+            both = mapped.union(data[table].selectExpr(data.as_id(table, field), "TRUE"))
             persons = aggregate(both, ["person_id"], "bool_or(is_era) AS has_era", "bool_and(is_era) AS only_eras")
             diagnosed = persons.where("person_id IS NOT NULL AND NOT only_eras")
             yield _in_one_pass(diagnosed, {rule.rule_id: _of_rows("NOT has_era") for rule in group})

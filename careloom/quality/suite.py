@@ -1,5 +1,7 @@
 """Run a table of rules on a dataset and give every rule a result."""
 
+import warnings
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from careloom.functions.sql import constants, one_of, recode
 from careloom.operators.frames import aggregate, literal_rows, union_all
-from careloom.quality.catalog import CHECKS
+from careloom.quality.catalog import CHECKS, DATE_ORDER_CHECKS, DEPRECATED, ON_DELIVERED_TEXT
 from careloom.quality.concept_rules import SCOPES, Scope
 from careloom.quality.dataset import Dataset
-from careloom.quality.field_measures import COUNTS, MEASURES
+from careloom.quality.field_measures import COUNTS, MEASURES, misordered_dates
 from careloom.runtime import in_parallel, materialize
-from careloom.sources.schemas import RULES, conform
+from careloom.sources.schemas import RULES, conform, declare, empty_table
 
 _RULE_COLUMNS = (
     "rule_id",
@@ -35,6 +37,8 @@ RESULTS = {
     "status": "string",
     "error": "string",
 }
+_MISORDERED_DATES = declare("""
+    rule_id check_name table_name field_name row_id person_id date_value:timestamp_ntz limit_value:timestamp_ntz""")
 
 
 @dataclass(frozen=True)
@@ -55,22 +59,31 @@ class CustomRule:
     description: str | None = None
 
 
-def run_checks(data: Dataset, rules: DataFrame, custom_rules: Sequence[CustomRule] = ()) -> DataFrame:
+def run_checks(
+    data: Dataset, rules: DataFrame, custom_rules: Sequence[CustomRule] = (), checks: Sequence[str] = ()
+) -> DataFrame:
     """One result per rule: its `violations`, `denominator`, their `share`, and a `status`.
 
     A rule fails when the share exceeds its threshold. It is `not_applicable` when there is nothing
     to count: its table, column or a parameter is missing, or its severity has no such check. A
-    custom rule that can't be evaluated gets the status `error` and doesn't stop the others.
+    custom rule that can't be evaluated gets the status `error` and doesn't stop the others; one
+    whose id is taken is refused. If `checks` are named, just those apply, at any severity and level.
     """
     spark = rules.sparkSession
-    runnable = _runnable(data, rules)
+    _require_free_ids(rules, custom_rules)
+    runnable = _runnable(data, rules, checks)
     asked = _collect_questions(runnable)
+    for check in DEPRECATED.keys() & {rule.check_name for rule in asked}:
+        warnings.warn(f"{check} is deprecated in favour of {DEPRECATED[check]}.", FutureWarning, stacklevel=2)
     columns = {
         (SCOPES[rule.check_name], rule.table_name, rule.field_name)
         for rule in asked
         if rule.check_name in SCOPES and data.has(rule.table_name, rule.field_name)
     }
-    measures = [partial(measure, data, asked) for measure in MEASURES]
+    views: dict[Dataset, list[Row]] = defaultdict(list)
+    for rule in asked:
+        views[data.delivered if rule.check_name in ON_DELIVERED_TEXT else data].append(rule)
+    measures = [partial(measure, *view) for view in views.items() for measure in MEASURES]
     measures += [partial(_count_scope, scope, data, runnable, table, field) for scope, table, field in columns]
     counted = [counts for group in in_parallel(_take, measures) for counts in group]
     custom = literal_rows(spark, in_parallel(partial(_run_custom, data), custom_rules), {**COUNTS, "error": "string"})
@@ -94,16 +107,36 @@ def run_checks(data: Dataset, rules: DataFrame, custom_rules: Sequence[CustomRul
     )
 
 
+def list_misordered_dates(data: Dataset, rules: DataFrame) -> DataFrame:
+    """One row for each death or date-order rule and each row that violates it."""
+    asked = _collect_questions(_runnable(data, rules, DATE_ORDER_CHECKS))
+    return union_all([empty_table(rules.sparkSession, _MISORDERED_DATES), *misordered_dates(data, asked)])
+
+
 def _take(measure: Callable[[], Iterable[DataFrame]]) -> list[DataFrame]:
     return in_parallel(materialize, measure())
 
 
-def _runnable(data: Dataset, rules: DataFrame) -> DataFrame:
-    """The rules filed under their check's own severity and level. Only fatal ones reach the vocabulary."""
+def _require_free_ids(rules: DataFrame, custom_rules: Sequence[CustomRule]) -> None:
+    uses = Counter(rule.rule_id for rule in custom_rules)
+    if uses:
+        uses.update(row.rule_id for row in rules.where(one_of("rule_id", uses)).select("rule_id").collect())
+    if taken := sorted(rule_id for rule_id, count in uses.items() if count > 1):
+        raise ValueError(f"Custom rules need ids of their own; {taken} are used twice.")
+
+
+def _runnable(data: Dataset, rules: DataFrame, checks: Sequence[str]) -> DataFrame:
+    """The rules of the named checks, or else those filed under their check's own severity.
+
+    Characterization has field and concept checks, and there the level must fit too. Only fatal rules reach `concept`.
+    """
+    on_model = one_of("table_name", data.tables)
+    if checks:
+        return rules.where(f"{one_of('check_name', checks)} AND {on_model}")
     severity = recode("check_name", {name: check.severity for name, check in CHECKS.items()})
+    level_fits = f"(check_level <=> 'CONCEPT') = ({one_of('check_name', SCOPES)})"
     return rules.where(
-        f"severity = {severity} AND (check_level = 'CONCEPT') = ({one_of('check_name', SCOPES)})"
-        f" AND (severity = 'fatal' OR {one_of('table_name', data.tables)})"
+        f"severity = {severity} AND (severity != 'characterization' OR {level_fits}) AND (severity = 'fatal' OR {on_model})"
     )
 
 
@@ -113,7 +146,7 @@ def _collect_questions(rules: DataFrame) -> list[Row]:
     That is a handful of rows per column of the model. The concept rules themselves stay distributed.
     """
     parameters = ("rule_id", "other_table", "other_field", "expected", "bound", "bound_date")
-    blanked = (f"IF(check_level = 'CONCEPT', NULL, {name}) AS {name}" for name in parameters)
+    blanked = (f"IF({one_of('check_name', SCOPES)}, NULL, {name}) AS {name}" for name in parameters)
     questions = rules.selectExpr("check_name", "table_name", "field_name", *blanked).distinct().collect()
     return sorted(questions, key=lambda rule: rule.rule_id or 0)
 

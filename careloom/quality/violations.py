@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions import parsing
-from careloom.functions.sql import literal, midnight, quoted, recode
+from careloom.functions.sql import literal, midnight, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.copies import count_copies, join_where
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
-from careloom.operators.joins import lookup_join
+from careloom.operators.joins import lookup_join, narrowed
 from careloom.quality import faults
 from careloom.quality.dataset import Dataset
 from careloom.runtime import in_parallel, materialize
@@ -26,7 +26,7 @@ Fields = Mapping[str, Collection[str]]
 
 
 def _identity(table: str, rows: DataFrame) -> list[str]:
-    row_id = Dataset({table: rows}).as_id(table, rows.columns[0])
+    row_id = Dataset({table: rows}).row_id(table)
     return [f"{literal(table)} AS table_name", f"{row_id} AS row_id"]
 
 
@@ -70,7 +70,7 @@ def missing_values(tables: Tables, fields: Fields) -> DataFrame:
     """Nulls, with the row's `person_id` where its table has one."""
 
     def missing(table: str, names: Collection[str]) -> DataFrame:
-        person = "person_id" if "person_id" in tables[table].columns else "NULL AS person_id"
+        person = f"{Dataset(tables).as_id(table, 'person_id')} AS person_id"
         return _failing(table, tables[table], dict.fromkeys(names), lambda field, _: [f"{field} IS NULL"], person)
 
     return union_all(missing(table, names) for table, names in fields.items())
@@ -147,23 +147,22 @@ def orphans(tables: Tables, parents: Mapping[str, Mapping[str, str]]) -> DataFra
     return missing.selectExpr("table_name", "field_name", "row_id", "value AS missing_value")
 
 
-def _per_field(values: Mapping[str, Mapping[str, str]]) -> str:
-    """An expression that looks a cell's table and field up in a nested mapping."""
-    branches = (f"WHEN {literal(table)} THEN {recode('field_name', own)}" for table, own in values.items())
-    return f"CASE table_name {' '.join(branches)} END"
-
-
 def misplaced_concepts(
-    tables: Tables, expected: Mapping[str, Mapping[str, str]], concept: DataFrame, attribute: str = "domain_id"
+    tables: Tables, fields: Fields, expectations: DataFrame, concept: DataFrame, attribute: str
 ) -> DataFrame:
-    """Known concepts whose `attribute`, domain or class, isn't the `expected` one; `actual` is theirs."""
+    """Known concepts whose `attribute`, domain or class, isn't the `expected` one; `actual` is theirs.
+
+    `expectations` has `table_name`, `field_name`, `expected` and whatever else is to be shown. A field
+    may have several, and a row is listed once for each that it misses.
+    """
     described = concept.selectExpr("concept_id AS value", "concept_name", f"{attribute} AS actual")
-    cells = _cells(tables, expected).selectExpr("*", f"{_per_field(expected)} AS expected")
-    misplaced = _with_faulty_values(
-        cells, ["expected", "value"], lambda values: values.join(described, "value").where("actual != expected")
-    )
-    return misplaced.selectExpr(
-        "table_name", "field_name", "row_id", "value AS concept_id", "concept_name", "expected", "actual"
+    column = ["table_name", "field_name"]
+
+    def judge(values: DataFrame) -> DataFrame:
+        return values.join(described, "value").join(expectations, column).where("actual != expected")
+
+    return _with_faulty_values(_cells(tables, fields), [*column, "value"], judge).selectExpr(
+        *expectations.drop("expected").columns, "row_id", "value AS concept_id", "concept_name", "expected", "actual"
     )
 
 
@@ -250,7 +249,7 @@ def after_death(
     events: DataFrame, time: str, deaths: DataFrame, key: str, grace_days: int = faults.DEATH_GRACE_DAYS
 ) -> DataFrame:
     """Events more than the grace period after their `key`'s earliest `death_date`, with the `days_after`."""
-    earliest = per_key(deaths, [key], "min(death_date) AS death_date")
+    earliest = narrowed(per_key(deaths, [key], "min(death_date) AS death_date"))
     return (
         lookup_join(events, earliest, [key])
         .selectExpr(*events.columns, "death_date", f"CAST(datediff({time}, death_date) AS BIGINT) AS days_after")

@@ -1,6 +1,7 @@
 """Delimited text files with a header, read and written without losing a character."""
 
 import csv
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class Dialect:
 
     A file whose fields may hold line breaks can't be split between tasks, so a large table should
     come as a folder of many files. Where no field holds one, `multiline=False` lifts that limit.
+    Without quotes none can, and the limit never applies.
     """
 
     separator: str = ","
@@ -38,6 +40,10 @@ class Dialect:
     multiline: bool = True
 
 
+# The dialects that jobs know by name.
+DIALECTS = {"csv": Dialect(), "csv-lines": Dialect(multiline=False), "tsv": Dialect("\t", quote="")}
+
+
 def read_text_columns(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Every column as text, under its lower-cased header. An empty field is null.
 
@@ -54,25 +60,31 @@ def read_text_columns(spark: SparkSession, path: str, dialect: Dialect = Dialect
         sep=dialect.separator,
         quote=dialect.quote,
         escape=dialect.quote,
-        multiLine=dialect.multiline,
+        multiLine=dialect.multiline and bool(dialect.quote),
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, dialect: Dialect = Dialect()) -> DataFrame:
+def match_headers(headers: Collection[str], schema: Schema) -> dict[str, str]:
+    """The header under which each declared column was delivered, if it was."""
+    known = {name: [other for other in (name, *_OTHER_HEADERS.get(name, ())) if other in headers] for name in schema}
+    return {name: found[0] for name, found in known.items() if found}
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, dialect: Dialect = Dialect(), *, keep_undeclared: bool = False
+) -> DataFrame:
     """Read a file or folder as its declared schema, matching columns by header.
 
     A cell that doesn't fit its type becomes null and keeps its row, as does a column that is absent.
+    With `keep_undeclared`, the file's other columns follow as text.
     """
     text = read_text_columns(spark, path, dialect)
-    delivered = set(text.columns)
-    matched = []
-    for name in schema:
-        headers = [header for header in (name, *_OTHER_HEADERS.get(name, ())) if header in delivered]
-        if headers:
-            matched.append(f"{quoted(headers[0])} AS {quoted(name)}")
-    if not matched:
+    headers = match_headers(text.columns, schema)
+    if not headers:
         raise ValueError(f"{path} has none of the declared columns; is {dialect.separator!r} its separator?")
-    return conform(text.selectExpr(*matched), schema)
+    others = [header for header in text.columns if keep_undeclared and header not in headers.values()]
+    renamed = (f"{quoted(header)} AS {quoted(name)}" for name, header in headers.items())
+    return conform(text.selectExpr(*renamed, *map(quoted, others)), schema | dict.fromkeys(others, "string"))
 
 
 def write_csv(rows: DataFrame, path: str, dialect: Dialect = Dialect(), **options: str | bool) -> None:

@@ -1,13 +1,16 @@
 """Find a job's input tables, in whichever of the supported forms they were delivered."""
 
+import copy
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careloom.functions.sql import literal
 from careloom.operators.frames import union_all
 from careloom.runtime import in_parallel
 from careloom.sources import files
-from careloom.sources.delimited import Dialect, read_csv
-from careloom.sources.schemas import CODE_MAPS, DECLARED, MODEL_PREFIX, STACKED_FILES, VOCABULARY, conform, ddl
+from careloom.sources.delimited import DIALECTS, Dialect, read_csv, read_text_columns
+from careloom.sources.schemas import CODE_MAPS, DECLARED, MODEL_PREFIX, RAW, RULE_TABLES, STACKED_FILES, VOCABULARY, ddl
 from careloom.sources.warehouse import Warehouse
 
 # An export may come without the state lookup; locations then get no state abbreviation.
@@ -43,6 +46,7 @@ class Folder:
         """Read a table with its declared schema, or stop if it is missing.
 
         A model table in Parquet keeps the columns it came with, since those are what gets checked.
+        A raw table in CSV keeps its undeclared columns, as text.
         """
         if self._is_stored(name):
             return self._warehouse.read(name)
@@ -51,12 +55,19 @@ class Folder:
                 return self.spark.read.parquet(path)
             return self.spark.read.schema(ddl(DECLARED[name])).parquet(path)
         if path := self.csv_path(name):
-            return read_csv(self.spark, path, DECLARED[name], self.dialect)
+            return read_csv(self.spark, path, DECLARED[name], self.dialect, keep_undeclared=name in RAW)
         if any(map(self.csv_path, STACKED_FILES.get(name, ()))):
             wanted = [file for file in STACKED_FILES[name] if file not in _OPTIONAL_FILES or self.csv_path(file)]
-            return union_all(in_parallel(lambda file: self._layer(name, file), wanted))
+            return union_all(in_parallel(lambda file: self._layer(name, file), wanted), ragged=True)
         raise FileNotFoundError(f"{self.path} has no table {name}.")
 
+    def text(self, name: str) -> DataFrame | None:
+        """The untyped columns of a table that was delivered as delimited text; None for any other."""
+        path = self.csv_path(name)
+        if path is None or self._is_stored(name) or f"{name}.parquet" in self._entries:
+            return None
+        return read_text_columns(self.spark, path, self.dialect)
+
     def _is_stored(self, name: str) -> bool:
         return self._warehouse is not None and name in self._warehouse
 
@@ -64,18 +75,27 @@ class Folder:
         path = self.csv_path(file)
         if path is None:
             raise FileNotFoundError(f"{self.path} has no file {file}.csv.")
-        rows = read_csv(self.spark, path, DECLARED[stacked], self.dialect).drop("source_file")
-        return conform(rows.selectExpr("*", f"{literal(file)} AS source_file"), DECLARED[stacked])
+        rows = read_csv(self.spark, path, DECLARED[stacked], self.dialect, keep_undeclared=True)
+        return rows.withColumn("source_file", F.lit(file))
 
 
 class Inputs:
     """A job's tables by name. The vocabulary and the rules lie with the data unless named apart."""
 
-    def __init__(self, spark: SparkSession, source: str, vocabulary: str | None = None, rules: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        vocabulary: str | None = None,
+        rules: str | None = None,
+        dialect: str = "csv",
+    ):
+        if dialect not in DIALECTS:
+            raise ValueError(f"Unknown dialect {dialect}; choose from {', '.join(DIALECTS)}.")
         self.spark = spark
-        self._source = Folder(spark, source)
-        self._vocabulary = Folder(spark, vocabulary) if vocabulary else self._source
-        self._rules = Folder(spark, rules) if rules else self._source
+        self._source = Folder(spark, source, DIALECTS[dialect])
+        self._vocabulary = Folder(spark, vocabulary, DIALECTS[dialect]) if vocabulary else self._source
+        self._rules = Folder(spark, rules, DIALECTS[dialect]) if rules else self._source
         self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
@@ -94,9 +114,26 @@ class Inputs:
         """Several tables, all of which must be there."""
         return dict(zip(names, in_parallel(self.__getitem__, names)))
 
-    def model(self) -> dict[str, DataFrame]:
-        """The model tables that were delivered, under their `cdm_` names."""
-        names = [name for name in DECLARED if name.startswith(MODEL_PREFIX) and name in self]
+    def text(self, name: str) -> DataFrame | None:
+        """The untyped columns of a table that was delivered as delimited text; None for any other."""
+        return self._folder_of(name).text(name)
+
+    def as_delivered(self, name: str) -> DataFrame:
+        """The table before any typing, which would add absent columns and turn unreadable cells into nulls."""
+        return self.text(name) or self[name]
+
+    def replacing(self, tables: Mapping[str, DataFrame]) -> "Inputs":
+        """The same inputs with other rows for some tables."""
+        changed = copy.copy(self)
+        changed._opened = {**self._opened, **tables}
+        return changed
+
+    def model(self, names: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """The delivered ones of the named model tables, or of all if none is named, under their `cdm_` names."""
+        declared = [name for name in DECLARED if name.startswith(MODEL_PREFIX)]
+        if unknown := [name for name in names if name not in declared]:
+            raise ValueError(f"The model has no table {', '.join(unknown)}.")
+        names = [name for name in names or declared if name in self]
         if not names:
             raise FileNotFoundError(f"{self._source.path} has no model table.")
         return self.tables(*names)
@@ -108,4 +145,4 @@ class Inputs:
     def _folder_of(self, name: str) -> Folder:
         if name in VOCABULARY or name in CODE_MAPS:
             return self._vocabulary
-        return self._rules if name == "check_rules" else self._source
+        return self._rules if name in RULE_TABLES else self._source
