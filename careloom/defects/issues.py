@@ -38,6 +38,11 @@ class Issue:
         """The severity of its check, and the stage in which it is repaired."""
         return CHECKS[self.check].severity
 
+    @property
+    def changed_field(self) -> str | None:
+        """The column that the defect changes; None if it adds or deletes whole rows."""
+        return None if self.undo in (Undo.DELETE_ROWS, Undo.REINSERT_ROWS) else self.other_field or self.field
+
     @property
     def key(self) -> str:
         """The key column of the changed table."""

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from careloom.defects.issues import Issue
+from careloom.defects.issues import ISSUES, Issue
 from careloom.functions.sql import constants, literal, recode
-from careloom.operators.frames import literal_rows
+from careloom.operators.frames import aggregate, literal_rows
 from careloom.operators.numbering import number_within
-from careloom.quality.catalog import SEVERITIES
+from careloom.quality.catalog import CHECKS, SEVERITIES
 from careloom.runtime import scratch_path, utc_now
 from careloom.sources import files
 from careloom.sources.schemas import conform, declare, empty_table
@@ -18,6 +18,9 @@ ISSUE_LEDGER = "issue_ledger"
 FIX_LEDGER = "fix_ledger"
 LINEAGE_LEDGER = "lineage_ledger"
 
+# Checks that quality dashboards know by another name.
+_DASHBOARD_NAMES = {"measurePeriodOverlap": "measureObservationPeriodOverlap"}
+
 LEDGERS = {
     ISSUE_LEDGER: declare("issue_code severity target_check table_name row_identifier mutation_summary"),
     FIX_LEDGER: declare("stage issue_code table_name row_identifier fix_summary applied_timestamp:timestamp_ntz"),
@@ -86,6 +89,30 @@ def lineage_entries(issue: Issue, traced: DataFrame, raw_file: str) -> DataFrame
     )
 
 
+def describe(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each entry of the issue ledger with its field and its check's name, level, category and description.
+
+    Level and category are those of the first rule with the issue's check and severity, and null without one.
+    """
+    kinds = literal_rows(
+        ledger.sparkSession,
+        ((issue.code, issue.check, issue.changed_field, CHECKS[issue.check].violation) for issue in ISSUES),
+        declare("issue_code check_name field_name check_description"),
+    )
+    filed = aggregate(rules, ["check_name", "severity"], "min_by(struct(check_level, category), rule_id) AS filed")
+    described = ledger.join(kinds, "issue_code", "left").join(filed, ["check_name", "severity"], "left")
+    return described.selectExpr(
+        "issue_code",
+        "row_identifier",
+        "severity",
+        "table_name",
+        "upper(field_name) AS field_name",
+        f"coalesce({recode('target_check', _DASHBOARD_NAMES)}, target_check) AS target_check",
+        "filed.*",
+        "check_description",
+    )
+
+
 def ledger_lines(issues: DataFrame, fixes: DataFrame) -> DataFrame:
     """The numbered lines of the log. Issues sort by severity's name, fixes in the order of the stages."""
     stage_order = recode("stage", {stage: place for place, stage in enumerate(SEVERITIES)}, len(SEVERITIES))

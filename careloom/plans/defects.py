@@ -5,6 +5,7 @@ which they build one first.
 """
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,14 @@ from careloom.quality.dataset import Dataset
 from careloom.quality.default_rules import default_rules
 from careloom.quality.reports import check_and_report
 from careloom.quality.suite import compare_results, run_checks
-from careloom.runtime import in_parallel, scratch_space, together
+from careloom.runtime import in_parallel, scratch_space, tidy, together
 from careloom.sources import files
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import MODEL_PREFIX, RAW
 from careloom.sources.warehouse import Warehouse
 
 
+@tidy
 def prepare_marked_export(
     spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -70,6 +72,7 @@ def _record_trace(traced: DataFrame, issue: Issue, how: marking.Marking, target:
     return traced
 
 
+@tidy
 def trace_marked_observations(
     spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
 ) -> DataFrame:
@@ -79,6 +82,7 @@ def trace_marked_observations(
     return _record_trace(marking.trace_observations(*tables), issues.WRONG_DOMAIN, marking.OBSERVATIONS, target)
 
 
+@tidy
 def trace_marked_medications(
     spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
 ) -> DataFrame:
@@ -125,26 +129,30 @@ def build_cdm_with_defects(
     return warehouse.read(ledgers.ISSUE_LEDGER).selectExpr("issue_code", "severity", "table_name", "row_identifier")
 
 
+@tidy
 def diagnose_defects(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
     """Drill down from the six failing checks to the model rows and, where traced, the raw encounters."""
     return exercise.diagnose(_defective_model(spark, source, vocabulary))
 
 
-def _repair_in_stages(defective: Warehouse, target: str | None) -> Warehouse:
-    """Repair a copy of the model. Its notes record which of its versions lie before and after each stage."""
+def describe_issues(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None
+) -> DataFrame:
+    """Show every issue of the stored ledger beside the check that should find it, as the stored rules file it."""
+    ledger = _defective_model(spark, source, vocabulary).read(ledgers.ISSUE_LEDGER)
+    return ledgers.describe(ledger, Inputs(spark, source, rules=rules)["check_rules"])
+
+
+def _working_copy(defective: Warehouse, target: str | None) -> Warehouse:
+    """A copy of the model to repair, or the one that an earlier run began. Its notes list the finished steps."""
     copy = Warehouse(defective.spark, target)
     if copy.root == defective.root:
         raise ValueError("The repaired copy needs a target of its own.")
     origin = [defective.root, defective.version]
     if copy.notes.get("copy_of") != origin:
         copy.adopt(defective)
-        copy.notes = {**defective.notes, "copy_of": origin, "stages": {}}
+        copy.notes = {**defective.notes, "copy_of": origin, "finished": []}
         copy.commit()
-    for severity in SEVERITIES:
-        if severity not in copy.notes["stages"]:
-            exercise.repair(copy, [severity])
-            copy.notes["stages"][severity] = {"before": copy.version, "after": copy.version + 1}
-            copy.commit()
     return copy
 
 
@@ -154,15 +162,15 @@ def check_repair_recheck(
     *,
     vocabulary: str | None = None,
     target: str | None = None,
-    whole_suite: bool = False,
+    whole_suite: bool = True,
 ) -> DataFrame:
     """Undo the defects one severity at a time in a copy of the model, with a check before and after each.
 
-    Every stage is committed as a version of `target`, and the checks read those versions, so a
-    stopped run resumes where it was. Each stage runs its own defects' rules or, with `whole_suite`,
-    also every default rule of its severity.
+    Every check and repair is committed as a version of `target` before the next begins, so a stopped
+    run resumes where it was. A check runs every default rule of its severity and the rules of that
+    severity's defects; without `whole_suite`, only the latter.
     """
-    copy = _repair_in_stages(_defective_model(spark, source, vocabulary), target)
+    copy = _working_copy(_defective_model(spark, source, vocabulary), target)
     targeted = issues.issue_rules(spark, issues.STANDARD_ISSUES)
     rules = targeted.drop("issue_code")
     tables = {issue.stored_table for issue in issues.STANDARD_ISSUES}
@@ -170,17 +178,20 @@ def check_repair_recheck(
         tables = copy.names(MODEL_PREFIX)
         rules = rules.unionByName(default_rules(spark, tables, first_id=len(issues.ISSUES) + 1))
 
-    def check(severity: str, moment: str) -> DataFrame:
-        version = Warehouse(spark, copy.root, copy.notes["stages"][severity][moment])
-        data = Dataset({name: version.read(name) for name in tables}, {"concept": version.read("concept")})
-        return check_and_report(data, select_rules(rules, [severity]), copy, f"{severity}_{moment}").results
-
-    def check_stages(moment: str) -> DataFrame:
-        return union_all(in_parallel(lambda severity: check(severity, moment), SEVERITIES))
-
-    with scratch_space(spark):
-        before, after = in_parallel(check_stages, ["before", "after"])
-    copy.commit()
+    def take(severity: str, step: str) -> None:
+        if step == "repair":
+            exercise.repair(copy, [severity])
+        else:
+            data = Dataset({name: copy.read(name) for name in tables}, {"concept": copy.read("concept")})
+            check_and_report(data, select_rules(rules, [severity]), copy, f"{severity}_{step}")
+
+    for severity, step in product(SEVERITIES, ("before", "repair", "after")):
+        if f"{severity}_{step}" not in copy.notes["finished"]:
+            with scratch_space(spark):
+                take(severity, step)
+            copy.notes["finished"].append(f"{severity}_{step}")
+            copy.commit()
+    before, after = (union_all(copy.read(f"{one}_{step}") for one in SEVERITIES) for step in ("before", "after"))
     fixed = aggregate(copy.read(ledgers.FIX_LEDGER), ["issue_code"], "count(*) AS ids_fixed")
     return (
         targeted.join(compare_results(before, after), "rule_id")
@@ -189,6 +200,7 @@ def check_repair_recheck(
     )
 
 
+@tidy
 def defect_ledger_report(
     spark: SparkSession, source: str, *, vocabulary: str | None = None, log: str | None = None
 ) -> DataFrame:
@@ -240,6 +252,7 @@ def plant_duplicate_key(
     )
 
 
+@tidy
 def plant_missing_persons(
     spark: SparkSession,
     source: str,

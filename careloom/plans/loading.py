@@ -1,16 +1,20 @@
-"""Jobs that load delivered CSV files into typed tables, and profile what was stored for reconciliation."""
+"""Jobs that load delivered files into typed tables, and profile what was stored for reconciliation."""
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.operators.frames import aggregate
+from careloom.model.staging import stage_payer_transitions
+from careloom.operators.frames import aggregate, literal_rows, union_all
 from careloom.operators.profiles import profile_columns
+from careloom.quality.reports import read_documents, runs_and_results
 from careloom.runtime import in_parallel
-from careloom.sources.delimited import Dialect, read_text_columns
+from careloom.sources import files
+from careloom.sources.delimited import DIALECTS, Dialect, read_text_columns
 from careloom.sources.inputs import Folder
-from careloom.sources.schemas import CODE_MAPS, DECLARED, MODEL_PREFIX, RAW, VOCABULARY
-from careloom.sources.warehouse import Warehouse
+from careloom.sources.schemas import CODE_MAPS, DECLARED, ENROLMENTS, MODEL_PREFIX, RAW, VOCABULARY, conform, declare
+from careloom.sources.warehouse import Warehouse, store
 
 # Files of a raw export that no model table is built from. They are kept, as text.
 UNMODELLED_FILES = ("careplans", "claims", "claims_transactions", "imaging_studies", "supplies")
@@ -25,8 +29,9 @@ def _load(warehouse: Warehouse, names: Sequence[str], read: Callable[[str], Data
 def load_raw_export(
     spark: SparkSession, source: str, *, target: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Load a raw export's declared columns without losing a row or a character, replacing earlier loads.
+    """Load a raw export without losing a row, a column or a character, replacing earlier loads.
 
+    Columns that no schema declares are kept as text.
     Where no field holds a line break, turn `multiline` off so that large files are read in parallel.
     """
     folder = Folder(spark, source, Dialect(multiline=multiline))
@@ -40,6 +45,67 @@ def load_raw_export(
     )
 
 
+def load_changing_deliveries(
+    spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
+) -> DataFrame:
+    """Load the enrolments of several deliveries, whose columns may come, go and move, replacing earlier loads.
+
+    `source` has a folder for each delivery, named by its number. Columns are matched by header: declared
+    ones are typed, others are kept as text, and either is null where a delivery lacks it. The target also
+    gets the staged enrolments, and `delivery_columns` with what each delivery lacked or added.
+    """
+    deliveries = {int(name): f"{source}/{name}" for name in files.list_names(spark, source) if name.isdecimal()}
+    if not deliveries:
+        raise FileNotFoundError(f"{source} has no numbered delivery.")
+
+    def read(folder: str) -> DataFrame:
+        if text := Folder(spark, folder, DIALECTS[dialect]).text("payer_transitions"):
+            return text
+        raise FileNotFoundError(f"{folder} has no file payer_transitions.csv.")
+
+    texts = dict(sorted(zip(deliveries, in_parallel(read, deliveries.values()))))
+    undeclared = {name: "string" for text in texts.values() for name in text.columns if name not in ENROLMENTS}
+    if "delivery" in undeclared:
+        raise ValueError("A delivered column is named delivery, which is needed for the delivery's number.")
+    changes = [
+        (number, name, "undeclared" if name in undeclared else "missing")
+        for number, text in texts.items()
+        for name in sorted(ENROLMENTS.keys() ^ set(text.columns))
+    ]
+    warehouse = Warehouse(spark, target)
+    typed = (conform(text, ENROLMENTS | undeclared).selectExpr(f"{number} AS delivery", "*") for number, text in texts.items())
+    stored = warehouse.write("payer_transitions", union_all(typed))
+    records = stored.withColumnsRenamed({"start_date": "start_ts", "end_date": "stop_ts"}).drop(*undeclared)
+    warehouse.write_all(
+        {
+            "stg_payer_transitions": stage_payer_transitions(records.selectExpr("*", "'payer_transitions' AS source_file")),
+            "delivery_columns": literal_rows(spark, changes, declare("delivery:int column_name finding")),
+        }
+    )
+    warehouse.commit()
+    return stored
+
+
+def load_check_reports(
+    spark: SparkSession, source: str, *, reports: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
+    """Collect JSON check reports, other tools' too, into one table of runs and results, replacing earlier loads.
+
+    `reports` are paths, absolute or within `source`; by default they are all its `.json` files. A missing one
+    is skipped with a warning. The stored table `check_runs` has every result column, not only those returned.
+    """
+    names = reports or [name for name in files.list_names(spark, source) if name.endswith(".json")]
+    paths = [name if name.startswith("/") or ":/" in name else f"{source}/{name}" for name in names]
+    found = [path for path in paths if files.exists(spark, path)]
+    for path in sorted(set(paths) - set(found)):
+        warnings.warn(f"The report {path} is missing and was skipped.", stacklevel=2)
+    if not found:
+        raise FileNotFoundError(f"There is no report to load from {source}.")
+    return store(runs_and_results(read_documents(spark, found)), "check_runs", target).select(
+        *"source_name start_ts end_ts count_total rule_id check_name table_name field_name violations share".split()
+    )
+
+
 def load_cdm_export(
     spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False, multiline: bool = True
 ) -> DataFrame:
