@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from careloom.llm.arrays import run_bounds, spread
 from careloom.llm.batches import TEXT, slices
 from careloom.llm.latent import LatentSpace, Passages, plain_words, signed_terms, sum_rows, unit_rows
+from careloom.llm.sieve import sift
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import join_nulls_equal
 from careloom.runtime import materialize
@@ -77,7 +78,8 @@ def drop_contaminated(
     keys = ["doc_id", "text_hash"]
     found = _matches(docs, benchmark, space, evidence, block_bytes).select(*keys)
     packed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS document")
-    return join_nulls_equal(packed, found, keys, "left_anti").select("document.*")
+    doubtful, clean = sift(packed, found)
+    return join_nulls_equal(doubtful, found, keys, "left_anti").union(clean).select("document.*")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, space: LatentSpace, evidence: Evidence, block_bytes: int) -> DataFrame:

@@ -17,6 +17,7 @@ from careloom.llm.arrays import offsets_of, row_codes, run_bounds, unite
 from careloom.llm.batches import TEXT, annotate
 from careloom.llm.components import connected_components
 from careloom.llm.lsh_forest import Forest, candidate_links
+from careloom.llm.sieve import sift
 from careloom.llm.storage import releasing_shuffles
 from careloom.llm.tiles import map_tiles
 from careloom.llm.words import spaced_words
@@ -70,11 +71,13 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), *, block_size
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row, with all its columns, for the least `doc_id` of each class. Rows without an id all stay."""
-    leaders = similarity_classes(docs, forest).where("doc_id = class_id")
+    followers = similarity_classes(docs, forest).where("doc_id != class_id").select("doc_id")
+    repeated = aggregate(docs, ["doc_id"], "count(doc_id) AS copies").where("copies > 1").select("doc_id")
     packed = docs.selectExpr("doc_id", f"{_DIGEST} AS digest", "struct(*) AS document")
+    doubtful, unique = sift(packed, materialize(followers.union(repeated)))
     place = "row_number() OVER (PARTITION BY doc_id ORDER BY digest) AS place"
-    single = packed.where("doc_id IS NOT NULL").selectExpr("*", place).where("place = 1")
-    return single.join(leaders, "doc_id", "left_semi").select("document.*").union(docs.where("doc_id IS NULL"))
+    leaders = doubtful.selectExpr("*", place).where("place = 1").join(followers, "doc_id", "left_anti")
+    return leaders.select("document.*").union(unique.select("document.*"))
 
 
 def _verify(identified: DataFrame, members: DataFrame, forest: Forest, block_size: int) -> DataFrame:

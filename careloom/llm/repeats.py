@@ -24,6 +24,7 @@ from careloom.llm.segments import PLACE, cut_segments, pack, unpack, window_hash
 from careloom.llm.storage import releasing_shuffles
 from careloom.llm.suffix_sort import rank_suffixes
 from careloom.operators.frames import aggregate
+from careloom.operators.joins import shuffle_partitions
 from careloom.runtime import materialize
 
 # A task holds this many bytes of segments before it reduces their copies.
@@ -53,14 +54,13 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, bucket_bytes: int =
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8.")
-    spark = docs.sparkSession
     texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(coalesce(text, '') AS BINARY) AS text")
     measures = "coalesce(sum(length(text)), 0)", "count(doc_id) > count(DISTINCT doc_id)"
     total_bytes, ids_repeat = aggregate(texts, [], *measures).first()
     # The variant tells apart the texts of one id. It is left constant, and so free to shuffle, if ids are unique.
     texts = texts.selectExpr("doc_id", f"{'xxhash64(text)' if ids_repeat else '0L'} AS variant", "text")
     comparable = texts.where(f"doc_id IS NOT NULL AND length(text) >= {min_bytes}")
-    buckets = max(-(-total_bytes // bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(-(-total_bytes // bucket_bytes), shuffle_partitions(docs))
     hot_anchors = _hot_anchors(comparable, min_bytes, total_bytes / buckets)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, bucket_bytes: int =
 
     parcels = comparable.mapInArrow(deal, "bucket bigint, places binary, text binary")
     spans = parcels.groupBy("bucket").applyInArrow(sort_bucket, _SPANS)
-    with releasing_shuffles(spark):
+    with releasing_shuffles(docs.sparkSession):
         spans = materialize(spans)
     listed = aggregate(
         spans.repartition("doc_id", "variant"), ["doc_id", "variant"], "collect_list(struct(start, end)) AS spans"

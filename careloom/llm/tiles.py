@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from careloom.llm.batches import whole_groups
+from careloom.operators.joins import shuffle_partitions
 
 _TILE = ("group", "low_block", "high_block")
 _PORTION_BYTES = 1 << 20
@@ -34,5 +35,5 @@ def map_tiles(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.R
             yield compare(tiles, bounds)
 
     # Near copies compress to almost nothing, so their partitions must not be merged by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "doc_id").mapInArrow(compare_all, schema)
+    dealt = tiled.repartition(shuffle_partitions(members), *_TILE)
+    return dealt.sortWithinPartitions(*_TILE, "doc_id").mapInArrow(compare_all, schema)

@@ -11,6 +11,7 @@ from careloom.llm import jobs
 from careloom.llm.components import connected_components
 from careloom.llm.lsh_forest import Forest
 from careloom.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from careloom.llm.sieve import sift
 from tests.llm.texts import NO_BROADCASTS, documents, prose, sample_rows
 from tests.support import bag, frame, sample_data, settings
 
@@ -102,3 +103,11 @@ def test_components_of_chains_hubs_and_cycles(spark):
     edges = frame(spark, "one_id other_id", [*pairs, *pairs[:5], (700, 700), (701, None)])
     expected = least_connected({node for pair in pairs for node in pair}, pairs)
     assert bag(connected_components(edges)) == bag(expected.items())
+
+
+def test_the_sieve_passes_every_listed_id_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("int(nullif(id, 7)) AS doc_id")
+    listed = rows.where("coalesce(doc_id, 0) % 10 = 0")
+    doubtful, cleared = sift(rows, listed)
+    assert listed.subtract(doubtful).isEmpty()
+    assert doubtful.count() + cleared.count() == 50_000 and cleared.count() > 40_000
