@@ -4,7 +4,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,8 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_ABOUT = "Clinical ETL and data quality on Spark."
+
 # What the options that many jobs share mean. The others are explained by their job.
 _SHARED_HELP = {
     "vocabulary": "the folder of vocabulary tables, if not the source",
@@ -83,13 +85,13 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS, about: str = _ABOUT) -> argparse.ArgumentParser:
     """A parser with one command for each job."""
-    parser = argparse.ArgumentParser(prog="careloom", description="Clinical ETL and data quality on Spark.")
+    parser = argparse.ArgumentParser(prog="careloom", description=about)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source", help="the folder of input tables")
         command.add_argument("--result", help="write the whole result to this new Parquet folder")
         for option in _options(job):
@@ -97,10 +99,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, about: str = _ABOUT) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(jobs, about).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     result = job(start_session(), options.pop("source"), **options)
     if result_path:
         result.write.parquet(result_path)

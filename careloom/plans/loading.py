@@ -78,7 +78,9 @@ def load_changing_deliveries(
     records = stored.withColumnsRenamed({"start_date": "start_ts", "end_date": "stop_ts"}).drop(*undeclared)
     warehouse.write_all(
         {
-            "stg_payer_transitions": stage_payer_transitions(records.selectExpr("*", "'payer_transitions' AS source_file")),
+            "stg_payer_transitions": stage_payer_transitions(
+                records.selectExpr("*", "'payer_transitions' AS source_file")
+            ),
             "delivery_columns": literal_rows(spark, changes, declare("delivery:int column_name finding")),
         }
     )

@@ -136,7 +136,9 @@ def _runnable(data: Dataset, rules: DataFrame, checks: Sequence[str]) -> DataFra
     severity = recode("check_name", {name: check.severity for name, check in CHECKS.items()})
     level_fits = f"(check_level <=> 'CONCEPT') = ({one_of('check_name', SCOPES)})"
     return rules.where(
-        f"severity = {severity} AND (severity != 'characterization' OR {level_fits}) AND (severity = 'fatal' OR {on_model})"
+        f"severity = {severity} AND (severity != 'characterization' OR {level_fits}) AND (severity = 'fatal' OR {
+            on_model
+        })"
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from careloom.session import local_settings, start_session
-from careloom.sources.schemas import DECLARED
+from careloom.sources.schemas import DECLARED, RULE_TABLES
 from tests.support import database, sample_data
 
 # The columns that are never null in the sample data; all others may be.
@@ -18,9 +18,9 @@ _ALWAYS_FILLED = {
     "registries": "id source_file",
     "concept": "concept_id concept_code concept_class_id domain_id vocabulary_id valid_start_date valid_end_date",
     "concept_relationship": "concept_id_1 concept_id_2 relationship_id valid_start_date valid_end_date",
-    "check_rules": "rule_id check_name check_level severity category table_name threshold blocking",
+    **dict.fromkeys(RULE_TABLES, "rule_id check_name check_level severity category table_name threshold blocking"),
 }
-_NEVER_REPEATED = {"encounters", "registries", "concept", "concept_relationship", "check_rules"}
+_NEVER_REPEATED = {"encounters", "registries", "concept", "concept_relationship", *RULE_TABLES}
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -40,6 +40,11 @@ def day(number: int | None) -> date | None:
     return None if number is None else date(2020, 12, 31) + timedelta(number)
 
 
+def noon(number: int | None) -> datetime | None:
+    """Twelve o'clock on the given day of 2021."""
+    return None if number is None else datetime.combine(day(number), time(12))
+
+
 def nulls_last(row: tuple) -> list:
     """A sort key that orders rows as the library does."""
     return [(value is None, value) for value in row]
@@ -61,6 +66,11 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(typed, ", ".join(f"{name} {kind}" for name, kind in schema.items()))
 
 
+def rows(columns: str, *values: tuple) -> list[dict]:
+    """Rows for `write_tables`, from column names and tuples."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write declared tables from rows that give only the columns that matter."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 
 from careloom.plans import listings, suites
 from careloom.quality import cleaning, reports
-from careloom.quality.catalog import CHECKS, select_rules
+from careloom.quality.catalog import CHECKS, DATE_ORDER_CHECKS, LIFETIME_CHECKS, SEVERITIES, select_rules
 from careloom.quality.dataset import CONDITION, MEASUREMENT, PERSON, VISIT, Dataset
 from careloom.quality.default_rules import default_rules
 from careloom.quality.suite import CustomRule, outcomes, run_checks
+from careloom.sources.delimited import DIALECTS, write_csv
 from careloom.sources.inputs import Inputs
-from careloom.sources.schemas import DECLARED, MODEL, VOCABULARY
+from careloom.sources.schemas import CORE_TABLES, DECLARED, MODEL, VOCABULARY
 from careloom.sources.warehouse import Warehouse
 from careloom.statements import Statements
-from tests.support import assert_equals_sql, bag, day, local_path, write_tables
-
-
-def rows(columns: str, *values: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in values]
-
+from tests.support import assert_equals_sql, bag, day, frame, local_path, rows, write_tables
 
 TABLES = {
     PERSON: rows(
@@ -99,6 +95,11 @@ CASES = [
     ("isRequired", "cdm_note", "note_id", {}, (0, 0)),
     ("isRequired", PERSON, "no_such_field", {}, (0, 0)),
     ("isRequired", PERSON, "person_id", {"severity": "convention"}, (0, 0)),
+    ("isRequired", *ON_START, {"check_level": "CONCEPT"}, (2, 8)),
+    ("fkClass", *ON_CONDITION, {"expected": "Disorder", "check_level": "CONCEPT"}, (1, 8)),
+    ("measureValueCompleteness", *ON_START, {"check_level": "CONCEPT"}, (0, 0)),
+    ("cdmTable", "concept_relationship", None, {}, (1, 1)),
+    ("isRequired", "concept_relationship", "invalid_reason", {}, (0, 0)),
     ("isPrimaryKey", PERSON, "person_id", {}, (1, 2)),
     ("isPrimaryKey", CONDITION, "condition_source_value", {}, (1, 2)),
     ("isForeignKey", VISIT, "person_id", {"other_table": PERSON, "other_field": "person_id"}, (1, 5)),
@@ -117,7 +118,9 @@ CASES = [
     ("mappedProportion", *ON_CONDITION, {"bound": 0.75}, (0, 1)),
     ("measurePersonCompleteness", "cdm_death", "person_id", {}, (5, 6)),
     ("measurePersonCompleteness", "cdm_note", "person_id", {}, (6, 6)),
-    ("measureConditionEraCompleteness", "cdm_condition_era", None, {}, (1, 2)),
+    ("measureConditionEraCompleteness", "cdm_condition_era", "person_id", {}, (1, 2)),
+    ("measureConditionEraCompleteness", "cdm_condition_era", "condition_era_id", {}, (2, 2)),
+    ("measureConditionEraCompleteness", "cdm_condition_era", None, {}, (0, 0)),
     ("measureValueCompleteness", *ON_START, {}, (2, 8)),
     ("plausibleValueLow", *ON_START, {"bound_date": day(3)}, (1, 8)),
     ("plausibleValueLow", *ON_START, {"bound": 3.0}, (0, 0)),
@@ -125,6 +128,7 @@ CASES = [
     ("plausibleStartBeforeEnd", VISIT, "visit_start_date", {"other_field": "visit_end_date"}, (1, 5)),
     ("plausibleTemporalAfter", VISIT, "visit_end_date", {"other_field": "visit_start_date"}, (1, 5)),
     ("plausibleTemporalAfter", *ON_START, {"other_table": VISIT, "other_field": "visit_start_date"}, (2, 8)),
+    ("plausibleTemporalAfter", VISIT, "visit_end_date", {"other_table": VISIT, "other_field": "visit_start_date"}, (1, 5)),
     ("plausibleAfterBirth", *ON_START, {}, (1, 8)),
     ("plausibleBeforeDeath", *ON_START, {}, (1, 8)),
     ("plausibleDuringLife", *ON_START, {"bound": 10.0}, (2, 8)),
@@ -164,13 +168,14 @@ def model(tmp_path_factory) -> str:
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(DECLARED, MEASUREMENT, {**DECLARED[MEASUREMENT], "provider_id": "string"})
         rules = [as_rule(place, *case) for place, case in enumerate(CASES)]
-        return write_tables(tmp_path_factory.mktemp("model"), check_rules=rules, **TABLES)
+        misfiled = [{**rule, "severity": "other", "check_level": "CONCEPT"} for rule in rules]
+        return write_tables(tmp_path_factory.mktemp("model"), check_rules=rules, lifetime_rules=misfiled, **TABLES)
 
 
 @pytest.fixture(scope="module")
 def checked(spark, model, tmp_path_factory) -> Warehouse:
     target = str(tmp_path_factory.mktemp("checked"))
-    suites.run_all_checks(spark, model, target=target, source_name="Test site")
+    suites.run_all_checks(spark, model, target=target, source_name="Test site", tables=[])
     return Warehouse(spark, target)
 
 
@@ -195,7 +200,7 @@ def test_every_kind_of_check_has_a_case():
 def test_rules_are_chosen_by_severity_level_name_and_table(spark, model):
     rules = Inputs(spark, model)["check_rules"]
     chosen = select_rules(rules, ["fatal"], levels=["TABLE"], names=["cdmTable", "cdmField"], exclude_tables=[PERSON])
-    assert bag(chosen.select("table_name")) == bag([("cdm_cost",)])
+    assert bag(chosen.select("table_name")) == bag([("cdm_cost",), ("concept_relationship",)])
     with pytest.raises(ValueError, match="Unknown severity"):
         suites.run_all_checks(spark, model, severities=["grave"])
 
@@ -211,11 +216,102 @@ def test_a_broken_custom_rule_doesnt_stop_the_others(spark, model):
     ]
     found = suites.run_fatal_checks(spark, model, names=["cdmTable"], custom_rules=custom)
     assert bag(found.select("rule_id", "violations", "status")) == bag(
-        [(0, 0, "pass"), (1, 1, "fail"), (901, 3, "fail"), (902, 0, "pass"), (903, 1, "pass")]
+        [(0, 0, "pass"), (1, 1, "fail"), (13, 1, "fail"), (901, 3, "fail"), (902, 0, "pass"), (903, 1, "pass")]
         + [(904, 0, "error"), (905, 0, "error"), (906, 0, "not_applicable")]
     )
 
 
+@pytest.mark.parametrize("ids", [[0], [900, 900]])
+def test_a_custom_rule_cant_take_a_used_id(spark, model, ids):
+    with pytest.raises(ValueError, match="used twice"):
+        suites.run_fatal_checks(spark, model, custom_rules=[CustomRule(one, "own", PERSON, "TRUE") for one in ids])
+
+
+def test_lifetime_rules_run_however_they_are_filed_and_list_their_rows(spark, model, tmp_path):
+    with pytest.warns(FutureWarning, match="deprecated"):
+        found = suites.run_lifetime_checks(spark, model, target=str(tmp_path), list_rows=True)
+    counts = [(place, *(case[-1] if case[0] in LIFETIME_CHECKS else (0, 0))) for place, case in enumerate(CASES)]
+    assert bag(found.select("rule_id", "violations", "denominator")) == bag(counts)
+    listed = Warehouse(spark, str(tmp_path)).read("misordered_dates")
+    assert bag(listed.groupBy("rule_id").count()) == bag(
+        one[:2] for one in counts if CASES[one[0]][0] in DATE_ORDER_CHECKS
+    )
+    late = listed.where("check_name = 'plausibleBeforeDeath'").selectExpr(
+        "row_id", "date(date_value)", "date(limit_value)"
+    )
+    assert bag(late) == bag([(6, day(91), day(30))])
+    with pytest.raises(ValueError, match="Unknown severity"):
+        suites.run_lifetime_checks(spark, model, severities=["grave"])
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_every_class_rule_of_a_field_is_listed(spark, model, tmp_path, order):
+    classes = [as_rule(place, "fkClass", *ON_CONDITION, {"expected": one}, None) for place, one in enumerate(["Disorder", "Finding"])]
+    listed = listings.check_concept_class(spark, model, rules=write_tables(tmp_path, check_rules=classes[::order]))
+    assert bag(listed.select("rule_id", "row_id")) == bag([(0, 6), (1, 4), (1, 5), (1, 7), (1, 8)])
+
+
+@pytest.mark.parametrize("listing", [listings.check_concept_class, listings.check_field_bounds])
+def test_without_a_rule_a_listing_is_empty(spark, model, tmp_path, listing):
+    listed = listing(spark, model, rules=write_tables(tmp_path, check_rules=[]))
+    assert listed.isEmpty() and listed.dtypes == listing(spark, model).dtypes
+
+
+def test_each_severity_is_reported_with_its_own_times(spark, model, tmp_path):
+    suites.quality_reports(spark, model, target=str(tmp_path))
+    *runs, combined = (
+        json.loads((tmp_path / f"reports/{name}.json").read_text()) for name in (*SEVERITIES, "combined")
+    )
+    times = [run[moment] for run in runs for moment in ("startTimestamp", "endTimestamp")]
+    assert times == sorted(set(times)) and [combined["startTimestamp"], combined["endTimestamp"]] == times[::5]
+    assert all(run["CheckResults"][0]["checkName"] == "cdmTable" for run in runs)
+    assert Warehouse(spark, str(tmp_path)).read("check_results").count() == len(CASES)
+
+
+def test_default_checks_miss_no_table_and_no_impossible_value(spark, tmp_path):
+    exposures = rows("days_supply drug_exposure_start_date", (-1, day(1)), (0, day(100)), (366, day(101)))
+    persons = rows("month_of_birth", (1,), (12,), (13,))
+
+    def failures(**tables) -> set:
+        found = suites.run_default_checks(spark, write_tables(tmp_path / min(tables), **tables), as_of=day(100))
+        telling = "check_name LIKE 'plausibleValue%' OR (check_name = 'cdmTable' AND table_name = 'cdm_person')"
+        return set(
+            bag(found.where(f"status = 'fail' AND ({telling})").select("check_name", "field_name", "violations"))
+        )
+
+    assert failures(cdm_person=persons) == {("plausibleValueHigh", "month_of_birth", 1)}
+    assert failures(cdm_drug_exposure=exposures) == {
+        ("cdmTable", None, 1),
+        ("plausibleValueLow", "days_supply", 1),
+        ("plausibleValueHigh", "drug_exposure_start_date", 1),
+    }
+
+
+@pytest.mark.parametrize("form", ["parquet", "csv", "tsv"])
+def test_a_faulty_table_is_checked_as_it_was_delivered(spark, tmp_path, form):
+    # The damaged ids are made up for the test.
+    cells = [("1", "x", 5.0), ("x7", "2", 50.0), ("17.0", None, None)]
+    cases = [
+        ("cdmField", MEASUREMENT, "measurement_date", {}, (1, 1)),
+        ("cdmDatatype", MEASUREMENT, "person_id", {}, (2, 3)),
+        ("isRequired", MEASUREMENT, "person_id", {}, (0, 3)),
+        ("isPrimaryKey", MEASUREMENT, "person_id", {}, (0, 3)),
+        ("plausibleValueHigh", MEASUREMENT, "value_as_number", {"bound": 6.0}, (1, 3)),
+    ]
+    rules = [as_rule(place, *case) for place, case in enumerate(cases)]
+    source = write_tables(tmp_path, check_rules=rules, patients=[], observations=[])
+    table = frame(spark, "person_id:string provider_id:string value_as_number:double", cells)
+    dialect = "tsv" if form == "tsv" else "csv"
+    if form == "parquet":
+        table.write.parquet(f"{source}/{MEASUREMENT}.parquet")
+    else:
+        write_csv(table, f"{source}/measurement.csv", DIALECTS[dialect])
+    found = suites.run_all_checks(spark, source, dialect=dialect).select("rule_id", "violations", "denominator")
+    assert bag(found) == bag((place, *case[-1]) for place, case in enumerate(cases))
+    if dialect == "csv":
+        assert bag(listings.check_datatypes(spark, source)) == bag([(MEASUREMENT, "provider_id", "x", "integer", 1)])
+
+
 def test_a_report_holds_the_results_and_their_overview(spark, checked, results):
     path = checked.report_path("check_results.json")
     report = reports.read_report(spark, path)
@@ -287,7 +383,7 @@ def test_default_rules_name_only_declared_columns(spark):
 
 
 def test_default_checks_agree_with_the_listings(spark, small):
-    found = suites.run_default_checks(spark, small)
+    found = suites.run_default_checks(spark, small, tables=CORE_TABLES)
     for check, listing in (("isRequired", listings.check_required), ("isForeignKey", listings.check_foreign_keys)):
         violated = found.where(f"check_name = '{check}' AND violations > 0")
         counted = violated.select("table_name", "field_name", "violations")
@@ -295,7 +391,7 @@ def test_default_checks_agree_with_the_listings(spark, small):
 
 
 def test_default_checks_agree_with_plain_sql(spark, rough, tmp_path):
-    found = suites.run_default_checks(spark, rough, target=str(tmp_path / "checked"))
+    found = suites.run_default_checks(spark, rough, target=str(tmp_path / "checked"), tables=CORE_TABLES)
     tables = shutil.copytree(rough, tmp_path / "tables", ignore=shutil.ignore_patterns("check_rules*"))
     stated_in_sql = "check_name != 'mappedProportion'"
     rules = Warehouse(spark, str(tmp_path / "checked")).read("check_rules")

@@ -12,7 +12,7 @@ from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import RAW
 from careloom.sources.warehouse import Warehouse
 from careloom.statements import Statements
-from tests.support import assert_equals_sql, bag, database, day, frame, local_path
+from tests.support import assert_equals_sql, bag, database, day, frame, local_path, rows, write_tables
 
 STATEMENTS = Statements()
 
@@ -38,6 +38,7 @@ def repaired(spark, rough, defective, tmp_path_factory) -> Warehouse:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(exercise, "repair", stop_after_fatal)
         defects.check_repair_recheck(spark, defective.root, target=target)
+    assert {"fatal_before", "fatal_after", "convention_before"} <= set(Warehouse(spark, target).names())
     outcome = defects.check_repair_recheck(spark, defective.root, target=target)
     assert_equals_sql(outcome, STATEMENTS["check_repair_recheck"], rough)
     return Warehouse(spark, target)
@@ -65,12 +66,37 @@ def test_repair_gives_back_the_clean_build_and_leaves_the_defective_one(spark, r
 
 
 def test_every_stage_is_reported_before_and_after(rough, repaired):
-    checks = {issue.code: issue.check for issue in issues.STANDARD_ISSUES}
+    rule_ids = {issue.code: place for place, issue in enumerate(issues.STANDARD_ISSUES, start=1)}
     for code, severity, before, after, _ in database(rough).sql(STATEMENTS["check_repair_recheck"]).fetchall():
         for moment, expected in (("before", before), ("after", after)):
             report = json.loads(local_path(repaired.report_path(f"{severity}_{moment}.json")).read_text())
-            found = {result["checkName"]: result["numViolatedRows"] for result in report["CheckResults"]}
-            assert found[checks[code]] == expected
+            found = {result["checkId"]: result["numViolatedRows"] for result in report["CheckResults"]}
+            assert found[rule_ids[code]] == expected
+            assert len(found) > 100 and {result["severity"] for result in report["CheckResults"]} == {severity}
+
+
+def test_issues_are_described_by_their_first_rule(spark, defective, tmp_path):
+    filed = rows(
+        "rule_id check_name severity check_level category",
+        (9, "isRequired", "fatal", "TABLE", "later"),
+        (2, "isRequired", "fatal", "FIELD", "conformance"),
+        (3, "measurePeriodOverlap", "fatal", "TABLE", "plausibility"),
+        (1, "fkDomain", "fatal", "FIELD", "of another severity"),
+    )
+    described = defects.describe_issues(spark, defective.root, rules=write_tables(tmp_path, check_rules=filed))
+    entry = ["issue_code", "row_identifier", "severity", "table_name"]
+    assert bag(described.select(entry)) == bag(defective.read(ledgers.ISSUE_LEDGER).select(entry))
+    kinds = bag(described.drop(*entry).distinct())
+    assert len({kind[-1] for kind in kinds if kind[-1]}) == len(kinds)
+    assert {kind[:-1] for kind in kinds} == {
+        ("MEASUREMENT_CONCEPT_ID", "fkDomain", None, None),
+        ("DRUG_CONCEPT_ID", "isStandardValidConcept", None, None),
+        ("VISIT_END_DATE", "isRequired", "FIELD", "conformance"),
+        (None, "measureObservationPeriodOverlap", "TABLE", "plausibility"),
+        ("OBSERVATION_DATE", "withinVisitDates", None, None),
+        ("DRUG_EXPOSURE_END_DATE", "plausibleStartBeforeEnd", None, None),
+    }
+    assert Warehouse(spark, defective.root).version == 1
 
 
 def test_an_event_moved_past_a_visit_without_an_end_loses_its_date(spark):

@@ -10,7 +10,7 @@ from careloom.plans import profiles, suites
 from careloom.quality import learning
 from careloom.sources.schemas import RULES
 from careloom.sources.warehouse import Warehouse
-from tests.support import bag, database, day, frame, sample_data, write_tables
+from tests.support import bag, database, day, frame, sample_data, settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -152,6 +152,19 @@ def test_units_are_predicted_for_odd_values_and_never_learned_from_held_out_rows
     )
 
 
+def test_units_are_told_apart_however_close_their_values_lie(spark):
+    results = spark.range(10_000).selectExpr(
+        "id AS measurement_id",
+        "IF(id BETWEEN 500 AND 4000, 0, id) AS person_id",
+        "7L AS measurement_concept_id",
+        "1001 + id / 2500 AS value_as_number",
+        "IF(id <= 5002, 30L, 31L) AS unit_concept_id",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        right = bag(learning.predict_units(results).selectExpr("predicted_unit_concept_id = unit_concept_id"))
+    assert right.keys() == {(True,)} and right.total() > 4000
+
+
 def area_under_curve(scores: dict[int, float], genders: dict[int, int]) -> float:
     women, men = ([scores[person] for person in genders if genders[person] == gender] for gender in (8532, 8507))
     return sum((woman > man) + (woman == man) / 2 for woman in women for man in men) / (len(women) * len(men))

@@ -1,6 +1,8 @@
 """Walks along links against plain breadth-first search."""
 
 import random
+import time
+from itertools import pairwise
 
 import pytest
 
@@ -42,6 +44,18 @@ def test_seeds_reach_their_own_branches(spark, edges):
     assert bag(actual) == bag((seed, node) for seed in set(seeds) for node in distances(edges, seed))
 
 
+def test_many_paths_to_few_nodes_are_no_more_work(spark):
+    layers = [[0], *(range(40 * layer, 40 * layer + 40) for layer in range(1, 13))]
+    links = [(above, below) for upper, lower in pairwise(layers) for above in upper for below in lower]
+    started = time.monotonic()
+    reached = graphs.reachable_from(
+        frame(spark, "seed:bigint", [(0,)]), frame(spark, "source:bigint target:bigint", links)
+    )
+    assert bag(reached) == bag((0, node) for layer in layers for node in layer)
+    # There are 40 ** 12 paths, and listing even those of five hops from one layer would take an hour.
+    assert time.monotonic() - started < 120
+
+
 def test_chains_complete_break_or_loop(spark):
     long_chain = {0: None} | {node: node - 1 for node in range(1, 250)}
     links = long_chain | {300: 999, 301: 300, 400: 400, 500: 501, 501: 502, 502: 500, 503: 502}

@@ -1,15 +1,17 @@
 """Loading CSV deliveries. All patients, notes and damaged cells are made up for the test."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 
 from careloom.plans import loading, staging
-from careloom.sources.delimited import read_csv, write_csv
+from careloom.quality.reports import read_report
+from careloom.sources.delimited import DIALECTS, read_csv, write_csv
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import MODEL, RAW, declare
 from careloom.sources.warehouse import Warehouse
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 # An export as a record system writes it: one file per kind of row, with upper-case headers.
 SEPARATE_FILES = {
@@ -89,6 +91,69 @@ def test_an_export_of_separate_files_is_stacked_and_typed(spark, tmp_path):
     )
 
 
+def test_undeclared_raw_columns_survive_as_text(spark, tmp_path):
+    changed = {
+        "patients": "Id,Shoe.Size\np1,041\n",
+        "payer_transitions": "PATIENT,SECONDARY_PAYER,OWNER_NAME\np1,y2,Ann\n",
+        "allergies": "START,PATIENT,CODE,REACTION1\n2020-01-02,p1,1,007\n",
+    }
+    source, target = deliver(tmp_path / "export", SEPARATE_FILES | changed), str(tmp_path / "loaded")
+    loading.load_raw_export(spark, source, target=target)
+    loaded = Warehouse(spark, target)
+    assert loaded.read("patients").first()["shoe.size"] == "041"
+    assert bag(loaded.read("patient_records").select("source_file", "reaction1").dropna()) == bag(
+        [("allergies", "007")]
+    )
+    staged = staging.stage_payer_transitions(spark, target).select("secondary_payer_id", "plan_ownership", "owner_name")
+    assert bag(staged) == bag([("y2", None, "Ann")])
+
+
+def test_columns_of_deliveries_may_come_go_and_move(spark, tmp_path):
+    declared = "PATIENT,MEMBERID,START_DATE,END_DATE,PAYER,SECONDARY_PAYER,PLAN_OWNERSHIP"
+    deliver(tmp_path / "1", {"payer_transitions": f"{declared}\np1,007,2020-01-02,soon,y1,,Self\n"})
+    moved = ",".join(["OWNER_ZIP", "OWNER_NAME", *declared.split(",")[::-1]])
+    deliver(tmp_path / "10", {"payer_transitions": f'{moved}\n01234," Lee,\nAnn",,y2,y1,,,,p2\n'})
+    loaded = loading.load_changing_deliveries(spark, str(tmp_path), target=str(tmp_path / "loaded"))
+    assert bag(loaded) == bag(
+        [
+            (1, "p1", "007", date(2020, 1, 2), None, "y1", None, "Self", None, None),
+            (10, "p2", None, None, None, "y1", "y2", None, " Lee,\nAnn", "01234"),
+        ]
+    )
+    stored = Warehouse(spark, str(tmp_path / "loaded"))
+    assert bag(stored.read("delivery_columns")) == bag([(1, "owner_name", "missing"), (10, "owner_zip", "undeclared")])
+    assert bag(stored.read("stg_payer_transitions").select("secondary_payer_id")) == bag([(None,), ("y2",)])
+
+
+def test_reports_load_alike_whether_their_values_are_bare_or_boxed(spark, tmp_path):
+    result = {"ruleId": 7, "checkName": '["odd"]', "numViolatedRows": 3, "pctViolatedRows": 1 / 3, "cdmFieldName": None}
+    for name, single in (("bare", lambda value: value), ("boxed", lambda value: [value])):
+        report = {
+            "startTimestamp": single("2018-11-04 00:30:00"),
+            "endTimestamp": single("2018-11-04 00:31:30"),
+            "Metadata": [{"cdmSourceName": single("Site")}],
+            "Overview": {"countTotal": single(1), "percentPassed": single("NaN")},
+            "CheckResults": [{key: single(value) for key, value in result.items()}],
+        }
+        (tmp_path / f"{name}.json").write_text(json.dumps(report))
+    (tmp_path / "empty.json").write_text(json.dumps(report | {"CheckResults": []}))
+    with pytest.warns(UserWarning, match="gone.json"):
+        paths = ["bare.json", str(tmp_path / "boxed.json"), "gone.json", "empty.json"]
+        loaded = loading.load_check_reports(spark, str(tmp_path), reports=paths)
+    run = ("Site", datetime(2018, 11, 4, 0, 30), datetime(2018, 11, 4, 0, 31, 30), 1)
+    assert bag(loaded) == bag([(*run, 7, '["odd"]', None, None, 3, 1 / 3)] * 2 + [(*run, *[None] * 6)])
+    assert read_report(spark, str(tmp_path / "boxed.json")).started == run[1]
+
+
+@pytest.mark.parametrize("dialect, is_split", [("csv", False), ("csv-lines", True), ("tsv", True)])
+def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, dialect, is_split):
+    lines = (DIALECTS[dialect].separator.join(cells) for cells in [("patient", "code"), *[("p1", "8302-2")] * 20_000])
+    source = deliver(tmp_path / "export", {"observations": "\n".join(lines)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        tasks = bag(Inputs(spark, source, dialect=dialect)["observations"].selectExpr("spark_partition_id()", "code"))
+    assert (tasks.total(), len(tasks) > 1) == (20_000, is_split)
+
+
 def test_a_missing_folder_or_file_stops_the_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_raw_export(spark, str(tmp_path / "nowhere"))

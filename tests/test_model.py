@@ -255,3 +255,9 @@ def test_a_blocking_failure_stops_the_promotion(spark, export, tmp_path):
     with pytest.raises(builds.AuditFailed):
         builds.audit_built_cdm(spark, export, rules=rules, target=str(tmp_path / "model"))
     assert Warehouse(spark, str(tmp_path / "model")).names() == []
+
+
+def test_the_caller_can_make_repeated_keys_stop_the_promotion(spark, export, tmp_path):
+    with pytest.raises(builds.AuditFailed, match="^1 blocking"):
+        builds.audit_built_cdm(spark, export, target=str(tmp_path), blocking=["isPrimaryKey"])
+    assert Warehouse(spark, str(tmp_path)).names() == []

@@ -1,17 +1,20 @@
 """Properties of the physical plans that small data can't show through results."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from careloom.model import incremental
+from careloom.cli import JOBS
+from careloom.model import dimensions, incremental
+from careloom.operators import intervals, joins
 from careloom.operators.frames import per_key
-from careloom.operators.joins import lookup_join
-from careloom.plans import builds, listings
+from careloom.operators.joins import lookup_join, pair_join
+from careloom.plans import builds, listings, tables
 from careloom.sources.inputs import Inputs
 from careloom.statements import Statements
-from tests.support import assert_equals_sql, bag, settings
+from tests.support import assert_equals_sql, bag, day, frame, settings
 
 # As on a cluster with large tables: nothing fits a broadcast, and a hot key fills a partition.
 LARGE_TABLES = {
@@ -22,6 +25,11 @@ LARGE_TABLES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# The other jobs read delivered files or stored builds.
+NEEDING_OTHER_INPUT = {"diff_tables", "restore_table", *(name for name in JOBS if name.startswith("load_"))}
+ON_SAMPLE_TABLES = [name for name in JOBS if name not in NEEDING_OTHER_INPUT]
+ON_DEFECTIVE_MODEL = {"diagnose_defects", "describe_issues", "check_repair_recheck"}
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -49,6 +57,76 @@ def test_building_and_checking_need_no_broadcast_python_or_global_window(spark,
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.fixture(scope="module")
+def runs_without_broadcasts(spark, small, tmp_path_factory) -> dict[str, Future]:
+    """Every job on the smallest data with broadcasts off, compared with its SQL if it has any. Several run at a time."""
+    statements, defective = Statements(), str(tmp_path_factory.mktemp("defective"))
+
+    def run(name: str) -> int:
+        options = {"target": defective} if name == "build_cdm_with_defects" else {}
+        if name in ON_DEFECTIVE_MODEL:
+            runs["build_cdm_with_defects"].result()
+        result = JOBS[name](spark, defective if name in ON_DEFECTIVE_MODEL else small, **options)
+        return assert_equals_sql(result, statements[name], small) if name in statements else len(result.collect())
+
+    runs: dict[str, Future] = {}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(4) as pool:
+        for name in sorted(ON_SAMPLE_TABLES, key=lambda name: (name != "build_cdm_with_defects", name)):
+            runs[name] = pool.submit(run, name)
+    return runs
+
+
+@pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
+def test_no_job_depends_on_a_lookup_being_small(runs_without_broadcasts, name):
+    runs_without_broadcasts[name].result()
+
+
+def test_a_stream_is_mapped_alike_through_a_code_map_just_over_the_limit(spark, small):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_equals_sql(JOBS["stream_measurements"](spark, small), Statements()["stream_measurements"], small)
+
+
+def test_facts_are_sampled_once_and_narrowed_code_maps_are_broadcast(spark, small, written_plans, monkeypatch):
+    samples, sample = [], joins._sampled
+    monkeypatch.setattr(joins, "_sampled", lambda rows: samples.append(str(rows.inputFiles())) or sample(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert_equals_sql(tables.build_measurement(spark, small), Statements()["build_measurement"], small)
+    assert sum("observations.parquet" in files for files in samples) == 1
+    (numbering,) = (plan for plan in written_plans if re.search("rangepartitioning.*value_as_concept_id", plan))
+    assert len(re.findall(r"BroadcastHashJoin \[_source_code", numbering)) == 3
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_spreading_a_many_to_many_join_changes_no_result(spark, monkeypatch, nulls_match):
+    monkeypatch.setattr(joins, "_PAIRS_PER_TASK", 50)
+    sides = [[(key, number % 7) for number in range(size) for key in (1, None, number)] for size in (30, 20)]
+    pairs = pair_join(frame(spark, "key:int a:int", sides[0]), frame(spark, "key:int b:int", sides[1]), ["key"], nulls_match=nulls_match)
+    assert bag(pairs) == bag(
+        (key, a, b) for key, a in sides[0] for other, b in sides[1] if key == other and (nulls_match or key is not None)
+    )
+
+
+def largest_share(rows: DataFrame) -> float:
+    sizes = [row[1] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_town_without_streets_is_spread_over_tasks(spark):
+    town = ("'Ely' AS city", "'OHIO' AS state_name", "string(NULL) AS zip")
+    blanks = (f"string(NULL) AS {name}" for name in ("birth_date", "gender", "race", "ethnicity", "street_address"))
+    patients = spark.range(2000, numPartitions=1).selectExpr("string(id) AS patient_id", *blanks, *town)
+    homes = spark.range(500, numPartitions=1).selectExpr("id AS location_id", "string(NULL) AS address_1", *town)
+    assert largest_share(dimensions.patient_locations(patients, homes)) < 0.55
+
+
+def test_one_persons_visits_of_one_day_are_spread_over_tasks(spark):
+    visits = frame(
+        spark, "person_id visit_id first_date last_date", [(1, number, day(1), day(1)) for number in range(1000)]
+    )
+    points = visits.selectExpr("person_id", "visit_id AS other_id", "first_date AS day").coalesce(1)
+    assert largest_share(intervals.join_within(points, visits, ["person_id"], "day", "first_date", "last_date")) < 0.55
+
+
 def test_a_hot_key_is_split_when_it_meets_a_lookup(spark):
     numbers = spark.range(60_000, numPartitions=8)
     events = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS person_id", "md5(string(id)) AS text")

@@ -8,7 +8,7 @@ import pytest
 
 from careloom import runtime
 from careloom.plans.diffing import diff_tables
-from careloom.sources.upserts import upsert
+from careloom.sources.upserts import read_current, upsert
 from careloom.sources.warehouse import Warehouse, store
 from tests.support import bag, frame, local_path
 
@@ -77,13 +77,31 @@ def test_rows_outside_the_replaced_parts_are_refused(spark):
         warehouse.replace_parts("numbers", spark.range(4), "id % 2", parts=["0"])
 
 
-def test_an_upsert_rewrites_only_the_bucket_it_touches(spark):
-    warehouse, rows = Warehouse(spark), spark.range(100).selectExpr("id", "0 AS edits")
+def test_an_upsert_writes_in_proportion_to_its_batch(spark):
+    warehouse, rows = Warehouse(spark), spark.range(5000).selectExpr("id", "0 AS edits")
     upsert(warehouse, "rows", rows.select("id"), lambda _: rows)
-    before = set(warehouse.folders_in_use())
-    upsert(warehouse, "rows", spark.range(7, 8), lambda old: old.selectExpr("id", "edits + 1 AS edits"), buckets=3)
-    assert bag(warehouse.read("rows")) == bag((number, int(number == 7)) for number in range(100))
-    assert len(before - set(warehouse.folders_in_use())) == 1
+    base = warehouse.folders_in_use()
+
+    def edit_and_delete(old):
+        return old.where("id != 0").selectExpr("id", "edits + 1 AS edits")
+
+    for step in (100, 200):
+        upsert(warehouse, "rows", spark.range(0, 5000, step), edit_and_delete)
+    expected = [(number, (number % 100 == 0) + (number % 200 == 0)) for number in range(1, 5000)]
+    assert bag(read_current(warehouse, "rows")) == bag(expected)
+    assert warehouse.folders_in_use("rows_base") == base and warehouse.read("rows_changes").count() <= 2 * 75
+
+    upsert(warehouse, "rows", spark.range(5000), edit_and_delete)
+    assert warehouse.names() == ["rows_base"]
+    assert bag(read_current(warehouse, "rows")) == bag((number, edits + 1) for number, edits in expected)
+
+
+def test_appends_can_be_read_by_part_and_an_empty_one_adds_no_folder(spark):
+    warehouse = Warehouse(spark)
+    for numbers in (spark.range(0), spark.range(4), spark.range(0), spark.range(4, 5)):
+        assert bag(warehouse.append("numbers", numbers, "id % 2")) == bag(numbers)
+    assert (warehouse.parts("numbers"), len(warehouse.folders_in_use())) == (["0", "1"], 3)
+    assert bag(warehouse.read("numbers", ["0"])) == bag([(0,), (2,), (4,)])
 
 
 def test_a_diff_reports_columns_counts_and_samples(spark, tmp_path):

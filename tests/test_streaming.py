@@ -1,6 +1,7 @@
 """However a stream is cut into batches, and wherever it stops, it must end with the batch result."""
 
 import random
+import re
 import shutil
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from careloom.cli import JOBS
 from careloom.statements import Statements
-from tests.support import assert_equals_sql, stopping_at_commit
+from tests.support import assert_equals_sql, day, noon, rows, stopping_at_commit, write_tables
 
 STREAMED = ("observations", "encounters")
 
@@ -50,6 +51,26 @@ def test_a_merging_stream_survives_stops_on_both_sides_of_its_commit(spark, roug
     assert assert_equals_sql(run(), Statements()[name], rough) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_quality_monitor", "stream_encounter_mismatches"])
+def test_a_small_batch_opens_only_the_months_near_it(spark, rough, inbox, tmp_path, monkeypatch, name):
+    deliver(rough, inbox, 0)
+    JOBS[name](spark, str(inbox), target=str(tmp_path / "target"))
+    late = rows("patient encounter observation_ts received_on", ("p", "e", noon(166), day(170)))
+    write_tables(tmp_path / "late", observations=late)
+    shutil.copy(tmp_path / "late/observations.parquet", inbox / "observations.parquet/late.parquet")
+    opened, read = set(), Warehouse.read
+
+    def recording(*arguments):
+        table = read(*arguments)
+        opened.update(month for file in table.inputFiles() for month in re.findall(r"part=(\d{4}-\d\d)", file))
+        return table
+
+    monkeypatch.setattr(Warehouse, "read", recording)
+    JOBS[name](spark, str(inbox), target=str(tmp_path / "target"))
+    first, last = ("2021-06", "2021-06") if name == "stream_quality_monitor" else ("2020-05", "2022-07")
+    assert first <= min(opened) and max(opened) <= last
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, small, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     JOBS["stream_observation_periods"](spark, small, target=first)
