@@ -5,6 +5,7 @@ The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `b
 """
 
 import os
+import re
 import warnings
 from collections.abc import Sequence
 
@@ -18,18 +19,14 @@ from careloom.llm.pseudonyms import pseudonymize
 from careloom.operators.frames import literal_rows
 from careloom.runtime import new_folder
 from careloom.sources.inputs import Folder
+from careloom.sources.schemas import declare
 
 KEY_SETTING = "spark.careloom.pseudonym.secret"
 _TRIAL_KEY = "public trial key"
 _DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# The default URL rules: verdict, host and path.
-URL_RULES = (
-    ("block", "net", "/"),
-    ("allow", "example.net", "/en/"),
-    ("block", "example.com", "/de/"),
-    ("allow", "org", "/fr/"),
-)
+URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
+_URL_RULE = re.compile(r"(allow|block) ([^/]+)(.*)")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -101,10 +98,14 @@ def find_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     return decontamination.find_contamination(docs, read_table(spark, source, "benchmark"), fit_latent_space(docs))
 
 
-def judge_pages(spark: SparkSession, source: str, *, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
-    """Allow or block every page by its URL and its aliases."""
-    table = literal_rows(spark, rules, {"verdict": "string", "host": "string", "path": "string"})
-    return urls.judge_urls(read_table(spark, source, "pages"), table)
+def judge_pages(spark: SparkSession, source: str, *, url_rules: Sequence[str] = URL_RULES) -> DataFrame:
+    """Allow or block every page by its URL and its aliases. A table `redirects` (url, target) may name more aliases."""
+    parsed = [_URL_RULE.fullmatch(rule) for rule in url_rules]
+    if not all(parsed):
+        raise ValueError(f"Write each rule like {URL_RULES[1]!r}.")
+    rules = literal_rows(spark, (rule.groups() for rule in parsed), declare("verdict host path"))
+    folder = Folder(spark, source)
+    return urls.judge_urls(folder.table("pages"), rules, folder.table("redirects") if "redirects" in folder else None)
 
 
 def token_length_histogram(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:

@@ -72,7 +72,9 @@ def test_threshold_chains_and_odd_rows(spark):
     assert bag(similarity_classes(docs)) == bag(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "class_id")) == bag((number, "mine") for number in (1, 4, 5, 7, 8, 9, 10, -12, None))
+    assert bag(kept.select("doc_id", "class_id")) == bag(
+        (number, "mine") for number in (1, 4, 5, 7, 8, 9, 10, -12, None)
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

@@ -9,6 +9,12 @@ from careloom.llm.urls import judge_urls
 from tests.llm.texts import NO_BROADCASTS, sample_rows
 from tests.support import bag, frame, sample_data, settings
 
+RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 ODD_URLS = [
     None,
     "",
@@ -34,7 +40,7 @@ def by_the_rules(url: str | None) -> tuple:
     host, path = (re.sub("[A-Z]", lambda letter: letter[0].lower(), found[1]), found[2]) if found else ("", "")
     fitting = [
         (len(domain + start), domain + start, verdict)
-        for verdict, domain, start in jobs.URL_RULES
+        for verdict, domain, start in RULES
         if f".{host}".endswith(f".{domain}") and path.startswith(start)
     ]
     return host, path, *max(fitting, default=(0, None, "allow"))[1:]
@@ -46,7 +52,7 @@ def canonical(target: str) -> str:
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    return frame(spark, "verdict host path", [*jobs.URL_RULES, ("block", None, "/"), ("block", "org", "/fr/")])
+    return frame(spark, "verdict host path", [*RULES, ("block", None, "/"), ("block", "org", "/fr/")])
 
 
 def test_job_on_the_sample(spark):
