@@ -11,9 +11,7 @@ def carried(rows: DataFrame) -> list[str]:
 
 
 def origins_of(rows: DataFrame) -> DataFrame:
-    """For each row of a model table: its `row_id`, its origin, and its main `concept_id` and visit if it has a visit."""
+    """The `row_id` and origin of a model table's rows, and for events also their main `concept_id` and visit."""
     concept = next(column for column in rows.columns if column.endswith("concept_id"))
-    shown = (concept, "visit_occurrence_id") if "visit_occurrence_id" in rows.columns else ()
-    return rows.select(rows.columns[0], ORIGIN, *shown).withColumnsRenamed(
-        {rows.columns[0]: "row_id", concept: "concept_id"}
-    )
+    shown = (f"{concept} AS concept_id", "visit_occurrence_id") if "visit_occurrence_id" in rows.columns else ()
+    return rows.selectExpr(f"{rows.columns[0]} AS row_id", ORIGIN, *shown)

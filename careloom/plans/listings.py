@@ -116,11 +116,10 @@ def check_concept_class(
     """List the mapped rows whose concept is of another class than a stored rule expects, once for each such rule."""
     inputs = Inputs(spark, source, vocabulary, rules)
     data = Dataset(inputs.model(tables))
-    classes = inputs["check_rules"].where("check_name = 'fkClass'").select(
-        "rule_id", "table_name", "field_name", "expected"
-    )
+    column = ("table_name", "field_name")
+    classes = inputs["check_rules"].where("check_name = 'fkClass'").select("rule_id", *column, "expected")
     fields = defaultdict(list)
-    for table, field in classes.select("table_name", "field_name").distinct().collect():
+    for table, field in classes.select(*column).distinct().collect():
         if data.type_of(table, field) in NUMBERS:
             fields[table].append(field)
     if not fields:

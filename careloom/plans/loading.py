@@ -31,8 +31,8 @@ def load_raw_export(
 ) -> DataFrame:
     """Load a raw export without losing a row, a column or a character, replacing earlier loads.
 
-    Columns that no schema declares are kept as text.
-    Where no field holds a line break, turn `multiline` off so that large files are read in parallel.
+    Columns that no schema declares are kept as text. Where no field holds a line break, turn
+    `multiline` off so that large files are read in parallel.
     """
     folder = Folder(spark, source, Dialect(multiline=multiline))
 
@@ -73,17 +73,12 @@ def load_changing_deliveries(
         for name in sorted(ENROLMENTS.keys() ^ set(text.columns))
     ]
     warehouse = Warehouse(spark, target)
-    typed = (conform(text, ENROLMENTS | undeclared).selectExpr(f"{number} AS delivery", "*") for number, text in texts.items())
-    stored = warehouse.write("payer_transitions", union_all(typed))
-    records = stored.withColumnsRenamed({"start_date": "start_ts", "end_date": "stop_ts"}).drop(*undeclared)
-    warehouse.write_all(
-        {
-            "stg_payer_transitions": stage_payer_transitions(
-                records.selectExpr("*", "'payer_transitions' AS source_file")
-            ),
-            "delivery_columns": literal_rows(spark, changes, declare("delivery:int column_name finding")),
-        }
-    )
+    numbered = union_all((text.selectExpr(f"{number} AS delivery", "*") for number, text in texts.items()), ragged=True)
+    stored = warehouse.write("payer_transitions", conform(numbered, {"delivery": "int"} | ENROLMENTS | undeclared))
+    records = stored.drop(*undeclared).withColumnsRenamed({"start_date": "start_ts", "end_date": "stop_ts"})
+    staged = stage_payer_transitions(records.selectExpr("*", "'payer_transitions' AS source_file"))
+    findings = literal_rows(spark, changes, declare("delivery:int column_name finding"))
+    warehouse.write_all({"stg_payer_transitions": staged, "delivery_columns": findings})
     warehouse.commit()
     return stored
 

@@ -46,7 +46,7 @@ class Dataset:
 
     @classmethod
     def read(cls, inputs: Inputs, tables: Sequence[str] = ()) -> "Dataset":
-        """Some or all delivered model tables. Checks make several passes, so delimited text is parsed and stored once."""
+        """Some or all delivered model tables. Text is parsed and stored once, as checks make several passes."""
         model, vocabulary = together(lambda: inputs.model(tables), inputs.vocabulary)
         texts = {name: text for name in model if (text := inputs.text(name))}
         texts = dict(zip(texts, in_parallel(materialize, texts.values())))

@@ -173,12 +173,9 @@ def misordered_dates(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]
             fault, limit = faults.later_than(quoted(rule.other_field), quoted(field)), quoted(rule.other_field)
         else:
             return None
-        named = ", ".join(
-            constants(rule_id=rule.rule_id, check_name=rule.check_name, table_name=table, field_name=field)
-        )
-        return f"IF({fault}, struct({named}, {midnight(quoted(field))} AS date_value, {
-            midnight(limit)
-        } AS limit_value), NULL)"
+        named = constants(rule_id=rule.rule_id, check_name=rule.check_name, table_name=table, field_name=field)
+        dates = [f"{midnight(quoted(field))} AS date_value", f"{midnight(limit)} AS limit_value"]
+        return f"IF({fault}, struct({', '.join(named + dates)}), NULL)"
 
     for table, group in _grouped(filter(entry, rules), lambda rule: rule.table_name).items():
         yield _with_limits(data, table, group).selectExpr(

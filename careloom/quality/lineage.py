@@ -40,9 +40,8 @@ def write_traced_model(inputs: Inputs, warehouse: Warehouse) -> None:
 
     def with_origin(name: str, rows: DataFrame) -> DataFrame:
         file = "source_file" if "source_file" in rows.columns else literal(name)
-        return rows.drop(ORIGIN).selectExpr(
-            "*", f"struct({file} AS file, monotonically_increasing_id() AS number) AS {ORIGIN}"
-        )
+        origin = f"struct({file} AS file, monotonically_increasing_id() AS number) AS {ORIGIN}"
+        return rows.drop(ORIGIN).selectExpr("*", origin)
 
     raw = inputs.tables(*_TRACED_TABLES)
     stored = warehouse.write_all({f"raw_{name}": with_origin(name, rows) for name, rows in raw.items()})
@@ -126,11 +125,8 @@ def trace_findings(warehouse: Warehouse, concept: DataFrame) -> DataFrame:
             "isStandardValidConcept": f"{faults.concept_fault('main_concept')} IS NOT NULL",
         }
         violated = ", ".join(f"IF({fault}, '{check}', NULL)" for check, fault in checks.items())
-        found = rows.selectExpr(
-            *constants(table_name=table), f"explode(array_compact(array({violated}))) AS check_name", f"{
-                table
-            }_id AS row_id"
-        )
+        check_names = f"explode(array_compact(array({violated}))) AS check_name"
+        found = rows.selectExpr(*constants(table_name=table), check_names, f"{table}_id AS row_id")
         return materialize(found).join(warehouse.read(f"origins_{table}").select("row_id", ORIGIN), "row_id")
 
     raw = union_all(

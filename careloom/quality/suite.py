@@ -135,11 +135,8 @@ def _runnable(data: Dataset, rules: DataFrame, checks: Sequence[str]) -> DataFra
         return rules.where(f"{one_of('check_name', checks)} AND {on_model}")
     severity = recode("check_name", {name: check.severity for name, check in CHECKS.items()})
     level_fits = f"(check_level <=> 'CONCEPT') = ({one_of('check_name', SCOPES)})"
-    return rules.where(
-        f"severity = {severity} AND (severity != 'characterization' OR {level_fits}) AND (severity = 'fatal' OR {
-            on_model
-        })"
-    )
+    filed = rules.where(f"severity = {severity} AND (severity != 'characterization' OR {level_fits})")
+    return filed.where(f"severity = 'fatal' OR {on_model}")
 
 
 def _collect_questions(rules: DataFrame) -> list[Row]:

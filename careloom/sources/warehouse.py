@@ -109,9 +109,9 @@ class Warehouse:
         With `part_of_row` the table is split, so that readers can skip parts. No rows add no folder.
         """
         labelled = rows.selectExpr("*", f"{part_of_row or literal('all')} AS {_PART}")
-        written = self._write_parts(
-            labelled.hint("rebalance", _PART) if part_of_row else labelled, self._new_folder(name)
-        )
+        if part_of_row:
+            labelled = labelled.hint("rebalance", _PART)
+        written = self._write_parts(labelled, self._new_folder(name))
         earlier = self._folders(name)
         self._register(name, rows, earlier | {f"{part}#{len(earlier):08d}": folder for part, folder in written.items()})
         return self._read_folders(name, list(written.values()))

@@ -81,6 +81,7 @@ TABLES = {
 
 ON_CONDITION = (CONDITION, "condition_concept_id")
 ON_START = (CONDITION, "condition_start_date")
+ON_VISIT_END = (VISIT, "visit_end_date")
 ON_TEST = (MEASUREMENT, "measurement_concept_id")
 
 # Check, table, field, parameters, and the expected violations and denominator.
@@ -126,9 +127,9 @@ CASES = [
     ("plausibleValueLow", *ON_START, {"bound": 3.0}, (0, 0)),
     ("plausibleValueHigh", MEASUREMENT, "value_as_number", {"bound": 5.0}, (2, 5)),
     ("plausibleStartBeforeEnd", VISIT, "visit_start_date", {"other_field": "visit_end_date"}, (1, 5)),
-    ("plausibleTemporalAfter", VISIT, "visit_end_date", {"other_field": "visit_start_date"}, (1, 5)),
+    ("plausibleTemporalAfter", *ON_VISIT_END, {"other_field": "visit_start_date"}, (1, 5)),
     ("plausibleTemporalAfter", *ON_START, {"other_table": VISIT, "other_field": "visit_start_date"}, (2, 8)),
-    ("plausibleTemporalAfter", VISIT, "visit_end_date", {"other_table": VISIT, "other_field": "visit_start_date"}, (1, 5)),
+    ("plausibleTemporalAfter", *ON_VISIT_END, {"other_table": VISIT, "other_field": "visit_start_date"}, (1, 5)),
     ("plausibleAfterBirth", *ON_START, {}, (1, 8)),
     ("plausibleBeforeDeath", *ON_START, {}, (1, 8)),
     ("plausibleDuringLife", *ON_START, {"bound": 10.0}, (2, 8)),
@@ -246,7 +247,8 @@ def test_lifetime_rules_run_however_they_are_filed_and_list_their_rows(spark, mo
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_every_class_rule_of_a_field_is_listed(spark, model, tmp_path, order):
-    classes = [as_rule(place, "fkClass", *ON_CONDITION, {"expected": one}, None) for place, one in enumerate(["Disorder", "Finding"])]
+    expected = enumerate(["Disorder", "Finding"])
+    classes = [as_rule(place, "fkClass", *ON_CONDITION, {"expected": one}, None) for place, one in expected]
     listed = listings.check_concept_class(spark, model, rules=write_tables(tmp_path, check_rules=classes[::order]))
     assert bag(listed.select("rule_id", "row_id")) == bag([(0, 6), (1, 4), (1, 5), (1, 7), (1, 8)])
 

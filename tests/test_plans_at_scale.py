@@ -59,7 +59,7 @@ def test_building_and_checking_need_no_broadcast_python_or_global_window(spark,
 
 @pytest.fixture(scope="module")
 def runs_without_broadcasts(spark, small, tmp_path_factory) -> dict[str, Future]:
-    """Every job on the smallest data with broadcasts off, compared with its SQL if it has any. Several run at a time."""
+    """Every job on the smallest data with broadcasts off, compared with its SQL if it has any."""
     statements, defective = Statements(), str(tmp_path_factory.mktemp("defective"))
 
     def run(name: str) -> int:
@@ -100,8 +100,8 @@ def test_facts_are_sampled_once_and_narrowed_code_maps_are_broadcast(spark, smal
 def test_spreading_a_many_to_many_join_changes_no_result(spark, monkeypatch, nulls_match):
     monkeypatch.setattr(joins, "_PAIRS_PER_TASK", 50)
     sides = [[(key, number % 7) for number in range(size) for key in (1, None, number)] for size in (30, 20)]
-    pairs = pair_join(frame(spark, "key:int a:int", sides[0]), frame(spark, "key:int b:int", sides[1]), ["key"], nulls_match=nulls_match)
-    assert bag(pairs) == bag(
+    left, right = frame(spark, "key:int a:int", sides[0]), frame(spark, "key:int b:int", sides[1])
+    assert bag(pair_join(left, right, ["key"], nulls_match=nulls_match)) == bag(
         (key, a, b) for key, a in sides[0] for other, b in sides[1] if key == other and (nulls_match or key is not None)
     )
 

@@ -126,7 +126,11 @@ def model(tmp_path_factory) -> str:
 
 def test_coverage_goes_on_over_adjoining_days_but_not_over_a_gap(spark, export):
     assert bag(staging.coverage_spans(spark, export)) == bag(
-        [("ann", day(1), day(30), 3, 2, None), ("ann", day(32), day(32), 1, 0, 1), ("stranger", day(1), day(1), 1, 1, None)]
+        [
+            ("ann", day(1), day(30), 3, 2, None),
+            ("ann", day(32), day(32), 1, 0, 1),
+            ("stranger", day(1), day(1), 1, 1, None),
+        ]
     )
 
 
@@ -158,14 +162,15 @@ def test_a_vocabulary_row_is_listed_once_per_fault(spark, tmp_path):
         tmp_path,
         concept=rows(f"concept_id concept_name {validity}", (1, "", day(1), day(1)), (2, None, day(2), day(1))),
         concept_relationship=rows(
-            f"concept_id_1 concept_id_2 relationship_id {validity}", (1, 2, "Is a", day(1), day(1)), (
-                0, 9, "Is a", day(2), day(1)
-            )
+            f"concept_id_1 concept_id_2 relationship_id {validity}",
+            (1, 2, "Is a", day(1), day(1)),
+            (0, 9, "Is a", day(2), day(1)),
         ),
     )
+    link_faults = ("reversed_dates", "unknown_concept_1", "unknown_concept_2")
     assert bag(vocabulary.vocabulary_audit(spark, source)) == bag(
         [("concept", fault, 2, None, None) for fault in ("missing_name", "reversed_dates")]
-        + [("concept_relationship", fault, 0, 9, "Is a") for fault in ("reversed_dates", "unknown_concept_1", "unknown_concept_2")]
+        + [("concept_relationship", fault, 0, 9, "Is a") for fault in link_faults]
     )
 
 
@@ -192,7 +197,8 @@ def test_a_marked_medication_leads_to_every_exposure_of_its_code_and_day(spark,
         (
             "observation",
             "observation_source_concept_id value_as_string visit_occurrence_id",
-            [*[(0, None, None)] * 2, (10, "10", 1), (10, "9", 1), (10, "tall", 1), (20, None, 1), (20, None, None), (12, None, None)],
+            [*[(0, None, None)] * 2, (10, "10", 1), (10, "9", 1), (10, "tall", 1)]
+            + [(20, None, 1), (20, None, None), (12, None, None)],
         ),
         (
             "condition_occurrence",
@@ -210,7 +216,8 @@ def test_events_of_one_moment_are_numbered_by_their_other_columns(spark, export,
 def test_unmapped_values_are_ranked_by_rows_and_then_by_code_point(spark, model):
     field = "condition_source_value"
     assert bag(profiles.unmapped_source_values(spark, model)) == bag(
-        [(field, "b", 2, 2, 1, 1), (field, "B", 1, 1, 1, 2), (field, "a", 1, 2, 1, 3), ("unit_source_value", " cm", 1, 1, 1, 1)]
+        [(field, "b", 2, 2, 1, 1), (field, "B", 1, 1, 1, 2), (field, "a", 1, 2, 1, 3)]
+        + [("unit_source_value", " cm", 1, 1, 1, 1)]
     )
 
 
