@@ -74,9 +74,8 @@ class BytePairCodec:
             known.clear()
         new = [chunk for chunk in distinct if chunk not in known]
         known.update(zip(new, self._encode_chunks([chunk.decode() for chunk in new])))
-        packed, offsets = byte_view(
-            pa.array([known[chunk] for chunk in distinct], pa.large_binary()).take(coded.indices)
-        )
+        encodings = pa.array([known[chunk] for chunk in distinct], pa.large_binary())
+        packed, offsets = byte_view(encodings.take(coded.indices))
         return pa.ListArray.from_arrays(pa.array(offsets[bounds] // 4, pa.int32()), packed.view(np.int32))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -86,9 +85,8 @@ class BytePairCodec:
         bounds = offsets_of(token_ids.value_lengths().to_numpy())
         if spellings.null_count:
             spellings, bounds = spellings.drop_null(), offsets_of(np.asarray(spellings.is_valid()))[bounds]
-        joined = pc.binary_join(
-            pa.LargeListArray.from_arrays(bounds, spellings), pa.scalar(self._joint, spellings.type)
-        )
+        lists = pa.LargeListArray.from_arrays(bounds, spellings)
+        joined = pc.binary_join(lists, pa.scalar(self._joint, spellings.type))
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     @cached_property

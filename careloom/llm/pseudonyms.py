@@ -21,6 +21,7 @@ _ROUNDS = 10
 # The years 1900 to 2099 have 17 * 4297 days, so two symbols cover them exactly.
 _FIRST_DAY, _DAY_RADICES = "DATE'1900-01-01'", (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
+_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
 _SYMBOL = literal(r"[\p{L}0-9]")
 
 
@@ -139,9 +140,7 @@ _FORMATS = (
     _Format("date", "", rf"\d\d\.\d\d\.{_YEAR}", pseudonym=_date("dd.MM.yyyy")),
     _Format("iban", "[A-Z]{2}", r"\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)", r"\b", _iban),
     _Format("secret", "AKIA|ASIA", r"[A-Z\d]{16}"),
-    _Format(
-        "secret", r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])""", r"[\w+/-]{8,256}"
-    ),
+    _Format("secret", _SECRET_LABEL, r"[\w+/-]{8,256}"),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in _FORMATS))
 

@@ -93,13 +93,9 @@ def _quoted_messages(parsed: DataFrame) -> DataFrame:
     passage = "array_join(transform(lines, line -> IF(line.level = level, line.body, '')), '\\n')"
     cut = levels.selectExpr("message", "conv_id", "level", f"explode(split({passage}, {_SENTENCE_END})) AS sentence")
     normal = f"lower(regexp_replace(sentence, {_NOT_A_WORD}, ''))"
-    sentences = materialize(
-        cut.selectExpr("*", f"explode(array({normal})) AS letters")
-        .where("letters != ''")
-        .selectExpr(
-            "message", "level", "xxhash64(conv_id) AS thread", "xxhash64(letters) AS digest", "length(letters) AS weight"
-        )
-    )
+    worded = cut.selectExpr("*", f"explode(array({normal})) AS letters").where("letters != ''")
+    hashes = "xxhash64(conv_id) AS thread", "xxhash64(letters) AS digest"
+    sentences = materialize(worded.selectExpr("message", "level", *hashes, "length(letters) AS weight"))
     keys = ["thread", "digest"]
     originals = materialize(aggregate(sentences.where("level = 0"), keys, "min(message) AS original"))
     traced = lookup_join(sentences.where("level > 0"), originals, keys).where("original < message")

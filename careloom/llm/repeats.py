@@ -164,9 +164,8 @@ def _contested_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes whose window has the same hash as one of another document, and their segments."""
     windows = np.diff(offsets) - width + 1
-    is_window = np.repeat(
-        np.tile([True, False], len(windows)), np.column_stack([windows, 0 * windows + width - 1]).ravel()
-    )
+    stretches = np.column_stack([windows, np.full_like(windows, width - 1)]).ravel()
+    is_window = np.repeat(np.tile([True, False], len(windows)), stretches)
     position_bits = len(data).bit_length()
     keys = [np.empty(0, np.uint64)]
     for first in range(0, len(data) - width + 1, _HASHED_BYTES):

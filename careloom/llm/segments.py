@@ -45,10 +45,8 @@ def cut_segments(docs: pa.RecordBatch, width: int, hot_anchors: np.ndarray) -> I
         owners = np.searchsorted(offsets, first + starts, side="right") - 1
         whole = first + starts + lengths <= offsets[owners + 1]
         starts, lengths, anchors, owners = starts[whole], lengths[whole], anchors[whole], owners[whole]
-        columns = [ids[owners], variants[owners], first + starts - offsets[owners], lengths]
-        yield pa.table(
-            [*columns, anchors.view(np.int64), _copy_out(block, starts, lengths)], [*PLACE, "anchor", "text"]
-        )
+        columns = [ids[owners], variants[owners], first + starts - offsets[owners], lengths, anchors.view(np.int64)]
+        yield pa.table([*columns, _copy_out(block, starts, lengths)], [*PLACE, "anchor", "text"])
 
 
 def pack(places: np.ndarray, text: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:

@@ -35,7 +35,13 @@ _CONTROL_CHARACTERS = re.compile(r"[\x00-\x20\x7f]")
 _SAMPLED_BYTES = 1 << 14
 
 _INDEX = pa.schema(
-    {"page_id": pa.int64(), "record_type": pa.string(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+    {
+        "page_id": pa.int64(),
+        "record_type": pa.string(),
+        "archive": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+    }
 )
 _RECORDS = pa.schema(
     {

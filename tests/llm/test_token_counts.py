@@ -52,8 +52,8 @@ def test_every_row_of_the_histogram(histogram):
 def test_limits_between_and_beyond_the_lengths(histogram):
     limits = [0, 1, 6, 7, 8, 1024, 4096, 10**10]
     assert bag(truncated_totals(histogram, limits, ["source"])) == bag(
-        (group, cut, sum(one > cut for one in lengths), sum(min(one, cut) for one in lengths), len(lengths), sum(lengths))
-        for group, lengths in GROUPS.items()
+        (group, cut, sum(one > cut for one in sizes), sum(min(one, cut) for one in sizes), len(sizes), sum(sizes))
+        for group, sizes in GROUPS.items()
         for cut in limits
     )
 
