@@ -12,6 +12,7 @@ from careloom.operators import intervals, joins
 from careloom.operators.frames import per_key
 from careloom.operators.joins import lookup_join, pair_join
 from careloom.plans import builds, listings, tables
+from careloom.runtime import materialize
 from careloom.sources.inputs import Inputs
 from careloom.statements import Statements
 from tests.support import assert_equals_sql, bag, day, frame, settings
@@ -61,12 +62,12 @@ def test_building_and_checking_need_no_broadcast_python_or_global_window(spark,
 def runs_without_broadcasts(spark, small, tmp_path_factory) -> dict[str, Future]:
     """Every job on the smallest data with broadcasts off, compared with its SQL if it has any."""
     statements, defective = Statements(), str(tmp_path_factory.mktemp("defective"))
+    options = {"build_cdm_with_defects": {"target": defective}, "describe_issues": {"rules": small}}
 
     def run(name: str) -> int:
-        options = {"target": defective} if name == "build_cdm_with_defects" else {}
         if name in ON_DEFECTIVE_MODEL:
             runs["build_cdm_with_defects"].result()
-        result = JOBS[name](spark, defective if name in ON_DEFECTIVE_MODEL else small, **options)
+        result = JOBS[name](spark, defective if name in ON_DEFECTIVE_MODEL else small, **options.get(name, {}))
         return assert_equals_sql(result, statements[name], small) if name in statements else len(result.collect())
 
     runs: dict[str, Future] = {}
@@ -116,7 +117,7 @@ def test_a_town_without_streets_is_spread_over_tasks(spark):
     blanks = (f"string(NULL) AS {name}" for name in ("birth_date", "gender", "race", "ethnicity", "street_address"))
     patients = spark.range(2000, numPartitions=1).selectExpr("string(id) AS patient_id", *blanks, *town)
     homes = spark.range(500, numPartitions=1).selectExpr("id AS location_id", "string(NULL) AS address_1", *town)
-    assert largest_share(dimensions.patient_locations(patients, homes)) < 0.55
+    assert largest_share(dimensions.patient_locations(materialize(patients), materialize(homes))) < 0.55
 
 
 def test_one_persons_visits_of_one_day_are_spread_over_tasks(spark):
@@ -154,9 +155,10 @@ def test_copies_of_one_row_are_spread_without_adaptive_execution(spark):
     assert max(tasks.values()) < 10_000
 
 
-def test_a_listing_reads_only_the_columns_it_needs(spark, small):
+def test_a_listing_reads_only_the_columns_it_needs(spark, small, written_plans):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(listings.check_before_death(spark, small)))
+        listings.check_before_death(spark, small)
+    scans = re.findall(r"ReadSchema: struct<(.*)>", "\n".join(written_plans))
     assert len(scans) == 4
     assert all(len(scan.split(",")) <= 4 for scan in scans)
 
