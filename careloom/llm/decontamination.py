@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from careloom.llm.arrays import run_bounds, spread
+from careloom.llm.arrays import mix, run_bounds, spread
 from careloom.llm.batches import TEXT, slices
-from careloom.llm.latent import LatentSpace, Passages, plain_words, signed_terms, sum_rows, unit_rows
+from careloom.llm.latent import LatentSpace, Passages, plain_words, signed_terms, sum_rows, unit_rows, without_repeats
 from careloom.llm.sieve import sift
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import join_nulls_equal
@@ -36,9 +37,10 @@ _MATCHES = "doc_id bigint, item_id bigint, cosine double, lcs_share double, answ
 class Evidence:
     """What it takes to call a passage a copy of an item, or of a piece of a long item.
 
-    A passage is a candidate from `cosine` on. It is a copy if `lcs_share` of the piece's words occur around
-    it in order, or `lcs_share_with_answer` of them and also the item's answer. Either way `min_words` must
-    match, so shorter items, which any text may hold by chance, are never reported.
+    A passage is a candidate from `cosine` on, or from less for a piece too light to dominate a passage. It is
+    a copy if `lcs_share` of the piece's words occur around it in order, or `lcs_share_with_answer` of them
+    and also the item's answer. Either way `min_words` must match, so shorter items, which any text may hold
+    by chance, are never reported.
     """
 
     cosine: float = 0.42
@@ -82,7 +84,9 @@ def drop_contaminated(
     return join_nulls_equal(doubtful, found, keys, "left_anti").union(clean).select("document.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, space: LatentSpace, evidence: Evidence, block_bytes: int) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, space: LatentSpace, evidence: Evidence, block_bytes: int
+) -> DataFrame:
     answer = "make_valid_utf8(coalesce(string(answer), ''))" if "answer" in benchmark.columns else "''"
     items = benchmark.selectExpr("CAST(item_id AS BIGINT)", f"{TEXT} AS text", f"{answer} AS answer").distinct()
     size = aggregate(items, [], "coalesce(sum(8 + octet_length(text) + octet_length(answer)), 0)").first()[0]
@@ -114,11 +118,15 @@ class _ItemIndex:
         self._lengths, self._words_to_end = counts * (places + 1) // n_pieces - begins, counts - begins
 
         pieces, columns = spread(self._lengths)
-        self._words = np.zeros((len(self._items), _PIECE_WORDS), np.uint64)
-        self._words[pieces, columns] = hashes
+        self._patterns = Patterns(hashes, self._lengths)
         terms = np.full((len(self._items), longest), 2 * len(space.vectors))
         terms[pieces, columns] = signed_terms(hashes, len(space.vectors))
-        self._directions = unit_rows(sum_rows(space.signed_vectors(), terms))
+        vectors = sum_rows(space.signed_vectors(), without_repeats(terms, len(space.vectors)))
+        self._directions = unit_rows(vectors)
+        weights = np.square(vectors).sum(axis=1)
+        passage_weight = 2 * space.block_words * weights.sum() / max(len(hashes), 1)
+        least_cosines = evidence.cosine * np.sqrt(np.minimum(weights / passage_weight, 1))
+        self._least_cosines = np.where(self._lengths < evidence.min_words, np.inf, least_cosines).astype(np.float32)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The confirmed matches in some documents."""
@@ -153,11 +161,11 @@ class _ItemIndex:
         for first in range(0, len(passages.firsts) if len(self._directions) else 0, step):
             firsts = passages.firsts[first : first + step]
             blocks = sum_rows(self._signed_vectors, passages.blocks[firsts[0] : firsts[-1] + 2])
-            cosines = (unit_rows((blocks[:-1] + blocks[1:])[firsts - firsts[0]]) @ self._directions.T).ravel()
-            close = np.flatnonzero(cosines >= self._evidence.cosine)
+            cosines = unit_rows((blocks[:-1] + blocks[1:])[firsts - firsts[0]]) @ self._directions.T
+            close = np.flatnonzero(cosines >= self._least_cosines)
             for start in range(0, len(close), _VERIFIED_AT_ONCE):
-                some = close[start : start + _VERIFIED_AT_ONCE]
-                yield first + some // len(self._directions), some % len(self._directions), cosines[some]
+                numbers, pieces = np.divmod(close[start : start + _VERIFIED_AT_ONCE], len(self._directions))
+                yield first + numbers, pieces, cosines[numbers, pieces]
 
     def _confirm(
         self,
@@ -174,7 +182,7 @@ class _ItemIndex:
         starts = bounds[owners] + passages.offsets[numbers]
         begins = np.maximum(starts - lengths, bounds[owners])
         ends = np.minimum(starts + passage_words + lengths, bounds[owners + 1])
-        common = common_subsequences(self._words[pieces], hashes, begins, ends)
+        common = self._patterns.common_subsequences(pieces, hashes, begins, ends)
         shares = np.where(common >= evidence.min_words, common / lengths, 0)
 
         answered = np.zeros(len(pieces), bool)
@@ -187,15 +195,26 @@ class _ItemIndex:
         return owners[copied], self._items[pieces[copied]], cosines[copied], shares[copied], answered[copied]
 
 
-def common_subsequences(patterns: np.ndarray, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of each pattern and its stretch of `words`.
-
-    A pattern is a row of 64 word hashes, filled up with zeros. A column of the usual table fits one number,
-    which an addition advances by a word (Crochemore, Iliopoulos, Pinzon and Reid, 2001).
-    """
-    unmatched = np.full(len(patterns), np.iinfo(np.uint64).max, np.uint64)
-    for step in range(int((ends - begins).max(initial=0))):
-        equal = patterns == words[np.minimum(begins + step, ends - 1), None]
-        matches = np.packbits(equal, bitorder="little").view("<u8") * (begins + step < ends)
-        unmatched = (unmatched + (unmatched & matches)) | (unmatched & ~matches)
-    return np.bitwise_count(~unmatched).astype(np.int64)
+class Patterns:
+    """Sequences of up to 64 word hashes, indexed by where in each of them a word stands."""
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray):
+        numbers, places = spread(lengths)
+        codes, keys = pd.factorize(words + mix(numbers))
+        self._keys, self._places = pd.Index(keys), np.zeros(len(keys) + 1, np.uint64)
+        np.bitwise_or.at(self._places, codes, np.uint64(1) << places.astype(np.uint64))
+
+    def common_subsequences(
+        self, numbers: np.ndarray, words: np.ndarray, begins: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The length of the longest common subsequence of each numbered pattern and its stretch of `words`.
+
+        A column of the usual table fits one number, which an addition advances by a word (Crochemore,
+        Iliopoulos, Pinzon and Reid, 2001).
+        """
+        positions = begins + np.arange((ends - begins).max(initial=0))[:, None]
+        keys = words.take(positions, mode="clip") + mix(numbers)
+        unmatched = np.full(len(numbers), np.iinfo(np.uint64).max, np.uint64)
+        for matches in self._places[self._keys.get_indexer(keys.ravel())].reshape(keys.shape) * (positions < ends):
+            unmatched = (unmatched + (unmatched & matches)) | (unmatched & ~matches)
+        return np.bitwise_count(~unmatched).astype(np.int64)

@@ -21,7 +21,8 @@ from careloom.runtime import materialize, scratch_space
 
 _OVERSAMPLING = 8
 _PASSAGES_PER_TASK = 20_000
-_ROWS_PER_SUM = 1024
+_PASSAGES_PER_ROW = 1024
+_ROWS_PER_SUM = 256
 _SAMPLE_STEPS = 1 << 40
 
 
@@ -52,7 +53,8 @@ class Passages:
         gaps = block_bounds[:-1] * block_words - offsets_of(counts)[:-1]
         blocks[np.arange(len(hashes)) + np.repeat(gaps, counts)] = signed_terms(hashes, features)
         owners, places = spread(np.maximum(n_blocks - 1, 0))
-        return cls(blocks.reshape(-1, block_words), block_bounds[owners] + places, owners, places * block_words)
+        blocks = without_repeats(blocks.reshape(-1, block_words), features)
+        return cls(blocks, block_bounds[owners] + places, owners, places * block_words)
 
     def terms(self) -> np.ndarray:
         """One row of signed terms per passage."""
@@ -77,11 +79,18 @@ def signed_terms(hashes: np.ndarray, features: int) -> np.ndarray:
     return ((hashes >> 32) * (2 * features) >> 32).astype(np.int32)
 
 
+def without_repeats(terms: np.ndarray, features: int) -> np.ndarray:
+    """Rows of terms with padding in place of repeats, so that a word said over and over can't drown the others."""
+    terms = np.sort(terms, axis=1)
+    terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = 2 * features
+    return terms
+
+
 def sum_rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each row of `terms`, the sum of the matrix rows that it names."""
     sums = np.empty((len(terms), matrix.shape[1]), matrix.dtype)
-    for first in range(0, len(terms), _ROWS_PER_SUM // 4):
-        some = slice(first, first + _ROWS_PER_SUM // 4)
+    for first in range(0, len(terms), _ROWS_PER_SUM):
+        some = slice(first, first + _ROWS_PER_SUM)
         np.add.reduce(matrix.take(terms[some].T, axis=0), axis=0, out=sums[some])
     return sums
 
@@ -118,16 +127,15 @@ def fit_latent_space(
         # The padding bucket counts every passage.
         seen = np.zeros(features + 1, np.int64)
         for terms in passages(batches):
-            buckets = np.sort(terms >> 1, axis=1)
-            buckets[:, 1:][buckets[:, 1:] == buckets[:, :-1]] = features
+            buckets = without_repeats(terms & ~1, features) >> 1
             seen[:-1] += np.bincount(buckets.ravel(), minlength=features + 1)[:-1]
             seen[-1] += len(terms)
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "passages": seen[seen > 0]})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms in passages(batches):
-            parts = [terms[first : first + _ROWS_PER_SUM].tobytes() for first in range(0, len(terms), _ROWS_PER_SUM)]
-            yield pa.record_batch({"terms": pa.array(parts, pa.binary())})
+            parts = np.array_split(terms, 1 + len(terms) // _PASSAGES_PER_ROW)
+            yield pa.record_batch({"terms": [part.tobytes() for part in parts]})
 
     frequencies = np.zeros(features + 1)
     counts = aggregate(texts.mapInArrow(count, "bucket bigint, passages bigint"), ["bucket"], "sum(passages)")
@@ -146,9 +154,11 @@ def fit_latent_space(
             basis = np.linalg.qr(image)[0]
             image = weights * _gram_product(sample, weights * basis, 2 * block_words)
     squares, rotation = np.linalg.eigh(basis.T @ image)
-    directions = np.where(image.any(axis=1)[:, None], basis @ rotation[:, : -rank - 1 : -1], random[:, :rank])
-    vectors = (weights * unit_rows(directions)).astype(np.float32)
-    return LatentSpace(vectors, np.sqrt(squares[: -rank - 1 : -1].clip(0)), block_words)
+    singular_values = np.sqrt(squares[: -rank - 1 : -1].clip(0))
+    # Passages are folded in as rows of U. In A·V, all those of one language would look alike.
+    folding = basis @ rotation[:, : -rank - 1 : -1] / singular_values.clip(1)
+    directions = np.where(image.any(axis=1)[:, None], folding, random[:, :rank])
+    return LatentSpace((weights * unit_rows(directions)).astype(np.float32), singular_values, block_words)
 
 
 def _signed(matrix: np.ndarray) -> np.ndarray:

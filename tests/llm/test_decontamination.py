@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from careloom.llm import jobs
-from careloom.llm.decontamination import common_subsequences, drop_contaminated, find_contamination
+from careloom.llm.decontamination import Patterns, drop_contaminated, find_contamination
 from careloom.llm.latent import Passages, fit_latent_space, plain_words
 from tests.llm.texts import documents, prose, sample_rows
 from tests.support import bag, frame, sample_data
@@ -40,8 +40,9 @@ def test_subsequences_equal_those_of_the_table(pattern, words):
         above = row.copy()
         for at, wanted in enumerate(pattern):
             row[at + 1] = above[at] + 1 if word == wanted else max(row[at], above[at + 1])
-    padded = np.array([pattern + [0] * (64 - len(pattern))] * 2, np.uint64)
-    found = common_subsequences(padded, np.array(words, np.uint64), np.array([0, 0]), np.array([len(words), 1]))
+    patterns = Patterns(np.array(pattern * 2, np.uint64), np.array([len(pattern)] * 2))
+    stretches = np.array([0, 0]), np.array([len(words), 1])
+    found = patterns.common_subsequences(np.arange(2), np.array(words, np.uint64), *stretches)
     assert found.tolist() == [row[-1], words[0] in pattern]
 
 
@@ -59,7 +60,9 @@ def test_singular_values_are_those_of_the_whole_matrix(spark):
 
 def test_exactly_the_items_in_the_sample_are_found(spark, space, items):
     texts, wanted = sample_rows("documents", "doc_id", "text"), [(item, plain(text)) for item, text in items.collect()]
-    held = [(number, item) for number, text in texts for whole in [plain(text)] for item, part in wanted if part in whole]
+    held = [
+        (number, item) for number, text in texts for whole in [plain(text)] for item, part in wanted if part in whole
+    ]
     found = find_contamination(documents(spark, texts), items, space, block_bytes=6000)
     assert len(held) > 15 and bag(found.select("doc_id", "item_id")) == bag(held)
 
@@ -92,7 +95,8 @@ def test_odd_rows(spark, space):
     listed = [(1, short), (1, short), (None, " ".join(long)), (2, None), (3, ""), (4, "the of")]
     benchmark = frame(spark, "item_id text", listed)
     clean = [(1, None), (2, ""), (3, "?!"), (4, "the of"), (None, "harmless"), (5, "same id, clean text")]
-    leaks = [(5, short), (5, short), (None, short), (6, " ".join(prose(4, 150_000) + long[200:290]))]
+    spam = " spam " * 30
+    leaks = [(5, short), (5, short), (None, spam + short + spam), (6, " ".join(prose(4, 150_000) + long[200:290]))]
     docs = documents(spark, clean + leaks).selectExpr("*", "'mine' AS text_hash")
     found = find_contamination(docs, benchmark, space)
     assert bag(found.select("doc_id", "item_id")) == bag([(5, 1), (5, 1), (None, 1), (6, None)])
