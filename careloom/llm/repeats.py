@@ -186,9 +186,9 @@ def _contested_suffixes(
 
 
 def _joined_spans(doc_ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Rows of spans in which those that touch are joined. None of the given ones lies inside another."""
-    order = np.lexsort([starts, variants, doc_ids])
-    doc_ids, variants, starts, ends = doc_ids[order], variants[order], starts[order], ends[order]
+    """Rows of spans in which those that touch are joined. Sorting starts and ends apart leaves their union as it is."""
+    by_start, by_end = (np.lexsort([side, variants, doc_ids]) for side in (starts, ends))
+    doc_ids, variants, starts, ends = doc_ids[by_start], variants[by_start], starts[by_start], ends[by_end]
     bounds = run_bounds(doc_ids, variants, np.cumsum(starts > np.roll(ends, 1)))
     firsts, lasts = bounds[:-1], bounds[1:] - 1
     columns = [doc_ids[firsts], variants[firsts], starts[firsts], ends[lasts]]
