@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from careloom.llm.arrays import byte_view, cut_bytes, mix, offsets_of, run_bounds, unite
+from careloom.llm.sieve import sift
 from careloom.llm.tiles import map_tiles
 from careloom.llm.words import spaced_words
 from careloom.operators.frames import aggregate
@@ -88,7 +89,8 @@ def candidate_links(signed: DataFrame, forest: Forest, block_size: int) -> DataF
     sizes = aggregate(leaves, ["group"], "count(*) AS size").where("size > 1")
     subtrees = materialize(sizes.selectExpr("group", f"ceil(size / {block_size}) AS blocks"))
     sketches = signed.selectExpr("doc_id", f"substr(signature, 1, {forest.symbols}) AS sketch")
-    members = lookup_join(leaves, subtrees, ["group"]).join(sketches, "doc_id")
+    accompanied, _ = sift(leaves, subtrees, "group")
+    members = lookup_join(accompanied, subtrees, ["group"]).join(sketches, "doc_id")
     least_agreement = forest.least_agreement()
     return map_tiles(
         members, lambda tiles, bounds: _climb(tiles, bounds, forest, least_agreement), "doc_id bigint, root bigint"

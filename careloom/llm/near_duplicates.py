@@ -21,7 +21,7 @@ from careloom.llm.sieve import sift
 from careloom.llm.storage import releasing_shuffles
 from careloom.llm.tiles import map_tiles
 from careloom.llm.words import spaced_words
-from careloom.operators.frames import aggregate
+from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize, tidy
 
@@ -46,25 +46,19 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), *, block_size
     identified = docs.where("doc_id IS NOT NULL").selectExpr(
         "CAST(doc_id AS BIGINT)", f"{_DIGEST} AS digest", "octet_length(text) AS n_bytes", f"{TEXT} AS text"
     )
-    signed = annotate(
-        identified, "text", lambda texts: [forest.sign(texts)], {"signature": "binary"}, identified.columns[:-1]
-    )
     with releasing_shuffles(docs.sparkSession):
-        chosen = aggregate(signed, ["doc_id"], "min(struct(digest, n_bytes, signature)) AS chosen")
-        documents = materialize(chosen.select("doc_id", "chosen.*"))
-        measures = "min(doc_id) AS doc_id", "count(*) AS copies", "min(n_bytes) AS n_bytes"
-        texts = materialize(aggregate(documents.where("length(signature) > 0"), ["digest"], *measures))
-        originals = materialize(documents.select("doc_id", "signature").join(texts, "doc_id", "left_semi"))
-        neighbourhoods = connected_components(candidate_links(originals, forest, block_size)).toDF("doc_id", "group")
-        verified = materialize(_verify(identified, materialize(texts.join(neighbourhoods, "doc_id")), forest, block_size))
+        documents, signed = _distinct_texts(identified, forest)
+        texts = signed.drop("signature")
+        neighbourhoods = connected_components(candidate_links(signed, forest, block_size)).toDF("doc_id", "group")
+        members = materialize(texts.join(neighbourhoods, "doc_id"))
+        verified = materialize(_verify(identified, members, forest, block_size))
         classes = connected_components(verified.select("doc_id", "root")).toDF("doc_id", "class_id")
         links = aggregate(verified, ["doc_id"], "sum(links) AS links")
-        linked_texts = materialize(
-            texts.join(classes.join(links, "doc_id"), "doc_id", "left")
-            .selectExpr("digest", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
-            .where("n_links > 0")
+        judged = texts.join(classes.join(links, "doc_id"), "doc_id", "left").selectExpr(
+            "digest", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
         )
-    return lookup_join(documents.select("doc_id", "digest"), linked_texts, ["digest"], "left").selectExpr(
+        linked_texts = materialize(judged.where("n_links > 0"))
+    return lookup_join(documents, linked_texts, ["digest"], "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -80,12 +74,26 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return leaders.select("document.*").union(unique.select("document.*"))
 
 
+def _distinct_texts(identified: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """Each document's `digest`, and each text with words once: its first `doc_id`, `copies`, size and `signature`."""
+    kept = identified.drop("text").columns
+    signed = materialize(annotate(identified, "text", lambda some: [forest.sign(some)], {"signature": "binary"}, kept))
+    documents = materialize(aggregate(signed, ["doc_id"], "min(digest) AS digest"))
+    texts = aggregate(
+        union_all([documents, signed.drop("doc_id")], ragged=True),
+        ["digest"],
+        "count(doc_id) AS copies",
+        *(f"min({name}) AS {name}" for name in ("doc_id", "n_bytes", "signature")),
+    )
+    return documents, materialize(texts.where("copies > 0 AND length(signature) > 0"))
+
+
 def _verify(identified: DataFrame, members: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     """For each tile and linked text: its `links` to documents in that tile, and the `root` of what they connect."""
     blocks = f"ceil(greatest(count(*) / {block_size}, least(count(*), sum(n_bytes) / {_BLOCK_BYTES}))) AS blocks"
     large = materialize(aggregate(members, ["group"], blocks).where("blocks > 1"))
-    dealt = lookup_join(members, large, ["group"], "left").join(identified, ["doc_id", "digest"])
-    dealt = dealt.dropDuplicates(["doc_id", "digest"])
+    wanted = sift(identified, members)[0].select("doc_id", "digest", "text").dropDuplicates(["doc_id", "digest"])
+    dealt = lookup_join(members, large, ["group"], "left").join(wanted, ["doc_id", "digest"])
     return map_tiles(
         dealt.selectExpr("group", "coalesce(blocks, 1) AS blocks", "doc_id", "copies", "text"),
         lambda tiles, bounds: _link_tiles(tiles, bounds, forest),

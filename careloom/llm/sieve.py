@@ -1,6 +1,6 @@
-"""Spare most documents a join that concerns only a few of them.
+"""Spare most rows a join that concerns only a few of them.
 
-A list of ids may be too large to broadcast, yet shuffling the whole corpus to meet it is the costliest step
+A list of ids may be too large to broadcast, yet shuffling a whole table to meet it is the costliest step
 of a job. A bitmap of the ids' hashes has a fixed greatest size, and whatever it rules out needs no join.
 """
 
@@ -15,10 +15,10 @@ _BITS_PER_ID = 16
 _MOST_PAGES = 1 << 14
 
 
-def sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `doc_id` may be among those of the stored table `listed`, and those whose id surely isn't."""
+def sift(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `key` may be among those of the stored table `listed`, and those whose surely isn't."""
     pages = min(1 + listed.count() * _BITS_PER_ID // _PAGE_BITS, _MOST_PAGES)
-    slot = f"pmod(xxhash64(CAST(doc_id AS BIGINT)), {pages * _PAGE_BITS})"
+    slot = f"pmod(xxhash64(CAST({key} AS BIGINT)), {pages * _PAGE_BITS})"
     page, bit = f"{slot} DIV {_PAGE_BITS} AS _page", f"int({slot} % {_PAGE_BITS})"
     bitmap = aggregate(listed, [page], f"bitmap_construct_agg({bit}) AS _bits")
     byte = f"int(conv(hex(substr(_bits, shiftright({bit}, 3) + 1, 1)), 16, 10))"
