@@ -2,7 +2,7 @@
 
 Texts are cut into blocks of a few words, and a passage is two consecutive blocks, so passages overlap by
 half. The SVD follows Halko, Martinsson and Tropp (2011): tasks multiply their passages with a thin matrix,
-Spark adds the products, and only that thin matrix is factored on the driver.
+Spark adds the products, and only that thin matrix is factored in one place.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +20,7 @@ from careloom.operators.frames import aggregate
 from careloom.runtime import materialize, scratch_space
 
 _OVERSAMPLING = 8
+_NEGLIGIBLE = 1e-6
 _PASSAGES_PER_TASK = 20_000
 _PASSAGES_PER_ROW = 1024
 _ROWS_PER_SUM = 256
@@ -142,23 +143,30 @@ def fit_latent_space(
     for bucket, frequency in counts.collect():
         frequencies[bucket] = frequency
     total = int(frequencies[-1])
-    weights = np.log((total + 2) / (frequencies[:-1, None] + 1))
+    weights = np.log((total + 2) / (frequencies[:-1, None] + 1)).astype(np.float32)
 
     steps = _SAMPLE_STEPS * fit_passages // max(total, fit_passages)
     sample = texts.where(f"pmod(xxhash64(text), {_SAMPLE_STEPS}) < {steps}").mapInArrow(pack, "terms binary")
-    random = np.random.default_rng(0).standard_normal((features, rank + _OVERSAMPLING))
+    random = np.random.default_rng(0).standard_normal((features, rank + _OVERSAMPLING), np.float32)
     with scratch_space(docs.sparkSession):
         sample = materialize(sample).repartition(1 + min(total, fit_passages) // _PASSAGES_PER_TASK)
         image = weights * _gram_product(sample, weights * random, 2 * block_words)
         for _ in range(power_iterations + 1):
-            basis = np.linalg.qr(image)[0]
+            basis = _orthonormal(image)
             image = weights * _gram_product(sample, weights * basis, 2 * block_words)
     squares, rotation = np.linalg.eigh(basis.T @ image)
     singular_values = np.sqrt(squares[: -rank - 1 : -1].clip(0))
     # Passages are folded in as rows of U. In A·V, all those of one language would look alike.
     folding = basis @ rotation[:, : -rank - 1 : -1] / singular_values.clip(1)
     directions = np.where(image.any(axis=1)[:, None], folding, random[:, :rank])
-    return LatentSpace((weights * unit_rows(directions)).astype(np.float32), singular_values, block_words)
+    return LatentSpace(weights * unit_rows(directions), singular_values, block_words)
+
+
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of a tall matrix's columns, with zero columns for the rank that it lacks."""
+    squares, rotation = np.linalg.eigh(matrix.T @ matrix)
+    lengths = np.sqrt(np.where(squares > _NEGLIGIBLE * squares[-1], squares, np.inf))
+    return matrix @ (rotation / lengths)
 
 
 def _signed(matrix: np.ndarray) -> np.ndarray:
@@ -169,7 +177,7 @@ def _signed(matrix: np.ndarray) -> np.ndarray:
 
 def _gram_product(sample: DataFrame, matrix: np.ndarray, passage_words: int) -> np.ndarray:
     """AᵀA times `matrix`, where A holds the signed term counts of the sampled passages."""
-    (features, width), matrix = matrix.shape, matrix.astype(np.float32)
+    features, width = matrix.shape
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed, product = _signed(matrix), np.zeros((width, features))
@@ -179,17 +187,17 @@ def _gram_product(sample: DataFrame, matrix: np.ndarray, passage_words: int) ->
             for sums, column in zip(product, sum_rows(signed, terms).T.astype(np.float64, order="C")):
                 by_term = np.bincount(flat, np.repeat(column, passage_words), len(signed))
                 sums += by_term[:-1:2] - by_term[1::2]
-        for number, sums in enumerate(product):
+        for number, sums in enumerate(product.astype(np.float32)):
             yield pa.record_batch({"number": [number], "sums": [sums.tobytes()]})
 
     def add(partial: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(features)
         for batch in partial:
-            sums += sum(map(np.frombuffer, batch["sums"].to_pylist()))
-        yield pa.record_batch({"number": batch["number"][:1], "sums": [sums.tobytes()]})
+            sums = sum((np.frombuffer(part, np.float32) for part in batch["sums"].to_pylist()), sums)
+        yield pa.record_batch({"number": batch["number"][:1], "sums": [sums.astype(np.float32).tobytes()]})
 
     schema = "number bigint, sums binary"
-    product = np.zeros((features, width))
+    product = np.zeros((features, width), np.float32)
     for number, sums in sample.mapInArrow(multiply, schema).groupBy("number").applyInArrow(add, schema).collect():
-        product[:, number] = np.frombuffer(sums)
+        product[:, number] = np.frombuffer(sums, np.float32)
     return product
