@@ -33,6 +33,8 @@ _HASHED_BYTES = 1 << 16
 # The sample for hot anchors has this much text per bucket. An anchor is hot if it would fill half a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 1 << 14
 _HOT_SHARE = 0.5
+# With this many of the heaviest dealt apart, no other anchor can have a millionth of the corpus.
+_MOST_HOT_ANCHORS = 1 << 20
 
 _SPANS = "doc_id bigint, variant bigint, start bigint, end bigint"
 _RESULT = (
@@ -87,10 +89,7 @@ def _segment_tables(batches: Iterable[pa.RecordBatch], width: int, hot_anchors:
 
 
 def _hot_anchors(texts: DataFrame, width: int, bytes_per_bucket: float) -> np.ndarray:
-    """The anchors that would crowd a bucket, by a sample. There are at most about two per bucket.
-
-    They decide only where suffixes are sorted, not the result.
-    """
+    """The anchors that would crowd a bucket, by a sample. They decide where suffixes are sorted, not the result."""
     none = np.empty(0, np.uint64)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +99,8 @@ def _hot_anchors(texts: DataFrame, width: int, bytes_per_bucket: float) -> np.nd
     fraction = _SAMPLE_BYTES_PER_BUCKET / max(bytes_per_bucket, _SAMPLE_BYTES_PER_BUCKET)
     sampled = texts.sample(fraction=fraction, seed=0).mapInArrow(weigh, "anchor bigint, length bigint")
     loads = aggregate(sampled, ["anchor"], f"sum(length - {width - 1}) AS windows")
-    hot = loads.where(f"windows >= {_HOT_SHARE * _SAMPLE_BYTES_PER_BUCKET}").select("anchor").collect()
-    return np.sort(np.array([row.anchor for row in hot], np.int64).view(np.uint64))
+    hot = loads.where(f"windows >= {_HOT_SHARE * _SAMPLE_BYTES_PER_BUCKET}").orderBy("windows", ascending=False)
+    return np.sort(np.array([row.anchor for row in hot.take(_MOST_HOT_ANCHORS)], np.int64).view(np.uint64))
 
 
 def _is_later(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
