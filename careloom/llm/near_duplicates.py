@@ -37,7 +37,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), *, block_size
     Words are what stands between ASCII white space, in lower case. Two documents are linked if their sets
     of shingles have at least the forest's `threshold` as Jaccard similarity. `n_links` counts the documents
     that one is linked to, exact copies included. A class is all that links connect, named by its least id.
-    At most twice `block_size` texts meet in one task at a time, which doesn't affect the result.
+    About twice `block_size` texts at most meet in one tile, which doesn't affect the result.
 
     A text with too few words is a single shingle. One that is null or has no words is linked to nothing.
     Rows without `doc_id` are left out. Rows that share one are a single document, and if their texts differ,

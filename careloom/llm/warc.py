@@ -97,7 +97,9 @@ def write_archives(
         "count(*) AS copies",
     )
     originals = materialize(shared.where("copies > 1").select("content", "original"))
-    records = lookup_join(pages, originals, ["content"], "left").selectExpr(
+    # In a fixed order, every attempt of a task writes the same bytes, so the index fits whichever file stays.
+    ordered = lookup_join(pages, originals, ["content"], "left").sortWithinPartitions("page_id", "url", "content")
+    records = ordered.selectExpr(
         "page_id", "url", "IF(original.page_id <=> page_id, NULL, original) AS original", "payload"
     )
     sample = [_record(page, date)[1] for page in _sample(pages, training_records)]
