@@ -82,9 +82,14 @@ class Dataset:
             return f"try_cast({quoted(column)} AS BIGINT)"
         return "CAST(NULL AS BIGINT)"
 
+    def key_of(self, table: str) -> str:
+        """The column that names a row: the one that the model declares first, wherever it was delivered."""
+        declared = next(iter(DECLARED.get(table, ())), None)
+        return declared if self.has(table, declared) else self[table].columns[0]
+
     def row_id(self, table: str) -> str:
-        """An expression for what names a row: the column that the model declares first, if that is an id."""
-        return self.as_id(table, next(iter(DECLARED.get(table) or self._types[table])))
+        """An expression for the key column's value, if that is an id."""
+        return self.as_id(table, self.key_of(table))
 
     def with_ids(self, table: str, *columns: str) -> DataFrame:
         """The table with some id columns read as BIGINT, ready to be joined on them."""

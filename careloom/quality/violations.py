@@ -1,7 +1,7 @@
 """List the rows that break a check, for many tables and fields at once.
 
 `fields` maps each table's name to the columns to check. Results name the `table_name`, the
-`field_name` and the `row_id`: the table's first column, if that is an id. Repeated rows are listed repeatedly.
+`field_name` and the `row_id`: the table's key column, if that is an id. Repeated rows are listed repeatedly.
 """
 
 from collections import defaultdict
@@ -113,14 +113,15 @@ def reversed_periods(tables: Tables, ends: Mapping[str, Mapping[str, str]]) -> D
 
 
 def repeated_keys(tables: Tables) -> DataFrame:
-    """Non-null first-column values that occur more than once, with their numbers of rows and of different rows."""
+    """Non-null keys that occur more than once, with their numbers of rows and of different rows."""
     keys = union_all(rows.selectExpr(*_identity(table, rows)) for table, rows in tables.items())
     counted = aggregate(keys.where("row_id IS NOT NULL"), ["table_name", "row_id"], "count(*) AS copies")
     repeated = materialize(counted.where("copies > 1"))
 
     def variants(table: str, rows: DataFrame) -> DataFrame:
-        own = repeated.where(f"table_name = {literal(table)}").selectExpr(f"row_id AS {quoted(rows.columns[0])}")
-        clashing = lookup_join(rows, own, rows.columns[:1], "left_semi")
+        key = Dataset({table: rows}).key_of(table)
+        own = repeated.where(f"table_name = {literal(table)}").selectExpr(f"row_id AS {quoted(key)}")
+        clashing = lookup_join(rows, own, [key], "left_semi")
         return count_copies(clashing, "_copies").selectExpr(*_identity(table, rows), "_copies")
 
     return aggregate(
@@ -132,14 +133,14 @@ def repeated_keys(tables: Tables) -> DataFrame:
 
 
 def orphans(tables: Tables, parents: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Values that the first column of their parent table lacks. `parents` maps columns to tables."""
+    """Values that the key column of their parent table lacks. `parents` maps columns to tables."""
     children: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
     for table, links in parents.items():
         for field, parent in links.items():
             children[parent][table].append(field)
 
     def orphans_of(parent: str) -> DataFrame:
-        keys = tables[parent].selectExpr(f"{quoted(tables[parent].columns[0])} AS value").distinct()
+        keys = tables[parent].selectExpr(f"{quoted(Dataset(tables).key_of(parent))} AS value").distinct()
         cells = _cells(tables, children[parent])
         return _with_faulty_values(cells, ["value"], lambda values: values.join(keys, "value", "left_anti"))
 
