@@ -189,7 +189,7 @@ def test_a_ready_made_code_map_is_used_as_delivered(spark, tmp_path):
 
 
 def test_a_built_model_is_a_source_for_the_listings(spark, export, built):
-    missing = listings.check_foreign_keys(spark, built.root, vocabulary=export).collect()
+    missing = listings.check_foreign_keys(spark, built.root, vocabulary=export, tables=[]).collect()
     assert ("cdm_cdm_source", "cdm_version_concept_id", None, 756265) in map(tuple, missing)
     assert all(row.field_name.endswith("concept_id") for row in missing)
 
