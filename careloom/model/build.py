@@ -55,7 +55,12 @@ RECIPES: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "stg_patient_locations": (dimensions.patient_locations, "stg_patients", "stg_locations"),
     "stg_visits": (visits.roll_up_visits, "stg_encounters"),
     "stg_linked_encounters": (visits.link_encounters, "stg_encounters", "stg_visits"),
-    "stg_encounter_context": (visits.encounter_context, "stg_linked_encounters", "stg_provider_ids"),
+    "stg_encounter_context": (
+        visits.encounter_context,
+        "stg_encounters",
+        "stg_linked_encounters",
+        "stg_provider_ids",
+    ),
     "stg_visit_dimension": (
         visits.visit_dimension,
         "stg_visits",

@@ -95,10 +95,10 @@ def provider_ids(providers: DataFrame) -> DataFrame:
     return assign_ids(providers, ["provider_source_value"], "provider_id")
 
 
-def with_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
+def with_provider(rows: DataFrame, providers: DataFrame, sample: KeySample | None = None) -> DataFrame:
     """Swap `provider_source_value` for `provider_id`, which is null for an unknown provider."""
     keys = providers.selectExpr("provider_source_value", "provider_id")
-    return lookup_join(rows, keys, ["provider_source_value"], "left").drop("provider_source_value")
+    return lookup_join(rows, keys, ["provider_source_value"], "left", sample=sample).drop("provider_source_value")
 
 
 def provider(providers: DataFrame, sites: DataFrame) -> DataFrame:

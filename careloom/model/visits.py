@@ -122,9 +122,10 @@ def rank_visit_candidates(encounters: DataFrame, visits: DataFrame) -> DataFrame
     return pairs.selectExpr("encounter_id", *_CANDIDATE, f"CAST({place} AS BIGINT) AS visit_rank")
 
 
-def encounter_context(linked: DataFrame, providers: DataFrame) -> DataFrame:
+def encounter_context(encounters: DataFrame, linked: DataFrame, providers: DataFrame) -> DataFrame:
     """What an event inherits from its encounter: the visit and the provider, either possibly null."""
-    return with_provider(linked.selectExpr("encounter_id", "visit_occurrence_id", "provider_source_value"), providers)
+    links = linked.selectExpr("encounter_id", "visit_occurrence_id", "provider_source_value")
+    return with_provider(links, providers, KeySample(encounters, "provider_source_value"))
 
 
 def visit_dimension(
