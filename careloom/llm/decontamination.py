@@ -3,7 +3,7 @@
 Every passage of the corpus is placed in a latent semantic space (`careloom.llm.latent`) and compared by
 cosine with the benchmark, which goes to the tasks in blocks of bounded size. A candidate is confirmed by
 the longest common subsequence of words, and a looser match by the item's answer standing next to it.
-The corpus is never shuffled.
+The search shuffles no document.
 """
 
 from collections.abc import Iterable, Iterator
