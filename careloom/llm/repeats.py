@@ -28,7 +28,7 @@ from careloom.operators.joins import shuffle_partitions
 from careloom.runtime import materialize
 
 # A task holds this many bytes of segments before it reduces their copies.
-_HELD_BYTES = 32 << 20
+_HELD_BYTES = 16 << 20
 _HASHED_BYTES = 1 << 16
 # The sample for hot anchors has this much text per bucket. An anchor is hot if it would fill half a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 1 << 14
@@ -125,7 +125,7 @@ def _parcels(segments: pa.Table, buckets: int) -> pa.RecordBatch:
     data, offsets = byte_view(segments["text"].take(order[included]))
     bounds = run_bounds(targets[order])
     byte_bounds = offsets[offsets_of(included)[bounds]]
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=3)
     packed = [
         pack(places[first:end], data[first_byte:end_byte], compressor)
         for (first, end), (first_byte, end_byte) in zip(pairwise(bounds), pairwise(byte_bounds))
