@@ -8,6 +8,7 @@ node. So only the subtrees at that depth are ever built, each in whichever task
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from careloom.llm.arrays import byte_view, cut_bytes, mix, offsets_of, run_bounds, unite
+from careloom.llm.components import connected_components
 from careloom.llm.sieve import sift
-from careloom.llm.tiles import map_tiles
+from careloom.llm.tiles import map_blocks, map_tiles
 from careloom.llm.words import spaced_words
 from careloom.operators.frames import aggregate
 from careloom.operators.joins import lookup_join
@@ -25,6 +27,7 @@ from careloom.runtime import materialize
 
 # The chance that a pair at the threshold is turned down for agreeing on too few symbols.
 _SCREEN_RISK = 1e-9
+_LINKS = "doc_id bigint, root bigint"
 
 
 @dataclass(frozen=True)
@@ -75,11 +78,13 @@ class Forest:
         return cut_bytes(signatures.ravel(), offsets_of(2 * self.symbols * (words.counts > 0))).cast(pa.binary())
 
 
-def candidate_links(signed: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Links between `doc_id`s through which every candidate pair of the stored `signature`s is connected.
+def neighbourhoods(signed: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The connected components of the candidate pairs among the stored `signature`s, with `doc_id`s as nodes.
 
-    Two texts are candidates if they share a prefix in some tree and agree on enough of all symbols. Only
-    spanning links are returned, not the pairs. Subtrees of over `block_size` texts are searched in tiles.
+    Two texts are candidates if they share a prefix in some tree and agree on enough of all symbols. Tasks
+    return spanning links, not pairs. A subtree of over `block_size` texts is first searched block by block.
+    As the blocks differ from tree to tree, that alone connects a crowd of near copies, and only the texts
+    left outside the subtree's largest component have to meet the other blocks too.
     """
     nodes = []
     for tree, depth in enumerate(forest.shortest_prefixes()):
@@ -91,10 +96,31 @@ def candidate_links(signed: DataFrame, forest: Forest, block_size: int) -> DataF
     sketches = signed.selectExpr("doc_id", f"substr(signature, 1, {forest.symbols}) AS sketch")
     accompanied, _ = sift(leaves, subtrees, "group")
     members = lookup_join(accompanied, subtrees, ["group"]).join(sketches, "doc_id")
-    least_agreement = forest.least_agreement()
-    return map_tiles(
-        members, lambda tiles, bounds: _climb(tiles, bounds, forest, least_agreement), "doc_id bigint, root bigint"
+    members = members.selectExpr("group", "pmod(xxhash64(doc_id, tree), blocks) AS block", "doc_id", "tree", "sketch")
+    climb = partial(_climb, forest=forest, least_agreement=forest.least_agreement())
+    components = connected_components(map_blocks(members, climb, _LINKS))
+
+    crowded = subtrees.where("blocks > 1").select("group")
+    if crowded.isEmpty():
+        return components
+    components, crowded = materialize(components), materialize(crowded)
+    members = _settle_largest(lookup_join(sift(leaves, crowded, "group")[0], crowded, ["group"]), components, block_size)
+    return connected_components(components.union(map_tiles(members.join(sketches, "doc_id"), climb, _LINKS)))
+
+
+def _settle_largest(leaves: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """The leaves, ready for tiles: in each subtree, those of the component with the most leaves are `settled`."""
+    placed = leaves.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = materialize(placed.selectExpr("group", "doc_id", "tree", "coalesce(component, doc_id) AS component"))
+    subtrees = aggregate(
+        aggregate(placed, ["group", "component"], "count(*) AS size"),
+        ["group"],
+        "max(struct(size, component)).component AS largest",
+        f"ceil(max(size) / {block_size}) AS settled_blocks",
+        f"ceil((sum(size) - max(size)) / {block_size}) AS open_blocks",
     )
+    planned = lookup_join(placed, materialize(subtrees), ["group"])
+    return planned.selectExpr("* EXCEPT (component, largest)", "component = largest AS settled")
 
 
 def _climb(tiles: pa.Table, bounds: np.ndarray, forest: Forest, least_agreement: int) -> pa.RecordBatch:

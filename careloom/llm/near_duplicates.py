@@ -2,42 +2,46 @@
 
 Exact copies are counted and stand as one text. An LSH forest gathers the texts into neighbourhoods of
 possible near copies, and within each neighbourhood the similarities are computed exactly, from the words
-themselves. Tasks report counts and spanning links, so pairs never become rows, and a neighbourhood of any
-size is spread over tiles.
+themselves. Tasks report counts and spanning links, so pairs never become rows.
+
+A neighbourhood too large for one task is a crowd. One pass settles its core, the texts that provably need
+no comparison with each other, and only the rest are compared with everyone, in tiles.
 """
 
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from careloom.llm.arrays import offsets_of, row_codes, run_bounds, unite
+from careloom.llm import jaccard
 from careloom.llm.batches import TEXT, annotate
 from careloom.llm.components import connected_components
-from careloom.llm.lsh_forest import Forest, candidate_links
+from careloom.llm.lsh_forest import Forest, neighbourhoods
 from careloom.llm.sieve import sift
 from careloom.llm.storage import releasing_shuffles
-from careloom.llm.tiles import map_tiles
-from careloom.llm.words import spaced_words
+from careloom.llm.tiles import map_blocks, map_tiles
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize, tidy
 
 _DIGEST = f"unhex(sha2({TEXT}, 256))"
 _BLOCK_BYTES = 2 << 20
-_MATRIX_CELLS = 1 << 22
+# This many texts of a crowd go to all its blocks, as their common measure.
+_PANEL_SEATS = 7
 
 
 @tidy
-def similarity_classes(docs: DataFrame, forest: Forest = Forest(), *, block_size: int = 1024) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, forest: Forest = Forest(), *, count_links: bool = True, block_size: int = 1024
+) -> DataFrame:
     """Each `doc_id` with its `class_id` and `n_links`.
 
     Words are what stands between ASCII white space, in lower case. Two documents are linked if their sets
     of shingles have at least the forest's `threshold` as Jaccard similarity. `n_links` counts the documents
     that one is linked to, exact copies included. A class is all that links connect, named by its least id.
-    About twice `block_size` texts at most meet in one tile, which doesn't affect the result.
+    About twice `block_size` texts at most meet in one tile, which doesn't affect the result. Without
+    `count_links` there is no `n_links`, and texts known to share a class aren't compared any further.
 
     A text with too few words is a single shingle. One that is null or has no words is linked to nothing.
     Rows without `doc_id` are left out. Rows that share one are a single document, and if their texts differ,
@@ -49,23 +53,23 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), *, block_size
     with releasing_shuffles(docs.sparkSession):
         documents, signed = _distinct_texts(identified, forest)
         texts = signed.drop("signature")
-        neighbourhoods = connected_components(candidate_links(signed, forest, block_size)).toDF("doc_id", "group")
-        members = materialize(texts.join(neighbourhoods, "doc_id"))
-        verified = materialize(_verify(identified, members, forest, block_size))
+        members = materialize(texts.join(neighbourhoods(signed, forest, block_size).toDF("doc_id", "group"), "doc_id"))
+        verified = _verify(identified, members, forest, block_size, count_links)
         classes = connected_components(verified.select("doc_id", "root")).toDF("doc_id", "class_id")
         links = aggregate(verified, ["doc_id"], "sum(links) AS links")
         judged = texts.join(classes.join(links, "doc_id"), "doc_id", "left").selectExpr(
             "digest", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
         )
         linked_texts = materialize(judged.where("n_links > 0"))
-    return lookup_join(documents, linked_texts, ["digest"], "left").selectExpr(
+    classified = lookup_join(documents, linked_texts, ["digest"], "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row, with all its columns, for the least `doc_id` of each class. Rows without an id all stay."""
-    followers = similarity_classes(docs, forest).where("doc_id != class_id").select("doc_id")
+    followers = similarity_classes(docs, forest, count_links=False).where("doc_id != class_id").select("doc_id")
     repeated = aggregate(docs, ["doc_id"], "count(doc_id) AS copies").where("copies > 1").select("doc_id")
     packed = docs.selectExpr("doc_id", f"{_DIGEST} AS digest", "struct(*) AS document")
     doubtful, unique = sift(packed, materialize(followers.union(repeated)))
@@ -88,59 +92,64 @@ def _distinct_texts(identified: DataFrame, forest: Forest) -> tuple[DataFrame, D
     return documents, materialize(texts.where("copies > 0 AND length(signature) > 0"))
 
 
-def _verify(identified: DataFrame, members: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """For each tile and linked text: its `links` to documents in that tile, and the `root` of what they connect."""
-    blocks = f"ceil(greatest(count(*) / {block_size}, least(count(*), sum(n_bytes) / {_BLOCK_BYTES}))) AS blocks"
-    large = materialize(aggregate(members, ["group"], blocks).where("blocks > 1"))
+def _verify(identified: DataFrame, members: DataFrame, forest: Forest, block_size: int, count_links: bool) -> DataFrame:
+    """Rows for each linked text. Their `links` add up to its own, and their `root`s connect its class."""
+    crowds = materialize(aggregate(members, ["group"], f"{_blocks(block_size)} AS blocks").where("blocks > 1"))
+    members = materialize(lookup_join(members, crowds, ["group"], "left"))
+    few = _with_text(members.where("blocks IS NULL"), identified)
+    few = few.selectExpr("group", "0L AS block", "doc_id", "copies", "text")
+    links = materialize(map_blocks(few, partial(jaccard.link_tiles, forest=forest), jaccard.LINKS))
+    if crowds.isEmpty():
+        return links
+    settled = materialize(_settle_cores(members.where("blocks IS NOT NULL"), identified, forest, count_links))
+    return links.union(materialize(_link_crowds(settled, forest, block_size)))
+
+
+def _blocks(block_size: int, condition: str = "TRUE") -> str:
+    """An aggregate for the number of blocks that the texts which meet `condition` need."""
+    count, size = f"count_if({condition})", f"sum(IF({condition}, n_bytes, 0))"
+    return f"ceil(greatest({count} / {block_size}, least({count}, {size} / {_BLOCK_BYTES})))"
+
+
+def _with_text(members: DataFrame, identified: DataFrame) -> DataFrame:
     wanted = sift(identified, members)[0].select("doc_id", "digest", "text").dropDuplicates(["doc_id", "digest"])
-    dealt = lookup_join(members, large, ["group"], "left").join(wanted, ["doc_id", "digest"])
-    return map_tiles(
-        dealt.selectExpr("group", "coalesce(blocks, 1) AS blocks", "doc_id", "copies", "text"),
-        lambda tiles, bounds: _link_tiles(tiles, bounds, forest),
-        "doc_id bigint, root bigint, links bigint",
+    return members.join(wanted, ["doc_id", "digest"])
+
+
+def _settle_cores(members: DataFrame, identified: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """The crowds' texts. Those `settled` are all linked to each other or, without `count_links`, all connected."""
+    is_core = jaccard.near_the_centre if count_links else jaccard.connected_to_the_hub
+    seat = f"pmod(hash(doc_id), {_PANEL_SEATS})"
+    panels = aggregate(members, ["group", seat], "min_by(doc_id, xxhash64(doc_id)) AS doc_id")
+    seated = _with_text(members, identified).join(panels.selectExpr("doc_id", "TRUE AS seated"), "doc_id", "left")
+    home = "pmod(xxhash64(doc_id), blocks)"
+    dealt = seated.selectExpr(
+        f"explode(IF(seated, sequence(0L, blocks - 1), array({home}))) AS block",
+        f"{home} AS home",
+        "seated IS NOT NULL AS in_panel",
+        *(kept := ["group", "doc_id", "copies", "n_bytes", "text"]),
     )
 
+    def settle(tiles: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+        marked = tiles.select(kept).append_column("settled", pa.array(is_core(tiles, bounds, forest)))
+        at_home = marked.filter(tiles["block"].to_numpy() == tiles["home"].to_numpy())
+        return pa.record_batch([column.combine_chunks() for column in at_home.columns], schema=at_home.schema)
 
-def _link_tiles(tiles: pa.Table, bounds: np.ndarray, forest: Forest) -> pa.RecordBatch:
-    doc_ids, copies, blocks = (tiles[name].to_numpy() for name in ("doc_id", "copies", "block"))
-    is_diagonal = tiles["low_block"].to_numpy() == tiles["high_block"].to_numpy()
-    sizes, owners, columns = _shared_shingles(tiles["text"], bounds, forest.shingle_words)
-    roots, links = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-    cell_bounds = offsets_of(np.bincount(owners, minlength=len(tiles)))[bounds]
-    for (first, end), (first_cell, end_cell) in zip(pairwise(bounds), pairwise(cell_bounds)):
-        if first_cell == end_cell:
-            continue
-        tile, cells = slice(first, end), slice(first_cell, end_cell)
-        common = _overlaps(owners[cells] - first, columns[cells] - columns[first_cell], end - first)
-        linked = common / (sizes[tile, None] + sizes[tile] - common) >= forest.threshold
-        np.fill_diagonal(linked, False)
-        roots[tile] = first + unite(np.arange(end - first), *np.nonzero(np.triu(linked)))
-        # Two texts of one block meet in many tiles, and count only in that block's own.
-        links[tile] = (linked & (is_diagonal[first] | (blocks[tile, None] != blocks[tile]))) @ copies[tile]
-    found = links > 0
-    return pa.record_batch({"doc_id": doc_ids[found], "root": doc_ids[roots[found]], "links": links[found]})
-
-
-def _shared_shingles(texts: pa.ChunkedArray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Each text's number of distinct shingles, and the text and column of those it shares within its tile.
-
-    Columns ascend, and those of one tile are consecutive.
-    """
-    words = spaced_words(pc.utf8_lower(texts))
-    owners, word_columns = words.shingles(words.codes(), size)
-    tile_of_text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    cells = np.sort(row_codes([tile_of_text[owners], *word_columns]) * len(texts) + owners)
-    shingles, owners = np.divmod(cells[run_bounds(cells)[:-1]], len(texts))
-    is_shared = np.bincount(shingles) > 1
-    shared = is_shared[shingles]
-    return np.bincount(owners), owners[shared], offsets_of(is_shared)[shingles[shared]]
-
-
-def _overlaps(rows: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
-    """How many columns every two of `count` rows have in common, given the set cells by ascending column."""
-    common = np.zeros((count, count))
-    for first, end in pairwise(run_bounds(columns // (_MATRIX_CELLS // count))):
-        incidence = np.zeros((count, columns[end - 1] - columns[first] + 1), np.float32)
-        incidence[rows[first:end], columns[first:end] - columns[first]] = 1
-        common += incidence @ incidence.T
-    return common
+    schema = "group bigint, doc_id bigint, copies bigint, n_bytes int, text string, settled boolean"
+    return map_blocks(dealt, settle, schema)
+
+
+def _link_crowds(texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The links within each core, by counting, and all others by comparison."""
+    crowds = aggregate(
+        texts,
+        ["group"],
+        f"{_blocks(block_size, 'NOT settled')} AS open_blocks",
+        f"{_blocks(block_size, 'settled')} AS settled_blocks",
+        "min(doc_id) FILTER (WHERE settled) AS root",
+        "sum(copies) FILTER (WHERE settled) AS core_copies",
+    )
+    texts = lookup_join(texts, materialize(crowds), ["group"])
+    counted = texts.where("settled").selectExpr("doc_id", "root", "core_copies - copies AS links").where("links > 0")
+    dealt = texts.select("group", "open_blocks", "settled_blocks", "settled", "doc_id", "copies", "text")
+    return counted.union(map_tiles(dealt, partial(jaccard.link_tiles, forest=forest), jaccard.LINKS))

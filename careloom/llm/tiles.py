@@ -1,4 +1,9 @@
-"""Compare the members of each group with each other in tasks of bounded size, without listing their pairs."""
+"""Compare the members of each group with each other in tasks of bounded size, without listing their pairs.
+
+A large group is dealt to blocks, and a tile is one block or two. `compare` gets several tiles at a time, each
+sorted by `doc_id`, with their offsets. A row's `block` is its tile's `low_block` or `high_block`. The last
+column of the members is their text or bytes.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -9,31 +14,41 @@ from pyspark.sql import DataFrame
 from careloom.llm.batches import whole_groups
 from careloom.operators.joins import shuffle_partitions
 
+Comparison = Callable[[pa.Table, np.ndarray], pa.RecordBatch]
+
 _TILE = ("group", "low_block", "high_block")
 _PORTION_BYTES = 1 << 20
 
 
-def map_tiles(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """Deal each `group` to its number of `blocks` by `doc_id`, and let every two blocks meet in a tile.
+def map_blocks(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+    """Make each `block` of each `group` a tile of its own, so that every row is moved once."""
+    return _compare_tiles(members.selectExpr("block AS low_block", "block AS high_block", "*"), compare, schema)
+
 
-    A small group has one block and so one tile. `compare` gets several tiles at a time, sorted by `doc_id`,
-    with their offsets. A row's `block` is its tile's `low_block` or `high_block`. The last column of
-    `members` is their text or bytes.
+def map_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+    """Let every two members of a `group` meet, unless both are `settled` and so need no comparison.
+
+    The settled members are dealt to the group's number of `settled_blocks` and the others to its `open_blocks`.
+    There is a tile for each open block, alone and with every other block.
     """
     payload = members.columns[-1]
-    tiled = members.selectExpr(
-        "*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
-    ).selectExpr(
+    block = "IF(settled, open_blocks + pmod(xxhash64(doc_id), settled_blocks), pmod(xxhash64(doc_id), open_blocks))"
+    others = "sequence(0L, open_blocks + IF(settled, 0, settled_blocks) - 1)"
+    dealt = members.where("open_blocks > 0").selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
+    tiled = dealt.selectExpr(
         "least(block, other) AS low_block",
         "greatest(block, other) AS high_block",
-        f"* EXCEPT (blocks, other, {payload})",
+        f"* EXCEPT (open_blocks, settled_blocks, settled, other, {payload})",
         payload,
     )
+    return _compare_tiles(tiled, compare, schema)
+
 
+def _compare_tiles(tiled: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, bounds in whole_groups(batches, _TILE, _PORTION_BYTES):
             yield compare(tiles, bounds)
 
     # Near copies compress to almost nothing, so their partitions must not be merged by size.
-    dealt = tiled.repartition(shuffle_partitions(members), *_TILE)
+    dealt = tiled.repartition(shuffle_partitions(tiled), *_TILE)
     return dealt.sortWithinPartitions(*_TILE, "doc_id").mapInArrow(compare_all, schema)

@@ -3,15 +3,18 @@
 import math
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from careloom.llm import jobs
+from careloom.llm import jaccard, jobs, lsh_forest, near_duplicates
 from careloom.llm.components import connected_components
 from careloom.llm.lsh_forest import Forest
 from careloom.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from careloom.llm.sieve import sift
+from careloom.llm.tiles import map_tiles
 from tests.llm.texts import NO_BROADCASTS, documents, prose, sample_rows
 from tests.support import bag, frame, sample_data, settings
 
@@ -87,6 +90,64 @@ def test_a_large_group_loses_no_link_across_tiles(spark, threshold):
     assert bag(found) == bag(brute_force(rows, threshold))
 
 
+def test_classes_alone_lose_no_member_of_a_loose_group(spark):
+    chance, words = random.Random(5), prose(5, 150)
+    rows = list(enumerate(edited(words, chance.randrange(1, 6), chance) for _ in range(200)))
+    found = similarity_classes(documents(spark, rows), count_links=False, block_size=16)
+    assert bag(found) == bag(row[:2] for row in brute_force(rows))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
+    tiled = []
+
+    def counting(members, *arguments):
+        tiled.append(members.where("open_blocks > 0").count())
+        return map_tiles(members, *arguments)
+
+    for module in (lsh_forest, near_duplicates):
+        monkeypatch.setattr(module, "map_tiles", counting)
+    chance, words = random.Random(6), prose(6, 150)
+    texts = [edited(words, 1, chance) for _ in range(2000)]
+    found = similarity_classes(documents(spark, enumerate(texts + texts[:100])), block_size=64)
+    assert bag(found) == bag((number, 0, 2099) for number in range(2100))
+    assert tiled == [0, 0]
+
+
+@pytest.mark.parametrize("seats", [1, 2, 3, 7])
+def test_settled_texts_of_different_tiles_are_linked_or_connected(seats):
+    chance, words = random.Random(seats), prose(7, 200)
+    panel = [edited(words, 1, chance) for _ in range(seats)]
+    blocks = [[edited(words, chance.randrange(1, 9), chance) for _ in range(20)] for _ in range(3)]
+    texts = [text for block in blocks for text in panel + block]
+    tiles = pa.table({"in_panel": [text in panel for text in texts], "text": texts})
+    bounds = np.arange(4) * (seats + 20)
+
+    def settled(mark) -> list[tuple]:
+        return brute_force(list(enumerate(set(np.array(texts)[mark(tiles, bounds, Forest())]))))
+
+    core, connected = settled(jaccard.near_the_centre), settled(jaccard.connected_to_the_hub)
+    assert all(n_links == len(core) - 1 for _, _, n_links in core) and (core or seats < 3)
+    assert {class_id for _, class_id, _ in connected} == {0} and len(connected) > len(core)
+
+
+def test_tiles_hold_every_pair_once_unless_both_are_settled(spark):
+    def list_pairs(tiles, bounds):
+        rows = tiles.to_pylist()
+        pairs = [
+            {"one": one["doc_id"], "other": other["doc_id"]}
+            for first, end in pairwise(bounds)
+            for one, other in combinations(rows[first:end], 2)
+            if one["block"] != other["block"] or one["low_block"] == one["high_block"]
+        ]
+        return pa.RecordBatch.from_pylist(pairs, pa.schema({"one": pa.int64(), "other": pa.int64()}))
+
+    members = spark.range(30).selectExpr(
+        "0L AS group", "2L AS open_blocks", "3L AS settled_blocks", "id >= 8 AS settled", "id AS doc_id", "'' AS text"
+    )
+    met = map_tiles(members, list_pairs, "one bigint, other bigint")
+    assert bag(met) == bag(pair for pair in combinations(range(30), 2) if pair[0] < 8)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
