@@ -10,6 +10,7 @@ again after it, and the suffixes of an anchor with very many different contexts
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from careloom.llm.batches import gathered, slices
 from careloom.llm.segments import PLACE, cut_segments, pack, unpack, window_hashes
 from careloom.llm.storage import releasing_shuffles
 from careloom.llm.suffix_sort import rank_suffixes
-from careloom.operators.frames import aggregate
+from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import shuffle_partitions
 from careloom.runtime import materialize
 
@@ -43,39 +44,42 @@ _RESULT = (
 )
 
 
-def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, bucket_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, bucket_bytes: int = 2 << 20, passes: int = 2) -> DataFrame:
     """Cut from each `text` every byte covered by a string of `min_bytes` that a smaller `doc_id` also has.
 
     Texts are UTF-8 bytes, strings are judged on the input, and repeats within one document stay. Each row
     gives `doc_id`, `n_bytes`, `n_removed`, the maximal removed runs as `spans` with their number `n_spans`,
     and the remaining bytes as `kept`, which may begin or end inside a character. `bucket_bytes` is how much
-    text one sort covers; it affects only memory and speed.
+    text one sort covers. The corpus is read in `passes`, each of which shuffles and sorts its share of the
+    buckets and then frees the disk. Neither setting affects the result.
 
     A null text is empty. A row without `doc_id` is neither earlier nor later than any other, and neither
     are rows that share one; each of them gets its own result. Other columns are ignored.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8.")
+    if min_bytes < 8 or passes < 1:
+        raise ValueError("min_bytes must be at least 8, and passes at least 1.")
     texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(coalesce(text, '') AS BINARY) AS text")
     measures = "coalesce(sum(length(text)), 0)", "count(doc_id) > count(DISTINCT doc_id)"
     total_bytes, ids_repeat = aggregate(texts, [], *measures).first()
     # The variant tells apart the texts of one id. It is left constant, and so free to shuffle, if ids are unique.
     texts = texts.selectExpr("doc_id", f"{'xxhash64(text)' if ids_repeat else '0L'} AS variant", "text")
     comparable = texts.where(f"doc_id IS NOT NULL AND length(text) >= {min_bytes}")
-    buckets = max(-(-total_bytes // bucket_bytes), shuffle_partitions(docs))
-    hot_anchors = _hot_anchors(comparable, min_bytes, total_bytes / buckets)
+    buckets = max(-(-total_bytes // (bucket_bytes * passes)), shuffle_partitions(docs))
+    hot_anchors = _hot_anchors(comparable, min_bytes, total_bytes / (buckets * passes))
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in _segment_tables(batches, min_bytes, hot_anchors):
+    def deal(part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segments in _segment_tables(batches, min_bytes, hot_anchors, part, passes):
             yield _parcels(segments, buckets)
 
     def sort_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _repeats_in_bucket(parcels, min_bytes)
 
-    parcels = comparable.mapInArrow(deal, "bucket bigint, places binary, text binary")
-    spans = parcels.groupBy("bucket").applyInArrow(sort_bucket, _SPANS)
+    def spans_of(part: int) -> DataFrame:
+        parcels = comparable.mapInArrow(partial(deal, part), "bucket bigint, places binary, text binary")
+        return materialize(parcels.groupBy("bucket").applyInArrow(sort_bucket, _SPANS))
+
     with releasing_shuffles(docs.sparkSession):
-        spans = materialize(spans)
+        spans = union_all(map(spans_of, range(passes)))
     listed = aggregate(
         spans.repartition("doc_id", "variant"), ["doc_id", "variant"], "collect_list(struct(start, end)) AS spans"
     )
@@ -83,8 +87,10 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, bucket_bytes: int =
     return marked.mapInArrow(lambda batches: map(_cut_spans, slices(batches)), _RESULT)
 
 
-def _segment_tables(batches: Iterable[pa.RecordBatch], width: int, hot_anchors: np.ndarray) -> Iterator[pa.Table]:
-    tables = (table for batch in slices(batches) for table in cut_segments(batch, width, hot_anchors))
+def _segment_tables(
+    batches: Iterable[pa.RecordBatch], width: int, hot_anchors: np.ndarray, part: int = 0, parts: int = 1
+) -> Iterator[pa.Table]:
+    tables = (table for batch in slices(batches) for table in cut_segments(batch, width, hot_anchors, part, parts))
     return gathered(tables, _HELD_BYTES)
 
 

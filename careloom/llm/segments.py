@@ -32,10 +32,13 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return _widen(hashes, 8, width, lambda left, right: left * next(factors) + right)
 
 
-def cut_segments(docs: pa.RecordBatch, width: int, hot_anchors: np.ndarray) -> Iterator[pa.Table]:
+def cut_segments(
+    docs: pa.RecordBatch, width: int, hot_anchors: np.ndarray, part: int = 0, parts: int = 1
+) -> Iterator[pa.Table]:
     """Tables of segments, with their `anchor`, that hold every window of the texts once.
 
-    A window whose anchor is among the sorted `hot_anchors` is anchored by its whole hash instead.
+    A window whose anchor is among the sorted `hot_anchors` is anchored by its whole hash instead. If the
+    anchors are divided into several `parts`, each window is in the tables of just one `part`.
     """
     data, offsets = byte_view(docs["text"])
     ids, variants = docs["doc_id"].to_numpy(), docs["variant"].to_numpy()
@@ -43,8 +46,10 @@ def cut_segments(docs: pa.RecordBatch, width: int, hot_anchors: np.ndarray) -> I
         block = data[first : first + _BLOCK_BYTES + width - 1]
         starts, lengths, anchors = _anchored_runs(block, offsets - first, width, hot_anchors)
         owners = np.searchsorted(offsets, first + starts, side="right") - 1
-        whole = first + starts + lengths <= offsets[owners + 1]
-        starts, lengths, anchors, owners = starts[whole], lengths[whole], anchors[whole], owners[whole]
+        wanted = (first + starts + lengths <= offsets[owners + 1]) & (mix(~anchors) % parts == part)
+        starts, lengths, anchors, owners = starts[wanted], lengths[wanted], anchors[wanted], owners[wanted]
+        if not len(starts):
+            continue
         columns = [ids[owners], variants[owners], first + starts - offsets[owners], lengths, anchors.view(np.int64)]
         yield pa.table([*columns, _copy_out(block, starts, lengths)], [*PLACE, "anchor", "text"])
 

@@ -82,14 +82,14 @@ def test_boundaries_and_odd_rows(spark):
     assert_same_as_brute_force(documents(spark, rows).selectExpr("*", "1 AS spans", "2 AS variant"), rows)
 
 
-@pytest.mark.parametrize("min_bytes", [8, 20, 50])
-def test_texts_pieced_together_from_each_other(spark, min_bytes):
+@pytest.mark.parametrize("min_bytes, passes", [(8, 2), (20, 2), (50, 2), (50, 1), (50, 5)])
+def test_texts_pieced_together_from_each_other(spark, min_bytes, passes):
     chance, texts = random.Random(min_bytes), ["ab" * 40]
     for _ in range(150):
         cuts = [text[chance.randrange(len(text)) :][: chance.randrange(120)] for text in chance.choices(texts, k=3)]
         texts.append("".join(cut + "".join(chance.choices("abc", k=chance.randint(1, 15))) for cut in cuts))
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
-    assert_same_as_brute_force(documents(spark, rows), rows, min_bytes=min_bytes, bucket_bytes=500)
+    assert_same_as_brute_force(documents(spark, rows), rows, min_bytes=min_bytes, bucket_bytes=500, passes=passes)
 
 
 def test_a_line_in_every_document_is_spread_and_still_exact(spark):
