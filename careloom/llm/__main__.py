@@ -14,6 +14,9 @@ JOBS = (
     jobs.format_threads,
     jobs.judge_pages,
     jobs.archive_pages,
+    jobs.shard_documents,
+    jobs.audit_conversations,
+    jobs.cluster_embeddings,
 )
 
 if __name__ == "__main__":

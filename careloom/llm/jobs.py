@@ -1,7 +1,7 @@
 """The corpus operators as jobs: functions of a session and a folder of tables that return a DataFrame.
 
 The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
-`pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
+`pages` (page_id, url, html), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding).
 """
 
 import os
@@ -12,11 +12,14 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.llm import bpe, decontamination, quality, quotations, repeats, token_counts, urls, warc
+from careloom.functions.sql import literal
+from careloom.llm import bpe, decontamination, quality, quotations, repair, repeats, sharding, token_counts, urls, warc
+from careloom.llm.clustering import cluster_vectors
 from careloom.llm.latent import fit_latent_space
 from careloom.llm.near_duplicates import similarity_classes
 from careloom.llm.pseudonyms import pseudonymize
 from careloom.operators.frames import literal_rows
+from careloom.operators.joins import lookup_join
 from careloom.runtime import new_folder
 from careloom.sources.inputs import Folder
 from careloom.sources.schemas import declare
@@ -125,3 +128,52 @@ def archive_pages(spark: SparkSession, source: str, *, target: str | None = None
     warc.write_archives(read_table(spark, source, "pages"), target)
     records = warc.read_archives(spark, target)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shard_documents(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    shards: int = 16,
+    dimensions: Sequence[str] = ("lang", "source", "log1p(n_chars)"),
+) -> DataFrame:
+    """Write the documents to `target`, by default a new work folder, as shards of equal size, and list them as written.
+
+    The `law` that the shards obey is "bytes". Another number of shards means another tree, so there is no
+    `grown_shard` that a document would move to.
+    """
+    docs = read_table(spark, source, "documents")
+    written = sharding.write_shards(docs, target or new_folder(spark, "shards"), dimensions, shards=shards)
+    return written.selectExpr(
+        "doc_id",
+        f"{sharding.SIZE} AS size",
+        f"crc32({sharding.BYTES}) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+    )
+
+
+def audit_conversations(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+    """Every conversation's faults and cheapest repair. The new folder `target` gets the repaired conversations."""
+    repaired = repair.repair_conversations(read_table(spark, source, "conversations"))
+    if target:
+        repaired.write.parquet(target)
+    return repair.audit_repairs(repaired)
+
+
+def cluster_embeddings(
+    spark: SparkSession, source: str, *, dimensions: int = 64, clusters: int = 8, passes: int = 10, seed: int = 3
+) -> DataFrame:
+    """Every vector's cluster and squared distance, its cluster's and the total inertia, and its centroid's digest."""
+    found = cluster_vectors(read_table(spark, source, "embeddings"), dimensions, clusters, passes=passes, seed=seed)
+    inertia = found.clusters.selectExpr("IF(count(inertia) = count(*), try_sum(inertia), NULL)").first()[0]
+    described = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        f"bigint({literal(inertia)}) AS inertia",
+        "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
+    )
+    return lookup_join(found.members, described, ["cluster"]).select(*found.members.columns, *described.columns[1:])
