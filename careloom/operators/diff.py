@@ -1,14 +1,28 @@
-"""Differences between two versions of a table."""
+"""Differences between two versions of a table.
+
+Versions mostly agree, so their rows aren't all joined. Each task first adds up the digests of its rows by
+range of the key's hash, the old ones negatively. Equal rows cancel, in whatever order and files they lie, and
+only the ranges with a remainder are looked at again. A change goes unseen with a chance of one in 2 ** 64.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from careloom.functions.sql import quoted
+from careloom.functions.sql import one_of, quoted
+from careloom.operators.frames import aggregate
+from careloom.operators.joins import fits_broadcast
+from careloom.runtime import materialize
 
 CHANGES = ("added", "removed", "changed")
 
+_RANGES = 2048
+_RANGE = f"pmod(xxhash64(key), {_RANGES})"
+# If more ranges than this differ, a digest for each key is cheaper to shuffle than their rows.
+_FEW_RANGES = _RANGES // 16
+
 
 def diff_columns(old: DataFrame, new: DataFrame) -> dict[str, dict]:
     """The columns that were added, dropped or retyped, with their types."""
@@ -35,10 +49,11 @@ def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequ
     def packed(names: Sequence[str]) -> str:
         return f"struct({', '.join(map(comparable, names))})"
 
-    before = old.selectExpr(f"{packed(keys)} AS _old_key", f"{packed(columns or keys)} AS old")
-    after = new.selectExpr(f"{packed(keys)} AS _new_key", f"{packed(columns or keys)} AS new")
+    sides = (rows.selectExpr(f"{packed(keys)} AS key", f"{packed(columns or keys)} AS cells") for rows in (old, new))
+    before, after = _without_equal_rows(*sides)
     return (
-        before.join(after, F.expr("_old_key = _new_key"), "full_outer")
+        before.toDF("_old_key", "old")
+        .join(after.toDF("_new_key", "new"), F.expr("_old_key = _new_key"), "full_outer")
         .where("NOT old <=> new")
         .selectExpr(
             *(f"coalesce(_old_key, _new_key).{quoted(key)} AS {quoted(key)}" for key in keys),
@@ -47,3 +62,34 @@ def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequ
             "new",
         )
     )
+
+
+def _without_equal_rows(*sides: DataFrame) -> list[DataFrame]:
+    """The old and new rows without most of those whose `key` has the same `cells` in both."""
+    ranges = [row.unit for row in _unbalanced(*sides, _RANGE).collect()]
+    suspects = [side.where(one_of(_RANGE, ranges)) for side in sides]
+    if len(ranges) <= _FEW_RANGES:
+        return suspects
+    differing = materialize(_unbalanced(*suspects, "xxhash64(key)"))
+    if not fits_broadcast(differing):
+        return suspects
+    return [side.join(differing, F.expr("xxhash64(key) = unit"), "left_semi") for side in suspects]
+
+
+def _unbalanced(old: DataFrame, new: DataFrame, unit: str) -> DataFrame:
+    """Each `unit` whose rows don't cancel. A digest is added in two halves, so that no sum overflows."""
+    digests = [f"{unit} AS unit", f"{_digest(old)} AS digest"]
+    signed = old.selectExpr(*digests, "-1 AS sign").union(new.selectExpr(*digests, "1 AS sign"))
+    halves = "sum(sign * shiftright(digest, 32)) AS high", "sum(sign * shiftright(shiftleft(digest, 32), 32)) AS low"
+    return aggregate(signed, ["unit"], *halves).where("high != 0 OR low != 0").select("unit")
+
+
+def _digest(rows: DataFrame) -> str:
+    """A hash of key and cells. Spark's hash passes over nulls, so where they stand is hashed too."""
+    parts = []
+    for column in rows.schema:
+        for field in column.dataType:
+            value = f"{column.name}.{quoted(field.name)}"
+            is_nested = isinstance(field.dataType, ArrayType | StructType)
+            parts += [value, f"{value} IS NULL", *([f"to_json({value})"] if is_nested else [])]
+    return f"xxhash64({', '.join(parts)})"

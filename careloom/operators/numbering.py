@@ -15,8 +15,8 @@ from careloom.operators.frames import aggregate, per_key
 from careloom.runtime import materialize
 
 # `monotonically_increasing_id` keeps the partition above this bit and the row number below it.
-_ROW_BITS = 33
-BLOCK = f"shiftright(_slot, {_ROW_BITS})"
+ROW_BITS = 33
+BLOCK = f"shiftright(_slot, {ROW_BITS})"
 
 
 def sort_into_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame
     """Number the rows 1..N by the `order_by` expressions, nulls last, in a new first column."""
     placed = sort_into_blocks(rows, order_by)
     first_id = _first_id_of_block(placed) if len(placed.inputFiles()) > 1 else "1"
-    return placed.selectExpr(f"{first_id} + (_slot & {(1 << _ROW_BITS) - 1}) AS {name}", "* EXCEPT (_slot)")
+    return placed.selectExpr(f"{first_id} + (_slot & {(1 << ROW_BITS) - 1}) AS {name}", "* EXCEPT (_slot)")
 
 
 def _first_id_of_block(placed: DataFrame) -> str:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.operators.diff import CHANGES, diff_columns, diff_rows
 from careloom.operators.frames import aggregate
-from careloom.runtime import in_parallel
+from careloom.runtime import in_parallel, scratch_space
 from careloom.sources import files
-from careloom.sources.inputs import Folder
+from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import Warehouse
 
 
@@ -23,14 +23,16 @@ def diff_tables(
     columns: Sequence[str] = (),
     target: str | None = None,
     samples: int = 5,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Compare `table` in the folders `source` and `newer` by key, and store every row that differs.
 
     A JSON report gives the changed columns and, for each kind of change, its count and some samples.
     """
-    old, new = Folder(spark, source).table(table), Folder(spark, newer).table(table)
+    old, new = (Inputs(spark, folder, dialect=dialect)[table] for folder in (source, newer))
     warehouse = Warehouse(spark, target)
-    differences = warehouse.write(f"diff_{table}", diff_rows(old, new, keys, columns))
+    with scratch_space(spark):
+        differences = warehouse.write(f"diff_{table}", diff_rows(old, new, keys, columns))
     counts = dict(aggregate(differences, ["change"], "count(*)").collect())
 
     def describe(change: str) -> dict:

@@ -25,9 +25,9 @@ _NEVER_REPEATED = {"encounters", "registries", "concept", "concept_relationship"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """One local session. It refuses cross joins, and its time zone is one that no result may depend on."""
+    """One local session. It retries a task once, refuses cross joins, and has a time zone that must not matter."""
     session = start_session(
-        "local[*]",
+        "local[*, 2]",
         {
             **local_settings(cores=8, memory="3g"),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),

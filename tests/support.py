@@ -1,9 +1,11 @@
 """Helpers shared by the tests: sample data, made-up tables, and comparison with plain SQL."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -29,6 +31,8 @@ _ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
 }
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def sample_data(name: str) -> str:
     """The folder of one set of sample tables."""
@@ -100,6 +104,42 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    """What the tasks of a block did."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    failed_tasks: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Write an event log to a new folder for the length of a block, and then add up its tasks."""
+    folder.mkdir()
+    context, jvm, work = spark._jsc.sc(), spark._jvm, Work()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            work.rows_read += metrics["Input Metrics"]["Records Read"]
+            work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.failed_tasks += event["Task Info"]["Failed"]
+
+
 @contextmanager
 def stopping_at_commit(version: int, after: bool = False) -> Iterator[None]:
     """Make a job stop just before, or just after, it commits one version of its warehouse."""

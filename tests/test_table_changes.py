@@ -1,7 +1,10 @@
 """Keyed changes, repeated rows and table differences."""
 
+import pytest
+
 from careloom.operators import copies, diff, keyed
-from tests.support import bag, frame
+from careloom.runtime import materialize
+from tests.support import NO_BROADCASTS, bag, frame, measured, settings
 
 ROWS = [(1, "a"), (1, "b"), (2, "c"), (3, None), (None, "d")]
 
@@ -47,3 +50,31 @@ def test_differences_by_key(spark):
         [(2, "changed", (None, "2"), ("b", "2")), (3, "removed", ("c", "3"), None), (4, "added", None, (None, None))]
     )
     assert diff.diff_rows(old, old, ["row_id"]).isEmpty()
+
+
+def test_digests_see_swapped_values_and_moved_nulls(spark):
+    columns = "row_id first second units:array<bigint>"
+    old = frame(spark, columns, [(1, "a", None, []), (2, "b", "b", [1, None]), (3, "c", "c", []), (4, "d", "d", [])])
+    new = frame(spark, columns, [(1, None, "a", []), (2, "b", "b", [None, 1]), (4, "c", "c", []), (3, "d", "d", [])])
+    assert bag(diff.diff_rows(old, new, ["row_id"]).select("row_id")) == bag(zip(range(1, 5)))
+
+
+@pytest.mark.parametrize("changes, most_bytes", [(10, 0.05), (10_000, 0.5)])
+def test_a_diff_shuffles_little_of_versions_that_mostly_agree(spark, tmp_path, changes, most_bytes):
+    def version(rows, edited: str):
+        return materialize(rows.selectExpr("id", f"IF({edited}, '', sha2(string(id), 256)) AS text"))
+
+    step = 1_000_000 // changes
+    old = version(spark.range(1_000_000), "FALSE")
+    new = version(spark.range(1_000_000, 0, -1, numPartitions=3), f"id % {step} = 1")
+    with measured(spark, tmp_path / "log") as work:
+        found = bag(diff.diff_rows(old, new, ["id"]).select("id", "change"))
+    edited = [(number, "changed") for number in range(1, 1_000_000, step)]
+    assert found == bag([(0, "removed"), (1_000_000, "added"), *edited])
+    assert work.bytes_shuffled < most_bytes * 2 * 1_000_000 * 64
+
+
+def test_versions_that_differ_everywhere_are_joined_whole(spark):
+    old, new = (spark.range(5000).selectExpr("id", f"{size} AS size") for size in (1, 2))
+    with settings(spark, NO_BROADCASTS):
+        assert bag(diff.diff_rows(old, new, ["id"]).select("change")) == {("changed",): 5000}
