@@ -1,4 +1,8 @@
-"""Jobs that load delivered files into typed tables, and profile what was stored for reconciliation."""
+"""Jobs that load delivered files into typed tables, and profile what was stored for reconciliation.
+
+A record with too many or too few cells isn't guessed at. It goes, as it was written, to the table `rejected_<table>`,
+and `reports/load.json` counts the loaded and the rejected records.
+"""
 
 import warnings
 from collections.abc import Callable, Sequence
@@ -11,8 +15,9 @@ from careloom.operators.profiles import profile_columns
 from careloom.quality.reports import read_documents, runs_and_results
 from careloom.runtime import in_parallel
 from careloom.sources import files
-from careloom.sources.delimited import DIALECTS, Dialect, read_text_columns
+from careloom.sources.delimited import DIALECTS, REJECTION, Dialect, read_text_columns, typed_columns
 from careloom.sources.inputs import Folder
+from careloom.sources.quarantine import quarantine_of, write_with_quarantine
 from careloom.sources.schemas import CODE_MAPS, DECLARED, ENROLMENTS, MODEL_PREFIX, RAW, VOCABULARY, conform, declare
 from careloom.sources.warehouse import Warehouse, store
 
@@ -21,7 +26,7 @@ UNMODELLED_FILES = ("careplans", "claims", "claims_transactions", "imaging_studi
 
 
 def _load(warehouse: Warehouse, names: Sequence[str], read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    stored = warehouse.write_all(dict(zip(names, in_parallel(read, names))))
+    stored = write_with_quarantine(warehouse, dict(zip(names, in_parallel(read, names))))
     warehouse.commit()
     return stored
 
@@ -31,20 +36,50 @@ def load_raw_export(
 ) -> DataFrame:
     """Load a raw export without losing a row, a column or a character, replacing earlier loads.
 
-    Columns that no schema declares are kept as text. Where no field holds a line break, turn
-    `multiline` off so that large files are read in parallel.
+    Columns that no schema declares are kept as text, and malformed records are set aside. Where no cell
+    holds a line break, turning `multiline` off confines a stray quote to its own line.
     """
-    folder = Folder(spark, source, Dialect(multiline=multiline))
+    folder = Folder(spark, source, Dialect(multiline=multiline), keep_rejected=True)
 
     def read(name: str) -> DataFrame:
-        return folder.table(name) if name in RAW else read_text_columns(spark, folder.csv_path(name), folder.dialect)
+        return folder.table(name) if name in RAW else folder.text(name)
 
-    stored = _load(Warehouse(spark, target), [*RAW, *filter(folder.csv_path, UNMODELLED_FILES)], read)
+    stored = _load(Warehouse(spark, target), [*RAW, *filter(folder.text, UNMODELLED_FILES)], read)
     return profile_columns(stored).selectExpr(
         "* EXCEPT (column_type, latest)", "IF(column_type = 'timestamp_ntz', latest, NULL) AS latest"
     )
 
 
+def load_with_quarantine(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str,
+    columns: str | None = None,
+    separator: str = ",",
+    quote: str = '"',
+    target: str | None = None,
+) -> DataFrame:
+    """Load one delimited file of any size, or a folder of them, as `table`, replacing earlier loads.
+
+    The schema is the table's declared one, or `columns`, written like "patient value:double taken_date". Returns
+    every record with its `status`, which is "loaded" or why not, and its `cell_count`. A loaded one has its typed
+    cells, and a rejected one its `raw_record`.
+    """
+    if not columns and table not in DECLARED:
+        raise ValueError(f"No schema is declared for {table}; give its columns.")
+    text = read_text_columns(spark, source, Dialect(separator, quote), keep_rejected=True)
+    typed = typed_columns(text, declare(columns) if columns else DECLARED[table], keep_undeclared=True)
+    warehouse = Warehouse(spark, target)
+    loaded = write_with_quarantine(warehouse, {table: typed}, keep_empty=True)[table]
+    warehouse.commit()
+    verdict = "'loaded' AS status", f"{len(text.drop(REJECTION).columns)} AS cell_count", "string(NULL) AS raw_record"
+    rejected = warehouse.read(quarantine_of(table))
+    return loaded.selectExpr(*verdict, "*").union(
+        rejected.selectExpr("reason", "cell_count", "raw_record", *["NULL"] * len(loaded.columns))
+    )
+
+
 def load_changing_deliveries(
     spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
@@ -59,22 +94,23 @@ def load_changing_deliveries(
         raise FileNotFoundError(f"{source} has no numbered delivery.")
 
     def read(folder: str) -> DataFrame:
-        if text := Folder(spark, folder, DIALECTS[dialect]).text("payer_transitions"):
+        if text := Folder(spark, folder, DIALECTS[dialect], keep_rejected=True).text("payer_transitions"):
             return text
         raise FileNotFoundError(f"{folder} has no file payer_transitions.csv.")
 
     texts = dict(sorted(zip(deliveries, in_parallel(read, deliveries.values()))))
-    undeclared = {name: "string" for text in texts.values() for name in text.columns if name not in ENROLMENTS}
+    undeclared = {name: kind for text in texts.values() for name, kind in text.dtypes if name not in ENROLMENTS}
     if "delivery" in undeclared:
         raise ValueError("A delivered column is named delivery, which is needed for the delivery's number.")
     changes = [
         (number, name, "undeclared" if name in undeclared else "missing")
         for number, text in texts.items()
-        for name in sorted(ENROLMENTS.keys() ^ set(text.columns))
+        for name in sorted(ENROLMENTS.keys() ^ set(text.drop(REJECTION).columns))
     ]
     warehouse = Warehouse(spark, target)
     numbered = union_all((text.selectExpr(f"{number} AS delivery", "*") for number, text in texts.items()), ragged=True)
-    stored = warehouse.write("payer_transitions", conform(numbered, {"delivery": "int"} | ENROLMENTS | undeclared))
+    typed = conform(numbered, {"delivery": "int"} | ENROLMENTS | undeclared)
+    (stored,) = write_with_quarantine(warehouse, {"payer_transitions": typed}).values()
     records = stored.drop(*undeclared).withColumnsRenamed({"start_date": "start_ts", "end_date": "stop_ts"})
     staged = stage_payer_transitions(records.selectExpr("*", "'payer_transitions' AS source_file"))
     findings = literal_rows(spark, changes, declare("delivery:int column_name finding"))
@@ -107,7 +143,7 @@ def load_cdm_export(
     spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False, multiline: bool = True
 ) -> DataFrame:
     """Load another site's export of the model, conformed to the declared columns and types."""
-    folder = Folder(spark, source, Dialect(multiline=multiline))
+    folder = Folder(spark, source, Dialect(multiline=multiline), keep_rejected=True)
     names = [name for name in DECLARED if name.startswith(MODEL_PREFIX) and folder.csv_path(name)]
     if not names:
         raise FileNotFoundError(f"{source} has no CSV file of a model table.")
@@ -131,7 +167,7 @@ def load_vocabulary(
 
     The concepts and their links are required; the other vocabulary tables are loaded if delivered.
     """
-    folder = Folder(spark, source, Dialect(separator, quote, multiline))
+    folder = Folder(spark, source, Dialect(separator, quote, multiline), keep_rejected=True)
     names = [name for name in VOCABULARY | CODE_MAPS if name in ("concept", "concept_relationship") or name in folder]
     stored = _load(Warehouse(spark, target), names, folder.table)
     links = aggregate(stored["concept_relationship"], ["concept_id_1 AS concept_id"], "count(*) AS links")

@@ -6,8 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.functions.sql import quoted
-from careloom.sources.schemas import Schema, conform, ddl
+from careloom.functions.sql import literal, quoted
+from careloom.sources.records import read_records
+from careloom.sources.schemas import Schema, conform
+
+# The column that says why a record isn't a row: its `file`, `reason`, `cell_count` and `raw_record`.
+REJECTION = "_rejection"
+
+_WITHOUT_RETURN = "IF(endswith(record, '\\r'), left(record, length(record) - 1), record)"
 
 # Headers under which exports deliver a declared column, besides the column's own name.
 _OTHER_HEADERS = {
@@ -30,38 +36,89 @@ _OTHER_HEADERS = {
 class Dialect:
     """How files are written. An empty `quote` means that quotes are ordinary characters.
 
-    A file whose fields may hold line breaks can't be split between tasks, so a large table should
-    come as a folder of many files. Where no field holds one, `multiline=False` lifts that limit.
-    Without quotes none can, and the limit never applies.
+    A quote is special only at the start of a cell, and doubled within one. Records end in LF or CR LF. Where no
+    cell holds a line break, `multiline=False` keeps a stray quote from drawing later lines into its record.
     """
 
     separator: str = ","
     quote: str = '"'
     multiline: bool = True
 
+    def __post_init__(self):
+        if len(self.separator) != 1 or len(self.quote) > 1 or self.separator == self.quote:
+            raise ValueError("The separator is one character, and the quote is another one or empty.")
+
+    @property
+    def cell(self) -> str:
+        """The pattern of one cell as it is written."""
+        return f"(?:{self._open_cell})?+[^{_escaped(self.separator)}]*+"
+
+    @property
+    def unclosed(self) -> str:
+        """The pattern of a text that ends inside a quoted cell."""
+        return rf"\A(?:{self.cell}{_escaped(self.separator)})*+{self._open_cell}\z"
+
+    @property
+    def _open_cell(self) -> str:
+        quote = _escaped(self.quote)
+        return f"{quote}(?:[^{quote}]++|{quote}{quote})*+" if quote else "(?!)"
+
+    def cells(self, record: str) -> str:
+        """An expression for the cells of a record, as they are written."""
+        pattern = literal(f"{_escaped(self.separator)}({self.cell})")
+        return f"regexp_extract_all(concat({literal(self.separator)}, {record}), {pattern})"
+
+    def value(self, cell: str) -> str:
+        """An expression for a cell's text, which is null if it is empty. A cell that is half quoted stays as it is."""
+        quote, doubled = literal(self.quote), literal(2 * self.quote)
+        is_quoted = f"startswith({cell}, {quote}) AND endswith({cell}, {quote})" if self.quote else "FALSE"
+        inner = f"replace(substr({cell}, 2, length({cell}) - 2), {doubled}, {quote})"
+        return f"CASE WHEN {cell} IN ('', {doubled}) THEN NULL WHEN {is_quoted} THEN {inner} ELSE {cell} END"
+
+    def names(self, header: str) -> list[str]:
+        """The lower-cased column names in a header line."""
+        quoting = {"quotechar": self.quote} if self.quote else {"quoting": csv.QUOTE_NONE}
+        return next(csv.reader([header.lstrip("\ufeff").lower()], delimiter=self.separator, **quoting))
+
+
+def _escaped(characters: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
+
 
 # The dialects that jobs know by name.
 DIALECTS = {"csv": Dialect(), "csv-lines": Dialect(multiline=False), "tsv": Dialect("\t", quote="")}
 
 
-def read_text_columns(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """Every column as text, under its lower-cased header. An empty field is null.
+def read_text_columns(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), *, keep_rejected: bool = False
+) -> DataFrame:
+    """Every column as text, under its lower-cased header. An empty cell is null. One file is read by many tasks.
 
-    The files of a folder must share one header; a file with another one fails the read.
+    The files of a folder must share one header; a file with another one fails the read. So does a record that
+    would lose characters, having too many cells or an unclosed quote, while a short one is filled up with nulls.
+    With `keep_rejected`, all three kinds come as rows of nulls that the further column `REJECTION` explains.
     """
-    first_line = spark.read.text(path).first()
-    if first_line is None:
+    headers, records = read_records(spark, path, dialect.quote if dialect.multiline else "", dialect.unclosed)
+    if not headers:
         raise ValueError(f"{path} has no header.")
-    header = next(csv.reader([first_line.value.lstrip("﻿")], delimiter=dialect.separator))
-    return spark.read.schema(ddl({name.lower(): "string" for name in header})).csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        sep=dialect.separator,
-        quote=dialect.quote,
-        escape=dialect.quote,
-        multiLine=dialect.multiline and bool(dialect.quote),
-    )
+    names = dialect.names(next(iter(headers.values())))
+    if strays := [file for file, header in headers.items() if dialect.names(header) != names]:
+        raise ValueError(f"{strays[0]} has another header than the first file of {path}.")
+
+    reason = f"""
+        CASE WHEN element_at(cells, -1) RLIKE {literal(dialect.unclosed)} THEN 'unclosed_quote'
+             WHEN size(cells) > {len(names)} THEN 'too_many_cells'
+             WHEN size(cells) < {len(names)} THEN 'too_few_cells' END"""
+    # As a generator, the split isn't repeated in every filter that a caller adds.
+    split = records.selectExpr("*", f"explode(array({dialect.cells(_WITHOUT_RETURN)})) AS cells")
+    judged = split.selectExpr("*", f"{reason} AS reason")
+    values = [f"{dialect.value(f'get(cells, {place})')} AS {quoted(name)}" for place, name in enumerate(names)]
+    if not keep_rejected:
+        refusal = "raise_error(concat(file, ' has a malformed record (', reason, '); a loading job can set it aside.'))"
+        return judged.where(f"IF(reason != 'too_few_cells', {refusal} IS NULL, TRUE)").selectExpr(*values)
+    rejection = "struct(file, reason, size(cells) AS cell_count, record AS raw_record)"
+    parted = judged.selectExpr("nvl2(reason, NULL, cells) AS cells", f"nvl2(reason, {rejection}, NULL) AS {REJECTION}")
+    return parted.selectExpr(*values, REJECTION)
 
 
 def match_headers(headers: Collection[str], schema: Schema) -> dict[str, str]:
@@ -70,21 +127,24 @@ def match_headers(headers: Collection[str], schema: Schema) -> dict[str, str]:
     return {name: found[0] for name, found in known.items() if found}
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: Schema, dialect: Dialect = Dialect(), *, keep_undeclared: bool = False
-) -> DataFrame:
-    """Read a file or folder as its declared schema, matching columns by header.
+def typed_columns(text: DataFrame, schema: Schema, *, keep_undeclared: bool = False) -> DataFrame:
+    """Text columns as their declared schema, matched by header.
 
     A cell that doesn't fit its type becomes null and keeps its row, as does a column that is absent.
-    With `keep_undeclared`, the file's other columns follow as text.
+    With `keep_undeclared`, the other columns follow as text. A `REJECTION` always stays.
     """
-    text = read_text_columns(spark, path, dialect)
     headers = match_headers(text.columns, schema)
     if not headers:
-        raise ValueError(f"{path} has none of the declared columns; is {dialect.separator!r} its separator?")
-    others = [header for header in text.columns if keep_undeclared and header not in headers.values()]
+        raise ValueError(f"None of the columns {text.columns} is declared; is the separator right?")
+    spare = {name: kind for name, kind in text.dtypes if name not in headers.values()}
+    others = {name: kind for name, kind in spare.items() if keep_undeclared or name == REJECTION}
     renamed = (f"{quoted(header)} AS {quoted(name)}" for name, header in headers.items())
-    return conform(text.selectExpr(*renamed, *map(quoted, others)), schema | dict.fromkeys(others, "string"))
+    return conform(text.selectExpr(*renamed, *map(quoted, others)), schema | others)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema, dialect: Dialect = Dialect()) -> DataFrame:
+    """Read a file or folder as its declared schema."""
+    return typed_columns(read_text_columns(spark, path, dialect), schema)
 
 
 def write_csv(rows: DataFrame, path: str, dialect: Dialect = Dialect(), **options: str | bool) -> None:

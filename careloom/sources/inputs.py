@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,19 @@ from pyspark.sql import functions as F
 from careloom.operators.frames import union_all
 from careloom.runtime import in_parallel
 from careloom.sources import files
-from careloom.sources.delimited import DIALECTS, Dialect, read_csv, read_text_columns
-from careloom.sources.schemas import CODE_MAPS, DECLARED, MODEL_PREFIX, RAW, RULE_TABLES, STACKED_FILES, VOCABULARY, ddl
+from careloom.sources.buckets import Bucketed
+from careloom.sources.delimited import DIALECTS, Dialect, read_text_columns, typed_columns
+from careloom.sources.schemas import (
+    CODE_MAPS,
+    DECLARED,
+    HIERARCHY_INDEX,
+    MODEL_PREFIX,
+    RAW,
+    RULE_TABLES,
+    STACKED_FILES,
+    VOCABULARY,
+    ddl,
+)
 from careloom.sources.warehouse import Warehouse
 
 # An export may come without the state lookup; locations then get no state abbreviation.
@@ -23,15 +35,18 @@ class Folder:
 
     A table is `<name>.parquet` or `<name>.csv`, each a file or a folder of files, or a table of a
     warehouse that an earlier job wrote there. A stacked table may come as its separate CSV files,
-    and a model table's CSV file may lack the `cdm_` prefix. File names match in any case.
+    and a model table's CSV file may lack the `cdm_` prefix. File names match in any case. With `keep_rejected`,
+    malformed records of CSV files come along as `read_text_columns` describes, instead of stopping the job.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dialect: Dialect = Dialect()):
+    def __init__(self, spark: SparkSession, path: str, dialect: Dialect = Dialect(), *, keep_rejected: bool = False):
         if not files.exists(spark, path):
             raise FileNotFoundError(f"The input folder {path} doesn't exist.")
         self.spark, self.path, self.dialect = spark, path.rstrip("/"), dialect
         self._entries = {name.lower(): f"{self.path}/{name}" for name in files.list_names(spark, path)}
         self._warehouse = Warehouse(spark, path) if "commits" in self._entries else None
+        # Opening delimited text takes a pass over it.
+        self._read_text = cache(partial(read_text_columns, spark, dialect=dialect, keep_rejected=keep_rejected))
 
     def __contains__(self, name: str) -> bool:
         return self._is_stored(name) or f"{name}.parquet" in self._entries or self.csv_path(name) is not None
@@ -55,7 +70,7 @@ class Folder:
                 return self.spark.read.parquet(path)
             return self.spark.read.schema(ddl(DECLARED[name])).parquet(path)
         if path := self.csv_path(name):
-            return read_csv(self.spark, path, DECLARED[name], self.dialect, keep_undeclared=name in RAW)
+            return typed_columns(self._read_text(path), DECLARED[name], keep_undeclared=name in RAW)
         if any(map(self.csv_path, STACKED_FILES.get(name, ()))):
             wanted = [file for file in STACKED_FILES[name] if file not in _OPTIONAL_FILES or self.csv_path(file)]
             return union_all(in_parallel(lambda file: self._layer(name, file), wanted), ragged=True)
@@ -66,7 +81,11 @@ class Folder:
         path = self.csv_path(name)
         if path is None or self._is_stored(name) or f"{name}.parquet" in self._entries:
             return None
-        return read_text_columns(self.spark, path, self.dialect)
+        return self._read_text(path)
+
+    def bucketed(self, name: str) -> Bucketed | None:
+        """A table that was stored in buckets; None for any other."""
+        return self._warehouse.read_bucketed(name) if self._is_stored(name) else None
 
     def _is_stored(self, name: str) -> bool:
         return self._warehouse is not None and name in self._warehouse
@@ -75,7 +94,7 @@ class Folder:
         path = self.csv_path(file)
         if path is None:
             raise FileNotFoundError(f"{self.path} has no file {file}.csv.")
-        rows = read_csv(self.spark, path, DECLARED[stacked], self.dialect, keep_undeclared=True)
+        rows = typed_columns(self._read_text(path), DECLARED[stacked], keep_undeclared=True)
         return rows.withColumn("source_file", F.lit(file))
 
 
@@ -99,7 +118,7 @@ class Inputs:
         self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._folder_of(name)
+        return name in self._opened or name in self._folder_of(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -118,6 +137,10 @@ class Inputs:
         """The untyped columns of a table that was delivered as delimited text; None for any other."""
         return self._folder_of(name).text(name)
 
+    def bucketed(self, name: str) -> Bucketed | None:
+        """A table that was stored in buckets; None for any other."""
+        return self._folder_of(name).bucketed(name)
+
     def as_delivered(self, name: str) -> DataFrame:
         """The table before any typing, which would add absent columns and turn unreadable cells into nulls."""
         return self.text(name) or self[name]
@@ -139,10 +162,10 @@ class Inputs:
         return self.tables(*names)
 
     def vocabulary(self) -> dict[str, DataFrame]:
-        """The vocabulary tables that were delivered."""
-        return self.tables(*(name for name in VOCABULARY if name in self))
+        """The vocabulary tables that were delivered, and the index of their hierarchy if one lies with them."""
+        return self.tables(*(name for name in (*VOCABULARY, HIERARCHY_INDEX) if name in self))
 
     def _folder_of(self, name: str) -> Folder:
-        if name in VOCABULARY or name in CODE_MAPS:
+        if name in (*VOCABULARY, *CODE_MAPS, HIERARCHY_INDEX):
             return self._vocabulary
         return self._rules if name in RULE_TABLES else self._source

@@ -121,6 +121,9 @@ CODE_MAPS = {
     "source_to_standard_vocab_map": declare(f"{_CODE_MAP} target_standard_concept"),
 }
 
+# The interval labels of the 'Is a' hierarchy, with a digest of the links that they were made from.
+HIERARCHY_INDEX = "hierarchy_index"
+
 RULE_TABLES = ("check_rules", "lifetime_rules")
 RULES = declare("""
     rule_id check_name check_level severity category table_name field_name other_table other_field expected
@@ -256,6 +259,7 @@ DECLARED = {
     **RAW,
     **VOCABULARY,
     **CODE_MAPS,
+    HIERARCHY_INDEX: declare("concept_id position:bigint low:bigint high:bigint links_digest"),
     **{MODEL_PREFIX + table: schema for table, schema in MODEL.items()},
     **dict.fromkeys(RULE_TABLES, RULES),
 }

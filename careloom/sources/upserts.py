@@ -2,7 +2,8 @@
 
 A table `name` is kept as `name_base` and `name_changes`. A batch appends the new rows of its keys to the
 changes, and readers take each key's latest. Once the changes rival the base in size the two are folded
-together, so over time the rows written stay in proportion to the rows changed.
+together, so over time the rows written stay in proportion to the rows changed. Both tables are sorted by their
+first key (`careloom.sources.skipping`), so a small batch also reads little of them.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from careloom.operators.frames import per_key
 from careloom.operators.joins import lookup_join
+from careloom.sources.skipping import LAYOUT, SLOT, rows_of_keys, sorted_by_key
 from careloom.sources.warehouse import Warehouse
 
 # Many tiny batches are folded sooner, so that readers don't open ever more folders.
@@ -31,10 +33,12 @@ def upsert(
         fresh = recompute(read_current(warehouse, name, touched)).selectExpr("*", "TRUE AS _is_row")
         # Each touched key also gets a marker, which retires its old rows even if it has no new ones.
         marked = fresh.unionByName(touched.selectExpr("*", "FALSE AS _is_row"), allowMissingColumns=True)
-        state["rows"] += warehouse.append(changes, marked.selectExpr("*", f"{state['batches']} AS _batch")).count()
+        batch = sorted_by_key(marked.selectExpr("*", f"{state['batches']} AS _batch"), keys[0])
+        state["rows"] += warehouse.append(changes, batch, **LAYOUT).count()
         if state["rows"] < state["base_rows"] and state["batches"] < _MOST_BATCHES:
             return
-    folded = warehouse.write(base, read_current(warehouse, name) if base in warehouse else recompute(None))
+    current = read_current(warehouse, name) if base in warehouse else recompute(None)
+    folded = warehouse.write(base, sorted_by_key(current, keys[0]), **LAYOUT)
     warehouse.drop(changes)
     warehouse.notes[changes] = {"keys": keys, "base_rows": folded.count(), "rows": 0, "batches": 0}
 
@@ -42,15 +46,16 @@ def upsert(
 def read_current(warehouse: Warehouse, name: str, wanted: DataFrame | None = None) -> DataFrame:
     """The current rows of a table that `upsert` keeps, or only those of the `wanted` keys."""
     base, changes = f"{name}_base", f"{name}_changes"
+    keys = warehouse.notes.get(changes, {}).get("keys")
 
     def read(table: str) -> DataFrame:
         rows = warehouse.read(table)
-        return rows if wanted is None else lookup_join(rows, wanted, wanted.columns, "left_semi").select(rows.columns)
+        return rows.drop(SLOT) if wanted is None else rows_of_keys(rows, wanted.select(keys))
 
     settled = read(base)
     if changes not in warehouse:
         return settled
-    keys, recent = warehouse.notes[changes]["keys"], read(changes)
+    recent = read(changes)
     latest = per_key(recent, keys, "max(_batch) AS _latest")
     current = lookup_join(recent, latest, keys).where("_is_row AND _batch = _latest")
     return current.select(settled.columns).unionByName(lookup_join(settled, latest, keys, "left_anti"))

@@ -11,12 +11,14 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.functions.sql import literal
+from careloom.functions.sql import literal, quoted
 from careloom.runtime import in_parallel, new_folder
 from careloom.sources import files
+from careloom.sources.buckets import HALVES, Bucketed, Layout, read_buckets, write_buckets
 from careloom.sources.delimited import read_csv, write_csv
 from careloom.sources.schemas import ddl, empty_table
 
@@ -80,13 +82,29 @@ class Warehouse:
         """The tables that start with `prefix`, by name."""
         return {name: self.read(name) for name in self.names(prefix)}
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, and return it as stored."""
+    def read_bucketed(self, name: str) -> Bucketed | None:
+        """A table as `write_bucketed` left it; None if it was written in another way."""
+        table = self._tables[name]
+        if "layout" not in table:
+            return None
+        folder = self._absolute(table["folders"][HALVES[0]]).rpartition("/")[0]
+        return read_buckets(self.spark, folder, table["schema"], Layout(**table["layout"]))
+
+    def write(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Replace a table, and return it as stored. The `options` are Parquet's."""
         folder = self._new_folder(name)
-        rows.write.parquet(self._absolute(folder))
+        rows.write.options(**options).parquet(self._absolute(folder))
         self._register(name, rows, {"all": folder})
         return self.read(name)
 
+    def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Replace a table by one in buckets of an integer key, and return it as any reader sees it."""
+        folder = self._new_folder(name)
+        layout = write_buckets(rows, self._absolute(folder), key, buckets)
+        self._register(name, rows, {half: f"{folder}/{half}" for half in HALVES})
+        self._tables[name]["layout"] = asdict(layout)
+        return self.read(name)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables in parallel, and return them as stored."""
         return dict(zip(tables, in_parallel(lambda name: self.write(name, tables[name]), tables)))
@@ -97,13 +115,16 @@ class Warehouse:
         write_csv(rows, self._absolute(folder))
         self._register(name, rows, {"all": folder}, "csv")
 
-    def write_split(self, rows: DataFrame, name_of_row: str, names: Iterable[str]) -> None:
-        """Replace several tables of one schema in a single pass; `name_of_row` routes each row."""
+    def write_split(
+        self, rows: DataFrame, name_of_row: str, names: Iterable[str], columns: Mapping[str, list[str]] | None = None
+    ) -> None:
+        """Replace several tables in a single pass; `name_of_row` routes each row. Each has all, or its, `columns`."""
         written = self._write_parts(rows.selectExpr("*", f"{name_of_row} AS {_PART}"), self._new_folder("split"))
         for name in names:
-            self._register(name, rows, {"all": written[name]} if name in written else {})
+            own = rows.select(*map(quoted, columns[name])) if columns else rows
+            self._register(name, own, {"all": written[name]} if name in written else {})
 
-    def append(self, name: str, rows: DataFrame, part_of_row: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, part_of_row: str | None = None, **options: str) -> DataFrame:
         """Add rows to a table, creating it if it is absent, and return those rows as stored.
 
         With `part_of_row` the table is split, so that readers can skip parts. No rows add no folder.
@@ -111,7 +132,7 @@ class Warehouse:
         labelled = rows.selectExpr("*", f"{part_of_row or literal('all')} AS {_PART}")
         if part_of_row:
             labelled = labelled.hint("rebalance", _PART)
-        written = self._write_parts(labelled, self._new_folder(name))
+        written = self._write_parts(labelled, self._new_folder(name), **options)
         earlier = self._folders(name)
         self._register(name, rows, earlier | {f"{part}#{len(earlier):08d}": folder for part, folder in written.items()})
         return self._read_folders(name, list(written.values()))
@@ -171,8 +192,8 @@ class Warehouse:
     def _register(self, name: str, rows: DataFrame, folders: dict[str, str], file_format: str = "parquet") -> None:
         self._tables[name] = {"format": file_format, "schema": dict(rows.dtypes), "folders": folders}
 
-    def _write_parts(self, labelled: DataFrame, folder: str) -> dict[str, str]:
-        labelled.write.partitionBy(_PART).parquet(self._absolute(folder))
+    def _write_parts(self, labelled: DataFrame, folder: str, **options: str) -> dict[str, str]:
+        labelled.write.options(**options).partitionBy(_PART).parquet(self._absolute(folder))
         written = files.list_names(self.spark, self._absolute(folder))
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 

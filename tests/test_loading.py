@@ -145,13 +145,13 @@ def test_reports_load_alike_whether_their_values_are_bare_or_boxed(spark, tmp_pa
     assert read_report(spark, str(tmp_path / "boxed.json")).started == run[1]
 
 
-@pytest.mark.parametrize("dialect, is_split", [("csv", False), ("csv-lines", True), ("tsv", True)])
-def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, dialect, is_split):
+@pytest.mark.parametrize("dialect", DIALECTS)
+def test_a_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, dialect):
     lines = (DIALECTS[dialect].separator.join(cells) for cells in [("patient", "code"), *[("p1", "8302-2")] * 20_000])
     source = deliver(tmp_path / "export", {"observations": "\n".join(lines)})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
         tasks = bag(Inputs(spark, source, dialect=dialect)["observations"].selectExpr("spark_partition_id()", "code"))
-    assert (tasks.total(), len(tasks) > 1) == (20_000, is_split)
+    assert tasks.total() == 20_000 and len(tasks) > 1
 
 
 def test_a_missing_folder_or_file_stops_the_load(spark, tmp_path):
