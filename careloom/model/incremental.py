@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from careloom.functions.sql import literal, month_of
 from careloom.model import events, periods, staging
-from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
+from careloom.sources.skipping import LAYOUT, rows_of_keys, sorted_by_key
 from careloom.sources.upserts import upsert
 from careloom.sources.warehouse import Warehouse
 
@@ -80,10 +80,10 @@ def merge_condition_load(warehouse: Warehouse, records: DataFrame, standard_map:
     are made again from their stored occurrences. An era that comes out the same keeps its `since_load`.
     """
     mapped = events.map_conditions(staging.stage_clinical_records(records, ["conditions"]), standard_map)
-    added = warehouse.append(ERA_OCCURRENCES, periods.era_input(mapped.where("start_date IS NOT NULL"), "patient_id"))
+    occurrences = periods.era_input(mapped.where("start_date IS NOT NULL"), "patient_id")
+    added = warehouse.append(ERA_OCCURRENCES, sorted_by_key(occurrences, "patient_id"), **LAYOUT)
     touched = materialize(added.selectExpr("patient_id AS patient", "concept_id AS condition_concept_id").distinct())
-    keys = ["patient_id", "concept_id"]
-    history = lookup_join(warehouse.read(ERA_OCCURRENCES), touched.toDF(*keys), keys, "left_semi")
+    history = rows_of_keys(warehouse.read(ERA_OCCURRENCES), touched.toDF("patient_id", "concept_id"))
     eras = periods.merge_conditions(history, "patient_id").selectExpr(
         "patient_id AS patient",
         "concept_id AS condition_concept_id",

@@ -9,6 +9,7 @@ from careloom.operators.frames import per_key
 from careloom.operators.joins import KeySample, lookup_join
 from careloom.runtime import materialize, scratch_space, together
 from careloom.sources.inputs import Inputs
+from careloom.sources.skipping import LAYOUT, rows_of_keys, sorted_by_key
 from careloom.sources.upserts import read_current, upsert
 from careloom.sources.warehouse import Warehouse
 from careloom.streaming.deliveries import Feed
@@ -96,12 +97,12 @@ def stream_visits(
     warehouse = feed.warehouse
 
     def apply(arrived: DataFrame) -> None:
+        inpatient = sorted_by_key(arrived.where("encounter_class = 'inpatient'"), "patient_id")
         touched, _ = together(
             lambda: materialize(arrived.select("patient_id").distinct()),
-            lambda: warehouse.append(_INPATIENT_HISTORY, arrived.where("encounter_class = 'inpatient'")),
+            lambda: warehouse.append(_INPATIENT_HISTORY, inpatient, **LAYOUT),
         )
-        history = lookup_join(warehouse.read(_INPATIENT_HISTORY), touched, ["patient_id"], "left_semi")
-        stays = visits.merge_stays(history)
+        stays = visits.merge_stays(rows_of_keys(warehouse.read(_INPATIENT_HISTORY), touched))
 
         def current(stored: DataFrame | None) -> DataFrame:
             by_day = visits.merge_same_day(arrived if stored is None else arrived.unionByName(stored))
