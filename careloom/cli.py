@@ -50,7 +50,7 @@ _SHARED_HELP = {
     "overwrite": "replace the tables of an existing target",
     "source_name": "the name of the data in provenance rows and reports",
     "tables": "the model tables to look at; give the option without a name for all that were delivered",
-    "dialect": "how text files are written: csv, csv-lines (no line break in a field; read in parallel) or tsv",
+    "dialect": "how text files are written: csv, csv-lines (no line break in a cell) or tsv",
     "files_per_batch": "the most files to take in at a time",
     "interval": "keep running, with a batch every interval such as '10 minutes'",
 }

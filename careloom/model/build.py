@@ -1,7 +1,7 @@
 """Which table is made from which, and a build that makes each of them at most once."""
 
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
 from datetime import date
 from functools import partial
@@ -12,7 +12,8 @@ from careloom.functions.sql import constants
 from careloom.model import dimensions, events, periods, staging, visits, vocabulary
 from careloom.model.concepts import UNMAPPED
 from careloom.model.origins import ORIGIN, origins_of
-from careloom.runtime import in_parallel, scratch_path, scratch_space, together
+from careloom.operators.joins import fits_broadcast
+from careloom.runtime import in_parallel, materialize, scratch_path, scratch_space, together
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import CLINICAL_FILES, CODE_MAPS, DECLARED, MODEL, MODEL_PREFIX, RAW, conform, empty_table
 from careloom.sources.warehouse import Warehouse
@@ -22,7 +23,11 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-_EVENT_LOOKUPS = ("stg_person_ids", "stg_encounter_context", "standard_code_map")
+Writer = Callable[[str, DataFrame], DataFrame]
+
+_CONTEXT = ("stg_person_ids", "stg_encounter_context")
+_EVENT_LOOKUPS = (*_CONTEXT, "standard_code_map")
+_HIERARCHIES = ("concept_ancestor", "hierarchy_index")
 
 # Each table with the function that makes it and that function's input tables.
 RECIPES: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
@@ -35,7 +40,7 @@ RECIPES: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "source_to_source_vocab_map": (vocabulary.full_source_map, "concept", "source_to_concept_map"),
     "standard_code_map": (vocabulary.standard_code_map, "source_to_standard_vocab_map"),
     "source_code_map": (vocabulary.source_code_map, "source_to_source_vocab_map"),
-    "drug_ingredients": (vocabulary.class_members, "concept", "concept_relationship", "concept_ancestor"),
+    "drug_ingredients": (vocabulary.class_members, "concept", "concept_relationship", *_HIERARCHIES),
     "stg_patients": (staging.stage_patients, "patients"),
     "stg_encounters": (staging.stage_encounters, "encounters"),
     "stg_observations": (staging.stage_observations, "observations"),
@@ -108,7 +113,16 @@ MODEL_TABLES = tuple(name for name in RECIPES if name.startswith(MODEL_PREFIX))
 EMPTY_TABLES = ("dose_era", "episode", "episode_event", "fact_relationship", "metadata", "note", "note_nlp")
 
 REQUIRED_INPUTS = (*RAW, "concept", "concept_relationship")
-_OPTIONAL_INPUTS = {"source_to_concept_map", "concept_ancestor"}
+_OPTIONAL_INPUTS = {"source_to_concept_map", *_HIERARCHIES}
+
+# Both are made from all observations, the largest table by far.
+_FROM_OBSERVATIONS = {"cdm_measurement", "cdm_observation"}
+
+
+def dependents_of(table: str) -> set[str]:
+    """The tables that are made from another, directly or not."""
+    direct = {name for name, (_, *needs) in RECIPES.items() if table in needs}
+    return direct.union(*map(dependents_of, direct))
 
 
 def _unmapped(*subjects: str) -> list[str]:
@@ -140,10 +154,20 @@ class ModelBuild:
 
     Independent inputs are made in parallel, and whatever follows a stored table reads it from
     storage. Nothing is committed here, so the caller decides when the build becomes visible.
+    Tables that are `given` aren't made, and `write_model_table` replaces the warehouse's plain `write`.
     """
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse | None = None, store: Collection[str] = ()):
-        self.inputs, self.warehouse, self._store = inputs, warehouse, store
+    def __init__(
+        self,
+        inputs: Inputs,
+        warehouse: Warehouse | None = None,
+        store: Collection[str] = (),
+        *,
+        given: Mapping[str, DataFrame] | None = None,
+        write_model_table: Writer | None = None,
+    ):
+        self.inputs, self.warehouse, self._store, self._given = inputs, warehouse, store, given or {}
+        self._write_model_table = write_model_table or (warehouse and warehouse.write)
         self._steps: dict[str, Future] = {}
         self._lock = threading.Lock()
 
@@ -153,6 +177,8 @@ class ModelBuild:
 
     def table(self, name: str) -> DataFrame | None:
         """An input or a made table; None for an optional input that wasn't delivered."""
+        if name in self._given:
+            return self._given[name]
         if name not in RECIPES:
             return self.inputs.optional(name) if name in _OPTIONAL_INPUTS else self.inputs[name]
         if name in CODE_MAPS and name in self.inputs:
@@ -164,14 +190,24 @@ class ModelBuild:
 
     def _make(self, name: str) -> DataFrame:
         make, *needs = RECIPES[name]
-        rows = make(*self.tables(*needs))
+        parts = dict(zip(needs, self.tables(*needs)))
+        if name in _FROM_OBSERVATIONS and _FROM_OBSERVATIONS.issubset(self._store):
+            parts["stg_observations"] = self._once("observations in context", self._shared_observations)
+        rows = make(*parts.values())
         if name not in self._store:
             return rows
         if not name.startswith(MODEL_PREFIX):
             return self.warehouse.write(name, rows)
         if ORIGIN in rows.columns:
             self.warehouse.write(f"origins_{name.removeprefix(MODEL_PREFIX)}", origins_of(rows))
-        return self.warehouse.write(name, as_declared(name, rows))
+        return self._write_model_table(name, as_declared(name, rows))
+
+    def _shared_observations(self) -> DataFrame:
+        """The observations for both of their tables: with their context if attaching it takes shuffles."""
+        observations, *lookups = self.tables("stg_observations", *_CONTEXT)
+        if all(map(fits_broadcast, lookups)):
+            return observations
+        return materialize(events.attach_context(observations, *lookups))
 
     def _once(self, step: str, action: Callable[[], DataFrame | None]) -> DataFrame | None:
         """The first thread to ask for a step does it; the others wait for its result or its error."""
@@ -202,9 +238,20 @@ def partial_build(inputs: Inputs) -> ModelBuild:
     return ModelBuild(inputs, Warehouse(inputs.spark, scratch_path(inputs.spark)), store={"standard_code_map"})
 
 
-def _write_tables(inputs: Inputs, warehouse: Warehouse, names: Collection[str]) -> None:
+def by_person(warehouse: Warehouse, buckets: int | None) -> Writer:
+    """A writer that puts tables with an integer `person_id` into that many buckets, if any, and others as usual."""
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        if buckets and dict(rows.dtypes).get("person_id") == "bigint":
+            return warehouse.write_bucketed(name, rows, "person_id", buckets)
+        return warehouse.write(name, rows)
+
+    return write
+
+
+def _write_tables(inputs: Inputs, warehouse: Warehouse, names: Collection[str], write: Writer | None = None) -> None:
     with scratch_space(inputs.spark):
-        ModelBuild(inputs, warehouse, store=names).tables(*names)
+        ModelBuild(inputs, warehouse, store=names, write_model_table=write).tables(*names)
 
 
 def write_staging(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -214,19 +261,26 @@ def write_staging(inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 def write_model(
-    inputs: Inputs, warehouse: Warehouse, source_name: str | None = None, release_date: date | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    source_name: str | None = None,
+    release_date: date | None = None,
+    write: Writer | None = None,
 ) -> None:
-    """Write the staging tables, both code maps and all model tables. The release date defaults to today."""
+    """Write the staging tables, both code maps and, by `write` if it is given, all model tables.
+
+    The release date defaults to today.
+    """
     inputs.tables(*REQUIRED_INPUTS)
-    spark = inputs.spark
+    spark, write = inputs.spark, write or warehouse.write
     provenance = dimensions.cdm_source(
         spark, source_name or "Unnamed source", release_date or date.today(), _vocabulary_version(inputs)
     )
     fixed = {name: empty_table(spark, MODEL[name]) for name in EMPTY_TABLES}
     fixed["cdm_source"] = conform(provenance, MODEL["cdm_source"])
     together(
-        lambda: _write_tables(inputs, warehouse, (*STAGING_TABLES, *MODEL_TABLES)),
-        lambda: warehouse.write_all({MODEL_PREFIX + name: rows for name, rows in fixed.items()}),
+        lambda: _write_tables(inputs, warehouse, (*STAGING_TABLES, *MODEL_TABLES), write),
+        lambda: in_parallel(lambda name: write(MODEL_PREFIX + name, fixed[name]), fixed),
     )
 
 

@@ -80,6 +80,14 @@ def map_drugs(drugs: DataFrame, standard_map: DataFrame, sample: KeySample | Non
     )
 
 
+def _map_both(
+    events: DataFrame, standard_map: DataFrame, source_map: DataFrame, domain: str, sample: KeySample
+) -> DataFrame:
+    """Events with their `concept_id` in a domain and, whatever its domain, their code's own."""
+    mapped = map_concepts(events, standard_map, "concept_id", domain=domain, sample=sample)
+    return map_source_concepts(mapped, source_map, "source_concept_id", sample)
+
+
 def _attach_and_map(
     records: DataFrame,
     persons: DataFrame,
@@ -88,11 +96,8 @@ def _attach_and_map(
     source_map: DataFrame,
     domain: str,
 ) -> DataFrame:
-    """Records with their context, their `concept_id` in a domain and, whatever its domain, their code's own."""
     sample = KeySample(records, *_KEYS)
-    events = attach_context(records, persons, context, sample)
-    mapped = map_concepts(events, standard_map, "concept_id", domain=domain, sample=sample)
-    return map_source_concepts(mapped, source_map, "source_concept_id", sample)
+    return _map_both(attach_context(records, persons, context, sample), standard_map, source_map, domain, sample)
 
 
 def condition_occurrence(
@@ -207,20 +212,29 @@ def device_exposure(
     )
 
 
-def _with_observations(records: DataFrame, observations: DataFrame) -> DataFrame:
+def _with_observations(
+    records: DataFrame, observations: DataFrame, persons: DataFrame, context: DataFrame, *also_sampled: str
+) -> tuple[DataFrame, KeySample]:
+    """Some records and the observations, all with their context, and a sample of their keys.
+
+    The observations may have their context already, so that two tables can share that work.
+    """
     timed = observations.withColumnRenamed("observation_ts", "start_ts")
-    return records.unionByName(timed, allowMissingColumns=True)
+    both = records.unionByName(timed, allowMissingColumns=True)
+    sample = KeySample(both, *_KEYS, *also_sampled)
+    if "person_id" not in timed.columns:
+        return attach_context(both, persons, context, sample), sample
+    return attach_context(records, persons, context, sample).unionByName(timed, allowMissingColumns=True), sample
 
 
 def measurement(
     observations: DataFrame, procedures: DataFrame, persons: DataFrame, context: DataFrame, standard_map: DataFrame
 ) -> DataFrame:
     """The measurement table, from all observations and procedures, with code, unit and answer mapped."""
-    records = _with_observations(procedures, observations)
-    sample = KeySample(records, *_KEYS, "unit_source_value", "value_source_value")
+    texts = ("unit_source_value", "value_source_value")
+    rows, sample = _with_observations(procedures, observations, persons, context, *texts)
     look_up = partial(map_concepts, sample=sample)
     unit_map = standard_map.where("source_vocabulary_id = 'UCUM' AND target_vocabulary_id = 'UCUM'")
-    rows = attach_context(records, persons, context, sample)
     rows = look_up(rows, standard_map, "concept_id", domain="MEASUREMENT", source_into="source_concept_id")
     rows = look_up(rows, unit_map, "unit_concept_id", domain="UNIT", code="unit_source_value", vocabulary=None)
     rows = look_up(
@@ -267,9 +281,9 @@ def observation(
     source_map: DataFrame,
 ) -> DataFrame:
     """The observation table, from all allergies, conditions and observations. Unmapped rows sort last."""
-    records = _with_observations(allergies.unionByName(conditions), observations)
+    rows, sample = _with_observations(allergies.unionByName(conditions), observations, persons, context)
     kind = f"IF(source_file = 'allergies', {concepts.ENCOUNTER_RECORD}L, {concepts.RECORDED_OBSERVATION}L)"
-    mapped = _attach_and_map(records, persons, context, standard_map, source_map, "OBSERVATION").selectExpr(
+    mapped = _map_both(rows, standard_map, source_map, "OBSERVATION", sample).selectExpr(
         "*",
         f"nullif(concept_id, {concepts.UNMAPPED}) AS mapped_concept_id",
         f"{kind} AS type_concept_id",

@@ -4,15 +4,17 @@ A full vocabulary has millions of rows, so no lookup is forced into a broadcast.
 its domain and, if need be, to the codes in use, and Spark broadcasts it if its measured size allows.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from careloom.functions.sql import literal, normalized, one_of
+from careloom.functions.sql import constants, literal, normalized, one_of
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.graphs import reachable_from, transitive_closure
 from careloom.operators.joins import KeySample, lookup_join, narrowed
-from careloom.sources.schemas import CODE_MAPS, conform
+from careloom.operators.reachability import interval_labels, reachable_by_labels
+from careloom.sources.schemas import CODE_MAPS, HIERARCHY_INDEX, conform
 
 # The code systems that the raw export uses.
 SOURCE_VOCABULARIES = ("SNOMED", "ICD10CM", "RXNORM", "LOINC", "UCUM", "CVX")
@@ -35,7 +37,7 @@ def _target_side(concept: DataFrame) -> list[str]:
     return [f"{name} AS target_{name}" for name in concept.columns]
 
 
-def _with_site_entries(pairs: DataFrame, concept: DataFrame, site_entries: DataFrame | None, name: str) -> DataFrame:
+def with_site_entries(pairs: DataFrame, concept: DataFrame, site_entries: DataFrame | None, name: str) -> DataFrame:
     """Add the valid rows of a `source_to_concept_map` to a code map, and give it its declared columns."""
     if site_entries is not None:
         kinds = concept.selectExpr(*_source_side(concept)).select(
@@ -60,13 +62,13 @@ def full_standard_map(concept: DataFrame, relationships: DataFrame, site_entries
         .join(concept.selectExpr(*_source_side(concept)), "source_concept_id")
         .join(concept.selectExpr(*_target_side(concept)), "target_concept_id")
     )
-    return _with_site_entries(pairs, concept, site_entries, "source_to_standard_vocab_map")
+    return with_site_entries(pairs, concept, site_entries, "source_to_standard_vocab_map")
 
 
 def full_source_map(concept: DataFrame, site_entries: DataFrame | None = None) -> DataFrame:
     """Every code with its own concept, plus a site's own entries."""
     pairs = concept.selectExpr(*_source_side(concept), *_target_side(concept))
-    return _with_site_entries(pairs, concept, site_entries, "source_to_source_vocab_map")
+    return with_site_entries(pairs, concept, site_entries, "source_to_source_vocab_map")
 
 
 def _normalized(*columns: str) -> list[str]:
@@ -165,13 +167,39 @@ def ancestors_of(concepts: DataFrame, relationships: DataFrame) -> DataFrame:
     return reached.selectExpr("node AS ancestor_concept_id", "seed AS descendant_concept_id")
 
 
-def descendants_of(concepts: DataFrame, relationships: DataFrame) -> DataFrame:
-    """Each `concept_id` as an ancestor, with itself and everything below it in the hierarchy."""
-    downward = valid_links(relationships, "Is a").toDF("target", "source")
-    reached = reachable_from(concepts.selectExpr("concept_id AS seed"), downward)
+def descendants_of(concepts: DataFrame, relationships: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Each `concept_id` as an ancestor, with itself and everything below it in the hierarchy.
+
+    A stored `hierarchy_index` spares the walk. One that was made from other links is passed over, with a warning.
+    """
+    seeds, downward = concepts.selectExpr("concept_id AS seed"), _downward(relationships)
+    if index is not None and index.select("links_digest").head() not in (None, (_digest(downward),)):
+        warnings.warn(f"{HIERARCHY_INDEX} was made from other links; index the hierarchy again.", stacklevel=2)
+        index = None
+    reached = reachable_from(seeds, downward) if index is None else reachable_by_labels(seeds, _as_labels(index))
     return reached.selectExpr("seed AS ancestor_concept_id", "node AS descendant_concept_id")
 
 
+def hierarchy_index(relationships: DataFrame) -> DataFrame:
+    """Each linked `concept_id` with its `position`, and its branch's positions as intervals from `low` to `high`."""
+    downward = _downward(relationships)
+    labels = interval_labels(downward).withColumnRenamed("node", "concept_id")
+    return labels.selectExpr("*", *constants(links_digest=_digest(downward)))
+
+
+def _downward(relationships: DataFrame) -> DataFrame:
+    return valid_links(relationships, "Is a").toDF("target", "source")
+
+
+def _as_labels(index: DataFrame) -> DataFrame:
+    return index.withColumnRenamed("concept_id", "node")
+
+
+def _digest(links: DataFrame) -> str:
+    """A text that tells sets of links apart, in whatever order they are stored."""
+    return links.selectExpr("concat_ws('/', count(*), sum(CAST(xxhash64(source, target) AS DECIMAL(20))))").first()[0]
+
+
 def concept_ancestors(concept: DataFrame, relationships: DataFrame) -> DataFrame:
     """The whole hierarchy: every pair of known concepts joined by 'Is a' links, or equal."""
     known = concept.selectExpr("concept_id AS source", "concept_id AS target", "0 AS distance")
@@ -189,16 +217,17 @@ def class_members(
     concept: DataFrame,
     relationships: DataFrame,
     ancestors: DataFrame | None = None,
+    index: DataFrame | None = None,
     vocabulary: str = "RxNorm",
     concept_class: str = "Ingredient",
 ) -> DataFrame:
     """The concepts of one class, as ancestors, with everything below them: by default, ingredients.
 
-    A delivered `concept_ancestor` table is used as it is; otherwise the 'Is a' links are walked.
+    A delivered `concept_ancestor` table is used as it is; otherwise the `index` is, or the links are walked.
     """
     tops = concept.where(f"vocabulary_id = {literal(vocabulary)} AND concept_class_id = {literal(concept_class)}")
     if ancestors is None:
-        return descendants_of(tops, relationships)
+        return descendants_of(tops, relationships, index)
     pairs = ancestors.selectExpr("ancestor_concept_id", "descendant_concept_id")
     return pairs.join(tops.selectExpr("concept_id AS ancestor_concept_id"), "ancestor_concept_id", "left_semi")
 

@@ -30,13 +30,13 @@ from careloom.sources.warehouse import Warehouse
 
 @tidy
 def prepare_marked_export(
-    spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False
+    spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False, dialect: str = "csv"
 ) -> DataFrame:
     """Copy a raw export as CSV with a few rows recoded and marked, to which defects can later be traced.
 
     The copy is a valid source for every other job. Returns the marked rows.
     """
-    tables = Inputs(spark, source).tables(*RAW)
+    tables = Inputs(spark, source, dialect=dialect).tables(*RAW)
     warehouse = Warehouse.create(spark, target, overwrite)
     if warehouse.root == files.qualified(spark, source):
         raise ValueError("The marked copy can't be written into its own source.")
@@ -74,20 +74,20 @@ def _record_trace(traced: DataFrame, issue: Issue, how: marking.Marking, target:
 
 @tidy
 def trace_marked_observations(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Follow marked raw observations to a measurement of their visit, and add them to the lineage ledger."""
-    build = partial_build(Inputs(spark, source, vocabulary))
+    build = partial_build(Inputs(spark, source, vocabulary, dialect=dialect))
     tables = build.tables("observations", "stg_person_ids", "stg_visits", "cdm_measurement", "concept")
     return _record_trace(marking.trace_observations(*tables), issues.WRONG_DOMAIN, marking.OBSERVATIONS, target)
 
 
 @tidy
 def trace_marked_medications(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Follow marked raw medications to their drug exposures, and add them to the lineage ledger."""
-    build = partial_build(Inputs(spark, source, vocabulary))
+    build = partial_build(Inputs(spark, source, vocabulary, dialect=dialect))
     tables = build.tables("patient_records", "stg_person_ids", "stg_visits", "cdm_drug_exposure", "concept")
     return _record_trace(marking.trace_medications(*tables), issues.NON_STANDARD_DRUG, marking.MEDICATIONS, target)
 
@@ -102,8 +102,8 @@ def _build_with_defects(inputs: Inputs, target: str | None, overwrite: bool) ->
     return warehouse
 
 
-def _defective_model(spark: SparkSession, source: str, vocabulary: str | None) -> Warehouse:
-    inputs = Inputs(spark, source, vocabulary)
+def _defective_model(spark: SparkSession, source: str, vocabulary: str | None, dialect: str) -> Warehouse:
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     if ledgers.ISSUE_LEDGER in inputs:
         return Warehouse(spark, source)
     return _build_with_defects(inputs, target=None, overwrite=False)
@@ -117,30 +117,33 @@ def build_cdm_with_defects(
     target: str | None = None,
     log: str | None = None,
     overwrite: bool = False,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Build the model with six known defects in it, to test a check suite at full size.
 
     The raw tables, the model, the backups and the ledgers become visible together or not at all.
     Returns the issue ledger, which is also written as a text log.
     """
-    warehouse = _build_with_defects(Inputs(spark, source, vocabulary), target, overwrite)
+    warehouse = _build_with_defects(Inputs(spark, source, vocabulary, dialect=dialect), target, overwrite)
     with scratch_space(spark):
         ledgers.write_log(warehouse, "Planted defects", log)
     return warehouse.read(ledgers.ISSUE_LEDGER).selectExpr("issue_code", "severity", "table_name", "row_identifier")
 
 
 @tidy
-def diagnose_defects(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+def diagnose_defects(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Drill down from the six failing checks to the model rows and, where traced, the raw encounters."""
-    return exercise.diagnose(_defective_model(spark, source, vocabulary))
+    return exercise.diagnose(_defective_model(spark, source, vocabulary, dialect))
 
 
 def describe_issues(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Show every issue of the stored ledger beside the check that should find it, as the stored rules file it."""
-    ledger = _defective_model(spark, source, vocabulary).read(ledgers.ISSUE_LEDGER)
-    return ledgers.describe(ledger, Inputs(spark, source, rules=rules)["check_rules"])
+    ledger = _defective_model(spark, source, vocabulary, dialect).read(ledgers.ISSUE_LEDGER)
+    return ledgers.describe(ledger, Inputs(spark, source, rules=rules, dialect=dialect)["check_rules"])
 
 
 def _working_copy(defective: Warehouse, target: str | None) -> Warehouse:
@@ -163,6 +166,7 @@ def check_repair_recheck(
     vocabulary: str | None = None,
     target: str | None = None,
     whole_suite: bool = True,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Undo the defects one severity at a time in a copy of the model, with a check before and after each.
 
@@ -170,7 +174,7 @@ def check_repair_recheck(
     run resumes where it was. A check runs every default rule of its severity and the rules of that
     severity's defects; without `whole_suite`, only the latter.
     """
-    copy = _working_copy(_defective_model(spark, source, vocabulary), target)
+    copy = _working_copy(_defective_model(spark, source, vocabulary, dialect), target)
     targeted = issues.issue_rules(spark, issues.STANDARD_ISSUES)
     rules = targeted.drop("issue_code")
     tables = {issue.stored_table for issue in issues.STANDARD_ISSUES}
@@ -202,13 +206,13 @@ def check_repair_recheck(
 
 @tidy
 def defect_ledger_report(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, log: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, log: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Write a model's issue and fix ledgers as one readable log, and return its numbered lines.
 
     Given a raw export, it reports a whole exercise: all defects planted, then all repaired.
     """
-    warehouse = _defective_model(spark, source, vocabulary)
+    warehouse = _defective_model(spark, source, vocabulary, dialect)
     if warehouse.root != files.qualified(spark, source):
         exercise.repair(warehouse, SEVERITIES)
         warehouse.commit()
@@ -232,12 +236,12 @@ def _plant_and_repair(
 
 
 def plant_duplicate_key(
-    spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False
+    spark: SparkSession, source: str, *, target: str | None = None, overwrite: bool = False, dialect: str = "csv"
 ) -> DataFrame:
     """Give two of a model's measurements one id, undo that, and count the repeated ids at each stage."""
     issue = issues.DUPLICATE_KEY
     table, key = issue.stored_table, issue.key
-    original = Inputs(spark, source).tables(table)
+    original = Inputs(spark, source, dialect=dialect).tables(table)
     warehouse = Warehouse.create(spark, target, overwrite)
     with scratch_space(spark):
         stages = _plant_and_repair(warehouse, original, {issue: planting.plant_duplicate_key(original[table], key)})
@@ -262,6 +266,7 @@ def plant_missing_persons(
     overwrite: bool = False,
     without_procedures: int = 8,
     without_eras: int = 1,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Delete some persons' procedures and eras, put them back, and run the completeness checks at each stage."""
     persons = {issues.MISSING_PROCEDURES: without_procedures, issues.MISSING_ERAS: without_eras}
@@ -269,7 +274,7 @@ def plant_missing_persons(
     warehouse = Warehouse.create(spark, target, overwrite)
     stored = {*changed, "cdm_condition_occurrence", "stg_person_ids", "stg_encounter_context", "standard_code_map"}
     with scratch_space(spark):
-        ModelBuild(Inputs(spark, source, vocabulary), warehouse, stored).tables(*changed)
+        ModelBuild(Inputs(spark, source, vocabulary, dialect=dialect), warehouse, stored).tables(*changed)
         original = warehouse.read_all(MODEL_PREFIX) | {"cdm_person": warehouse.read("stg_person_ids")}
         planted = {
             issue: planting.plant_missing_persons(original[issue.stored_table], count)

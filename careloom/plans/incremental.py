@@ -26,13 +26,14 @@ def incremental_condition_eras(
     vocabulary: str | None = None,
     target: str | None = None,
     loads: Sequence[str] = ("..2022-12-31", "2023-01-01..2023-12-31", "2024-01-01.."),
+    dialect: str = "csv",
 ) -> DataFrame:
     """Merge the conditions delivered in each window of `loads` into the stored eras.
 
     A load that was merged before is skipped; one that shares days with another is refused, since it
     would count their rows twice. Returns the stored eras, each with the load that first gave it.
     """
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     warehouse = Warehouse(spark, target)
     merged = warehouse.notes.setdefault("merged_loads", [])
     with scratch_space(spark):
@@ -58,13 +59,14 @@ def backfill_observations(
     start: date | None = None,
     end: date | None = None,
     windows: Sequence[str] = ("..2019-12-31", "2020-01-01..", "2020-01-01..2020-01-31"),
+    dialect: str = "csv",
 ) -> DataFrame:
     """Stage the observations from `start` to `end`, or else those of each window in turn, by month.
 
     A window replaces its own rows only, so it can be run again at any time. The same call after a
     stop goes on with the unfinished windows. Returns the counts of each stored month.
     """
-    observations = Inputs(spark, source)["observations"]
+    observations = Inputs(spark, source, dialect=dialect)["observations"]
     planned = [f"{start or ''}..{end or ''}"] if start or end else list(windows)
     steps = list(map(Window.parse, planned))
     warehouse = Warehouse(spark, target)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.model import staging, visits
 from careloom.model.concepts import UNMAPPED
+from careloom.operators.bitmaps import with_absent_ids
 from careloom.operators.copies import join_where
 from careloom.operators.frames import aggregate, literal_rows, union_all
 from careloom.operators.graphs import follow_chains
@@ -17,10 +18,11 @@ from careloom.operators.intervals import overlapping_pairs
 from careloom.quality import concept_rules, faults, violations
 from careloom.quality.dataset import CONDITION, MEASUREMENT, NUMBERS, PERSON, TIMES, VISIT, Dataset
 from careloom.quality.default_rules import EVENT_TABLES, end_of, is_required, parent_of, stored_name
+from careloom.quality.field_measures import era_difference
 from careloom.quality.suite import list_misordered_dates
-from careloom.runtime import tidy
+from careloom.runtime import materialize, tidy
 from careloom.sources.inputs import Inputs
-from careloom.sources.schemas import CORE_TABLES, LIFETIME_TABLES, MODEL, MODEL_PREFIX, declare, empty_table
+from careloom.sources.schemas import CORE_TABLES, MODEL, MODEL_PREFIX, declare, empty_table
 
 # The concept columns that every row is expected to fill, with the domain each must come from.
 MAIN_CONCEPTS = {
@@ -59,27 +61,36 @@ def _main_concepts(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
     return _per_column(tables, lambda table, column: MAIN_CONCEPTS.get(stored_name(table), {}).get(column))
 
 
-def check_required(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+def check_required(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES, dialect: str = "csv"
+) -> DataFrame:
     """List the rows that lack a value which the model requires."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     model = {name: inputs.as_delivered(name) for name in inputs.model(tables)}
     return violations.missing_values(model, _per_column(model, is_required))
 
 
 @tidy
-def check_primary_keys(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+def check_primary_keys(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES, dialect: str = "csv"
+) -> DataFrame:
     """List the keys that occur more than once, telling exact repeats from rows that clash."""
-    model = Inputs(spark, source).model(tables)
+    model = Inputs(spark, source, dialect=dialect).model(tables)
     keyed = _per_column(model, lambda table, column: column == f"{table}_id")
     return violations.repeated_keys({name: model[name] for name in keyed})
 
 
 @tidy
 def check_foreign_keys(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession,
+    source: str,
+    *,
+    vocabulary: str | None = None,
+    tables: Sequence[str] = CORE_TABLES,
+    dialect: str = "csv",
 ) -> DataFrame:
     """List the rows that point to a concept, or to a row of a delivered table, that doesn't exist."""
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     model = inputs.model(tables)
     parents = model | inputs.tables("concept")
 
@@ -92,10 +103,15 @@ def check_foreign_keys(
 
 @tidy
 def check_concept_domain(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession,
+    source: str,
+    *,
+    vocabulary: str | None = None,
+    tables: Sequence[str] = CORE_TABLES,
+    dialect: str = "csv",
 ) -> DataFrame:
     """List the rows whose concept belongs to another domain than its field requires."""
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     model = inputs.model(tables)
     domains = _main_concepts(model)
     listed = [(table, *expected) for table, own in domains.items() for expected in own.items()]
@@ -111,10 +127,11 @@ def check_concept_class(
     *,
     vocabulary: str | None = None,
     rules: str | None = None,
-    tables: Sequence[str] = CORE_TABLES,
+    tables: Sequence[str] = (),
+    dialect: str = "csv",
 ) -> DataFrame:
     """List the mapped rows whose concept is of another class than a stored rule expects, once for each such rule."""
-    inputs = Inputs(spark, source, vocabulary, rules)
+    inputs = Inputs(spark, source, vocabulary, rules, dialect=dialect)
     data = Dataset(inputs.model(tables))
     column = ("table_name", "field_name")
     classes = inputs["check_rules"].where("check_name = 'fkClass'").select("rule_id", *column, "expected")
@@ -138,16 +155,19 @@ def check_standard_valid(
     vocabulary: str | None = None,
     unflagged_passes: bool = False,
     tables: Sequence[str] = CORE_TABLES,
+    dialect: str = "csv",
 ) -> DataFrame:
     """List the rows whose concept is unknown, not standard or no longer valid."""
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     model = inputs.model(tables)
     return violations.non_standard_concepts(model, _main_concepts(model), inputs["concept"], unflagged_passes)
 
 
-def check_unmapped_concepts(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+def check_unmapped_concepts(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = (), dialect: str = "csv"
+) -> DataFrame:
     """List the rows whose standard or source concept is 0, with the source value that failed to map."""
-    model = Inputs(spark, source).model(tables)
+    model = Inputs(spark, source, dialect=dialect).model(tables)
 
     def source_value(table: str, column: str) -> str | None:
         name = column.removesuffix("_concept_id").removesuffix("_source") + "_source_value"
@@ -156,16 +176,29 @@ def check_unmapped_concepts(spark: SparkSession, source: str, *, tables: Sequenc
     return violations.unmapped_concepts(model, _per_column(model, source_value))
 
 
-def check_person_completeness(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+def check_person_completeness(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES, dialect: str = "csv"
+) -> DataFrame:
     """List the persons who have no row in one of the delivered tables."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     absent = violations.absent_persons(inputs[PERSON], _of_persons(inputs.model(tables)))
     return absent.selectExpr("table_name", "person_id", "person_source_value")
 
 
-def check_start_before_end(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+@tidy
+def check_era_completeness(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
+    """List the persons who have a mapped condition but no condition era, with their mapped rows and concepts."""
+    data = Dataset(Inputs(spark, source, dialect=dialect).tables(CONDITION, "cdm_condition_era"))
+    diagnoses, difference = era_difference(data, "cdm_condition_era", "person_id")
+    counts = "count(*) AS condition_rows", "count(DISTINCT condition_concept_id) AS concepts"
+    return aggregate(with_absent_ids(diagnoses, materialize(difference)), ["value AS person_id"], *counts)
+
+
+def check_start_before_end(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES, dialect: str = "csv"
+) -> DataFrame:
     """List the rows that end before they start."""
-    model = _of_persons(Inputs(spark, source).model(tables))
+    model = _of_persons(Inputs(spark, source, dialect=dialect).model(tables))
 
     def delivered_end(table: str, column: str) -> str | None:
         end = end_of(table, column)
@@ -175,10 +208,10 @@ def check_start_before_end(spark: SparkSession, source: str, *, tables: Sequence
 
 
 def check_field_bounds(
-    spark: SparkSession, source: str, *, rules: str | None = None, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession, source: str, *, rules: str | None = None, tables: Sequence[str] = (), dialect: str = "csv"
 ) -> DataFrame:
     """List the numbers and dates that lie outside the tightest stored bounds of their field."""
-    inputs = Inputs(spark, source, rules=rules)
+    inputs = Inputs(spark, source, rules=rules, dialect=dialect)
     data = Dataset(inputs.model(tables))
     limits = aggregate(
         inputs["check_rules"].where("check_name IN ('plausibleValueLow', 'plausibleValueHigh')"),
@@ -200,26 +233,30 @@ def check_field_bounds(
 
 @tidy
 def check_lifetime_dates(
-    spark: SparkSession, source: str, *, rules: str | None = None, tables: Sequence[str] = LIFETIME_TABLES
+    spark: SparkSession, source: str, *, rules: str | None = None, tables: Sequence[str] = (), dialect: str = "csv"
 ) -> DataFrame:
     """List the rows that break a death or date-order rule of `lifetime_rules`, with the date they clash with."""
-    inputs = Inputs(spark, source, rules=rules)
+    inputs = Inputs(spark, source, rules=rules, dialect=dialect)
     return list_misordered_dates(Dataset.read(inputs, tables), inputs["lifetime_rules"])
 
 
 @tidy
-def check_after_birth(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+def check_after_birth(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES, dialect: str = "csv"
+) -> DataFrame:
     """List the dates that lie before their person's birth."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     model = _of_persons(inputs.model(tables))
     dates = _per_column(model, lambda _, column: column.endswith(("_date", "_datetime")))
     return violations.before_birth(model, dates, inputs[PERSON])
 
 
 @tidy
-def check_before_death(spark: SparkSession, source: str, *, grace_days: int = faults.DEATH_GRACE_DAYS) -> DataFrame:
+def check_before_death(
+    spark: SparkSession, source: str, *, grace_days: int = faults.DEATH_GRACE_DAYS, dialect: str = "csv"
+) -> DataFrame:
     """List the care in a raw export that was recorded more than a grace period after a certified death."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     events = union_all(
         inputs[table].selectExpr(f"{name} AS source", "patient", "code", f"{time} AS event_ts")
         for table, name, time in (
@@ -235,10 +272,15 @@ def check_before_death(spark: SparkSession, source: str, *, grace_days: int = fa
 
 @tidy
 def check_within_visit(
-    spark: SparkSession, source: str, *, slack_days: int = faults.VISIT_SLACK_DAYS, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession,
+    source: str,
+    *,
+    slack_days: int = faults.VISIT_SLACK_DAYS,
+    tables: Sequence[str] = CORE_TABLES,
+    dialect: str = "csv",
 ) -> DataFrame:
     """List the events dated well outside the visit they belong to."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     model = inputs.model(tables)
     first_dates = {stored_name(table): event.first_date for table, event in EVENT_TABLES.items()}
     dates = {table: column for table, column in first_dates.items() if table in model}
@@ -246,24 +288,26 @@ def check_within_visit(
 
 
 @tidy
-def check_overlapping_periods(spark: SparkSession, source: str, *, table: str = "visit_occurrence") -> DataFrame:
+def check_overlapping_periods(
+    spark: SparkSession, source: str, *, table: str = "visit_occurrence", dialect: str = "csv"
+) -> DataFrame:
     """List the pairs of one person's visits, or of another table's periods, that share a day."""
     start = next(column for column in MODEL[table] if column.endswith("_start_date"))
-    periods = Inputs(spark, source)[stored_name(table)]
+    periods = Inputs(spark, source, dialect=dialect)[stored_name(table)]
     return overlapping_pairs(periods, "person_id", f"{table}_id", start, end_of(table, start))
 
 
 @tidy
-def visit_chains(spark: SparkSession, source: str) -> DataFrame:
+def visit_chains(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Follow each visit's preceding-visit links back to the first visit, exposing chains that break or loop."""
-    identified = Inputs(spark, source)[VISIT].where("visit_occurrence_id IS NOT NULL")
+    identified = Inputs(spark, source, dialect=dialect)[VISIT].where("visit_occurrence_id IS NOT NULL")
     links = aggregate(identified, ["visit_occurrence_id AS node"], "min(preceding_visit_occurrence_id) AS link")
     return follow_chains(links).toDF("visit_occurrence_id", "outcome", "first_visit_id", "depth")
 
 
-def check_datatypes(spark: SparkSession, source: str) -> DataFrame:
+def check_datatypes(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """List the texts that don't fit their declared type, which a lenient load would turn into null."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     tables = inputs.tables("patients", "observations") | {MEASUREMENT: inputs.as_delivered(MEASUREMENT)}
     tables["observations"] = tables["observations"].where("lower(trim(value_type)) = 'numeric'")
     amounts = ("lat", "lon", "healthcare_expenses", "healthcare_coverage", "income")
@@ -277,10 +321,10 @@ def check_datatypes(spark: SparkSession, source: str) -> DataFrame:
 
 @tidy
 def check_gender(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, rules: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """List the gender-specific conditions, single or by branch, recorded for a person of another gender."""
-    inputs = Inputs(spark, source, vocabulary, rules)
+    inputs = Inputs(spark, source, vocabulary, rules, dialect=dialect)
     data = Dataset(inputs.tables(CONDITION, PERSON), inputs.vocabulary())
     shown = ("rule_id", "condition_occurrence_id", "person_id", "condition_concept_id", "expected_gender")
     scoped = concept_rules.genders(data, inputs["check_rules"], CONDITION, "condition_concept_id")
@@ -295,31 +339,36 @@ def _faulty_measurements(inputs: Inputs, scope: concept_rules.Scope) -> DataFram
     return scope(data, inputs["check_rules"], MEASUREMENT, "measurement_concept_id").where("violated")
 
 
-def check_units(spark: SparkSession, source: str, *, rules: str | None = None) -> DataFrame:
+def check_units(spark: SparkSession, source: str, *, rules: str | None = None, dialect: str = "csv") -> DataFrame:
     """List the measurements whose unit isn't allowed for their test."""
-    return _faulty_measurements(Inputs(spark, source, rules=rules), concept_rules.units).selectExpr(
+    return _faulty_measurements(Inputs(spark, source, rules=rules, dialect=dialect), concept_rules.units).selectExpr(
         "rule_id", "measurement_id", "person_id", "measurement_concept_id", "unit_concept_id", "unit_source_value"
     )
 
 
-def check_value_ranges(spark: SparkSession, source: str, *, rules: str | None = None) -> DataFrame:
+def check_value_ranges(
+    spark: SparkSession, source: str, *, rules: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """List the measurements whose value is implausible for their test and unit."""
-    return _faulty_measurements(Inputs(spark, source, rules=rules), concept_rules.value_ranges).selectExpr(
+    inputs = Inputs(spark, source, rules=rules, dialect=dialect)
+    return _faulty_measurements(inputs, concept_rules.value_ranges).selectExpr(
         "rule_id", "side", "measurement_id", "measurement_concept_id", "unit_concept_id", "value_as_number", "bound"
     )
 
 
 @tidy
-def check_prevalence(spark: SparkSession, source: str, *, rules: str | None = None) -> DataFrame:
+def check_prevalence(spark: SparkSession, source: str, *, rules: str | None = None, dialect: str = "csv") -> DataFrame:
     """Compare each watched condition's share of all condition rows with its bound."""
-    inputs = Inputs(spark, source, rules=rules)
+    inputs = Inputs(spark, source, rules=rules, dialect=dialect)
     data = Dataset(inputs.tables(CONDITION))
     return concept_rules.prevalences(data, inputs["check_rules"], CONDITION, "condition_concept_id")
 
 
-def check_repeated_concepts(spark: SparkSession, source: str, *, rules: str | None = None) -> DataFrame:
+def check_repeated_concepts(
+    spark: SparkSession, source: str, *, rules: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """List the persons with several conditions or visits of a concept that is expected only once."""
-    inputs = Inputs(spark, source, rules=rules)
+    inputs = Inputs(spark, source, rules=rules, dialect=dialect)
     data = Dataset(inputs.tables(CONDITION, VISIT))
     return union_all(
         concept_rules.repeats(data, inputs["check_rules"], table, field)

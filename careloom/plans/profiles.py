@@ -23,57 +23,72 @@ _MAPPED_SOURCES = {
 }
 
 
-def null_profile(spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
+def null_profile(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = CORE_TABLES, dialect: str = "csv"
+) -> DataFrame:
     """Count the nulls in every column of some model tables, or of all if none is named."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     return profiling.null_profile({name: inputs.as_delivered(name) for name in inputs.model(tables)})
 
 
 def mapped_proportion(
-    spark: SparkSession, source: str, *, least_share: float = LEAST_MAPPED_SHARE, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession,
+    source: str,
+    *,
+    least_share: float = LEAST_MAPPED_SHARE,
+    tables: Sequence[str] = CORE_TABLES,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Measure how much of every concept field is mapped, and flag the fields with too little."""
-    model = Inputs(spark, source).model(tables)
+    model = Inputs(spark, source, dialect=dialect).model(tables)
     fields = {table: [name for name in rows.columns if name.endswith("concept_id")] for table, rows in model.items()}
     return profiling.mapped_proportion(model, fields, least_share)
 
 
 @tidy
-def unmapped_source_values(spark: SparkSession, source: str) -> DataFrame:
+def unmapped_source_values(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Make the work list for mappers: the unmapped source codes, those affecting most rows first."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     delivered = {table: columns for table, columns in _MAPPED_SOURCES.items() if table in inputs}
     return profiling.unmapped_source_values(inputs.tables(*delivered), delivered)
 
 
-def approx_concept_persons(spark: SparkSession, source: str) -> DataFrame:
+def approx_concept_persons(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Estimate how many persons have each measurement concept, per year and overall."""
-    measurement = Inputs(spark, source)[MEASUREMENT]
+    measurement = Inputs(spark, source, dialect=dialect)[MEASUREMENT]
     return profiling.persons_per_concept(measurement, "measurement_concept_id", "measurement_date")
 
 
-def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Estimate the distribution of each test and unit in the raw observations, as a basis for bounds."""
-    coded = stage_observations(Inputs(spark, source)["observations"]).where("source_code IS NOT NULL")
+    coded = stage_observations(Inputs(spark, source, dialect=dialect)["observations"]).where("source_code IS NOT NULL")
     keys = ["source_code AS code", "coalesce(unit_source_value, '') AS unit"]
     return profiling.value_quantiles(coded, keys, "numeric_value", [1, 25, 50, 75, 99])
 
 
 @tidy
-def estimate_violation_rates(spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+def estimate_violation_rates(
+    spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = 1, dialect: str = "csv"
+) -> DataFrame:
     """Estimate the measurement table's main fault rates from a sample, before paying for the full suite."""
-    tables = Inputs(spark, source).tables(MEASUREMENT, PERSON, VISIT)
+    tables = Inputs(spark, source, dialect=dialect).tables(MEASUREMENT, PERSON, VISIT)
     return profiling.sampled_fault_rates(*tables.values(), fraction, seed)
 
 
 def learn_value_ranges(
-    spark: SparkSession, source: str, *, target: str | None = None, least_values: int = 30, first_rule_id: int = 1
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    least_values: int = 30,
+    first_rule_id: int = 1,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Derive a plausible range for each test and unit, and count the values outside it.
 
     The ranges are stored as a `check_rules` table, so the target can serve as another job's rules.
     """
-    measurement, warehouse = Inputs(spark, source)[MEASUREMENT], Warehouse(spark, target)
+    measurement, warehouse = Inputs(spark, source, dialect=dialect)[MEASUREMENT], Warehouse(spark, target)
     with scratch_space(spark):
         ranges = warehouse.write("value_ranges", learning.value_ranges(measurement, least_values))
         warehouse.write("check_rules", learning.range_rules(ranges, first_rule_id))
@@ -82,12 +97,12 @@ def learn_value_ranges(
 
 
 @tidy
-def predict_missing_units(spark: SparkSession, source: str) -> DataFrame:
+def predict_missing_units(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Propose a unit for the measurements that lack one, and for a held-out fifth to judge the proposals by."""
-    return learning.predict_units(Inputs(spark, source)[MEASUREMENT])
+    return learning.predict_units(Inputs(spark, source, dialect=dialect)[MEASUREMENT])
 
 
 @tidy
-def score_gender_plausibility(spark: SparkSession, source: str) -> DataFrame:
+def score_gender_plausibility(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Score each person's gender from their conditions, to find miscodings that no written rule covers."""
-    return learning.score_genders(*Inputs(spark, source).tables(PERSON, CONDITION).values())
+    return learning.score_genders(*Inputs(spark, source, dialect=dialect).tables(PERSON, CONDITION).values())

@@ -1,4 +1,4 @@
--- uses: delivered_rows as model_rows, cells
+-- uses: lifetime_rows as model_rows, cells
 SELECT own.table_name, own.field_name, own.row_id, origin.value AS source_value
 FROM cells AS own
 JOIN cells AS origin

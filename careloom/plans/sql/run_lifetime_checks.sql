@@ -1,26 +1,8 @@
--- uses: lifetime_rows as model_rows, cells, lifetime_dates
-WITH periods AS (
-    SELECT rule_id, own.row_no, own.person_id, TRY_CAST(own.value AS TIMESTAMP) AS begins,
-           TRY_CAST(other.value AS TIMESTAMP) AS ends
-    FROM lifetime_rules
-    JOIN cells AS own USING (table_name, field_name)
-    JOIN cells AS other ON other.row_no = own.row_no AND other.field_name = other_field
-    WHERE check_name = 'measurePeriodOverlap'
-), verdicts(rule_id, violated) AS (
-    SELECT rule_id, violated FROM lifetime_dates
-    UNION ALL
-    SELECT rule_id, bool_or(a.row_no != b.row_no AND a.begins <= b.ends AND b.begins <= a.ends)
-    FROM periods AS a JOIN periods AS b USING (rule_id, person_id) GROUP BY rule_id, person_id
-    UNION ALL
-    SELECT rule_id, NOT list_contains(listed, person_id::VARCHAR)
-    FROM (
-        SELECT rule_id, list(DISTINCT value) AS listed FROM lifetime_rules JOIN cells USING (table_name, field_name)
-        WHERE check_name = 'measureConditionEraCompleteness' GROUP BY ALL
-    ), (SELECT DISTINCT person_id FROM cdm_condition_occurrence WHERE condition_concept_id != 0 AND person_id NOTNULL)
-)
+-- uses: lifetime_rows as model_rows, lifetime_verdicts
 SELECT rule_id, check_name, coalesce(found, 0) AS violations, coalesce(looked_at, 0) AS denominator,
        found / looked_at AS share,
        CASE WHEN share IS NULL THEN 'not_applicable' WHEN share > threshold THEN 'fail' ELSE 'pass' END AS status
 FROM lifetime_rules
-LEFT JOIN (SELECT rule_id, count(*) FILTER (violated) AS found, count(*) AS looked_at FROM verdicts GROUP BY ALL)
-    USING (rule_id)
+LEFT JOIN (
+    SELECT rule_id, count(*) FILTER (violated) AS found, count(*) AS looked_at FROM lifetime_verdicts GROUP BY ALL
+) USING (rule_id)

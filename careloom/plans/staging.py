@@ -10,50 +10,53 @@ from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import Warehouse
 
 
-def stage_patients(spark: SparkSession, source: str) -> DataFrame:
+def stage_patients(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Type and tidy the patient file. A bad cell becomes null; no row is lost."""
-    return staging.stage_patients(Inputs(spark, source)["patients"])
+    return staging.stage_patients(Inputs(spark, source, dialect=dialect)["patients"])
 
 
-def stage_encounters(spark: SparkSession, source: str) -> DataFrame:
+def stage_encounters(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Tidy the encounters, from which visits, periods, deaths and costs are built."""
-    return staging.stage_encounters(Inputs(spark, source)["encounters"])
+    return staging.stage_encounters(Inputs(spark, source, dialect=dialect)["encounters"])
 
 
-def stage_observations(spark: SparkSession, source: str) -> DataFrame:
+def stage_observations(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Tidy the observations, and read each value as a number where it is one."""
-    return staging.stage_observations(Inputs(spark, source)["observations"])
+    return staging.stage_observations(Inputs(spark, source, dialect=dialect)["observations"])
 
 
-def stage_patient_records(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def stage_patient_records(
+    spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Stage the six clinical files in one pass, and store a table for each."""
     warehouse = Warehouse(spark, target)
-    write_clinical_tables(Inputs(spark, source), warehouse)
+    write_clinical_tables(Inputs(spark, source, dialect=dialect), warehouse)
     warehouse.commit()
     return union_all(map(warehouse.read, CLINICAL_TABLES)).drop("source_description", "base_cost", "total_cost")
 
 
-def stage_payer_transitions(spark: SparkSession, source: str) -> DataFrame:
+def stage_payer_transitions(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Stage the insurance enrolments as spans of days."""
-    return staging.stage_payer_transitions(Inputs(spark, source)["patient_records"])
+    return staging.stage_payer_transitions(Inputs(spark, source, dialect=dialect)["patient_records"])
 
 
 @tidy
-def person_ids(spark: SparkSession, source: str) -> DataFrame:
+def person_ids(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Map each patient id to the gap-free integer id that all model tables use."""
-    return derive(Inputs(spark, source), "stg_person_ids").select("patient_id", "person_id")
+    return derive(Inputs(spark, source, dialect=dialect), "stg_person_ids").select("patient_id", "person_id")
 
 
 @tidy
-def visit_rollup(spark: SparkSession, source: str) -> DataFrame:
+def visit_rollup(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Merge encounters into numbered visits: inpatient ones into stays, the others by day."""
-    return derive(Inputs(spark, source), "stg_visits")
+    return derive(Inputs(spark, source, dialect=dialect), "stg_visits")
 
 
 @tidy
-def encounter_visit_links(spark: SparkSession, source: str) -> DataFrame:
+def encounter_visit_links(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Show which visit each encounter belongs to, by what priority, and among how many candidates."""
-    linked = derive(Inputs(spark, source), "stg_linked_encounters").where("visit_occurrence_id IS NOT NULL")
+    inputs = Inputs(spark, source, dialect=dialect)
+    linked = derive(inputs, "stg_linked_encounters").where("visit_occurrence_id IS NOT NULL")
     return linked.selectExpr("encounter_id", "visit_occurrence_id", "visit_type", "priority", "candidate_count")
 
 
@@ -64,9 +67,9 @@ def visit_candidates(spark: SparkSession, source: str) -> DataFrame:
 
 
 @tidy
-def encounter_context(spark: SparkSession, source: str) -> DataFrame:
+def encounter_context(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Show the visit and provider that the events of each encounter will point to."""
-    return derive(Inputs(spark, source), "stg_encounter_context")
+    return derive(Inputs(spark, source, dialect=dialect), "stg_encounter_context")
 
 
 def coverage_spans(spark: SparkSession, source: str) -> DataFrame:

@@ -26,19 +26,19 @@ def _rebuild(
     return stored.selectExpr(*rows.columns)
 
 
-def build_person(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_person(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
     """Build the persons, with birth fields, demographic concepts and home."""
-    return _rebuild("cdm_person", Inputs(spark, source), target)
+    return _rebuild("cdm_person", Inputs(spark, source, dialect=dialect), target)
 
 
-def build_location(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_location(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
     """Build the locations from the patients' addresses. The result also shows the state's full name."""
-    return _rebuild_with_staging("cdm_location", "stg_locations", Inputs(spark, source), target)
+    return _rebuild_with_staging("cdm_location", "stg_locations", Inputs(spark, source, dialect=dialect), target)
 
 
-def build_care_site(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_care_site(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
     """Build the care sites from the organizations. The result also shows where each one lies."""
-    return _rebuild_with_staging("cdm_care_site", "stg_care_sites", Inputs(spark, source), target)
+    return _rebuild_with_staging("cdm_care_site", "stg_care_sites", Inputs(spark, source, dialect=dialect), target)
 
 
 def _rebuild_with_staging(table: str, staging_table: str, inputs: Inputs, target: str | None) -> DataFrame:
@@ -49,87 +49,91 @@ def _rebuild_with_staging(table: str, staging_table: str, inputs: Inputs, target
     return warehouse.read(staging_table)
 
 
-def build_provider(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_provider(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
     """Build the providers, with gender concept and care site."""
-    return _rebuild("cdm_provider", Inputs(spark, source), target)
+    return _rebuild("cdm_provider", Inputs(spark, source, dialect=dialect), target)
 
 
-def build_observation_period(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_observation_period(
+    spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Build each person's period from the first encounter to the last."""
-    return _rebuild("cdm_observation_period", Inputs(spark, source), target)
+    return _rebuild("cdm_observation_period", Inputs(spark, source, dialect=dialect), target)
 
 
-def build_payer_plan_period(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_payer_plan_period(
+    spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Build the payer plan periods from the enrolments."""
-    return _rebuild("cdm_payer_plan_period", Inputs(spark, source), target)
+    return _rebuild("cdm_payer_plan_period", Inputs(spark, source, dialect=dialect), target)
 
 
-def build_cost(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def build_cost(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
     """Build the costs of the encounters that belong to a visit."""
-    return _rebuild("cdm_cost", Inputs(spark, source), target)
+    return _rebuild("cdm_cost", Inputs(spark, source, dialect=dialect), target)
 
 
 def build_visit_occurrence(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the visits, each linked to the person's visit before it."""
-    return _rebuild("cdm_visit_occurrence", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_visit_occurrence", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_visit_detail(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the visit details, one for each visit."""
-    return _rebuild("cdm_visit_detail", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_visit_detail", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_death(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the deaths from their certifications, with the cause as a standard condition."""
-    return _rebuild("cdm_death", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_death", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_condition_occurrence(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the conditions from diagnoses in several code systems."""
-    return _rebuild("cdm_condition_occurrence", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_condition_occurrence", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_drug_exposure(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the drug exposures from medications and immunizations."""
-    return _rebuild("cdm_drug_exposure", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_drug_exposure", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_procedure_occurrence(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the procedures, with standard and source concepts."""
-    return _rebuild("cdm_procedure_occurrence", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_procedure_occurrence", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_device_exposure(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the device exposures, with each device's serial."""
-    return _rebuild("cdm_device_exposure", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_device_exposure", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_measurement(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the measurements from all observations and procedures."""
-    return _rebuild("cdm_measurement", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_measurement", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_observation(
-    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, target: str | None = None, dialect: str = "csv"
 ) -> DataFrame:
     """Build the observations from all allergies, conditions and raw observations."""
-    return _rebuild("cdm_observation", Inputs(spark, source, vocabulary), target)
+    return _rebuild("cdm_observation", Inputs(spark, source, vocabulary, dialect=dialect), target)
 
 
 def build_condition_era(
@@ -140,6 +144,7 @@ def build_condition_era(
     target: str | None = None,
     gap_days: int = periods.ERA_GAP_DAYS,
     running_max: bool = False,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Merge each person's occurrences of a condition into eras.
 
@@ -153,7 +158,7 @@ def build_condition_era(
         merged = periods.merge_conditions(spans, "patient_id", gap_days, running_max)
         return periods.condition_era(merged.join(persons, "patient_id"))
 
-    return _rebuild("cdm_condition_era", Inputs(spark, source, vocabulary), target, make)
+    return _rebuild("cdm_condition_era", Inputs(spark, source, vocabulary, dialect=dialect), target, make)
 
 
 def build_drug_era(
@@ -164,6 +169,7 @@ def build_drug_era(
     target: str | None = None,
     gap_days: int = periods.ERA_GAP_DAYS,
     running_max: bool = False,
+    dialect: str = "csv",
 ) -> DataFrame:
     """Merge each person's exposures to an ingredient into eras, straight from the mapped records."""
 
@@ -175,4 +181,4 @@ def build_drug_era(
         merged = periods.merge_drugs(spans, ingredients, "patient_id", gap_days, running_max)
         return periods.drug_era(merged.join(persons, "patient_id"))
 
-    return _rebuild("cdm_drug_era", Inputs(spark, source, vocabulary), target, make)
+    return _rebuild("cdm_drug_era", Inputs(spark, source, vocabulary, dialect=dialect), target, make)

@@ -10,40 +10,59 @@ from careloom.model.events import CONDITION_VOCABULARY
 from careloom.operators.frames import aggregate, union_all
 from careloom.runtime import materialize, scratch_space, tidy
 from careloom.sources.inputs import Inputs
+from careloom.sources.schemas import HIERARCHY_INDEX
 from careloom.sources.warehouse import store
 
 
-def standard_code_map(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def standard_code_map(
+    spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Store the lookup from source codes to standard concepts.
 
     A `source_to_concept_map` table next to the vocabulary adds the site's own entries.
     """
-    return store(derive(Inputs(spark, source), "standard_code_map"), "standard_code_map", target)
+    return store(derive(Inputs(spark, source, dialect=dialect), "standard_code_map"), "standard_code_map", target)
 
 
-def source_code_map(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def source_code_map(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
     """Store the lookup from source codes to their own concepts.
 
     A `source_to_concept_map` table next to the vocabulary adds the site's own entries.
     """
-    return store(derive(Inputs(spark, source), "source_code_map"), "source_code_map", target)
+    return store(derive(Inputs(spark, source, dialect=dialect), "source_code_map"), "source_code_map", target)
 
 
-def concept_ancestors(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def concept_ancestors(
+    spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Derive and store the ancestor table from the vocabulary's parent links."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     with scratch_space(spark):
         pairs = lookups.concept_ancestors(inputs["concept"], inputs["concept_relationship"])
         return store(pairs, "concept_ancestor", target)
 
 
+def index_hierarchy(spark: SparkSession, source: str, *, target: str | None = None, dialect: str = "csv") -> DataFrame:
+    """Store an index of the 'Is a' hierarchy, and return from it the size of each linked concept's branch.
+
+    With the vocabulary's own folder as `target`, gender checks and drug eras find the index there and no longer
+    walk the links. It has about one row per concept, where an ancestor table has one per concept and ancestor.
+    """
+    with scratch_space(spark):
+        relationships = Inputs(spark, source, dialect=dialect)["concept_relationship"]
+        index = store(lookups.hierarchy_index(relationships), HIERARCHY_INDEX, target)
+    return aggregate(index, ["concept_id"], "sum(high - low + 1) AS branch_size")
+
+
 @tidy
-def ingredient_rollup(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+def ingredient_rollup(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Count the medication and vaccine records, and their patients, under each ingredient.
 
     Codes are resolved to ingredients first, so a record counts once however many paths lead there.
     """
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     code = ["source_code", "source_vocabulary_id"]
     members = derive(inputs, "drug_ingredients")
     drugs = derive(inputs, "standard_code_map").where(f"target_domain_id = 'DRUG' AND target_concept_id != {UNMAPPED}")
@@ -60,9 +79,11 @@ def ingredient_rollup(spark: SparkSession, source: str, *, vocabulary: str | Non
     )
 
 
-def mapping_coverage(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+def mapping_coverage(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Show, before a build, which domains each raw file's codes map to and what share has no mapping."""
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     code = ["source_code", "source_vocabulary_id"]
     coded = union_all(
         [
@@ -91,9 +112,11 @@ def mapping_coverage(spark: SparkSession, source: str, *, vocabulary: str | None
 
 
 @tidy
-def descendant_prevalence(spark: SparkSession, source: str, *, vocabulary: str | None = None) -> DataFrame:
+def descendant_prevalence(
+    spark: SparkSession, source: str, *, vocabulary: str | None = None, dialect: str = "csv"
+) -> DataFrame:
     """Count a model's condition rows and persons under every concept, its whole branch included."""
-    inputs = Inputs(spark, source, vocabulary)
+    inputs = Inputs(spark, source, vocabulary, dialect=dialect)
     conditions = inputs["cdm_condition_occurrence"].where(f"condition_concept_id != {UNMAPPED}")
     recorded = materialize(conditions.selectExpr("condition_concept_id AS concept_id").distinct())
     under = lookups.roll_up(
@@ -111,9 +134,9 @@ def descendant_prevalence(spark: SparkSession, source: str, *, vocabulary: str |
     )
 
 
-def vocabulary_audit(spark: SparkSession, source: str) -> DataFrame:
+def vocabulary_audit(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """List the vocabulary's own faults: missing names, reversed validity, and links to unknown concepts."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, dialect=dialect)
     concept, links = inputs["concept"], inputs["concept_relationship"]
 
     def faults(**conditions: str) -> str:

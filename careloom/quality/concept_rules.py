@@ -16,6 +16,7 @@ from careloom.operators.frames import aggregate, per_key
 from careloom.operators.joins import lookup_join
 from careloom.quality.dataset import NUMBERS, PERSON, Dataset
 from careloom.runtime import materialize
+from careloom.sources.schemas import HIERARCHY_INDEX
 
 Scope = Callable[[Dataset, DataFrame, str, str], DataFrame | None]
 
@@ -29,7 +30,7 @@ def rules_on(rules: DataFrame, table: str, field: str, *checks: str) -> DataFram
 def _in_scope(rows: DataFrame, field: str, rules: DataFrame, *parameters: str) -> DataFrame:
     """The rows once for each rule on their concept, with that rule's parameters."""
     scoped = rules.selectExpr("rule_id", "concept_id AS rule_concept_id", *parameters)
-    return rows.join(scoped, F.expr(f"{quoted(field)} = rule_concept_id"))
+    return lookup_join(rows.selectExpr("*", f"{quoted(field)} AS rule_concept_id"), scoped, ["rule_concept_id"])
 
 
 def genders(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame | None:
@@ -55,7 +56,7 @@ def _branches_below(data: Dataset, tops: DataFrame) -> DataFrame | None:
     if "concept_ancestor" in data.vocabulary:
         return data.vocabulary["concept_ancestor"]
     links = data.vocabulary.get("concept_relationship")
-    return None if links is None else descendants_of(tops, links)
+    return None if links is None else descendants_of(tops, links, data.vocabulary.get(HIERARCHY_INDEX))
 
 
 def units(data: Dataset, rules: DataFrame, table: str, field: str) -> DataFrame | None:

@@ -1,13 +1,16 @@
 """The tables that a check suite runs on."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.parsing import as_integer
 from careloom.functions.sql import quoted
+from careloom.operators.joins import KeySample, lookup_join
 from careloom.runtime import in_parallel, materialize, together
+from careloom.sources.buckets import Bucketed
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import DECLARED, conform
 
@@ -27,7 +30,8 @@ class Dataset:
 
     Nothing about the tables is taken for granted: any table or column may be missing or mistyped.
     Of the vocabulary, rules can name only `concept`; the rest serves as lookups. `delivered` is the same
-    dataset with the `texts` in place of the tables that were typed from them.
+    dataset with the `texts` in place of the tables that were typed from them. `bucketed` has those of the
+    tables that are stored in buckets.
     """
 
     def __init__(
@@ -35,8 +39,9 @@ class Dataset:
         tables: Mapping[str, DataFrame],
         vocabulary: Mapping[str, DataFrame] | None = None,
         texts: Mapping[str, DataFrame] | None = None,
+        bucketed: Mapping[str, Bucketed] | None = None,
     ):
-        self.tables, self.vocabulary = dict(tables), dict(vocabulary or {})
+        self.tables, self.vocabulary, self._bucketed = dict(tables), dict(vocabulary or {}), bucketed or {}
         self.delivered = Dataset({**tables, **texts}, vocabulary) if texts else self
         self._all = {name: rows for name, rows in self.vocabulary.items() if name == "concept"} | self.tables
         self._types = {
@@ -52,7 +57,7 @@ class Dataset:
         texts = dict(zip(texts, in_parallel(materialize, texts.values())))
         for name, text in texts.items():
             model[name] = conform(text, {column: DECLARED[name].get(column, "string") for column in text.columns})
-        return cls(model, vocabulary, texts)
+        return cls(model, vocabulary, texts, {name: halves for name in model if (halves := inputs.bucketed(name))})
 
     @property
     def spark(self) -> SparkSession:
@@ -93,5 +98,25 @@ class Dataset:
 
     def with_ids(self, table: str, *columns: str) -> DataFrame:
         """The table with some id columns read as BIGINT, ready to be joined on them."""
+        return self._reading_ids(table, columns, self[table])
+
+    def looked_up(self, table: str, lookups: Sequence[DataFrame]) -> DataFrame:
+        """The table left-joined to each lookup on that one's first column, an id.
+
+        A table that is stored in buckets of such an id isn't shuffled for the lookups on it.
+        """
+        keys = sorted({lookup.columns[0] for lookup in lookups})
+        rows = self.with_ids(table, *keys)
+        sample = KeySample(rows, *keys)
+        if (halves := self._bucketed.get(table)) and halves.layout.key in keys:
+            halves, key = halves.each(partial(self._reading_ids, table, keys)), halves.layout.key
+            for lookup in (lookup for lookup in lookups if lookup.columns[0] == key):
+                halves = halves.join(lookup, "left")
+            rows, lookups = halves.rows, [lookup for lookup in lookups if lookup.columns[0] != key]
+        for lookup in lookups:
+            rows = lookup_join(rows, lookup, lookup.columns[:1], "left", sample=sample)
+        return rows
+
+    def _reading_ids(self, table: str, columns: Sequence[str], rows: DataFrame) -> DataFrame:
         mistyped = [column for column in columns if self.type_of(table, column) != "bigint"]
-        return self[table].withColumns({column: F.expr(self.as_id(table, column)) for column in mistyped})
+        return rows.withColumns({column: F.expr(self.as_id(table, column)) for column in mistyped})

@@ -2,7 +2,8 @@
 
 Each measure picks the rules that it can evaluate and answers them all from one scan per table, so
 the work grows with the number of tables rather than of rules. It yields DataFrames of `rule_id`,
-`violations` and `denominator`. A rule that no measure picks is not applicable.
+`violations` and `denominator`. A rule that no measure picks is not applicable. The steps that lead up
+to a count are functions of their own, from which `careloom.quality.findings` lists what was counted.
 """
 
 from collections import defaultdict
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from careloom.functions.parsing import is_integer
-from careloom.functions.sql import constants, literal, midnight, one_of, quoted
+from careloom.functions.sql import constants, literal, midnight, one_of, quoted, recode
 from careloom.model.concepts import UNMAPPED
+from careloom.operators.bitmaps import count_orphans, subtract_ids
 from careloom.operators.frames import aggregate, literal_rows, per_key, union_all, unpivot
 from careloom.operators.intervals import flag_overlaps
-from careloom.operators.joins import KeySample, lookup_join
 from careloom.operators.profiles import profile_keys
 from careloom.quality import faults
 from careloom.quality.dataset import CONDITION, DEATH, INTEGERS, NUMBERS, PERSON, TIMES, VISIT, Dataset
@@ -32,7 +33,7 @@ def _on_columns(data: Dataset, rules: Iterable[Row], *checks: str) -> list[Row]:
     return [rule for rule in rules if rule.check_name in checks and data.has(rule.table_name, rule.field_name)]
 
 
-def _grouped(items: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
+def grouped(items: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
     groups = defaultdict(list)
     for item in items:
         groups[key(item)].append(item)
@@ -72,42 +73,47 @@ def _within_row(rule: Row) -> bool:
     return rule.other_table in (None, rule.table_name)
 
 
-def _row_counts(data: Dataset, rule: Row) -> tuple[str, str] | None:
+def row_fault(data: Dataset, rule: Row) -> str | None:
+    """Whether a row violates the rule, if it shows that by itself; None for any other rule."""
+    if not data.has(rule.table_name, rule.field_name):
+        return None
     field, kind = quoted(rule.field_name), data.type_of(rule.table_name, rule.field_name)
-    concept = data.as_id(rule.table_name, rule.field_name)
     two_dates = kind in TIMES and data.type_of(rule.table_name, rule.other_field) in TIMES
     bound = rule.bound if kind in NUMBERS else rule.bound_date if kind in TIMES else None
     match rule.check_name:
         case "isRequired" | "measureValueCompleteness":
-            return _of_rows(f"{field} IS NULL")
-        case "cdmDatatype" if kind in INTEGERS:
-            return "0L", "count(*)"
+            return f"{field} IS NULL"
         case "cdmDatatype":
-            return _of_rows(f"NOT {is_integer(f'CAST({field} AS STRING)')}")
+            return "FALSE" if kind in INTEGERS else f"NOT {is_integer(f'CAST({field} AS STRING)')}"
         case "standardConceptRecordCompleteness" | "sourceConceptRecordCompleteness":
-            return _of_rows(f"{concept} = {UNMAPPED}")
-        case "mappedProportion":
-            least = faults.LEAST_MAPPED_SHARE if rule.bound is None else rule.bound
-            share = f"try_divide(count_if({concept} != {UNMAPPED}), count(*))"
-            return f"IF({share} < {literal(least)}, 1L, 0L)", "least(count(*), 1L)"
+            return f"{data.as_id(rule.table_name, rule.field_name)} = {UNMAPPED}"
         case "plausibleValueLow" if bound is not None:
-            return _of_rows(f"{field} < {literal(bound)}")
+            return f"{field} < {literal(bound)}"
         case "plausibleValueHigh" if bound is not None:
-            return _of_rows(f"{field} > {literal(bound)}")
+            return f"{field} > {literal(bound)}"
         case "plausibleStartBeforeEnd" if two_dates:
-            return _of_rows(faults.later_than(field, quoted(rule.other_field)))
+            return faults.later_than(field, quoted(rule.other_field))
         case "plausibleTemporalAfter" if two_dates and _within_row(rule):
-            return _of_rows(faults.later_than(quoted(rule.other_field), field))
+            return faults.later_than(quoted(rule.other_field), field)
     return None
 
 
-def row_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
-    """Faults that a row shows by itself: nulls, types, unmapped concepts, bounds and date order."""
+def row_counts(data: Dataset, rules: Sequence[Row]) -> dict[str, dict[int, tuple[str, str]]]:
+    """By table and rule id, the aggregates (violations, denominator) of the rules that need no join or grouping."""
     by_table: dict[str, dict[int, tuple[str, str]]] = defaultdict(dict)
     for rule in rules:
-        if data.has(rule.table_name, rule.field_name) and (counts := _row_counts(data, rule)):
-            by_table[rule.table_name][rule.rule_id] = counts
-    for table, counts in by_table.items():
+        if fault := row_fault(data, rule):
+            by_table[rule.table_name][rule.rule_id] = _of_rows(fault)
+    for rule in _on_columns(data, rules, "mappedProportion"):
+        least = faults.LEAST_MAPPED_SHARE if rule.bound is None else rule.bound
+        share = f"try_divide(count_if({data.as_id(rule.table_name, rule.field_name)} != {UNMAPPED}), count(*))"
+        by_table[rule.table_name][rule.rule_id] = f"IF({share} < {literal(least)}, 1L, 0L)", "least(count(*), 1L)"
+    return by_table
+
+
+def row_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """Faults that a row shows by itself: nulls, types, unmapped concepts, bounds and date order."""
+    for table, counts in row_counts(data, rules).items():
         yield _in_one_pass(data[table], counts)
 
 
@@ -157,9 +163,9 @@ def related_date_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFra
 
     Each related table is reduced to its strictest date per key, so a repeated key counts no row twice.
     """
-    usable = (rule for rule in rules if _has_limits(data, rule))
-    for table, group in _grouped(usable, lambda rule: rule.table_name).items():
-        yield _in_one_pass(_with_limits(data, table, group), {rule.rule_id: _of_rows(_clashes(rule)) for rule in group})
+    usable = (rule for rule in rules if has_limits(data, rule))
+    for table, group in grouped(usable, lambda rule: rule.table_name).items():
+        yield _in_one_pass(with_limits(data, table, group), {rule.rule_id: _of_rows(clashes(rule)) for rule in group})
 
 
 def misordered_dates(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
@@ -167,8 +173,8 @@ def misordered_dates(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]
 
     def entry(rule: Row) -> str | None:
         field, table = rule.field_name, rule.table_name
-        if _has_limits(data, rule):
-            fault, limit = _clashes(rule), _limits(rule)[0].name
+        if has_limits(data, rule):
+            fault, limit = clashes(rule), _limits(rule)[0].name
         elif not _limits(rule) and TIMES.issuperset(data.type_of(table, name) for name in (field, rule.other_field)):
             fault, limit = faults.later_than(quoted(rule.other_field), quoted(field)), quoted(rule.other_field)
         else:
@@ -177,33 +183,34 @@ def misordered_dates(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]
         dates = [f"{midnight(quoted(field))} AS date_value", f"{midnight(limit)} AS limit_value"]
         return f"IF({fault}, struct({', '.join(named + dates)}), NULL)"
 
-    for table, group in _grouped(filter(entry, rules), lambda rule: rule.table_name).items():
-        yield _with_limits(data, table, group).selectExpr(
+    for table, group in grouped(filter(entry, rules), lambda rule: rule.table_name).items():
+        yield with_limits(data, table, group).selectExpr(
             f"inline(array_compact(array({', '.join(map(entry, group))})))",
             f"{data.row_id(table)} AS row_id",
             f"{data.as_id(table, 'person_id')} AS person_id",
         )
 
 
-def _has_limits(data: Dataset, rule: Row) -> bool:
+def has_limits(data: Dataset, rule: Row) -> bool:
+    """Whether the rule holds a date against one of a related table, and all that it needs is there."""
     table, limits = rule.table_name, _limits(rule)
     dates = [data.type_of(table, rule.field_name), *(data.type_of(limit.table, limit.column) for limit in limits)]
     joinable = all(data.has(table, limit.key) and data.has(limit.table, limit.key) for limit in limits)
     return bool(limits) and joinable and TIMES.issuperset(dates)
 
 
-def _with_limits(data: Dataset, table: str, rules: Sequence[Row]) -> DataFrame:
-    limits = [limit for rule in rules for limit in _limits(rule)]
-    keys = sorted({limit.key for limit in limits})
-    rows = data.with_ids(table, *keys)
-    sample = KeySample(rows, *keys)
-    for (related, key), group in _grouped(limits, lambda limit: (limit.table, limit.key)).items():
-        strictest = per_key(data.with_ids(related, key), [key], *sorted({limit.strictest() for limit in group}))
-        rows = lookup_join(rows, strictest, [key], "left", sample=sample)
-    return rows
+def with_limits(data: Dataset, table: str, rules: Sequence[Row]) -> DataFrame:
+    """The table with the strictest related dates that the rules hold it against."""
+    limits = grouped((limit for rule in rules for limit in _limits(rule)), lambda limit: (limit.table, limit.key))
+    strictest = [
+        per_key(data.with_ids(related, key), [key], *sorted({limit.strictest() for limit in group}))
+        for (related, key), group in limits.items()
+    ]
+    return data.looked_up(table, strictest)
 
 
-def _clashes(rule: Row) -> str:
+def clashes(rule: Row) -> str:
+    """Whether a row of `with_limits` violates the rule."""
     return " OR ".join(limit.broken_by(quoted(rule.field_name)) for limit in _limits(rule))
 
 
@@ -212,117 +219,172 @@ def _is_concept_key(data: Dataset, rule: Row) -> bool:
     return to_concept and data.type_of(rule.table_name, rule.field_name) in INTEGERS
 
 
-def concept_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
-    """Unknown, non-standard and misplaced concepts. Only each column's distinct ids meet the vocabulary."""
+def on_concepts(data: Dataset, rules: Sequence[Row]) -> list[Row]:
+    """The rules that are decided by looking a column's ids up in the vocabulary."""
     own = [rule for rule in _on_columns(data, rules, "fkDomain", "fkClass") if rule.expected is not None]
     own += [rule for rule in _on_columns(data, rules, "isForeignKey") if _is_concept_key(data, rule)]
     own += _on_columns(data, rules, "isStandardValidConcept")
-    if not own or not data.has("concept"):
-        return
-    columns = sorted({(rule.table_name, rule.field_name) for rule in own})
+    return own if data.has("concept") else []
+
+
+def judged_concepts(data: Dataset, rules: Sequence[Row]) -> DataFrame:
+    """For each `rule_id` and distinct `value` of its column: the `copies`, and whether the rule is `violated`."""
+    columns = sorted({(rule.table_name, rule.field_name) for rule in rules})
     labels = {column: str(place) for place, column in enumerate(columns)}
     asked = literal_rows(
         data.spark,
-        ((rule.rule_id, labels[rule.table_name, rule.field_name], rule.check_name, rule.expected) for rule in own),
+        ((rule.rule_id, labels[rule.table_name, rule.field_name], rule.check_name, rule.expected) for rule in rules),
         {"rule_id": "bigint", "label": "string", "check_name": "string", "expected": "string"},
     )
     cells = _cells(data, ((table, label, data.as_id(table, field)) for (table, field), label in labels.items()))
-    judged = (
-        aggregate(cells, ["label", "value"], "count(*) AS copies")
-        .join(data["concept"], F.expr("value = concept_id"), "left")
-        .join(asked, "label")
-    )
-    violates = f"""
+    violated = f"""
         CASE check_name
         WHEN 'isForeignKey' THEN value IS NOT NULL AND concept_id IS NULL
         WHEN 'fkDomain' THEN domain_id != expected
         WHEN 'fkClass' THEN value != {UNMAPPED} AND concept_class_id != expected
         ELSE {faults.concept_fault("value")} IS NOT NULL END"""
-    yield aggregate(judged, ["rule_id"], f"sum(IF({violates}, copies, 0)) AS violations", "sum(copies) AS denominator")
+    return (
+        aggregate(cells, ["label", "value"], "count(*) AS copies")
+        .join(data["concept"], F.expr("value = concept_id"), "left")
+        .join(asked, "label")
+        .selectExpr("rule_id", "value", "copies", f"{violated} AS violated")
+    )
 
 
-def repeated_keys(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
-    """Primary key values that occur more than once, of all distinct values."""
+def concept_faults(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """Unknown, non-standard and misplaced concepts. Only each column's distinct ids meet the vocabulary."""
+    if own := on_concepts(data, rules):
+        counts = "sum(IF(violated, copies, 0)) AS violations", "sum(copies) AS denominator"
+        yield aggregate(judged_concepts(data, own), ["rule_id"], *counts)
+
+
+def primary_keys(data: Dataset, rules: Sequence[Row]) -> Iterator[tuple[list[Row], DataFrame]]:
+    """The key rules on columns of one type, with every `value` of those columns under its rule's `label`."""
     own = _on_columns(data, rules, "isPrimaryKey")
-    for kind, group in _grouped(own, lambda rule: data.key_type((rule.table_name, rule.field_name))).items():
+    for kind, group in grouped(own, lambda rule: data.key_type((rule.table_name, rule.field_name))).items():
         keys = ((rule.table_name, str(rule.rule_id), f"CAST({quoted(rule.field_name)} AS {kind})") for rule in group)
-        profile = profile_keys(_cells(data, keys))
-        yield profile.selectExpr(_RULE_ID, "repeated_values AS violations", "distinct_values AS denominator")
+        yield group, _cells(data, keys)
+
+
+def repeated_keys(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """Primary key values that occur more than once, of all distinct values."""
+    for _, cells in primary_keys(data, rules):
+        yield profile_keys(cells).selectExpr(_RULE_ID, "repeated_values", "distinct_values").toDF(*COUNTS)
 
 
 class _Link(NamedTuple):
-    """Every value of the child column should occur in the parent column."""
+    """A rule by which every value of the child column should occur in the parent column."""
 
-    label: str
+    rule: Row
     child: tuple[str, str]
     parent: tuple[str, str]
-    null_violates: bool
 
+    @property
+    def label(self) -> str:
+        """What the child's cells are labelled with."""
+        return str(self.rule.rule_id)
 
-def missing_parents(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
-    """Broken foreign keys, and persons without a row in a table, which is a foreign key read backwards."""
+    @property
+    def counts_persons(self) -> bool:
+        """Whether the children are the persons, of whom one without an id violates too."""
+        return self.rule.check_name == "measurePersonCompleteness"
+
+
+def key_links(data: Dataset, rules: Sequence[Row]) -> dict[str, list[_Link]]:
+    """Foreign keys and person completeness, which is one read backwards, by the type that they are compared in."""
     links = [
-        _Link(str(rule.rule_id), (rule.table_name, rule.field_name), (rule.other_table, rule.other_field), False)
+        _Link(rule, (rule.table_name, rule.field_name), (rule.other_table, rule.other_field))
         for rule in _on_columns(data, rules, "isForeignKey")
         if not _is_concept_key(data, rule)
     ] + [
-        _Link(str(rule.rule_id), (PERSON, "person_id"), (rule.table_name, rule.field_name), True)
+        _Link(rule, (PERSON, "person_id"), (rule.table_name, rule.field_name))
         for rule in _on_columns(data, rules, "measurePersonCompleteness")
     ]
     usable = (link for link in links if data.has(*link.child) and data.has(*link.parent))
-    for kind, group in _grouped(usable, lambda link: data.key_type(link.child, link.parent)).items():
-        yield _count_orphans(data, group, kind)
+    return grouped(usable, lambda link: data.key_type(link.child, link.parent))
 
 
-def _count_orphans(data: Dataset, links: Sequence[_Link], kind: str) -> DataFrame:
+def linked_cells(data: Dataset, links: Sequence[_Link], kind: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """The labelled values of the children and of the parents, and each child label's parent label."""
+
     def cell(column: tuple[str, str], label: str) -> tuple[str, str, str]:
         return column[0], label, f"CAST({quoted(column[1])} AS {kind})"
 
     parent_labels = {parent: str(place) for place, parent in enumerate(sorted({link.parent for link in links}))}
-    parent_of = {link.label: parent_labels[link.parent] for link in links}
     children = _cells(data, (cell(link.child, link.label) for link in links))
     parents = _cells(data, (cell(*labelled) for labelled in parent_labels.items()))
-    nulls_count = one_of("label", (link.label for link in links if link.null_violates))
-    return profile_keys(children, parents, parent_of).selectExpr(
-        _RULE_ID, f"orphan_rows + IF({nulls_count}, null_rows, 0) AS violations", "row_count AS denominator"
-    )
+    return children, parents, {link.label: parent_labels[link.parent] for link in links}
 
 
-def unmapped_values(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
-    """Distinct source values that have an unmapped row, of all distinct source values."""
+def absent_values(children: DataFrame, parents: DataFrame, parent_of: Mapping[str, str]) -> DataFrame:
+    """The distinct labelled values of `linked_cells` that their parents lack."""
+    values = children.dropna().distinct().selectExpr("*", f"{recode('label', parent_of)} AS parent")
+    return values.join(parents.distinct().toDF("parent", "value"), ["parent", "value"], "left_anti").drop("parent")
+
+
+def missing_parents(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """Broken foreign keys, and persons without a row in a table. Integer keys are compared as bitmaps."""
+    for kind, links in key_links(data, rules).items():
+        counted = (count_orphans if kind == "BIGINT" else profile_keys)(*linked_cells(data, links, kind))
+        nulls = f"IF({one_of('label', (link.label for link in links if link.counts_persons))}, null_rows, 0)"
+        yield counted.selectExpr(_RULE_ID, f"orphan_rows + {nulls} AS violations", "row_count AS denominator")
+
+
+def source_values(data: Dataset, rules: Sequence[Row]) -> Iterator[tuple[list[Row], DataFrame]]:
+    """The rules on source values, with each distinct `text` under its rule's `label`, and whether it is `unmapped`."""
 
     def cell(rule: Row) -> tuple[str, str, str]:
         text, concept = f"CAST({quoted(rule.field_name)} AS STRING)", data.as_id(rule.table_name, rule.other_field)
         return rule.table_name, str(rule.rule_id), f"struct({text} AS text, {concept} = {UNMAPPED} AS unmapped)"
 
-    own = _on_columns(data, rules, "sourceValueCompleteness")
-    if cells := [cell(rule) for rule in own if data.has(rule.table_name, rule.other_field)]:
-        present = _cells(data, cells).where("value.text IS NOT NULL")
-        values = aggregate(present, ["label", "value.text"], "bool_or(value.unmapped) AS unmapped")
+    named = _on_columns(data, rules, "sourceValueCompleteness")
+    if own := [rule for rule in named if data.has(rule.table_name, rule.other_field)]:
+        present = _cells(data, map(cell, own)).where("value.text IS NOT NULL")
+        yield own, aggregate(present, ["label", "value.text"], "bool_or(value.unmapped) AS unmapped")
+
+
+def unmapped_values(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """Distinct source values that have an unmapped row, of all distinct source values."""
+    for _, values in source_values(data, rules):
         yield aggregate(values, [_RULE_ID], "count_if(unmapped) AS violations", "count(*) AS denominator")
 
 
-def overlapping_periods(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
-    """Persons with two periods that share a day, of all the table's persons."""
+def period_overlaps(data: Dataset, rules: Sequence[Row]) -> Iterator[tuple[list[Row], DataFrame]]:
+    """The overlap rules on one kind of period, with each `person_id` and whether it `overlaps`."""
     own = _on_columns(data, rules, "measurePeriodOverlap")
-    by_period = _grouped(own, lambda rule: (rule.table_name, rule.field_name, rule.other_field))
+    by_period = grouped(own, lambda rule: (rule.table_name, rule.field_name, rule.other_field))
     for (table, *dates), group in by_period.items():
         if data.has(table, "person_id") and all(data.type_of(table, column) in TIMES for column in dates):
-            persons = flag_overlaps(data[table], "person_id", *map(quoted, dates))
-            yield _in_one_pass(persons, {rule.rule_id: _of_rows("overlaps") for rule in group})
+            yield group, flag_overlaps(data[table], "person_id", *map(quoted, dates))
+
+
+def overlapping_periods(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
+    """Persons with two periods that share a day, of all the table's persons."""
+    for group, persons in period_overlaps(data, rules):
+        yield _in_one_pass(persons, {rule.rule_id: _of_rows("overlaps") for rule in group})
+
+
+def era_difference(data: Dataset, table: str, field: str) -> tuple[DataFrame, DataFrame]:
+    """The mapped conditions with their person as `value`, and the bitmaps of those persons that a column lacks."""
+    mapped = data.with_ids(CONDITION, "person_id", "condition_concept_id").where(f"condition_concept_id != {UNMAPPED}")
+    diagnoses = mapped.selectExpr("'diagnosed' AS label", "person_id AS value", "condition_concept_id")
+    eras = data[table].selectExpr("'with era' AS label", f"{data.as_id(table, field)} AS value")
+    return diagnoses, subtract_ids(diagnoses, eras, {"diagnosed": "with era"})
+
+
+def era_differences(data: Dataset, rules: Sequence[Row]) -> Iterator[tuple[list[Row], DataFrame, DataFrame]]:
+    """The era rules on one column, with its `era_difference`."""
+    own = _on_columns(data, rules, "measureConditionEraCompleteness")
+    if data.has(CONDITION, "person_id", "condition_concept_id"):
+        for column, group in grouped(own, lambda rule: (rule.table_name, rule.field_name)).items():
+            yield group, *era_difference(data, *column)
 
 
 def missing_eras(data: Dataset, rules: Sequence[Row]) -> Iterator[DataFrame]:
     """Persons without a condition era, of all who have a mapped condition."""
-    own = _on_columns(data, rules, "measureConditionEraCompleteness")
-    for (table, field), group in _grouped(own, lambda rule: (rule.table_name, rule.field_name)).items():
-        if data.has(CONDITION, "person_id", "condition_concept_id"):
-            conditions = data.with_ids(CONDITION, "person_id", "condition_concept_id")
-            mapped = conditions.where(f"condition_concept_id != {UNMAPPED}").selectExpr("person_id", "FALSE AS is_era")
-            both = mapped.union(data[table].selectExpr(data.as_id(table, field), "TRUE"))
-            persons = aggregate(both, ["person_id"], "bool_or(is_era) AS has_era", "bool_and(is_era) AS only_eras")
-            diagnosed = persons.where("person_id IS NOT NULL AND NOT only_eras")
-            yield _in_one_pass(diagnosed, {rule.rule_id: _of_rows("NOT has_era") for rule in group})
+    counts = "sum(bit_count(absent))", "sum(distinct_values)"
+    for group, _, difference in era_differences(data, rules):
+        yield _in_one_pass(difference, {rule.rule_id: counts for rule in group})
 
 
 MEASURES = (

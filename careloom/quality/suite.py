@@ -1,19 +1,21 @@
 """Run a table of rules on a dataset and give every rule a result."""
 
 import warnings
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from careloom.functions.sql import constants, one_of, recode
 from careloom.operators.frames import aggregate, literal_rows, union_all
 from careloom.quality.catalog import CHECKS, DATE_ORDER_CHECKS, DEPRECATED, ON_DELIVERED_TEXT
 from careloom.quality.concept_rules import SCOPES, Scope
 from careloom.quality.dataset import Dataset
-from careloom.quality.field_measures import COUNTS, MEASURES, misordered_dates
+from careloom.quality.field_measures import COUNTS, MEASURES, grouped, misordered_dates
 from careloom.runtime import in_parallel, materialize
 from careloom.sources.schemas import RULES, conform, declare, empty_table
 
@@ -60,7 +62,11 @@ class CustomRule:
 
 
 def run_checks(
-    data: Dataset, rules: DataFrame, custom_rules: Sequence[CustomRule] = (), checks: Sequence[str] = ()
+    data: Dataset,
+    rules: DataFrame,
+    custom_rules: Sequence[CustomRule] = (),
+    checks: Sequence[str] = (),
+    known: Mapping[int, tuple[int, int]] | None = None,
 ) -> DataFrame:
     """One result per rule: its `violations`, `denominator`, their `share`, and a `status`.
 
@@ -68,26 +74,23 @@ def run_checks(
     to count: its table, column or a parameter is missing, or its severity has no such check. A
     custom rule that can't be evaluated gets the status `error` and doesn't stop the others; one
     whose id is taken is refused. If `checks` are named, just those apply, at any severity and level.
+    Field rules whose violations and denominator are `known`, by their id, aren't measured again.
     """
-    spark = rules.sparkSession
+    spark, known = rules.sparkSession, known or {}
     _require_free_ids(rules, custom_rules)
-    runnable = _runnable(data, rules, checks)
-    asked = _collect_questions(runnable)
+    runnable = runnable_rules(data.tables, rules, checks)
+    asked = collect_questions(runnable)
     for check in DEPRECATED.keys() & {rule.check_name for rule in asked}:
         warnings.warn(f"{check} is deprecated in favour of {DEPRECATED[check]}.", FutureWarning, stacklevel=2)
-    columns = {
-        (SCOPES[rule.check_name], rule.table_name, rule.field_name)
-        for rule in asked
-        if rule.check_name in SCOPES and data.has(rule.table_name, rule.field_name)
-    }
-    views: dict[Dataset, list[Row]] = defaultdict(list)
-    for rule in asked:
-        views[data.delivered if rule.check_name in ON_DELIVERED_TEXT else data].append(rule)
+    views = by_view(data, [rule for rule in asked if rule.rule_id not in known])
     measures = [partial(measure, *view) for view in views.items() for measure in MEASURES]
-    measures += [partial(_count_scope, scope, data, runnable, table, field) for scope, table, field in columns]
+    measures += [partial(_count_scope, data, runnable, *column) for column in scoped_columns(data, asked)]
     counted = [counts for group in in_parallel(_take, measures) for counts in group]
-    custom = literal_rows(spark, in_parallel(partial(_run_custom, data), custom_rules), {**COUNTS, "error": "string"})
-    measured = custom.unionByName(union_all(counted), allowMissingColumns=True) if counted else custom
+    custom = in_parallel(partial(_run_custom, data), grouped(custom_rules, lambda rule: rule.table_name).values())
+    at_hand = chain(((rule_id, *counts, None) for rule_id, counts in known.items()), *custom)
+    measured = literal_rows(spark, at_hand, {**COUNTS, "error": "string"})
+    if counted:
+        measured = measured.unionByName(union_all(counted), allowMissingColumns=True)
 
     listed = union_all([conform(rules, RULES), *(_as_rule(spark, rule) for rule in custom_rules)])
     status = """
@@ -109,7 +112,7 @@ def run_checks(
 
 def list_misordered_dates(data: Dataset, rules: DataFrame) -> DataFrame:
     """One row for each death or date-order rule and each row that violates it."""
-    asked = _collect_questions(_runnable(data, rules, DATE_ORDER_CHECKS))
+    asked = collect_questions(runnable_rules(data.tables, rules, DATE_ORDER_CHECKS))
     return union_all([empty_table(rules.sparkSession, _MISORDERED_DATES), *misordered_dates(data, asked)])
 
 
@@ -125,12 +128,12 @@ def _require_free_ids(rules: DataFrame, custom_rules: Sequence[CustomRule]) -> N
         raise ValueError(f"Custom rules need ids of their own; {taken} are used twice.")
 
 
-def _runnable(data: Dataset, rules: DataFrame, checks: Sequence[str]) -> DataFrame:
+def runnable_rules(tables: Collection[str], rules: DataFrame, checks: Sequence[str] = ()) -> DataFrame:
     """The rules of the named checks, or else those filed under their check's own severity.
 
     Characterization has field and concept checks, and there the level must fit too. Only fatal rules reach `concept`.
     """
-    on_model = one_of("table_name", data.tables)
+    on_model = one_of("table_name", tables)
     if checks:
         return rules.where(f"{one_of('check_name', checks)} AND {on_model}")
     severity = recode("check_name", {name: check.severity for name, check in CHECKS.items()})
@@ -139,7 +142,7 @@ def _runnable(data: Dataset, rules: DataFrame, checks: Sequence[str]) -> DataFra
     return filed.where(f"severity = 'fatal' OR {on_model}")
 
 
-def _collect_questions(rules: DataFrame) -> list[Row]:
+def collect_questions(rules: DataFrame) -> list[Row]:
     """What must be known to write the queries: the field rules, and which columns have concept rules.
 
     That is a handful of rows per column of the model. The concept rules themselves stay distributed.
@@ -150,22 +153,42 @@ def _collect_questions(rules: DataFrame) -> list[Row]:
     return sorted(questions, key=lambda rule: rule.rule_id or 0)
 
 
-def _count_scope(scope: Scope, data: Dataset, rules: DataFrame, table: str, field: str) -> list[DataFrame]:
+def by_view(data: Dataset, asked: Sequence[Row]) -> dict[Dataset, list[Row]]:
+    """The questions by what they are asked of: the dataset, or its cells as they were delivered."""
+    return grouped(asked, lambda rule: data.delivered if rule.check_name in ON_DELIVERED_TEXT else data)
+
+
+def scoped_columns(data: Dataset, asked: Sequence[Row]) -> set[tuple[Scope, str, str]]:
+    """Each kind of concept rule with a delivered table and column that it is asked of."""
+    columns = ((SCOPES.get(rule.check_name), rule.table_name, rule.field_name) for rule in asked)
+    return {(scope, table, field) for scope, table, field in columns if scope and data.has(table, field)}
+
+
+def _count_scope(data: Dataset, rules: DataFrame, scope: Scope, table: str, field: str) -> list[DataFrame]:
     rows = scope(data, rules, table, field)
     if rows is None:
         return []
     return [aggregate(rows, ["rule_id"], "count_if(violated) AS violations", "count(*) AS denominator")]
 
 
-def _run_custom(data: Dataset, rule: CustomRule) -> tuple[int, int, int, str | None]:
-    if not data.has(rule.table_name):
-        return rule.rule_id, 0, 0, None
-    rows = data[rule.table_name]
+def _run_custom(data: Dataset, rules: Sequence[CustomRule]) -> list[tuple[int, int, int, str | None]]:
+    """The counts and error of custom rules on one table. Their conditions share a scan, unless one of them fails."""
+    if not data.has(rules[0].table_name):
+        return [(rule.rule_id, 0, 0, None) for rule in rules]
+    rows = data[rules[0].table_name]
+    conditions = {
+        rule.rule_id: F.expr(rule.violation) if isinstance(rule.violation, str) else rule.violation
+        for rule in rules
+        if isinstance(rule.violation, str | Column)
+    }
     try:
-        faulty = rows.where(rule.violation) if isinstance(rule.violation, str | Column) else rule.violation(rows)
-        return rule.rule_id, faulty.count(), rows.count(), None
+        total, *counts = rows.agg(F.count("*"), *map(F.count_if, conditions.values())).first()
+        picked = {rule.rule_id: rule.violation(rows).count() for rule in rules if rule.rule_id not in conditions}
+        return [(rule_id, count, total, None) for rule_id, count in (*zip(conditions, counts), *picked.items())]
     except Exception as error:
-        return rule.rule_id, 0, 0, f"{type(error).__name__}: {error}".splitlines()[0]
+        if len(rules) == 1:
+            return [(rules[0].rule_id, 0, 0, f"{type(error).__name__}: {str(error).strip()}".splitlines()[0])]
+    return _run_custom(data, rules[: len(rules) // 2]) + _run_custom(data, rules[len(rules) // 2 :])
 
 
 def _as_rule(spark: SparkSession, rule: CustomRule) -> DataFrame:

@@ -1,13 +1,19 @@
 """Walks along links against plain breadth-first search."""
 
 import random
+import shutil
 import time
 from itertools import pairwise
 
 import pytest
 
-from careloom.operators import graphs
-from tests.support import bag, frame
+from careloom.model import vocabulary as lookups
+from careloom.operators import graphs, reachability
+from careloom.plans import listings, vocabulary
+from careloom.runtime import materialize
+from careloom.sources.inputs import Inputs
+from careloom.statements import Statements
+from tests.support import assert_equals_sql, bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +62,33 @@ def test_many_paths_to_few_nodes_are_no_more_work(spark):
     assert time.monotonic() - started < 120
 
 
+def test_interval_labels_give_every_node_its_branch(spark, edges, monkeypatch):
+    monkeypatch.setattr(reachability, "_POSITIONS_PER_ROW", 4)
+    tree = [(200 + node // 3, 201 + node) for node in range(40)]
+    links = frame(spark, "source:bigint target:bigint", [*edges, *tree, (None, 3), (3, None)])
+    labels = materialize(reachability.interval_labels(links))
+    seeds = [*range(45), *range(100, 118), *range(200, 241), 7, None]
+    reached = reachability.reachable_by_labels(frame(spark, "seed:bigint", zip(seeds)), labels)
+    assert bag(reached) == bag((seed, node) for seed in seeds[:-2] for node in distances(edges + tree, seed))
+    # Without second parents, one interval a node is enough.
+    assert labels.where("node >= 100").count() == 18 + 41
+
+
+def test_with_an_index_the_hierarchy_isnt_walked(spark, rough, tmp_path, monkeypatch):
+    for name in ("concept", "concept_relationship"):
+        shutil.copy(f"{rough}/{name}.parquet", tmp_path)
+    vocabulary.index_hierarchy(spark, str(tmp_path), target=str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr(lookups, "reachable_from")
+        for job in (listings.check_gender, vocabulary.ingredient_rollup):
+            assert assert_equals_sql(job(spark, rough, vocabulary=str(tmp_path)), Statements()[job.__name__], rough)
+
+    changed = frame(spark, "concept_id_1 concept_id_2 relationship_id:string invalid_reason", [(2, 1, "Is a", None)])
+    index = Inputs(spark, str(tmp_path))["hierarchy_index"]
+    with pytest.warns(UserWarning, match="other links"):
+        assert bag(lookups.descendants_of(frame(spark, "concept_id", [(1,)]), changed, index)) == bag([(1, 1), (1, 2)])
+
+
 def test_chains_complete_break_or_loop(spark):
     long_chain = {0: None} | {node: node - 1 for node in range(1, 250)}
     links = long_chain | {300: 999, 301: 300, 400: 400, 500: 501, 501: 502, 502: 500, 503: 502}

@@ -27,8 +27,8 @@ LARGE_TABLES = {
 }
 
 # The other jobs read delivered files or stored builds.
-NEEDING_OTHER_INPUT = {"diff_tables", "restore_table", *(name for name in JOBS if name.startswith("load_"))}
-ON_SAMPLE_TABLES = [name for name in JOBS if name not in NEEDING_OTHER_INPUT]
+NEEDING_OTHER_INPUT = ("diff_tables", "restore_table", "apply_site_code_map", "load_")
+ON_SAMPLE_TABLES = [name for name in JOBS if not name.startswith(NEEDING_OTHER_INPUT)]
 ON_DEFECTIVE_MODEL = {"diagnose_defects", "describe_issues", "check_repair_recheck"}
 
 
