@@ -50,6 +50,12 @@ def pseudonym_key(spark: SparkSession) -> str:
     return _TRIAL_KEY
 
 
+def require_pseudonym_key(spark: SparkSession) -> None:
+    """End a command line run that would otherwise go on with the public key."""
+    if not spark.conf.get(KEY_SETTING, None):
+        raise SystemExit(f"Set {KEY_SETTING} to a secret key; without one, anyone could undo the pseudonyms.")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """The quality model of `docs`, trusting those that are labelled good and not labelled toxic."""
     return quality.fit_log_ratios(docs, labels.where("quality = 1 AND NOT toxic <=> 1"))

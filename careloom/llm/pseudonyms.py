@@ -9,8 +9,12 @@ The key is part of the query plan. `spark.sql.redaction.string.regex` set to `fe
 """
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import accumulate, groupby
+from unicodedata import ucd_3_2_0
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +22,31 @@ from careloom.functions.sql import literal, quoted
 from careloom.llm.expressions import interleave, let
 
 _ROUNDS = 10
-# The years 1900 to 2099 have 17 * 4297 days, so two symbols cover them exactly.
-_FIRST_DAY, _DAY_RADICES = "DATE'1900-01-01'", (17, 4297)
-_YEAR = r"(?:19|20)\d\d"
-_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
+# Dates stay within their two centuries. The longest such span, 1900 to 2099, has 17 * 4297 days.
+_SPAN_YEARS, _SPAN_START, _DAY_RADICES = 200, 1900, (17, 4297)
+# At least a sixth of the steps land on an allowed date, so a walk this long fails once in 10 ** 31.
+_WALK_STEPS = 400
+_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
+_LOCAL_PART = r"[\p{L}\d._%+-]"
 _SYMBOL = literal(r"[\p{L}0-9]")
+_HELD_BYTES = 4096
+
+
+@cache
+def _alphabets() -> tuple[str, str]:
+    """Where each run of like characters begins, and how many letters or digits it has, as two SQL arrays.
+
+    A run is of one case, or of letters whose cases alternate. It comes from an edition of Unicode that never
+    changes, so neither do pseudonyms. Any other character is an alphabet of its own, and stays as it is.
+    """
+    kinds = [ucd_3_2_0.category(chr(point)) for point in range(0x30000)]
+    runs = groupby(
+        "digit" if 48 <= point < 58 else kind[0] == "L" and (kind if kind in kinds[point - 1 : point + 2 : 2] else "L")
+        for point, kind in enumerate(kinds)
+    )
+    are_symbols, sizes = zip(*((bool(kind), len(list(run))) for kind, run in runs))
+    radices = (size if is_symbol else 1 for is_symbol, size in zip(are_symbols, sizes))
+    return tuple(f"from_json('{list(values)}', 'array<int>')" for values in (accumulate(sizes, initial=0), radices))
 
 
 @dataclass(frozen=True)
@@ -44,15 +68,16 @@ class _Cipher:
         return let("radices", radices, network)
 
     def characters(self, text: str) -> str:
-        """Permute a text's letters and digits. Each keeps its class and case, and separators stay."""
-        zero = "CASE WHEN {0} <= '9' THEN 48 WHEN {0} <= 'Z' THEN 65 ELSE 97 END"
-        permuted = self.numbers(
-            f"transform(letters, letter -> (ascii(letter) - {zero.format('letter')}) % 26)",
-            "transform(letters, letter -> IF(letter <= '9', 10, 26))",
-        )
-        spelled = f"zip_with(letters, {permuted}, (old, new) -> chr({zero.format('old')} + new))"
-        rebuilt = interleave(f"split(plain, {_SYMBOL})", spelled)
-        return let("plain", text, let("letters", f"regexp_extract_all(plain, {_SYMBOL}, 0)", rebuilt))
+        """Permute a text's letters and digits. Each stays in its alphabet, and separators stay as they are."""
+        zeros, radices = _alphabets()
+        beyond_ascii = f"size(filter({zeros}, zero -> zero <= point)) - 1"
+        run = f"CASE WHEN point < 58 THEN 1 WHEN point < 91 THEN 3 WHEN point < 123 THEN 5 ELSE {beyond_ascii} END"
+        placed = let("radix", f"{radices}[run]", f"struct(point, (point - {zeros}[run]) % radix AS at, radix)")
+        spelled = "decode(unhex(lpad(hex(old.point - old.at + new), 8, '0')), 'UTF-32')"
+        permuted = f"zip_with(letters, {self.numbers('letters.at', 'letters.radix')}, (old, new) -> {spelled})"
+        points = f"transform(regexp_extract_all(plain, {_SYMBOL}, 0), letter -> ascii(letter))"
+        letters = f"transform({points}, point -> {let('run', run, placed)})"
+        return let("plain", text, let("letters", letters, interleave(f"split(plain, {_SYMBOL})", permuted)))
 
 
 @dataclass(frozen=True)
@@ -113,21 +138,36 @@ def _social_security_number(cipher: _Cipher) -> str:
     return let("fields", "CAST(split(body, '-') AS ARRAY<INT>)", f"IF({is_valid}, {number}, NULL)")
 
 
-def _date(layout: str) -> Callable[[_Cipher], str]:
-    def pseudonym(cipher: _Cipher) -> str:
-        many, days = _DAY_RADICES
-        permuted = cipher.numbers(f"array(elapsed DIV {days}, elapsed % {days})", f"array({many}, {days})")
-        written = let("new", permuted, f"date_format(date_add({_FIRST_DAY}, new[0] * {days} + new[1]), '{layout}')")
-        fields = ", ".join(f"substr(body, {layout.index(part) + 1}, {len(part)})" for part in ("yyyy", "MM", "dd"))
-        elapsed = f"datediff(try_cast(concat_ws('-', {fields}) AS DATE), {_FIRST_DAY})"
-        return let("elapsed", elapsed, f"IF(elapsed IS NULL, NULL, {written})")
-
-    return pseudonym
+def _date(cipher: _Cipher) -> str:
+    """A date is read year first, else month first between slashes and day first otherwise, else the other way round.
 
+    Whether its day is past the 12th decides that reading, so the permutation is repeated until this is as before.
+    """
+    many, days = _DAY_RADICES
+    elapsed = "datediff(walk.date, make_date(first_year, 1, 1))"
+    permuted = cipher.numbers(f"array({elapsed} DIV {days}, {elapsed} % {days})", f"array({many}, {days})")
+    moved = let("parts", permuted, f"date_add(make_date(first_year, 1, 1), parts[0] * {days} + parts[1])")
+    in_span = f"year(next) BETWEEN greatest(first_year, 1) AND least(first_year + {_SPAN_YEARS - 1}, 9999)"
+    step = let("next", moved, f"struct(next AS date, {in_span} AND (day(next) > 12) = (day(old) > 12) AS ended)")
+    start = "struct(old AS date, FALSE AS ended)"
+    walked = f"aggregate(sequence(1, {_WALK_STEPS}), {start}, (walk, _) -> IF(walk.ended, walk, {step})).date"
+    new = let("first_year", f"year(old) - pmod(year(old) - {_SPAN_START}, {_SPAN_YEARS})", walked)
+
+    part = "CASE spot WHEN spots[0] THEN year(new) WHEN spots[1] THEN month(new) ELSE day(new) END"
+    fields = f"transform(fields, (field, spot) -> lpad(string({part}), length(field), '0'))"
+    written = let("new", new, f"array_join({fields}, regexp_substr(body, '[-/.]'))")
+    old = "try_cast(concat_ws('-', fields[spots[0]], fields[spots[1]], fields[spots[2]]) AS DATE)"
+    is_month_first = "IF(contains(body, '/'), fields[0] <= '12', fields[1] > '12')"
+    spots = f"IF(length(fields[0]) = 4, array(0, 1, 2), IF({is_month_first}, array(2, 0, 1), array(2, 1, 0)))"
+    dated = let("old", old, f"IF(year(old) > 0, {written}, NULL)")
+    return let("fields", "split(body, '[-/.]')", let("spots", spots, dated))
+
+
+_DATES = "|".join(rf"\d\d(?:\d\d{mark}\d\d{mark}|{mark}\d\d{mark}\d\d)\d\d" for mark in map(re.escape, "-/."))
 
 # The formats, in the order in which they are tried at one position.
 _FORMATS = (
-    _Format("email", "", r"[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){0,8}[A-Za-z\d-]{1,63}", r"\.[A-Za-z]{2,24}"),
+    _Format("email", f"(?<!{_LOCAL_PART})", rf"{_LOCAL_PART}++@[\p{{L}}\d.-]*[\p{{L}}\d]", r"\.\p{L}{2,}"),
     _Format("card", r"(?<!\d\.)\d\d", r"\d{11,17}", pseudonym=_card),
     _Format("card", r"2[2-7]|[3-6]\d", r"\d\d(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", pseudonym=_card),
     _Format("ip_address", r"(?<!\d\.)", r"\d{1,3}(?:\.\d{1,3}){3}", r"(?!\.\d)", _ip_address),
@@ -135,12 +175,11 @@ _FORMATS = (
     _Format("phone", r"\+1 ?", r"\d{10}"),
     _Format("phone", r"\+[2-9] ?\d", r"(?:\)?[ -]?\(?\d){6,13}", r"(?!\.\d)"),
     _Format("social_security_number", "", r"\d{3}-\d\d-\d{4}", pseudonym=_social_security_number),
-    _Format("date", "", rf"{_YEAR}-\d\d-\d\d", pseudonym=_date("yyyy-MM-dd")),
-    _Format("date", "", rf"\d\d/\d\d/{_YEAR}", pseudonym=_date("MM/dd/yyyy")),
-    _Format("date", "", rf"\d\d\.\d\d\.{_YEAR}", pseudonym=_date("dd.MM.yyyy")),
+    _Format("date", "", _DATES, pseudonym=_date),
     _Format("iban", "[A-Z]{2}", r"\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)", r"\b", _iban),
     _Format("secret", "AKIA|ASIA", r"[A-Z\d]{16}"),
-    _Format("secret", _SECRET_LABEL, r"[\w+/-]{8,256}"),
+    *(_Format("secret", f"{_SECRET_LABEL}[=:] ?{quote}", rf"[^{quote}\n]++", quote) for quote in "\"'"),
+    _Format("secret", rf"""{_SECRET_LABEL}(?:= ?["']?|: ?["'])""", r"""[^\s"'=]\S*+"""),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in _FORMATS))
 
@@ -149,18 +188,20 @@ def pseudonymize(docs: DataFrame, key: str, *, kinds: Sequence[str] = KINDS, cou
     """Replace each valid value of the given `kinds` in `text` with its pseudonym, which is just as long.
 
     Cards must pass the Luhn check, IBANs their mod-97 check, IP addresses and social security numbers their
-    ranges, and dates must exist and lie in 1900 to 2099; the pseudonyms then do too. Other numbers stay.
-    So do country codes, a card's first two digits, an address's top-level domain and a secret's label.
-    Separators, letter case and a date's layout don't affect which values are linked.
+    ranges, and dates must exist; the pseudonyms then do too. Other numbers stay, but are searched for valid
+    values that begin inside them. A labelled secret reaches to its closing quote, or else to white space.
+    Country codes stay, as do a card's first two digits, an address's top-level domain and a secret's label.
+    A date keeps its two centuries, such as 1900 to 2099, and its side of the 12th of the month. Separators,
+    the case of ASCII letters and a date's layout don't affect which values are linked.
 
     `count` names a further column for the number of replaced values. Other columns, repeated rows and
-    null ids pass through. A null text stays null and counts 0.
+    null ids pass through. A null text stays null and counts 0. Texts and values of any length are taken whole.
     """
     return _rewrite(docs, key, kinds, count, inverse=False)
 
 
 def restore(docs: DataFrame, key: str, *, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Undo `pseudonymize`. Only an email address's letters beyond ASCII are lost, having become ASCII letters."""
+    """Undo `pseudonymize`, unless a pseudonym and the number just before it happen to make up another valid value."""
     return _rewrite(docs, key, kinds, None, inverse=True)
 
 
@@ -171,12 +212,12 @@ def _rewrite(docs: DataFrame, key: str, kinds: Sequence[str], count: str | None,
         raise ValueError(f"Choose one or more kinds from {KINDS}.")
     formats = [form for form in _FORMATS if form.kind in kinds]
     shapes = "|".join(f"(?:{form.head})(?:{form.body})(?:{form.tail})" for form in formats)
-    candidates = literal(rf"(?<![A-Za-z\d])(?:{shapes})(?!\d)")
-    cases = " ".join(_case(form, key, inverse) for form in formats)
-    rebuilt = interleave(f"split(text, {candidates})", "zip_with(replaced, found, (new, old) -> coalesce(new, old))")
-    outcome = f"named_struct('text', IF(size(found) > 0, {rebuilt}, text), 'count', size(array_compact(replaced)))"
-    replacing = let("replaced", f"transform(found, candidate -> CASE {cases} END)", outcome)
-    rewritten = let("found", f"regexp_extract_all(coalesce(text, ''), {candidates}, 0)", replacing)
+    # Candidates may overlap, so each is matched by looking ahead from its start.
+    starts = literal(rf"(?<![A-Za-z\d])(?=({shapes})(?!\d))")
+    pseudonym = f"CASE {' '.join(_case(form, key, inverse) for form in formats)} END"
+    replaced = let("pieces", f"split(concat(' ', text), {starts})", _first_valid_wins(pseudonym))
+    outcome = f"IF(size(found) > 0, {replaced}, named_struct('text', text, 'count', 0))"
+    rewritten = let("found", f"regexp_extract_all(coalesce(text, ''), {starts})", outcome)
 
     packed = docs.selectExpr("struct(*) AS document", "CAST(text AS STRING) AS text")
     names = [name for name in docs.columns if count is None or name.lower() != count.lower()]
@@ -186,10 +227,30 @@ def _rewrite(docs: DataFrame, key: str, kinds: Sequence[str], count: str | None,
     )
 
 
+def _first_valid_wins(pseudonym: str) -> str:
+    """The new `text` and `count`, from the `found` candidates and the `pieces` of the text that begin with them.
+
+    The first piece is a space and what precedes all candidates. A pseudonym has `covered` some characters, and
+    a candidate that begins among them is passed over. The text grows in bounded stretches, to stay linear.
+    """
+    covered, is_full = "coalesce(length(chosen), so_far.covered)", f"octet_length(so_far.held) > {_HELD_BYTES}"
+    advanced = f"""struct(
+        greatest({covered} - length(pieces[number]), 0) AS covered,
+        so_far.count + int(chosen IS NOT NULL) AS count,
+        IF({is_full}, array_append(so_far.done, so_far.held), so_far.done) AS done,
+        concat_ws('', IF({is_full}, '', so_far.held), chosen, substr(pieces[number], {covered} + 1)) AS held)"""
+    chosen = f"IF(progress.covered > 0, NULL, {let('candidate', 'found[number - 1]', pseudonym)})"
+    return f"""aggregate(
+        sequence(1, size(found)),
+        struct(0 AS covered, 0 AS count, array('') AS done, substr(pieces[0], 2) AS held),
+        (progress, number) -> aggregate(array({chosen}), progress, (so_far, chosen) -> {advanced}),
+        whole -> named_struct('text', concat_ws('', whole.done, whole.held), 'count', whole.count))"""
+
+
 def _case(form: _Format, key: str, inverse: bool) -> str:
     """The branch of a CASE that gives the pseudonym of a `candidate` of this format."""
     cipher = _Cipher("feistel:" + hashlib.sha256(f"{form.kind}|{key}".encode()).hexdigest(), inverse)
-    whole = literal(f"^({form.head})({form.body})({form.tail})$")
+    whole = literal(rf"^({form.head})({form.body})({form.tail})\z")
     head, body, tail = (f"regexp_extract(candidate, {whole}, {part})" for part in (1, 2, 3))
     value = let("head", head, let("body", body, f"concat(head, {form.pseudonym(cipher)}, {tail})"))
     return f"WHEN candidate RLIKE {whole} THEN {value}"
