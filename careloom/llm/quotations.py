@@ -1,23 +1,36 @@
 """Turn threads that quote each other into chat transcripts, using built-in SQL functions only.
 
-Lines are grouped by their depth of `>` marks and cut into sentences, which are normalised and hashed.
-A quoted sentence is joined to the message that first wrote it, and that tells which message a reply
-answers. The reply trees are then put in reading order by pointer jumping along their Euler tours, so no
-task ever holds a whole conversation, however long or deep it is.
+Lines are grouped into passages by their depth of `>` marks and cut into sentences, which are normalised and
+hashed. A quoted sentence is joined to the message that first had it, and that tells which message a reply
+answers; a passage that quotes only parts of sentences is then traced by runs of words. The reply trees are put
+in reading order by pointer jumping along their Euler tours, so no task ever holds a whole conversation.
 """
 
 from pyspark.sql import DataFrame
 
 from careloom.functions.sql import literal
-from careloom.llm.expressions import let
+from careloom.llm.sieve import sift
+from careloom.llm.storage import releasing_shuffles
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import lookup_join
 from careloom.operators.numbering import assign_ids, with_previous
 from careloom.runtime import materialize, tidy
 
-_QUOTE_MARKS = literal(r"^[ \t>]*>[ \t]?")
+_LINE, _MARK = r"[^\n]*+\n", r"(?:[ \t]*+>)"
+_FENCE = r"[ \t]*+(?:`{3,}+[^`\n]*+|~~~[^\n]*+)\n"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation, in English, German, French or Spanish.
-_ATTRIBUTION = literal(r"(?md)^.*+(?<=wrote:|writes:|schrieb:|a écrit ?:|escribió:)\n(?=\n?[ \t]*>)")
+_ATTRIBUTION = rf"(?=[^\n]*+(?<=:)\n\n?{_MARK})(?=[^\n]*?(?:wrote|writes|schrieb|a écrit|escribió)){_LINE}\n?"
+_QUOTE_START = rf"(?:{_ATTRIBUTION})?({_MARK}++)"
+# Fenced code, or lines with the same quotation marks, or the author's other lines.
+_PASSAGE = (
+    rf"{_FENCE}(?:(?!{_FENCE}){_LINE})*+(?:{_LINE})?"
+    rf"|{_QUOTE_START}{_LINE}(?:\1(?!{_MARK}){_LINE})*+"
+    rf"|(?:(?!{_FENCE}|{_MARK}|{_ATTRIBUTION}){_LINE})++"
+)
+_PASSAGES = f"regexp_extract_all(concat(text, '\\n'), {literal(_PASSAGE)}, 0)"
+_LEVEL = f"regexp_count(regexp_extract(passage, {literal('^' + _QUOTE_START)}), '>')"
+_UNMARKED = "regexp_replace(passage, {}, '')".format(literal(rf"(?md)\A{_ATTRIBUTION}|^{_MARK}++"))
+_RUN_WORDS = 3
 _SENTENCE_END = literal(r"\n[ \t]*+\n|[.!?]\s")
 _NOT_A_WORD = literal(r"[^\p{L}\p{N}]+")
 _HOPS_PER_PASS = 3
@@ -30,7 +43,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     `messages` has `conv_id`, `turn`, `role` and `text`. A message answers the earlier one of its conversation
     that it quotes at the shallowest level; among several, the one it quotes most of, and then the latest.
-    Case, punctuation and line breaks may differ in a quotation, and whole sentences may be left out.
+    Marked lines are a quotation if half of them, by sentences or else by runs of three words, came earlier, in
+    whatever case, punctuation and line breaks. Other marked lines stay in the text, and so does fenced code.
     A message that quotes nothing known answers the one before it, and its `quote_level` is null.
 
     `position` counts from 0 in reading order: each message is followed by its replies, earliest first.
@@ -39,30 +53,27 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Every row is a message, repeated ones too. A null `conv_id` is one conversation, null turns come last,
     equal turns are ordered by role and text digest, and a null text is empty. Other columns are ignored.
     """
-    cleaned = f"regexp_replace(replace(coalesce(text, ''), '\\r\\n', '\\n'), {_ATTRIBUTION}, '')"
-    messages = messages.selectExpr("conv_id", "turn", "role", f"{cleaned} AS text")
-    numbered = assign_ids(messages, ["conv_id", "turn", "role", "md5(text)"], "message")
-    marks = f"regexp_extract(line, {_QUOTE_MARKS}, 0)"
-    line = let("marks", marks, "struct(regexp_count(marks, '>') AS level, substr(line, length(marks) + 1) AS body)")
-    parsed = numbered.selectExpr("*", f"explode(array(transform(split(text, '\\n'), line -> {line}))) AS lines")
-
-    previous = numbered.selectExpr("message + 1 AS message", "struct(conv_id) AS previous")
-    followers = numbered.select("message", "conv_id").join(previous, "message", "left")
-    follows = "previous IS NOT NULL AND previous.conv_id <=> conv_id"
-    replies = materialize(
-        followers.join(_quoted_messages(parsed), "message", "left").selectExpr(
-            "message", f"coalesce(original, IF({follows}, message - 1, NULL)) AS parent", "quote_level"
+    messages = messages.selectExpr("conv_id", "turn", "role", "replace(coalesce(text, ''), '\\r\\n', '\\n') AS text")
+    with releasing_shuffles(messages.sparkSession):
+        numbered = assign_ids(messages, ["conv_id", "turn", "role", "md5(text)"], "message")
+        previous = numbered.selectExpr("message + 1 AS message", "struct(conv_id) AS previous")
+        followers = numbered.select("message", "conv_id").join(previous, "message", "left")
+        follows = "previous IS NOT NULL AND previous.conv_id <=> conv_id"
+        replies = materialize(
+            followers.join(_quoted_messages(numbered), "message", "left").selectExpr(
+                "message", f"coalesce(original, IF({follows}, message - 1, NULL)) AS parent", "quote_level", "untraced"
+            )
         )
+        turns = materialize(numbered.selectExpr("message AS parent", "turn AS reply_to"))
+        placed = lookup_join(replies, turns, ["parent"], "left").join(_reading_order(replies), "message")
+    stays = f"(passage, place) -> {_LEVEL} = 0 OR array_contains(untraced, place)"
+    unquoted = numbered.join(placed, "message").selectExpr(
+        "*", f"explode(array(array_join(filter({_PASSAGES}, {stays}), ''))) AS own"
     )
-    turns = materialize(numbered.selectExpr("message AS parent", "turn AS reply_to"))
-    placed = lookup_join(replies, turns, ["parent"], "left").join(_reading_order(replies), "message")
-    own_lines = "array_join(transform(filter(lines, line -> line.level = 0), line -> line.body), '\\n')"
-    tidied = f"btrim(regexp_replace({own_lines}, '\\n\\n\\n+', '\\n\\n'), '\\n')"
-    unquoted = f"IF(exists(lines, line -> line.level > 0), {tidied}, text) AS text"
-    return (
-        parsed.selectExpr("message", "conv_id", "turn", "role", unquoted)
-        .join(placed, "message")
-        .select("conv_id", "position", "turn", "role", "reply_to", "depth", "quote_level", "text")
+    tidied = "btrim(regexp_replace(own, '\\n\\n\\n+', '\\n\\n'), '\\n')"
+    return unquoted.selectExpr(
+        *"conv_id position turn role reply_to depth quote_level".split(),
+        f"IF(octet_length(own) > octet_length(text), text, {tidied}) AS text",
     )
 
 
@@ -71,6 +82,7 @@ def format_conversations(linked: DataFrame, *, part_messages: int = 256) -> Data
 
     A conversation goes on in a further part after every `part_messages`, so rows stay bounded and nothing
     is cut. `n_linked` counts the messages placed by a quotation. A null role is written as "unknown".
+    A marker such as `<|im_end|>` within a role or text gets backslashes, so that no message can forge another.
     """
     parts = aggregate(
         linked,
@@ -79,7 +91,9 @@ def format_conversations(linked: DataFrame, *, part_messages: int = 256) -> Data
         "count(quote_level) AS n_linked",
         "sort_array(collect_list(struct(position, turn, role, reply_to, depth, text))) AS ordered",
     )
-    rendered = "concat('<|im_start|>', coalesce(one.role, 'unknown'), '\\n', one.text, '<|im_end|>\\n')"
+    content = "concat(translate(coalesce(one.role, 'unknown'), '\\n', ' '), '\\n', one.text)"
+    marker, escaped = literal(r"<\|(\w+)\|>"), literal(r"<\\|$1\\|>")
+    rendered = f"concat('<|im_start|>', regexp_replace({content}, {marker}, {escaped}), '<|im_end|>\\n')"
     return parts.selectExpr(
         "* EXCEPT (ordered)",
         "transform(ordered, one -> struct(one.turn, one.role, one.reply_to, one.depth)) AS messages",
@@ -87,21 +101,62 @@ def format_conversations(linked: DataFrame, *, part_messages: int = 256) -> Data
     )
 
 
-def _quoted_messages(parsed: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one: the `original` it answers, and the `quote_level`."""
-    levels = parsed.selectExpr("message", "conv_id", "lines", "explode(array_distinct(lines.level)) AS level")
-    passage = "array_join(transform(lines, line -> IF(line.level = level, line.body, '')), '\\n')"
-    cut = levels.selectExpr("message", "conv_id", "level", f"explode(split({passage}, {_SENTENCE_END})) AS sentence")
+def _quoted_messages(numbered: DataFrame) -> DataFrame:
+    """For each message with marked words: the `original` it answers, the `quote_level`, and its `untraced` passages."""
+    messages = numbered.selectExpr("message", "xxhash64(conv_id) AS thread", "text")
+    votes = _traced(_sentences(messages))
+    loose = votes.where("NOT is_traced")
+    if not loose.isEmpty():
+        second_try = _traced(_word_runs(sift(messages, loose, "thread")[0]))
+        votes = votes.unionByName(second_try.join(loose, ["message", "place"], "left_semi"))
+    weighed = aggregate(
+        votes.repartition("message"),
+        ["message", "level", "IF(is_traced, original, NULL) AS original"],
+        "sum(weight) AS weight",
+        "collect_set(place) AS places",
+    )
+    marked, traced = (f"flatten(collect_list({places}))" for places in ("places", "nvl2(original, places, NULL)"))
+    best = aggregate(
+        weighed,
+        ["message"],
+        "max(struct(-level AS height, weight, original)) FILTER (WHERE original IS NOT NULL) AS best",
+        f"array_except({marked}, {traced}) AS untraced",
+    )
+    return best.selectExpr("message", "best.original", "-best.height AS quote_level", "untraced")
+
+
+def _passages(messages: DataFrame) -> DataFrame:
+    """Each passage's `place` in its message, its `level` of quotation, and its `body` without the marks."""
+    cut = messages.selectExpr("message", "thread", f"posexplode({_PASSAGES}) AS (place, passage)")
+    levelled = cut.selectExpr("*", f"{_LEVEL} AS level")
+    return levelled.selectExpr("* EXCEPT (passage)", f"IF(level = 0, passage, {_UNMARKED}) AS body")
+
+
+def _sentences(messages: DataFrame) -> DataFrame:
+    cut = _passages(messages).selectExpr("* EXCEPT (body)", f"explode(split(body, {_SENTENCE_END})) AS sentence")
     normal = f"lower(regexp_replace(sentence, {_NOT_A_WORD}, ''))"
-    worded = cut.selectExpr("*", f"explode(array({normal})) AS letters").where("letters != ''")
-    hashes = "xxhash64(conv_id) AS thread", "xxhash64(letters) AS digest"
-    sentences = materialize(worded.selectExpr("message", "level", *hashes, "length(letters) AS weight"))
-    keys = ["thread", "digest"]
-    originals = materialize(aggregate(sentences.where("level = 0"), keys, "min(message) AS original"))
-    traced = lookup_join(sentences.where("level > 0"), originals, keys).where("original < message")
-    votes = aggregate(traced, ["message", "level", "original"], "sum(weight) AS weight")
-    best = aggregate(votes, ["message"], "max(struct(-level AS height, weight, original)) AS best")
-    return best.selectExpr("message", "best.original", "-best.height AS quote_level")
+    worded = cut.selectExpr("* EXCEPT (sentence)", f"explode(array({normal})) AS letters").where("letters != ''")
+    return worded.selectExpr("* EXCEPT (letters)", "xxhash64(thread, letters) AS digest", "length(letters) AS weight")
+
+
+def _word_runs(messages: DataFrame) -> DataFrame:
+    words = f"explode(array(array_remove(split(lower(body), {_NOT_A_WORD}), ''))) AS words"
+    worded = _passages(messages).selectExpr("* EXCEPT (body)", words).where(f"size(words) >= {_RUN_WORDS}")
+    run = f"struct(xxhash64(thread, slice(words, at, {_RUN_WORDS})) AS digest, length(words[at]) AS weight)"
+    runs = f"inline(transform(sequence(1, size(words) - {_RUN_WORDS - 1}), at -> {run}))"
+    return worded.selectExpr("* EXCEPT (words)", runs)
+
+
+def _traced(units: DataFrame) -> DataFrame:
+    """Each marked passage's `weight` by the earlier `original` that first had it, and if half of it `is_traced`."""
+    units = materialize(units)
+    spans = aggregate(units, ["digest"], "min(message) AS original", "max(IF(level > 0, message, 0)) AS last_quoted")
+    originals = materialize(spans.where("original < last_quoted").drop("last_quoted"))
+    met = lookup_join(units.where("level > 0"), originals, ["digest"], "left").repartition("message")
+    passage = ["message", "thread", "place", "level"]
+    votes = aggregate(met, [*passage, "nullif(original, message) AS original"], "sum(weight) AS weight")
+    balance = "sum(nvl2(original, weight, -weight)) OVER (PARTITION BY message, place)"
+    return materialize(votes.selectExpr("*", f"{balance} >= 0 AS is_traced"))
 
 
 def _reading_order(replies: DataFrame) -> DataFrame:
