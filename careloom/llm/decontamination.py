@@ -14,14 +14,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from careloom.llm.arrays import mix, run_bounds, spread
-from careloom.llm.batches import TEXT, slices
+from careloom.llm.arrays import mix, offsets_of, run_bounds, spread
+from careloom.llm.batches import TEXT, annotate, slices
 from careloom.llm.latent import LatentSpace, Passages, plain_words, signed_terms, sum_rows, unit_rows, without_repeats
 from careloom.llm.sieve import sift
 from careloom.operators.frames import aggregate, union_all
-from careloom.operators.joins import join_nulls_equal
+from careloom.operators.joins import join_nulls_equal, lookup_join
 from careloom.runtime import materialize
 
 # A piece of an item has at most this many blocks of words, and at most one word per bit of a 64-bit number.
@@ -30,7 +30,9 @@ _COMPARED_AT_ONCE = 1 << 20
 _VERIFIED_AT_ONCE = 2048
 _ENDING_WORDS = 6
 
-_MATCHES = "doc_id bigint, item_id bigint, cosine double, lcs_share double, answer_found boolean, text_hash bigint"
+_MATCHES = """
+    doc_id bigint, item_id bigint, cosine double, lcs_share double, answer_found boolean, item_share double,
+    text_hash bigint"""
 
 
 @dataclass(frozen=True)
@@ -39,14 +41,21 @@ class Evidence:
 
     A passage is a candidate from `cosine` on, or from less for a piece too light to dominate a passage. It is
     a copy if `lcs_share` of the piece's words occur around it in order, or `lcs_share_with_answer` of them
-    and also the item's answer. Either way `min_words` must match, so shorter items, which any text may hold
-    by chance, are never reported.
+    and also the item's answer. Either way `min_words` must match.
+
+    A shorter item must occur word for word, and so must its answer. If it has none, the corpus's frequencies must
+    give it `surprise` nats, since any text may hold a few common words by chance.
+
+    A run of `min_words` that `sharing_items` have is an instruction, not evidence. The shares must hold for a
+    piece's other words too, and pieces with few of those are passed over, unless their item has no better one.
     """
 
     cosine: float = 0.42
     lcs_share: float = 0.7
     lcs_share_with_answer: float = 0.5
     min_words: int = 8
+    surprise: float = 20.0
+    sharing_items: int = 4
 
 
 def find_contamination(
@@ -59,6 +68,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each row of `docs` and each item that it holds: `doc_id`, `item_id` and the best match's figures.
 
+    `lcs_share` is the share of the best piece that was found, and `item_share` that of the whole item. Of equal
+    shares, a match with the answer is the better one, and then that with the higher cosine.
+
     `benchmark` has `item_id`, `text` and optionally `answer`; an item without one is taken as a completion
     task, whose answer is its last six words. The corpus is read once for every `block_bytes` of items.
 
@@ -89,6 +101,7 @@ def _matches(
 ) -> DataFrame:
     answer = "make_valid_utf8(coalesce(string(answer), ''))" if "answer" in benchmark.columns else "''"
     items = benchmark.selectExpr("CAST(item_id AS BIGINT)", f"{TEXT} AS text", f"{answer} AS answer").distinct()
+    items = materialize(_with_shared_runs(items, evidence))
     size = aggregate(items, [], "coalesce(sum(8 + octet_length(text) + octet_length(answer)), 0)").first()[0]
     texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "xxhash64(text) AS text_hash", f"{TEXT} AS text")
     blocks, found = 1 + size // block_bytes, []
@@ -98,18 +111,40 @@ def _matches(
     return union_all(found)
 
 
+def _with_shared_runs(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add `shared`, the words at which the runs begin that an item has in common with many others."""
+
+    def hash_runs(texts: pa.Array) -> list[pa.Array]:
+        words = plain_words(texts)
+        owners, columns = words.shingles(words.hashes(), evidence.min_words)
+        hashes = sum(mix(column + place) for place, column in enumerate(columns)).view(np.int64)
+        return [pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), hashes)]
+
+    keyed = items.selectExpr("*", "xxhash64(text) AS text_hash")
+    hashed = annotate(keyed.dropDuplicates(["text"]), "text", hash_runs, {"runs": "array<bigint>"}, ["text_hash"])
+    runs = materialize(hashed.selectExpr("text_hash", "posexplode(runs) AS (place, run)"))
+    counted = aggregate(runs, ["run"], "count(DISTINCT text_hash) AS items")
+    shared = lookup_join(runs, counted.where(f"items >= {evidence.sharing_items}"), ["run"], "left_semi")
+    listed = keyed.join(aggregate(shared, ["text_hash"], "collect_list(place) AS shared"), "text_hash", "left")
+    return listed.selectExpr(*items.columns, "coalesce(shared, array()) AS shared")
+
+
+def _occurs(run: np.ndarray, words: np.ndarray) -> bool:
+    return len(words) >= len(run) and (sliding_window_view(words, len(run)) == run).all(axis=1).any()
+
+
 class _ItemIndex:
     """One block of the benchmark, cut into pieces about as long as a passage."""
 
-    def __init__(self, items: list[tuple[int | None, str, str]], space: LatentSpace, evidence: Evidence):
+    def __init__(self, items: list[Row], space: LatentSpace, evidence: Evidence):
         self._space, self._evidence = space, evidence
-        self._item_ids = pa.array([item[0] for item in items], pa.int64())
-        words, answers = (plain_words(pa.array([item[part] for item in items], pa.string())) for part in (1, 2))
-        hashes = words.hashes()
-        self._answers = [
-            answer if len(answer) else text[-_ENDING_WORDS:]
-            for text, answer in zip(np.split(hashes, words.bounds[1:]), np.split(answers.hashes(), answers.bounds[1:]))
-        ]
+        self._item_ids = pa.array([item.item_id for item in items], pa.int64())
+        words = plain_words(pa.array([item.text for item in items], pa.string()))
+        answers = plain_words(pa.array([item.answer for item in items], pa.string()))
+        hashes, self._item_words = words.hashes(), words.counts
+        self._texts = np.split(hashes, words.bounds[1:])
+        given = np.split(answers.hashes(), answers.bounds[1:])
+        self._answers = [answer if len(answer) else text[-_ENDING_WORDS:] for text, answer in zip(self._texts, given)]
         longest = min(_PIECE_BLOCKS * space.block_words, _PIECE_WORDS)
         n_pieces = -(-words.counts // longest)
         self._items, places = spread(n_pieces)
@@ -118,7 +153,14 @@ class _ItemIndex:
         self._lengths, self._words_to_end = counts * (places + 1) // n_pieces - begins, counts - begins
 
         pieces, columns = spread(self._lengths)
+        is_own = np.ones(len(hashes), bool)
+        for item, of_item in zip(items, np.split(is_own, words.bounds[1:])):
+            for place in item.shared:
+                of_item[place : place + evidence.min_words] = False
+        self._own_lengths = np.bincount(pieces[is_own], minlength=len(self._items))
         self._patterns = Patterns(hashes, self._lengths)
+        self._own_patterns = Patterns(hashes[is_own], self._own_lengths)
+
         terms = np.full((len(self._items), longest), 2 * len(space.vectors))
         terms[pieces, columns] = signed_terms(hashes, len(space.vectors))
         vectors = sum_rows(space.signed_vectors(), without_repeats(terms, len(space.vectors)))
@@ -126,7 +168,10 @@ class _ItemIndex:
         weights = np.square(vectors).sum(axis=1)
         passage_weight = 2 * space.block_words * weights.sum() / max(len(hashes), 1)
         least_cosines = evidence.cosine * np.sqrt(np.minimum(weights / passage_weight, 1))
-        self._least_cosines = np.where(self._lengths < evidence.min_words, np.inf, least_cosines).astype(np.float32)
+        surprises = np.bincount(pieces, space.surprises()[terms[pieces, columns] >> 1], len(self._items))
+        is_telling = (self._lengths >= evidence.min_words) | (answers.counts[self._items] > 0)
+        is_sought = (is_telling | (surprises >= evidence.surprise)) & self._has_own_words()
+        self._least_cosines = np.where(is_sought, least_cosines, np.inf).astype(np.float32)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The confirmed matches in some documents."""
@@ -137,9 +182,12 @@ class _ItemIndex:
             found = [self._confirm(hashes, words.bounds, passages, *some) for some in self._candidates(passages)]
             if not found:
                 continue
-            owners, items, cosines, shares, answered = map(np.concatenate, zip(*found))
+            owners, pieces, cosines, common, answered = map(np.concatenate, zip(*found))
+            items, shares = self._items[pieces], common / self._lengths[pieces]
             order = np.lexsort([-cosines, ~answered, -shares, items, owners])
-            best = order[run_bounds(owners[order], items[order])[:-1]]
+            order = order[np.sort(np.unique((owners * len(self._items) + pieces)[order], return_index=True)[1])]
+            firsts = run_bounds(owners[order], items[order])[:-1]
+            best = order[firsts]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners[best]),
@@ -147,10 +195,17 @@ class _ItemIndex:
                     "cosine": cosines[best].astype(np.float64).round(3),
                     "lcs_share": shares[best],
                     "answer_found": answered[best],
+                    "item_share": np.add.reduceat(common[order], firsts) / self._item_words[items[best]],
                     "text_hash": batch["text_hash"].take(owners[best]),
                 }
             )
 
+    def _has_own_words(self) -> np.ndarray:
+        """The pieces that have enough words outside instructions, or as many as any piece of their item."""
+        most = np.zeros(len(self._item_words), np.int64)
+        np.maximum.at(most, self._items, self._own_lengths)
+        return self._own_lengths >= np.minimum(most[self._items], self._evidence.min_words)
+
     @cached_property
     def _signed_vectors(self) -> np.ndarray:
         return self._space.signed_vectors()
@@ -176,23 +231,26 @@ class _ItemIndex:
         pieces: np.ndarray,
         cosines: np.ndarray,
     ) -> tuple[np.ndarray, ...]:
-        """The text, item, cosine, subsequence share and answer check of the candidates that are copies."""
+        """The text, piece, cosine, common words and answer check of the candidates that are copies."""
         owners, lengths, evidence = passages.owners[numbers], self._lengths[pieces], self._evidence
         passage_words = 2 * self._space.block_words
         starts = bounds[owners] + passages.offsets[numbers]
         begins = np.maximum(starts - lengths, bounds[owners])
         ends = np.minimum(starts + passage_words + lengths, bounds[owners + 1])
         common = self._patterns.common_subsequences(pieces, hashes, begins, ends)
-        shares = np.where(common >= evidence.min_words, common / lengths, 0)
+        shares = np.where(common >= np.minimum(lengths, evidence.min_words), common / lengths, 0)
+        mixed = np.flatnonzero((shares > 0) & (self._own_lengths[pieces] % lengths > 0))
+        own = self._own_patterns.common_subsequences(pieces[mixed], hashes, begins[mixed], ends[mixed])
+        shares[mixed] = np.minimum(shares[mixed], own / self._own_lengths[pieces[mixed]])
 
-        answered = np.zeros(len(pieces), bool)
+        answered, is_short = np.zeros(len(pieces), bool), lengths < evidence.min_words
         for at in np.flatnonzero(shares >= evidence.lcs_share_with_answer):
-            answer = self._answers[self._items[pieces[at]]]
+            text, answer = (runs[self._items[pieces[at]]] for runs in (self._texts, self._answers))
             end = min(ends[at] + self._words_to_end[pieces[at]] + len(answer), bounds[owners[at] + 1])
-            if end - begins[at] >= len(answer):
-                answered[at] = (sliding_window_view(hashes[begins[at] : end], len(answer)) == answer).all(axis=1).any()
-        copied = answered | (shares >= evidence.lcs_share)
-        return owners[copied], self._items[pieces[copied]], cosines[copied], shares[copied], answered[copied]
+            around = hashes[begins[at] : end]
+            answered[at] = _occurs(answer, around) and (not is_short[at] or _occurs(text, around))
+        copied = answered | ((shares >= evidence.lcs_share) & ~is_short)
+        return owners[copied], pieces[copied], cosines[copied], common[copied], answered[copied]
 
 
 class Patterns:

@@ -74,6 +74,10 @@ class LatentSpace:
         """The vector of every signed term, and zeros for padding."""
         return _signed(self.vectors)
 
+    def surprises(self) -> np.ndarray:
+        """For each hash bucket, about how many nats it tells that a given word of the corpus falls in it."""
+        return np.linalg.norm(self.vectors, axis=1) + np.log(2 * self.block_words)
+
 
 def signed_terms(hashes: np.ndarray, features: int) -> np.ndarray:
     """The signed term of each word hash."""

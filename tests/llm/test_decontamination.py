@@ -22,6 +22,15 @@ def plain(text: str) -> str:
     return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
 
 
+def longest_common(pattern: list, words: list) -> int:
+    row = [0] * (len(pattern) + 1)
+    for word in words:
+        above = row.copy()
+        for at, wanted in enumerate(pattern):
+            row[at + 1] = above[at] + 1 if word == wanted else max(row[at], above[at + 1])
+    return row[-1]
+
+
 @pytest.fixture(scope="module")
 def space(spark):
     return fit_latent_space(jobs.read_table(spark, sample_data(SAMPLE), "documents"))
@@ -35,15 +44,10 @@ def items(spark):
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 4), max_size=64), st.lists(st.integers(1, 4), min_size=1, max_size=90))
 def test_subsequences_equal_those_of_the_table(pattern, words):
-    row = [0] * (len(pattern) + 1)
-    for word in words:
-        above = row.copy()
-        for at, wanted in enumerate(pattern):
-            row[at + 1] = above[at] + 1 if word == wanted else max(row[at], above[at + 1])
     patterns = Patterns(np.array(pattern * 2, np.uint64), np.array([len(pattern)] * 2))
     stretches = np.array([0, 0]), np.array([len(words), 1])
     found = patterns.common_subsequences(np.arange(2), np.array(words, np.uint64), *stretches)
-    assert found.tolist() == [row[-1], words[0] in pattern]
+    assert found.tolist() == [longest_common(pattern, words), words[0] in pattern]
 
 
 def test_singular_values_are_those_of_the_whole_matrix(spark):
@@ -87,7 +91,52 @@ def test_a_loose_match_needs_the_answer(spark, space):
     benchmark = frame(spark, "item_id text answer", [(7, " ".join(question), "forty two")])
     docs = documents(spark, [(1, f"{loose}? Forty-two."), (2, f"{loose}? Two, not forty.")])
     found = find_contamination(docs, benchmark, space)
-    assert bag(found.drop("cosine")) == bag([(1, 7, 0.6, True)])
+    assert bag(found.drop("cosine")) == bag([(1, 7, 0.6, True, 0.6)])
+
+
+def test_short_items_are_found_whole_and_with_their_answer(spark, space):
+    chance, listed, rows = random.Random(5), [], []
+    around = [text.split() for (text,) in sample_rows("conversations", "text") if len(text.split()) > 60]
+    for item in range(100):
+        question, answer = prose(100 + item, 3 + item % 5), prose(300 + item, 2 * (item % 2))
+        listed.append((item, " ".join(question), " ".join(answer)))
+        near_miss = question if answer else [*question[:2], "indeed", *question[2:]]
+        for number, words in ((item, question + answer), (-1 - item, near_miss)):
+            host, cut = chance.choice(around), chance.randrange(60)
+            rows.append((number, " ".join(host[:cut] + words + host[cut:])))
+    found = find_contamination(documents(spark, rows), frame(spark, "item_id text answer", listed), space).collect()
+    assert all(row.doc_id == row.item_id for row in found) and len(found) >= 95
+
+
+def test_an_instruction_that_many_items_share_is_no_leak(spark, space):
+    preamble, questions = prose(6, 36), [prose(500 + item, 5 + item) for item in range(50)]
+    benchmark = frame(spark, "item_id text", enumerate(" ".join(preamble + question) for question in questions))
+    texts = [preamble, preamble + prose(7, 12), preamble + questions[0], preamble + questions[15], questions[31]]
+    found = find_contamination(documents(spark, enumerate(map(" ".join, texts))), benchmark, space)
+    assert bag(found.select("doc_id", "item_id")) == bag([(2, 0), (3, 15), (4, 31)])
+    assert found.where("doc_id = 4").first().item_share == 0.5
+
+
+def test_recall_against_an_exhaustive_subsequence_search(spark, space):
+    chance = random.Random(8)
+    wanted = [plain(text).split()[:30] for (text,) in sample_rows("benchmark", "text")]
+    hosts = [plain(text).split()[:20] for (text,) in sample_rows("conversations", "text") if len(text.split()) > 20]
+    # Made-up paraphrases, in which up to two fifths of the words are others.
+    texts = [
+        chance.choice(hosts) + [chance.choice(chance.choice(hosts)) if chance.random() < loss else one for one in item]
+        for item in wanted
+        for loss in (0.1, 0.25, 0.4)
+    ]
+    held = {
+        (number, item)
+        for number, text in enumerate(texts)
+        for item, words in enumerate(wanted)
+        if longest_common(words, text) >= 0.7 * len(words)
+    }
+    benchmark = frame(spark, "item_id text answer", [(item, " ".join(own), "none") for item, own in enumerate(wanted)])
+    found = find_contamination(documents(spark, enumerate(map(" ".join, texts))), benchmark, space)
+    pairs = set(bag(found.select("doc_id", "item_id")))
+    assert pairs <= held and len(pairs) >= 0.95 * len(held) > 50
 
 
 def test_odd_rows(spark, space):
