@@ -3,30 +3,38 @@
 A signature gives a text one label in each tree. A tree is its labels in sorted order: neighbours match on
 the longest prefixes, and looking further away shortens the match. The search goes outwards from each text
 until the prefixes are as short as the target recall needs, or until nothing is left to find below that
-node. So only the subtrees at that depth are ever built, each in whichever task it is dealt to.
+node. Only the subtrees that some text climbs to are ever built, each in whichever task it is dealt to.
+
+How far a text climbs depends on what it meets. A subtree that is crowded, as by a template that many texts share,
+isn't searched through, and counts for nothing. Its texts go on to shorten their prefixes in the other trees, a
+symbol at a time, until they have the target recall after all.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from careloom.functions.sql import literal
 from careloom.llm.arrays import byte_view, cut_bytes, mix, offsets_of, run_bounds, unite
 from careloom.llm.components import connected_components
 from careloom.llm.sieve import sift
 from careloom.llm.tiles import map_blocks, map_tiles
 from careloom.llm.words import spaced_words
-from careloom.operators.frames import aggregate
+from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
 
 # The chance that a pair at the threshold is turned down for agreeing on too few symbols.
 _SCREEN_RISK = 1e-9
+# No text is compared with more than about this many others in one subtree, while it has another way.
+_CROWD = 64
+_LEAF = ("group", "doc_id", "tree")
 _LINKS = "doc_id bigint, root bigint"
 
 
@@ -57,10 +65,15 @@ class Forest:
             depths[depths.index(max(depths))] -= 1
         return depths
 
+    def gains(self, shortened: int = 0) -> list[float]:
+        """By how many nats each tree lowers the chance of a miss, with prefixes `shortened` beyond the usual."""
+        chances = (self.threshold ** max(depth - shortened, 1) for depth in self.shortest_prefixes())
+        return [-math.log(max(1 - chance, _SCREEN_RISK)) for chance in chances]
+
     def least_agreement(self) -> int:
         """The number of equal symbols that a pair at the threshold practically never falls below."""
-        count, chance = self.symbols, self.threshold
-        masses = (math.comb(count, same) * chance**same * (1 - chance) ** (count - same) for same in range(count + 1))
+        size, chance = self.symbols, self.threshold
+        masses = (math.comb(size, same) * chance**same * (1 - chance) ** (size - same) for same in range(size + 1))
         return sum(below <= _SCREEN_RISK for below in accumulate(masses))
 
     def sign(self, texts: pa.Array) -> pa.Array:
@@ -82,45 +95,95 @@ def neighbourhoods(signed: DataFrame, forest: Forest, block_size: int) -> DataFr
     """The connected components of the candidate pairs among the stored `signature`s, with `doc_id`s as nodes.
 
     Two texts are candidates if they share a prefix in some tree and agree on enough of all symbols. Tasks
-    return spanning links, not pairs. A subtree of over `block_size` texts is first searched block by block.
-    As the blocks differ from tree to tree, that alone connects a crowd of near copies, and only the texts
-    left outside the subtree's largest component have to meet the other blocks too.
+    return spanning links, not pairs. A crowded subtree is first searched block by block. As the blocks differ
+    from tree to tree, that alone connects a crowd of near copies. The texts left outside its largest component
+    climb their other trees, and only those that find no room there meet the whole crowd, `block_size` at a time.
     """
-    nodes = []
-    for tree, depth in enumerate(forest.shortest_prefixes()):
-        halves = (f"substr(signature, {half + tree * forest.height + 1}, {depth})" for half in (0, forest.symbols))
-        nodes.append(f"xxhash64({tree}, {', '.join(halves)})")
-    leaves = signed.selectExpr("doc_id", f"posexplode(array({', '.join(nodes)})) AS (tree, group)")
-    sizes = aggregate(leaves, ["group"], "count(*) AS size").where("size > 1")
-    subtrees = materialize(sizes.selectExpr("group", f"ceil(size / {block_size}) AS blocks"))
-    sketches = signed.selectExpr("doc_id", f"substr(signature, 1, {forest.symbols}) AS sketch")
-    accompanied, _ = sift(leaves, subtrees, "group")
-    members = lookup_join(accompanied, subtrees, ["group"]).join(sketches, "doc_id")
-    members = members.selectExpr("group", "pmod(xxhash64(doc_id, tree), blocks) AS block", "doc_id", "tree", "sketch")
-    climb = partial(_climb, forest=forest, least_agreement=forest.least_agreement())
-    components = connected_components(map_blocks(members, climb, _LINKS))
-
-    crowded = subtrees.where("blocks > 1").select("group")
+    search = _Search(signed, forest, min(block_size, _CROWD))
+    leaves = search.leaves()
+    subtrees = materialize(aggregate(leaves, ["group"], "count(*) AS size").where("size > 1"))
+    components = connected_components(search.links(leaves, subtrees))
+    crowded = subtrees.where(f"size > {search.crowd}").select("group")
     if crowded.isEmpty():
         return components
+
     components, crowded = materialize(components), materialize(crowded)
-    members = _settle_largest(lookup_join(sift(leaves, crowded, "group")[0], crowded, ["group"]), components, block_size)
-    return connected_components(components.union(map_tiles(members.join(sketches, "doc_id"), climb, _LINKS)))
+    members = _mark_largest(_within(leaves, crowded), components)
+    links, stuck = search.climb_further(members)
+    members = members.join(stuck, "doc_id", "left").selectExpr(*_LEAF, "settled OR debt IS NULL AS settled")
+    tiled = map_tiles(_with_blocks(members, block_size).join(search.sketches, "doc_id"), search.climb, _LINKS)
+    further = union_all([*links, materialize(tiled)])
+    return components if further.isEmpty() else connected_components(components.union(further))
+
+
+class _Search:
+    """The steps of a search among the stored signatures. A subtree of more than `crowd` texts is crowded."""
+
+    def __init__(self, signed: DataFrame, forest: Forest, crowd: int):
+        self._signed, self._forest, self.crowd = signed, forest, crowd
+        self.sketches = signed.selectExpr("doc_id", f"substr(signature, 1, {forest.symbols}) AS sketch")
+        self.climb = partial(_climb, forest=forest, least_agreement=forest.least_agreement())
+
+    def leaves(self, shortened: int = 0, texts: DataFrame | None = None) -> DataFrame:
+        """For all texts or some stored ones, each `tree` and the `group` that names their subtree in it."""
+        forest, nodes = self._forest, []
+        for tree, depth in enumerate(forest.shortest_prefixes()):
+            begins = (half + tree * forest.height + 1 for half in (0, forest.symbols))
+            halves = (f"substr(signature, {begin}, {max(depth - shortened, 1)})" for begin in begins)
+            nodes.append(f"xxhash64({tree}, {', '.join(halves)})")
+        signed = self._signed if texts is None else sift(self._signed, texts)[0].join(texts, "doc_id", "left_semi")
+        return signed.selectExpr("doc_id", f"posexplode(array({', '.join(nodes)})) AS (tree, group)")
+
+    def links(self, leaves: DataFrame, subtrees: DataFrame) -> DataFrame:
+        """The spanning links within the stored subtrees, or within each block of a crowded one."""
+        members = _within(leaves, subtrees).join(self.sketches, "doc_id")
+        block = f"pmod(xxhash64(doc_id, tree), ceil(size / {self.crowd})) AS block"
+        return map_blocks(members.selectExpr("group", block, "doc_id", "tree", "sketch"), self.climb, _LINKS)
+
+    def climb_further(self, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The links that the unsettled members of crowds find higher up, and the texts that are stuck below the recall.
+
+        A text's `debt` is what its crowded trees were to gain, less what its shorter prefixes have gained since.
+        """
+        lost = aggregate(members, ["doc_id"], f"sum({self._gain(0)}) AS debt", "bool_and(settled) AS is_done")
+        climbing = materialize(lost.where("NOT is_done").select("doc_id", "debt"))
+        links, stuck = [], [climbing.limit(0)]
+        for shortened in count(1):
+            if climbing.isEmpty():
+                return links, union_all(stuck)
+            own = materialize(self.leaves(shortened, climbing))
+            around = materialize(_within(self.leaves(shortened), materialize(own.select("group").distinct())))
+            roomy = materialize(aggregate(around, ["group"], "count(*) AS size").where(f"size <= {self.crowd}"))
+            links.append(materialize(self.links(around, roomy.where("size > 1"))))
+            gain = f"sum({self._gain(shortened)} - {self._gain(shortened - 1)}) AS gain"
+            paid = climbing.join(aggregate(_within(own, roomy), ["doc_id"], gain), "doc_id", "left").fillna(0)
+            owing = materialize(paid.where("gain < debt").selectExpr("doc_id", "debt - gain AS debt", "gain"))
+            stuck.append(owing.where("gain = 0").drop("gain"))
+            climbing = owing.where("gain > 0").drop("gain")
+
+    def _gain(self, shortened: int) -> str:
+        return f"array({', '.join(map(literal, self._forest.gains(shortened)))})[tree]"
+
+
+def _within(leaves: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """The leaves of some stored subtrees, with those subtrees' columns."""
+    return lookup_join(sift(leaves, subtrees, "group")[0], subtrees, ["group"])
+
+
+def _mark_largest(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """In each subtree, the leaves of the component with the most leaves are `settled`."""
+    placed = leaves.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = materialize(placed.selectExpr(*_LEAF, "coalesce(component, doc_id) AS component"))
+    sizes = aggregate(placed, ["group", "component"], "count(*) AS size")
+    largest = materialize(aggregate(sizes, ["group"], "max(struct(size, component)).component AS largest"))
+    return materialize(lookup_join(placed, largest, ["group"]).selectExpr(*_LEAF, "component = largest AS settled"))
 
 
-def _settle_largest(leaves: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
-    """The leaves, ready for tiles: in each subtree, those of the component with the most leaves are `settled`."""
-    placed = leaves.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    placed = materialize(placed.selectExpr("group", "doc_id", "tree", "coalesce(component, doc_id) AS component"))
-    subtrees = aggregate(
-        aggregate(placed, ["group", "component"], "count(*) AS size"),
-        ["group"],
-        "max(struct(size, component)).component AS largest",
-        f"ceil(max(size) / {block_size}) AS settled_blocks",
-        f"ceil((sum(size) - max(size)) / {block_size}) AS open_blocks",
-    )
-    planned = lookup_join(placed, materialize(subtrees), ["group"])
-    return planned.selectExpr("* EXCEPT (component, largest)", "component = largest AS settled")
+def _with_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """The members of the subtrees that have unsettled ones, ready for tiles."""
+    blocks = {"settled_blocks": "settled", "open_blocks": "NOT settled"}
+    counts = (f"ceil(count_if({condition}) / {block_size}) AS {name}" for name, condition in blocks.items())
+    return lookup_join(members, materialize(aggregate(members, ["group"], *counts).where("open_blocks > 0")), ["group"])
 
 
 def _climb(tiles: pa.Table, bounds: np.ndarray, forest: Forest, least_agreement: int) -> pa.RecordBatch:

@@ -14,7 +14,7 @@ from careloom.llm.components import connected_components
 from careloom.llm.lsh_forest import Forest
 from careloom.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from careloom.llm.sieve import sift
-from careloom.llm.tiles import map_tiles
+from careloom.llm.tiles import map_blocks, map_tiles
 from tests.llm.texts import NO_BROADCASTS, documents, prose, sample_rows
 from tests.support import bag, frame, sample_data, settings
 
@@ -113,6 +113,28 @@ def test_a_crowd_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
     assert tiled == [0, 0]
 
 
+def test_a_shared_template_costs_linear_work_and_loses_no_link(spark, monkeypatch):
+    template, pairs = prose(8, 60), []
+
+    def counting(compare, keys):
+        def counted(members, *arguments):
+            pairs[-1] += sum(row["count"] ** 2 for row in members.groupBy(*keys).count().collect())
+            return compare(members, *arguments)
+
+        return counted
+
+    monkeypatch.setattr(lsh_forest, "map_blocks", counting(map_blocks, ["group", "block"]))
+    monkeypatch.setattr(lsh_forest, "map_tiles", counting(map_tiles, ["group"]))
+    for size in (2000, 16_000):
+        texts = [template + prose(100 + number, 52) for number in range(size)]
+        # Each of these has 96 of its 108 shingles in common with its original, which is just the threshold.
+        texts += [words[:100] + prose(100_000 + number, 12) for number, words in enumerate(texts[: size // 20])]
+        pairs.append(0)
+        found = similarity_classes(documents(spark, enumerate(map(" ".join, texts)))).where("n_links > 0")
+        assert bag(found) == bag((number + copy, number, 1) for number in range(size // 20) for copy in (0, size))
+    assert pairs[1] < 12 * pairs[0]
+
+
 @pytest.mark.parametrize("seats", [1, 2, 3, 7])
 def test_settled_texts_of_different_tiles_are_linked_or_connected(seats):
     chance, words = random.Random(seats), prose(7, 200)
