@@ -3,16 +3,18 @@
 Records are compressed one by one so that each can be fetched alone, and a Zstandard dictionary trained on
 the records wins back what that costs. Every task streams its partition to one `.warc.zst` file, which gets
 its name only when it is complete; a task that runs again replaces its file. Executors reach the folder
-through `pyarrow.fs`, so it may be a shared mount, HDFS or an object store.
+through `pyarrow.fs`, so it may be a shared mount, HDFS or an object store. Arrow doesn't see Spark's credentials:
+it takes the executors' own, or those of a `filesystem` that the caller hands in.
 """
 
 import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import zstandard
@@ -33,6 +35,9 @@ _UNKNOWN_TARGET = "about:invalid"
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x20\x7f]")
 # A dictionary helps only near the start of a frame, so it is trained on this much of each sampled payload.
 _SAMPLED_BYTES = 1 << 14
+# The schemes that Hadoop names otherwise than Arrow, and those whose host is the first part of an Arrow path.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BUCKET_SCHEMES = ("s3", "gs", "abfs", "abfss")
 
 _INDEX = pa.schema(
     {
@@ -66,6 +71,7 @@ def write_archives(
     dictionary_bytes: int = 110 << 10,
     training_records: int = 2000,
     level: int = 6,
+    filesystem: FileSystem | None = None,
 ) -> DataFrame:
     """Write a record for each row to the new `folder`. Returns where each lies, by `archive`, `offset` and `length`.
 
@@ -80,9 +86,9 @@ def write_archives(
     spark = pages.sparkSession
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} isn't empty.")
-    filesystem, location = files.locate(spark, folder)
-    filesystem.mkdirs(location)
-    address = filesystem.makeQualified(location).toUri().toString()
+    hadoop, location = files.locate(spark, folder)
+    hadoop.mkdirs(location)
+    address = hadoop.makeQualified(location).toUri().toString()
     date = f"{captured_at or utc_now():%Y-%m-%dT%H:%M:%SZ}"
 
     pages = pages.selectExpr(
@@ -105,11 +111,12 @@ def write_archives(
     sample = [_record(page, date)[1] for page in _sample(pages, training_records)]
     dictionary = warc_format.train_dictionary(sample or [_info_record("", date)], dictionary_bytes, level)
     return records.mapInArrow(
-        lambda batches: _write_partition(batches, address, dictionary, level, date), from_arrow_schema(_INDEX)
+        lambda batches: _write_partition(batches, *resolve(address, filesystem), dictionary, level, date),
+        from_arrow_schema(_INDEX),
     )
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, *, filesystem: FileSystem | None = None) -> DataFrame:
     """The response and revisit records of a folder's `.warc.zst` files, which are streamed a record at a time.
 
     `payload_bytes` and `payload_digest`, a bare base32 SHA-1, describe the full payload. For a response they
@@ -120,11 +127,35 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for address in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-            yield from _read_archive(address)
+            yield from _read_archive(*resolve(address, filesystem))
 
     return archives.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def resolve(address: str, filesystem: FileSystem | None = None) -> tuple[FileSystem, str]:
+    """The Arrow file system for one of Spark's addresses, unless one is given, and the path in its terms."""
+    parts = urlsplit(address)
+    scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
+    if filesystem is None:
+        return FileSystem.from_uri(scheme + address.removeprefix(parts.scheme))
+    bucket = parts.netloc.partition("@")[0] if scheme in _BUCKET_SCHEMES else ""
+    return filesystem, bucket + unquote(parts.path)
+
+
+@contextmanager
+def _new_file(filesystem: FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream whose file gets its name when it is complete. The draft of one that isn't completed is removed."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
+    filesystem.move(draft, f"{folder}/{name}")
+
+
 def _sample(pages: DataFrame, count: int) -> list[dict]:
     steps = max(1, pages.count() // (2 * count))
     chosen = pages.selectExpr(
@@ -179,16 +210,14 @@ def _record(page: Mapping, date: str) -> tuple[str, bytes]:
 
 
 def _write_partition(
-    batches: Iterable[pa.RecordBatch], address: str, dictionary: bytes, level: int, date: str
+    batches: Iterable[pa.RecordBatch], filesystem: FileSystem, folder: str, dictionary: bytes, level: int, date: str
 ) -> Iterator[pa.RecordBatch]:
     portions = slices(batches)
     if (first := next(portions, None)) is None:
         return
-    filesystem, folder = FileSystem.from_uri(address)
     name = f"part-{TaskContext.get().partitionId():06d}{_SUFFIX}"
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
+    with _new_file(filesystem, folder, name) as archive:
         offset = archive.write(warc_format.dictionary_frame(dictionary) + compressor.compress(_info_record(name, date)))
         for batch in chain([first], portions):
             entries = []
@@ -198,11 +227,9 @@ def _write_partition(
                 entries.append(dict(zip(_INDEX.names, (page["page_id"], record_type, name, offset, length))))
                 offset += length
             yield pa.RecordBatch.from_pylist(entries, _INDEX)
-    filesystem.move(draft, f"{folder}/{name}")
 
 
-def _read_archive(address: str) -> Iterator[pa.RecordBatch]:
-    filesystem, path = FileSystem.from_uri(address)
+def _read_archive(filesystem: FileSystem, path: str) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     with filesystem.open_input_file(path) as archive:
         for fields, block in warc_format.read_records(archive):

@@ -4,12 +4,14 @@ import base64
 import hashlib
 import re
 import struct
+from types import SimpleNamespace
 
 import pytest
 import zstandard
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 
-from careloom.llm import jobs
+from careloom.llm import jobs, warc
 from careloom.llm.warc import read_archives, write_archives
 from tests.llm.texts import NO_BROADCASTS, prose, sample_rows
 from tests.support import bag, frame, settings
@@ -89,3 +91,21 @@ def test_empty_table(spark, tmp_path):
 def test_job_on_the_sample(spark, small):
     records = expected_records(sample_rows("pages", "page_id", "url", "html", scale="sf0.001"))
     assert bag(jobs.archive_pages(spark, small)) == bag((row[0], *row[4:6], *row[2:4]) for row in records)
+
+
+def test_sparks_addresses_are_put_into_arrows_terms(monkeypatch):
+    given = LocalFileSystem()
+    addresses = ["s3a://crawl/a%20b", "abfss://crawl@account.example/a%20b", "hdfs://node:8020/a%20b"]
+    assert [warc.resolve(address, given) for address in addresses] == [(given, "crawl/a b")] * 2 + [(given, "/a b")]
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=str))
+    assert [warc.resolve(address) for address in addresses] == ["s3://crawl/a%20b", *addresses[1:]]
+
+
+def test_a_given_file_system_is_used_and_a_failed_task_leaves_no_draft(spark, tmp_path):
+    pages, local = frame(spark, "page_id url html", PAGES[:1]), LocalFileSystem()
+    write_archives(pages, str(tmp_path / "a b"), filesystem=local)
+    assert read_archives(spark, str(tmp_path / "a b"), filesystem=local).count() == 1
+    with pytest.raises(InterruptedError), warc._new_file(local, str(tmp_path), "never") as stream:
+        stream.write(b"half a record")
+        raise InterruptedError("stopped by the test")
+    assert [path.name for path in tmp_path.iterdir()] == ["a b"]
