@@ -1,5 +1,7 @@
 """Feed a task's rows to numpy code in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -18,6 +20,29 @@ TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 # Arrays derived from this much text still fit the processor's cache.
 SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD = 32
+# Spark's own limit is 64 MB, which every running task holds several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for jobs of many stages, whose memory would otherwise be the sum of the stages' peaks.
+
+    Workers outlive their tasks, so each task hands back what it has freed. Unless the session has chosen a size
+    for Arrow batches, it is given a small one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+    def tidily(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -51,7 +76,7 @@ def annotate(
         for batch in slices(batches, size):
             yield pa.record_batch([*batch.columns[:-1], *compute(batch.columns[-1])], names=schema.names)
 
-    return inputs.toDF(*(f"column_{place}" for place in range(len(kept) + 1))).mapInArrow(annotated, schema)
+    return map_batches(inputs.toDF(*(f"column_{place}" for place in range(len(kept) + 1))), annotated, schema)
 
 
 def gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:

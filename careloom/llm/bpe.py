@@ -23,7 +23,8 @@ from careloom.llm.merges import Merges
 from careloom.llm.words import WHITE_SPACE
 
 _SLICE_BYTES = 1 << 20
-_REMEMBERED_CHUNKS = 400_000
+# What a task may spend on the chunks it has met, and what one of them takes besides its text and ids.
+_REMEMBERED_BYTES, _ENTRY_BYTES = 48 << 20, 130
 
 # Byte-level vocabularies write these bytes as themselves and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -44,6 +45,7 @@ class BytePairCodec:
         model = description["model"]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self._known_bytes = 0
         self._merges = Merges({(ids[left], ids[right]): ids[left + right] for left, right in pairs})
         self._inner_ids, self._final_ids = np.zeros((2, max(map(ord, _BYTE_OF_LETTER)) + 1), np.int32)
         for letter in _BYTE_OF_LETTER:
@@ -70,10 +72,13 @@ class BytePairCodec:
         chunks, bounds = _chunks(texts)
         coded = chunks.dictionary_encode()
         distinct, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known_chunks
-        if len(known) > _REMEMBERED_CHUNKS:
+        if self._known_bytes > _REMEMBERED_BYTES:
             known.clear()
+            self._known_bytes = 0
         new = [chunk for chunk in distinct if chunk not in known]
-        known.update(zip(new, self._encode_chunks([chunk.decode() for chunk in new])))
+        encoded = self._encode_chunks([chunk.decode() for chunk in new])
+        known.update(zip(new, encoded))
+        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + encoded))
         encodings = pa.array([known[chunk] for chunk in distinct], pa.large_binary())
         packed, offsets = byte_view(encodings.take(coded.indices))
         return pa.ListArray.from_arrays(pa.array(offsets[bounds] // 4, pa.int32()), packed.view(np.int32))

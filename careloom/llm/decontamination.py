@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Row
 
 from careloom.llm.arrays import mix, offsets_of, run_bounds, spread
-from careloom.llm.batches import TEXT, annotate, slices
+from careloom.llm.batches import TEXT, annotate, map_batches, slices
 from careloom.llm.latent import LatentSpace, Passages, plain_words, signed_terms, sum_rows, unit_rows, without_repeats
 from careloom.llm.sieve import sift
 from careloom.operators.frames import aggregate, union_all
@@ -107,7 +107,7 @@ def _matches(
     blocks, found = 1 + size // block_bytes, []
     for block in range(blocks):
         index = _ItemIndex(items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").collect(), space, evidence)
-        found.append(materialize(texts.mapInArrow(index.search, _MATCHES)))
+        found.append(materialize(map_batches(texts, index.search, _MATCHES)))
     return union_all(found)
 
 

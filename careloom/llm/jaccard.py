@@ -13,7 +13,8 @@ from careloom.llm.words import spaced_words
 
 LINKS = "doc_id bigint, root bigint, links bigint"
 
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
+_STRIP_ROWS = 256
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -25,7 +26,8 @@ def link_tiles(tiles: pa.Table, bounds: np.ndarray, forest: Forest) -> pa.Record
     for tile, linked in _link_matrices(tiles, bounds, forest):
         roots[tile] = tile.start + _roots(linked)
         # Two texts of one block meet in many tiles, and count only in that block's own.
-        links[tile] = (linked & (is_diagonal[tile.start] | (blocks[tile, None] != blocks[tile]))) @ copies[tile]
+        counted = linked & (is_diagonal[tile.start] | (blocks[tile, None] != blocks[tile]))
+        links[tile] = np.concatenate([counted[strip] @ copies[tile] for strip in _strips(len(counted))])
     found = links > 0
     return pa.record_batch({"doc_id": doc_ids[found], "root": doc_ids[roots[found]], "links": links[found]})
 
@@ -69,7 +71,9 @@ def _link_matrices(tiles: pa.Table, bounds: np.ndarray, forest: Forest) -> Itera
             continue
         tile, cells = slice(first, end), slice(first_cell, end_cell)
         common = _overlaps(owners[cells] - first, columns[cells] - columns[first_cell], end - first)
-        linked = common / (sizes[tile, None] + sizes[tile] - common) >= forest.threshold
+        own, linked = sizes[tile], np.empty(common.shape, bool)
+        for strip in _strips(len(own)):
+            linked[strip] = common[strip] / (own[strip, None] + own - common[strip]) >= forest.threshold
         np.fill_diagonal(linked, False)
         yield tile, linked
 
@@ -101,9 +105,15 @@ def _shared_shingles(texts: pa.ChunkedArray, bounds: np.ndarray, size: int) -> t
 
 def _overlaps(rows: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
     """How many columns every two of `count` rows have in common, given the set cells by ascending column."""
-    common = np.zeros((count, count))
+    common = np.zeros((count, count), np.int32)
     for first, end in pairwise(run_bounds(columns // (_MATRIX_CELLS // count))):
         incidence = np.zeros((count, columns[end - 1] - columns[first] + 1), np.float32)
         incidence[rows[first:end], columns[first:end] - columns[first]] = 1
-        common += incidence @ incidence.T
+        for strip in _strips(count):
+            common[strip] += (incidence[strip] @ incidence.T).astype(np.int32)
     return common
+
+
+def _strips(count: int) -> list[slice]:
+    """A tile's rows a few at a time, so that no wide number is held for all its pairs."""
+    return [slice(first, first + _STRIP_ROWS) for first in range(0, count, _STRIP_ROWS)]

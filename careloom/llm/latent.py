@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from careloom.llm.arrays import offsets_of, spread
-from careloom.llm.batches import TEXT, slices
+from careloom.llm.batches import TEXT, map_batches, slices
 from careloom.llm.words import Words, bare_words
 from careloom.operators.frames import aggregate
 from careloom.runtime import materialize, scratch_space
@@ -143,14 +143,14 @@ def fit_latent_space(
             yield pa.record_batch({"terms": [part.tobytes() for part in parts]})
 
     frequencies = np.zeros(features + 1)
-    counts = aggregate(texts.mapInArrow(count, "bucket bigint, passages bigint"), ["bucket"], "sum(passages)")
+    counts = aggregate(map_batches(texts, count, "bucket bigint, passages bigint"), ["bucket"], "sum(passages)")
     for bucket, frequency in counts.collect():
         frequencies[bucket] = frequency
     total = int(frequencies[-1])
     weights = np.log((total + 2) / (frequencies[:-1, None] + 1)).astype(np.float32)
 
     steps = _SAMPLE_STEPS * fit_passages // max(total, fit_passages)
-    sample = texts.where(f"pmod(xxhash64(text), {_SAMPLE_STEPS}) < {steps}").mapInArrow(pack, "terms binary")
+    sample = map_batches(texts.where(f"pmod(xxhash64(text), {_SAMPLE_STEPS}) < {steps}"), pack, "terms binary")
     random = np.random.default_rng(0).standard_normal((features, rank + _OVERSAMPLING), np.float32)
     with scratch_space(docs.sparkSession):
         sample = materialize(sample).repartition(1 + min(total, fit_passages) // _PASSAGES_PER_TASK)
@@ -202,6 +202,6 @@ def _gram_product(sample: DataFrame, matrix: np.ndarray, passage_words: int) ->
 
     schema = "number bigint, sums binary"
     product = np.zeros((features, width), np.float32)
-    for number, sums in sample.mapInArrow(multiply, schema).groupBy("number").applyInArrow(add, schema).collect():
+    for number, sums in map_batches(sample, multiply, schema).groupBy("number").applyInArrow(add, schema).collect():
         product[:, number] = np.frombuffer(sums, np.float32)
     return product

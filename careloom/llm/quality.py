@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.arrays import mix, row_codes
-from careloom.llm.batches import TEXT, annotate, slices
+from careloom.llm.batches import TEXT, annotate, map_batches, slices
 from careloom.llm.words import WHITE_SPACE, spaced_words, words_and_marks
 from careloom.operators.frames import aggregate
 
@@ -55,9 +55,8 @@ def fit_log_ratios(
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    counts = marked.selectExpr("trusted IS NOT NULL AS trusted", f"{TEXT} AS text").mapInArrow(
-        count, "bucket bigint, raw bigint, target bigint"
-    )
+    texts = marked.selectExpr("trusted IS NOT NULL AS trusted", f"{TEXT} AS text")
+    counts = map_batches(texts, count, "bucket bigint, raw bigint, target bigint")
     raw, target = np.zeros((2, buckets))
     for bucket, in_corpus, in_trusted in aggregate(counts, ["bucket"], "sum(raw)", "sum(target)").collect():
         raw[bucket], target[bucket] = in_corpus, in_trusted

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from careloom.llm.batches import whole_groups
+from careloom.llm.batches import map_batches, whole_groups
 from careloom.operators.joins import shuffle_partitions
 
 Comparison = Callable[[pa.Table, np.ndarray], pa.RecordBatch]
@@ -51,4 +51,4 @@ def _compare_tiles(tiled: DataFrame, compare: Comparison, schema: str) -> DataFr
 
     # Near copies compress to almost nothing, so their partitions must not be merged by size.
     dealt = tiled.repartition(shuffle_partitions(tiled), *_TILE)
-    return dealt.sortWithinPartitions(*_TILE, "doc_id").mapInArrow(compare_all, schema)
+    return map_batches(dealt.sortWithinPartitions(*_TILE, "doc_id"), compare_all, schema)
