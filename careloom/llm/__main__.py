@@ -22,6 +22,8 @@ JOBS = (
     _pseudonymize_with_a_secret,
     jobs.tokenize_documents,
     jobs.token_length_histogram,
+    jobs.context_limit_totals,
+    jobs.token_length_quantiles,
     jobs.format_threads,
     jobs.judge_pages,
     jobs.archive_pages,

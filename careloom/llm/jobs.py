@@ -123,6 +123,22 @@ def token_length_histogram(spark: SparkSession, source: str, *, tokenizer: str |
     return token_counts.length_histogram(counted)
 
 
+def context_limit_totals(
+    spark: SparkSession, source: str, *, limits: Sequence[int] = (2048, 8192, 32768), tokenizer: str | None = None
+) -> DataFrame:
+    """For each context limit, how many documents it would cut and how many tokens would be left."""
+    histogram = token_length_histogram(spark, source, tokenizer=tokenizer)
+    return token_counts.truncated_totals(histogram, list(map(int, limits)))
+
+
+def token_length_quantiles(
+    spark: SparkSession, source: str, *, shares: Sequence[float] = (0.5, 0.9, 0.99), tokenizer: str | None = None
+) -> DataFrame:
+    """For each share of the documents, the least number of tokens that so many of them fit."""
+    histogram = token_length_histogram(spark, source, tokenizer=tokenizer)
+    return token_counts.length_quantiles(histogram, list(map(float, shares)))
+
+
 def classify_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every document's class of exact and near copies, and the number of documents it is similar to."""
     return similarity_classes(read_table(spark, source, "documents"))

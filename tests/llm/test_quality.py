@@ -3,11 +3,13 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from careloom.llm import jobs
+from careloom.llm import jobs, quality
 from careloom.llm.quality import fit_log_ratios, judge_quality, keep_quality
 from tests.llm.texts import documents, prose, sample_rows
 from tests.support import bag, sample_data
@@ -58,6 +60,26 @@ def test_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert scores == pytest.approx({1: (ratio(1, 2) + 2 * ratio(1, 1)) / 3, 2: (ratio(1, 2) + 2 * ratio(0, 1)) / 3})
 
 
+def test_scores_of_the_sample_equal_those_of_plain_counters(spark):
+    texts, buckets = [text[:1500] for (text,) in sample_rows("documents", "text", scale="sf0.001")], 500
+    marks = r"\x00-\x08\x0e-\x1f!-/:-@\[-`{-\xbf\u2000-\u2fff"
+    tokens = [re.findall(rf"[{marks}]+|[^{marks}\x20\x09-\x0d]+", text) for text in texts]
+    ngrams = [own + list(map(" ".join, pairwise(own))) for own in tokens]
+    # Only the hash is borrowed: the last n-gram of an n-gram's own text is that n-gram.
+    distinct = sorted({ngram for own in ngrams for ngram in own})
+    owners, hashed = quality._hashed_ngrams(pa.array(distinct), buckets)
+    bucket_of = {distinct[owner]: bucket for owner, bucket in zip(owners, hashed)}
+    raw, trusted = (Counter(bucket_of[ngram] for own in some for ngram in own) for some in (ngrams, ngrams[::3]))
+    shares = {bucket: (count + 1) / (raw.total() + buckets) for bucket, count in raw.items()}
+    smoothed = {one: (trusted[one] + buckets * share) / (trusted.total() + buckets) for one, share in shares.items()}
+    ratios = [[math.log(smoothed[bucket_of[ngram]] / shares[bucket_of[ngram]]) for ngram in own] for own in ngrams]
+
+    docs = documents(spark, enumerate(texts))
+    judged = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id % 3 = 0"), buckets=buckets))
+    expected = {number: sum(own) / max(len(own), 1) for number, own in enumerate(ratios)}
+    assert dict(judged.select("doc_id", "log_ratio").collect()) == pytest.approx(expected)
+
+
 def test_verdicts_agree_with_held_out_labels(spark):
     docs, labels = (jobs.read_table(spark, sample_data("sf0.01"), name) for name in ("documents", "labels"))
     judged = judge_quality(docs, jobs.fit_quality(docs, labels.where("doc_id % 2 = 0")), keep=["doc_id"])

@@ -76,3 +76,12 @@ def test_job_counts_what_the_library_encodes(spark, small):
     texts = sample_rows("documents", "text", scale="sf0.001")
     lengths = [len(library.encode(text, add_special_tokens=False)) for (text,) in texts]
     assert bag(jobs.token_length_histogram(spark, small)) == bag(histogram_rows(lengths))
+
+
+def test_jobs_count_null_empty_repeated_and_long_texts(spark, tmp_path):
+    rows = [(1, None), (2, ""), (None, "a a"), (None, "a a"), (3, "a " * 500_000)]
+    docs = frame(spark, "doc_id text", rows).selectExpr("*", "-1 AS n_tokens")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(jobs.token_length_histogram(spark, str(tmp_path))) == bag(histogram_rows([0, 0, 2, 2, 500_000]))
+    assert bag(jobs.context_limit_totals(spark, str(tmp_path), limits=["10"])) == bag([(10, 1, 14, 5, 500_004)])
+    assert bag(jobs.token_length_quantiles(spark, str(tmp_path))) == bag([(0.5, 2), (0.9, 500_000), (0.99, 500_000)])
