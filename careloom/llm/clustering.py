@@ -1,7 +1,10 @@
 """Cluster embeddings around centroids in exact integer arithmetic, so that no partitioning changes the result.
 
-The vectors are stored once with their apexes (`careloom.llm.simplex`). In a pass every task assigns its own
-vectors and reports one sum per centroid, so no vector is shuffled, however large a cluster is.
+The vectors are stored with their apexes (`careloom.llm.simplex`). In a pass every task assigns its own vectors
+and reports one sum per centroid, so no vector is shuffled, however large a cluster is.
+
+Bounds are tightest for centroids close to the simplex, so the pivots are chosen among the centroids. When these have
+moved so far that new apexes would cost less than the distances that the old ones leave, the vectors are stored again.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.sql import is_finite
 from careloom.llm.arrays import byte_view, cut_bytes, run_bounds
-from careloom.llm.batches import annotate, slices
+from careloom.llm.batches import annotate, map_batches, slices
 from careloom.llm.simplex import Simplex, exact, squared_distances
 from careloom.operators.frames import aggregate, literal_rows
 from careloom.runtime import materialize, scratch_path, scratch_space
@@ -24,6 +27,8 @@ _MOST_COMPONENTS = 1 << 24
 _BOUNDS_AT_ONCE = 1 << 20
 _SLICE_BYTES = 2 << 20
 _CANDIDATES_PER_PIVOT = 4
+# New apexes age too, and so spare only about half the distances.
+_NEW_APEX_MARGIN = 2
 _SUMS = "cluster int, component int, total decimal(38, 0)"
 
 
@@ -53,33 +58,34 @@ def cluster_vectors(
     The centroids begin as the vectors with the least SHA-256 of `seed:vec_id`, in that order. A pass assigns
     each vector to its nearest centroid, the first of equally near ones, and moves each centroid to its vectors'
     mean, rounded down; one without vectors stays. After the last pass the vectors are assigned once more.
-    The number of `pivots` only decides how many distances are spared.
+    The greatest number of `pivots` only decides how many distances are spared.
 
     A vector is left out if it is null, hasn't `dimensions` components, or has one that is null or not finite.
     Repeated rows all count. Null ids are drawn last and equal ids in the order of their vectors. With too few
     vectors there are fewer centroids, and with none both tables are empty. A component beyond BIGINT is taken as
     its limit, and a distance or inertia beyond it is null. Other columns are ignored.
     """
-    wanted = max(clusters, _CANDIDATES_PER_PIVOT * pivots)
-    if min(dimensions, clusters, pivots) < 1 or wanted * dimensions > _MOST_COMPONENTS:
-        raise ValueError(f"The centroids, and the pivots, must have 1 to {_MOST_COMPONENTS} components in all.")
+    if min(dimensions, clusters, pivots) < 1 or clusters * dimensions > _MOST_COMPONENTS:
+        raise ValueError(f"There must be a pivot, and the centroids must have 1 to {_MOST_COMPONENTS} components.")
     spark = embeddings.sparkSession
     is_whole = f"size(embedding) = {dimensions} AND forall(embedding, x -> {is_finite('double(x)')})"
     vectors = embeddings.where(is_whole).selectExpr(
         "vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
     )
     order = F.expr(f"sha2(concat('{seed}:', vec_id), 256)").asc_nulls_last()
-    drawn = vectors.orderBy(order, "vector").select("vector").take(wanted)
-    drawn = np.array([row.vector for row in drawn], np.int64).reshape(-1, dimensions)
-    centroids, path = drawn[:clusters], scratch_path(spark)
+    drawn = vectors.orderBy(order, "vector").select("vector").take(clusters)
+    centroids, path = np.array([row.vector for row in drawn], np.int64), scratch_path(spark)
     members = vectors.selectExpr("vec_id", "0 AS cluster", "0L AS distance").limit(0)
-    if len(drawn):
+    if drawn:
         with scratch_space(spark):
-            cache = _ApexCache(vectors, Simplex.span(drawn, pivots))
-            for _ in range(passes):
-                before, centroids = centroids, cache.means(centroids)
+            cache = _ApexCache(vectors, _simplex_among(pivots, centroids))
+            for passes_left in range(passes, 0, -1):
+                before, (centroids, measured) = centroids, cache.means(centroids)
                 if (before == centroids).all():
                     break
+                simplex = _simplex_among(pivots, centroids, before)
+                if measured * passes_left > _NEW_APEX_MARGIN * len(simplex.pivots):
+                    cache = _ApexCache(vectors, simplex)
             cache.assign(centroids).write.parquet(path)
         members = spark.read.schema(members.schema).parquet(path)
 
@@ -90,6 +96,10 @@ def cluster_vectors(
     return Clustering(members, materialize(described.selectExpr("cluster", "centroid", *filled)))
 
 
+def _simplex_among(pivots: int, *centroids: np.ndarray) -> Simplex:
+    return Simplex.span(np.vstack([some[: _CANDIDATES_PER_PIVOT * pivots] for some in centroids]), pivots)
+
+
 class _ApexCache:
     """The stored vectors, each packed into one value with its apex."""
 
@@ -106,30 +116,32 @@ class _ApexCache:
         self._simplex, self._layout = simplex, layout
         self._points = materialize(annotate(vectors, "vector", pack, {"point": "binary"}, ["vec_id"]))
 
-    def means(self, centroids: np.ndarray) -> np.ndarray:
-        """The centroids after one pass."""
+    def means(self, centroids: np.ndarray) -> tuple[np.ndarray, float]:
+        """The centroids after one pass, and how many exact distances it took for each vector."""
         simplex, layout, size = self._simplex, self._layout, self._slice_bytes(centroids)
+        # Two further components count the vectors and the distances.
+        shape = len(centroids), centroids.shape[1] + 2
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The component after the last one counts the vectors.
-            totals = np.zeros((len(centroids), centroids.shape[1] + 1), object)
+            totals = np.zeros(shape, object)
             for batch in slices(batches, size):
                 points = byte_view(batch["point"])[0].view(layout)
-                chosen, _ = simplex.nearest(points["vector"], points["apex"], centroids)
+                chosen, measured = simplex.nearest(points["vector"], points["apex"], centroids)
                 order = chosen.argsort()
                 bounds = run_bounds(chosen[order])
                 sums = np.add.reduceat(exact(points["vector"][order]), bounds[:-1])
-                totals[chosen[order[bounds[:-1]]]] += np.column_stack([sums, np.diff(bounds)])
+                totals[chosen[order[bounds[:-1]]], :-1] += np.column_stack([sums, np.diff(bounds)])
+                totals[0, -1] += measured
             cells = np.nonzero(totals)
             columns = [*(axis.astype(np.int32) for axis in cells), pa.array(totals[cells].tolist(), pa.decimal128(38))]
             yield pa.record_batch(columns, names=["cluster", "component", "total"])
 
-        totals = np.zeros((len(centroids), centroids.shape[1] + 1), object)
-        partial = self._points.select("point").mapInArrow(add_up, _SUMS)
+        totals, partial = np.zeros(shape, object), map_batches(self._points.select("point"), add_up, _SUMS)
         for cluster, component, total in aggregate(partial, ["cluster", "component"], "sum(total)").collect():
             totals[cluster, component] = int(total)
-        counts = totals[:, -1:]
-        return np.where(counts > 0, totals[:, :-1] // np.maximum(counts, 1), centroids).astype(np.int64)
+        sums, counts, measured = np.split(totals, [-2, -1], axis=1)
+        means = np.where(counts > 0, sums // np.maximum(counts, 1), centroids).astype(np.int64)
+        return means, measured.sum() / counts.sum()
 
     def assign(self, centroids: np.ndarray) -> DataFrame:
         """Each `vec_id` with its `cluster` and `distance`."""
