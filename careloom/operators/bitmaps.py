@@ -8,14 +8,16 @@ that lie far apart get a word each, which costs no more than listing them. Negat
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from careloom.functions.sql import quoted, recode
+from careloom.functions.sql import literal, quoted, recode
 from careloom.operators.frames import aggregate
 from careloom.operators.joins import fits_broadcast, lookup_join
 from careloom.runtime import materialize
 
 _WORD = "shiftright(value, 6)"
 _BIT = "shiftleft(1L, int(value & 63))"
+_ABSENT = "coalesce(bits & ~coalesce(known, 0), 0)"
 
 
 def subtract_ids(cells: DataFrame, parents: DataFrame, parent_of: Mapping[str, str]) -> DataFrame:
@@ -25,17 +27,7 @@ def subtract_ids(cells: DataFrame, parents: DataFrame, parent_of: Mapping[str, s
     bits, and one with a null word for all other words. Over a label's rows, `row_count`, `null_rows` and
     `distinct_values` add up to those of its cells.
     """
-    own = aggregate(cells, ["label", f"{_WORD} AS word"], f"bit_or({_BIT}) AS bits", "count(*) AS copies")
-    known = aggregate(parents, ["label AS parent", f"{_WORD} AS word"], f"bit_or({_BIT}) AS known")
-    compared = own.selectExpr("*", f"{recode('label', parent_of)} AS parent").join(known, ["parent", "word"], "left")
-    return aggregate(
-        compared.selectExpr("*", "coalesce(bits & ~coalesce(known, 0), 0) AS absent"),
-        ["label", "IF(absent != 0, word, NULL) AS word"],
-        "bit_or(absent) AS absent",
-        "sum(copies) AS row_count",
-        "sum(IF(bits IS NULL, copies, 0)) AS null_rows",
-        "sum(coalesce(bit_count(bits), 0)) AS distinct_values",
-    )
+    return _difference(cells, _known(parents), parent_of)
 
 
 def with_absent_ids(cells: DataFrame, difference: DataFrame) -> DataFrame:
@@ -48,9 +40,20 @@ def with_absent_ids(cells: DataFrame, difference: DataFrame) -> DataFrame:
 def count_orphans(cells: DataFrame, parents: DataFrame, parent_of: Mapping[str, str]) -> DataFrame:
     """Per `label`: `row_count`, `null_rows`, and the `orphan_rows` whose id is absent from their parents.
 
-    A bit doesn't tell how many rows have its id, so the cells are read again if any id is absent.
+    If the parents' bitmaps are small enough to broadcast, no cell is shuffled. Otherwise bitmaps meet bitmaps,
+    and since a bit doesn't tell how many rows have its id, the cells are read again for the ids that are absent.
     """
-    difference = materialize(subtract_ids(cells, parents, parent_of))
+    known = _known(parents) if fits_broadcast(parents) else materialize(_known(parents))
+    if fits_broadcast(known):
+        probing = _as_bits(cells).selectExpr("*", f"{recode('label', parent_of)} AS parent")
+        return aggregate(
+            probing.join(F.broadcast(known), ["parent", "word"], "left"),
+            ["label"],
+            "count(*) AS row_count",
+            "count_if(bits IS NULL) AS null_rows",
+            f"count_if({_ABSENT} != 0) AS orphan_rows",
+        )
+    difference = materialize(_difference(cells, known, parent_of))
     if fits_broadcast(difference):
         counted = cells.selectExpr("*", "1L AS orphan_rows")
     else:
@@ -58,3 +61,25 @@ def count_orphans(cells: DataFrame, parents: DataFrame, parent_of: Mapping[str,
     both = difference.unionByName(with_absent_ids(counted, difference), allowMissingColumns=True)
     totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ("row_count", "null_rows", "orphan_rows"))
     return aggregate(both, ["label"], *totals)
+
+
+def _known(parents: DataFrame) -> DataFrame:
+    return aggregate(parents, ["label AS parent", f"{_WORD} AS word"], f"bit_or({_BIT}) AS known")
+
+
+def _as_bits(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("label", f"{_WORD} AS word", f"{_BIT} AS bits")
+
+
+def _difference(cells: DataFrame, known: DataFrame, parent_of: Mapping[str, str]) -> DataFrame:
+    children = f"filter(array({', '.join(map(literal, parent_of))}), own -> {recode('own', parent_of)} = parent)"
+    both = _as_bits(cells).unionByName(known.selectExpr("*", f"explode({children}) AS label"), allowMissingColumns=True)
+    merged = "bit_or(bits) AS bits", "bit_or(known) AS known", "count_if(parent IS NULL) AS copies"
+    return aggregate(
+        aggregate(both, ["label", "word"], *merged).where("copies > 0"),
+        ["label", f"IF({_ABSENT} != 0, word, NULL) AS word"],
+        f"bit_or({_ABSENT}) AS absent",
+        "sum(copies) AS row_count",
+        "sum(IF(bits IS NULL, copies, 0)) AS null_rows",
+        "sum(coalesce(bit_count(bits), 0)) AS distinct_values",
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import lookup_join
-from careloom.runtime import materialize
+from careloom.runtime import materialize, together
 
 # Links followed between two stored passes: fewer passes to write, for a few more joins in each.
-_HOPS_PER_PASS = 5
+_HOPS_PER_PASS, _WALKED_PER_PASS = 5, 12
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -36,19 +36,25 @@ def reachable_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `seed` with every `node` that it reaches, itself included.
 
     Only the seeds' own branches are walked, which is far less than the closure of a large graph.
-    Every hop is reduced to its distinct nodes, so the work doesn't grow with the number of paths.
+    Every second hop is reduced to its distinct nodes, so the work doesn't grow with the number of paths.
     """
-    edges = materialize(edges.selectExpr("source AS node", "target").dropna())
-    frontier = materialize(seeds.selectExpr("seed", "seed AS node").dropna().distinct())
+    edges, frontier = together(
+        lambda: materialize(edges.selectExpr("source AS node", "target").dropna()),
+        lambda: materialize(seeds.selectExpr("seed", "seed AS node").dropna().distinct()),
+    )
     seen = [frontier]
     while not frontier.isEmpty():
         met = [found.selectExpr("seed", "node", "0 AS hops") for found in seen]
-        for hops in range(1, _HOPS_PER_PASS + 1):
-            frontier = frontier.join(edges, "node").selectExpr("seed", "target AS node").distinct()
-            met.append(frontier.selectExpr("*", f"{hops} AS hops"))
+        for hops in range(2, _WALKED_PER_PASS + 1, 2):
+            near = frontier.join(edges, "node").selectExpr("seed", "target AS node")
+            both = near.join(edges, "node", "left").selectExpr(
+                "seed", f"stack(2, node, {hops - 1}, target, {hops}) AS (node, hops)"
+            )
+            met.append(aggregate(both.dropna(), ["seed", "node"], "min(hops) AS hops"))
+            frontier = met[-1].where(f"hops = {hops}")
         new = materialize(aggregate(union_all(met), ["seed", "node"], "min(hops) AS hops").where("hops > 0"))
         seen.append(new.drop("hops"))
-        frontier = new.where(f"hops = {_HOPS_PER_PASS}")
+        frontier = new.where(f"hops = {_WALKED_PER_PASS}")
     return union_all(seen)
 
 

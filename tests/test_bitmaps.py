@@ -30,12 +30,13 @@ def test_null_negative_and_sparse_ids_are_told_apart(spark, limits):
     assert distinct == (len(set(children)) - len(PARENT_OF), len(set(orphans)))
 
 
-def test_ids_in_sequence_shuffle_a_fraction_of_their_list(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["10m", "16k"])
+def test_ids_in_sequence_shuffle_a_fraction_of_their_list(spark, tmp_path, limit):
     cells = materialize(spark.range(1_000_000).selectExpr("'a' AS label", "id DIV 2 AS value"))
     parents = materialize(spark.range(500_000).where("id % 50000 != 7").selectExpr("'p' AS label", "id AS value"))
-    shuffled = {}
+    shuffled, limits = {}, {"spark.sql.autoBroadcastJoinThreshold": limit}
     for count in (profile_keys, count_orphans):
-        with measured(spark, tmp_path / count.__name__) as work:
-            assert count(cells, parents, PARENT_OF).first().orphan_rows == 20
+        with settings(spark, limits), measured(spark, tmp_path / count.__name__) as work:
+            assert count(cells, parents, {"a": "p"}).first().orphan_rows == 20
         shuffled[count] = work.rows_shuffled
     assert shuffled[count_orphans] < shuffled[profile_keys] / 50
