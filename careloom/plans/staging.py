@@ -61,9 +61,10 @@ def encounter_visit_links(spark: SparkSession, source: str, *, dialect: str = "c
 
 
 @tidy
-def visit_candidates(spark: SparkSession, source: str) -> DataFrame:
+def visit_candidates(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Explain the links: list every visit that each encounter could belong to, best first."""
-    return visits.rank_visit_candidates(stage_encounters(spark, source), visit_rollup(spark, source))
+    encounters = stage_encounters(spark, source, dialect=dialect)
+    return visits.rank_visit_candidates(encounters, visit_rollup(spark, source, dialect=dialect))
 
 
 @tidy
@@ -72,6 +73,7 @@ def encounter_context(spark: SparkSession, source: str, *, dialect: str = "csv")
     return derive(Inputs(spark, source, dialect=dialect), "stg_encounter_context")
 
 
-def coverage_spans(spark: SparkSession, source: str) -> DataFrame:
+def coverage_spans(spark: SparkSession, source: str, *, dialect: str = "csv") -> DataFrame:
     """Merge each patient's enrolments into spans of continuous insurance."""
-    return periods.coverage_spans(stage_payer_transitions(spark, source)).withColumnRenamed("patient_id", "patient")
+    enrolments = stage_payer_transitions(spark, source, dialect=dialect)
+    return periods.coverage_spans(enrolments).withColumnRenamed("patient_id", "patient")
