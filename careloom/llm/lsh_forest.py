@@ -6,19 +6,20 @@ until the prefixes are as short as the target recall needs, or until nothing is
 node. Only the subtrees that some text climbs to are ever built, each in whichever task it is dealt to.
 
 How far a text climbs depends on what it meets. A subtree that is crowded, as by a template that many texts share,
-isn't searched through, and counts for nothing. Its texts go on to shorten their prefixes in the other trees, a
-symbol at a time, until they have the target recall after all.
+isn't searched through, and counts for nothing. Its texts shorten their prefixes in the other trees instead, and
+only those that are then still below the target recall are compared with the crowd.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careloom.functions.sql import literal
 from careloom.llm.arrays import byte_view, cut_bytes, mix, offsets_of, run_bounds, unite
@@ -26,7 +27,7 @@ from careloom.llm.components import connected_components
 from careloom.llm.sieve import sift
 from careloom.llm.tiles import map_blocks, map_tiles
 from careloom.llm.words import spaced_words
-from careloom.operators.frames import aggregate, union_all
+from careloom.operators.frames import aggregate
 from careloom.operators.joins import lookup_join
 from careloom.runtime import materialize
 
@@ -99,70 +100,59 @@ def neighbourhoods(signed: DataFrame, forest: Forest, block_size: int) -> DataFr
     from tree to tree, that alone connects a crowd of near copies. The texts left outside its largest component
     climb their other trees, and only those that find no room there meet the whole crowd, `block_size` at a time.
     """
-    search = _Search(signed, forest, min(block_size, _CROWD))
-    leaves = search.leaves()
+    crowd, leaves = min(block_size, _CROWD), _leaves(signed, forest)
+    sketches = signed.selectExpr("doc_id", f"substr(signature, 1, {forest.symbols}) AS sketch")
+    climb = partial(_climb, forest=forest, least_agreement=forest.least_agreement())
     subtrees = materialize(aggregate(leaves, ["group"], "count(*) AS size").where("size > 1"))
-    components = connected_components(search.links(leaves, subtrees))
-    crowded = subtrees.where(f"size > {search.crowd}").select("group")
+    block = f"pmod(xxhash64(doc_id, tree), ceil(size / {crowd})) AS block"
+    members = _within(leaves, subtrees).join(sketches, "doc_id").selectExpr(*_LEAF, block, "sketch")
+    components = connected_components(map_blocks(members, climb, _LINKS))
+    crowded = subtrees.where(f"size > {crowd}").select("group")
     if crowded.isEmpty():
         return components
 
-    components, crowded = materialize(components), materialize(crowded)
-    members = _mark_largest(_within(leaves, crowded), components)
-    links, stuck = search.climb_further(members)
+    components = materialize(components)
+    members = _mark_largest(_within(leaves, materialize(crowded)), components)
+    higher, stuck = _shorten_prefixes(members, signed, forest, crowd)
     members = members.join(stuck, "doc_id", "left").selectExpr(*_LEAF, "settled OR debt IS NULL AS settled")
-    tiled = map_tiles(_with_blocks(members, block_size).join(search.sketches, "doc_id"), search.climb, _LINKS)
-    further = union_all([*links, materialize(tiled)])
+    planned = _with_blocks(materialize(members.union(higher.selectExpr(*_LEAF, "FALSE"))), block_size)
+    further = _between(components, materialize(map_tiles(planned.join(sketches, "doc_id"), climb, _LINKS)))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
-class _Search:
-    """The steps of a search among the stored signatures. A subtree of more than `crowd` texts is crowded."""
-
-    def __init__(self, signed: DataFrame, forest: Forest, crowd: int):
-        self._signed, self._forest, self.crowd = signed, forest, crowd
-        self.sketches = signed.selectExpr("doc_id", f"substr(signature, 1, {forest.symbols}) AS sketch")
-        self.climb = partial(_climb, forest=forest, least_agreement=forest.least_agreement())
-
-    def leaves(self, shortened: int = 0, texts: DataFrame | None = None) -> DataFrame:
-        """For all texts or some stored ones, each `tree` and the `group` that names their subtree in it."""
-        forest, nodes = self._forest, []
-        for tree, depth in enumerate(forest.shortest_prefixes()):
-            begins = (half + tree * forest.height + 1 for half in (0, forest.symbols))
-            halves = (f"substr(signature, {begin}, {max(depth - shortened, 1)})" for begin in begins)
-            nodes.append(f"xxhash64({tree}, {', '.join(halves)})")
-        signed = self._signed if texts is None else sift(self._signed, texts)[0].join(texts, "doc_id", "left_semi")
-        return signed.selectExpr("doc_id", f"posexplode(array({', '.join(nodes)})) AS (tree, group)")
-
-    def links(self, leaves: DataFrame, subtrees: DataFrame) -> DataFrame:
-        """The spanning links within the stored subtrees, or within each block of a crowded one."""
-        members = _within(leaves, subtrees).join(self.sketches, "doc_id")
-        block = f"pmod(xxhash64(doc_id, tree), ceil(size / {self.crowd})) AS block"
-        return map_blocks(members.selectExpr("group", block, "doc_id", "tree", "sketch"), self.climb, _LINKS)
-
-    def climb_further(self, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """The links that the unsettled members of crowds find higher up, and the texts that are stuck below the recall.
-
-        A text's `debt` is what its crowded trees were to gain, less what its shorter prefixes have gained since.
-        """
-        lost = aggregate(members, ["doc_id"], f"sum({self._gain(0)}) AS debt", "bool_and(settled) AS is_done")
-        climbing = materialize(lost.where("NOT is_done").select("doc_id", "debt"))
-        links, stuck = [], [climbing.limit(0)]
-        for shortened in count(1):
-            if climbing.isEmpty():
-                return links, union_all(stuck)
-            own = materialize(self.leaves(shortened, climbing))
-            around = materialize(_within(self.leaves(shortened), materialize(own.select("group").distinct())))
-            roomy = materialize(aggregate(around, ["group"], "count(*) AS size").where(f"size <= {self.crowd}"))
-            links.append(materialize(self.links(around, roomy.where("size > 1"))))
-            gain = f"sum({self._gain(shortened)} - {self._gain(shortened - 1)}) AS gain"
-            paid = climbing.join(aggregate(_within(own, roomy), ["doc_id"], gain), "doc_id", "left").fillna(0)
-            owing = materialize(paid.where("gain < debt").selectExpr("doc_id", "debt - gain AS debt", "gain"))
-            stuck.append(owing.where("gain = 0").drop("gain"))
-            climbing = owing.where("gain > 0").drop("gain")
-
-    def _gain(self, shortened: int) -> str:
-        return f"array({', '.join(map(literal, self._forest.gains(shortened)))})[tree]"
+def _leaves(signed: DataFrame, forest: Forest, shortened: int = 0) -> DataFrame:
+    """For each text and `tree`, the `group` that names its subtree there."""
+    nodes = []
+    for tree, depth in enumerate(forest.shortest_prefixes()):
+        begins = (half + tree * forest.height + 1 for half in (0, forest.symbols))
+        halves = (f"substr(signature, {begin}, {max(depth - shortened, 1)})" for begin in begins)
+        nodes.append(f"xxhash64({tree}, {', '.join(halves)})")
+    return signed.selectExpr("doc_id", f"posexplode(array({', '.join(nodes)})) AS (tree, group)")
+
+
+def _shorten_prefixes(members: DataFrame, signed: DataFrame, forest: Forest, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The leaves of the uncrowded subtrees that unsettled members reach one symbol higher, and the texts still stuck.
+
+    A text's `debt` is what its crowded trees were to gain, less what its shorter prefixes gain. The sieves let a
+    few other texts and whole subtrees through, which only widens the search.
+    """
+    usual, shorter = (f"array({', '.join(map(literal, forest.gains(shortened)))})[tree]" for shortened in (0, 1))
+    lost = aggregate(members, ["doc_id"], f"sum({usual}) AS debt", "bool_and(settled) AS is_done")
+    climbing = materialize(lost.where("NOT is_done").select("doc_id", "debt"))
+    own = materialize(_leaves(sift(signed, climbing)[0], forest, 1))
+    around = materialize(sift(_leaves(signed, forest, 1), own, "group")[0])
+    roomy = materialize(aggregate(around, ["group"], "count(*) AS size").where(f"size <= {crowd}"))
+    higher = materialize(lookup_join(around, roomy, ["group"]))
+    balances = climbing.union(higher.selectExpr("doc_id", f"{usual} - {shorter}"))
+    return higher.where("size > 1"), aggregate(balances, ["doc_id"], "sum(debt) AS debt").where("debt > 0")
+
+
+def _between(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored links as links between the components of their ends, without those that connect nothing new."""
+    for end in links.columns:
+        named = links.join(components.toDF(end, "component"), end, "left")
+        links = named.withColumn(end, F.coalesce("component", end)).drop("component")
+    return materialize(links.where("doc_id != root"))
 
 
 def _within(leaves: DataFrame, subtrees: DataFrame) -> DataFrame:
