@@ -11,7 +11,8 @@ from careloom.operators.frames import aggregate
 from careloom.operators.joins import KeySample, lookup_join
 from careloom.quality.dataset import Dataset
 from careloom.quality.suite import blocking_failures, run_checks
-from careloom.runtime import materialize
+from careloom.quality.watching import WatchingWriter
+from careloom.runtime import in_parallel, materialize
 from careloom.sources.warehouse import Warehouse
 
 # The checks that dropping rows can always satisfy.
@@ -19,20 +20,29 @@ GATE_CHECKS = ("isRequired", "isPrimaryKey")
 
 
 def write_if_clean(
-    tables: Mapping[str, DataFrame], rules: DataFrame, target: str
+    tables: Mapping[str, DataFrame], rules: DataFrame, target: str, *, screen_first: bool = False
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Audit the tables, and publish them together unless a blocking rule fails.
+    """Write the tables unseen, audit them, and publish them together unless a blocking rule fails.
 
-    Returns the audit's results and the tables as published: none if they were refused, in which
-    case the target is untouched.
+    Each table is computed once. Row-level rules are counted during the write and the others on the written
+    files, so what is published is what was audited, even if a source changes meanwhile. `screen_first` adds an
+    audit before the write, which spares it for stored tables that are likely to be refused.
+
+    Returns the audit's results and the tables as published: none if they were refused. Readers of the target
+    then see what they saw before, and no version lists the refused files.
     """
-    results = materialize(run_checks(Dataset(tables), rules))
+    if screen_first:
+        results = materialize(run_checks(Dataset(tables), rules))
+        if not blocking_failures(results).isEmpty():
+            return results, {}
+    warehouse = Warehouse(rules.sparkSession, target)
+    watching = WatchingWriter(warehouse, rules, tables)
+    written = dict(zip(tables, in_parallel(lambda name: watching.write(name, tables[name]), tables)))
+    results = materialize(run_checks(Dataset(written), rules, known=watching.counts))
     if not blocking_failures(results).isEmpty():
         return results, {}
-    warehouse = Warehouse(rules.sparkSession, target)
-    published = warehouse.write_all(tables)
     warehouse.commit()
-    return results, published
+    return results, written
 
 
 def set_aside(rows: DataFrame, rules: Sequence[Row]) -> tuple[DataFrame, DataFrame]:

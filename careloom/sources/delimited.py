@@ -36,8 +36,8 @@ _OTHER_HEADERS = {
 class Dialect:
     """How files are written. An empty `quote` means that quotes are ordinary characters.
 
-    A quote is special only at the start of a cell, and doubled within one. Records end in LF or CR LF. Where no
-    cell holds a line break, `multiline=False` keeps a stray quote from drawing later lines into its record.
+    A quote is special only at the start of a cell, and doubled within one. Records end in LF, CR LF or CR. Where
+    no cell holds a line break, `multiline=False` keeps a stray quote from drawing later lines into its record.
     """
 
     separator: str = ","

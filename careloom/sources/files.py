@@ -54,6 +54,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_head(spark: SparkSession, address: str, size: int) -> bytes:
+    """The first `size` bytes of a file, given by URI. One whose name says that it is compressed is unpacked."""
+    filesystem, location = locate(spark, unquote(address))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    if not filesystem.getFileStatus(location).getLen():
+        return b""
+    stream = filesystem.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     filesystem, location = locate(spark, path)

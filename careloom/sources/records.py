@@ -8,6 +8,7 @@ Without line breaks in cells, the lines are the records and nothing is shuffled.
 go to one task, together with the lines that finish its last record.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from careloom.functions.sql import literal, one_of
 from careloom.operators.frames import aggregate, literal_rows
 from careloom.operators.numbering import ROW_BITS
+from careloom.sources import files
 from careloom.sources.schemas import declare, empty_table
 
 # A cell that stays open for this long has lost its closing quote, and would not fit into a row.
 _MOST_RECORD_BYTES = 1 << 28
+# A header ends within this many bytes of a file.
+_HEAD_BYTES = 1 << 16
 _IS_BLANK = "{0} IN ('', '\\r')"
 _CARRIED_LINES = declare("file start:bigint last_carried_id owner_start:bigint owner_task:int")
 
@@ -29,14 +33,18 @@ def read_records(spark: SparkSession, path: str, quote: str, unclosed: str) -> t
     """The header line of each file that has one, and the `file` and text of every `record` below them.
 
     A record ends at a line feed, which isn't part of it, unless its text so far matches the pattern `unclosed`.
+    If the first file's header ends in a bare carriage return, records end at that instead, or at CR LF.
     With an empty `quote` every line is a record. Blank lines between records are skipped.
     """
-    lines = _numbered_lines(spark, path)
+    line_end = _line_end(spark, path)
+    lines = _numbered_lines(spark, path, line_end)
+    # Where lines are cut at carriage returns, the line feed of a CR LF is left at the head of the next one.
+    trimmed = "{0}" if line_end == "\n" else "IF(startswith({0}, '\\n'), substr({0}, 2), {0})"
     flags = ["FALSE AS opens", "FALSE AS stays"]
     if quote:
         has_quote, pattern = f"contains(line, {literal(quote)})", literal(unclosed)
         flags = [
-            f"{has_quote} AND line RLIKE {pattern} AS opens",
+            f"{has_quote} AND {trimmed.format('line')} RLIKE {pattern} AS opens",
             f"NOT {has_quote} OR concat({literal(quote)}, line) RLIKE {pattern} AS stays",
         ]
     ranges = sorted(_summaries(lines.selectExpr("*", *flags)).collect())
@@ -45,13 +53,22 @@ def read_records(spark: SparkSession, path: str, quote: str, unclosed: str) -> t
     if any(one.any_opens for one in ranges):
         tasks = 1 + max(one.first_id >> ROW_BITS for one in ranges)
         carried = literal_rows(spark, _carried_lines(ranges), _CARRIED_LINES)
-        records = _joined_lines(_dealt_to_owners(body, carried, tasks).selectExpr("*", *flags))
+        records = _joined_lines(_dealt_to_owners(body, carried, tasks).selectExpr("*", *flags), line_end)
     else:
         records = body.selectExpr("file", "line AS record")
+    records = records.selectExpr("file", f"{trimmed.format('record')} AS record")
     return {one.file: one.header for one in headed}, records.where(f"NOT {_IS_BLANK.format('record')}")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _line_end(spark: SparkSession, path: str) -> str:
+    """The character at which lines are cut, going by the first file that has a line break."""
+    for address in sorted(spark.read.text(path).inputFiles()):
+        if found := re.search(rb"\r*\n|\r", files.read_head(spark, address, _HEAD_BYTES)):
+            return found[0][-1:].decode()
+    return "\n"
+
+
+def _numbered_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     """Every `line` with its `file`, its range's `start` and a `line_id`, all of which are the same in every scan.
 
     Spark sizes ranges by the settings and cores of the moment. A session of the reader's own holds both still.
@@ -61,7 +78,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     for key, value in settings.items() - reader.conf.getAll.items():
         if reader.conf.isModifiable(key) or not key.startswith("spark."):
             reader.conf.set(key, value)
-    lines = reader.read.text(path, lineSep="\n").selectExpr(
+    lines = reader.read.text(path, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS line_id",
@@ -120,7 +137,7 @@ def _dealt_to_owners(lines: DataFrame, carried: DataFrame, tasks: int) -> DataFr
     return owned.repartitionById(tasks, "task")
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
+def _joined_lines(lines: DataFrame, line_end: str) -> DataFrame:
     """The records of each owner's lines, the first of which begins outside a cell."""
     so_far = "OVER (PARTITION BY task, file, owner ORDER BY start, line_id ROWS UNBOUNDED PRECEDING)"
     settled = f"last(IF(opens = stays, int(opens) + flips, NULL), TRUE) {so_far}"
@@ -129,5 +146,5 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"(coalesce({settled}, 0) + flips) % 2 = 0 AS is_last")
         .selectExpr("*", f"count_if(is_last) {so_far} - int(is_last) AS number")
     )
-    record = "array_join(sort_array(collect_list(struct(start, line_id, line))).line, '\\n') AS record"
+    record = f"array_join(sort_array(collect_list(struct(start, line_id, line))).line, {literal(line_end)}) AS record"
     return aggregate(numbered, ["task", "file", "owner", "number"], record).select("file", "record")

@@ -46,6 +46,7 @@ def expected(rows: list[list[str]]):
     [
         (Dialect(), {"lineterminator": "\r\n"}),
         (Dialect(), {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}),
+        (Dialect(), {"lineterminator": "\r", "quoting": csv.QUOTE_ALL}),
         (Dialect(";", "'"), {"delimiter": ";", "quotechar": "'"}),
     ],
 )
@@ -74,6 +75,15 @@ def test_files_of_a_folder_may_be_compressed_empty_or_only_a_header(spark, tmp_p
         read_text_columns(spark, str(tmp_path))
 
 
+def test_bare_carriage_returns_end_records_if_they_end_the_first_header(spark, tmp_path):
+    parts, quoting = [awkward_rows(seed, 30) for seed in range(2)], {"quoting": csv.QUOTE_ALL}
+    (tmp_path / "1.csv.gz").write_bytes(b"")
+    (tmp_path / "2 of 3.csv.gz").write_bytes(gzip.compress(written(parts[0], lineterminator="\r", **quoting) + b"\r"))
+    (tmp_path / "3.csv").write_bytes(written(parts[1], lineterminator="\r\n", **quoting))
+    with settings(spark, ranges_of(1500)):
+        assert bag(read_text_columns(spark, str(tmp_path))) == expected(sum(parts, []))
+
+
 def test_without_line_breaks_in_cells_no_line_is_shuffled(spark, tmp_path):
     (tmp_path / "plain.csv").write_bytes(written([["1", 'say "2"', "3,4"]] * 1000))
     with settings(spark, ranges_of(4000)):

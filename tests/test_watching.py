@@ -4,12 +4,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from careloom.quality.cleaning import write_if_clean
 from careloom.quality.dataset import MEASUREMENT, Dataset
 from careloom.quality.suite import CustomRule, run_checks
 from careloom.quality.watching import WatchingWriter
 from careloom.runtime import materialize
 from careloom.sources.inputs import Inputs
-from careloom.sources.warehouse import Warehouse
+from careloom.sources.warehouse import Warehouse, store
 from tests.support import bag, measured, write_tables
 from tests.test_checks import as_rule
 
@@ -62,6 +63,41 @@ def test_an_empty_table_has_nothing_to_count(spark, rules, measurements):
     assert watching.counts == dict.fromkeys(EXPECTED, (0, 0))
 
 
+@pytest.fixture
+def gate(spark, tmp_path):
+    cases = [("isRequired", MEASUREMENT, "person_id", {}, None), ("isPrimaryKey", MEASUREMENT, "measurement_id", {}, None)]
+    listed = [as_rule(place, *case) | {"blocking": True, "threshold": 0.0} for place, case in enumerate(cases)]
+    return Inputs(spark, write_tables(tmp_path / "gate", check_rules=listed))["check_rules"]
+
+
+def test_the_gate_computes_a_table_once(spark, gate, tmp_path):
+    computed, target = spark.sparkContext.accumulator(0), str(tmp_path / "published")
+
+    @F.udf("bigint")
+    def counted(number: int) -> int:
+        computed.add(1)
+        return number
+
+    offered = spark.range(1000, numPartitions=2).select(counted("id").alias("measurement_id"), F.expr("id AS person_id"))
+    results, published = write_if_clean({MEASUREMENT: offered}, gate, target)
+    assert bag(results.select("status", "denominator")) == {("pass", 1000): 2}
+    assert (computed.value, published[MEASUREMENT].count(), Warehouse(spark, target).version) == (1000, 1000, 1)
+
+
+@pytest.mark.parametrize(
+    "key, person, screen_first, failing",
+    [("id", "nullif(id, 3)", False, (0, 1)), ("least(id, 8)", "id", False, (1, 1)), ("id", "nullif(id, 3)", True, (0, 1))],
+)
+def test_a_refused_table_leaves_the_published_one(spark, gate, tmp_path, key, person, screen_first, failing):
+    target = tmp_path / "published"
+    store(spark.range(2), MEASUREMENT, str(target))
+    offered = {MEASUREMENT: spark.range(10).selectExpr(f"{key} AS measurement_id", f"{person} AS person_id")}
+    results, published = write_if_clean(offered, gate, str(target), screen_first=screen_first)
+    assert not published and bag(results.where("status = 'fail'").select("rule_id", "violations")) == bag([failing])
+    assert bag(Warehouse(spark, str(target)).read(MEASUREMENT)) == bag(spark.range(2))
+    assert len(list((target / "tables" / MEASUREMENT).iterdir())) == (1 if screen_first else 2)
+
+
 def test_custom_conditions_on_a_table_share_one_scan(spark, rules, measurements, tmp_path):
     custom = [CustomRule(rest, "own", MEASUREMENT, f"person_id = {rest}") for rest in range(1, 10)]
     data = Dataset({MEASUREMENT: materialize(measurements)})
