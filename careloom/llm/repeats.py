@@ -1,35 +1,34 @@
 """Remove the passages that an earlier document already has, exactly, with a partitioned suffix array.
 
-Suffixes are dealt to buckets so that all with the same first `min_bytes` meet (`careloom.llm.segments`).
-Each bucket sorts its own (`careloom.llm.suffix_sort`), and a suffix that ties with one of an earlier
-document marks its bytes for removal. Hashes only route suffixes and spare those that can't tie from the
-sort; every removal rests on a comparison of bytes.
+Suffixes are dealt to buckets so that all with the same first `min_bytes` meet (`careloom.llm.segments`,
+`careloom.llm.parcels`). Each bucket sorts its own (`careloom.llm.suffix_sort`), and a suffix that ties with
+one of an earlier document marks its bytes for removal. Hashes only route suffixes and spare those that can't
+tie from the sort; every removal rests on a comparison of bytes.
 
 Two things keep buckets even. Copies of a segment are reduced to the earliest one before the shuffle and
 again after it, and the suffixes of an anchor with very many different contexts are dealt one by one.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 
 from careloom.llm.arrays import byte_view, cut_bytes, mix, offsets_of, run_bounds
-from careloom.llm.batches import gathered, slices
-from careloom.llm.segments import PLACE, cut_segments, pack, unpack, window_hashes
+from careloom.llm.batches import gathered, map_batches, slices
+from careloom.llm.parcels import HELD_BYTES, PARCELS, Route, pack, unpack
+from careloom.llm.segments import PLACE, cut_segments, window_hashes
+from careloom.llm.sieve import sift
 from careloom.llm.storage import releasing_shuffles
 from careloom.llm.suffix_sort import rank_suffixes
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import shuffle_partitions
 from careloom.runtime import materialize
 
-# A task holds this many bytes of segments before it reduces their copies.
-_HELD_BYTES = 16 << 20
 _HASHED_BYTES = 1 << 16
 # The sample for hot anchors has this much text per bucket. An anchor is hot if it would fill half a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 1 << 14
@@ -64,34 +63,32 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, bucket_bytes: int =
     # The variant tells apart the texts of one id. It is left constant, and so free to shuffle, if ids are unique.
     texts = texts.selectExpr("doc_id", f"{'xxhash64(text)' if ids_repeat else '0L'} AS variant", "text")
     comparable = texts.where(f"doc_id IS NOT NULL AND length(text) >= {min_bytes}")
-    buckets = max(-(-total_bytes // (bucket_bytes * passes)), shuffle_partitions(docs))
-    hot_anchors = _hot_anchors(comparable, min_bytes, total_bytes / (buckets * passes))
+    route = Route.to(-(-total_bytes // (bucket_bytes * passes)), shuffle_partitions(docs))
+    hot_anchors = _hot_anchors(comparable, min_bytes, total_bytes / (route.buckets * passes))
 
     def deal(part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments in _segment_tables(batches, min_bytes, hot_anchors, part, passes):
-            yield _parcels(segments, buckets)
-
-    def sort_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _repeats_in_bucket(parcels, min_bytes)
+            yield route.post(_addressed(segments, route.buckets))
 
     def spans_of(part: int) -> DataFrame:
-        parcels = comparable.mapInArrow(partial(deal, part), "bucket bigint, places binary, text binary")
-        return materialize(parcels.groupBy("bucket").applyInArrow(sort_bucket, _SPANS))
+        parcels = route.deliver(map_batches(comparable, partial(deal, part), PARCELS))
+        return materialize(map_batches(parcels, partial(_repeats_in_task, min_bytes), _SPANS))
 
+    keys = ["doc_id", "variant"]
     with releasing_shuffles(docs.sparkSession):
         spans = union_all(map(spans_of, range(passes)))
-    listed = aggregate(
-        spans.repartition("doc_id", "variant"), ["doc_id", "variant"], "collect_list(struct(start, end)) AS spans"
-    )
-    marked = texts.join(listed, ["doc_id", "variant"], "left").select("doc_id", "spans", "text")
-    return marked.mapInArrow(lambda batches: map(_cut_spans, slices(batches)), _RESULT)
+        listed = materialize(aggregate(spans.repartition(*keys), keys, "collect_list(struct(start, end)) AS spans"))
+    doubtful, whole = sift(texts, listed)
+    # The lists take far more room in memory than in their files, by which Spark would judge a broadcast.
+    marked = doubtful.join(listed.hint("merge"), keys, "left").unionByName(whole, allowMissingColumns=True)
+    return map_batches(marked.select("doc_id", "spans", "text"), lambda some: map(_cut_spans, slices(some)), _RESULT)
 
 
 def _segment_tables(
     batches: Iterable[pa.RecordBatch], width: int, hot_anchors: np.ndarray, part: int = 0, parts: int = 1
 ) -> Iterator[pa.Table]:
     tables = (table for batch in slices(batches) for table in cut_segments(batch, width, hot_anchors, part, parts))
-    return gathered(tables, _HELD_BYTES)
+    return gathered(tables, HELD_BYTES)
 
 
 def _hot_anchors(texts: DataFrame, width: int, bytes_per_bucket: float) -> np.ndarray:
@@ -103,7 +100,7 @@ def _hot_anchors(texts: DataFrame, width: int, bytes_per_bucket: float) -> np.nd
             yield from segments.select(["anchor", "length"]).filter(~_has_earlier_copy(segments)).to_batches()
 
     fraction = _SAMPLE_BYTES_PER_BUCKET / max(bytes_per_bucket, _SAMPLE_BYTES_PER_BUCKET)
-    sampled = texts.sample(fraction=fraction, seed=0).mapInArrow(weigh, "anchor bigint, length bigint")
+    sampled = map_batches(texts.sample(fraction=fraction, seed=0), weigh, "anchor bigint, length bigint")
     loads = aggregate(sampled, ["anchor"], f"sum(length - {width - 1}) AS windows")
     hot = loads.where(f"windows >= {_HOT_SHARE * _SAMPLE_BYTES_PER_BUCKET}").orderBy("windows", ascending=False)
     return np.sort(np.array([row.anchor for row in hot.take(_MOST_HOT_ANCHORS)], np.int64).view(np.uint64))
@@ -121,39 +118,40 @@ def _has_earlier_copy(segments: pa.Table) -> np.ndarray:
     return _is_later(codes, segments["doc_id"].to_numpy())
 
 
-def _parcels(segments: pa.Table, buckets: int) -> pa.RecordBatch:
-    """One compressed row per bucket. A later copy leaves its bytes behind and goes where its document's id says."""
+def _addressed(segments: pa.Table, buckets: int) -> pa.Table:
+    """The segments with their `bucket`. A later copy leaves its bytes behind and goes where its document's id says."""
     is_copy = _has_earlier_copy(segments)
     targets = mix(np.where(is_copy, segments["doc_id"].to_numpy(), segments["anchor"].to_numpy())) % buckets
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-    included = ~is_copy[order]
-    places = np.column_stack([*(segments[name].to_numpy()[order] for name in PLACE), included])
-    data, offsets = byte_view(segments["text"].take(order[included]))
-    bounds = run_bounds(targets[order])
-    byte_bounds = offsets[offsets_of(included)[bounds]]
-    compressor = zstandard.ZstdCompressor(level=3)
-    packed = [
-        pack(places[first:end], data[first_byte:end_byte], compressor)
-        for (first, end), (first_byte, end_byte) in zip(pairwise(bounds), pairwise(byte_bounds))
-    ]
-    columns = (pa.array([parcel[part] for parcel in packed], pa.binary()) for part in range(2))
-    return pa.record_batch([targets[order[bounds[:-1]]].view(np.int64), *columns], names=["bucket", "places", "text"])
+    texts = pc.if_else(is_copy, pa.scalar(b"", segments["text"].type), segments["text"])
+    return pa.table([*segments.select(PLACE).columns, targets.view(np.int64), texts], [*PLACE, "bucket", "text"])
+
+
+def _split_off_copies(segments: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    """The spans of the segments that an earlier document has too, and the other segments."""
+    is_copy = _has_earlier_copy(segments) | (pc.binary_length(segments["text"]).to_numpy() == 0)
+    doc_ids, variants, starts, lengths = (segments[name].to_numpy()[is_copy] for name in PLACE)
+    return _joined_spans(doc_ids, variants, starts, starts + lengths), segments.filter(~is_copy)
+
+
+def _repeats_in_task(width: int, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans in a task's few buckets, which wait compressed until it is their turn."""
+    waiting: dict[int, list[pa.RecordBatch]] = defaultdict(list)
+    for arrived in unpack(parcels):
+        spans, segments = _split_off_copies(arrived)
+        yield spans
+        by_bucket = pack(segments, 1)
+        for place, bucket in enumerate(by_bucket["address"].to_pylist()):
+            waiting[bucket].append(by_bucket.slice(place, 1))
+    for own in waiting.values():
+        yield from _repeats_in_bucket(own, width)
 
 
 def _repeats_in_bucket(parcels: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    decompressor = zstandard.ZstdDecompressor()
-    arriving = (
-        unpack(places, text, decompressor)
-        for batch in parcels
-        for places, text in zip(batch["places"].to_pylist(), batch["text"].to_pylist())
-    )
     held: list[pa.Table] = []
-    for fresh in gathered(arriving, _HELD_BYTES):
-        segments = pa.concat_tables([*held, fresh])
-        is_copy = _has_earlier_copy(segments) | (pc.binary_length(segments["text"]).to_numpy() == 0)
-        doc_ids, variants, starts, lengths = (segments[name].to_numpy()[is_copy] for name in PLACE)
-        yield _joined_spans(doc_ids, variants, starts, starts + lengths)
-        held = [segments.filter(~is_copy)]
+    for fresh in unpack(parcels):
+        spans, segments = _split_off_copies(pa.concat_tables([*held, fresh]))
+        yield spans
+        held = [segments]
     for segments in held:
         data, offsets = byte_view(segments["text"])
         doc_ids, variants, starts, _ = (segments[name].to_numpy() for name in PLACE)

@@ -12,10 +12,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from careloom.llm.arrays import byte_view, cut_bytes, eight_bytes, mix, offsets_of, pick_bytes, spread
+from careloom.llm.arrays import byte_view, eight_bytes, mix, pick_bytes, spread
 
 PLACE = ("doc_id", "variant", "start", "length")
 
@@ -54,20 +53,6 @@ def cut_segments(
         yield pa.table([*columns, _copy_out(block, starts, lengths)], [*PLACE, "anchor", "text"])
 
 
-def pack(places: np.ndarray, text: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
-    """Compress the bytes of some segments, and rows of their `PLACE` and of whether their bytes are included."""
-    # Like bytes of all numbers lie together, which leaves long runs of zeros.
-    return compressor.compress(places.view(np.uint8).T.tobytes()), compressor.compress(text)
-
-
-def unpack(places: bytes, text: bytes, decompressor: zstandard.ZstdDecompressor) -> pa.Table:
-    """The segments that `pack` was given. Those packed without their bytes have an empty text."""
-    planes = np.frombuffer(decompressor.decompress(places), np.uint8).reshape(8 * (len(PLACE) + 1), -1)
-    *place, included = np.ascontiguousarray(planes.T).view(np.int64).T
-    texts = cut_bytes(np.frombuffer(decompressor.decompress(text), np.uint8), offsets_of(place[-1] * included))
-    return pa.table([*place, texts], [*PLACE, "text"])
-
-
 def _widen(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
     """From a value for every `covered` bytes to one for every `width` bytes, doubling the reach at each step."""
     while covered < width:

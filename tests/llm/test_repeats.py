@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from careloom.llm import jobs
+from careloom.llm import jobs, parcels
 from careloom.llm.repeats import remove_repeats
 from careloom.llm.segments import cut_segments
 from careloom.llm.suffix_sort import rank_suffixes
@@ -92,6 +92,29 @@ def test_texts_pieced_together_from_each_other(spark, min_bytes, passes):
     assert_same_as_brute_force(documents(spark, rows), rows, min_bytes=min_bytes, bucket_bytes=500, passes=passes)
 
 
+def test_parcels_that_are_split_on_their_way_reach_their_buckets(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_MOST_DIRECTIONS", 2)
+    rows = [(number, " ".join(prose(number, 30) + prose(number % 7, 40)[number % 5 :])) for number in range(100)]
+    buckets = sum(len(text.encode()) for _, text in rows) // 500
+    assert parcels.Route.to(buckets, 8).shuffles >= 3
+    assert_same_as_brute_force(documents(spark, rows).repartition(5), rows, bucket_bytes=500, passes=1)
+
+
+def test_parcels_stay_large_at_any_number_of_buckets():
+    numbers, texts = zip(*sample_rows("documents", "doc_id", "text"))
+    batch = pa.record_batch({"doc_id": numbers, "variant": [0] * len(texts), "text": texts})
+    segments, sizes = pa.concat_tables(cut_segments(batch, 50, np.empty(0, np.uint64))), []
+    for buckets in (250, 25_000_000):
+        route = parcels.Route.to(buckets, 250)
+        addressed = segments.set_column(4, "bucket", pa.array(segments["anchor"].to_numpy() % route.buckets))
+        posted = route.post(addressed)
+        assert route.buckets >= buckets and route.shuffles <= 2
+        order = [("doc_id", "ascending"), ("start", "ascending")]
+        assert pa.concat_tables(parcels.unpack([posted])).sort_by(order).equals(addressed.sort_by(order))
+        sizes.append(posted.nbytes)
+    assert sizes[1] < 1.5 * sizes[0]
+
+
 def test_a_line_in_every_document_is_spread_and_still_exact(spark):
     line = "All rights reserved by the publisher of this."
     rows = [(number, f" {line} ".join(prose(number, 3))) for number in range(1500)]
