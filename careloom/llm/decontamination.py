@@ -1,9 +1,9 @@
 """Find the documents that hold a benchmark item, word for word or paraphrased.
 
 Every passage of the corpus is placed in a latent semantic space (`careloom.llm.latent`) and compared by
-cosine with the benchmark, which goes to the tasks in blocks of bounded size. A candidate is confirmed by
-the longest common subsequence of words, and a looser match by the item's answer standing next to it.
-The search shuffles no document.
+cosine with the nearby part of the benchmark (`careloom.llm.cells`), which goes to the tasks in blocks of
+bounded size. A candidate is confirmed by the longest common subsequence of words, and a looser match by the
+item's answer standing next to it. The search shuffles no document.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row
 
 from careloom.llm.arrays import mix, offsets_of, run_bounds, spread
 from careloom.llm.batches import TEXT, annotate, map_batches, slices
+from careloom.llm.cells import CellIndex
 from careloom.llm.latent import LatentSpace, Passages, plain_words, signed_terms, sum_rows, unit_rows, without_repeats
 from careloom.llm.sieve import sift
 from careloom.operators.frames import aggregate, union_all
@@ -26,7 +27,7 @@ from careloom.runtime import materialize
 
 # A piece of an item has at most this many blocks of words, and at most one word per bit of a 64-bit number.
 _PIECE_BLOCKS, _PIECE_WORDS = 3, 64
-_COMPARED_AT_ONCE = 1 << 20
+_PLACED_AT_ONCE = 1 << 14
 _VERIFIED_AT_ONCE = 2048
 _ENDING_WORDS = 6
 
@@ -48,6 +49,9 @@ class Evidence:
 
     A run of `min_words` that `sharing_items` have is an instruction, not evidence. The shares must hold for a
     piece's other words too, and pieces with few of those are passed over, unless their item has no better one.
+
+    Among thousands of pieces, a passage meets only those of the `probes` cells nearest to it. More probes miss
+    fewer copies and take longer, and with enough of them every passage meets every piece.
     """
 
     cosine: float = 0.42
@@ -56,6 +60,7 @@ class Evidence:
     min_words: int = 8
     surprise: float = 20.0
     sharing_items: int = 4
+    probes: int = 3
 
 
 def find_contamination(
@@ -164,14 +169,14 @@ class _ItemIndex:
         terms = np.full((len(self._items), longest), 2 * len(space.vectors))
         terms[pieces, columns] = signed_terms(hashes, len(space.vectors))
         vectors = sum_rows(space.signed_vectors(), without_repeats(terms, len(space.vectors)))
-        self._directions = unit_rows(vectors)
         weights = np.square(vectors).sum(axis=1)
         passage_weight = 2 * space.block_words * weights.sum() / max(len(hashes), 1)
         least_cosines = evidence.cosine * np.sqrt(np.minimum(weights / passage_weight, 1))
         surprises = np.bincount(pieces, space.surprises()[terms[pieces, columns] >> 1], len(self._items))
         is_telling = (self._lengths >= evidence.min_words) | (answers.counts[self._items] > 0)
         is_sought = (is_telling | (surprises >= evidence.surprise)) & self._has_own_words()
-        self._least_cosines = np.where(is_sought, least_cosines, np.inf).astype(np.float32)
+        least_cosines = np.where(is_sought, least_cosines, np.inf).astype(np.float32)
+        self._cells = CellIndex(unit_rows(vectors), least_cosines, evidence.probes)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The confirmed matches in some documents."""
@@ -211,16 +216,15 @@ class _ItemIndex:
         return self._space.signed_vectors()
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All pairs of a passage and a piece with a high cosine, and that cosine, a few at a time."""
-        step = max(1, _COMPARED_AT_ONCE // max(*self._directions.shape))
-        for first in range(0, len(passages.firsts) if len(self._directions) else 0, step):
-            firsts = passages.firsts[first : first + step]
+        """Pairs of a passage and a piece with a high cosine, and that cosine, a few at a time."""
+        for first in range(0, len(passages.firsts), _PLACED_AT_ONCE):
+            firsts = passages.firsts[first : first + _PLACED_AT_ONCE]
             blocks = sum_rows(self._signed_vectors, passages.blocks[firsts[0] : firsts[-1] + 2])
-            cosines = unit_rows((blocks[:-1] + blocks[1:])[firsts - firsts[0]]) @ self._directions.T
-            close = np.flatnonzero(cosines >= self._least_cosines)
-            for start in range(0, len(close), _VERIFIED_AT_ONCE):
-                numbers, pieces = np.divmod(close[start : start + _VERIFIED_AT_ONCE], len(self._directions))
-                yield first + numbers, pieces, cosines[numbers, pieces]
+            directions = unit_rows((blocks[:-1] + blocks[1:])[firsts - firsts[0]])
+            for numbers, pieces, cosines in self._cells.close_pairs(directions):
+                for start in range(0, len(pieces), _VERIFIED_AT_ONCE):
+                    some = slice(start, start + _VERIFIED_AT_ONCE)
+                    yield first + numbers[some], pieces[some], cosines[some]
 
     def _confirm(
         self,

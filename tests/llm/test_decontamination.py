@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from careloom.llm import jobs
-from careloom.llm.decontamination import Patterns, drop_contaminated, find_contamination
-from careloom.llm.latent import Passages, fit_latent_space, plain_words
+from careloom.llm.cells import CellIndex
+from careloom.llm.decontamination import Evidence, Patterns, drop_contaminated, find_contamination
+from careloom.llm.latent import Passages, fit_latent_space, plain_words, unit_rows
 from tests.llm.texts import documents, prose, sample_rows
 from tests.support import bag, frame, sample_data
 
@@ -139,6 +140,33 @@ def test_recall_against_an_exhaustive_subsequence_search(spark, space):
     assert pairs <= held and len(pairs) >= 0.95 * len(held) > 50
 
 
+@pytest.mark.parametrize("count, copies", [(0, 1), (1, 1), (500, 1), (2, 1500)])
+def test_few_or_equal_directions_lose_no_close_pair(count, copies):
+    distinct = unit_rows(np.random.default_rng(count).standard_normal((count + 20, 16), np.float32))
+    directions, queries = np.tile(distinct[:count], (copies, 1)), distinct[:20]
+    found = CellIndex(directions, np.full(len(directions), 0.6, np.float32), 3).close_pairs(queries)
+    pairs = [pair for numbers, members, _ in found for pair in zip(numbers, members)]
+    assert bag(pairs) == bag(np.argwhere(queries @ directions.T >= 0.6))
+
+
+def test_recall_of_a_few_cells_against_meeting_every_item(spark, space):
+    chance = random.Random(9)
+    words = " ".join(sorted({text for (text,) in sample_rows("conversations", "text", scale="sf0.1")})).split()
+    wanted = [words[30 * item : 30 * item + 30] for item in range(8000)]
+    # Made-up paraphrases, in which up to a quarter of the words are others.
+    texts = [
+        chance.choices(words, k=item % 24) + [chance.choice(words) if chance.random() < loss else one for one in own]
+        for item, (own, loss) in enumerate(zip(wanted, [0, 0.1, 0.25] * 200))
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, "item_id text", enumerate(map(" ".join, wanted)))
+    probed, whole = (
+        set(bag(find_contamination(docs, benchmark, space, evidence).select("doc_id", "item_id")))
+        for evidence in (Evidence(), Evidence(probes=len(wanted)))
+    )
+    assert len(wanted[-1]) == 30 and probed <= whole and len(probed) >= 0.95 * len(whole) > 450
+
+
 def test_odd_rows(spark, space):
     short, long = " ".join(prose(2, 15)), prose(3, 500)
     listed = [(1, short), (1, short), (None, " ".join(long)), (2, None), (3, ""), (4, "the of")]
