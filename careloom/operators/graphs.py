@@ -4,6 +4,7 @@ Edges are DataFrames with the columns `source` and `target`.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careloom.operators.frames import aggregate, union_all
 from careloom.operators.joins import lookup_join
@@ -38,24 +39,19 @@ def reachable_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Only the seeds' own branches are walked, which is far less than the closure of a large graph.
     Every second hop is reduced to its distinct nodes, so the work doesn't grow with the number of paths.
     """
-    edges, frontier = together(
-        lambda: materialize(edges.selectExpr("source AS node", "target").dropna()),
-        lambda: materialize(seeds.selectExpr("seed", "seed AS node").dropna().distinct()),
+    edges, found = together(
+        lambda: materialize(edges.select("source", "target").dropna()),
+        lambda: materialize(seeds.selectExpr("seed", "seed AS node", "TRUE AS is_open").dropna().distinct()),
     )
-    seen = [frontier]
-    while not frontier.isEmpty():
-        met = [found.selectExpr("seed", "node", "0 AS hops") for found in seen]
-        for hops in range(2, _WALKED_PER_PASS + 1, 2):
-            near = frontier.join(edges, "node").selectExpr("seed", "target AS node")
-            both = near.join(edges, "node", "left").selectExpr(
-                "seed", f"stack(2, node, {hops - 1}, target, {hops}) AS (node, hops)"
-            )
-            met.append(aggregate(both.dropna(), ["seed", "node"], "min(hops) AS hops"))
-            frontier = met[-1].where(f"hops = {hops}")
-        new = materialize(aggregate(union_all(met), ["seed", "node"], "min(hops) AS hops").where("hops > 0"))
-        seen.append(new.drop("hops"))
-        frontier = new.where(f"hops = {_WALKED_PER_PASS}")
-    return union_all(seen)
+    # A node is open until its edges are followed. The others go along, which keeps the plan a single chain.
+    while not found.where("is_open").isEmpty():
+        for hops in range(1, _WALKED_PER_PASS + 1):
+            stepped = found.join(edges, F.expr("node = source AND is_open"), "left")
+            found = stepped.selectExpr("seed", "stack(2, node, FALSE, target, TRUE) AS (node, is_open)").dropna()
+            if hops % 2 == 0:
+                found = aggregate(found, ["seed", "node"], "bool_and(is_open) AS is_open")
+        found = materialize(found)
+    return found.drop("is_open")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

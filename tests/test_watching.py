@@ -65,8 +65,10 @@ def test_an_empty_table_has_nothing_to_count(spark, rules, measurements):
 
 @pytest.fixture
 def gate(spark, tmp_path):
-    cases = [("isRequired", MEASUREMENT, "person_id", {}, None), ("isPrimaryKey", MEASUREMENT, "measurement_id", {}, None)]
-    listed = [as_rule(place, *case) | {"blocking": True, "threshold": 0.0} for place, case in enumerate(cases)]
+    listed = [
+        as_rule(place, check, MEASUREMENT, field, {}, None) | {"blocking": True, "threshold": 0.0}
+        for place, (check, field) in enumerate([("isRequired", "person_id"), ("isPrimaryKey", "measurement_id")])
+    ]
     return Inputs(spark, write_tables(tmp_path / "gate", check_rules=listed))["check_rules"]
 
 
@@ -78,7 +80,7 @@ def test_the_gate_computes_a_table_once(spark, gate, tmp_path):
         computed.add(1)
         return number
 
-    offered = spark.range(1000, numPartitions=2).select(counted("id").alias("measurement_id"), F.expr("id AS person_id"))
+    offered = spark.range(1000, numPartitions=2).select(counted("id"), "id").toDF("measurement_id", "person_id")
     results, published = write_if_clean({MEASUREMENT: offered}, gate, target)
     assert bag(results.select("status", "denominator")) == {("pass", 1000): 2}
     assert (computed.value, published[MEASUREMENT].count(), Warehouse(spark, target).version) == (1000, 1000, 1)
@@ -86,7 +88,11 @@ def test_the_gate_computes_a_table_once(spark, gate, tmp_path):
 
 @pytest.mark.parametrize(
     "key, person, screen_first, failing",
-    [("id", "nullif(id, 3)", False, (0, 1)), ("least(id, 8)", "id", False, (1, 1)), ("id", "nullif(id, 3)", True, (0, 1))],
+    [
+        ("id", "nullif(id, 3)", False, (0, 1)),
+        ("least(id, 8)", "id", False, (1, 1)),
+        ("id", "nullif(id, 3)", True, (0, 1)),
+    ],
 )
 def test_a_refused_table_leaves_the_published_one(spark, gate, tmp_path, key, person, screen_first, failing):
     target = tmp_path / "published"
