@@ -52,6 +52,7 @@ def cluster_vectors(
     scale: int = 1024,
     seed: int = 0,
     pivots: int = 24,
+    start: DataFrame | None = None,
 ) -> Clustering:
     """Run Lloyd's algorithm on the `embedding`s, each component x taken as the integer floor(`scale` * x).
 
@@ -60,6 +61,9 @@ def cluster_vectors(
     mean, rounded down; one without vectors stays. After the last pass the vectors are assigned once more.
     The greatest number of `pivots` only decides how many distances are spared.
 
+    With `start`, the `clusters` table of an earlier run at the same `scale`, the centroids begin as those. That
+    resumes the run, or with no passes assigns further vectors to its clusters.
+
     A vector is left out if it is null, hasn't `dimensions` components, or has one that is null or not finite.
     Repeated rows all count. Null ids are drawn last and equal ids in the order of their vectors. With too few
     vectors there are fewer centroids, and with none both tables are empty. A component beyond BIGINT is taken as
@@ -72,8 +76,14 @@ def cluster_vectors(
     vectors = embeddings.where(is_whole).selectExpr(
         "vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
     )
-    order = F.expr(f"sha2(concat('{seed}:', vec_id), 256)").asc_nulls_last()
-    drawn = vectors.orderBy(order, "vector").select("vector").take(clusters)
+    if start is None:
+        order = F.expr(f"sha2(concat('{seed}:', vec_id), 256)").asc_nulls_last()
+        drawn = vectors.orderBy(order, "vector").select("vector").take(clusters)
+    else:
+        drawn = start.orderBy("cluster").selectExpr("cluster", "centroid AS vector").take(clusters + 1)
+        shapes = [(row.cluster, len(row.vector or ())) for row in drawn]
+        if not drawn or shapes != [(cluster, dimensions) for cluster in range(min(len(drawn), clusters))]:
+            raise ValueError(f"Start from 1 to {clusters} centroids of {dimensions} components, numbered from 0.")
     centroids, path = np.array([row.vector for row in drawn], np.int64), scratch_path(spark)
     members = vectors.selectExpr("vec_id", "0 AS cluster", "0L AS distance").limit(0)
     if drawn:

@@ -187,10 +187,25 @@ def audit_conversations(spark: SparkSession, source: str, *, target: str | None
 
 
 def cluster_embeddings(
-    spark: SparkSession, source: str, *, dimensions: int = 64, clusters: int = 8, passes: int = 10, seed: int = 3
+    spark: SparkSession,
+    source: str,
+    *,
+    dimensions: int = 64,
+    clusters: int = 8,
+    passes: int = 10,
+    seed: int = 3,
+    start: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Every vector's cluster and squared distance, its cluster's and the total inertia, and its centroid's digest."""
-    found = cluster_vectors(read_table(spark, source, "embeddings"), dimensions, clusters, passes=passes, seed=seed)
+    """Every vector's cluster and squared distance, its cluster's and the total inertia, and its centroid's digest.
+
+    The new folder `target` gets the centroids. A later run can `start` from such a folder, to refine them or, with
+    no passes, to assign other vectors to them.
+    """
+    embeddings, earlier = read_table(spark, source, "embeddings"), spark.read.parquet(start) if start else None
+    found = cluster_vectors(embeddings, dimensions, clusters, passes=passes, seed=seed, start=earlier)
+    if target:
+        found.clusters.write.parquet(target)
     inertia = found.clusters.selectExpr("IF(count(inertia) = count(*), try_sum(inertia), NULL)").first()[0]
     described = found.clusters.selectExpr(
         "cluster",

@@ -107,3 +107,19 @@ def test_empty_table(spark, small, tmp_path):
     assert jobs.cluster_embeddings(spark, str(tmp_path)).isEmpty()
     with pytest.raises(ValueError, match="components"):
         jobs.cluster_embeddings(spark, small, clusters=0)
+
+
+def test_stored_centroids_resume_a_run_and_take_further_vectors(spark, small, tmp_path):
+    stored, rows = str(tmp_path / "centroids"), sample_rows("embeddings", "vec_id", "embedding", scale="sf0.001")
+    jobs.cluster_embeddings(spark, small, passes=1, target=stored)
+    resumed = jobs.cluster_embeddings(spark, small, passes=2, start=stored)
+    assert bag(resumed.select("vec_id", "cluster", "distance")) == bag(lloyd(rows, 8, 3, 3)[0])
+
+    start, centroids = spark.read.parquet(stored), lloyd(rows, 8, 1, 3)[1]
+    further = [[-value for value in centroid] for centroid in centroids[:3]]
+    vectors = embeddings(spark, list(enumerate([value / 1024 for value in vector] for vector in further)))
+    assigned = cluster_vectors(vectors, 64, 8, passes=0, start=start)
+    assert bag(assigned.members) == bag((number, *nearest(vector, centroids)) for number, vector in enumerate(further))
+    for dimensions, clusters, given in [(63, 8, start), (64, 7, start), (64, 8, start.where("cluster != 2"))]:
+        with pytest.raises(ValueError, match="Start from"):
+            cluster_vectors(vectors, dimensions, clusters, start=given)
