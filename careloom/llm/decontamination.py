@@ -27,7 +27,7 @@ from careloom.runtime import materialize
 
 # A piece of an item has at most this many blocks of words, and at most one word per bit of a 64-bit number.
 _PIECE_BLOCKS, _PIECE_WORDS = 3, 64
-_PLACED_AT_ONCE = 1 << 14
+_PLACED_AT_ONCE = 1 << 13
 _VERIFIED_AT_ONCE = 2048
 _ENDING_WORDS = 6
 
