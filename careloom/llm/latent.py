@@ -21,10 +21,8 @@ from careloom.runtime import materialize, scratch_space
 
 _OVERSAMPLING = 8
 _NEGLIGIBLE = 1e-6
-_PASSAGES_PER_TASK = 20_000
-_PASSAGES_PER_ROW = 1024
-_ROWS_PER_SUM = 256
-_SAMPLE_STEPS = 1 << 40
+_BLOCKS_PER_ROW = 256
+_TERMS_PER_SUM = 3072
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -79,6 +77,35 @@ class LatentSpace:
         return np.linalg.norm(self.vectors, axis=1) + np.log(2 * self.block_words)
 
 
+@dataclass(frozen=True)
+class _Packing:
+    """How passages are stored between the passes of a fit: as runs of blocks, each marked if it opens a passage."""
+
+    block_words: int
+    features: int
+
+    @property
+    def term_type(self) -> np.dtype:
+        """The narrowest integers that hold every signed term."""
+        return np.min_scalar_type(2 * self.features)
+
+    def packed(self, passages: Passages) -> Iterator[bytes]:
+        """Runs of bounded size. Each ends with the next one's first block, unmarked, so that no passage is cut."""
+        marked = np.zeros((len(passages.blocks), 1 + self.block_words), self.term_type)
+        marked[passages.firsts, 0], marked[:, 1:] = 1, passages.blocks
+        for first in range(0, len(marked) - 1, _BLOCKS_PER_ROW):
+            run = marked[first : first + _BLOCKS_PER_ROW + 1].copy()
+            run[-1, 0] = 0
+            yield run.tobytes()
+
+    def unpacked(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of blocks, and for each block but the last whether it forms a passage with the next."""
+        for batch in slices(batches):
+            marked = np.frombuffer(b"".join(batch["blocks"].to_pylist()), self.term_type)
+            marked = marked.reshape(-1, 1 + self.block_words)
+            yield marked[:, 1:], marked[:-1, 0] > 0
+
+
 def signed_terms(hashes: np.ndarray, features: int) -> np.ndarray:
     """The signed term of each word hash."""
     return ((hashes >> 32) * (2 * features) >> 32).astype(np.int32)
@@ -94,8 +121,9 @@ def without_repeats(terms: np.ndarray, features: int) -> np.ndarray:
 def sum_rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each row of `terms`, the sum of the matrix rows that it names."""
     sums = np.empty((len(terms), matrix.shape[1]), matrix.dtype)
-    for first in range(0, len(terms), _ROWS_PER_SUM):
-        some = slice(first, first + _ROWS_PER_SUM)
+    step = max(_TERMS_PER_SUM // max(terms.shape[1], 1), 1)
+    for first in range(0, len(terms), step):
+        some = slice(first, first + step)
         np.add.reduce(matrix.take(terms[some].T, axis=0), axis=0, out=sums[some])
     return sums
 
@@ -112,52 +140,45 @@ def fit_latent_space(
     features: int = 1 << 14,
     block_words: int = 12,
     power_iterations: int = 0,
-    fit_passages: int = 100_000,
 ) -> LatentSpace:
     """Learn a space of `rank` dimensions from the `text` of the rows.
 
-    Passage frequencies are counted over all rows. The SVD is fitted on texts chosen by their hash to give
-    about `fit_passages` passages. Term vectors are then scaled to their IDF weight (Husbands, Simon and
-    Ding, 2005), since the truncation would otherwise erase the rare words that identify a passage.
-    Null and empty texts have no passages, and words that the fit never saw get random directions.
+    Both the passage frequencies and the SVD cover every passage of every row. Term vectors are then scaled to
+    their IDF weight (Husbands, Simon and Ding, 2005), since the truncation would otherwise erase the rare words
+    that identify a passage. Null and empty texts have no passages, and words that no text has get random directions.
     """
-    texts = docs.selectExpr(f"{TEXT} AS text")
+    spark, packing = docs.sparkSession, _Packing(block_words, features)
 
-    def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = plain_words(batch["text"])
-            yield Passages.cut(words.hashes(), words.counts, block_words, features).terms()
+            passages = Passages.cut(words.hashes(), words.counts, block_words, features)
+            yield pa.record_batch({"blocks": pa.array(packing.packed(passages), pa.binary())})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The padding bucket counts every passage.
         seen = np.zeros(features + 1, np.int64)
-        for terms in passages(batches):
+        for blocks, opens in packing.unpacked(batches):
+            terms = np.hstack([blocks[:-1], blocks[1:]])[opens].astype(np.int32)
             buckets = without_repeats(terms & ~1, features) >> 1
             seen[:-1] += np.bincount(buckets.ravel(), minlength=features + 1)[:-1]
             seen[-1] += len(terms)
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "passages": seen[seen > 0]})
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for terms in passages(batches):
-            parts = np.array_split(terms, 1 + len(terms) // _PASSAGES_PER_ROW)
-            yield pa.record_batch({"terms": [part.tobytes() for part in parts]})
-
-    frequencies = np.zeros(features + 1)
-    counts = aggregate(map_batches(texts, count, "bucket bigint, passages bigint"), ["bucket"], "sum(passages)")
-    for bucket, frequency in counts.collect():
-        frequencies[bucket] = frequency
-    total = int(frequencies[-1])
-    weights = np.log((total + 2) / (frequencies[:-1, None] + 1)).astype(np.float32)
-
-    steps = _SAMPLE_STEPS * fit_passages // max(total, fit_passages)
-    sample = map_batches(texts.where(f"pmod(xxhash64(text), {_SAMPLE_STEPS}) < {steps}"), pack, "terms binary")
     random = np.random.default_rng(0).standard_normal((features, rank + _OVERSAMPLING), np.float32)
-    with scratch_space(docs.sparkSession):
-        sample = materialize(sample).repartition(1 + min(total, fit_passages) // _PASSAGES_PER_TASK)
-        image = weights * _gram_product(sample, weights * random, 2 * block_words)
+    frequencies = np.zeros(features + 1)
+    with scratch_space(spark):
+        stored = materialize(map_batches(docs.selectExpr(f"{TEXT} AS text"), pack, "blocks binary"))
+        # A task's sums have the same size however much it reads, so one task for each core shuffles the least.
+        stored = stored.coalesce(spark.sparkContext.defaultParallelism)
+        counts = aggregate(map_batches(stored, count, "bucket bigint, passages bigint"), ["bucket"], "sum(passages)")
+        for bucket, frequency in counts.collect():
+            frequencies[bucket] = frequency
+        weights = np.log((frequencies[-1] + 2) / (frequencies[:-1, None] + 1)).astype(np.float32)
+        image = weights * _gram_product(stored, weights * random, packing)
         for _ in range(power_iterations + 1):
             basis = _orthonormal(image)
-            image = weights * _gram_product(sample, weights * basis, 2 * block_words)
+            image = weights * _gram_product(stored, weights * basis, packing)
     squares, rotation = np.linalg.eigh(basis.T @ image)
     singular_values = np.sqrt(squares[: -rank - 1 : -1].clip(0))
     # Passages are folded in as rows of U. In A·V, all those of one language would look alike.
@@ -179,19 +200,37 @@ def _signed(matrix: np.ndarray) -> np.ndarray:
     return signed
 
 
-def _gram_product(sample: DataFrame, matrix: np.ndarray, passage_words: int) -> np.ndarray:
-    """AᵀA times `matrix`, where A holds the signed term counts of the sampled passages."""
+def _add_to_terms(sums: np.ndarray, blocks: np.ndarray, values: np.ndarray) -> None:
+    """Add each block's row of `values`, which end with a row of zeros, to the rows of `sums` that its terms name.
+
+    Each term's list of blocks is padded to a power of two, so that terms of like frequency are summed together.
+    """
+    flat = blocks.ravel()
+    holders = np.append(np.argsort(flat, kind="stable") // blocks.shape[1], len(blocks))
+    counts = np.bincount(flat, minlength=len(sums))[: len(sums)]
+    starts, present = offsets_of(counts), np.flatnonzero(counts)
+    powers = np.frexp(counts[present] - 1)[1]
+    for power in np.unique(powers):
+        terms, places = present[powers == power], np.arange(1 << power)
+        lists = holders[np.where(places < counts[terms, None], starts[terms, None] + places, -1)]
+        sums[terms] += sum_rows(values, lists)
+
+
+def _gram_product(stored: DataFrame, matrix: np.ndarray, packing: _Packing) -> np.ndarray:
+    """AᵀA times `matrix`, where A holds the signed term counts of the stored passages."""
     features, width = matrix.shape
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signed, product = _signed(matrix), np.zeros((width, features))
-        for batch in slices(batches):
-            terms = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.int32).reshape(-1, passage_words)
-            flat = terms.ravel().astype(np.int64)
-            for sums, column in zip(product, sum_rows(signed, terms).T.astype(np.float64, order="C")):
-                by_term = np.bincount(flat, np.repeat(column, passage_words), len(signed))
-                sums += by_term[:-1:2] - by_term[1::2]
-        for number, sums in enumerate(product.astype(np.float32)):
+        signed, by_term = _signed(matrix), np.zeros((2 * features, width), np.float32)
+        for blocks, opens in packing.unpacked(batches):
+            # A passage is the sum of its two blocks, and a block gets back the sum of its two passages.
+            sums = np.zeros((len(blocks) + 2, width), np.float32)
+            sums[1:-1] = sum_rows(signed, blocks)
+            sums[:-1] += sums[1:]
+            sums[~np.pad(opens, (1, 2))] = 0
+            sums[:-1] += sums[1:]
+            _add_to_terms(by_term, blocks, sums[:-1])
+        for number, sums in enumerate((by_term[::2] - by_term[1::2]).T):
             yield pa.record_batch({"number": [number], "sums": [sums.tobytes()]})
 
     def add(partial: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,6 +241,6 @@ def _gram_product(sample: DataFrame, matrix: np.ndarray, passage_words: int) ->
 
     schema = "number bigint, sums binary"
     product = np.zeros((features, width), np.float32)
-    for number, sums in map_batches(sample, multiply, schema).groupBy("number").applyInArrow(add, schema).collect():
+    for number, sums in map_batches(stored, multiply, schema).groupBy("number").applyInArrow(add, schema).collect():
         product[:, number] = np.frombuffer(sums, np.float32)
     return product

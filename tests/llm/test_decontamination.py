@@ -63,6 +63,18 @@ def test_singular_values_are_those_of_the_whole_matrix(spark):
     assert fitted.singular_values == pytest.approx(exact[:4], rel=1e-3)
 
 
+def test_every_passage_of_a_large_corpus_counts_in_the_fit(spark):
+    chance, features = random.Random(2), 12
+    texts = [" ".join(chance.choices(prose(number % 40, 30), k=number)) for number in range(1100)]
+    words = plain_words(pa.array(texts))
+    terms = Passages.cut(words.hashes(), words.counts, 2, features).terms()
+    counts = (terms[..., None] == np.arange(2 * features)).sum(axis=1).reshape(-1, features, 2)
+    weights = np.log((len(terms) + 2) / (counts.any(axis=2).sum(axis=0) + 1))
+    exact = np.linalg.svd((counts[..., 0] - counts[..., 1]) * weights, compute_uv=False)
+    fitted = fit_latent_space(documents(spark, enumerate(texts)), rank=4, features=features, block_words=2)
+    assert len(terms) > 250_000 and fitted.singular_values == pytest.approx(exact[:4], rel=1e-3)
+
+
 def test_exactly_the_items_in_the_sample_are_found(spark, space, items):
     texts, wanted = sample_rows("documents", "doc_id", "text"), [(item, plain(text)) for item, text in items.collect()]
     held = [
