@@ -3,9 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import Row
 
 from careloom.operators.bitmaps import count_orphans, subtract_ids, with_absent_ids
 from careloom.operators.profiles import profile_keys
+from careloom.quality.dataset import Dataset
+from careloom.quality.field_measures import repeated_keys
 from careloom.runtime import materialize
 from tests.support import NO_BROADCASTS, bag, frame, measured, settings
 
@@ -40,3 +43,13 @@ def test_ids_in_sequence_shuffle_a_fraction_of_their_list(spark, tmp_path, limit
             assert count(cells, parents, {"a": "p"}).first().orphan_rows == 20
         shuffled[count] = work.rows_shuffled
     assert shuffled[count_orphans] < shuffled[profile_keys] / 50
+
+
+def test_repeated_keys_are_counted_without_shuffling_each_key(spark, tmp_path):
+    extra = [None, None, 7, 7, 16, -1, -1, -16, -17, -(2**63), 2**63 - 1, 2**63 - 1]
+    visits = spark.range(100_000).union(frame(spark, "id:bigint", zip(extra)))
+    rule = Row(rule_id=1, check_name="isPrimaryKey", table_name="visits", field_name="id")
+    with measured(spark, tmp_path / "log") as work:
+        (counted,) = repeated_keys(Dataset({"visits": visits}), [rule])
+        assert bag(counted) == bag([(1, 4, 100_005)])
+    assert work.rows_shuffled < 10_000
