@@ -15,6 +15,7 @@ from careloom.operators.joins import KeySample, lookup_join, narrowed
 from careloom.quality import faults
 from careloom.quality.dataset import PERSON, VISIT
 from careloom.quality.default_rules import EVENT_TABLES
+from careloom.quality.violations import visits_at_stake
 from careloom.runtime import in_parallel, materialize, together
 from careloom.sources.inputs import Inputs
 from careloom.sources.schemas import MODEL, MODEL_PREFIX
@@ -92,21 +93,19 @@ def account_for_rows(warehouse: Warehouse) -> DataFrame:
 
 def trace_findings(warehouse: Warehouse, concept: DataFrame) -> DataFrame:
     """One row for each check that a row of a stored event table violates, with the values of its raw row."""
+    dates = {table: [name for name in MODEL[table] if name.endswith("_date")] for table in EVENT_TABLES}
+    starts = union_all(
+        warehouse.read(MODEL_PREFIX + table).selectExpr("visit_occurrence_id", f"{start} AS event_date")
+        for table, (start, *_) in dates.items()
+    )
     births, visits = together(
         lambda: materialize(per_key(warehouse.read(PERSON), ["person_id"], "max(birth_datetime) AS born")),
-        lambda: materialize(
-            per_key(
-                warehouse.read(VISIT),
-                ["visit_occurrence_id"],
-                "max(visit_start_date) AS visit_start",
-                "min(visit_end_date) AS visit_end",
-            )
-        ),
+        lambda: materialize(visits_at_stake(starts, "event_date", warehouse.read(VISIT))),
     )
     flags = concept.selectExpr("concept_id AS main_concept", "concept_id", "standard_concept", "invalid_reason")
 
     def findings(table: str) -> DataFrame:
-        start, end, *_ = *(name for name in MODEL[table] if name.endswith("_date")), "CAST(NULL AS DATE)"
+        start, end, *_ = *dates[table], "CAST(NULL AS DATE)"
         main_concept = f"{EVENT_TABLES[table].concept} AS main_concept"
         rows = warehouse.read(MODEL_PREFIX + table).selectExpr("*", main_concept)
         lookups = {
@@ -121,7 +120,7 @@ def trace_findings(warehouse: Warehouse, concept: DataFrame) -> DataFrame:
             "isRequired": f"{start} IS NULL",
             "plausibleStartBeforeEnd": faults.later_than(start, end),
             "plausibleAfterBirth": faults.later_than("born", start),
-            "withinVisitDates": faults.outside(start, "visit_start", "visit_end"),
+            "withinVisitDates": faults.outside(start, "visit_start_date", "visit_end_date"),
             "isStandardValidConcept": f"{faults.concept_fault('main_concept')} IS NOT NULL",
         }
         violated = ", ".join(f"IF({fault}, '{check}', NULL)" for check, fault in checks.items())

@@ -16,7 +16,7 @@ from careloom.functions.sql import literal, midnight, quoted
 from careloom.model.concepts import UNMAPPED
 from careloom.operators.copies import count_copies, join_where
 from careloom.operators.frames import aggregate, per_key, union_all, unpivot
-from careloom.operators.joins import lookup_join, narrowed
+from careloom.operators.joins import limits_at_stake, lookup_join, narrowed
 from careloom.quality import faults
 from careloom.quality.dataset import Dataset
 from careloom.runtime import in_parallel, materialize
@@ -217,6 +217,13 @@ def before_birth(tables: Tables, fields: Fields, person: DataFrame) -> DataFrame
     return pairs.selectExpr(*suspects.columns, "birth_datetime")
 
 
+def visits_at_stake(events: DataFrame, day: str, visits: DataFrame) -> DataFrame:
+    """One row with the strictest dates of each visit that some event misses. A small table keeps its other visits."""
+    strictest = "max(visit_start_date) AS visit_start_date", "min(visit_end_date) AS visit_end_date"
+    fault = faults.outside(day, "visit_start_date", "visit_end_date")
+    return limits_at_stake(events, [day], visits, "visit_occurrence_id", strictest, fault)
+
+
 def flag_outside_visit(
     events: DataFrame, day: str, visits: DataFrame, slack_days: int = faults.VISIT_SLACK_DAYS
 ) -> DataFrame:
