@@ -128,3 +128,8 @@ def test_a_change_by_key_writes_only_the_files_that_hold_its_keys(spark, tmp_pat
     assert bag(reader.read("numbers")) == bag((key, -3 if key == 3 else key) for key in range(99))
     assert len(set(original.inputFiles()) & set(reader.read("numbers").inputFiles())) == 3
     assert folder in reader.folders_in_use() and original.count() == 100
+
+
+def test_ids_are_stored_in_less_space_than_their_text(spark):
+    stored = Warehouse(spark).write("ids", spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id"))
+    assert sum(local_path(file).stat().st_size for file in stored.inputFiles()) < 0.7 * 20_000 * 32
