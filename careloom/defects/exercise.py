@@ -17,7 +17,7 @@ from careloom.operators.frames import per_key, union_all
 from careloom.operators.intervals import flag_overlaps
 from careloom.quality import faults
 from careloom.quality.dataset import PERSON, VISIT
-from careloom.quality.violations import flag_outside_visit
+from careloom.quality.violations import flag_outside_visit, visits_at_stake
 from careloom.runtime import in_parallel, together
 from careloom.sources.warehouse import Warehouse
 
@@ -151,7 +151,8 @@ def offending_rows(warehouse: Warehouse, issue: Issue) -> DataFrame:
         case "isStandardValidConcept":
             return _traced_rows(warehouse, issue).where(f"{faults.concept_fault(issue.field)} IS NOT NULL")
         case "withinVisitDates":
-            return flag_outside_visit(table, issue.field, warehouse.read(VISIT)).where("outside_visit")
+            visits = visits_at_stake(table, issue.field, warehouse.read(VISIT))
+            return flag_outside_visit(table, issue.field, visits).where("outside_visit")
         case "plausibleStartBeforeEnd":
             return table.where(faults.later_than(issue.field, issue.other_field))
     raise ValueError(f"{issue.code} isn't one of the standard issues.")

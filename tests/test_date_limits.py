@@ -2,8 +2,11 @@
 
 import pytest
 
+from careloom.defects import exercise, issues
+from careloom.quality.dataset import VISIT
 from careloom.quality.violations import flag_outside_visit, visits_at_stake
 from careloom.runtime import materialize
+from careloom.sources.warehouse import Warehouse
 from tests.support import bag, day, frame, measured, settings
 
 VISITS = 5000
@@ -35,3 +38,12 @@ def test_only_missed_visits_meet_the_events(spark, events, visits, tmp_path):
         found = flag_outside_visit(events, "observation_date", missed).where("outside_visit")
         assert bag(found.select(events.columns)) == bag(MISPLACED)
     assert missed.count() == len(MISPLACED) and work.rows_shuffled < 3 * VISITS
+
+
+def test_a_diagnosis_shuffles_no_observation(spark, events, visits, tmp_path):
+    warehouse = Warehouse(spark)
+    warehouse.write_all({"cdm_observation": events, VISIT: visits})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), measured(spark, tmp_path / "log") as work:
+        found = exercise.offending_rows(warehouse, issues.OUTSIDE_VISIT)
+        assert bag(found.select(events.columns)) == bag(MISPLACED)
+    assert work.rows_shuffled < 3 * VISITS
