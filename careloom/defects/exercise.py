@@ -35,10 +35,23 @@ def _backed_up_keys(warehouse: Warehouse, of_table: Sequence[Issue]) -> DataFram
     return union_all(warehouse.read(issue.backup_table).select(issue.key) for issue in of_table)
 
 
-def store_defects(warehouse: Warehouse, planted: Mapping[Issue, Planted]) -> None:
-    """Store the changed tables, their backups and their issue entries. A table's last version counts."""
-    backups = {issue.backup_table: defect.backup for issue, defect in planted.items()}
-    stored = warehouse.write_all({issue.stored_table: defect.table for issue, defect in planted.items()} | backups)
+def store_defects(warehouse: Warehouse, planted: Mapping[Issue, Planted], *, in_stored_tables: bool = False) -> None:
+    """Store the changed tables, their backups and their issue entries. A table's last version counts.
+
+    Where the defects were planted by key `in_stored_tables` of this warehouse, files without those keys are kept.
+    """
+    stored = warehouse.write_all({issue.backup_table: defect.backup for issue, defect in planted.items()})
+
+    def store_table(of_table: Sequence[Issue]) -> None:
+        name, key, table = of_table[-1].stored_table, of_table[-1].key, planted[of_table[-1]].table
+        if in_stored_tables:
+            listed = _backed_up_keys(warehouse, of_table)
+            changed = keyed.matching_rows(table, listed, key)
+            warehouse.rewrite_keys(name, listed, lambda rows: keyed.delete_rows(rows, listed, key).unionByName(changed))
+        else:
+            warehouse.write(name, table)
+
+    in_parallel(store_table, _by_table(planted))
     entries = union_all(ledgers.issue_entries(issue, stored[issue.backup_table]) for issue in planted)
     ledgers.append_ledger(warehouse, ledgers.ISSUE_LEDGER, entries)
     warehouse.notes[_OPEN_ISSUES] = [*warehouse.notes.get(_OPEN_ISSUES, []), *(issue.code for issue in planted)]
@@ -75,8 +88,9 @@ def plant_standard_defects(warehouse: Warehouse) -> None:
         return {issue: planting.plant_overlap(read(issue.stored_table), issue.key)}
 
     groups = together(in_measurements, in_exposures, in_visits, in_periods)
+    planted = {issue: defect for group in groups for issue, defect in group.items()}
     together(
-        lambda: store_defects(warehouse, {issue: defect for group in groups for issue, defect in group.items()}),
+        lambda: store_defects(warehouse, planted, in_stored_tables=True),
         lambda: ledgers.append_ledger(warehouse, ledgers.LINEAGE_LEDGER, union_all(traces.values())),
         lambda: warehouse.write(ledgers.FIX_LEDGER, ledgers.read_ledger(warehouse, ledgers.FIX_LEDGER)),
     )

@@ -52,6 +52,10 @@ def test_a_defective_model_comes_with_raw_tables_backups_ledgers_and_a_log(defec
     assert log.startswith("Planted defects\nLocation: ") and log.endswith("\n[Fixes]\nNone\n")
 
 
+def test_planting_keeps_the_files_that_hold_no_defect(defective):
+    assert len(defective.folders_in_use("cdm_observation")) == 2
+
+
 def test_diagnosis_finds_planted_and_natural_faults(spark, rough, defective):
     assert_equals_sql(defects.diagnose_defects(spark, defective.root), STATEMENTS["diagnose_defects"], rough)
 
