@@ -1,9 +1,11 @@
 """Holding events against a table of visits that is too large to broadcast. All rows are made up for the test."""
 
 import pytest
+from pyspark.sql import Row
 
 from careloom.defects import exercise, issues
-from careloom.quality.dataset import VISIT
+from careloom.quality.dataset import VISIT, Dataset
+from careloom.quality.field_measures import clashes, with_limits
 from careloom.quality.violations import flag_outside_visit, visits_at_stake
 from careloom.runtime import materialize
 from careloom.sources.warehouse import Warehouse
@@ -47,3 +49,11 @@ def test_a_diagnosis_shuffles_no_observation(spark, events, visits, tmp_path):
         found = exercise.offending_rows(warehouse, issues.OUTSIDE_VISIT)
         assert bag(found.select(events.columns)) == bag(MISPLACED)
     assert work.rows_shuffled < 3 * VISITS
+
+
+def test_a_rule_looks_up_only_the_visits_that_it_finds_missed(spark, events, visits):
+    rule = Row(rule_id=1, check_name="withinVisitDates", table_name="events", field_name="observation_date")
+    with settings(spark, SMALL_BROADCASTS):
+        held = with_limits(Dataset({"events": events, VISIT: visits}), "events", [rule])
+        assert bag(held.where(clashes(rule)).select(events.columns)) == bag(MISPLACED)
+    assert not set(held.inputFiles()) & set(visits.inputFiles())
