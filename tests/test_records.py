@@ -93,6 +93,16 @@ def test_without_line_breaks_in_cells_no_line_is_shuffled(spark, tmp_path):
     assert work.rows_shuffled == 0
 
 
+def test_a_few_line_breaks_in_quoted_cells_shuffle_few_lines(spark, tmp_path):
+    rows = [[str(number), 'one\n"two"\n\nthree' if number % 400 == 7 else "a,b", "c"] for number in range(2000)]
+    (tmp_path / "quoted.csv").write_bytes(written(rows, quoting=csv.QUOTE_ALL))
+    with settings(spark, ranges_of(8000)):
+        text = read_text_columns(spark, str(tmp_path / "quoted.csv"))
+    with measured(spark, tmp_path / "log") as work:
+        assert bag(text) == expected(rows)
+    assert work.rows_shuffled < 100
+
+
 @pytest.mark.parametrize("size", [7, 1 << 20])
 def test_malformed_records_are_kept_as_written_and_harm_no_other(spark, tmp_path, size):
     lines = ["a,b", "1,Smith, John", '2,5" long', '3,"half"quoted', "4", '5,"two\nlines",\r', ",", '6,"never\nclosed']
