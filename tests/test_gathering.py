@@ -7,7 +7,7 @@ from careloom.model.build import CLINICAL_TABLES, ModelBuild
 from careloom.quality.default_rules import EVENT_TABLES
 from careloom.sources.inputs import Inputs
 from careloom.sources.warehouse import Warehouse
-from tests.support import bag, measured, noon, rows, write_tables
+from tests.support import NO_BROADCASTS, bag, measured, noon, rows, settings, write_tables
 
 EVENTS = [f"cdm_{table}" for table in EVENT_TABLES]
 LOOKUPS = ("stg_person_ids", "stg_encounter_context", "standard_code_map", "source_code_map")
@@ -62,3 +62,25 @@ def test_a_day_that_would_overfill_a_block_gets_the_same_ids_without_blocks(spar
     made = ModelBuild(inputs, warehouse, EVENTS, given=staged).table("cdm_observation")
     assert gathering.RECORD_BLOCK not in warehouse.read_blocks(gathering.EVENT_RECORDS).columns
     assert bag(made.select(expected.columns)) == bag(expected)
+
+
+def test_patients_and_encounters_that_span_many_blocks_keep_their_ids(spark, inputs, staged, monkeypatch):
+    monkeypatch.setattr(gathering, "_USUAL_BLOCK_ROWS", 200)
+    warehouse, expected = Warehouse(spark), ModelBuild(inputs, given=staged).table("cdm_measurement")
+    made = ModelBuild(inputs, warehouse, EVENTS, given=staged).table("cdm_measurement")
+    assert warehouse.read_blocks(gathering.EVENT_RECORDS).select(gathering.RECORD_BLOCK).distinct().count() > 8
+    assert bag(made.select(expected.columns)) == bag(expected)
+
+
+def test_looking_up_the_context_shuffles_no_further_copy_of_the_records_ids(spark, staged, tmp_path):
+    numbers, warehouse = spark.range(RECORDS), Warehouse(spark)
+    patient, encounter = "sha2(string(id), 512) AS patient_id", "sha2(string(~id), 512) AS encounter_id"
+    persons = numbers.selectExpr(patient, "id AS person_id")
+    context = numbers.selectExpr(encounter, "id AS visit_occurrence_id", "id AS provider_id")
+    blank = (staged[name].limit(0) for name in ("stg_devices", "stg_observations"))
+    records = gathering.stack_records(numbers.selectExpr(patient, encounter), *blank)
+    with settings(spark, NO_BROADCASTS), measured(spark, tmp_path / "log") as work:
+        gathering.write_event_records(warehouse, records, persons, context)
+    assert warehouse.read(gathering.EVENT_RECORDS).where("person_id = visit_occurrence_id").count() == RECORDS
+    # An id has 128 bytes. A record brings two, its person one, and its encounter moves twice.
+    assert work.bytes_shuffled < 7 * 128 * RECORDS
