@@ -95,10 +95,10 @@ def marked_rows(table: DataFrame, marking: Marking) -> DataFrame:
 def _with_visit(marked: DataFrame, persons: DataFrame, visits: DataFrame) -> DataFrame:
     """The marked rows of listed patients, with the model's visit that is named after their encounter.
 
-    They are stored, so that Spark sees how few they are before it joins them to an event table.
+    They are stored, so that Spark sees how few they are before it joins them to the visits or to an event table.
     """
     named = visits.selectExpr("encounter_id AS raw_encounter", "visit_occurrence_id", "patient_id")
-    located = marked.join(named, "raw_encounter").join(persons, "patient_id", "left_semi")
+    located = materialize(marked).join(named, "raw_encounter").join(persons, "patient_id", "left_semi")
     return materialize(located.join(persons.withColumnRenamed("patient_id", "raw_patient"), "raw_patient"))
 
 

@@ -65,9 +65,20 @@ def plant_overlap(periods: DataFrame, key: str) -> Planted:
 def plant_outside_visit(
     events: DataFrame, key: str, field: str, visits: DataFrame, count: int = 10, days: int = 30
 ) -> Planted:
-    """Date the lowest events that have a visit some days after that visit's end."""
-    ends = per_key(visits, ["visit_occurrence_id"], f"date_add(max(visit_end_date), {days}) AS {field}")
-    candidates = events.selectExpr(key, "visit_occurrence_id").join(ends, "visit_occurrence_id").selectExpr(key, field)
+    """Date the lowest events that have a visit some days after that visit's end.
+
+    All events are joined to their visits only if one of the lowest names a visit that doesn't exist.
+    """
+
+    def dated(some_events: DataFrame, their_visits: DataFrame) -> DataFrame:
+        ends = per_key(their_visits, ["visit_occurrence_id"], f"date_add(max(visit_end_date), {days}) AS {field}")
+        return some_events.join(ends, "visit_occurrence_id").selectExpr(key, field)
+
+    linked = events.selectExpr(key, "visit_occurrence_id").dropna()
+    lowest = materialize(linked.orderBy(key).limit(count))
+    candidates = materialize(dated(lowest, visits.join(lowest, "visit_occurrence_id", "left_semi")))
+    if candidates.count() < count:
+        candidates = dated(linked, visits)
     return _overwrite(events, _lowest(candidates, key, count, "events with a visit"), key)
 
 
