@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from careloom.functions.sql import literal, one_of
-from careloom.operators.frames import literal_rows, union_all, unpivot
+from careloom.operators.bitmaps import count_orphans, count_repeats
+from careloom.operators.frames import aggregate, literal_rows, union_all, unpivot
 from careloom.operators.profiles import profile_keys
 from careloom.quality.dataset import Dataset
 from careloom.quality.default_rules import EVENT_TABLES
 from careloom.runtime import in_parallel, materialize
-from careloom.sources.schemas import CLINICAL_FILES, MODEL
+from careloom.sources.schemas import CLINICAL_FILES, MODEL, conform
 
 
 class KeyColumn(NamedTuple):
@@ -113,6 +114,11 @@ def model_tests(tables: Iterable[str]) -> list[KeyColumn]:
     ]
 
 
+_COUNTS = ("row_count", "null_rows", "repeated_values", "orphan_rows")
+_PROFILE = {"label": "string", **dict.fromkeys(_COUNTS, "bigint")}
+_ROW_COUNTS = ("count(*) AS row_count", "count_if(value IS NULL) AS null_rows")
+
+
 def run_tests(
     tables: Mapping[str, DataFrame], columns: Sequence[KeyColumn], stacked: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
@@ -130,13 +136,23 @@ def run_tests(
         sides = filter(None, (column.place, column.parent))
         return data.key_type(*((home.get(table, table), name) for table, name in sides))
 
-    def profile(kind: str, group: list[KeyColumn]) -> DataFrame:
-        cells = _cells(tables, home, {column.place: labels[column.place] for column in group}, kind)
-        if not group[0].parent:
-            return profile_keys(cells)
+    def cells_of(kind: str, group: list[KeyColumn]) -> DataFrame:
+        return _cells(tables, home, {column.place: labels[column.place] for column in group}, kind)
+
+    def parents_of(kind: str, group: list[KeyColumn]) -> tuple[DataFrame, dict[str, str]]:
         parents = {parent: str(number) for number, parent in enumerate(sorted({column.parent for column in group}))}
-        parent_of = {labels[column.place]: parents[column.parent] for column in group}
-        return profile_keys(cells, _cells(tables, home, parents, kind), parent_of)
+        return _cells(tables, home, parents, kind), {labels[column.place]: parents[column.parent] for column in group}
+
+    def profile(kind: str, group: list[KeyColumn]) -> DataFrame:
+        cells, parents = cells_of(kind, group), parents_of(kind, group) if group[0].parent else ()
+        if kind != "BIGINT":
+            return conform(profile_keys(cells, *parents), _PROFILE)
+        # Neighbouring integers share a row of bits or counters, so that far fewer rows are shuffled.
+        parts = [count_orphans(cells, *parents) if parents else aggregate(cells, ["label"], *_ROW_COUNTS)]
+        if unique := [column for column in group if column.unique]:
+            parts.append(count_repeats(cells_of(kind, unique)))
+        counted = union_all(conform(part, _PROFILE) for part in parts)
+        return aggregate(counted, ["label"], *(f"sum({name}) AS {name}" for name in _COUNTS))
 
     groups = defaultdict(list)
     for column in columns:
